@@ -6,7 +6,7 @@ from vinledger.functions.codes import code_of, is_unreadable
 from vinledger.functions.feed import IS_PUBLIC
 from vinledger.functions.text import labels_where, or_empty
 from vinledger.operators.frames import named
-from vinledger.schema import CODE_FIELDS, FEED_FIELDS
+from vinledger.schema import CODE_FIELDS, FEED_FIELDS, record_columns
 
 IS_REJECTED = "(size(bad_fields) > 0)"
 
@@ -31,8 +31,9 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 
 def cleaned(screened: DataFrame, *also: str) -> DataFrame:
-    """The other rows, as their clean fields and the columns named in `also`."""
-    return screened.where(f"NOT {IS_REJECTED}").selectExpr(*named(CLEAN_FIELDS), *also)
+    """The other rows, as clean records followed by the columns named in `also`."""
+    record = {column: CLEAN_FIELDS.get(column, column) for column in record_columns(screened)}
+    return screened.where(f"NOT {IS_REJECTED}").selectExpr(*named(record), *also)
 
 
 def exportable(feed: DataFrame) -> DataFrame:

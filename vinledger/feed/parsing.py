@@ -11,7 +11,7 @@ from pyspark.sql.functions import expr
 from vinledger.functions.text import literal, literals, matches
 from vinledger.operators.frames import named
 from vinledger.operators.joins import balanced_join
-from vinledger.schema import FEED_FIELDS, FEED_HEADERS, OPTIONAL_FIELDS
+from vinledger.schema import FEED_FIELDS, FEED_HEADERS, REQUIRED_HEADERS
 
 # What exporting tools write for a missing value.
 MISSING_VALUE_WORDS = ("NA", "N/A", "null", "NULL", "NaN", "nan", "None")
@@ -25,7 +25,7 @@ BARE_LINE = r"""IF(line_no = 1,
 EXTRAS_AS_TEXT = "coalesce(sort_array(transform(extras, x -> x.name || '=' || x.value)), array())"
 
 _KNOWN = f"array({literals(FEED_HEADERS.values())})"
-_REQUIRED = f"array({literals(FEED_HEADERS[f] for f in FEED_FIELDS if f not in OPTIONAL_FIELDS)})"
+_REQUIRED = f"array({literals(REQUIRED_HEADERS)})"
 _MISSING = f"array_except({_REQUIRED}, names)"
 _HEADER_FAULT = f"""
     CASE WHEN names IS NULL THEN 'empty'
@@ -117,8 +117,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     places = {field: f"get(cells, places[{index}])" for index, field in enumerate(FEED_FIELDS)}
     extra = f"struct(x.name AS name, {_cell_value('get(cells, x.place)')} AS value)"
     readable = _judged_lines(lines).where("reason IS NULL")
-    cells = readable.selectExpr(
-        "file_name", "line_no", *named(places), f"transform(others, x -> {extra}) AS extras"
-    )
+    extras = f"IF(size(others) = 0, NULL, transform(others, x -> {extra})) AS extras"
+    cells = readable.selectExpr("file_name", "line_no", *named(places), extras)
     values = {field: _cell_value(field) for field in FEED_FIELDS}
     return cells.selectExpr("file_name", "line_no", *named(values), "extras")

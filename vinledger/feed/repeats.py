@@ -7,7 +7,7 @@ from vinledger.feed.parsing import BARE_LINE
 from vinledger.operators.joins import balanced_join
 from vinledger.operators.ordering import number_rows
 
-_LINES_PER_BLOCK = 1 << 18
+_LINES_PER_BLOCK = 4_096
 # The first 240 bits of a SHA-256, as four numbers that each fit a bigint.
 _LANES = {f"lane{n}": f"bigint(conv(substr(digest, {15 * n + 1}, 15), 16, 10))" for n in range(4)}
 

@@ -38,7 +38,7 @@ def is_company_name(name: str, legal_forms: Sequence[str]) -> str:
     """Whether `name` starts like a company's or ends in a legal form; never null."""
     starts = "|".join(COMPANY_STARTS)
     ends = "|".join(map(re.escape, legal_forms))
-    found = matches(f"rtrim({name})", rf"(?i)\A(?:{starts})| (?:{ends})\z")
+    found = matches(f"rtrim({name})", rf"(?is)\A(?:{starts}|.* (?:{ends})\z)")
     return f"coalesce({found}, false)"
 
 
@@ -95,19 +95,25 @@ def classification() -> dict[str, str]:
     }
 
 
+def phone_digits() -> dict[str, str]:
+    """The digits typed as phone, and the first ten typed as mobile; null if there are none."""
+    return {
+        "as_phone": f"nullif({digits('phone')}, '')",
+        "as_mobile": f"nullif(left({digits('mobile')}, 10), '')",
+    }
+
+
 def phones() -> dict[str, str]:
-    """Landline (7 digits), mobile (10 digits) and the mobile to dial, wherever each was typed."""
-    as_phone = f"nullif({digits('phone')}, '')"
-    as_mobile = f"nullif(left({digits('mobile')}, 10), '')"
+    """From `phone_digits`: landline (7 digits), mobile (10 digits) and the mobile to dial."""
     mobile = f"""
-        CASE WHEN length({as_phone}) = 10 AND length({as_mobile}) <> 10 THEN {as_phone}
-             WHEN length({as_mobile}) = 7 THEN {BLANK}
-             ELSE {as_mobile} END"""
+        CASE WHEN length(as_phone) = 10 AND length(as_mobile) <> 10 THEN as_phone
+             WHEN length(as_mobile) = 7 THEN {BLANK}
+             ELSE as_mobile END"""
     return {
         "landline": f"""
-            CASE WHEN length({as_phone}) <> 7 AND length({as_mobile}) = 7 THEN {as_mobile}
-                 WHEN coalesce(length({as_phone}) = 10, length({as_mobile}) <> 7) THEN {BLANK}
-                 ELSE {as_phone} END""",
+            CASE WHEN length(as_phone) <> 7 AND length(as_mobile) = 7 THEN as_mobile
+                 WHEN coalesce(length(as_phone) = 10, length(as_mobile) <> 7) THEN {BLANK}
+                 ELSE as_phone END""",
         "mobile": mobile,
         "mobile_dial": f"coalesce(concat('+57 ', nullif({mobile}, {BLANK})), {BLANK})",
     }

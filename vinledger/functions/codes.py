@@ -2,36 +2,34 @@
 
 A number is ASCII decimal text below 10^18 in size, with optional sign, fraction,
 exponent and surrounding spaces. Its code is that number cut toward zero, written as
-a plain integer. Codes are worked out on the digits, because a double would change
-long numbers and a decimal would round long fractions.
+a plain integer.
+
+Casts round, and rounding can carry into the whole part, but only along a long run of
+nines. Such runs are broken first, where that can't matter, so results are exact. The
+expressions are also kept short: with four code fields in a row, longer ones would make
+the generated code too large for the JVM to compile.
 """
 
-from vinledger.functions.text import matches, without
+from vinledger.functions.text import matches
 
-_MAX_DIGITS = 18
 _NUMBER = r"\A *[+-]?(?=\.?[0-9])[0-9]*+(\.[0-9]*+)?([eE][+-]?[0-9]++)? *\z"
 # Nearly every value has this form, whose code is simply the text before the point.
-_PLAIN_NUMBER = rf"\A[1-9][0-9]{{0,{_MAX_DIGITS - 1}}}(\.[0-9]*+)?\z"
-
-
-def _whole_part(value: str) -> str:
-    """The integer part of any number; null for other text."""
-    significant = without(value, r"\A[ +\-0.]+|[ .]|[eE].*")
-    fraction = f"regexp_extract({value}, '[.]([0-9]*)')"
-    exponent = f"coalesce(try_cast(regexp_extract({value}, '[eE](.*)') AS DOUBLE), 0)"
-    width = f"length({significant}) - length({fraction}) + {exponent}"
-    kept = f"rpad({significant}, int(least(greatest({width}, 0), {_MAX_DIGITS + 1})), '0')"
-    sign = f"IF(startswith(ltrim({value}), '-'), '-0', '0')"
-    whole = f"try_cast(concat({sign}, {kept}) AS DECIMAL({_MAX_DIGITS}))"
-    return f"IF({matches(value, _NUMBER)}, {whole}, NULL)"
+_PLAIN_NUMBER = r"\A[1-9][0-9]{0,17}(\.[0-9]*+)?\z"
 
 
 def code_of(value: str) -> str:
     """The code of a number; null if `value` is missing or unreadable."""
-    plain = matches(value, _PLAIN_NUMBER)
-    return f"IF({plain}, substring_index({value}, '.', 1), string({_whole_part(value)}))"
+    # A digit that follows 18 nines lies beyond the 18 digits that a code can have.
+    carry_free = f"regexp_replace({value}, '((?:9[.]?){{18}})9', '$10')"
+    return f"""
+        CASE WHEN {matches(value, _PLAIN_NUMBER)} THEN substring_index({value}, '.', 1)
+             WHEN NOT {matches(value, _NUMBER)} THEN NULL
+             WHEN abs(double({value})) < 0.5 THEN '0'
+             ELSE string(bigint(try_cast({carry_free} AS DECIMAL(38, 20)))) END"""
 
 
 def is_unreadable(value: str) -> str:
-    """Whether `value` is neither missing (null or '') nor a number; never null."""
-    return f"coalesce({value} <> '' AND {code_of(value)} IS NULL, false)"
+    """Whether `value` is neither empty nor a number; null for null."""
+    # Eights in place of nines keep the order of magnitude.
+    size = f"abs(double(replace({value}, '99999999', '88888888')))"
+    return f"IF({matches(value, _NUMBER)}, {size} >= 1e18, {value} <> '')"

@@ -3,7 +3,7 @@
 import string
 import unicodedata
 
-from vinledger.functions.text import digits, is_blank, or_empty, tidied, without
+from vinledger.functions.text import digits, is_blank, literal, matches, or_empty, tidied, without
 
 # The address under which a vehicle is reported when nobody can be written to.
 PLACEHOLDER_EMAIL = "casaatipico@notiene.com"
@@ -24,6 +24,10 @@ def _base_letters() -> dict[str, str]:
 _NAME_LETTERS = {**_base_letters(), "£": "N", "¥": "N"}
 
 
+def _translated(value: str, letters: dict[str, str]) -> str:
+    return f"translate({value}, {literal(''.join(letters))}, {literal(''.join(letters.values()))})"
+
+
 def sendable_email(email: str) -> str:
     """The address without the characters that break a ';' file; null if nothing is left."""
     tidy = tidied(email, drop='\n\r;"', swap={",": " "})
@@ -43,7 +47,7 @@ def mobile_key(mobile: str) -> str:
 
 def plain_capitals(name: str) -> str:
     """A name in capitals without accents, '' for null."""
-    return tidied(or_empty(name), swap=_NAME_LETTERS)
+    return or_empty(f"IF({matches(name, '[^A-Z .]')}, {_translated(name, _NAME_LETTERS)}, {name})")
 
 
 def name_form() -> str:
@@ -53,4 +57,5 @@ def name_form() -> str:
 
 def vin_form(vin: str) -> str:
     """The ASCII letters and digits of a vin, in capitals."""
-    return tidied(without(vin, "[^0-9A-Za-z]+"), swap=_ASCII_UPPER)
+    reduced = _translated(without(vin, "[^0-9A-Za-z]+"), _ASCII_UPPER)
+    return f"IF({matches(vin, '[^0-9A-Z]')}, {reduced}, {vin})"

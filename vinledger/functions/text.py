@@ -34,8 +34,10 @@ def without(value: str, pattern: str) -> str:
 
 def tidied(value: str, drop: str = "", swap: Mapping[str, str] | None = None) -> str:
     """`value` without the characters of `drop`, and with those of `swap` exchanged."""
-    swap = swap or {}
-    return f"translate({value}, {literal(''.join(swap) + drop)}, {literal(''.join(swap.values()))})"
+    # Each `replace` only scans text that has nothing to change; `translate` would rebuild it.
+    for old, new in {**dict.fromkeys(drop, ""), **(swap or {})}.items():
+        value = f"replace({value}, {literal(old)}, {literal(new)})"
+    return value
 
 
 def or_empty(value: str) -> str:

@@ -60,7 +60,7 @@ def ledger_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Shrink the ledger by folding repeated rows; the version before stays readable."""
     store = Store(spark, out_dir)
     import_ledger(store, Tables.in_folder(spark, data_dir))
-    return read_ledger(store, upkeep.compact_ledger(store))
+    return read_ledger(store, upkeep.compact_ledger(store)).drop("extras")
 
 
 def ledger_upsert_latest(

@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from vinledger.functions.dates import utc_month
 from vinledger.functions.feed import HAS_VIN
-from vinledger.schema import FEED_FIELDS, PENDING
+from vinledger.schema import PENDING, record_columns
 from vinledger.sources.growing_tables import KeyedTable
 from vinledger.sources.ledger import read_ledger, write_ledger
 from vinledger.sources.store import Commit, Store
@@ -20,8 +20,8 @@ def compact_ledger(store: Store) -> Commit:
     """
     base = store.head()
     before = read_ledger(store, base)
-    folded = before.fillna("").groupBy(*FEED_FIELDS, "state").agg(expr("sum(copies) AS copies"))
-    outputs = write_ledger(store, folded)
+    equal_rows = before.fillna("").groupBy(*record_columns(before), "state")
+    outputs = write_ledger(store, equal_rows.agg(expr("sum(copies) AS copies")))
     after = read_ledger(store, Commit(base.number + 1, "compaction", outputs))
     changes = after.selectExpr("copies").union(before.selectExpr("-copies"))
     [gained] = changes.selectExpr("sum(copies)").first()

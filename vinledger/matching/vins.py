@@ -1,30 +1,35 @@
 """Suggest confirmations for vins that wait only because somebody mistyped them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from vinledger.functions.contacts import vin_form
 from vinledger.functions.feed import IS_PENDING
+from vinledger.operators.frames import stack
 from vinledger.operators.joins import balanced_join
 from vinledger.operators.similarity import similar_texts
+from vinledger.sources.scratch import materialize
 
 # Pieces of two characters: at most 36 * 36 different forms can share a signature.
 _PIECES = 9
 
 
-def _with_form(vins: DataFrame, vin: str, form: str) -> DataFrame:
-    formed = vins.selectExpr(f"vin AS {vin}", f"{vin_form('vin')} AS {form}")
-    return formed.where(f"length({form}) BETWEEN 16 AND 18")
-
-
 def near_confirmations(feed_rows: DataFrame, ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pair each unconfirmed vin with every confirmed one that is at most one character away.
 
     Case and all characters but letters and digits are ignored.
     """
-    confirmed = deliveries.selectExpr("vin").distinct()
-    reported = feed_rows.selectExpr("vin").union(ledger.where(IS_PENDING).selectExpr("vin"))
-    waiting = _with_form(reported.distinct().join(confirmed, "vin", "left_anti"), "vin", "text")
-    known = _with_form(confirmed, "confirmed_vin", "other_text")
+    sightings = stack(
+        feed_rows.selectExpr("vin"),
+        ledger.where(IS_PENDING).selectExpr("vin"),
+        deliveries.selectExpr("vin", "true AS confirmation"),
+    )
+    formed = sightings.groupBy("vin").agg(
+        expr("count(confirmation) > 0 AS confirmed"), expr(f"{vin_form('vin')} AS text")
+    )
+    vins = materialize(formed).where("length(text) BETWEEN 16 AND 18")
+    waiting = vins.where("NOT confirmed").selectExpr("vin", "text")
+    known = vins.where("confirmed").selectExpr("vin AS confirmed_vin", "text AS other_text")
     forms = similar_texts(waiting, known, max_edits=1, pieces=_PIECES)
     spelt = balanced_join(balanced_join(forms, waiting, "text"), known, "other_text")
     return spelt.selectExpr("vin", "confirmed_vin", "distance")

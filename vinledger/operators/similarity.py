@@ -38,6 +38,8 @@ def _signatures(
     return (
         texts.selectExpr(*within, text)
         .distinct()
+        # Few bytes of text make many signatures, so tasks must not be sized by their input.
+        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), text, *within)
         .selectExpr("*", f"length({text}) AS letters", _each(growths, "growth1, growth2"))
         .selectExpr("*", "letters - growth1 - growth2 AS size", _each(gaps, "gap1, gap2"))
         .selectExpr(*within, text, f"xxhash64({parts}) AS signature")
@@ -66,7 +68,6 @@ def similar_texts(
         _signatures(right, "other_text", within, pieces, gaps, [(0, 0)]),
         [*within, "signature"],
     )
-    measured = candidates.selectExpr(
-        *within, "text", "other_text", f"levenshtein(text, other_text, {max_edits}) AS distance"
-    )
+    distance = f"IF(text = other_text, 0, levenshtein(text, other_text, {max_edits}))"
+    measured = candidates.selectExpr(*within, "text", "other_text", f"{distance} AS distance")
     return measured.where("distance >= 0").distinct()

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame
 from vinledger.feed.parsing import EXTRAS_AS_TEXT
 from vinledger.functions.text import identifier, literal
 from vinledger.operators.frames import stack
-from vinledger.plans.raw_run import SENT_ROWS_SCHEMA
 from vinledger.plans.run import AUDIT_SCHEMA
 from vinledger.sales.report import REPORT_HEADINGS
-from vinledger.schema import FEED_FIELDS, FEED_SCHEMA
+from vinledger.schema import EXTRAS_SCHEMA, FEED_FIELDS, FEED_SCHEMA
 from vinledger.sources.feed_files import read_written_feed
 from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Commit, Store
@@ -27,7 +26,7 @@ def read_next_feed(store: Store, commit: Commit) -> DataFrame:
 
 def read_sent_rows(store: Store, commit: Commit) -> DataFrame:
     """The outgoing rows of a run over raw files, with `extras` as 'name=value'."""
-    rows = store.read("sent_rows", SENT_ROWS_SCHEMA, commit)
+    rows = store.read("sent_rows", f"{FEED_SCHEMA}, {EXTRAS_SCHEMA}", commit)
     return rows.selectExpr(*FEED_FIELDS, f"{EXTRAS_AS_TEXT} AS extras")
 
 

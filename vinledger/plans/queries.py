@@ -12,8 +12,8 @@ from vinledger.feed.cleaning import cleaned, rejected, screen
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.functions.text import literal
 from vinledger.operators.frames import stack
-from vinledger.plans import published
-from vinledger.plans.reconciliation import decide, touched_vins
+from vinledger.plans import published, tracing
+from vinledger.plans.reconciliation import Reconciliation, touched_vins
 from vinledger.plans.replay import replay
 from vinledger.plans.run import Run, RunSpec, write_backup
 from vinledger.schema import PENDING, RELEASED
@@ -22,6 +22,11 @@ from vinledger.sources.store import Store
 from vinledger.sources.tables import Tables
 
 
+def _table_plan(tables: Tables, window: ReleaseWindow) -> Reconciliation:
+    screened, ledger = screen(tables.feed_rows), with_copies(tables.feed_ledger)
+    return Reconciliation.of(screened, ledger, tables, window)
+
+
 def _table_run(store: Store, data_dir: str, name: str, window: ReleaseWindow) -> Run:
     tables = Tables.in_folder(store.spark, data_dir)
     spec = RunSpec(f"{name}-{window.run_date}-{window.days}d", window)
@@ -49,7 +54,7 @@ def ledger_next(
     """Move the ledger one run forward: park unconfirmed rows and mark the released vins."""
     store = Store(spark, out_dir)
     commit = _table_run(store, data_dir, "ledger_next", window).execute(["ledger_next"])
-    return read_ledger(store, commit).drop("copies")
+    return read_ledger(store, commit).drop("extras", "copies")
 
 
 def change_report(
@@ -100,12 +105,42 @@ def vin_status(
     spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Tag every vin that the run touches as unconfirmed, confirmed, released or resent."""
-    tables = Tables.in_folder(spark, data_dir)
-    screened, ledger = screen(tables.feed_rows), with_copies(tables.feed_ledger)
-    decisions = decide(screened, ledger, tables.deliveries, tables.resend_list, window)
+    decisions = _table_plan(Tables.in_folder(spark, data_dir), window).decisions
     return touched_vins(decisions).selectExpr("vin", "explode(statuses) AS status")
 
 
+def feed_row_fates(
+    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Tell what the run does with each feed row, to answer a dealer who asks after a survey."""
+    plan = _table_plan(Tables.in_folder(spark, data_dir), window)
+    return tracing.row_fates(plan.screened, plan.decisions)
+
+
+def resend_pending(
+    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """List the rows that the run resends on request, and that later runs will send again."""
+    tables = Tables.in_folder(spark, data_dir)
+    return tracing.resent_rows(_table_plan(tables, window).next_ledger(), tables.resend_list)
+
+
+def ledger_changes(
+    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Show, without writing anything, for which vins the run would change the ledger."""
+    plan = _table_plan(Tables.in_folder(spark, data_dir), window)
+    return tracing.ledger_difference(plan.ledger, plan.next_ledger())
+
+
+def repeated_surveys(
+    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Find the vehicles that the outgoing feed would survey more than once, and why."""
+    plan = _table_plan(Tables.in_folder(spark, data_dir), window)
+    return tracing.repeated_sends(plan.next_feed())
+
+
 def daily_run_replay(
     spark: SparkSession,
     data_dir: str,

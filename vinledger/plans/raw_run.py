@@ -1,41 +1,18 @@
-"""The daily run over files as dealers send them, whose unknown columns pass through."""
+"""The daily run over files as dealers send them, each with a header of its own."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from vinledger.feed import parsing
-from vinledger.feed.cleaning import cleaned
-from vinledger.functions.text import literal
-from vinledger.plans.reconciliation import outgoing_feed
 from vinledger.plans.run import Run, RunSpec, land, step
-from vinledger.schema import FEED_SCHEMA
-from vinledger.sources.feed_files import write_feed
 from vinledger.sources.store import Commit, Outputs, Store
 from vinledger.sources.tables import Tables
 from vinledger.sources.text_lines import read_lines
 
-SENT_ROWS_SCHEMA = f"{FEED_SCHEMA}, extras ARRAY<STRUCT<name: STRING, value: STRING>>"
-# Spark's own limit on the columns of a delimited file, less room for the feed fields.
-MAX_EXTRA_COLUMNS = 20_000
-
-
-def _extra_columns(rows: DataFrame) -> dict[str, str]:
-    """An expression for every extra column that any of the rows has, by its header."""
-    names = rows.selectExpr("explode(extras.name) AS name").distinct()
-    found = sorted(row.name for row in names.take(MAX_EXTRA_COLUMNS + 1))
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the feed has more than {MAX_EXTRA_COLUMNS} different extra columns")
-    return {name: f"try_element_at(map_from_entries(extras), {literal(name)})" for name in found}
-
 
 class RawFileRun(Run):
-    """A run whose feed is given as the lines of files with differing headers.
-
-    Unusable files and lines are quarantined. The outgoing files have a column for each
-    extra name, and `sent_rows` holds the same rows as a table. The ledger keeps only the
-    declared fields, so a row that has waited there goes out without extras.
-    """
+    """A run whose feed is given as lines, and that also quarantines unusable files and lines."""
 
     def __init__(self, lines: DataFrame, tables: Tables, store: Store, spec: RunSpec) -> None:
         super().__init__(land(parsing.parse_records(lines)), tables, store, spec)
@@ -54,15 +31,6 @@ class RawFileRun(Run):
     def write_line_quarantine(self) -> Outputs:
         return self.write_table("line_quarantine", parsing.unreadable_lines(self.lines))
 
-    def write_next_feed(self) -> Outputs:
-        # Null stands for "no extras", as on ledger rows, so that equal rows of both fold.
-        feed = cleaned(self.screened, "IF(size(extras) > 0, extras, NULL) AS extras")
-        table = self.store.write("sent_rows", outgoing_feed(feed, self.ledger, self.decisions))
-        rows = self.store.spark.read.schema(SENT_ROWS_SCHEMA).parquet(table)
-        folder = self.store.new_folder("next_feed")
-        write_feed(rows, folder, _extra_columns(rows))
-        return {"sent_rows": [table], "next_feed": [folder]}
-
 
 def run_raw_files(
     feed_folder: str, tables: Tables, store: Store, spec: RunSpec, only: Sequence[str] | None = None

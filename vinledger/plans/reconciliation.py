@@ -1,14 +1,16 @@
 """What one run does to the feed and the ledger.
 
 Every rule of a run depends on the vin alone: is it confirmed, is it confirmed within
-the release window, is a resend requested? `decide` settles that for all vins in one
-aggregation of narrow rows, and each output is then at most one lookup into its result.
+the release window, is a resend requested? `decide` settles that for all vins with one
+shuffle of narrow rows, and each output is then at most one lookup into its result.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from vinledger.feed.cleaning import IS_REJECTED
+from vinledger.feed.cleaning import IS_REJECTED, cleaned
 from vinledger.functions.dates import ReleaseWindow
 from vinledger.functions.feed import (
     HAS_CONSENT_GAP,
@@ -23,7 +25,9 @@ from vinledger.functions.feed import (
 from vinledger.functions.text import labels_where, literal
 from vinledger.operators.frames import stack, with_values
 from vinledger.operators.joins import balanced_join
-from vinledger.schema import FEED_FIELDS, PENDING, RELEASED
+from vinledger.schema import PENDING, RELEASED, record_columns
+from vinledger.sources.scratch import materialize
+from vinledger.sources.tables import Tables
 
 STAGES = ("read", "rejected", "delivered", "parked", "released", "resent", "public")
 
@@ -36,20 +40,9 @@ _STATUSES = {
 }
 
 
-def decide(
-    screened: DataFrame,
-    ledger: DataFrame,
-    deliveries: DataFrame,
-    resend_list: DataFrame,
-    window: ReleaseWindow,
-) -> DataFrame:
-    """One row for each vin of the screened feed or the pending ledger.
-
-    It has the vin's number of rows in each stage (`<stage>_rows`), its distinct
-    confirmed `dates` (null among them if a confirmation is undated) and
-    `consent_changed`, true if a row is sent with its survey consent turned on.
-    """
-    evidence = stack(
+def _rows_per_vin(screened: DataFrame, ledger: DataFrame, resend_list: DataFrame) -> DataFrame:
+    """What the feed, the pending ledger and the resend list hold for each vin of the first two."""
+    rows = stack(
         screened.selectExpr(
             "coalesce(vin, '') AS vin",
             f"NOT {IS_REJECTED} AS accepted",
@@ -62,29 +55,46 @@ def decide(
             f"IF({IS_NON_PRIVATE}, copies, 0) AS other_rows",
             f"{HAS_CONSENT_GAP} AS gap",
         ),
-        deliveries.selectExpr("vin", "true AS confirmation", "delivered_on"),
         resend_list.selectExpr("vin", "true AS request"),
     )
+    vins = rows.groupBy("vin").agg(
+        expr("count(accepted) AS read_rows"),
+        expr("count_if(accepted) AS feed_rows"),
+        expr("count_if(accepted AND private) AS private_feed_rows"),
+        expr("count_if(accepted AND gap) > 0 AS feed_gap"),
+        expr("coalesce(sum(open_rows), 0) AS open_rows"),
+        expr("coalesce(sum(other_rows), 0) AS other_rows"),
+        expr("count_if(open_rows > 0 AND gap) > 0 AS ledger_gap"),
+        expr("count(request) > 0 AS requested"),
+    )
+    return vins.where("vin IS NOT NULL AND read_rows + open_rows + other_rows > 0")
+
+
+def decide(
+    screened: DataFrame,
+    ledger: DataFrame,
+    deliveries: DataFrame,
+    resend_list: DataFrame,
+    window: ReleaseWindow,
+) -> DataFrame:
+    """One row for each vin of the screened feed or the pending ledger.
+
+    It has the vin's number of rows in each stage (`<stage>_rows`), its distinct
+    confirmed `dates` (null among them if a confirmation is undated) and
+    `consent_changed`, true if a row is sent with its survey consent turned on.
+    """
+    confirmations = deliveries.groupBy("vin").agg(
+        expr(f"count_if({window.holds('delivered_on')}) AS in_window"),
+        expr("bool_or(delivered_on IS NULL) AS undated"),
+        # A set of days is bounded by the calendar, however many rows the vin has.
+        expr("collect_set(delivered_on) AS dates"),
+    )
     facts = (
-        evidence.where("vin IS NOT NULL")
-        .groupBy("vin")
-        .agg(
-            expr("count(accepted) AS read_rows"),
-            expr("count_if(accepted) AS feed_rows"),
-            expr("count_if(accepted AND private) AS private_feed_rows"),
-            expr("count_if(accepted AND gap) > 0 AS feed_gap"),
-            expr("coalesce(sum(open_rows), 0) AS open_rows"),
-            expr("coalesce(sum(other_rows), 0) AS other_rows"),
-            expr("count_if(open_rows > 0 AND gap) > 0 AS ledger_gap"),
-            expr("count(confirmation) > 0 AS confirmed"),
-            expr(f"count_if({window.holds('delivered_on')}) > 0 AS due"),
-            expr("count(confirmation) > count(delivered_on) AS undated"),
-            # A set of days is bounded by the calendar, however many rows the vin has.
-            expr("collect_set(delivered_on) AS dates"),
-            expr("count(request) > 0 AS requested"),
-        )
+        _rows_per_vin(screened, ledger, resend_list)
+        .join(confirmations, "vin", "left")
+        .selectExpr("*", "in_window IS NOT NULL AS confirmed", "(in_window > 0) IS TRUE AS due")
     )
-    return facts.where("read_rows + open_rows + other_rows > 0").selectExpr(
+    return facts.selectExpr(
         "vin",
         "read_rows",
         "read_rows - feed_rows AS rejected_rows",
@@ -105,12 +115,12 @@ def outgoing_feed(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) -> D
 
     Confirmed rows of the cleaned feed and released ledger rows go out once per
     confirmed date; resent rows keep their dates. Consent gaps are closed and public
-    vehicles left out. Further columns of `feed` pass through, as null on ledger rows.
+    vehicles left out.
     """
     waiting = ledger.where(f"{IS_OPEN} AND vin IS NOT NULL").fillna("")
     rows = stack(
         feed.where(f"NOT {IS_PUBLIC}").selectExpr("*", "false AS from_ledger"),
-        waiting.selectExpr(*FEED_FIELDS, "true AS from_ledger"),
+        waiting.selectExpr(*record_columns(ledger), "true AS from_ledger"),
     )
     # Copies are folded before the dates of their vin multiply them.
     candidates = rows.withColumn("survey_ok", expr(SURVEY_CONSENT)).distinct()
@@ -125,7 +135,7 @@ def outgoing_feed(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) -> D
     dated = (
         balanced_join(candidates, routes, "vin")
         .where(f"{is_confirmed} OR (resent AND {IS_PRIVATE})")
-        .selectExpr(*feed.columns, f"explode_outer(IF({is_confirmed}, dates, NULL)) AS day")
+        .selectExpr(*record_columns(rows), f"explode_outer(IF({is_confirmed}, dates, NULL)) AS day")
     )
     return with_values(dated, confirmed_dates("day")).drop("day").distinct()
 
@@ -134,7 +144,7 @@ def advance_ledger(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) ->
     """The ledger with unconfirmed feed rows parked and every row of a released vin marked."""
     rows = stack(
         ledger.selectExpr("*", "true AS from_ledger"),
-        feed.selectExpr(*FEED_FIELDS, f"{PENDING} AS state", "1L AS copies"),
+        feed.selectExpr("*", f"{PENDING} AS state", "1L AS copies"),
     )
     changes = decisions.selectExpr(
         "vin", "parked_rows > 0 AS parked", "released_rows > 0 AS released"
@@ -142,7 +152,7 @@ def advance_ledger(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) ->
     return (
         balanced_join(rows, changes, "vin", "left")
         .where("from_ledger OR parked")
-        .selectExpr(*FEED_FIELDS, f"IF(released, {RELEASED}, state) AS state", "copies")
+        .selectExpr(*record_columns(rows), f"IF(released, {RELEASED}, state) AS state", "copies")
     )
 
 
@@ -161,3 +171,29 @@ def stage_counts(decisions: DataFrame) -> DataFrame:
         for stage in STAGES
     )
     return decisions.selectExpr(f"stack({len(STAGES)}, {counts}) AS (stage, row_count, vin_count)")
+
+
+@dataclass(frozen=True)
+class Reconciliation:
+    """A screened feed and a ledger, together with the decisions about their vins."""
+
+    screened: DataFrame
+    ledger: DataFrame
+    decisions: DataFrame
+
+    @classmethod
+    def of(
+        cls, screened: DataFrame, ledger: DataFrame, tables: Tables, window: ReleaseWindow
+    ) -> "Reconciliation":
+        decisions = decide(screened, ledger, tables.deliveries, tables.resend_list, window)
+        return cls(screened, ledger, decisions)
+
+    def stored(self) -> "Reconciliation":
+        """The same with the decisions computed once, for several outputs to read."""
+        return replace(self, decisions=materialize(self.decisions))
+
+    def next_feed(self) -> DataFrame:
+        return outgoing_feed(cleaned(self.screened), self.ledger, self.decisions)
+
+    def next_ledger(self) -> DataFrame:
+        return advance_ledger(cleaned(self.screened), self.ledger, self.decisions)

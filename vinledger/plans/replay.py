@@ -18,7 +18,7 @@ from vinledger.functions.dates import date_literal, utc_day
 from vinledger.functions.feed import IS_PENDING, IS_PRIVATE
 from vinledger.operators.frames import stack
 from vinledger.operators.joins import balanced_join
-from vinledger.schema import FEED_FIELDS, PENDING, RELEASED
+from vinledger.schema import PENDING, RELEASED, record_columns
 from vinledger.sources.growing_tables import AppendTable
 from vinledger.sources.ledger import RELEASED_PART, import_ledger, working_ledger, write_ledger
 from vinledger.sources.scratch import materialize
@@ -72,40 +72,38 @@ def _daily_counts(feed: DataFrame, timelines: DataFrame, days: Sequence[date]) -
     carried = timelines.groupBy("released_on").agg(
         expr("sum(carried_rows) AS carried"), expr("count(*) AS vins")
     )
-    columns = "(run_day, passed, parked, released, pending)"
+    columns, first_day = "(day, passed, parked, released, pending)", date_literal(days[0])
     events = stack(
         arrivals.selectExpr(
             "stack(2, run_day, passed, parked, 0L, parked, released_on, 0L, 0L, 0L, -parked)"
             f" AS {columns}"
         ),
-        carried.selectExpr(
-            f"stack(2, {date_literal(days[0])}, 0L, 0L, 0L, carried,"
-            f" released_on, 0L, 0L, vins, -carried) AS {columns}"
-        ),
-        feed.sparkSession.sql(
-            f"VALUES {', '.join(f'({date_literal(day)}, 0L, 0L, 0L, 0L)' for day in days)}"
-            f" AS quiet_days {columns}"
+        carried.selectExpr(f"stack(1, released_on, 0L, 0L, vins, -carried) AS {columns}"),
+        timelines.selectExpr(
+            f"stack(1, {first_day}, 0L, 0L, 0L, coalesce(sum(carried_rows), 0)) AS {columns}"
         ),
     )
-    # The running total passes over one row for each day of the span.
+    # A change in the pending rows counts on its own run day and on every later one.
+    from_then_on = f"filter(array({', '.join(map(date_literal, days))}), later -> later >= day)"
     return (
-        events.where("run_day IS NOT NULL")
+        events.selectExpr("*", f"explode({from_then_on}) AS run_day")
         .groupBy("run_day")
         .agg(
-            expr("sum(passed) AS passed_rows"),
-            expr("sum(parked) AS parked_rows"),
-            expr("sum(released) AS released_vins"),
-            expr("sum(sum(pending)) OVER (ORDER BY run_day) AS pending_rows"),
+            expr("sum(IF(day = run_day, passed, 0)) AS passed_rows"),
+            expr("sum(IF(day = run_day, parked, 0)) AS parked_rows"),
+            expr("sum(IF(day = run_day, released, 0)) AS released_vins"),
+            expr("sum(pending) AS pending_rows"),
         )
     )
 
 
 def _final_ledger(feed: DataFrame, ledger: DataFrame, timelines: DataFrame) -> DataFrame:
     rows = stack(ledger, feed.selectExpr("*", f"{PENDING} AS state", "1L AS copies"))
+    state = f"IF(released_on IS NULL, state, {RELEASED}) AS state"
     return (
         balanced_join(rows, timelines, "vin", "left")
         .where(f"NOT {_PASSES}")
-        .selectExpr(*FEED_FIELDS, f"IF(released_on IS NULL, state, {RELEASED}) AS state", "copies")
+        .selectExpr(*record_columns(rows), state, "copies")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from vinledger.feed.cleaning import cleaned, rejected, screen
 from vinledger.functions.dates import ReleaseWindow, instant_literal
 from vinledger.functions.text import literal
-from vinledger.plans import reconciliation
+from vinledger.plans.reconciliation import Reconciliation, stage_counts, touched_vins
 from vinledger.sales.report import REPORT_HEADINGS, changes
 from vinledger.sources.feed_files import read_feed, write_feed
 from vinledger.sources.growing_tables import AppendTable
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 AUDIT_SCHEMA = "run_id STRING, run_time TIMESTAMP, stage STRING, row_count BIGINT, vin_count BIGINT"
 _LEDGER_STEP = "ledger_next"
+# How often each step reads the decisions, which are stored if they are needed more than once.
+_DECISION_READS = {"change_report": 3, "next_feed": 1, "run_audit": 1, _LEDGER_STEP: 1}
 
 
 @dataclass(frozen=True)
@@ -69,16 +71,12 @@ class Run:
     """
 
     def __init__(self, screened: DataFrame, tables: Tables, store: Store, spec: RunSpec) -> None:
-        self.screened = screened
         self.tables = tables
         self.store = store
         self.spec = spec
         self.base = store.head()
-        self.feed = cleaned(screened)
-        self.ledger = working_ledger(store, self.base, tables)
-        self.decisions = reconciliation.decide(
-            screened, self.ledger, tables.deliveries, tables.resend_list, spec.window
-        )
+        ledger = working_ledger(store, self.base, tables)
+        self.plan = Reconciliation.of(screened, ledger, tables, spec.window)
 
     def steps(self) -> dict[str, Callable[[], Outputs]]:
         """The steps by name; each writes one output and returns what is to be published."""
@@ -102,8 +100,9 @@ class Run:
     def write(self, only: Sequence[str] | None = None) -> Outputs:
         """Write the outputs without publishing them: the ledger last, the others side by side."""
         names = list(only or self.steps())
-        with step(self.spec, "decide"):
-            self.decisions = materialize(self.decisions)
+        if sum(_DECISION_READS.get(name, 0) for name in names) > 1:
+            with step(self.spec, "decide"):
+                self.plan = self.plan.stored()
         in_thread = inheritable_thread_target(self.store.spark)
         with ThreadPoolExecutor(len(names)) as pool:
             started = [
@@ -124,23 +123,29 @@ class Run:
         return {output: [self.store.write(output, rows)]}
 
     def write_report(self) -> Outputs:
-        report = changes(reconciliation.touched_vins(self.decisions), self.tables)
+        report = changes(touched_vins(self.plan.decisions), self.tables)
         headed = report.toDF(*(REPORT_HEADINGS[column] for column in report.columns))
         return self.write_table("change_report", headed)
 
     def write_next_feed(self) -> Outputs:
+        rows = self.plan.next_feed()
+        table: Outputs = {}
+        if "extras" in rows.columns:
+            # The header depends on the rows, so they are stored before the files are begun.
+            table = self.write_table("sent_rows", rows)
+            rows = self.store.spark.read.schema(rows.schema).parquet(*table["sent_rows"])
         folder = self.store.new_folder("next_feed")
-        write_feed(reconciliation.outgoing_feed(self.feed, self.ledger, self.decisions), folder)
-        return {"next_feed": [folder]}
+        write_feed(rows, folder)
+        return {**table, "next_feed": [folder]}
 
     def write_backup(self) -> Outputs:
-        return write_backup(self.store, self.feed, self.spec.run_time)
+        return write_backup(self.store, cleaned(self.plan.screened), self.spec.run_time)
 
     def write_rejects(self) -> Outputs:
-        return self.write_table("feed_rejects", rejected(self.screened))
+        return self.write_table("feed_rejects", rejected(self.plan.screened))
 
     def write_audit(self) -> Outputs:
-        counts = reconciliation.stage_counts(self.decisions).selectExpr(
+        counts = stage_counts(self.plan.decisions).selectExpr(
             f"{literal(self.spec.run_id)} AS run_id",
             f"{instant_literal(self.spec.run_time)} AS run_time",
             "*",
@@ -148,8 +153,7 @@ class Run:
         return AppendTable(self.store, "run_audit", AUDIT_SCHEMA).with_rows(self.base, counts)
 
     def write_ledger(self) -> Outputs:
-        rows = reconciliation.advance_ledger(self.feed, self.ledger, self.decisions)
-        return write_ledger(self.store, rows, self.base.folders(RELEASED_PART))
+        return write_ledger(self.store, self.plan.next_ledger(), self.base.folders(RELEASED_PART))
 
 
 def write_backup(store: Store, feed: DataFrame, run_time: datetime) -> Outputs:
@@ -177,10 +181,7 @@ def run_daily(
     if published := store.find(spec.run_id):
         return published
     with step(spec, "read_feed"):
-        records = read_feed(store.spark, feed_path)
-        if not records.inputFiles():
-            raise FileNotFoundError(f"no feed files in {feed_path}")
-        screened = land(records)
+        screened = land(read_feed(store.spark, feed_path))
     with step(spec, "open_tables"):
         run = Run(screened, tables, store, spec)
     return run.execute(only)

@@ -52,7 +52,8 @@ def buyer_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_phone_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each buyer's two phone entries into landline and mobile by their length."""
     buyers = Tables.in_folder(spark, data_dir).buyers
-    return buyers.selectExpr("buyer_id", *named(buyer_rules.phones()))
+    entries = buyers.selectExpr("buyer_id", *named(buyer_rules.phone_digits()))
+    return entries.selectExpr("buyer_id", *named(buyer_rules.phones()))
 
 
 def vehicle_mail_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

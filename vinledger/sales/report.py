@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from vinledger.functions import buyers as buyer_rules
 from vinledger.functions.text import or_empty
 from vinledger.functions.vehicles import IS_REPORTABLE_SALE, fleet_flag
-from vinledger.operators.frames import named
+from vinledger.operators.frames import named, with_values
 from vinledger.operators.joins import balanced_join, drop_matching
 from vinledger.sales.addresses import survey_addresses
 from vinledger.sales.attributes import placed_cities, with_handover, with_policy, with_survey_model
@@ -91,7 +91,8 @@ def _reportable_sales(
     described = with_handover(with_policy(modelled, tables.code_lists), tables.showrooms)
     sales = described.selectExpr("vin", *DOCUMENT, *named(sale_details)).distinct()
     placed = tables.buyers.join(placed_cities(tables.code_lists), "city_code", "left_semi")
-    buyers = placed.selectExpr(*DOCUMENT, *named(buyer_details)).distinct()
+    dialled = with_values(placed, buyer_rules.phone_digits())
+    buyers = dialled.selectExpr(*DOCUMENT, *named(buyer_details)).distinct()
     return balanced_join(balanced_join(sales, addresses, "vin"), buyers, DOCUMENT)
 
 

@@ -1,5 +1,7 @@
 """Names and types of the feed fields and of the input tables."""
 
+from pyspark.sql import DataFrame
+
 # The feed fields in file order, with the header that each has in the ';' files.
 FEED_HEADERS = {
     "vin": "SDI_VHCL.VIN",
@@ -20,7 +22,7 @@ FEED_HEADERS = {
     "remarks": "SDI_VHCL.RMRKS",
 }
 FEED_FIELDS = tuple(FEED_HEADERS)
-OPTIONAL_FIELDS = ("remarks",)
+REQUIRED_HEADERS = tuple(FEED_HEADERS[field] for field in FEED_FIELDS if field != "remarks")
 CODE_FIELDS = ("delivery_dealer", "selling_dealer", "phone1", "phone2")
 DATE_FIELDS = ("valid_from", "delivery_date", "survey_date")
 CONTACT_CONSENTS = ("email_ok", "post_ok", "phone_ok", "sms_ok")
@@ -35,6 +37,10 @@ RELEASED = 1
 
 FEED_SCHEMA = ", ".join(f"{field} STRING" for field in FEED_FIELDS)
 
+# Columns of a file beyond the declared fields travel with its rows in the optional column
+# `extras`, ordered by name. It is null for a row that has none.
+EXTRAS_SCHEMA = "extras ARRAY<STRUCT<name: STRING, value: STRING>>"
+
 TABLE_SCHEMAS = {
     "feed_rows": f"row_id BIGINT, arrived_at TIMESTAMP, {FEED_SCHEMA}",
     "feed_lines": "file_name STRING, line_no BIGINT, line_text STRING, arrived_at TIMESTAMP",
@@ -56,3 +62,8 @@ TABLE_SCHEMAS = {
     "showrooms": "showroom_id BIGINT, dealer_code STRING, showroom_name STRING",
     "code_lists": "kind STRING, code STRING, label STRING, parent_code STRING",
 }
+
+
+def record_columns(rows: DataFrame) -> tuple[str, ...]:
+    """The columns that make up a feed record: the fields, and `extras` if the rows have it."""
+    return (*FEED_FIELDS, "extras") if "extras" in rows.columns else FEED_FIELDS

@@ -68,12 +68,13 @@ def frequent_phones(feed_rows: DataFrame, one_in: int = 500) -> DataFrame:
     """
     phones = feed_rows.selectExpr(f"{code_of('phone1')} AS phone").dropna()
     [candidates] = phones.freqItems(["phone"], support=1 / (2 * one_in)).first()
-    counted = phones.groupBy(
-        expr(f"IF(phone IN ({literals(['', *candidates])}), phone, NULL) AS phone")
-    ).count()
-    # The total passes over one row for each candidate and one for all other phones.
-    totals = counted.selectExpr("phone", "count AS estimated_rows", "sum(count) OVER () AS total_rows")
-    return totals.where(f"phone IS NOT NULL AND estimated_rows * {one_in} >= total_rows")
+    # All other phones are counted as one, which gives the total in the same pass.
+    candidate = f"IF(phone IN ({literals(['', *candidates])}), phone, NULL) AS phone"
+    counted = phones.groupBy(expr(candidate)).agg(expr("count(*) AS estimated_rows"))
+    with_total = counted.selectExpr(
+        "inline(collect_list(struct(phone, estimated_rows)))", "sum(estimated_rows) AS total_rows"
+    )
+    return with_total.where(f"phone IS NOT NULL AND estimated_rows * {one_in} >= total_rows")
 
 
 def vin_overlaps(**sources: DataFrame) -> DataFrame:

@@ -1,22 +1,26 @@
-"""Feed files in the declared layout: UTF-8, ';'-separated, with the dotted headers.
+"""Feed files: UTF-8, ';'-separated, under the dotted headers.
 
 Every field is text, so leading zeros survive. Only a field that holds ';', '"' or a
-line break is quoted. Files whose columns vary are read by `vinledger.feed.parsing`.
+line break is quoted. The files of one feed must have the same header; where each dealer
+sends its own, they are read by `vinledger.feed.parsing` instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vinledger.functions.text import identifier
-from vinledger.schema import FEED_FIELDS, FEED_HEADERS
+from vinledger.functions.text import identifier, literal, or_empty
+from vinledger.schema import FEED_FIELDS, FEED_HEADERS, FEED_SCHEMA, REQUIRED_HEADERS
 
+# Spark's own limit on the columns of a delimited file, less room for the feed fields.
+MAX_EXTRA_COLUMNS = 20_000
 # A file with line breaks inside fields can't be split, so each is kept readable by one task.
 MAX_RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "sep": ";",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -35,36 +39,74 @@ _READ_OPTIONS = {
     "enforceSchema": "false",
     "columnNameOfCorruptRecord": "corrupt_record",
 }
-_FILE_SCHEMA = ", ".join(
-    f"{identifier(header)} STRING" for header in (*FEED_HEADERS.values(), "corrupt_record")
-)
 
 
-def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
-    """The records of feed files, with null for an empty field.
+def _text_schema(headers: Sequence[str]) -> str:
+    return ", ".join(f"{identifier(name)} STRING" for name in (*headers, "corrupt_record"))
 
-    A zero-byte or header-only file has no records, and a file with another header
-    fails the job. A record with the wrong number of fields has its text in
-    `corrupt_record`.
+
+def _headers_of(spark: SparkSession, path: str) -> list[str] | None:
+    """The checked header of the files, the declared one if all are empty, or None without files."""
+    if not spark.read.text(path).inputFiles():
+        return None
+    headers = spark.read.options(**_READ_OPTIONS).csv(path).columns or list(FEED_HEADERS.values())
+    if missing := [name for name in REQUIRED_HEADERS if name not in headers]:
+        raise ValueError(f"the feed in {path} lacks the columns {', '.join(missing)}")
+    return headers
+
+
+def _as_records(columns: DataFrame, headers: Sequence[str]) -> DataFrame:
+    record = [
+        f"{identifier(header) if header in headers else 'string(NULL)'} AS {field}"
+        for field, header in FEED_HEADERS.items()
+    ]
+    extras = [
+        f"struct({literal(name)} AS name, {or_empty(identifier(name))} AS value)"
+        for name in sorted(set(headers) - set(FEED_HEADERS.values()))
+    ]
+    if extras:
+        record.append(f"array({', '.join(extras)}) AS extras")
+    return columns.selectExpr(*record, "corrupt_record")
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The records in a file or folder, by column name and with null for an empty field.
+
+    A zero-byte or header-only file has no records; no file at all is an error. A record
+    with the wrong number of fields has its text in `corrupt_record`.
     """
-    records = spark.read.schema(_FILE_SCHEMA).options(**_READ_OPTIONS).csv(list(paths))
-    return records.toDF(*FEED_FIELDS, "corrupt_record")
+    headers = _headers_of(spark, path)
+    if headers is None:
+        raise FileNotFoundError(f"no feed files in {path}")
+    reader = spark.read.schema(_text_schema(headers)).options(**_READ_OPTIONS)
+    return _as_records(reader.csv(path), headers)
 
 
 def stream_feed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """As `read_feed`, for the files that arrive in `folder`, oldest first."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(**_READ_OPTIONS)
-    records = reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
-    return records.toDF(*FEED_FIELDS, "corrupt_record")
+    headers = _headers_of(spark, folder) or list(FEED_HEADERS.values())
+    reader = spark.readStream.schema(_text_schema(headers)).options(**_READ_OPTIONS)
+    return _as_records(reader.option("maxFilesPerTrigger", files_per_batch).csv(folder), headers)
+
+
+def _extra_headers(rows: DataFrame) -> list[str]:
+    if "extras" not in rows.columns:
+        return []
+    names = rows.selectExpr("explode(extras.name) AS name").distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(names) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the feed has more than {MAX_EXTRA_COLUMNS} different extra columns")
+    return sorted(row.name for row in names)
 
 
-def write_feed(rows: DataFrame, folder: str, extras: Mapping[str, str] | None = None) -> None:
-    """Write the feed fields into a new folder, followed by `extras`: expressions by header."""
-    extras = extras or {}
-    values = rows.selectExpr(*FEED_FIELDS, *extras.values())
-    values.toDF(*FEED_HEADERS.values(), *extras).write.options(**_WRITE_OPTIONS).csv(folder)
+def write_feed(rows: DataFrame, folder: str) -> None:
+    """Write records into a new folder: the fields, then a column for each name in `extras`."""
+    extra_headers = _extra_headers(rows)
+    extras = (f"map_from_entries(extras)[{literal(name)}]" for name in extra_headers)
+    headed = rows.selectExpr(*FEED_FIELDS, *extras).toDF(*FEED_HEADERS.values(), *extra_headers)
+    headed.write.options(**_WRITE_OPTIONS).csv(folder)
 
 
 def read_written_feed(spark: SparkSession, *folders: str) -> DataFrame:
     """Exactly the feed fields that `write_feed` was given, with '' for null."""
-    return read_feed(spark, *folders).drop("corrupt_record").fillna("")
+    reader = spark.read.schema(FEED_SCHEMA).options(**_DIALECT, multiLine="true", lineSep="\n")
+    return reader.csv(list(folders)).fillna("")

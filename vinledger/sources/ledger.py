@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vinledger.schema import FEED_FIELDS, FEED_SCHEMA, RELEASED
+from vinledger.schema import EXTRAS_SCHEMA, FEED_SCHEMA, RELEASED, record_columns
 from vinledger.sources.store import Commit, Outputs, Store
 from vinledger.sources.tables import Tables
 
-LEDGER_SCHEMA = f"{FEED_SCHEMA}, state INT, copies BIGINT"
+LEDGER_SCHEMA = f"{FEED_SCHEMA}, {EXTRAS_SCHEMA}, state INT, copies BIGINT"
 PENDING_PART = "ledger_pending"
 RELEASED_PART = "ledger_released"
 
@@ -22,7 +22,7 @@ RELEASED_PART = "ledger_released"
 def with_copies(ledger: DataFrame) -> DataFrame:
     """Ledger rows in the stored layout, whether or not they were ever compacted."""
     copies = "copies" if "copies" in ledger.columns else "1L AS copies"
-    return ledger.selectExpr(*FEED_FIELDS, "state", copies)
+    return ledger.selectExpr(*record_columns(ledger), "state", copies)
 
 
 def has_ledger(commit: Commit) -> bool:

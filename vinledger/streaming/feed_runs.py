@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vinledger.functions.dates import ReleaseWindow
 from vinledger.plans.run import Run, RunSpec, land, step
-from vinledger.sources.feed_files import read_feed, stream_feed
+from vinledger.sources.feed_files import stream_feed
 from vinledger.sources.ledger import has_ledger
 from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import Tables
@@ -47,5 +47,5 @@ def run_arrivals(
     arrivals = stream_feed(store.spark, feed_folder, files_per_batch)
     drain(arrivals, store, "feed_runs", lambda batch, number: run(batch, batch_run_id(number)))
     if not has_ledger(store.head()):
-        run(read_feed(store.spark), "no-feed-yet")
+        run(store.spark.createDataFrame([], arrivals.schema), "no-feed-yet")
     return store.head()

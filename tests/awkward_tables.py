@@ -26,7 +26,10 @@ DATES = [
     *("31/03/2024", "02/01/2024", "01/01/2024", "29/02/2024", "29/02/2023", "31/04/2024"),
     *("1/6/2024", "2024-06-01", "01/06/24", "01/06/2024\n", "01/06/2024 ", "29/02/1500"),
 ]
-TIMES = [None, "", "10/03/2024 02:30:00", "10/03/2024 24:00:00", "10/03/2024", "31/02/2024 10:00:00"]
+TIMES = [
+    *(None, "", "10/03/2024 02:30:00"),
+    *("10/03/2024 24:00:00", "10/03/2024", "31/02/2024 10:00:00"),
+]
 REMARKS = [None, "", " padded ", "a;b", '"', '""', "back\\", '\\"', "two\nlines", "cr\r\nlf\r", "😀"]
 NAMES = [
     *(None, "", " ", "ANA", "ana ", "POR DEFINIR", "Por definir  ", " POR DEFINIR", "PÉREZ"),

@@ -18,7 +18,8 @@ from vinledger.sources.ledger import RELEASED_PART, import_ledger, read_ledger
 from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import Tables
 
-MONDAY = RunSpec("monday", ReleaseWindow(date(2024, 6, 10), 7), datetime(2024, 6, 10, 8, 5, 9, 0, UTC))
+MONDAY_MORNING = datetime(2024, 6, 10, 8, 5, 9, tzinfo=UTC)
+MONDAY = RunSpec("monday", ReleaseWindow(date(2024, 6, 10), 7), MONDAY_MORNING)
 TUESDAY = RunSpec("tuesday", ReleaseWindow(date(2024, 6, 11), 7))
 FEED_AND_LEDGER = ["next_feed", "ledger_next"]
 
@@ -247,7 +248,8 @@ def test_unknown_columns_pass_through_also_by_way_of_the_ledger(spark, tables, s
     assert reasons == Counter([("bad_quotes",), ("bad_header",)])
 
     add_rows(tmp_path, "deliveries", [_confirmation("early", date(2024, 6, 11))])
-    later_tables, no_feed = Tables.in_folder(spark, str(tmp_path)), _feed_file(tmp_path / "none.csv")
+    later_tables = Tables.in_folder(spark, str(tmp_path))
+    no_feed = _feed_file(tmp_path / "none.csv")
     tuesday = run_daily(no_feed, later_tables, store, TUESDAY, FEED_AND_LEDGER)
     doors = {row["SDI_VHCL.VIN"]: row["DOORS"] for row in _file_rows(tuesday, "next_feed")}
     assert doors == {"early": "5", "requested": ""}

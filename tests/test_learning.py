@@ -18,7 +18,8 @@ from vinledger.sql_texts import expand
 SHARES = ["unconfirmed_share", "no_survey_share", "no_phone_share"]
 OUTCOMES = expand(
     """SELECT vin, CASE WHEN arrival_day < DATE '2024-06-24'
-                        THEN coalesce(loaded_at > arrived_at + INTERVAL 168 HOUR, true) END AS was_late
+                        THEN coalesce(loaded_at > arrived_at + INTERVAL 168 HOUR, true)
+                   END AS was_late
        FROM {{first_reports}} WHERE arrival_day >= DATE '2024-06-01'"""
 )
 DELAYS = """
@@ -166,8 +167,8 @@ def _registrations(people: int) -> tuple[list[dict], dict[int, int]]:
         for _ in range(dice.choice([1] * 8 + [2, 3])):
             owners[len(buyers)] = person
             buyers.append({**row, "buyer_id": len(buyers)})
-            renewed = dice.choice(list(details().items()))
-            row = {**row, "surname": row["surname"][:-1] + dice.choice("AEH"), renewed[0]: renewed[1]}
+            detail, renewed = dice.choice(list(details().items()))
+            row = {**row, "surname": row["surname"][:-1] + dice.choice("AEH"), detail: renewed}
     for row in buyers[::3]:
         row["email"] = "none@mail.test"
     return buyers, owners
@@ -183,7 +184,7 @@ def test_repeated_registrations_are_merged_but_not_housemates_or_namesakes(spark
     ana = {"doc_number": "1", "doc_type": "CC", "surname": "PAZ SOL", "city_code": "1"}
     buyers += [
         {**ana, "buyer_id": -3, "first_name": "ANA", "phone": "391 000 0001", "consent": 0},
-        {**ana, "buyer_id": -2, "first_name": "POR DEFINIR", "email": "Ana@mail.test", "consent": 1},
+        {**ana, "buyer_id": -2, "first_name": "POR DEFINIR", "email": "Ana@x.test", "consent": 1},
         {**ana, "buyer_id": -1, "first_name": "POR DEFINIR", "email": "none@mail.test"},
     ]
     owners |= dict.fromkeys([-3, -2, -1], -1)
@@ -196,4 +197,4 @@ def test_repeated_registrations_are_merged_but_not_housemates_or_namesakes(spark
 
     assert bag(records, "buyer_id", "registrations") == Counter(Counter(clusters.values()).items())
     best = bag(records.where("buyer_id = -3"), "first_name", "email", "mobile", "consent_text")
-    assert best == Counter([("ANA", "ana@mail.test", "3910000001", "N")])
+    assert best == Counter([("ANA", "ana@x.test", "3910000001", "N")])

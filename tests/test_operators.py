@@ -66,7 +66,8 @@ def _edit_distance(left: str, right: str) -> int:
     for row, letter in enumerate(left, start=1):
         costs = [row]
         for column, other in enumerate(right):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+            substituted = above[column] + (letter != other)
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, substituted))
         above = costs
     return above[-1]
 

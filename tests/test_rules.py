@@ -53,7 +53,8 @@ def test_codes_agree_with_exact_arithmetic(check):
         return "".join(map(dice.choice, parts)) + dice.choice(["", "", "", " ", "\n", "d", "."])
 
     edges = ["9" * 18, "9" * 18 + "." + "9" * 30, "1" + "0" * 18, "1e-999999999", "1e999999999"]
-    texts = [*edges, "0e999999999", "", " ", "412,0", "Infinity", *(number() for _ in range(20_000))]
+    edges += ["0e999999999", "", " ", "412,0", "Infinity"]
+    texts = edges + [number() for _ in range(20_000)]
     check(code_of("text"), "text", [(text, _exact_code(text)) for text in texts])
     unreadable = [(text, text != "" and _exact_code(text) is None) for text in texts]
     check(is_unreadable("text"), "text", unreadable)

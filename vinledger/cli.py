@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help=_TABLES_HELP)
     query.add_argument("--out", help="folder for the tables, models or progress that it keeps")
-    query.add_argument("--result", help="new folder for the result; by default a few rows are shown")
+    query.add_argument("--result", help="new folder for the result; else a few rows are shown")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)

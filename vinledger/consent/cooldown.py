@@ -28,8 +28,9 @@ def _walk_earliest(times: DataFrame, pause: int, times_per_pass: int) -> DataFra
     listed = earliest.groupBy("phone").agg(
         expr("sort_array(collect_list(struct(micros, row_id))) AS times")
     )
-    invites = f"""aggregate(times, slice(times, 1, 1), (sent, next) ->
-        IF(next.micros - element_at(sent, -1).micros >= {pause}, concat(sent, array(next)), sent))"""
+    is_free = f"next.micros - element_at(sent, -1).micros >= {pause}"
+    invite_if_free = f"(sent, next) -> IF({is_free}, concat(sent, array(next)), sent)"
+    invites = f"aggregate(times, slice(times, 1, 1), {invite_if_free})"
     return listed.selectExpr(
         "phone", f"{invites} AS invites", f"size(times) = {times_per_pass} AS more"
     )

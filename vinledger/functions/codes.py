@@ -4,7 +4,7 @@ A number is ASCII decimal text below 10^18 in size, with optional sign, fraction
 exponent and surrounding spaces. Its code is that number cut toward zero, written as
 a plain integer.
 
-Casts round, and rounding can carry into the whole part, but only along a long run of
+A cast's loss of precision can carry into the whole part, but only along a long run of
 nines. Such runs are broken first, where that can't matter, so results are exact. The
 expressions are also kept short: with four code fields in a row, longer ones would make
 the generated code too large for the JVM to compile.

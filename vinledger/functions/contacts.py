@@ -3,7 +3,7 @@
 import string
 import unicodedata
 
-from vinledger.functions.text import digits, is_blank, literal, matches, or_empty, tidied, without
+from vinledger.functions.text import digits, literal, matches, or_empty, tidied, without
 
 # The address under which a vehicle is reported when nobody can be written to.
 PLACEHOLDER_EMAIL = "casaatipico@notiene.com"
@@ -31,7 +31,8 @@ def _translated(value: str, letters: dict[str, str]) -> str:
 def sendable_email(email: str) -> str:
     """The address without the characters that break a ';' file; null if nothing is left."""
     tidy = tidied(email, drop='\n\r;"', swap={",": " "})
-    return f"IF({is_blank(tidy)}, NULL, {tidy})"
+    has_content = matches(email, '[^ ,\n\r;"]')
+    return f"IF({has_content}, {tidy}, NULL)"
 
 
 def email_key(email: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from vinledger.functions.buyers import LEGAL_PERSON, NATURAL_PERSON
 from vinledger.functions.contacts import plain_capitals
 from vinledger.learning import linear
+from vinledger.operators.concurrency import side_by_side
 from vinledger.operators.frames import stack
 from vinledger.sources.store import Store
 
@@ -50,9 +51,12 @@ def name_examples(names: DataFrame) -> DataFrame:
 def train(examples: DataFrame, store: Store) -> None:
     """Learn `is_company`, where it is known, from `name_examples` and publish the models."""
     labelled = examples.where("is_company IS NOT NULL").selectExpr("*", "int(is_company) AS label")
-    estimator = LogisticRegression(regParam=3e-4, standardization=False, maxIter=25)
-    models = [linear.fit(estimator, labelled.where(f"fold <> {fold}")) for fold in range(_FOLDS)]
-    linear.publish_models(store, _MODEL, models)
+
+    def fit_without(fold: int) -> LogisticRegressionModel:
+        estimator = LogisticRegression(regParam=3e-4, standardization=False, maxIter=10)
+        return linear.fit(estimator, labelled.where(f"fold <> {fold}"))
+
+    linear.publish_models(store, _MODEL, side_by_side(store.spark, fit_without, range(_FOLDS)))
 
 
 def score(examples: DataFrame, store: Store) -> DataFrame:

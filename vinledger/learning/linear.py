@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from vinledger.operators.frames import stack
 from vinledger.sources.store import Store
 
-_FEATURES = 1 << 15
+_FEATURES = 1 << 14
 
 
 def tokens_of(traits: Mapping[str, str]) -> str:

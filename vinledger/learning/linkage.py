@@ -85,7 +85,7 @@ def comparable_traits(buyers: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (own)",
             "own[0] AS address",
-            "IF(coalesce(own[1], own[2]) IS NULL, NULL, array_compact(slice(own, 2, 2))) AS numbers",
+            "nullif(array_compact(slice(own, 2, 2)), array()) AS numbers",
         )
     )
 

@@ -60,7 +60,7 @@ def backlog_by_age(
 def daily_backlog(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per dealer and calendar day of the feed: the vins that began and ceased to wait."""
     arrival_day = utc_day("arrived_at")
-    calendar = feed_rows.selectExpr(f"sequence(min({arrival_day}), max({arrival_day}))").scalar()
+    span = feed_rows.selectExpr(f"struct(min({arrival_day}) AS first, max({arrival_day}) AS last)")
     spells = (
         first_reports(feed_rows, deliveries, "delivery_dealer")
         .selectExpr(
@@ -69,29 +69,30 @@ def daily_backlog(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy("dealer", "opens", "closes")
         .agg(expr("count_if(closes IS NULL OR closes > opens) AS vins"))
     )
+    by_day = "OVER (PARTITION BY dealer ORDER BY day)"
     events = spells.selectExpr(
-        "dealer", "stack(2, opens, vins, 0L, closes, 0L, vins) AS (backlog_day, opened, closed)"
+        "dealer", "stack(2, opens, vins, 0L, closes, 0L, vins) AS (day, up, down)"
     )
-    # One entry for each day with an event, so a dealer's map is bounded by the calendar.
-    dealers = (
-        events.where("backlog_day IS NOT NULL")
-        .groupBy("dealer", "backlog_day")
-        .agg(expr("struct(sum(opened) AS opened, sum(closed) AS closed) AS counts"))
-        .groupBy("dealer")
-        .agg(expr("map_from_entries(collect_list(struct(backlog_day, counts))) AS days"))
-    )
-    days = (
-        dealers.withColumn("calendar", calendar)
-        .selectExpr("dealer", "days", "explode(calendar) AS backlog_day")
-        .selectExpr(
-            "dealer",
-            "backlog_day",
-            "coalesce(days[backlog_day].opened, 0) AS opened",
-            "coalesce(days[backlog_day].closed, 0) AS closed",
+    eventful_days = (
+        events.withColumn("span", span.scalar())
+        .where("day <= span.last")
+        .groupBy("dealer", "day", "span")
+        .agg(
+            expr("sum(up) AS opened"),
+            expr("sum(down) AS closed"),
+            expr(f"sum(sum(up - down)) {by_day} AS open_vins"),
+            expr(f"IF(row_number() {by_day} = 1, span.first, day) AS since"),
+            expr(f"coalesce(date_sub(lead(day) {by_day}, 1), span.last) AS until"),
         )
     )
+    # Each such day also fills in the quiet days after it, and a dealer's first those before.
+    days = eventful_days.selectExpr("*", "explode(sequence(since, until)) AS backlog_day")
     return days.selectExpr(
-        "*", "sum(opened - closed) OVER (PARTITION BY dealer ORDER BY backlog_day) AS open_vins"
+        "dealer",
+        "backlog_day",
+        "IF(backlog_day = day, opened, 0) AS opened",
+        "IF(backlog_day = day, closed, 0) AS closed",
+        "IF(backlog_day < day, 0, open_vins) AS open_vins",
     )
 
 

@@ -61,7 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
-    """Per node, the best route to a target (`via` null) and to each neighbour; old ones win ties."""
+    """Each node's best route to a target (`via` null) and to each neighbour; old ones win ties."""
     best = routes.groupBy("node", "via").agg(expr("min(struct(distance, target, is_new)) AS best"))
     return best.selectExpr("node", "via", "best.*")
 

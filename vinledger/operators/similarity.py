@@ -35,11 +35,12 @@ def _signatures(
     middle = f"substr({text}, {cut('gap1 + 1')} + growth1 + 1, {cut('gap2')} - {cut('gap1 + 1')})"
     tail = f"right({text}, size - {cut('gap2 + 1')})"
     parts = ", ".join([*within, "size", "gap1", "gap2", head, middle, tail])
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         texts.selectExpr(*within, text)
         .distinct()
         # Few bytes of text make many signatures, so tasks must not be sized by their input.
-        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), text, *within)
+        .repartition(tasks, text, *within)
         .selectExpr("*", f"length({text}) AS letters", _each(growths, "growth1, growth2"))
         .selectExpr("*", "letters - growth1 - growth2 AS size", _each(gaps, "gap1, gap2"))
         .selectExpr(*within, text, f"xxhash64({parts}) AS signature")

@@ -8,17 +8,16 @@ and does nothing. So no released row is lost and no row is parked twice.
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, time
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from vinledger.feed.cleaning import cleaned, rejected, screen
 from vinledger.functions.dates import ReleaseWindow, instant_literal
 from vinledger.functions.text import literal
+from vinledger.operators.concurrency import side_by_side
 from vinledger.plans.reconciliation import Reconciliation, stage_counts, touched_vins
 from vinledger.sales.report import REPORT_HEADINGS, changes
 from vinledger.sources.feed_files import read_feed, write_feed
@@ -103,14 +102,8 @@ class Run:
         if sum(_DECISION_READS.get(name, 0) for name in names) > 1:
             with step(self.spec, "decide"):
                 self.plan = self.plan.stored()
-        in_thread = inheritable_thread_target(self.store.spark)
-        with ThreadPoolExecutor(len(names)) as pool:
-            started = [
-                pool.submit(in_thread(self._take_step), name)
-                for name in names
-                if name != _LEDGER_STEP
-            ]
-        written = [future.result() for future in started]
+        others = (name for name in names if name != _LEDGER_STEP)
+        written = side_by_side(self.store.spark, self._take_step, others)
         if _LEDGER_STEP in names:
             written.append(self._take_step(_LEDGER_STEP))
         return {output: folders for outputs in written for output, folders in outputs.items()}

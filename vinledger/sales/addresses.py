@@ -4,37 +4,37 @@ from pyspark.sql import DataFrame
 
 from vinledger.functions.contacts import PLACEHOLDER_EMAIL, sendable_email
 from vinledger.functions.text import is_blank, literal
+from vinledger.operators.frames import stack
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import DOCUMENT
 
 
-def _or_else(offers: DataFrame, fallbacks: DataFrame) -> DataFrame:
-    """Replace each offer without address by the fallbacks for the party that it says to ask."""
-    renamed = fallbacks.selectExpr("vin", "ask", "email AS next_email", "origin AS next_origin")
-    return balanced_join(offers.distinct(), renamed.distinct(), ["vin", "ask"], "left").selectExpr(
-        "* EXCEPT (ask, email, origin, next_email, next_origin)",
-        "coalesce(email, next_email) AS email",
-        "IF(email IS NULL, next_origin, origin) AS origin",
-    )
-
-
-def _deal_addresses(deals: DataFrame, contacts: DataFrame, buyers: DataFrame) -> DataFrame:
-    """What a vin's company deals offer when one starts to `ask` at 'contact' or 'end_buyer'."""
-    email = f"{sendable_email('email')} AS email"
+def _deal_answers(deals: DataFrame, contacts: DataFrame, buyers: DataFrame) -> DataFrame:
+    """What a vin's company deals answer when one starts to `ask` at 'contact' or 'end_buyer'."""
     end_buyers = balanced_join(
-        deals, buyers.selectExpr("buyer_id AS end_buyer_id", email), "end_buyer_id"
-    ).selectExpr("vin", "'end_buyer' AS ask", "email", "'end_buyer' AS origin")
+        deals, buyers.selectExpr("buyer_id AS end_buyer_id", "email"), "end_buyer_id"
+    ).selectExpr("vin", "true AS unanswered", f"{sendable_email('email')} AS end_email")
     contact_persons = balanced_join(
         deals.selectExpr("vin", "contact_id").distinct(),
-        contacts.selectExpr("contact_id", email).distinct(),
+        contacts.selectExpr("contact_id", f"{sendable_email('email')} AS email").distinct(),
         "contact_id",
         "left",
     )
     # Starting at the end buyer is the same as finding no address for the contact.
-    offers = contact_persons.selectExpr(
-        "vin", "stack(2, 'contact', email, 'end_buyer', NULL) AS (start, email)"
-    ).selectExpr("*", "'contact' AS origin", "IF(email IS NULL, 'end_buyer', NULL) AS ask")
-    return _or_else(offers, end_buyers).withColumnRenamed("start", "ask")
+    first_answers = (
+        contact_persons.selectExpr(
+            "vin", "stack(2, 'contact', email, 'end_buyer', NULL) AS (ask, email)"
+        )
+        .distinct()
+        .selectExpr("*", "email IS NULL AS unanswered")
+    )
+    answers = balanced_join(first_answers, end_buyers.distinct(), ["vin", "unanswered"], "left")
+    return answers.selectExpr(
+        "vin",
+        "ask",
+        "coalesce(email, end_email) AS email",
+        "IF(unanswered, 'end_buyer', 'contact') AS origin",
+    )
 
 
 def survey_addresses(
@@ -45,18 +45,27 @@ def survey_addresses(
     The buyer's own address comes first. A buyer who gave none is replaced by the
     company contact, then by the end buyer, then by a placeholder. One whose address
     holds nothing but separators skips the contact. Each step is reduced to distinct
-    offers before the next, so repeated sales, registrations and deals never multiply.
+    rows before the next, so repeated sales, registrations and deals never multiply.
     """
-    own = sendable_email("email")
-    whom_to_ask = f"IF({is_blank('email')}, 'contact', IF({own} IS NULL, 'end_buyer', NULL))"
-    registered = buyers.selectExpr(*DOCUMENT, f"{own} AS email", f"{whom_to_ask} AS ask")
-    sales = vehicles.where("vin IS NOT NULL").selectExpr("vin", *DOCUMENT)
-    offers = balanced_join(sales.distinct(), registered.distinct(), DOCUMENT).selectExpr(
-        "vin", "ask", "email", "'own' AS origin"
+    sales = vehicles.where("vin IS NOT NULL").selectExpr("vin", *DOCUMENT).distinct()
+    registered = buyers.selectExpr(
+        *DOCUMENT,
+        f"{sendable_email('email')} AS email",
+        f"IF({is_blank('email')}, 'contact', 'end_buyer') AS ask",
+    ).distinct()
+    own = balanced_join(sales, registered.where("email IS NOT NULL"), DOCUMENT)
+    lacking = balanced_join(sales, registered.where("email IS NULL"), DOCUMENT)
+    fallbacks = balanced_join(
+        lacking.selectExpr("vin", "ask").distinct(),
+        _deal_answers(deals, contacts, buyers),
+        ["vin", "ask"],
+        "left",
     )
-    found = _or_else(offers, _deal_addresses(deals, contacts, buyers))
-    return found.selectExpr(
-        "vin",
-        f"coalesce(email, {literal(PLACEHOLDER_EMAIL)}) AS email",
-        "IF(email IS NULL, 'placeholder', origin) AS origin",
+    return stack(
+        own.selectExpr("vin", "email", "'own' AS origin"),
+        fallbacks.selectExpr(
+            "vin",
+            f"coalesce(email, {literal(PLACEHOLDER_EMAIL)}) AS email",
+            "IF(email IS NULL, 'placeholder', origin) AS origin",
+        ),
     ).distinct()

@@ -10,11 +10,11 @@ from pyspark.sql.functions import expr
 
 from vinledger.operators.joins import balanced_join
 
-FILTER_SCHEMA = "blocks BIGINT, block BIGINT, word0 BIGINT, word1 BIGINT, word2 BIGINT, word3 BIGINT"
-
 _VINS_PER_BLOCK = 16
 _WORDS = range(4)
 
+FILTER_SCHEMA = "blocks BIGINT, block BIGINT, " + ", ".join(f"word{n} BIGINT" for n in _WORDS)
+
 
 def _placed(vins: DataFrame, blocks: int) -> DataFrame:
     return vins.selectExpr(
@@ -34,7 +34,8 @@ def build_filter(rows: DataFrame) -> DataFrame:
     [estimate] = vins.selectExpr("approx_count_distinct(vin)").first()
     blocks = estimate // _VINS_PER_BLOCK + 1
     words = (expr(f"bit_or({_mask(word)}) AS word{word}") for word in _WORDS)
-    return _placed(vins, blocks).groupBy("block").agg(*words).selectExpr(f"{blocks}L AS blocks", "*")
+    filled = _placed(vins, blocks).groupBy("block").agg(*words)
+    return filled.selectExpr(f"{blocks}L AS blocks", "*")
 
 
 def probe_filter(rows: DataFrame, vin_filter: DataFrame, flag: str) -> DataFrame:

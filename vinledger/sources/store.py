@@ -17,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vinledger.operators.concurrency import side_by_side
 from vinledger.sources.filesystem import FileSystem
 from vinledger.sources.scratch import scratch_folder
 
@@ -112,8 +113,9 @@ class Store:
 
     def replace_all(self, label: str, **tables: DataFrame) -> Commit:
         """Publish new contents for several outputs at once."""
-        written = {output: [self.write(output, rows)] for output, rows in tables.items()}
-        return self.publish(self.head(), label, written)
+        base = self.head()
+        folders = side_by_side(self.spark, lambda table: [self.write(*table)], tables.items())
+        return self.publish(base, label, dict(zip(tables, folders, strict=True)))
 
     def replace(self, output: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the new content of one output, and return them as stored."""

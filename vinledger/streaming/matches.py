@@ -74,7 +74,8 @@ def match_streams(
         part = store.write(events.name, unseen)
         new = store.spark.read.schema(_EVENT_SCHEMA).parquet(part)
         found = stack(_matches(new, stack(old, new), early, late), _matches(old, new, early, late))
-        store.publish(base, label, {**events.with_part(base, part), **matches.with_rows(base, found)})
+        outputs = {**events.with_part(base, part), **matches.with_rows(base, found)}
+        store.publish(base, label, outputs)
 
     stream = stack(
         feed_rows.selectExpr("vin", "unix_micros(arrived_at) AS micros", "row_id"),

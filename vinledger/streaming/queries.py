@@ -44,7 +44,7 @@ def stream_overdue_vins(
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Alert on private vehicles unconfirmed 14 days after their first report, as of the run date."""
+    """Raise an alert for each private vehicle unconfirmed 14 days after its first report."""
     feed_rows = table_stream(spark, data_dir, "feed_rows")
     deliveries = table_stream(spark, data_dir, "deliveries")
     return live_tables.track_overdue(feed_rows, deliveries, Store(spark, out_dir), window.day_end)

@@ -41,6 +41,19 @@ def test_a_query_takes_the_run_date_and_writes_its_result(spark, awkward_dir, tm
     assert "future" in causes and "releasable" not in causes
 
 
+def test_a_query_can_read_the_ledger_that_the_runs_keep(spark, empty_dir, store, tmp_path):
+    feed, result = tmp_path / "feed.csv", str(tmp_path / "result")
+    feed.write_text(f"{HEADER}\n{feed_line(vin='A')}\n")
+    query = ["query", "ledger_pending_causes", "--tables", empty_dir, "--ledger", store.root]
+    with pytest.raises(FileNotFoundError, match="no ledger"):
+        cli.main(query)
+
+    assert cli.main(["run", "--feed", str(feed), "--tables", empty_dir, "--out", store.root]) == 0
+    assert cli.main([*query, "--result", result]) == 0
+    [row] = spark.read.parquet(result).collect()
+    assert (row.vin, row.cause) == ("A", "undelivered")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -12,7 +12,7 @@ from vinledger.consent.cooldown import invitations
 from vinledger.consent.history import consent_versions
 from vinledger.consent.queries import consent_audit_sample
 from vinledger.operators.ordering import in_slices
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import FolderTables
 from vinledger.sql_texts import expand, sql_text
 
 ELIGIBLE = expand("SELECT dealer, row_id, vin, arrival_month FROM {{coded_feed}} WHERE consent_gap")
@@ -31,7 +31,7 @@ def test_history_is_joined_up_across_slices(spark, configure, tmp_path, change_r
         for _ in range(600)
     )
     data_dir = write_tables(tmp_path, feed_rows=feed_rows(*rows))
-    feed = Tables.in_folder(spark, data_dir).feed_rows
+    feed = FolderTables(spark, data_dir).feed_rows
 
     sliced = in_slices(feed, ["vin", "arrived_at", "row_id"])
     assert max(bag(sliced, "slice").values()) < 150
@@ -42,14 +42,14 @@ def test_rows_that_are_not_invited_do_not_restart_the_wait(spark, tmp_path):
     moments = [at(0), at(0), at(30, microseconds=-1), at(30), at(59), at(61), at(90), at(91)]
     candidate = {"vehicle_type": "VP", "survey_ok": "Y", "phone1": "0412"}
     rows = feed_rows(*({**candidate, "arrived_at": moment} for moment in moments))
-    feed = Tables.in_folder(spark, write_tables(tmp_path, feed_rows=rows)).feed_rows
+    feed = FolderTables(spark, write_tables(tmp_path, feed_rows=rows)).feed_rows
     found = bag(invitations(feed), "row_id", "invite_row_id")
     assert found == Counter(enumerate([0, 0, 0, 3, 3, 5, 5, 7]))
 
 
 @pytest.mark.parametrize("times_per_pass", [1, 7])
 def test_a_busy_phone_is_finished_in_further_passes(spark, awkward_dir, times_per_pass):
-    feed = Tables.in_folder(spark, awkward_dir).feed_rows
+    feed = FolderTables(spark, awkward_dir).feed_rows
     expected = run_sql(sql_text("survey_cooldown"), awkward_dir)
     assert_same_rows(invitations(feed, times_per_pass=times_per_pass), expected)
 
@@ -69,7 +69,7 @@ def test_sample_draws_exactly_a_tenth_of_each_dealer(spark, awkward_dir):
 
 def test_sample_depends_on_the_seed_alone_and_favours_no_month(spark):
     data_dir = sample_dir("sf0.1")
-    feed = Tables.in_folder(spark, data_dir).feed_rows
+    feed = FolderTables(spark, data_dir).feed_rows
     drawn = bag(audit_sample(feed, seed=1), "row_id")
     assert drawn == bag(audit_sample(feed.repartition(5, "phone2"), seed=1), "row_id")
     assert (drawn & bag(audit_sample(feed, seed=2), "row_id")).total() < 0.2 * drawn.total()

@@ -16,7 +16,7 @@ from vinledger.plans.run import Run, RunSpec, StepFailed, run_daily
 from vinledger.schema import CONTACT_CONSENTS
 from vinledger.sources.ledger import RELEASED_PART, import_ledger, read_ledger
 from vinledger.sources.store import Commit, Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import FolderTables, Tables
 
 MONDAY_MORNING = datetime(2024, 6, 10, 8, 5, 9, tzinfo=UTC)
 MONDAY = RunSpec("monday", ReleaseWindow(date(2024, 6, 10), 7), MONDAY_MORNING)
@@ -67,7 +67,7 @@ def _tables(spark, folder: Path) -> Tables:
             {"kind": "department", "code": "d"},
         ],
     )
-    return Tables.in_folder(spark, data_dir)
+    return FolderTables(spark, data_dir)
 
 
 def _feed_file(path: Path, *lines: str) -> str:
@@ -174,7 +174,7 @@ def test_an_empty_feed_still_releases_and_resends(tables, store, tmp_path, lines
 
 
 def test_with_nothing_to_send_the_outputs_still_have_their_columns(spark, empty_dir, store, feed):
-    commit = run_daily(feed, Tables.in_folder(spark, empty_dir), store, MONDAY)
+    commit = run_daily(feed, FolderTables(spark, empty_dir), store, MONDAY)
     files = Path(*commit.folders("next_feed")).glob("*.csv")
     assert [file.read_text() for file in files] == [HEADER + "\n"]
     assert len(spark.read.parquet(*commit.folders("change_report")).columns) == 19
@@ -220,7 +220,7 @@ def test_the_next_run_goes_on_from_the_compacted_ledger(spark, tables, store, fe
     monday = run_daily(feed, tables, store, MONDAY, steps)
     compacted = compact_ledger(store)
     add_rows(tmp_path, "deliveries", [_confirmation("early", date(2024, 6, 11))])
-    later_tables = Tables.in_folder(spark, str(tmp_path))
+    later_tables = FolderTables(spark, str(tmp_path))
     tuesday = run_daily(_feed_file(tmp_path / "none.csv"), later_tables, store, TUESDAY, steps)
 
     assert _sent(store, tuesday) == Counter([("early", "11/06/2024"), ("requested", "01/05/2024")])
@@ -248,7 +248,7 @@ def test_unknown_columns_pass_through_also_by_way_of_the_ledger(spark, tables, s
     assert reasons == Counter([("bad_quotes",), ("bad_header",)])
 
     add_rows(tmp_path, "deliveries", [_confirmation("early", date(2024, 6, 11))])
-    later_tables = Tables.in_folder(spark, str(tmp_path))
+    later_tables = FolderTables(spark, str(tmp_path))
     no_feed = _feed_file(tmp_path / "none.csv")
     tuesday = run_daily(no_feed, later_tables, store, TUESDAY, FEED_AND_LEDGER)
     doors = {row["SDI_VHCL.VIN"]: row["DOORS"] for row in _file_rows(tuesday, "next_feed")}

@@ -54,6 +54,14 @@ def test_columns_are_read_by_name(spark, tmp_path):
     assert [tuple(extra) for extra in record.extras] == [("COLOR", "color"), ("Z.Z", "z.z")]
 
 
+def test_any_text_survives_as_the_name_of_an_extra_column(spark, tmp_path):
+    name = "it's `a.b` \\n ${env:HOME} \\"
+    (tmp_path / "feed.csv").write_text(f"{HEADER};{name}\n{feed_line(vin='A')};red\n")
+    write_feed(read_feed(spark, str(tmp_path / "feed.csv")), str(tmp_path / "out"))
+    [file] = (tmp_path / "out").glob("*.csv")
+    assert file.read_text() == (tmp_path / "feed.csv").read_text()
+
+
 def test_a_missing_column_is_refused(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(HEADER.partition(";")[2] + "\n")
     with pytest.raises(ValueError, match="SDI_VHCL.VIN"):

@@ -6,6 +6,7 @@ from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag
 from vinledger.operators import graph
@@ -57,7 +58,7 @@ def test_rows_are_numbered_across_blocks(spark):
         for name, values in groups.items()
         for position, value in enumerate(sorted(values), start=1)
     ]
-    numbered = number_rows(rows, "name", "value DIV 16", ["value"])
+    numbered = number_rows(rows, "name", F.floor(F.col("value") / 16), ["value"])
     assert bag(numbered, "name", "value", "position", "group_size") == Counter(expected)
 
 

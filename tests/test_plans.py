@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from vinledger.catalog import all_queries
 from vinledger.feed.cleaning import cleaned, screen
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import FolderTables
 
 QUERIES = all_queries()
 # The others return rows read back from a store, whose plan says nothing.
@@ -52,7 +52,7 @@ def test_largest_buyers_are_cut_down_before_they_are_ranked(spark, awkward_dir):
 
 
 def test_cleaning_generates_code_that_the_jvm_compiles(spark, awkward_dir):
-    rows = cleaned(screen(Tables.in_folder(spark, awkward_dir).feed_rows))
+    rows = cleaned(screen(FolderTables(spark, awkward_dir).feed_rows))
     code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert 0 < max(sizes) <= LARGEST_METHOD_THAT_THE_JVM_COMPILES

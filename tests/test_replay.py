@@ -10,7 +10,7 @@ from tests.support import bag, write_tables
 from vinledger.plans.replay import replay
 from vinledger.schema import CODE_FIELDS
 from vinledger.sources.ledger import read_ledger
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import FolderTables
 
 
 def _day_by_day(tables: dict[str, list[dict]], window_days: int) -> tuple[Counter, Counter]:
@@ -43,7 +43,7 @@ def test_a_stopped_replay_resumes_with_the_same_outcome(
     spark, store, tmp_path, window_days, days_per_commit
 ):
     rows = awkward_tables(seed=window_days)
-    tables = Tables.in_folder(spark, write_tables(tmp_path, **rows))
+    tables = FolderTables(spark, write_tables(tmp_path, **rows))
     counts, ledger = _day_by_day(rows, window_days)
 
     stop = date(2024, 5, 18)

@@ -7,30 +7,38 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from vinledger.functions import buyers, contacts, dates, vehicles
 from vinledger.functions.codes import code_of, is_unreadable
-from vinledger.functions.text import identifier, literal
-from vinledger.operators.frames import with_values
+from vinledger.functions.columns import labels_where, one_row_each
 
 
 @pytest.fixture
 def check(spark):
-    """Assert that an expression gives the last value of each case from the values before it."""
+    """Assert that a rule gives the last value of each case from the values before it."""
 
-    def run(expression: str, columns: str, cases: list[tuple], prepare: dict | None = None) -> None:
+    def run(rule: Column, columns: str, cases: list[tuple], prepare: dict | None = None) -> None:
         *inputs, _ = zip(*cases, strict=True)
         rows = spark.createDataFrame(pa.table(dict(zip(columns.split(), inputs, strict=True))))
-        found = with_values(rows, prepare or {}).selectExpr(*columns.split(), expression).collect()
-        assert [tuple(row) for row in found] == cases
+        found = rows.withColumns(prepare or {}).select(rule).collect()
+        assert [(*case[:-1], *row) for case, row in zip(cases, found, strict=True)] == cases
 
     return run
 
 
-def test_any_text_survives_as_literal_and_as_column_name(spark):
-    text = "it's `a.b` \\n ${env:HOME} \n \\"
-    result = spark.range(1).selectExpr(f"{literal(text)} AS {identifier('a`.b')}")
-    assert result.first().asDict() == {"a`.b": text}
+def test_labels_are_listed_in_order_and_not_for_unknown_conditions(check):
+    labels = labels_where({"small": F.col("n") < 5, "even": F.col("n") % 2 == 0})
+    check(labels, "n", [(2, ["small", "even"]), (6, ["even"]), (7, []), (None, [])])
+
+
+def test_a_variant_has_null_in_the_columns_that_it_leaves_out(spark):
+    rows = spark.range(7, 8).select(one_row_each({"a": F.col("id"), "b": "x"}, {"c": 1, "b": "y"}))
+    assert [row.asDict() for row in rows.collect()] == [
+        {"a": 7, "b": "x", "c": None},
+        {"a": None, "b": "y", "c": 1},
+    ]
 
 
 def _exact_code(text: str) -> str | None:
@@ -55,17 +63,17 @@ def test_codes_agree_with_exact_arithmetic(check):
     edges = ["9" * 18, "9" * 18 + "." + "9" * 30, "1" + "0" * 18, "1e-999999999", "1e999999999"]
     edges += ["0e999999999", "", " ", "412,0", "Infinity"]
     texts = edges + [number() for _ in range(20_000)]
-    check(code_of("text"), "text", [(text, _exact_code(text)) for text in texts])
+    check(code_of(F.col("text")), "text", [(text, _exact_code(text)) for text in texts])
     unreadable = [(text, text != "" and _exact_code(text) is None) for text in texts]
-    check(is_unreadable("text"), "text", unreadable)
+    check(is_unreadable(F.col("text")), "text", unreadable)
 
 
 def test_dates_must_be_real_and_written_in_full(check):
     good = [("29/02/2024", date(2024, 2, 29)), ("10/10/1582", date(1582, 10, 10))]
     bad = ["29/02/2023", "1/6/2024", "01/06/24", "01/06/2024\n", "01/01/0000", "", None]
-    check(dates.read_date("text"), "text", good + [(text, None) for text in bad])
+    check(dates.read_date(F.col("text")), "text", good + [(text, None) for text in bad])
     check(
-        dates.read_date_of_time("text"),
+        dates.read_date_of_time(F.col("text")),
         "text",
         [
             ("10/03/2024 02:30:00", date(2024, 3, 10)),
@@ -78,8 +86,8 @@ def test_dates_must_be_real_and_written_in_full(check):
 
 @pytest.mark.parametrize("moment", [datetime(2024, 7, 1), datetime(1969, 12, 31, 23, 59, 59, 5)])
 def test_days_are_counted_in_utc(spark, moment):
-    instant = dates.instant_literal(moment.replace(tzinfo=UTC))
-    found = spark.range(1).selectExpr(dates.utc_day(instant), dates.utc_month(instant)).first()
+    instant = F.lit(moment.replace(tzinfo=UTC))
+    found = spark.range(1).select(dates.utc_day(instant), dates.utc_month(instant)).first()
     assert tuple(found) == (moment.date(), f"{moment:%Y-%m}")
 
 
@@ -129,7 +137,7 @@ def test_classification_knows_other_legal_forms_than_the_name_rules(check):
         ("Y", None, 2, "Persona Juridica"),
         (None, None, 0, " "),
     ]
-    check(buyers.classification()["client_type"], "first_name surname person_type", cases)
+    check(buyers.client_type(), "first_name surname person_type", cases)
 
 
 def test_phones_are_sorted_by_length(check):
@@ -141,7 +149,7 @@ def test_phones_are_sorted_by_length(check):
         (None, "12", [" ", "12", "+57 12"]),
         ("", None, [None, None, " "]),
     ]
-    all_three = f"array({', '.join(buyers.phones().values())})"
+    all_three = F.array(*buyers.sorted_phones().values())
     check(all_three, "phone mobile", cases, prepare=buyers.phone_digits())
 
 
@@ -158,20 +166,22 @@ def test_survey_model(check):
         (" LOGAN", " "),
         (None, None),
     ]
-    check(vehicles.survey_model("label"), "label", cases)
+    check(vehicles.survey_model(F.col("label")), "label", cases)
 
 
 def test_sale_codes_are_compared_as_text(check):
     day = date(2024, 1, 1)
     cases = [(day, "10", False), (day, "010", True), (day, None, None), (None, "010", False)]
-    check(vehicles.IS_REPORTABLE_SALE, "sold_on sale_code", cases)
+    check(vehicles.is_reportable_sale(), "sold_on sale_code", cases)
     assert len(set(vehicles.UNREPORTED_SALE_CODES)) == 94
 
 
 def test_forms_for_comparing(check):
     names = [("Mu£oz-Ñú", "e\N{COMBINING ACUTE ACCENT} 3", "MUNOZNUE"), (None, None, "")]
-    check(contacts.name_form(), "first_name surname", names)
-    check(contacts.vin_form("vin"), "vin", [("0x-é9 Z\n", "0X9Z"), ("0X9", "0X9"), (None, None)])
-    check(contacts.email_key("email"), "email", [(' "Ñ@X.test";\n', "ñ@x.test"), ("x", None)])
+    full_name = F.concat("first_name", "surname")
+    check(contacts.name_letters(full_name), "first_name surname", names)
+    vins = [("0x-é9 Z\n", "0X9Z"), ("0X9", "0X9"), (None, None)]
+    check(contacts.vin_form(F.col("vin")), "vin", vins)
+    check(contacts.email_key(), "email", [(' "Ñ@X.test";\n', "ñ@x.test"), ("x", None)])
     documents = [("1", "CC", "2:CC1"), ("C1", "C", "1:CC1"), ("1", None, None)]
-    check(contacts.DOCUMENT_KEY, "doc_number doc_type", documents)
+    check(contacts.document_key(), "doc_number doc_type", documents)

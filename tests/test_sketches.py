@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import bag, run_sql, sample_dir
 from vinledger.sketches import bloom, counts, queries
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import FolderTables
 from vinledger.sql_texts import expand
 
 
@@ -42,7 +42,7 @@ def test_dealer_reach(spark, data_dir):
 
 
 def test_reach_summaries_of_separate_feeds_combine(spark, awkward_dir):
-    feed = Tables.in_folder(spark, awkward_dir).feed_rows
+    feed = FolderTables(spark, awkward_dir).feed_rows
     old, new = (counts.reach_summaries(feed.where(f"row_id {side} 0")) for side in ("<", ">="))
     whole = counts.reach_estimates(counts.reach_summaries(feed))
     assert bag(counts.reach_estimates(old.union(new))) == bag(whole)
@@ -93,7 +93,7 @@ def test_delivery_screen_misses_nothing_and_is_small(spark, data_dir, store):
 def test_a_stored_filter_serves_later_runs(spark, awkward_dir, store):
     queries.approx_delivery_screen(spark, awkward_dir, store.root)
     stored = store.read("delivery_filter", bloom.FILTER_SCHEMA)
-    probed = bloom.probe_filter(Tables.in_folder(spark, awkward_dir).deliveries, stored, "maybe")
+    probed = bloom.probe_filter(FolderTables(spark, awkward_dir).deliveries, stored, "maybe")
     assert all(row.maybe == (row.vin is not None) for row in probed.collect())
 
 

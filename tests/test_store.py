@@ -5,6 +5,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, bag, run_sql, sample_dir
 from vinledger.ledger import upkeep
@@ -13,7 +14,7 @@ from vinledger.sources.growing_tables import PARTS_PER_FOLD, KeyedTable
 from vinledger.sources.ledger import PENDING_PART, import_ledger, read_ledger, write_ledger
 from vinledger.sources.scratch import materialize, shared_folder
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import CatalogTables, FolderTables
 from vinledger.sql_texts import sql_text
 
 
@@ -53,7 +54,7 @@ def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path):
 
 
 def test_a_keyed_table_merges_each_batch_once_and_keeps_few_parts(spark, store):
-    table = KeyedTable(store, "totals", "key BIGINT, total BIGINT", ["key"], {"total": "sum"})
+    table = KeyedTable(store, "totals", "key BIGINT, total BIGINT", ["key"], {"total": F.sum})
     rows = spark.range(4, numPartitions=1).selectExpr("id % 2 AS key", "1L AS total")
     for batch in [*range(PARTS_PER_FOLD + 1), 0, PARTS_PER_FOLD]:
         table.upsert(str(batch), rows)
@@ -64,7 +65,7 @@ def test_a_keyed_table_merges_each_batch_once_and_keeps_few_parts(spark, store):
 
 def test_monthly_merge_resumes_without_counting_a_month_twice(spark, store):
     data_dir = sample_dir("sf0.001")
-    deliveries = Tables.in_folder(spark, data_dir).deliveries
+    deliveries = FolderTables(spark, data_dir).deliveries
     expected = run_sql(sql_text("deliveries_incremental_merge"), data_dir)
 
     assert 0 < upkeep.merge_confirmations(deliveries, store, "2023-09").count() < expected.num_rows
@@ -85,13 +86,13 @@ def test_compaction_sets_pending_rows_apart_and_keeps_the_old_version(spark, awk
     compacted = ledger_compaction(spark, awkward_dir, store.root)
     before = read_ledger(store, store.commit(1)).drop("extras", "copies")
 
-    assert bag(before) == bag(Tables.in_folder(spark, awkward_dir).feed_ledger)
+    assert bag(before) == bag(FolderTables(spark, awkward_dir).feed_ledger)
     assert compacted.count() < before.count()
     assert set(bag(store.read(PENDING_PART, "state INT"))) == {(0,)}
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, awkward_dir, store, monkeypatch):
-    opening = import_ledger(store, Tables.in_folder(spark, awkward_dir))
+    opening = import_ledger(store, FolderTables(spark, awkward_dir))
     monkeypatch.setattr(upkeep, "write_ledger", lambda to, rows: write_ledger(to, rows.limit(3)))
     with pytest.raises(RuntimeError, match="size"):
         upkeep.compact_ledger(store)
@@ -110,6 +111,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_tables_can_come_from_a_catalog(spark, awkward_dir):
-    deliveries = Tables.in_folder(spark, awkward_dir).deliveries
+    deliveries = FolderTables(spark, awkward_dir).deliveries
     deliveries.createOrReplaceGlobalTempView("deliveries")
-    assert bag(Tables.in_catalog(spark, "global_temp").deliveries) == bag(deliveries)
+    assert bag(CatalogTables(spark, "global_temp").deliveries) == bag(deliveries)

@@ -14,7 +14,7 @@ from vinledger.plans import published
 from vinledger.sources.feed_files import write_feed
 from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import FolderTables
 from vinledger.sql_texts import sql_text
 from vinledger.streaming import queries
 from vinledger.streaming.feed_runs import batch_run_id, run_arrivals
@@ -77,7 +77,7 @@ def test_a_confirmation_stored_late_withdraws_the_alert(spark, store, tmp_path):
 
 
 def test_arriving_files_together_do_what_one_run_does(spark, awkward_dir, store, tmp_path, crash):
-    tables, inbox = Tables.in_folder(spark, awkward_dir), str(tmp_path / "inbox")
+    tables, inbox = FolderTables(spark, awkward_dir), str(tmp_path / "inbox")
     write_feed(tables.feed_rows.repartition(3), inbox)
 
     def job():
@@ -99,6 +99,6 @@ def test_due_vins_are_released_before_any_file_arrives(spark, store, tmp_path):
     data_dir = write_tables(tmp_path, **{**awkward_tables(seed=3), "feed_rows": []})
     inbox = Path(tmp_path, "inbox")
     inbox.mkdir()
-    run_arrivals(str(inbox), Tables.in_folder(spark, data_dir), store, DEFAULT_WINDOW)
+    run_arrivals(str(inbox), FolderTables(spark, data_dir), store, DEFAULT_WINDOW)
     ledger = read_ledger(store).drop("extras", "copies")
     assert_same_rows(ledger, run_sql(sql_text("ledger_next"), data_dir))

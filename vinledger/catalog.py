@@ -1,4 +1,14 @@
-"""All queries by name: the public functions of each package's `queries` module."""
+"""All queries by name: the public functions of each package's `queries` module.
+
+A query returns a DataFrame. Its arguments mean the same everywhere:
+
+    spark    the session.
+    source   the folder of the input tables, or a `Tables` to take them or the ledger from
+             elsewhere.
+    out_dir  for a query that keeps tables, models or progress, the folder of their store;
+             by default a scratch folder that lasts as long as the application.
+    window   the run date and the length of the release window.
+"""
 
 import inspect
 from collections.abc import Callable
@@ -21,7 +31,7 @@ PACKAGES = (
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query; each takes a session and the folder of the input tables."""
+    """Every query under its name."""
     modules = (import_module(f"vinledger.{package}.queries") for package in PACKAGES)
     return {
         name: member

@@ -13,22 +13,19 @@ from vinledger.functions.dates import ReleaseWindow
 from vinledger.plans.raw_run import run_raw_files
 from vinledger.plans.run import RunSpec, StepFailed, run_daily
 from vinledger.session import build_session
+from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Commit, Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import CatalogTables, FolderTables, Tables
 from vinledger.streaming.feed_runs import run_arrivals
 
-_TABLES_HELP = "folder of the input tables, each as <name>.parquet"
-
 
 def _window(args: argparse.Namespace) -> ReleaseWindow:
     return ReleaseWindow(args.run_date, args.window_days)
 
 
-def _places(args: argparse.Namespace) -> tuple[Tables, Store]:
+def _tables(args: argparse.Namespace) -> Tables:
     spark = build_session()
-    if args.catalog:
-        return Tables.in_catalog(spark, args.catalog), Store(spark, args.out)
-    return Tables.in_folder(spark, args.tables), Store(spark, args.out)
+    return CatalogTables(spark, args.catalog) if args.catalog else FolderTables(spark, args.tables)
 
 
 def _print_commit(commit: Commit) -> None:
@@ -38,18 +35,22 @@ def _print_commit(commit: Commit) -> None:
 def _run(args: argparse.Namespace) -> None:
     spec = RunSpec(args.run_id or args.run_date.isoformat(), _window(args), datetime.now(UTC))
     reconcile = run_raw_files if args.raw_files else run_daily
-    _print_commit(reconcile(args.feed, *_places(args), spec))
+    tables = _tables(args)
+    _print_commit(reconcile(args.feed, tables, Store(tables.spark, args.out), spec))
 
 
 def _follow(args: argparse.Namespace) -> None:
-    _print_commit(run_arrivals(args.feed, *_places(args), _window(args)))
+    tables = _tables(args)
+    _print_commit(run_arrivals(args.feed, tables, Store(tables.spark, args.out), _window(args)))
 
 
 def _query(args: argparse.Namespace) -> None:
-    query = all_queries()[args.name]
+    query, tables = all_queries()[args.name], _tables(args)
+    if args.ledger:
+        tables = tables.with_ledger(read_ledger(Store(tables.spark, args.ledger)))
     offered = {"out_dir": args.out, "window": _window(args)}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    rows = query(build_session(), args.tables, **taken)
+    rows = query(tables.spark, tables, **taken)
     if args.result:
         rows.write.parquet(args.result)
     else:
@@ -62,21 +63,21 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument(
+    common = argparse.ArgumentParser(add_help=False)
+    source = common.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of the input tables, each as <name>.parquet")
+    source.add_argument("--catalog", help="Spark namespace of the input tables")
+    common.add_argument(
         "--run-date",
         type=date.fromisoformat,
         default=datetime.now(UTC).date(),
         help="yyyy-mm-dd; by default today in UTC",
     )
-    dated.add_argument("--window-days", type=int, default=30, help="length of the release window")
+    common.add_argument("--window-days", type=int, default=30, help="length of the release window")
 
-    placed = argparse.ArgumentParser(add_help=False, parents=[dated])
+    placed = argparse.ArgumentParser(add_help=False, parents=[common])
     placed.add_argument("--feed", required=True, help="feed file, or folder of feed files")
     placed.add_argument("--out", required=True, help="folder of the ledger and all outputs")
-    source = placed.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help=_TABLES_HELP)
-    source.add_argument("--catalog", help="Spark namespace of the input tables")
 
     parser = argparse.ArgumentParser(prog="vinledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -89,9 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", parents=[placed], help="reconcile newly arrived files")
     follow.set_defaults(command=_follow)
 
-    query = commands.add_parser("query", parents=[dated], help="run one of the listed queries")
+    query = commands.add_parser("query", parents=[common], help="run one of the listed queries")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--tables", required=True, help=_TABLES_HELP)
+    query.add_argument("--ledger", help="the runs' --out folder, to query their current ledger")
     query.add_argument("--out", help="folder for the tables, models or progress that it keeps")
     query.add_argument("--result", help="new folder for the result; else a few rows are shown")
     query.set_defaults(command=_query)

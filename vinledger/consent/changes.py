@@ -1,25 +1,28 @@
 """The rule that turns survey consent on, and a sample of its changes for checking by hand."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions.feed import DEALER, HAS_CONSENT_GAP, SURVEY_CONSENT
+from vinledger.functions.feed import dealer, has_consent_gap, survey_consent
 from vinledger.operators.joins import flag_matching
 from vinledger.operators.ordering import number_rows
 
+# The leading bits of a ticket, by which a dealer's rows are cut into 16,384 blocks.
+_BLOCK_BITS = 14
+
 
 def changed_vins(feed_rows: DataFrame) -> DataFrame:
     """The distinct vins with a row whose survey consent the rule turns on."""
-    return feed_rows.where(f"{HAS_CONSENT_GAP} AND vin IS NOT NULL").selectExpr("vin").distinct()
+    return feed_rows.where(has_consent_gap()).select("vin").dropna().distinct()
 
 
 def apply_consent_rule(feed_rows: DataFrame, changed: DataFrame) -> DataFrame:
     """Each row's resulting `survey_ok`, and whether it or any row of its vin `changed`."""
-    judged = feed_rows.selectExpr(
-        "row_id", "vin", f"{SURVEY_CONSENT} AS survey_ok", f"{HAS_CONSENT_GAP} AS changed"
-    )
-    return flag_matching(judged, changed, "vin", "listed").selectExpr(
-        *judged.columns, "changed OR listed AS vin_changed"
+    judged = feed_rows.select(
+        "row_id", "vin", survey_consent().alias("survey_ok"), has_consent_gap().alias("changed")
     )
+    vin_changed = (F.col("changed") | F.col("listed")).alias("vin_changed")
+    return flag_matching(judged, changed, "vin", "listed").select(*judged.columns, vin_changed)
 
 
 def audit_sample(feed_rows: DataFrame, seed: int = 0, one_in: int = 10) -> DataFrame:
@@ -28,10 +31,14 @@ def audit_sample(feed_rows: DataFrame, seed: int = 0, one_in: int = 10) -> DataF
     Every row gets a lottery ticket from its id and the seed, and the lowest tickets are
     drawn. The sample therefore doesn't depend on row order or on retried tasks.
     """
-    tickets = feed_rows.where(HAS_CONSENT_GAP).selectExpr(
-        f"{DEALER} AS dealer", "row_id", "vin", f"xxhash64({seed}L, row_id) AS ticket"
+    ticket = F.xxhash64(F.lit(seed).cast("bigint"), "row_id")
+    tickets = feed_rows.where(has_consent_gap()).select(
+        dealer().alias("dealer"), "row_id", "vin", ticket.alias("ticket")
     )
-    drawn = number_rows(tickets, "dealer", "shiftright(ticket, 50)", ["ticket", "row_id"])
-    return drawn.where(f"(position - 1) * {one_in} < group_size").selectExpr(
-        "dealer", "position AS draw_no", "row_id", "vin", "group_size AS eligible_rows"
+    block = F.shiftright("ticket", 64 - _BLOCK_BITS)
+    return (
+        number_rows(tickets, "dealer", block, ["ticket", "row_id"])
+        .withColumnsRenamed({"position": "draw_no", "group_size": "eligible_rows"})
+        .where((F.col("draw_no") - 1) * one_in < F.col("eligible_rows"))
+        .select("dealer", "draw_no", "row_id", "vin", "eligible_rows")
     )

@@ -6,13 +6,12 @@ per pass; later ones that are clear of the last invitation are left to the next
 Ordinary phones are done in one pass, and no task ever holds all rows of a busy one.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from vinledger.functions.codes import code_of
-from vinledger.functions.dates import SECONDS_PER_DAY
-from vinledger.functions.feed import IS_PRIVATE
-from vinledger.operators.frames import stack
+from vinledger.functions.dates import MICROS_PER_DAY
+from vinledger.functions.feed import is_private, mobile
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import materialize, materialize_and_count
 
@@ -20,40 +19,48 @@ from vinledger.sources.scratch import materialize, materialize_and_count
 _TIMES_PER_PASS = 500
 
 
+def _last(invites: Column) -> Column:
+    return F.element_at(invites, -1)
+
+
 def _walk_earliest(times: DataFrame, pause: int, times_per_pass: int) -> DataFrame:
     """Per phone, the `invites` among its earliest times, and whether it may have `more`."""
-    earliest = times.selectExpr(
-        "*", "row_number() OVER (PARTITION BY phone ORDER BY micros) AS place"
-    ).where(f"place <= {times_per_pass}")
-    listed = earliest.groupBy("phone").agg(
-        expr("sort_array(collect_list(struct(micros, row_id))) AS times")
+
+    def invite_if_free(invites: Column, time: Column) -> Column:
+        is_free = time["micros"] - _last(invites)["micros"] >= pause
+        return F.when(is_free, F.concat(invites, F.array(time))).otherwise(invites)
+
+    place = F.row_number().over(Window.partitionBy("phone").orderBy("micros"))
+    earliest = (
+        times.withColumn("place", place)
+        .where(F.col("place") <= times_per_pass)
+        .groupBy("phone")
+        .agg(F.sort_array(F.collect_list(F.struct("micros", "row_id"))).alias("times"))
     )
-    is_free = f"next.micros - element_at(sent, -1).micros >= {pause}"
-    invite_if_free = f"(sent, next) -> IF({is_free}, concat(sent, array(next)), sent)"
-    invites = f"aggregate(times, slice(times, 1, 1), {invite_if_free})"
-    return listed.selectExpr(
-        "phone", f"{invites} AS invites", f"size(times) = {times_per_pass} AS more"
+    return earliest.select(
+        "phone",
+        F.aggregate("times", F.slice("times", 1, 1), invite_if_free).alias("invites"),
+        (F.size("times") == times_per_pass).alias("more"),
     )
 
 
 def _invites_per_phone(candidates: DataFrame, pause: int, times_per_pass: int) -> DataFrame:
     """Each phone's invitations in order; there is at most one for each pause that has passed."""
-    times = candidates.groupBy("phone", "micros").agg(expr("min(row_id) AS row_id"))
+    times = candidates.groupBy("phone", "micros").agg(F.min("row_id").alias("row_id"))
     passes = []
     while True:
-        walked, unfinished = materialize_and_count(
-            _walk_earliest(times, pause, times_per_pass), "more"
-        )
+        walk = _walk_earliest(times, pause, times_per_pass)
+        walked, unfinished = materialize_and_count(walk, F.col("more"))
         passes.append(walked)
         if not unfinished:
             break
-        free = walked.where("more").selectExpr(
-            "phone", f"element_at(invites, -1).micros + {pause} AS free_from"
-        )
-        later = balanced_join(times, free, "phone").where("micros >= free_from")
-        times = materialize(later.drop("free_from"))
-    in_order = expr("sort_array(flatten(collect_list(invites))) AS invites")
-    return stack(*passes).groupBy("phone").agg(in_order)
+        is_free = F.col("micros") - _last(F.col("invites"))["micros"] >= pause
+        later = balanced_join(times, walked.where("more"), "phone").where(is_free)
+        times = materialize(later.select(*times.columns))
+    if len(passes) == 1:
+        return passes[0]
+    in_order = F.sort_array(F.flatten(F.collect_list("invites")))
+    return union_all(*passes).groupBy("phone").agg(in_order.alias("invites"))
 
 
 def invitations(
@@ -63,14 +70,15 @@ def invitations(
     if pause_days < 1:
         raise ValueError(f"the pause must last a day or more, not {pause_days}")
     candidates = (
-        feed_rows.where(f"{IS_PRIVATE} AND survey_ok = 'Y'")
-        .selectExpr("row_id", f"{code_of('phone1')} AS phone", "unix_micros(arrived_at) AS micros")
-        .where("phone IS NOT NULL")
+        feed_rows.where(is_private() & (F.col("survey_ok") == "Y"))
+        .select("row_id", mobile().alias("phone"), F.unix_micros("arrived_at").alias("micros"))
+        .dropna()
     )
-    invites = _invites_per_phone(candidates, pause_days * SECONDS_PER_DAY * 10**6, times_per_pass)
-    latest_invite = "element_at(filter(invites, sent -> sent.micros <= micros), -1).row_id"
+    invites = _invites_per_phone(candidates, pause_days * MICROS_PER_DAY, times_per_pass)
+    so_far = F.filter("invites", lambda invite: invite["micros"] <= F.col("micros"))
     return (
         balanced_join(candidates, invites, "phone")
-        .selectExpr("row_id", "phone", f"{latest_invite} AS invite_row_id")
-        .selectExpr("row_id", "phone", "invite_row_id = row_id AS invited", "invite_row_id")
+        .withColumn("invite_row_id", _last(so_far)["row_id"])
+        .withColumn("invited", F.col("invite_row_id") == F.col("row_id"))
+        .select("row_id", "phone", "invited", "invite_row_id")
     )

@@ -1,70 +1,91 @@
 """Each vehicle's consents as periods of validity, as proof of what was agreed when.
 
 A placeholder vin can have more rows than one task should sort. So the feed is cut into
-even slices along (vin, arrival), periods are found inside each slice, and those that
-meet at a cut with equal consents are joined up from one summary row per slice.
+even slices along (vin, arrival) and versions are found inside each slice. That settles
+every vin but the few that a cut runs through, whose pieces are then joined up.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from vinledger.functions.feed import HAS_VIN
-from vinledger.functions.text import or_empty
-from vinledger.operators.frames import named
+from vinledger.functions.columns import one_row_each
+from vinledger.functions.feed import has_vin
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.operators.ordering import in_slices
 from vinledger.schema import CONSENTS
+from vinledger.sources.scratch import materialize
 
 
-def _periods_per_slice(rows: DataFrame) -> DataFrame:
-    in_order = "OVER (PARTITION BY vin, slice ORDER BY arrived_at, row_id)"
-    return (
-        rows.selectExpr("*", f"NOT (consents <=> lag(consents) {in_order}) AS starts")
-        .selectExpr("*", f"count_if(starts) {in_order} AS period")
-        .groupBy("vin", "slice", "period", "consents")
-        .agg(expr("min(arrived_at) AS started_at"), expr("count(*) AS row_count"))
+def _versions_per_slice(rows: DataFrame) -> DataFrame:
+    """Each vin's versions as if the slice held all its rows."""
+    in_order = Window.partitionBy("vin", "slice").orderBy("arrived_at", "row_id")
+    consents, position = F.col("consents"), F.col("position")
+    whole_piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = rows.withColumns(
+        {
+            "starts": ~consents.eqNullSafe(F.lag(consents).over(in_order)),
+            "position": F.row_number().over(in_order),
+            "beyond": F.count("*").over(whole_piece) + 1,
+        }
+    ).where("starts")
+    return starts.select(
+        "vin",
+        "slice",
+        F.row_number().over(in_order).alias("version_no"),
+        consents,
+        F.col("arrived_at").alias("started_at"),
+        F.lead("arrived_at").over(in_order).alias("ended_at"),
+        (F.coalesce(F.lead(position).over(in_order), "beyond") - position).alias("row_count"),
     )
 
 
-def _version_offsets(periods: DataFrame) -> DataFrame:
-    """What to add to a slice's period numbers; only slices that continue a vin have a row."""
-    in_order = "OVER (PARTITION BY vin ORDER BY slice)"
-    slices = periods.groupBy("vin", "slice").agg(
-        expr("max(period) AS periods"),
-        expr("min_by(consents, period) AS opening"),
-        expr("max_by(consents, period) AS closing"),
-    )
-    return (
-        slices.selectExpr("*", f"int(opening <=> lag(closing) {in_order}) AS continued")
-        .selectExpr("vin", "slice", f"sum(periods - continued) {in_order} - periods AS offset")
-        .where("offset > 0")
+def _offsets(pieces: DataFrame) -> DataFrame:
+    """What to add to the version numbers of a vin in each of its slices."""
+    in_order = Window.partitionBy("vin").orderBy("slice")
+    slices = pieces.groupBy("vin", "slice").agg(
+        F.max("version_no").alias("versions"),
+        F.min_by("consents", "version_no").alias("opening"),
+        F.max_by("consents", "version_no").alias("closing"),
     )
+    continues = F.col("opening").eqNullSafe(F.lag("closing").over(in_order))
+    offset = F.sum("new_versions").over(in_order) - F.col("versions")
+    counted = slices.withColumn("new_versions", F.col("versions") - continues.cast("int"))
+    return counted.select("vin", "slice", offset.cast("int").alias("offset"))
 
 
-def consent_versions(feed_rows: DataFrame) -> DataFrame:
-    """One row for each unbroken series of a vin's rows with equal consents."""
-    consents = ", ".join(named({consent: or_empty(consent) for consent in CONSENTS}))
-    rows = feed_rows.where(HAS_VIN).selectExpr(
-        "vin", "arrived_at", "row_id", f"struct({consents}) AS consents"
-    )
-    periods = _periods_per_slice(in_slices(rows, ["vin", "arrived_at", "row_id"]))
-    numbered = balanced_join(periods, _version_offsets(periods), ["vin", "slice"], "left")
-    # Each period adds to its own version and offers its start as the end of the one before.
-    parts = numbered.selectExpr("*", "int(period + coalesce(offset, 0)) AS own").selectExpr(
-        "vin",
-        "stack(2, own, consents, started_at, NULL, row_count, own - 1, NULL, NULL, started_at, 0L)"
-        " AS (version_no, consents, started_at, ended_at, row_count)",
+def _join_up(pieces: DataFrame) -> DataFrame:
+    """Number the versions across slices, making one of two that meet with equal consents."""
+    number = F.col("version_no") + F.col("offset")
+    content = {name: F.col(name) for name in ("consents", "started_at", "row_count")}
+    # Each piece adds to its own version and offers its start as the end of the one before.
+    parts = one_row_each(
+        {"number": number, **content}, {"number": number - 1, "ended_at": F.col("started_at")}
     )
-    versions = (
-        parts.where("version_no > 0")
-        .groupBy("vin", "version_no")
+    return (
+        balanced_join(pieces, _offsets(pieces), ["vin", "slice"])
+        .select("vin", parts)
+        .where(F.col("number") > 0)
+        .groupBy("vin", F.col("number").alias("version_no"))
         .agg(
-            expr("max(consents) AS consents"),
-            expr("min(started_at) AS started_at"),
-            expr("min(ended_at) AS ended_at"),
-            expr("sum(row_count) AS row_count"),
+            F.max("consents").alias("consents"),
+            F.min("started_at").alias("started_at"),
+            F.min("ended_at").alias("ended_at"),
+            F.sum("row_count").alias("row_count"),
         )
     )
-    return versions.selectExpr(
-        "vin", "version_no", "consents.*", "started_at", "ended_at", "row_count"
+
+
+def consent_versions(feed_rows: DataFrame) -> DataFrame:
+    """One row for each unbroken series of a vin's rows with equal consents."""
+    order = ("vin", "arrived_at", "row_id")
+    filled = feed_rows.where(has_vin()).fillna("", list(CONSENTS))
+    rows = filled.select(*order, F.struct(*CONSENTS).alias("consents"))
+    pieces = materialize(_versions_per_slice(in_slices(rows, order)))
+
+    # A vin that is cut is the first of some slice, so there is at most one per partition.
+    cut = F.broadcast(pieces.groupBy("slice").agg(F.min("vin").alias("vin")).select("vin"))
+    versions = union_all(
+        pieces.join(cut, "vin", "left_anti"), _join_up(pieces.join(cut, "vin", "left_semi"))
     )
+    return versions.select("vin", "version_no", "consents.*", "started_at", "ended_at", "row_count")

@@ -1,8 +1,4 @@
-"""Queries on consent.
-
-Each reads the tables in `data_dir`. Those that take `out_dir` publish a table there,
-or in a scratch folder if none is given.
-"""
+"""Queries on consent. `vinledger.catalog` explains their common arguments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,29 +6,44 @@ from vinledger.consent import changes
 from vinledger.consent.cooldown import invitations
 from vinledger.consent.history import consent_versions
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 
 
 def survey_consent_update(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn on survey consent where a private buyer accepts all channels, and store those vins."""
-    feed_rows = Tables.in_folder(spark, data_dir).feed_rows
+    """Apply the consent rule to the whole feed, and publish the vins that it changes.
+
+    A private buyer who accepts all four contact channels is taken to accept the survey too.
+    One row per feed row; the vins go to `consent_changed_vins`.
+    """
+    feed_rows = open_tables(spark, source).feed_rows
     changed = Store(spark, out_dir).replace("consent_changed_vins", changes.changed_vins(feed_rows))
     return changes.apply_consent_rule(feed_rows, changed)
 
 
-def consent_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the history of each vehicle's consents as periods of validity."""
-    versions = consent_versions(Tables.in_folder(spark, data_dir).feed_rows)
+def consent_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Publish which consents held for each vehicle from when to when.
+
+    One row per vin and version. A version starts with each feed row whose consents differ
+    from those of the row before; the current one has no end.
+    """
+    versions = consent_versions(open_tables(spark, source).feed_rows)
     return Store(spark, out_dir).replace("consent_history", versions)
 
 
-def consent_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable tenth of each dealer's rows whose survey consent would be turned on."""
-    return changes.audit_sample(Tables.in_folder(spark, data_dir).feed_rows, seed)
+def consent_audit_sample(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
+    """Pick a tenth of each dealer's rows that the consent rule changes, for an auditor to check.
+
+    The same feed and `seed` always give the same sample.
+    """
+    return changes.audit_sample(open_tables(spark, source).feed_rows, seed)
+
 
+def survey_cooldown(spark: SparkSession, source: Source) -> DataFrame:
+    """Spare buyers repeated surveys by inviting each mobile at most once in 30 days.
 
-def survey_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which feed rows trigger a survey when a phone may be invited once in 30 days."""
-    return invitations(Tables.in_folder(spark, data_dir).feed_rows)
+    One row per private, consenting feed row with a mobile. A row that isn't `invited` names
+    the invitation that covers it.
+    """
+    return invitations(open_tables(spark, source).feed_rows)

@@ -1,41 +1,44 @@
 """Separate the feed rows that a run can use from those it must quarantine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vinledger.functions.codes import code_of, is_unreadable
-from vinledger.functions.feed import IS_PUBLIC
-from vinledger.functions.text import labels_where, or_empty
-from vinledger.operators.frames import named
+from vinledger.functions.columns import any_of, is_true, labels_where
+from vinledger.functions.feed import is_public
 from vinledger.schema import CODE_FIELDS, FEED_FIELDS, record_columns
 
-IS_REJECTED = "(size(bad_fields) > 0)"
 
-# Each field without null and with numbers as codes; unreadable text stays as it is.
-CLEAN_FIELDS = {
-    field: f"coalesce({code_of(field)}, {field}, '')" if field in CODE_FIELDS else or_empty(field)
-    for field in FEED_FIELDS
-}
+def _faults(feed: DataFrame) -> dict[str, Column]:
+    faults = {field: is_unreadable(F.col(field)) for field in CODE_FIELDS}
+    if "corrupt_record" in feed.columns:
+        faults["record"] = F.col("corrupt_record").isNotNull()
+    return faults
 
 
 def screen(feed: DataFrame) -> DataFrame:
-    """Add `bad_fields`: the row's unreadable code fields, and 'record' if it is corrupt."""
-    faults = {field: is_unreadable(field) for field in CODE_FIELDS}
-    if "corrupt_record" in feed.columns:
-        faults["record"] = "corrupt_record IS NOT NULL"
-    return feed.selectExpr("*", f"{labels_where(faults)} AS bad_fields")
+    """Add `rejected`: whether the row has an unreadable code field or is a corrupt record."""
+    return feed.withColumn("rejected", is_true(any_of(_faults(feed).values())))
+
+
+def rejects(screened: DataFrame) -> DataFrame:
+    """The rows to quarantine, exactly as they came, with the names of their `bad_fields`."""
+    rows = screened.where("rejected").drop("rejected")
+    return rows.withColumn("bad_fields", labels_where(_faults(rows)))
 
 
-def rejected(screened: DataFrame) -> DataFrame:
-    """The rows to quarantine, exactly as they came."""
-    return screened.where(IS_REJECTED)
+def normalized(feed: DataFrame) -> DataFrame:
+    """The rows with numbers as codes and '' for null; unreadable text stays as it is."""
+    codes = {field: F.ifnull(code_of(F.col(field)), field) for field in CODE_FIELDS}
+    return feed.withColumns(codes).fillna("", list(FEED_FIELDS))
 
 
 def cleaned(screened: DataFrame, *also: str) -> DataFrame:
-    """The other rows, as clean records followed by the columns named in `also`."""
-    record = {column: CLEAN_FIELDS.get(column, column) for column in record_columns(screened)}
-    return screened.where(f"NOT {IS_REJECTED}").selectExpr(*named(record), *also)
+    """The rows that aren't rejected, as normalized records followed by the columns in `also`."""
+    accepted = screened.where(~F.col("rejected"))
+    return normalized(accepted.select(*record_columns(screened), *also))
 
 
 def exportable(feed: DataFrame) -> DataFrame:
     """The distinct rows that the survey system may get: no public vehicles and no nulls."""
-    return feed.where(f"NOT {IS_PUBLIC}").selectExpr(*FEED_FIELDS).fillna("").distinct()
+    return feed.where(~is_public()).select(*FEED_FIELDS).fillna("").distinct()

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from vinledger.functions.columns import named
 from vinledger.functions.feed import confirmed_dates
-from vinledger.operators.frames import named
+from vinledger.functions.text import or_empty
 from vinledger.operators.joins import balanced_join, flag_matching
 
 
@@ -15,10 +16,8 @@ def mark_delivered(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 def rewrite_dates(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each row's four date fields, once for every distinct confirmed date of its vin."""
     dates = confirmed_dates("delivered_on")
-    confirmed = deliveries.selectExpr("vin", "delivered_on").distinct()
-    return balanced_join(feed_rows, confirmed, "vin", "left").selectExpr(
-        "row_id",
-        "delivered_on",
-        *named(dates),
-        f"{dates['delivery_date']} <> coalesce(delivery_date, '') AS date_moved",
+    has_moved = dates["delivery_date"] != or_empty("delivery_date")
+    confirmed = deliveries.select("vin", "delivered_on").distinct()
+    return balanced_join(feed_rows, confirmed, "vin", "left").select(
+        "row_id", "delivered_on", *named(dates), has_moved.alias("date_moved")
     )

@@ -5,119 +5,161 @@ is set aside with its reason and never stops the others. Lines are parsed one by
 after a lookup of their file's header, so a large file spreads over many tasks.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions.text import literal, literals, matches
-from vinledger.operators.frames import named
+from vinledger.functions.columns import named
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS, REQUIRED_HEADERS
 
 # What exporting tools write for a missing value.
 MISSING_VALUE_WORDS = ("NA", "N/A", "null", "NULL", "NaN", "nan", "None")
 
-# A line without its trailing CR and, on line 1, without a byte order mark.
-BARE_LINE = r"""IF(line_no = 1,
-    regexp_replace(line_text, r'\A\x{FEFF}|\r\z', ''),
-    IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text))"""
+# Possessive throughout, so a very long field needs neither backtracking nor stack.
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
 
-# The columns outside the declared fields, as 'name=value' in code point order.
-EXTRAS_AS_TEXT = "coalesce(sort_array(transform(extras, x -> x.name || '=' || x.value)), array())"
 
-_KNOWN = f"array({literals(FEED_HEADERS.values())})"
-_REQUIRED = f"array({literals(REQUIRED_HEADERS)})"
-_MISSING = f"array_except({_REQUIRED}, names)"
-_HEADER_FAULT = f"""
-    CASE WHEN names IS NULL THEN 'empty'
-         WHEN size({_MISSING}) > 0 THEN 'missing_columns'
-         WHEN size(array_distinct(names)) < size(names) THEN 'repeated_columns' END"""
+def _is_header() -> Column:
+    return F.col("line_no") == 1
 
-# Possessive throughout, so a very long field needs neither backtracking nor stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
+
+def _is_data() -> Column:
+    return F.col("line_no") > 1
+
+
+def with_bare_text(lines: DataFrame) -> DataFrame:
+    """Add `text`: the line without its trailing CR and, on line 1, without a byte order mark."""
+    line = F.col("line_text")
+    bare = (
+        F.when(_is_header(), F.regexp_replace(line, r"\A\x{FEFF}|\r\z", ""))
+        .when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+        .otherwise(line)
+    )
+    return lines.withColumn("text", bare)
+
+
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have any `text`."""
+    return with_bare_text(lines).where(F.col("text") != "")
+
+
+def extras_as_text() -> Column:
+    """A record's columns outside the declared fields, as 'name=value' in code point order."""
+    texts = F.transform("extras", lambda extra: F.concat_ws("=", extra["name"], extra["value"]))
+    return F.ifnull(F.sort_array(texts), F.array())
+
+
+def _missing_names(names: Column) -> Column:
+    return F.sort_array(F.array_except(F.lit(list(REQUIRED_HEADERS)), names))
 
 
-def _filled_lines(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", f"{BARE_LINE} AS text").where("text <> ''")
+def _extra_names(names: Column) -> Column:
+    return F.sort_array(F.array_except(names, F.lit(list(FEED_HEADERS.values()))))
 
 
-def _cell_value(cell: str) -> str:
-    inside_quotes = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
-    missing = [*MISSING_VALUE_WORDS, *(f'"{word}"' for word in MISSING_VALUE_WORDS)]
-    return f"""
-        CASE WHEN {cell} IS NULL OR {cell} IN ({literals(missing)}) THEN ''
-             WHEN startswith({cell}, '"') THEN {inside_quotes}
-             ELSE {cell} END"""
+def _header_fault(names: Column) -> Column:
+    return (
+        F.when(names.isNull(), "empty")
+        .when(F.size(_missing_names(names)) > 0, "missing_columns")
+        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_columns")
+    )
 
 
 def check_files(lines: DataFrame) -> DataFrame:
     """One row per file: its `verdict`, `data_lines`, and its missing and extra column names."""
-    bare = lines.selectExpr("file_name", "line_no", f"nullif({BARE_LINE}, '') AS text")
-    roles = bare.selectExpr(
-        "file_name",
-        "IF(line_no = 1, text, NULL) AS header",
-        "line_no > 1 AND text IS NOT NULL AS is_data",
-    )
-    files = roles.groupBy("file_name").agg(
-        expr("split(max(header), ';') AS names"), expr("count_if(is_data) AS data_lines")
+    text, names = F.col("text"), F.col("names")
+    files = (
+        with_bare_text(lines)
+        .groupBy("file_name")
+        .agg(
+            F.split(F.max(F.when(_is_header() & (text != ""), text)), ";").alias("names"),
+            F.count_if(_is_data() & (text != "")).alias("data_lines"),
+        )
     )
-    return files.selectExpr(
+    usable = F.when(F.col("data_lines") == 0, "header_only").otherwise("ok")
+    return files.select(
         "file_name",
-        f"coalesce({_HEADER_FAULT}, IF(data_lines = 0, 'header_only', 'ok')) AS verdict",
+        F.ifnull(_header_fault(names), usable).alias("verdict"),
         "data_lines",
-        f"coalesce(sort_array({_MISSING}), array()) AS missing_names",
-        f"coalesce(sort_array(array_except(names, {_KNOWN})), array()) AS extra_names",
+        F.ifnull(_missing_names(names), F.array()).alias("missing_names"),
+        F.ifnull(_extra_names(names), F.array()).alias("extra_names"),
     )
 
 
 def unusable_files(lines: DataFrame) -> DataFrame:
     """The checks of those files whose header keeps them from being read."""
-    return check_files(lines).where("verdict NOT IN ('ok', 'header_only')")
+    return check_files(lines).where(~F.col("verdict").isin("ok", "header_only"))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file with a usable header: its width and where each column stands."""
-    headers = _filled_lines(lines.where("line_no = 1")).selectExpr(
-        "file_name", "split(text, ';') AS names"
-    )
-    return headers.where(f"{_HEADER_FAULT} IS NULL").selectExpr(
+    """For each file with a usable header: its `width` and where fields and extras stand."""
+    names = F.col("names")
+
+    def place_of(name: Column) -> Column:
+        return F.array_position(names, name).cast("int") - 1
+
+    def placed(name: Column) -> Column:
+        return F.struct(name.alias("name"), place_of(name).alias("place"))
+
+    headers = filled_lines(lines.where(_is_header())).withColumn("names", F.split("text", ";"))
+    return headers.where(_header_fault(names).isNull()).select(
         "file_name",
-        "size(names) AS width",
-        f"transform({_KNOWN}, name -> int(array_position(names, name)) - 1) AS places",
-        f"transform(sort_array(array_except(names, {_KNOWN})),"
-        " name -> struct(name AS name, int(array_position(names, name)) - 1 AS place)) AS others",
+        F.size(names).alias("width"),
+        F.transform(F.lit(list(FEED_HEADERS.values())), place_of).alias("field_places"),
+        F.transform(_extra_names(names), placed).alias("extra_places"),
     )
 
 
 def _judged_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their file's layout, their `cells` and the `reason` against them."""
-    well_quoted = matches("text", rf"\A{_FIELD}(?:;{_FIELD})*+\z")
-    cells = f"""
-        CASE WHEN NOT contains(text, '"') THEN split(text, ';')
-             WHEN {well_quoted} THEN regexp_extract_all(text || ';', {literal(f"({_FIELD});")})
-        END"""
-    data = _filled_lines(lines.where("line_no > 1"))
-    laid_out = balanced_join(data, _layouts(lines), "file_name", "left")
-    return laid_out.selectExpr("*", f"{cells} AS cells").selectExpr(
-        "*",
-        """CASE WHEN width IS NULL THEN 'bad_header'
-                WHEN cells IS NULL THEN 'bad_quotes'
-                WHEN size(cells) < width THEN 'too_few_fields'
-                WHEN size(cells) > width THEN 'too_many_fields' END AS reason""",
+    text, cells, width = F.col("text"), F.col("cells"), F.col("width")
+    is_well_quoted = text.rlike(rf"\A{_CELL}(?:;{_CELL})*+\z")
+    quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_CELL});"))
+    split = F.when(~text.contains('"'), F.split(text, ";")).when(is_well_quoted, quoted_cells)
+    reason = (
+        F.when(width.isNull(), "bad_header")
+        .when(cells.isNull(), "bad_quotes")
+        .when(F.size(cells) < width, "too_few_fields")
+        .when(F.size(cells) > width, "too_many_fields")
+    )
+    data = filled_lines(lines.where(_is_data()))
+    return (
+        balanced_join(data, _layouts(lines), "file_name", "left")
+        # A filter can't be pushed through a generator, where it would split each line anew.
+        .withColumn("cells", F.explode(F.array(split)))
+        .withColumn("reason", reason)
     )
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The data lines that give no record, as stored and with the `reason`."""
-    faulty = _judged_lines(lines).where("reason IS NOT NULL")
-    return faulty.selectExpr("file_name", "line_no", "reason", "line_text")
+    faulty = _judged_lines(lines).where(F.col("reason").isNotNull())
+    return faulty.select("file_name", "line_no", "reason", "line_text")
+
+
+def _value_of(cell: Column) -> Column:
+    inside_quotes = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    is_missing = cell.isin(*MISSING_VALUE_WORDS, *(f'"{word}"' for word in MISSING_VALUE_WORDS))
+    return (
+        F.when(cell.isNull() | is_missing, "")
+        .when(cell.startswith('"'), inside_quotes)
+        .otherwise(cell)
+    )
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """All other data lines, as the feed fields and `extras`, a list of names with values."""
-    places = {field: f"get(cells, places[{index}])" for index, field in enumerate(FEED_FIELDS)}
-    extra = f"struct(x.name AS name, {_cell_value('get(cells, x.place)')} AS value)"
-    readable = _judged_lines(lines).where("reason IS NULL")
-    extras = f"IF(size(others) = 0, NULL, transform(others, x -> {extra})) AS extras"
-    cells = readable.selectExpr("file_name", "line_no", *named(places), extras)
-    values = {field: _cell_value(field) for field in FEED_FIELDS}
-    return cells.selectExpr("file_name", "line_no", *named(values), "extras")
+    cells, places = F.col("cells"), F.col("field_places")
+
+    def valued(extra: Column) -> Column:
+        value = _value_of(F.get(cells, extra["place"]))
+        return F.struct(extra["name"].alias("name"), value.alias("value"))
+
+    fields = {field: F.get(cells, places[index]) for index, field in enumerate(FEED_FIELDS)}
+    extras = F.when(F.size("extra_places") > 0, F.transform("extra_places", valued))
+    return (
+        _judged_lines(lines)
+        .where(F.col("reason").isNull())
+        .select("file_name", "line_no", *named(fields), extras.alias("extras"))
+        .withColumns({field: _value_of(F.col(field)) for field in FEED_FIELDS})
+    )

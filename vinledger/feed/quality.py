@@ -1,43 +1,53 @@
 """Flaws in feed rows that a run lets through unnoticed."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from vinledger.functions.columns import one_row_each, sum_where
 from vinledger.functions.dates import read_date, read_date_of_time, utc_day
-from vinledger.functions.feed import IS_WELL_FORMED_VIN
-from vinledger.schema import CONSENTS, DATE_FIELDS, FEED_FIELDS
+from vinledger.functions.feed import is_well_formed_vin
+from vinledger.functions.text import or_empty
+from vinledger.schema import CONSENTS, DATE_FIELDS, FEED_FIELDS, PRIVATE, PUBLIC
 
-# When a field is faulty. Only the vin and the type must be filled.
-_FAULTS = {
-    "vin": f"NOT {IS_WELL_FORMED_VIN}",
-    "vehicle_type": "coalesce(vehicle_type, '') NOT IN ('VP', 'VU')",
-    "last_update": f"last_update <> '' AND {read_date_of_time('last_update')} IS NULL",
-    **{field: f"{field} <> '' AND {read_date(field)} IS NULL" for field in DATE_FIELDS},
-    **{field: f"{field} NOT IN ('', 'Y', 'N')" for field in CONSENTS},
-}
+_DATE_READERS = {"last_update": read_date_of_time, **dict.fromkeys(DATE_FIELDS, read_date)}
+
+
+def _faults() -> dict[str, Column]:
+    """When each checked field is faulty. Only the vin and the type must be filled."""
+    return {
+        "vin": ~is_well_formed_vin(),
+        "vehicle_type": ~or_empty("vehicle_type").isin(PRIVATE, PUBLIC),
+        **{
+            field: (F.col(field) != "") & read(F.col(field)).isNull()
+            for field, read in _DATE_READERS.items()
+        },
+        **{field: ~F.col(field).isin("", "Y", "N") for field in CONSENTS},
+    }
 
 
 def format_faults(feed_rows: DataFrame) -> DataFrame:
     """One row for each malformed vin, type, date or flag, with the value as it came."""
-    checks = ", ".join(f"'{field}', {field}, {fault}" for field, fault in _FAULTS.items())
-    checked = feed_rows.selectExpr(
-        "row_id", f"stack({len(_FAULTS)}, {checks}) AS (field_name, field_value, faulty)"
+    checks = (
+        {"field_name": field, "field_value": F.col(field), "faulty": fault}
+        for field, fault in _faults().items()
     )
-    return checked.where("faulty").drop("faulty")
+    return feed_rows.select("row_id", one_row_each(*checks)).where("faulty").drop("faulty")
 
 
 def field_profile(feed_rows: DataFrame) -> DataFrame:
     """Per arrival day and field: how often it is null or blank, and its variety and length."""
-    fields = ", ".join(f"'{field}', {field}" for field in FEED_FIELDS)
-    cells = feed_rows.selectExpr(
-        f"{utc_day('arrived_at')} AS arrival_day",
-        f"stack({len(FEED_FIELDS)}, {fields}) AS (field_name, value)",
-    )
-    values = cells.groupBy("arrival_day", "field_name", "value").count()
-    return values.groupBy("arrival_day", "field_name").agg(
-        expr("sum(count) AS row_count"),
-        expr("sum(IF(value IS NULL, count, 0)) AS null_rows"),
-        expr("sum(IF(trim(value) = '', count, 0)) AS blank_rows"),
-        expr("count(value) AS distinct_values"),
-        expr("max(length(value)) AS max_length"),
+    value = F.col("value")
+    return (
+        feed_rows.withColumn("arrival_day", utc_day("arrived_at"))
+        .unpivot("arrival_day", list(FEED_FIELDS), "field_name", "value")
+        .groupBy("arrival_day", "field_name", "value")
+        .count()
+        .groupBy("arrival_day", "field_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_where(value.isNull(), "count").alias("null_rows"),
+            sum_where(F.trim(value) == "", "count").alias("blank_rows"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+        )
     )

@@ -1,32 +1,37 @@
-"""Queries over the incoming feed.
-
-Each reads the tables in `data_dir`. Those that take `out_dir` publish their outputs
-there, or in a scratch folder if none is given, and return what was stored.
-"""
+"""Queries over the incoming feed. `vinledger.catalog` explains their common arguments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vinledger.feed import confirmations, parsing, quality
 from vinledger.feed.cleaning import exportable
 from vinledger.feed.repeats import repeated_files
 from vinledger.functions.feed import record_text
-from vinledger.operators.frames import stack, with_values
+from vinledger.operators.frames import union_all
 from vinledger.schema import PENDING
 from vinledger.sources.feed_files import read_written_feed, write_feed
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
+
+
+def feed_file_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell for each feed file whether it is empty, has a wrong header or can be read.
 
+    One row per file. Its `verdict` is 'empty', 'missing_columns', 'repeated_columns',
+    'header_only' or 'ok'; the missing and unknown names tell the dealer what to mend.
+    """
+    return parsing.check_files(open_tables(spark, source).feed_lines)
 
-def feed_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each feed file whether it is empty, has a wrong header or can be read."""
-    return parsing.check_files(Tables.in_folder(spark, data_dir).feed_lines)
 
+def feed_file_ingest(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Read feed files with differing headers into one table, and quarantine what can't be read.
 
-def feed_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read feed files with differing headers into one table, and quarantine what can't be read."""
-    lines, store = Tables.in_folder(spark, data_dir).feed_lines, Store(spark, out_dir)
-    records = with_values(
-        parsing.parse_records(lines), {"extras": parsing.EXTRAS_AS_TEXT, "state": str(PENDING)}
+    One row per readable line, all fields as text. Publishes `feed_records`,
+    `file_quarantine` and `line_quarantine` together.
+    """
+    lines, store = open_tables(spark, source).feed_lines, Store(spark, out_dir)
+    records = parsing.parse_records(lines).withColumns(
+        {"extras": parsing.extras_as_text(), "state": F.lit(PENDING)}
     )
     commit = store.replace_all(
         "feed_file_ingest",
@@ -38,53 +43,79 @@ def feed_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def feed_line_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every feed line that can't be read, with its reason."""
-    lines = Tables.in_folder(spark, data_dir).feed_lines
+    """Set aside the feed lines that give no record, so that none is lost or stops a run.
+
+    One row per such line, with the `reason`: 'bad_header', 'bad_quotes', 'too_few_fields'
+    or 'too_many_fields'. Publishes `line_quarantine`.
+    """
+    lines = open_tables(spark, source).feed_lines
     return Store(spark, out_dir).replace("line_quarantine", parsing.unreadable_lines(lines))
 
 
-def feed_file_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the feed files that were sent again under another name."""
-    return repeated_files(Tables.in_folder(spark, data_dir).feed_lines)
+def feed_file_repeats(spark: SparkSession, source: Source) -> DataFrame:
+    """Recognise feed files whose content had already arrived under another name.
+
+    One row per file that has a header and data, with the `first_file` of that content.
+    """
+    return repeated_files(open_tables(spark, source).feed_lines)
 
 
-def feed_format_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the malformed vins, dates and flags that defeat the run's matching and consent rules."""
-    return quality.format_faults(Tables.in_folder(spark, data_dir).feed_rows)
+def feed_format_faults(spark: SparkSession, source: Source) -> DataFrame:
+    """Point out the vins, types, dates and flags that aren't written as the run expects.
 
+    One row per feed row and faulty field. The run accepts such values, but a malformed
+    vin finds no confirmation and a flag like 'y' counts as no consent.
+    """
+    return quality.format_faults(open_tables(spark, source).feed_rows)
 
-def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each field by arrival day, to notice when dealers stop filling it or change it."""
-    return quality.field_profile(Tables.in_folder(spark, data_dir).feed_rows)
 
+def feed_field_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow how full and how varied each feed field is, to notice a change at the dealers.
 
-def feed_export_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the feed as the survey system reads it, and return the text of each record."""
+    One row per UTC arrival day and field. Values are taken as they came.
+    """
+    return quality.field_profile(open_tables(spark, source).feed_rows)
+
+
+def feed_export_lines(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Export the feed as the survey system reads it, and return the text of each record.
+
+    Public vehicles and repeats are left out; nothing else is cleaned. The files are
+    published as `feed_export` once they are complete.
+    """
     store = Store(spark, out_dir)
     folder = store.new_folder("feed_export")
-    write_feed(exportable(Tables.in_folder(spark, data_dir).feed_rows), folder)
+    write_feed(exportable(open_tables(spark, source).feed_rows), folder)
     store.publish(store.head(), "feed_export", {"feed_export": [folder]})
-    return read_written_feed(spark, folder).selectExpr(f"{record_text()} AS record_text")
+    return read_written_feed(spark, folder).select(record_text().alias("record_text"))
 
 
-def delivery_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the feed into rows whose delivery is confirmed and rows that must wait."""
-    tables, store = Tables.in_folder(spark, data_dir), Store(spark, out_dir)
+def delivery_split(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Sort the feed rows by whether their vin has any delivery confirmation.
+
+    Publishes the whole rows as `delivered_rows` and `waiting_rows`, written in one pass,
+    and returns each row's id, vin and side.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
     marked = confirmations.mark_delivered(tables.feed_rows, tables.deliveries)
     delivered, waiting = store.write_split("delivery_split", marked, "delivered")
     outputs = {"delivered_rows": delivered, "waiting_rows": waiting}
     commit = store.publish(store.head(), "delivery_split", outputs)
 
-    def stored(output: str, flag: str) -> DataFrame:
+    def stored(output: str, flag: bool) -> DataFrame:
         rows = store.read(output, "row_id BIGINT, vin STRING", commit)
-        return rows.selectExpr("*", f"{flag} AS delivered")
+        return rows.withColumn("delivered", F.lit(flag))
+
+    return union_all(stored("delivered_rows", True), stored("waiting_rows", False))
 
-    return stack(stored("delivered_rows", "true"), stored("waiting_rows", "false"))
 
+def delivery_date_rewrite(spark: SparkSession, source: Source) -> DataFrame:
+    """Show each feed row's dates as the confirmations would have them, and whether they move.
 
-def delivery_date_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the dates that dealers stated with the confirmed ones, and show which rows change."""
-    tables = Tables.in_folder(spark, data_dir)
+    One row per feed row and distinct confirmed date of its vin. Without a dated
+    confirmation, the dealer's text stays.
+    """
+    tables = open_tables(spark, source)
     return confirmations.rewrite_dates(tables.feed_rows, tables.deliveries)

@@ -1,41 +1,50 @@
 """Recognise files that were sent again under another name; each would park its rows twice."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.feed.parsing import BARE_LINE
+from vinledger.feed.parsing import filled_lines
 from vinledger.operators.joins import balanced_join
 from vinledger.operators.ordering import number_rows
 
 _LINES_PER_BLOCK = 4_096
-# The first 240 bits of a SHA-256, as four numbers that each fit a bigint.
-_LANES = {f"lane{n}": f"bigint(conv(substr(digest, {15 * n + 1}, 15), 16, 10))" for n in range(4)}
+# A fingerprint is the first 240 bits of a SHA-256, as four numbers that each fit a bigint.
+_LANES = 4
+_HEX_DIGITS_PER_LANE = 15
 
 
-def repeated_files(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> DataFrame:
-    """For each file of two or more filled lines, the first file that had the same content.
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Per file: its `content_lines` and a `fingerprint` of them and their order.
 
-    Line ends, byte order marks and empty lines don't count; the order of lines does.
     Every line is hashed with its position and the hashes are combined with XOR, which
     fingerprints a file of any length without putting its lines together.
     """
-    filled = lines.selectExpr("file_name", "line_no", f"{BARE_LINE} AS text").where("text <> ''")
-    hashed = filled.selectExpr("file_name", "line_no", "sha2(text, 256) AS line_digest")
-    numbered = number_rows(hashed, "file_name", f"line_no DIV {lines_per_block}", ["line_no"])
-    contents = (
-        numbered.selectExpr("file_name", "sha2(concat(line_digest, position), 256) AS digest")
+    hashed = filled_lines(lines).select("file_name", "line_no", F.sha2("text", 256).alias("digest"))
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    starts = range(1, _LANES * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE)
+    lanes = (F.conv(F.substring("digest", start, _HEX_DIGITS_PER_LANE), 16, 10) for start in starts)
+    return (
+        number_rows(hashed, "file_name", block, ["line_no"])
+        .withColumn("digest", F.sha2(F.concat("digest", "position"), 256))
         .groupBy("file_name")
         .agg(
-            expr("count(*) AS content_lines"),
-            *(expr(f"bit_xor({bits}) AS {lane}") for lane, bits in _LANES.items()),
+            F.count("*").alias("content_lines"),
+            F.array([F.bit_xor(lane.cast("bigint")) for lane in lanes]).alias("fingerprint"),
         )
     )
-    arrivals = lines.groupBy("file_name").agg(expr("min(arrived_at) AS arrived_at"))
-    files = contents.where("content_lines >= 2").join(arrivals, "file_name")
-    content = ["content_lines", *_LANES]
-    firsts = files.groupBy(*content).agg(
-        expr("min(struct(arrived_at, file_name)).file_name AS first_file")
-    )
-    return balanced_join(files, firsts, content).selectExpr(
-        "file_name", "content_lines", "first_file", "first_file <> file_name AS is_repeat"
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """For each file of two or more filled lines, the first file that had the same content.
+
+    Line ends, byte order marks and empty lines don't count; the order of lines does.
+    """
+    arrivals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    files = _fingerprints(lines).where(F.col("content_lines") >= 2).join(arrivals, "file_name")
+    content = ["content_lines", "fingerprint"]
+    earliest = F.min_by("file_name", F.struct("arrived_at", "file_name"))
+    firsts = files.groupBy(*content).agg(earliest.alias("first_file"))
+    is_repeat = F.col("first_file") != F.col("file_name")
+    return balanced_join(files, firsts, content).select(
+        "file_name", "content_lines", "first_file", is_repeat.alias("is_repeat")
     )

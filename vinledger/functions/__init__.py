@@ -1,6 +1,6 @@
 """Row-level business rules.
 
-Every function takes Spark SQL expressions (usually column names) and returns one,
-to be used in `selectExpr`, `where`, `expr` or `spark.sql`. They use built-in
-functions only, so no row ever leaves the JVM.
+Every function returns a Column, or a mapping of names to Columns for `withColumns`. A rule
+without arguments reads the columns of the table that its module is named after. All are made
+of built-in functions, so no row ever leaves the JVM.
 """

@@ -3,12 +3,24 @@
 import re
 from collections.abc import Sequence
 
-from vinledger.functions.text import BLANK, comparable, digits, matches, tidied
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vinledger.functions.columns import is_true
+from vinledger.functions.text import BLANK, comparable, digits, or_null, tidied
 
 # Codes of `person_type`.
 NATURAL_PERSON = 1
 LEGAL_PERSON = 2
 
+# Codes of `consent`.
+REFUSES_CONTACT = 0
+ALLOWS_CONTACT = 1
+
+LANDLINE_DIGITS = 7
+MOBILE_DIGITS = 10
+DIAL_PREFIX = "+57 "
+
 # What is typed as a first name while the buyer isn't known.
 PLACEHOLDER_NAME = "POR DEFINIR"
 
@@ -34,86 +46,105 @@ CLASS_LEGAL_FORMS = ("SA", "S.A.", "SAS", "S.A.S", "S.A.S.", "S A", "LTDA")
 _NAME_REPAIRS = {",": " ", "£": "Ñ", "¥": "Ñ"}
 
 
-def is_company_name(name: str, legal_forms: Sequence[str]) -> str:
-    """Whether `name` starts like a company's or ends in a legal form; never null."""
+def _is_company_name(name: str, legal_forms: Sequence[str]) -> Column:
     starts = "|".join(COMPANY_STARTS)
     ends = "|".join(map(re.escape, legal_forms))
-    found = matches(f"rtrim({name})", rf"(?is)\A(?:{starts}|.* (?:{ends})\z)")
-    return f"coalesce({found}, false)"
+    return is_true(F.rtrim(name).rlike(rf"(?is)\A(?:{starts}|.* (?:{ends})\z)"))
 
 
-_IS_PLACEHOLDER = matches("first_name", rf"(?i)\A{PLACEHOLDER_NAME} *\z")
-_IS_COMPANY = (
-    f"({is_company_name('first_name', CLASS_LEGAL_FORMS)}"
-    f" OR {is_company_name('surname', CLASS_LEGAL_FORMS)})"
-)
+def _has_company_name(legal_forms: Sequence[str]) -> Column:
+    return _is_company_name("first_name", legal_forms) | _is_company_name("surname", legal_forms)
+
+
+def _is_placeholder(name: Column) -> Column:
+    return name.rlike(rf"(?i)\A{PLACEHOLDER_NAME} *\z")
 
-# A company by its name or by its registration.
-IS_BUSINESS = f"({_IS_COMPANY} OR person_type <=> {LEGAL_PERSON})"
 
+def is_business() -> Column:
+    """Whether the buyer is a company, by its name or by its registration; never null."""
+    return _has_company_name(CLASS_LEGAL_FORMS) | F.col("person_type").eqNullSafe(LEGAL_PERSON)
 
-def greeting_name() -> str:
+
+def greeting_name() -> Column:
     """The first name to greet a buyer by; blank for companies and placeholders."""
-    first_name = tidied("first_name", drop="\n\r;", swap=_NAME_REPAIRS)
-    return f"""
-        CASE WHEN first_name IS NULL
-               OR {_IS_PLACEHOLDER}
-               OR {comparable("first_name")} = {comparable("surname")}
-               OR {is_company_name("first_name", NAME_LEGAL_FORMS)}
-               OR {is_company_name("surname", NAME_LEGAL_FORMS)}
-             THEN {BLANK}
-             ELSE {first_name} END"""
-
-
-def reported_surname() -> str:
+    first_name = F.col("first_name")
+    is_nobody = (
+        first_name.isNull()
+        | _is_placeholder(first_name)
+        | (comparable(first_name) == comparable("surname"))
+        | _has_company_name(NAME_LEGAL_FORMS)
+    )
+    return F.when(is_nobody, BLANK).otherwise(tidied(first_name, drop="\n\r;", swap=_NAME_REPAIRS))
+
+
+def reported_surname() -> Column:
     """The surname or company name to report, which is at times typed as the first name."""
-    full_name = tidied("first_name", drop='\n\r;"', swap={"£": "Ñ"})
-    surname = tidied("surname", drop='\n\r;"', swap=_NAME_REPAIRS)
-    return f"""
-        CASE WHEN {_IS_PLACEHOLDER} THEN {BLANK}
-             WHEN surname IS NULL OR {is_company_name("first_name", NAME_LEGAL_FORMS)}
-             THEN first_name
-             WHEN length(rtrim(first_name)) > length(rtrim(surname))
-              AND contains({comparable("first_name")}, {comparable("surname")})
-             THEN {full_name}
-             ELSE {surname} END"""
-
-
-def classification() -> dict[str, str]:
-    """The survey system's labels for the kind of buyer and for their consent."""
-    is_person = f"person_type = {NATURAL_PERSON}"
+    first_name, surname = F.col("first_name"), F.col("surname")
+    is_longer = F.length(F.rtrim(first_name)) > F.length(F.rtrim(surname))
+    is_full_name = is_longer & comparable(first_name).contains(comparable(surname))
+    return (
+        F.when(_is_placeholder(first_name), BLANK)
+        .when(surname.isNull() | _is_company_name("first_name", NAME_LEGAL_FORMS), first_name)
+        .when(is_full_name, tidied(first_name, drop='\n\r;"', swap={"£": "Ñ"}))
+        .otherwise(tidied(surname, drop='\n\r;"', swap=_NAME_REPAIRS))
+    )
+
+
+def client_type() -> Column:
+    """The kind of buyer; a company's name outweighs the registered `person_type`."""
+    person_type = F.col("person_type")
+    return (
+        F.when(_has_company_name(CLASS_LEGAL_FORMS), "Empresa")
+        .when(person_type == NATURAL_PERSON, "Persona Natural")
+        .when(person_type == LEGAL_PERSON, "Persona Juridica")
+        .otherwise(BLANK)
+    )
+
+
+def consent_text() -> Column:
+    """Whether the buyer allows contact, as 'Y', 'N' or 'no value'."""
+    consent = F.col("consent")
+    return (
+        F.when(consent == REFUSES_CONTACT, "N")
+        .when(consent == ALLOWS_CONTACT, "Y")
+        .otherwise("no value")
+    )
+
+
+def classification() -> dict[str, Column]:
+    """All of the survey system's labels for a buyer."""
+    is_person = F.col("person_type") == NATURAL_PERSON
     return {
-        "client_type": f"""
-            CASE WHEN {_IS_COMPANY} THEN 'Empresa'
-                 WHEN {is_person} THEN 'Persona Natural'
-                 WHEN person_type = {LEGAL_PERSON} THEN 'Persona Juridica'
-                 ELSE {BLANK} END""",
-        "segment": f"IF({IS_BUSINESS}, 'Independent', {BLANK})",
-        "order_type": f"IF({is_person}, 'Persona fisica', {BLANK})",
-        "staff_flag": f"IF({is_person}, 'N', {BLANK})",
-        "consent_text": "CASE consent WHEN 0 THEN 'N' WHEN 1 THEN 'Y' ELSE 'no value' END",
+        "client_type": client_type(),
+        "segment": F.when(is_business(), "Independent").otherwise(BLANK),
+        "order_type": F.when(is_person, "Persona fisica").otherwise(BLANK),
+        "staff_flag": F.when(is_person, "N").otherwise(BLANK),
+        "consent_text": consent_text(),
     }
 
 
-def phone_digits() -> dict[str, str]:
-    """The digits typed as phone, and the first ten typed as mobile; null if there are none."""
+def phone_digits() -> dict[str, Column]:
+    """`phone` and `mobile` as digits, the latter without an extension; null if there are none."""
     return {
-        "as_phone": f"nullif({digits('phone')}, '')",
-        "as_mobile": f"nullif(left({digits('mobile')}, 10), '')",
+        "phone": or_null(digits("phone")),
+        "mobile": or_null(digits("mobile").substr(1, MOBILE_DIGITS)),
     }
 
 
-def phones() -> dict[str, str]:
-    """From `phone_digits`: landline (7 digits), mobile (10 digits) and the mobile to dial."""
-    mobile = f"""
-        CASE WHEN length(as_phone) = 10 AND length(as_mobile) <> 10 THEN as_phone
-             WHEN length(as_mobile) = 7 THEN {BLANK}
-             ELSE as_mobile END"""
-    return {
-        "landline": f"""
-            CASE WHEN length(as_phone) <> 7 AND length(as_mobile) = 7 THEN as_mobile
-                 WHEN coalesce(length(as_phone) = 10, length(as_mobile) <> 7) THEN {BLANK}
-                 ELSE as_phone END""",
-        "mobile": mobile,
-        "mobile_dial": f"coalesce(concat('+57 ', nullif({mobile}, {BLANK})), {BLANK})",
-    }
+def sorted_phones() -> dict[str, Column]:
+    """From `phone_digits`, which people often swap: landline, mobile and the mobile to dial."""
+    as_phone, as_mobile = F.col("phone"), F.col("mobile")
+    phone_size, mobile_size = F.length(as_phone), F.length(as_mobile)
+    landline = (
+        F.when((phone_size != LANDLINE_DIGITS) & (mobile_size == LANDLINE_DIGITS), as_mobile)
+        .when(phone_size == MOBILE_DIGITS, BLANK)
+        .when(as_phone.isNull() & (mobile_size != LANDLINE_DIGITS), BLANK)
+        .otherwise(as_phone)
+    )
+    mobile = (
+        F.when((phone_size == MOBILE_DIGITS) & (mobile_size != MOBILE_DIGITS), as_phone)
+        .when(mobile_size == LANDLINE_DIGITS, BLANK)
+        .otherwise(as_mobile)
+    )
+    dial = F.when(mobile != BLANK, F.concat(F.lit(DIAL_PREFIX), mobile)).otherwise(BLANK)
+    return {"landline": landline, "mobile": mobile, "mobile_dial": dial}

@@ -10,26 +10,28 @@ expressions are also kept short: with four code fields in a row, longer ones wou
 the generated code too large for the JVM to compile.
 """
 
-from vinledger.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _NUMBER = r"\A *[+-]?(?=\.?[0-9])[0-9]*+(\.[0-9]*+)?([eE][+-]?[0-9]++)? *\z"
 # Nearly every value has this form, whose code is simply the text before the point.
 _PLAIN_NUMBER = r"\A[1-9][0-9]{0,17}(\.[0-9]*+)?\z"
 
 
-def code_of(value: str) -> str:
-    """The code of a number; null if `value` is missing or unreadable."""
+def code_of(value: Column) -> Column:
+    """The code of a number; null if the value is missing or unreadable."""
     # A digit that follows 18 nines lies beyond the 18 digits that a code can have.
-    carry_free = f"regexp_replace({value}, '((?:9[.]?){{18}})9', '$10')"
-    return f"""
-        CASE WHEN {matches(value, _PLAIN_NUMBER)} THEN substring_index({value}, '.', 1)
-             WHEN NOT {matches(value, _NUMBER)} THEN NULL
-             WHEN abs(double({value})) < 0.5 THEN '0'
-             ELSE string(bigint(try_cast({carry_free} AS DECIMAL(38, 20)))) END"""
+    carry_free = F.regexp_replace(value, "(?<nines>(?:9[.]?){18})9", "${nines}0")
+    return (
+        F.when(value.rlike(_PLAIN_NUMBER), F.substring_index(value, ".", 1))
+        .when(~value.rlike(_NUMBER), None)
+        .when(F.abs(value.cast("double")) < 0.5, "0")
+        .otherwise(carry_free.try_cast("decimal(38, 20)").cast("bigint").cast("string"))
+    )
 
 
-def is_unreadable(value: str) -> str:
-    """Whether `value` is neither empty nor a number; null for null."""
+def is_unreadable(value: Column) -> Column:
+    """Whether the value is neither empty nor a number; null for null."""
     # Eights in place of nines keep the order of magnitude.
-    size = f"abs(double(replace({value}, '99999999', '88888888')))"
-    return f"IF({matches(value, _NUMBER)}, {size} >= 1e18, {value} <> '')"
+    size = F.abs(F.replace(value, F.lit("9" * 8), F.lit("8" * 8)).cast("double"))
+    return F.when(value.rlike(_NUMBER), size >= 1e18).otherwise(value != "")

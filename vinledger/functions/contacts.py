@@ -3,15 +3,15 @@
 import string
 import unicodedata
 
-from vinledger.functions.text import digits, literal, matches, or_empty, tidied, without
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vinledger.functions.buyers import MOBILE_DIGITS, PLACEHOLDER_NAME
+from vinledger.functions.text import digits, or_empty, tidied
 
 # The address under which a vehicle is reported when nobody can be written to.
 PLACEHOLDER_EMAIL = "casaatipico@notiene.com"
-
-# A document as one text that no other document shares; null if either part is null.
-DOCUMENT_KEY = "concat(length(doc_type), ':', doc_type, doc_number)"
-
-_ASCII_UPPER = dict(zip(string.ascii_lowercase, string.ascii_uppercase, strict=True))
+PLACEHOLDER_LETTERS = PLACEHOLDER_NAME.replace(" ", "")
 
 
 def _base_letters() -> dict[str, str]:
@@ -24,39 +24,46 @@ def _base_letters() -> dict[str, str]:
 _NAME_LETTERS = {**_base_letters(), "£": "N", "¥": "N"}
 
 
-def _translated(value: str, letters: dict[str, str]) -> str:
-    return f"translate({value}, {literal(''.join(letters))}, {literal(''.join(letters.values()))})"
+def document_key() -> Column:
+    """`doc_type` and `doc_number` as one text that no other document has; null if either is."""
+    return F.concat(F.length("doc_type"), F.lit(":"), "doc_type", "doc_number")
+
+
+def sendable_email() -> Column:
+    """`email` without the characters that break a ';' file; null if nothing is left."""
+    email = F.col("email")
+    return F.when(email.rlike('[^ ,\n\r;"]'), tidied(email, drop='\n\r;"', swap={",": " "}))
 
 
-def sendable_email(email: str) -> str:
-    """The address without the characters that break a ';' file; null if nothing is left."""
-    tidy = tidied(email, drop='\n\r;"', swap={",": " "})
-    has_content = matches(email, '[^ ,\n\r;"]')
-    return f"IF({has_content}, {tidy}, NULL)"
+def has_email() -> Column:
+    """Whether `email` looks like an address at all."""
+    return F.col("email").contains("@")
 
 
-def email_key(email: str) -> str:
-    """The form in which addresses are compared; null if it has no '@'."""
-    bare = tidied(email, drop=' \n\r;"')
-    return f"IF(contains({email}, '@'), lower({bare}), NULL)"
+def email_key() -> Column:
+    """The form in which `email` is compared; null if it is no address."""
+    return F.when(has_email(), F.lower(tidied(F.col("email"), drop=' \n\r;"')))
 
 
-def mobile_key(mobile: str) -> str:
-    """The digits of a mobile number; null unless there are exactly ten."""
-    return f"IF(length({digits(mobile)}) = 10, {digits(mobile)}, NULL)"
+def mobile_key() -> Column:
+    """The digits of `mobile`; null unless there are exactly as many as a mobile has."""
+    number = digits("mobile")
+    return F.when(F.length(number) == MOBILE_DIGITS, number)
 
 
-def plain_capitals(name: str) -> str:
-    """A name in capitals without accents, '' for null."""
-    return or_empty(f"IF({matches(name, '[^A-Z .]')}, {_translated(name, _NAME_LETTERS)}, {name})")
+def plain_capitals(name: Column) -> Column:
+    """A name in capitals without accents, '' for null. Most are already, and skip the table."""
+    translated = F.translate(name, "".join(_NAME_LETTERS), "".join(_NAME_LETTERS.values()))
+    return F.when(name.rlike("[^A-Z .]"), translated).otherwise(or_empty(name))
 
 
-def name_form() -> str:
-    """First name and surname as one run of the letters A to Z."""
-    return without(plain_capitals("concat_ws('', first_name, surname)"), "[^A-Z]+")
+def name_letters(name: Column) -> Column:
+    """A name as one run of the letters A to Z."""
+    return F.regexp_replace(plain_capitals(name), "[^A-Z]+", "")
 
 
-def vin_form(vin: str) -> str:
+def vin_form(vin: Column) -> Column:
     """The ASCII letters and digits of a vin, in capitals."""
-    reduced = _translated(without(vin, "[^0-9A-Za-z]+"), _ASCII_UPPER)
-    return f"IF({matches(vin, '[^0-9A-Z]')}, {reduced}, {vin})"
+    kept = F.regexp_replace(vin, "[^0-9A-Za-z]+", "")
+    capitals = F.translate(kept, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(vin.rlike("[^0-9A-Z]"), capitals).otherwise(vin)

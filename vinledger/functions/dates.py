@@ -3,62 +3,55 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from vinledger.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vinledger.functions.columns import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _DATE_FORM = "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 _TIME_FORM = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def date_literal(day: date) -> str:
-    """`day` as a SQL literal."""
-    return f"DATE '{day.isoformat()}'"
-
-
-def instant_literal(moment: datetime) -> str:
-    """`moment` as a SQL literal; one without a time zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return f"TIMESTAMP '{aware.isoformat()}'"
-
-
-def utc_day(instant: str) -> str:
+def utc_day(instant: ColumnOrName) -> Column:
     """The UTC calendar day of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_month(instant: str) -> str:
+def utc_month(instant: ColumnOrName) -> Column:
     """The UTC month of a timestamp, as yyyy-MM."""
-    return f"date_format({utc_day(instant)}, 'yyyy-MM')"
+    return F.substring_index(utc_day(instant).cast("string"), "-", 2)
 
 
-def utc_midnight(day: str) -> str:
+def utc_midnight(day: ColumnOrName) -> Column:
     """The instant at which a UTC calendar day starts."""
-    return f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L)"
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
-def plus_days(instant: str, days: int) -> str:
+def plus_days(instant: ColumnOrName, days: int) -> Column:
     """A timestamp moved by `days` times 24 hours, unaffected by daylight saving."""
-    return f"timestamp_micros(unix_micros({instant}) + {days * SECONDS_PER_DAY * 10**6}L)"
+    return F.timestamp_micros(F.unix_micros(instant) + days * MICROS_PER_DAY)
 
 
-def feed_date_text(day: str) -> str:
+def feed_date_text(day: ColumnOrName) -> Column:
     """A date as the feed writes it."""
-    return f"date_format({day}, 'dd/MM/yyyy')"
+    return F.date_format(day, "dd/MM/yyyy")
 
 
-def _leading_date(text: str, form: str) -> str:
-    iso = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))"
-    has_form = matches(text, rf"\A{form}\z")
-    return f"IF({has_form}, try_cast({iso} AS DATE), NULL)"
+def _leading_date(text: Column, form: str) -> Column:
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(rf"\A{form}\z"), iso.try_cast("date"))
 
 
-def read_date(text: str) -> str:
+def read_date(text: Column) -> Column:
     """The date written exactly as dd/MM/yyyy; null for anything else."""
     return _leading_date(text, _DATE_FORM)
 
 
-def read_date_of_time(text: str) -> str:
+def read_date_of_time(text: Column) -> Column:
     """The date of a time written exactly as dd/MM/yyyy HH:mm:ss; null for anything else."""
     return _leading_date(text, f"{_DATE_FORM} {_TIME_FORM}")
 
@@ -76,6 +69,7 @@ class ReleaseWindow:
 
     @property
     def first_day(self) -> date:
+        """The earliest delivery date that releases a vehicle."""
         return self.run_date - timedelta(days=self.days)
 
     @property
@@ -88,9 +82,9 @@ class ReleaseWindow:
         """The UTC midnight that starts the month of the run date."""
         return datetime.combine(self.run_date.replace(day=1), time(), UTC)
 
-    def holds(self, day: str) -> str:
-        """Whether the date lies in the window, both ends included."""
-        return f"({day} BETWEEN {date_literal(self.first_day)} AND {date_literal(self.run_date)})"
+    def holds(self, day: str) -> Column:
+        """Whether the date in that column lies in the window, both ends included."""
+        return F.col(day).between(self.first_day, self.run_date)
 
 
 # Queries never read the clock, so that they can be repeated. This is the run they

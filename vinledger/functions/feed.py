@@ -1,46 +1,79 @@
 """Rules over the fields of a feed or ledger row."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from vinledger.functions.codes import code_of
+from vinledger.functions.columns import ColumnOrName, all_of, is_true
 from vinledger.functions.dates import feed_date_text
-from vinledger.functions.text import matches, or_empty
-from vinledger.schema import CONTACT_CONSENTS, DATE_FIELDS, FEED_FIELDS, PENDING
+from vinledger.functions.text import or_empty
+from vinledger.schema import CONTACT_CONSENTS, DATE_FIELDS, FEED_FIELDS, PENDING, PRIVATE, PUBLIC
+
+
+def is_private() -> Column:
+    """Whether the vehicle is private. For a null type this is null, and so is its negation."""
+    return F.col("vehicle_type") == PRIVATE
+
+
+def is_public() -> Column:
+    """Whether the vehicle is marked as public service. A null type isn't, so its row is sent."""
+    return F.col("vehicle_type").eqNullSafe(PUBLIC)
+
+
+def is_pending() -> Column:
+    """Whether a ledger row still waits."""
+    return F.col("state") == PENDING
+
+
+def is_open() -> Column:
+    """Whether a ledger row can be released or resent: only pending private ones can."""
+    return is_pending() & is_private()
+
+
+def has_vin() -> Column:
+    """A filter for the rows whose vin is neither null nor empty."""
+    return F.col("vin") != ""
+
+
+def is_well_formed_vin() -> Column:
+    """Whether the vin is 17 digits and capitals without I, O and Q; never null."""
+    return or_empty("vin").rlike(r"\A[0-9A-HJ-NPR-Z]{17}\z")
+
+
+def dealer() -> Column:
+    """The delivering dealer's code, '' if it is missing or unreadable."""
+    return or_empty(code_of(F.col("delivery_dealer")))
+
 
-IS_PRIVATE = "(vehicle_type = 'VP')"
-# Unknown for a null type: such a row is neither private nor reported as non-private.
-IS_NON_PRIVATE = "(vehicle_type <> 'VP')"
-# False for a null type: only rows marked as public service are kept from the survey.
-IS_PUBLIC = "(vehicle_type <=> 'VU')"
+def mobile() -> Column:
+    """The code of the buyer's mobile, null if it is missing or unreadable."""
+    return code_of(F.col("phone1"))
 
-IS_PENDING = f"(state = {PENDING})"
-# Only open ledger rows can be released or resent.
-IS_OPEN = f"({IS_PENDING} AND {IS_PRIVATE})"
 
-HAS_VIN = "(vin <> '')"
-IS_WELL_FORMED_VIN = matches(or_empty("vin"), r"\A[0-9A-HJ-NPR-Z]{17}\z")
+def has_consent_gap() -> Column:
+    """Whether a private buyer accepts every contact channel yet is marked as refusing surveys."""
+    accepts_all = all_of(F.col(consent) == "Y" for consent in CONTACT_CONSENTS)
+    return is_true(is_private() & accepts_all & (F.col("survey_ok") == "N"))
 
-# The delivering dealer's code, '' if it is missing or unreadable.
-DEALER = or_empty(code_of("delivery_dealer"))
 
-# A private buyer who accepts every contact channel but is marked as refusing the survey.
-_ACCEPTS_ALL_CHANNELS = " AND ".join(f"{consent} = 'Y'" for consent in CONTACT_CONSENTS)
-HAS_CONSENT_GAP = f"coalesce({IS_PRIVATE} AND {_ACCEPTS_ALL_CHANNELS} AND survey_ok = 'N', false)"
-SURVEY_CONSENT = f"IF({HAS_CONSENT_GAP}, 'Y', survey_ok)"
+def survey_consent() -> Column:
+    """`survey_ok` with a consent gap closed."""
+    return F.when(has_consent_gap(), "Y").otherwise(F.col("survey_ok"))
 
 
-def confirmed_dates(delivered_on: str) -> dict[str, str]:
+def confirmed_dates(delivered_on: ColumnOrName) -> dict[str, Column]:
     """The four date fields under a confirmed date; a null date leaves the dealer's text."""
-    text = feed_date_text(delivered_on)
-    return {
-        "last_update": f"coalesce(concat({text}, ' 12:00:00'), last_update, '')",
-        **{field: f"coalesce({text}, {field}, '')" for field in DATE_FIELDS},
-    }
+    day = feed_date_text(delivered_on)
+    texts = {"last_update": F.concat(day, F.lit(" 12:00:00")), **dict.fromkeys(DATE_FIELDS, day)}
+    return {field: F.ifnull(text, or_empty(field)) for field, text in texts.items()}
 
 
-def record_text() -> str:
+def record_text() -> Column:
     """The line that a feed file holds for a row without nulls."""
+    quote, doubled_quote = F.lit('"'), F.lit('""')
 
-    def quoted_if_needed(field: str) -> str:
-        needs_quotes = matches(field, '[;"\r\n]')
-        return f"""IF({needs_quotes}, concat('"', replace({field}, '"', '""'), '"'), {field})"""
+    def quoted_if_needed(field: Column) -> Column:
+        quoted = F.concat(quote, F.replace(field, quote, doubled_quote), quote)
+        return F.when(field.rlike('[;"\r\n]'), quoted).otherwise(field)
 
-    return f"concat_ws(';', {', '.join(map(quoted_if_needed, FEED_FIELDS))})"
+    return F.concat_ws(";", *(quoted_if_needed(F.col(field)) for field in FEED_FIELDS))

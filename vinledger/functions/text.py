@@ -1,66 +1,44 @@
 """Building blocks for rules over text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-# The survey system writes "no value here" as one space.
-BLANK = "' '"
-
-
-def literal(text: str) -> str:
-    """`text` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
-    return f"'{escaped}'"
-
-
-def literals(texts: Iterable[str]) -> str:
-    """Comma-separated string literals, for `IN (...)` and `array(...)`."""
-    return ", ".join(map(literal, texts))
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from vinledger.functions.columns import ColumnOrName
 
-def identifier(name: str) -> str:
-    """`name` quoted, so that dots and spaces are part of the column name."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def matches(value: str, pattern: str) -> str:
-    """Whether the Java regular expression is found in `value`; null for null."""
-    return f"regexp_like({value}, {literal(pattern)})"
-
-
-def without(value: str, pattern: str) -> str:
-    """`value` with every match of the regular expression taken out."""
-    return f"regexp_replace({value}, {literal(pattern)}, '')"
+# The survey system writes "no value here" as one space.
+BLANK = " "
 
 
-def tidied(value: str, drop: str = "", swap: Mapping[str, str] | None = None) -> str:
-    """`value` without the characters of `drop`, and with those of `swap` exchanged."""
+def tidied(text: Column, drop: str = "", swap: Mapping[str, str] | None = None) -> Column:
+    """The text without the characters of `drop`, and with those of `swap` exchanged."""
     # Each `replace` only scans text that has nothing to change; `translate` would rebuild it.
     for old, new in {**dict.fromkeys(drop, ""), **(swap or {})}.items():
-        value = f"replace({value}, {literal(old)}, {literal(new)})"
-    return value
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def or_empty(value: str) -> str:
-    """`value`, with '' for null."""
-    return f"coalesce({value}, '')"
+def or_empty(text: ColumnOrName) -> Column:
+    """The text, with '' for null."""
+    return F.ifnull(text, F.lit(""))
 
 
-def is_blank(value: str) -> str:
-    """Whether `value` is null, empty or only spaces."""
-    return f"(coalesce(trim({value}), '') = '')"
+def or_null(text: ColumnOrName) -> Column:
+    """The text, with null for ''."""
+    return F.nullif(text, F.lit(""))
 
 
-def digits(value: str) -> str:
-    """The ASCII digits of `value`."""
-    return without(value, "[^0-9]+")
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether the text is null, empty or only spaces."""
+    return or_empty(F.trim(text)) == ""
 
 
-def comparable(value: str) -> str:
-    """`value` as the sales system compares text: case and trailing spaces don't count."""
-    return f"lower(rtrim({value}))"
+def digits(text: ColumnOrName) -> Column:
+    """The ASCII digits of the text."""
+    return F.regexp_replace(text, "[^0-9]+", "")
 
 
-def labels_where(conditions: Mapping[str, str]) -> str:
-    """An array of the labels whose condition is true, in the order given."""
-    picks = ", ".join(f"IF({test}, {literal(label)}, '')" for label, test in conditions.items())
-    return f"array_remove(array({picks}), '')"
+def comparable(text: ColumnOrName) -> Column:
+    """The text as the sales system compares it: case and trailing spaces don't count."""
+    return F.lower(F.rtrim(text))

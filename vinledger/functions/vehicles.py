@@ -1,7 +1,11 @@
 """Rules that turn a sales record into what the survey system expects."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from vinledger.functions.dates import utc_day
-from vinledger.functions.text import BLANK, literal, literals, matches, tidied
+from vinledger.functions.text import BLANK, tidied
+from vinledger.schema import PRIVATE, PUBLIC
 
 # Commercial codes that keep a sale out of the report, compared as exact text.
 UNREPORTED_SALE_CODES = tuple(
@@ -27,41 +31,59 @@ SURVEY_MODELS = {
     "CAPTUR": "KAPTUR/CAPTUR",
 }
 
-IS_SOLD = "(sold_on IS NOT NULL)"
-IS_REPORTABLE_SALE = f"({IS_SOLD} AND sale_code NOT IN ({literals(UNREPORTED_SALE_CODES)}))"
 
-IS_PRIVATE_SERVICE = matches("service", r"(?i)\APAR *\z")
-IS_PUBLIC_SERVICE = matches("service", r"(?i)\APUB *\z")
+def is_sold() -> Column:
+    """Whether the vehicle has a date of sale."""
+    return F.col("sold_on").isNotNull()
+
+
+def is_reportable_sale() -> Column:
+    """Whether it was sold under a code that the report shows; null if it has no code."""
+    return is_sold() & ~F.col("sale_code").isin(*UNREPORTED_SALE_CODES)
+
+
+def is_private_service() -> Column:
+    """Whether the sales system has the vehicle down for private use."""
+    return F.col("service").rlike(r"(?i)\APAR *\z")
+
 
+def is_public_service() -> Column:
+    """Whether the sales system has the vehicle down for public service."""
+    return F.col("service").rlike(r"(?i)\APUB *\z")
 
-def survey_model(label: str) -> str:
+
+def survey_model(label: Column) -> Column:
     """The survey system's name for a catalogue name; '' if the name is a single word."""
-    word = f"substring_index({label}, ' ', 1)"
-    renamed = " ".join(
-        f"WHEN {matches(label, f'(?i)^{first} ')} THEN format_string({literal(name)}, {word})"
-        for first, name in SURVEY_MODELS.items()
-    )
-    return f"CASE WHEN NOT contains({label}, ' ') THEN '' {renamed} ELSE concat({word}, ' ') END"
+    word = F.substring_index(label, " ", 1)
+    model = F.when(~label.contains(" "), "")
+    for first_word, name in SURVEY_MODELS.items():
+        model = model.when(label.rlike(rf"(?i)\A{first_word} "), F.format_string(name, word))
+    return model.otherwise(F.concat(word, F.lit(" ")))
 
 
-def handover_attributes() -> dict[str, str]:
-    """The attributes that a vehicle, joined to its showroom, has only once it is handed over."""
+def _once_handed_over(value: Column | str, until_then: Column | str | None) -> Column:
+    return F.when(F.col("handed_over_at").isNotNull(), value).otherwise(until_then)
+
 
-    def once_handed_over(value: str, until_then: str) -> str:
-        return f"IF(handed_over_at IS NULL, {until_then}, {value})"
+def report_vin() -> Column:
+    """The vin as reports show it: without stray separators, and blank until the handover."""
+    return _once_handed_over(tidied(F.col("vin"), drop='\n\r;"'), BLANK)
 
-    vehicle_type = f"IF({IS_PRIVATE_SERVICE}, 'VP', IF({IS_PUBLIC_SERVICE}, 'VU', {BLANK}))"
+
+def handover_attributes() -> dict[str, Column]:
+    """The attributes that a vehicle, joined to its showroom, has only once it is handed over."""
+    kind = F.when(is_private_service(), PRIVATE).when(is_public_service(), PUBLIC).otherwise(BLANK)
+    dealer_code = F.col("dealer_code")
     return {
-        "report_vin": once_handed_over(tidied("vin", drop='\n\r;"'), BLANK),
         "handed_over_on": utc_day("handed_over_at"),
-        "vehicle_type": once_handed_over(vehicle_type, "NULL"),
-        "brand": once_handed_over("'REN'", BLANK),
-        "new_or_used": once_handed_over("'VN'", BLANK),
-        "dealer_code": once_handed_over(f"coalesce(dealer_code, {BLANK})", "dealer_code"),
-        "showroom_name": once_handed_over("showroom_name", "'no value'"),
+        "vehicle_type": _once_handed_over(kind, None),
+        "brand": _once_handed_over("REN", BLANK),
+        "new_or_used": _once_handed_over("VN", BLANK),
+        "dealer_code": _once_handed_over(F.ifnull(dealer_code, F.lit(BLANK)), dealer_code),
+        "showroom_name": _once_handed_over(F.col("showroom_name"), "no value"),
     }
 
 
-def fleet_flag(policy: str, is_business: str) -> str:
+def fleet_flag(policy: Column, is_business: Column) -> Column:
     """'N' for a sale under a proximity policy or to a business, else 'Y'."""
-    return f"IF({matches(policy, '(?i)proximidad')} OR {is_business}, 'N', 'Y')"
+    return F.when(policy.rlike("(?i)proximidad") | is_business, "N").otherwise("Y")

@@ -6,63 +6,65 @@ is ever scored by a model that saw it.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vinledger.functions.buyers import LEGAL_PERSON, NATURAL_PERSON
 from vinledger.functions.contacts import plain_capitals
+from vinledger.functions.text import tidied
 from vinledger.learning import linear
 from vinledger.operators.concurrency import side_by_side
-from vinledger.operators.frames import stack
+from vinledger.operators.frames import union_all
 from vinledger.sources.store import Store
 
-IS_COMPANY = f"CASE person_type WHEN {LEGAL_PERSON} THEN true WHEN {NATURAL_PERSON} THEN false END"
-
 _MODEL = "company_name_model"
 _FOLDS = 2
 
 
-def name_examples(names: DataFrame) -> DataFrame:
-    """Replace `first_name` and `surname` by their `tokens` and `fold`."""
+def is_registered_company() -> Column:
+    """The label: true for a legal person, false for a natural one and otherwise null."""
+    person_type = F.col("person_type")
+    return F.when(person_type == LEGAL_PERSON, True).when(person_type == NATURAL_PERSON, False)
+
 
-    def words(name: str) -> str:
-        undotted = f"replace(lower({plain_capitals(name)}), '.', '')"
-        return rf"regexp_extract_all({undotted}, r'[\p{{L}}\p{{M}}\p{{N}}&]+', 0)"
+def _words(name: str) -> Column:
+    undotted = tidied(F.lower(plain_capitals(F.col(name))), drop=".")
+    return F.regexp_extract_all(undotted, F.lit(r"[\p{L}\p{M}\p{N}&]+"), 0)
 
+
+def name_examples(names: DataFrame) -> DataFrame:
+    """Replace `first_name` and `surname` by their `tokens` and `fold`."""
+    given, family = F.col("first_name"), F.col("surname")
     shape = linear.tokens_of(
-        {
-            "words": "concat(least(size(given), 4), '+', least(size(family), 4))",
-            "repeated": "given = family",
-            "opening": "get(given, 0)",
-            "closing": "try_element_at(concat(given, family), -1)",
-        }
-    )
-    split = names.selectExpr(
-        "* EXCEPT (first_name, surname)",
-        f"{words('first_name')} AS given",
-        f"{words('surname')} AS family",
+        words=F.concat_ws("+", *(F.least(F.size(name), F.lit(4)) for name in (given, family))),
+        repeated=given == family,
+        opening=F.get(given, 0),
+        closing=F.try_element_at(F.concat(given, family), F.lit(-1)),
     )
-    return split.selectExpr(
-        "* EXCEPT (given, family)",
-        f"concat(given, family, {shape}) AS tokens",
-        f"pmod(xxhash64(given, family), {_FOLDS}) AS fold",
+    return (
+        names.withColumns({name: _words(name) for name in ("first_name", "surname")})
+        .withColumn("tokens", F.concat(given, family, shape))
+        .withColumn("fold", F.pmod(F.xxhash64(given, family), F.lit(_FOLDS)))
+        .drop("first_name", "surname")
     )
 
 
 def train(examples: DataFrame, store: Store) -> None:
     """Learn `is_company`, where it is known, from `name_examples` and publish the models."""
-    labelled = examples.where("is_company IS NOT NULL").selectExpr("*", "int(is_company) AS label")
+    label = F.col("is_company")
 
     def fit_without(fold: int) -> LogisticRegressionModel:
+        others = examples.where(label.isNotNull() & (F.col("fold") != fold))
         estimator = LogisticRegression(regParam=3e-4, standardization=False, maxIter=10)
-        return linear.fit(estimator, labelled.where(f"fold <> {fold}"))
+        return linear.fit(estimator, others, label)
 
     linear.publish_models(store, _MODEL, side_by_side(store.spark, fit_without, range(_FOLDS)))
 
 
 def score(examples: DataFrame, store: Store) -> DataFrame:
     """Give `name_examples` their `company_score` from the published models."""
-    models = linear.load_models(store, _MODEL, LogisticRegressionModel)
     folds = (
-        linear.predict(model, examples.where(f"fold = {fold}")) for fold, model in enumerate(models)
+        linear.predict(model, examples.where(F.col("fold") == fold), "company_score")
+        for fold, model in enumerate(linear.load_models(store, _MODEL, LogisticRegressionModel))
     )
-    return stack(*folds).selectExpr("* EXCEPT (tokens, fold, score)", "score AS company_score")
+    return union_all(*folds).drop("tokens", "fold")

@@ -9,9 +9,9 @@ from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.functions.dates import instant_literal, utc_day
+from vinledger.functions.dates import utc_day
 from vinledger.functions.text import comparable
 from vinledger.learning import linear
 from vinledger.sources.store import Store
@@ -21,33 +21,32 @@ _SALE = ("showroom_id", "service", "sale_code", "model_code", "policy_code")
 
 
 def load_examples(deliveries: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per vin: `loaded_at` and `delay_days` of its first dated load, and its sale's `tokens`."""
+    """Per vin: `loaded_at` and `delay_days` of its first dated load, and the codes of its sale."""
     loads = (
-        deliveries.where("delivered_on IS NOT NULL")
+        deliveries.where(F.col("delivered_on").isNotNull())
         .groupBy("vin")
-        .agg(expr("min(struct(loaded_at, delivered_on)) AS load"))
+        .agg(F.min(F.struct("loaded_at", "delivered_on")).alias("load"))
     )
     # Of several sales the greatest is taken, which prefers filled values to nulls.
-    sales = vehicles.groupBy("vin").agg(expr(f"max(struct({', '.join(_SALE)})) AS sale"))
-    traits = {name: f"sale.{name}" for name in _SALE} | {"service": comparable("sale.service")}
-    return loads.join(sales, "vin").selectExpr(
-        "vin",
-        "load.loaded_at",
-        f"datediff({utc_day('load.loaded_at')}, load.delivered_on) AS delay_days",
-        f"{linear.tokens_of(traits)} AS tokens",
-    )
+    sales = vehicles.groupBy("vin").agg(F.max(F.struct(*_SALE)).alias("sale"))
+    delay = F.datediff(utc_day("load.loaded_at"), "load.delivered_on").alias("delay_days")
+    return loads.join(sales, "vin").select("vin", "load.loaded_at", delay, "sale.*")
+
+
+def _with_tokens(sales: DataFrame) -> DataFrame:
+    traits = {name: F.col(name) for name in _SALE} | {"service": comparable("service")}
+    return sales.withColumn("tokens", linear.tokens_of(**traits))
 
 
 def train(examples: DataFrame, store: Store, cutoff: datetime) -> None:
     """Publish a model of the vins loaded before `cutoff`."""
-    earlier = examples.where(f"loaded_at < {instant_literal(cutoff)}")
+    earlier = _with_tokens(examples.where(F.col("loaded_at") < cutoff))
     estimator = LinearRegression(regParam=0.1, solver="l-bfgs", maxIter=15)
-    model = linear.fit(estimator, earlier.selectExpr("tokens", "asinh(delay_days) AS label"))
-    linear.publish_models(store, _MODEL, [model])
+    linear.publish_models(store, _MODEL, [linear.fit(estimator, earlier, F.asinh("delay_days"))])
 
 
-def score(examples: DataFrame, store: Store) -> DataFrame:
-    """Add `predicted_days` from the published model."""
+def score(sales: DataFrame, store: Store) -> DataFrame:
+    """Add `predicted_days` from the published model to examples, or to rows of `vehicles`."""
     [model] = linear.load_models(store, _MODEL, LinearRegressionModel)
-    predicted = linear.predict(model, examples)
-    return predicted.selectExpr(*examples.columns, "sinh(score) AS predicted_days")
+    predicted = linear.predict(model, _with_tokens(sales), "scaled_delay")
+    return predicted.select(*sales.columns, F.sinh("scaled_delay").alias("predicted_days"))

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions.dates import instant_literal, plus_days, read_date, utc_day
-from vinledger.functions.feed import DEALER, IS_WELL_FORMED_VIN
+from vinledger.functions.dates import plus_days, read_date, utc_day
+from vinledger.functions.feed import dealer, is_well_formed_vin
 from vinledger.functions.text import comparable
 from vinledger.learning import linear
 from vinledger.monitoring.backlog import first_reports
@@ -19,34 +20,32 @@ _MODEL = "late_confirmation_model"
 
 def report_examples(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per vin: the `tokens` of its first report, its `deadline` and whether it is `late`."""
-    days_since_delivery = f"datediff({utc_day('arrived_at')}, {read_date('delivery_date')})"
+    days_since_delivery = F.datediff(utc_day("arrived_at"), read_date(F.col("delivery_date")))
     tokens = linear.tokens_of(
-        {
-            "dealer": DEALER,
-            "type": comparable("vehicle_type"),
-            "age": f"int(2 * asinh({days_since_delivery}))",
-            "well_formed": IS_WELL_FORMED_VIN,
-        }
+        dealer=dealer(),
+        type=comparable("vehicle_type"),
+        age=(2 * F.asinh(days_since_delivery)).cast("int"),
+        well_formed=is_well_formed_vin(),
     )
+    deadline, loaded_at = plus_days("arrived_at", GRACE_DAYS), F.col("loaded_at")
     fields = ("delivery_dealer", "vehicle_type", "delivery_date")
-    return first_reports(feed_rows, deliveries, *fields).selectExpr(
+    return first_reports(feed_rows, deliveries, *fields).select(
         "vin",
         "arrived_at",
-        f"{tokens} AS tokens",
-        f"{plus_days('arrived_at', GRACE_DAYS)} AS deadline",
-        "coalesce(loaded_at > deadline, true) AS late",
+        tokens.alias("tokens"),
+        deadline.alias("deadline"),
+        (loaded_at.isNull() | (loaded_at > deadline)).alias("late"),
     )
 
 
 def train(examples: DataFrame, store: Store, cutoff: datetime) -> None:
     """Publish a model of the vins whose outcome was settled before `cutoff`."""
-    settled = examples.where(f"deadline < {instant_literal(cutoff)}")
+    settled = examples.where(F.col("deadline") < cutoff)
     estimator = LogisticRegression(regParam=0.01, maxIter=15)
-    model = linear.fit(estimator, settled.selectExpr("tokens", "int(late) AS label"))
-    linear.publish_models(store, _MODEL, [model])
+    linear.publish_models(store, _MODEL, [linear.fit(estimator, settled, F.col("late"))])
 
 
 def score(examples: DataFrame, store: Store) -> DataFrame:
     """Add `late_score`, the published model's probability that the vin will be late."""
     [model] = linear.load_models(store, _MODEL, LogisticRegressionModel)
-    return linear.predict(model, examples).withColumnRenamed("score", "late_score")
+    return linear.predict(model, examples, "late_score")

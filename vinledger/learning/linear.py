@@ -5,24 +5,26 @@ no vocabulary, so nulls and values never seen in training are handled like any o
 a model has the same small size whatever it was trained on.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.operators.frames import stack
+from vinledger.operators.frames import union_all
 from vinledger.sources.store import Store
 
 _FEATURES = 1 << 14
 
 
-def tokens_of(traits: Mapping[str, str]) -> str:
-    """An expression for the tokens 'name=value' of the given expressions."""
-    tokens = (f"concat_ws('=', '{name}', string({value}))" for name, value in traits.items())
-    return f"array({', '.join(tokens)})"
+def tokens_of(**traits: Column) -> Column:
+    """The array of tokens 'name=value'; a null value gives the name alone."""
+    return F.array(
+        [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
+    )
 
 
 def _hashed(examples: DataFrame, features: int) -> DataFrame:
@@ -30,25 +32,25 @@ def _hashed(examples: DataFrame, features: int) -> DataFrame:
     return hasher.transform(examples)
 
 
-def fit(estimator: Estimator, examples: DataFrame) -> Model:
-    """Train on `tokens` and `label`.
+def fit(estimator: Estimator, examples: DataFrame, label: Column) -> Model:
+    """Learn `label` from `tokens`.
 
     Two examples without tokens, labelled 0 and 1, act as a weak prior. They give a usable
     model also when there is nothing to learn from yet, or only one outcome.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "CAST(array() AS ARRAY<STRING>) AS tokens", "double(id) AS label"
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        F.array().alias("tokens"), F.col("id").alias("label")
     )
-    labelled = examples.selectExpr("tokens", "double(label) AS label")
-    return estimator.fit(_hashed(stack(labelled, prior), _FEATURES))
+    labelled = examples.select("tokens", label.cast("double").alias("label"))
+    return estimator.fit(_hashed(union_all(labelled, prior), _FEATURES))
 
 
-def predict(model: Model, examples: DataFrame) -> DataFrame:
-    """Add `score`: a regression's prediction, or a classifier's probability of label 1."""
+def predict(model: Model, examples: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: a regression's prediction, or a classifier's probability of 1."""
+    is_classifier = isinstance(model, LogisticRegressionModel)
+    value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
     scored = model.transform(_hashed(examples, model.numFeatures))
-    if isinstance(model, LogisticRegressionModel):
-        scored = scored.withColumn("prediction", vector_to_array(scored["probability"])[1])
-    return scored.selectExpr(*examples.columns, "prediction AS score")
+    return scored.select(*examples.columns, value.alias(name))
 
 
 def publish_models(store: Store, name: str, models: Sequence[Model]) -> None:

@@ -1,93 +1,72 @@
-"""Learn which registrations are the same buyer, without any labelled pairs.
-
-This is the record linkage model of Fellegi and Sunter (1969). Two registrations are
-compared trait by trait, which gives a pattern of agreement levels. How often strangers
-reach each level is counted on random pairs; how often one buyer's registrations do is
-learned by expectation maximisation. Spark counts the pairs of each pattern, and as there
-are at most a few thousand patterns, the learning itself is small.
-"""
-
-import math
-from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
-
-from vinledger.functions.buyers import PLACEHOLDER_NAME
-from vinledger.functions.contacts import email_key, plain_capitals
-from vinledger.functions.text import digits, literal, without
-from vinledger.matching.buyers import similar_names
-from vinledger.operators.frames import named, stack
-from vinledger.operators.joins import balanced_join
-from vinledger.sources.scratch import materialize
+"""Choose the pairs of registrations that may be one buyer, and compare them trait by trait."""
 
-# A contact with more registrations than this is a placeholder or a dealer's, and no evidence.
-MAX_HOLDERS = 20
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-UNKNOWN, DIFFERENT, CLOSE, EQUAL = LEVELS = range(4)
+from vinledger.functions.buyers import LANDLINE_DIGITS
+from vinledger.functions.contacts import PLACEHOLDER_LETTERS, email_key, name_letters
+from vinledger.functions.text import digits, or_null
+from vinledger.learning.match_model import CLOSE, DIFFERENT, EQUAL, UNKNOWN
+from vinledger.matching.buyers import MAX_HOLDERS, is_telling_name, similar_names
+from vinledger.operators.frames import union_all
+from vinledger.operators.joins import balanced_join
+from vinledger.sources.scratch import materialize
 
-Pattern = tuple[int, ...]
+_TRAITS = ("given", "family", "doc_number", "doc_type", "address", "numbers", "city_code")
 
 
-def _level(trait: str, close: str = "false", equal: str | None = None) -> str:
-    return f"""
-        CASE WHEN a.{trait} IS NULL OR b.{trait} IS NULL THEN {UNKNOWN}
-             WHEN {equal or f"a.{trait} = b.{trait}"} THEN {EQUAL}
-             WHEN {close} THEN {CLOSE}
-             ELSE {DIFFERENT} END"""
+def _without_placeholders(typed: DataFrame) -> DataFrame:
+    """The buyers with null in place of those `contacts` that too many others have too."""
+    held = typed.select("buyer_id", F.explode(F.array_distinct("contacts")).alias("contact"))
+    common = held.dropna().groupBy("contact").count().where(F.col("count") > MAX_HOLDERS)
+    # At most three for each buyer.
+    placeholders = (
+        balanced_join(held, common, "contact")
+        .groupBy("buyer_id")
+        .agg(F.collect_list("contact").alias("placeholders"))
+    )
 
+    def unless_placeholder(contact: Column) -> Column:
+        return F.when(F.array_contains("placeholders", contact), None).otherwise(contact)
 
-_COMPARISONS = {
-    "given": _level("given", close="levenshtein(a.given, b.given, 1) >= 0"),
-    "family": _level("family", close="levenshtein(a.family, b.family, 1) >= 0"),
-    "document": _level(
-        "doc_number",
-        equal="a.doc_number = b.doc_number AND a.doc_type = b.doc_type",
-        close="levenshtein(a.doc_number, b.doc_number, 1) >= 0",
-    ),
-    "address": _level("address"),
-    "numbers": _level("numbers", equal="arrays_overlap(a.numbers, b.numbers)"),
-    "city": _level("city_code"),
-}
-_TRAITS = "struct(buyer_id, given, family, doc_number, doc_type, address, numbers, city_code)"
+    marked = typed.join(placeholders, "buyer_id", "left")
+    return marked.withColumn("contacts", F.transform("contacts", unless_placeholder))
 
 
 def comparable_traits(buyers: DataFrame) -> DataFrame:
     """Add the forms in which registrations are compared; placeholders become null."""
 
-    def letters(name: str) -> str:
-        plain = without(plain_capitals(name), "[^A-Z]+")
-        return f"nullif(nullif({plain}, ''), {literal(PLACEHOLDER_NAME.replace(' ', ''))})"
+    def letters(name: str) -> Column:
+        return F.nullif(or_null(name_letters(F.col(name))), F.lit(PLACEHOLDER_LETTERS))
 
-    def number(entry: str) -> str:
-        return f"IF(length({digits(entry)}) >= 7, {digits(entry)}, NULL)"
+    def number(entry: str) -> Column:
+        return F.when(F.length(digits(entry)) >= LANDLINE_DIGITS, digits(entry))
 
-    typed = buyers.selectExpr(
-        "*",
-        f"{letters('first_name')} AS given",
-        f"{letters('surname')} AS family",
-        f"array({email_key('email')}, {number('phone')}, {number('mobile')}) AS contacts",
+    typed = buyers.withColumn("contacts", F.array(email_key(), number("phone"), number("mobile")))
+    return _without_placeholders(typed).select(
+        *buyers.columns,
+        letters("first_name").alias("given"),
+        letters("surname").alias("family"),
+        F.col("contacts")[0].alias("address"),
+        F.nullif(F.array_compact(F.slice("contacts", 2, 2)), F.array()).alias("numbers"),
     )
-    held = typed.selectExpr("buyer_id", "explode(array_distinct(contacts)) AS contact").dropna()
-    common = held.groupBy("contact").count().where(f"count > {MAX_HOLDERS}")
-    # At most three for each buyer.
-    placeholders = (
-        balanced_join(held, common, "contact")
-        .groupBy("buyer_id")
-        .agg(expr("collect_list(contact) AS common"))
-    )
-    own = "transform(contacts, contact -> IF(array_contains(common, contact), NULL, contact))"
-    return (
-        typed.join(placeholders, "buyer_id", "left")
-        .selectExpr("* EXCEPT (contacts, common)", f"{own} AS own")
-        .selectExpr(
-            "* EXCEPT (own)",
-            "own[0] AS address",
-            "nullif(array_compact(slice(own, 2, 2)), array()) AS numbers",
-        )
+
+
+def _holders(traits: DataFrame) -> DataFrame:
+    """Each buyer's name (`text`) with each `shared` identifier and that one's `first_holder`."""
+    others = F.array(F.concat(F.lit("#"), "doc_number"), "address")
+    identifiers = F.concat(others, F.ifnull("numbers", F.array()))
+    held = traits.select(
+        "buyer_id",
+        F.concat_ws("", "given", "family").alias("text"),
+        F.explode(identifiers).alias("shared"),
+    ).dropna()
+    firsts = (
+        held.groupBy("shared")
+        .agg(F.min("buyer_id").alias("first_holder"), F.max("buyer_id").alias("last_holder"))
+        .where(F.col("first_holder") < F.col("last_holder"))
     )
+    return balanced_join(held, firsts, "shared")
 
 
 def candidate_pairs(traits: DataFrame) -> DataFrame:
@@ -97,112 +76,56 @@ def candidate_pairs(traits: DataFrame) -> DataFrame:
     with each other wherever names are within two edits and with the identifier's first
     holder. So their number stays in proportion even if a third of all share a document.
     """
-    held = traits.selectExpr(
-        "buyer_id",
-        "concat_ws('', given, family) AS text",
-        "explode(concat(array('#' || doc_number, address), coalesce(numbers, array()))) AS shared",
-    ).dropna()
-    firsts = (
-        held.groupBy("shared")
-        .agg(expr("min(buyer_id) AS first_holder"), expr("max(buyer_id) AS last_holder"))
-        .where("first_holder < last_holder")
-    )
-    holders = materialize(balanced_join(held, firsts, "shared"))
-    names = holders.groupBy("shared", "text", "first_holder").agg(expr("min(buyer_id) AS a"))
-    others = names.selectExpr("shared", "text AS other_text", "a AS b")
+    a, b = F.col("a"), F.col("b")
+    holders = materialize(_holders(traits))
+    names = holders.groupBy("shared", "text", "first_holder").agg(F.min("buyer_id").alias("a"))
+    namesakes = balanced_join(holders, names, ["shared", "text"])
+
     # The first holder is compared with every name anyway.
-    similar = similar_names(names.where("a <> first_holder AND length(text) >= 8"), ["shared"])
-    pairs = stack(
-        balanced_join(holders, names, ["shared", "text"]).selectExpr("a", "buyer_id AS b"),
-        names.selectExpr("first_holder AS a", "a AS b"),
-        balanced_join(
-            balanced_join(similar, names, ["shared", "text"]), others, ["shared", "other_text"]
-        ).selectExpr("a", "b"),
+    later = names.where((a != F.col("first_holder")) & is_telling_name(F.col("text")))
+    others = later.select("shared", "text", a).toDF("shared", "other_text", "b")
+    half_named = balanced_join(similar_names(later, ["shared"]), later, ["shared", "text"])
+    pairs = union_all(
+        namesakes.select(a, "buyer_id").toDF("a", "b"),
+        names.select("first_holder", a).toDF("a", "b"),
+        balanced_join(half_named, others, ["shared", "other_text"]).select(a, b),
     )
-    return pairs.where("a < b").distinct()
+    return pairs.where(a < b).distinct()
 
 
 def random_pairs(traits: DataFrame, registrations: int) -> DataFrame:
     """Pairs of strangers: the lowest and highest id in each of many hash buckets."""
-    buckets = traits.groupBy(expr(f"pmod(xxhash64(buyer_id), {registrations // 2 + 1})"))
-    pairs = buckets.agg(expr("min(buyer_id) AS a"), expr("max(buyer_id) AS b"))
-    return pairs.where("a < b").selectExpr("a", "b")
+    buckets = traits.groupBy(F.pmod(F.xxhash64("buyer_id"), F.lit(registrations // 2 + 1)))
+    pairs = buckets.agg(F.min("buyer_id").alias("a"), F.max("buyer_id").alias("b"))
+    return pairs.where(F.col("a") < F.col("b")).select("a", "b")
+
+
+def _agreement(one: Column, other: Column) -> dict[str, Column]:
+    """The level at which two structs of traits agree in each respect."""
+
+    def level(trait: str, typos: bool = False, equal: Column | None = None) -> Column:
+        left, right = one[trait], other[trait]
+        result = F.when(left.isNull() | right.isNull(), UNKNOWN)
+        result = result.when(left == right if equal is None else equal, EQUAL)
+        if typos:
+            result = result.when(F.levenshtein(left, right, 1) >= 0, CLOSE)
+        return result.otherwise(DIFFERENT)
+
+    same_number, same_type = (one[part] == other[part] for part in ("doc_number", "doc_type"))
+    return {
+        "given": level("given", typos=True),
+        "family": level("family", typos=True),
+        "document": level("doc_number", typos=True, equal=same_number & same_type),
+        "address": level("address"),
+        "numbers": level("numbers", equal=F.arrays_overlap(one["numbers"], other["numbers"])),
+        "city": level("city_code"),
+    }
 
 
 def compare(pairs: DataFrame, traits: DataFrame) -> DataFrame:
-    """Add to each pair its level of agreement in every trait."""
-    sides = pairs.selectExpr("* EXCEPT (a, b)", "a AS a_id", "b AS b_id")
-    for side in "ab":
-        described = traits.selectExpr(f"buyer_id AS {side}_id", f"{_TRAITS} AS {side}")
-        sides = balanced_join(sides, described, f"{side}_id")
-    compared = sides.selectExpr("* EXCEPT (a, b)", *named(_COMPARISONS))
-    return compared.withColumnsRenamed({"a_id": "a", "b_id": "b"})
-
-
-def count_patterns(compared: DataFrame) -> dict[Pattern, int]:
-    """The number of pairs with each pattern of levels."""
-    rows = compared.groupBy(*_COMPARISONS).count().collect()
-    return {tuple(pattern): pairs for *pattern, pairs in rows}
-
-
-@dataclass(frozen=True)
-class MatchModel:
-    """The log odds that two registrations are one buyer: `prior` plus one weight per trait."""
-
-    prior: float
-    weights: Mapping[str, list[float]]
-
-    def probability(self, pattern: Pattern) -> float:
-        evidence = (levels[level] for levels, level in zip(self.weights.values(), pattern))
-        return 1 / (1 + math.exp(-self.prior - sum(evidence)))
-
-    def is_match(self) -> str:
-        """A condition on compared pairs: more likely one buyer than two."""
-        evidence = (
-            f"array({', '.join(f'{weight!r}D' for weight in levels)})[{trait}]"
-            for trait, levels in self.weights.items()
-        )
-        return f"{self.prior!r}D + {' + '.join(evidence)} > 0"
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """The weights by trait and level, and the prior under the trait 'prior'."""
-        rows = [f"('prior', NULL, {self.prior!r}D)"] + [
-            f"('{trait}', {level}, {weight!r}D)"
-            for trait, levels in self.weights.items()
-            for level, weight in enumerate(levels)
-        ]
-        return spark.sql(f"VALUES {', '.join(rows)} AS model (trait, level, weight)")
-
-
-def _level_shares(patterns: Mapping[Pattern, float], trait: int) -> dict[int, float]:
-    """How the pairs that have the trait spread over its levels, never quite zero."""
-    pairs = Counter({level: 0.5 for level in LEVELS if level != UNKNOWN})
-    for pattern, count in patterns.items():
-        if pattern[trait] != UNKNOWN:
-            pairs[pattern[trait]] += count
-    return {level: count / pairs.total() for level, count in pairs.items()}
-
-
-def learn_model(
-    candidates: Mapping[Pattern, int],
-    strangers: Mapping[Pattern, int],
-    registrations: int,
-    iterations: int = 30,
-) -> MatchModel:
-    """Fit the model to the candidates' patterns; all other pairs are taken for strangers."""
-    all_pairs = registrations * (registrations - 1) / 2
-    by_chance = [_level_shares(strangers, index) for index in range(len(_COMPARISONS))]
-    matches = {pattern: count for pattern, count in candidates.items() if pattern.count(EQUAL) >= 3}
-    for _ in range(iterations):
-        weights = {}
-        for index, trait in enumerate(_COMPARISONS):
-            shares = _level_shares(matches, index)
-            weights[trait] = [
-                math.log(shares[level] / by_chance[index][level]) if level in shares else 0.0
-                for level in LEVELS
-            ]
-        model = MatchModel(math.log((sum(matches.values()) + 0.5) / (all_pairs + 1)), weights)
-        matches = {
-            pattern: count * model.probability(pattern) for pattern, count in candidates.items()
-        }
-    return model
+    """Add to each pair its level of agreement in each of `match_model.RESPECTS`."""
+    for side in ("a", "b"):
+        described = traits.select("buyer_id", F.struct(*_TRAITS)).toDF(side, f"{side}_traits")
+        pairs = balanced_join(pairs, described, side)
+    levels = _agreement(F.col("a_traits"), F.col("b_traits"))
+    return pairs.withColumns(levels).drop("a_traits", "b_traits")

@@ -1,30 +1,75 @@
 """Merge each buyer's registrations into one best survey record."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions import buyers as buyer_rules
+from vinledger.functions import buyers as rules
+from vinledger.functions.columns import named, one_row_each
 from vinledger.learning import linkage
+from vinledger.learning.match_model import count_patterns, learn_model
 from vinledger.matching.buyers import cluster_buyers
-from vinledger.operators.frames import stack
+from vinledger.operators.frames import union_all
 from vinledger.sources.scratch import materialize, materialize_and_count
 from vinledger.sources.store import Store
 
-
-def _number_of_length(length: int) -> str:
-    return f"get(filter(numbers, number -> length(number) = {length}), 0)"
-
-
-# The parts of a record, each one or two values that are only ever taken together.
+# The parts of a record; the fields of one part are only ever taken together.
 _PARTS = {
-    "document": ("doc_number", "IF(doc_number IS NULL, NULL, doc_type)"),
+    "document": ("doc_number", "doc_type"),
     "name": ("first_name", "surname"),
-    "email": ("address", "NULL"),
-    "mobile": (_number_of_length(10), "NULL"),
-    "landline": (_number_of_length(7), "NULL"),
-    "city": ("city_code", "NULL"),
-    "kind": ("IF(person_type IN (1, 2), string(person_type), NULL)", "NULL"),
+    "email": ("email",),
+    "mobile": ("mobile",),
+    "landline": ("landline",),
+    "city": ("city_code",),
+    "kind": ("person_type",),
 }
+_FIELDS = (*(field for fields in _PARTS.values() for field in fields), "consent")
+_CLUSTER = ("cluster_id", "cluster_size")
+
+
+def _usable_values() -> dict[str, Column]:
+    """The fields that differ from the registration's: misplaced or meaningless values."""
+
+    def number_of_length(length: int) -> Column:
+        return F.get(F.filter("numbers", lambda number: F.length(number) == length), 0)
+
+    def one_of(field: str, *codes: int) -> Column:
+        return F.when(F.col(field).isin(*codes), F.col(field))
+
+    return {
+        "doc_type": F.when(F.col("doc_number").isNotNull(), F.col("doc_type")),
+        "email": F.col("address"),
+        "mobile": number_of_length(rules.MOBILE_DIGITS),
+        "landline": number_of_length(rules.LANDLINE_DIGITS),
+        "person_type": one_of("person_type", rules.NATURAL_PERSON, rules.LEGAL_PERSON),
+        "consent": one_of("consent", rules.REFUSES_CONTACT, rules.ALLOWS_CONTACT),
+    }
+
+
+def _vote(registrations: DataFrame) -> DataFrame:
+    """One row per cluster, with each part's most frequent, then fullest, then newest value."""
+
+    def ballot(part: str) -> dict[str, object]:
+        fields = _PARTS[part]
+        return {
+            "part": part,
+            "valid": F.col("given" if part == "name" else fields[0]).isNotNull(),
+            "complete": F.col(fields[-1]).isNotNull(),
+            **{field: F.col(field) for field in fields},
+        }
+
+    def winner(part: str) -> Column:
+        ranked = F.struct("votes", "complete", "newest", *_PARTS[part])
+        return F.max(F.when(F.col("part") == part, ranked))
+
+    consent = F.min("consent").alias("consent")
+    winners = {field: winner(part)[field] for part, fields in _PARTS.items() for field in fields}
+    return (
+        registrations.select(*_CLUSTER, "buyer_id", "consent", one_row_each(*map(ballot, _PARTS)))
+        .groupBy(*_CLUSTER, "part", "complete", *winners)
+        .agg(F.count_if("valid").alias("votes"), F.max("buyer_id").alias("newest"), consent)
+        .groupBy(*_CLUSTER)
+        .agg(*named(winners), consent)
+    )
 
 
 def best_records(clustered: DataFrame) -> DataFrame:
@@ -33,45 +78,14 @@ def best_records(clustered: DataFrame) -> DataFrame:
     Each part takes the value that most registrations give, then that of the highest id;
     a real first name beats a placeholder. One refusal of contact outweighs any consent.
     """
-    parts = ", ".join(f"'{part}', {first}, {second}" for part, (first, second) in _PARTS.items())
-    votes = (
-        clustered.selectExpr(
-            "cluster_id",
-            "cluster_size",
-            "buyer_id",
-            "given",
-            "IF(consent IN (0, 1), consent, NULL) AS consent",
-            f"stack({len(_PARTS)}, {parts}) AS (part, value, second)",
-        )
-        .groupBy("cluster_id", "cluster_size", "part", "value", "second")
-        .agg(
-            expr("count(IF(part = 'name', given, value)) AS votes"),
-            expr("max(buyer_id) AS latest"),
-            expr("min(consent) AS consent"),
-        )
-    )
-    ranked = "struct(votes, second IS NOT NULL AS complete, latest, value, second)"
-    winners = votes.groupBy("cluster_id", "cluster_size").agg(
-        expr("min(consent) AS consent"),
-        *(expr(f"max(IF(part = '{part}', {ranked}, NULL)) AS {part}") for part in _PARTS),
-    )
-    records = winners.selectExpr(
-        "cluster_id AS buyer_id",
-        "cluster_size AS registrations",
-        "document.value AS doc_number",
-        "document.second AS doc_type",
-        "name.value AS first_name",
-        "name.second AS surname",
-        "email.value AS email",
-        "mobile.value AS mobile",
-        "landline.value AS landline",
-        "city.value AS city_code",
-        "int(kind.value) AS person_type",
-        "consent",
-    )
-    labels = buyer_rules.classification()
-    return records.selectExpr(
-        "*", *(f"{labels[name]} AS {name}" for name in ("client_type", "consent_text"))
+    usable = clustered.withColumns(_usable_values())
+    is_alone = F.col("cluster_size") == 1
+    return union_all(usable.where(is_alone), _vote(usable.where(~is_alone))).select(
+        F.col("cluster_id").alias("buyer_id"),
+        F.col("cluster_size").alias("registrations"),
+        *_FIELDS,
+        rules.client_type().alias("client_type"),
+        rules.consent_text().alias("consent_text"),
     )
 
 
@@ -82,22 +96,19 @@ def merge_buyers(buyers: DataFrame, store: Store) -> DataFrame:
     registration to its record, and with the weights in `buyer_match_model`.
     """
     traits, registrations = materialize_and_count(linkage.comparable_traits(buyers))
-    pairs = stack(
-        linkage.candidate_pairs(traits).selectExpr("*", "true AS candidate"),
-        linkage.random_pairs(traits, registrations).selectExpr("*", "false AS candidate"),
+    pairs = union_all(
+        linkage.candidate_pairs(traits).withColumn("candidate", F.lit(True)),
+        linkage.random_pairs(traits, registrations).withColumn("candidate", F.lit(False)),
     )
     compared = materialize(linkage.compare(pairs, traits))
-    candidates, strangers = compared.where("candidate"), compared.where("NOT candidate")
-    model = linkage.learn_model(
-        linkage.count_patterns(candidates), linkage.count_patterns(strangers), registrations
-    )
-    links = candidates.where(model.is_match())
-    clusters = materialize(cluster_buyers(traits.selectExpr("buyer_id"), links))
-    records = best_records(traits.join(clusters, "buyer_id"))
+    candidates, strangers = compared.where("candidate"), compared.where(~F.col("candidate"))
+    model = learn_model(count_patterns(candidates), count_patterns(strangers), registrations)
+    clustered = materialize(cluster_buyers(traits, candidates.where(model.is_match())))
+    records = best_records(clustered)
     commit = store.replace_all(
         "merged_buyers",
         merged_buyers=records,
-        buyer_clusters=clusters,
+        buyer_clusters=clustered.select("buyer_id", *_CLUSTER),
         buyer_match_model=model.as_table(store.spark),
     )
     return store.read("merged_buyers", records.schema, commit)

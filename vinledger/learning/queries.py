@@ -1,28 +1,31 @@
-"""Queries that train a model on the tables in `data_dir` and apply it.
+"""Queries that train a model and apply it. `vinledger.catalog` explains their common arguments.
 
-Those that take `out_dir` publish the model there, or in a scratch folder if none is
-given. Predictions over time are made for the month of the run date, by a model that
-knows only what came before that month.
+Predictions over time are made for the month of the run date, by a model that knows only
+what came before that month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow, instant_literal
+from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.learning import companies, delays, lateness, segments
 from vinledger.learning.merged_buyers import merge_buyers
 from vinledger.sources.scratch import materialize
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 
 
 def learn_company_buyers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Score how likely each buyer is a company, from its names alone."""
+    """Score how likely each buyer is a company, from its names alone.
+
+    One row per buyer, with its registered kind and a score from a model that never saw its
+    name. The published models score new names by `companies.score`.
+    """
     store = Store(spark, out_dir)
-    names = Tables.in_folder(spark, data_dir).buyers.selectExpr(
-        "buyer_id", f"{companies.IS_COMPANY} AS is_company", "first_name", "surname"
-    )
+    label = companies.is_registered_company().alias("is_company")
+    names = open_tables(spark, source).buyers.select("buyer_id", label, "first_name", "surname")
     examples = materialize(companies.name_examples(names))
     companies.train(examples, store)
     return companies.score(examples, store)
@@ -30,41 +33,49 @@ def learn_company_buyers(
 
 def learn_late_confirmation(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Predict which of the month's new vins will still be unconfirmed after a week."""
-    tables, store = Tables.in_folder(spark, data_dir), Store(spark, out_dir)
+    """Score the month's new vins by their risk of going unconfirmed for a week.
+
+    One row per vin; `was_late` is the outcome, where it is known by the run date.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
     examples = materialize(lateness.report_examples(tables.feed_rows, tables.deliveries))
     lateness.train(examples, store, window.month_start)
-    recent = examples.where(f"arrived_at >= {instant_literal(window.month_start)}")
-    is_settled = f"deadline < {instant_literal(window.day_end)}"
-    return lateness.score(recent, store).selectExpr(
-        "vin", "late_score", f"IF({is_settled}, late, NULL) AS was_late"
-    )
+    recent = examples.where(F.col("arrived_at") >= window.month_start)
+    was_late = F.when(F.col("deadline") < window.day_end, F.col("late"))
+    return lateness.score(recent, store).select("vin", "late_score", was_late.alias("was_late"))
 
 
 def learn_load_delay(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Predict how many days each of the month's confirmations took to be loaded."""
-    tables, store = Tables.in_folder(spark, data_dir), Store(spark, out_dir)
+    """Predict from the sale how many days after delivery a confirmation will be loaded.
+
+    One row per vin first confirmed in the month, with the true and the predicted delay.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
     examples = materialize(delays.load_examples(tables.deliveries, tables.vehicles))
     delays.train(examples, store, window.month_start)
-    recent = examples.where(f"loaded_at >= {instant_literal(window.month_start)}")
-    return delays.score(recent, store).selectExpr("vin", "delay_days", "predicted_days")
+    recent = examples.where(F.col("loaded_at") >= window.month_start)
+    return delays.score(recent, store).select("vin", "delay_days", "predicted_days")
 
 
-def learn_dealer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group dealers into four segments by their reporting habits."""
-    tables = Tables.in_folder(spark, data_dir)
+def learn_dealer_segments(spark: SparkSession, source: Source) -> DataFrame:
+    """Sort dealers into four segments by their unconfirmed, refusing and phoneless rows."""
+    tables = open_tables(spark, source)
     return segments.segment_dealers(segments.dealer_habits(tables.feed_rows, tables.deliveries))
 
 
-def learn_buyer_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn which registrations are the same buyer, and merge each group into one record."""
-    return merge_buyers(Tables.in_folder(spark, data_dir).buyers, Store(spark, out_dir))
+def learn_buyer_match(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Merge the registrations that a learned model takes for one buyer into a single record.
+
+    One row per buyer, under the smallest of their ids, with the best of their names,
+    documents and contacts.
+    """
+    return merge_buyers(open_tables(spark, source).buyers, Store(spark, out_dir))

@@ -3,17 +3,14 @@
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from vinledger.feed.confirmations import mark_delivered
-from vinledger.functions.feed import DEALER
+from vinledger.functions.feed import dealer
+from vinledger.functions.text import or_empty
 from vinledger.sources.scratch import materialize
 
-_HABITS = {
-    "unconfirmed_share": "NOT delivered",
-    "no_survey_share": "survey_ok = 'N'",
-    "no_phone_share": "coalesce(phone1, '') = ''",
-}
+_SHARES = ("unconfirmed_share", "no_survey_share", "no_phone_share")
 _ATTEMPTS = 10
 # A grouping that leaves more of the spread unexplained is taken for a poor local optimum.
 _MAX_UNEXPLAINED = 0.6
@@ -21,12 +18,19 @@ _MAX_UNEXPLAINED = 0.6
 
 def dealer_habits(feed_rows: DataFrame, deliveries: DataFrame, min_rows: int = 5) -> DataFrame:
     """For each dealer with enough rows: its shares of unconfirmed, refusing and phoneless rows."""
-    rows = feed_rows.selectExpr(f"{DEALER} AS dealer", "vin", "survey_ok", "phone1")
-    shares = (expr(f"count_if({habit}) / count(*) AS {name}") for name, habit in _HABITS.items())
-    dealers = (
-        mark_delivered(rows, deliveries).groupBy("dealer").agg(*shares, expr("count(*) AS sent"))
+    rows = F.count("*")
+    return (
+        mark_delivered(feed_rows.withColumn("dealer", dealer()), deliveries)
+        .groupBy("dealer")
+        .agg(
+            rows.alias("rows"),
+            (F.count_if(~F.col("delivered")) / rows).alias("unconfirmed_share"),
+            (F.count_if(F.col("survey_ok") == "N") / rows).alias("no_survey_share"),
+            (F.count_if(or_empty("phone1") == "") / rows).alias("no_phone_share"),
+        )
+        .where((F.col("dealer") != "") & (F.col("rows") >= min_rows))
+        .drop("rows")
     )
-    return dealers.where(f"dealer <> '' AND sent >= {min_rows}").drop("sent")
 
 
 def segment_dealers(habits: DataFrame, segments: int = 4) -> DataFrame:
@@ -35,16 +39,12 @@ def segment_dealers(habits: DataFrame, segments: int = 4) -> DataFrame:
     It is started anew while a segment stays empty or the segments explain too little;
     failing that, the best attempt is taken.
     """
-    point = f"array({', '.join(_HABITS)})"
-    points = materialize(habits.orderBy("dealer")).withColumn(
-        "features", array_to_vector(expr(point))
-    )
-    variance = " + ".join(f"var_pop({name})" for name in _HABITS)
-    different, spread = points.selectExpr(
-        f"count(DISTINCT {point})", f"count(*) * ({variance})"
-    ).first()
+    point = F.array(*_SHARES)
+    points = materialize(habits.orderBy("dealer")).withColumn("features", array_to_vector(point))
+    variance = sum(F.var_pop(share) for share in _SHARES)
+    different, spread = points.agg(F.count_distinct(point), F.count("*") * variance).first()
     if different < 2:
-        return points.selectExpr(*habits.columns, "0 AS segment")
+        return points.select(*habits.columns, F.lit(0).alias("segment"))
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         used = sum(size > 0 for size in model.summary.clusterSizes)
@@ -57,4 +57,4 @@ def segment_dealers(habits: DataFrame, segments: int = 4) -> DataFrame:
         if shortcomings(attempts[-1]) <= (0, _MAX_UNEXPLAINED):
             break
     assigned = min(attempts, key=shortcomings).transform(points)
-    return assigned.selectExpr(*habits.columns, "prediction AS segment")
+    return assigned.select(*habits.columns, F.col("prediction").alias("segment"))

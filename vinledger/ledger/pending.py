@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.functions.dates import ReleaseWindow, date_literal
-from vinledger.functions.feed import IS_NON_PRIVATE, IS_OPEN, IS_PENDING
+from vinledger.functions.columns import one_row_each, sum_where
+from vinledger.functions.dates import ReleaseWindow
+from vinledger.functions.feed import is_open, is_pending, is_private
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import FEED_FIELDS
 
@@ -21,53 +22,52 @@ WINDOW_LENGTHS = (0, 7, 15, 30, 60, 90, 180, 365)
 
 def _rows_per_vin(ledger: DataFrame) -> DataFrame:
     return (
-        ledger.where("vin IS NOT NULL")
+        ledger.where(F.col("vin").isNotNull())
         .groupBy("vin")
         .agg(
-            expr(f"sum(IF({IS_PENDING}, copies, 0)) AS pending_rows"),
-            expr(f"sum(IF({IS_OPEN}, copies, 0)) AS open_rows"),
-            expr(f"sum(IF({IS_PENDING} AND {IS_NON_PRIVATE}, copies, 0)) AS non_private_rows"),
+            sum_where(is_pending(), "copies").alias("pending_rows"),
+            sum_where(is_open(), "copies").alias("open_rows"),
+            sum_where(is_pending() & ~is_private(), "copies").alias("non_private_rows"),
         )
     )
 
 
 def _confirmations_per_vin(deliveries: DataFrame, window: ReleaseWindow) -> DataFrame:
-    so_far = f"IF(delivered_on <= {date_literal(window.run_date)}, delivered_on, NULL)"
+    day = F.col("delivered_on")
     return deliveries.groupBy("vin").agg(
-        expr(f"count_if({window.holds('delivered_on')}) > 0 AS due"),
-        expr("max(delivered_on) AS last_delivered_on"),
-        expr(f"max({so_far}) AS last_so_far"),
+        (F.count_if(window.holds("delivered_on")) > 0).alias("due"),
+        F.max(day).alias("last_delivered_on"),
+        F.max(F.when(day <= window.run_date, day)).alias("last_so_far"),
     )
 
 
 def releasable_rows(ledger: DataFrame, deliveries: DataFrame, window: ReleaseWindow) -> DataFrame:
     """Each distinct open row with each date in the window, and the pairs behind it as `copies`."""
-    rows = ledger.where(IS_OPEN).groupBy(*FEED_FIELDS).agg(expr("sum(copies) AS copies"))
+    rows = ledger.where(is_open()).groupBy(*FEED_FIELDS).agg(F.sum("copies").alias("copies"))
     due = deliveries.where(window.holds("delivered_on")).groupBy("vin", "delivered_on").count()
-    return balanced_join(rows, due, "vin").selectExpr(
-        *FEED_FIELDS, "delivered_on", "copies * count AS copies"
-    )
+    pairs = (F.col("copies") * F.col("count")).alias("copies")
+    return balanced_join(rows, due, "vin").select(*FEED_FIELDS, "delivered_on", pairs)
 
 
 def request_outcomes(
     resend_list: DataFrame, ledger: DataFrame, deliveries: DataFrame, window: ReleaseWindow
 ) -> DataFrame:
     """For each vin whose resend is requested: whether the ledger can serve it, or why not."""
-    requests = resend_list.where("vin IS NOT NULL").groupBy("vin").count()
-    known = requests.join(_rows_per_vin(ledger), "vin", "left").join(
-        _confirmations_per_vin(deliveries.where(window.holds("delivered_on")), window),
-        "vin",
-        "left",
+    requests = resend_list.select("vin").dropna().groupBy("vin").agg(F.count("*").alias("requests"))
+    due = _confirmations_per_vin(deliveries.where(window.holds("delivered_on")), window)
+    pending_rows, open_rows = F.col("pending_rows"), F.col("open_rows")
+    outcome = (
+        F.when(pending_rows.isNull(), "not_parked")
+        .when(pending_rows == 0, "already_released")
+        .when(open_rows == 0, "not_private")
+        .when(F.col("due"), "released_now")
+        .otherwise("resent")
     )
-    return known.selectExpr(
-        "vin",
-        "count AS requests",
-        """CASE WHEN pending_rows IS NULL THEN 'not_parked'
-                WHEN pending_rows = 0 THEN 'already_released'
-                WHEN open_rows = 0 THEN 'not_private'
-                WHEN due THEN 'released_now'
-                ELSE 'resent' END AS outcome""",
-        "IF(outcome = 'resent', open_rows, 0) AS resent_rows",
+    resent_rows = F.when(outcome == "resent", open_rows).otherwise(0)
+    return (
+        requests.join(_rows_per_vin(ledger), "vin", "left")
+        .join(due, "vin", "left")
+        .select("vin", "requests", outcome.alias("outcome"), resent_rows.alias("resent_rows"))
     )
 
 
@@ -75,27 +75,31 @@ def delivered_non_private(
     ledger: DataFrame, deliveries: DataFrame, window: ReleaseWindow
 ) -> DataFrame:
     """The confirmed vins whose non-private rows stay pending, with the number of those rows."""
-    waiting = _rows_per_vin(ledger.where(IS_PENDING)).where("non_private_rows > 0")
+    non_private_rows = F.col("non_private_rows")
+    is_released = F.col("due") & (F.col("open_rows") > 0)
     return (
-        waiting.join(_confirmations_per_vin(deliveries, window), "vin")
-        .where("NOT (due AND open_rows > 0)")
-        .selectExpr("vin", "non_private_rows AS pending_rows")
+        _rows_per_vin(ledger.where(is_pending()))
+        .join(_confirmations_per_vin(deliveries, window), "vin")
+        .where((non_private_rows > 0) & ~is_released)
+        .select("vin", non_private_rows.alias("pending_rows"))
     )
 
 
 def pending_causes(ledger: DataFrame, deliveries: DataFrame, window: ReleaseWindow) -> DataFrame:
     """Why each vin still waits. Without a new confirmation only 'releasable' and 'future' leave."""
-    waiting = _rows_per_vin(ledger.where(IS_PENDING))
-    return waiting.join(_confirmations_per_vin(deliveries, window), "vin", "left").selectExpr(
-        "vin",
-        "pending_rows",
-        f"""CASE WHEN due IS NULL THEN 'undelivered'
-                 WHEN open_rows = 0 THEN 'not_private'
-                 WHEN due THEN 'releasable'
-                 WHEN last_delivered_on > {date_literal(window.run_date)} THEN 'future'
-                 WHEN last_delivered_on IS NOT NULL THEN 'missed_window'
-                 ELSE 'undated' END AS cause""",
-        "last_delivered_on",
+    due, last_delivered_on = F.col("due"), F.col("last_delivered_on")
+    cause = (
+        F.when(due.isNull(), "undelivered")
+        .when(F.col("open_rows") == 0, "not_private")
+        .when(due, "releasable")
+        .when(last_delivered_on > window.run_date, "future")
+        .when(last_delivered_on.isNotNull(), "missed_window")
+        .otherwise("undated")
+    )
+    return (
+        _rows_per_vin(ledger.where(is_pending()))
+        .join(_confirmations_per_vin(deliveries, window), "vin", "left")
+        .select("vin", "pending_rows", cause.alias("cause"), last_delivered_on)
     )
 
 
@@ -107,16 +111,15 @@ def compare_windows(
 ) -> DataFrame:
     """For each window length: what it would release, and the vins confirmed too early for it."""
 
-    def outcome(window: ReleaseWindow) -> str:
-        released = window.holds("last_so_far")
-        stranded = f"last_delivered_on < {date_literal(window.first_day)}"
-        rows = f"coalesce(sum(IF({released}, open_rows, 0)), 0)"
-        return f"{window.days}, count_if({released}), {rows}, count_if({stranded})"
+    def outcome(window: ReleaseWindow) -> dict[str, object]:
+        is_released = window.holds("last_so_far")
+        return {
+            "window_days": window.days,
+            "released_vins": F.count_if(is_released),
+            "released_rows": sum_where(is_released, "open_rows"),
+            "stranded_vins": F.count_if(F.col("last_delivered_on") < window.first_day),
+        }
 
     confirmations = _confirmations_per_vin(deliveries, ReleaseWindow(run_date))
-    vins = _rows_per_vin(ledger.where(IS_OPEN)).join(confirmations, "vin")
-    outcomes = ", ".join(outcome(ReleaseWindow(run_date, days)) for days in lengths)
-    return vins.selectExpr(
-        f"stack({len(lengths)}, {outcomes})"
-        " AS (window_days, released_vins, released_rows, stranded_vins)"
-    )
+    vins = _rows_per_vin(ledger.where(is_open())).join(confirmations, "vin")
+    return vins.select(one_row_each(*(outcome(ReleaseWindow(run_date, days)) for days in lengths)))

@@ -1,74 +1,92 @@
-"""Queries over the ledger.
-
-Each reads the tables in `data_dir`. Those that take `out_dir` keep their table there,
-or in a scratch folder if none is given, and return it as stored.
-"""
+"""Queries over the ledger. `vinledger.catalog` explains their common arguments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.ledger import pending, upkeep
-from vinledger.sources.ledger import import_ledger, read_ledger, with_copies
+from vinledger.sources.ledger import import_ledger, read_ledger
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 
 
 def ledger_release(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """List the parked private rows whose delivery was confirmed within the release window."""
-    tables = Tables.in_folder(spark, data_dir)
-    return pending.releasable_rows(with_copies(tables.feed_ledger), tables.deliveries, window)
+    """Show which parked private rows the run releases, and on the strength of which date.
+
+    One row per distinct record and delivery date inside the window; `copies` counts the
+    pairs of ledger rows and confirmations behind it.
+    """
+    tables = open_tables(spark, source)
+    return pending.releasable_rows(tables.ledger, tables.deliveries, window)
 
 
 def resend_outcomes(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Tell for each manual resend request whether the ledger can serve it, and why not."""
-    tables = Tables.in_folder(spark, data_dir)
-    ledger = with_copies(tables.feed_ledger)
-    return pending.request_outcomes(tables.resend_list, ledger, tables.deliveries, window)
+    """Answer each request on the resend list from the ledger as it is before the run.
+
+    One row per requested vin: 'resent', or else 'not_parked', 'already_released',
+    'not_private' or 'released_now'.
+    """
+    tables = open_tables(spark, source)
+    return pending.request_outcomes(tables.resend_list, tables.ledger, tables.deliveries, window)
 
 
 def public_pending_top(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW, places: int = 500
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW, places: int = 500
 ) -> DataFrame:
-    """List the first non-private vehicles that are confirmed as delivered but still pending."""
-    tables = Tables.in_folder(spark, data_dir)
-    vins = pending.delivered_non_private(with_copies(tables.feed_ledger), tables.deliveries, window)
+    """Give a worklist of delivered vehicles that stay parked because they aren't private.
+
+    The first `places` vins in order, each with its number of such rows.
+    """
+    tables = open_tables(spark, source)
+    vins = pending.delivered_non_private(tables.ledger, tables.deliveries, window)
     return vins.orderBy("vin").limit(places)
 
 
 def ledger_pending_causes(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Explain why each vin is still pending, and expose those that no run will release."""
-    tables = Tables.in_folder(spark, data_dir)
-    return pending.pending_causes(with_copies(tables.feed_ledger), tables.deliveries, window)
+    """Tell what each parked vin is waiting for, and whether it waits in vain.
+
+    One row per pending vin. Its `cause` is 'undelivered', 'not_private', 'releasable',
+    'future', 'missed_window' or 'undated'.
+    """
+    tables = open_tables(spark, source)
+    return pending.pending_causes(tables.ledger, tables.deliveries, window)
 
 
 def release_window_sweep(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Compare window lengths by how many parked vins each would release or strand."""
-    tables = Tables.in_folder(spark, data_dir)
-    ledger = with_copies(tables.feed_ledger)
-    return pending.compare_windows(ledger, tables.deliveries, window.run_date)
+    """Try release windows from 0 to 365 days on the ledger, to help choose one.
 
+    One row per length: the vins it would release, and those delivered too long ago for it.
+    """
+    tables = open_tables(spark, source)
+    return pending.compare_windows(tables.ledger, tables.deliveries, window.run_date)
 
-def ledger_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Shrink the ledger by folding repeated rows; the version before stays readable."""
+
+def ledger_compaction(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the ledger with equal rows stored once, with their number of `copies`.
+
+    Runs go on from the new version; the one before stays readable.
+    """
     store = Store(spark, out_dir)
-    import_ledger(store, Tables.in_folder(spark, data_dir))
+    import_ledger(store, open_tables(spark, source))
     return read_ledger(store, upkeep.compact_ledger(store)).drop("extras")
 
 
 def ledger_upsert_latest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep one current ledger row per vin, merging unconfirmed feed rows instead of adding them."""
-    tables, store = Tables.in_folder(spark, data_dir), Store(spark, out_dir)
-    opening = upkeep.one_row_per_vin(tables.feed_ledger)
+    """Merge the unconfirmed feed into `current_ledger`, a ledger of one row per vin.
+
+    A vin's latest feed row replaces its pending row; a released row is never overwritten.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
+    opening = upkeep.one_row_per_vin(tables.ledger)
     if "current_ledger" not in store.head().outputs:
         store.replace_all("opening-current-ledger", current_ledger=opening)
     target = store.read("current_ledger", opening.schema)
@@ -77,8 +95,11 @@ def ledger_upsert_latest(
 
 
 def deliveries_incremental_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, last_month: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, last_month: str | None = None
 ) -> DataFrame:
-    """Maintain one current confirmation per vin by merging in each month's loads."""
-    deliveries = Tables.in_folder(spark, data_dir).deliveries
+    """Merge the confirmations month by month into `current_confirmations`, one row per vin.
+
+    The date is that of the latest load that had one. Months already merged are skipped.
+    """
+    deliveries = open_tables(spark, source).deliveries
     return upkeep.merge_confirmations(deliveries, Store(spark, out_dir), last_month)

@@ -1,10 +1,10 @@
 """Keep the ever-growing ledger and confirmations in smaller forms."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from vinledger.functions.dates import utc_month
-from vinledger.functions.feed import HAS_VIN
+from vinledger.functions.feed import has_vin, is_pending
 from vinledger.schema import PENDING, record_columns
 from vinledger.sources.growing_tables import KeyedTable
 from vinledger.sources.ledger import read_ledger, write_ledger
@@ -21,10 +21,10 @@ def compact_ledger(store: Store) -> Commit:
     base = store.head()
     before = read_ledger(store, base)
     equal_rows = before.fillna("").groupBy(*record_columns(before), "state")
-    outputs = write_ledger(store, equal_rows.agg(expr("sum(copies) AS copies")))
+    outputs = write_ledger(store, equal_rows.agg(F.sum("copies").alias("copies")))
     after = read_ledger(store, Commit(base.number + 1, "compaction", outputs))
-    changes = after.selectExpr("copies").union(before.selectExpr("-copies"))
-    [gained] = changes.selectExpr("sum(copies)").first()
+    changes = after.select("copies").union(before.select(-F.col("copies")))
+    [gained] = changes.agg(F.sum("copies")).first()
     if gained:
         raise RuntimeError(f"compaction would change the ledger's size by {gained} rows")
     return store.publish(base, "compaction", outputs)
@@ -32,11 +32,9 @@ def compact_ledger(store: Store) -> Commit:
 
 def one_row_per_vin(ledger: DataFrame) -> DataFrame:
     """The ledger cut down to one row per vin: a pending one if any, then the smallest."""
-    rows = ledger.where(HAS_VIN).selectExpr("vin", "state", *_CURRENT_VALUES).fillna("")
-    firsts = rows.groupBy("vin").agg(
-        expr(f"min(struct(state, {', '.join(_CURRENT_VALUES)})) AS chosen")
-    )
-    return firsts.selectExpr("vin", *(f"chosen.{name}" for name in (*_CURRENT_VALUES, "state")))
+    chosen = F.min(F.struct("state", *_CURRENT_VALUES)).alias("chosen")
+    firsts = ledger.where(has_vin()).fillna("").groupBy("vin").agg(chosen)
+    return firsts.select("vin", *(f"chosen.{name}" for name in (*_CURRENT_VALUES, "state")))
 
 
 def merge_unconfirmed(target: DataFrame, feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -44,23 +42,26 @@ def merge_unconfirmed(target: DataFrame, feed_rows: DataFrame, deliveries: DataF
 
     A new vin is 'inserted', a pending one 'updated'; a released or unmentioned one is 'kept'.
     """
-    rows = feed_rows.where(HAS_VIN).selectExpr("vin", "arrived_at", "row_id", *_CURRENT_VALUES)
-    latest = (
-        rows.fillna("")
+    source = (
+        feed_rows.where(has_vin())
+        .fillna("")
         .groupBy("vin")
-        .agg(expr(f"max(struct(arrived_at, row_id, {', '.join(_CURRENT_VALUES)})) AS latest"))
+        .agg(F.max(F.struct("arrived_at", "row_id", *_CURRENT_VALUES)).alias("latest"))
+        .join(deliveries.select("vin").distinct(), "vin", "left_anti")
     )
-    source = latest.join(deliveries.selectExpr("vin").distinct(), "vin", "left_anti")
-    action = f"""
-        CASE WHEN state IS NULL THEN 'inserted'
-             WHEN state = {PENDING} AND latest IS NOT NULL THEN 'updated'
-             ELSE 'kept' END"""
-    return target.join(source, "vin", "full").selectExpr(
-        "vin",
-        *(f"IF({action} = 'kept', {name}, latest.{name}) AS {name}" for name in _CURRENT_VALUES),
-        f"coalesce(state, {PENDING}) AS state",
-        f"{action} AS merge_action",
+    latest = F.col("latest")
+    action = (
+        F.when(F.col("state").isNull(), "inserted")
+        .when(is_pending() & latest.isNotNull(), "updated")
+        .otherwise("kept")
+    )
+    values = (
+        F.when(action == "kept", F.col(name)).otherwise(latest[name]).alias(name)
+        for name in _CURRENT_VALUES
     )
+    merged = target.join(source, "vin", "full")
+    state = F.ifnull("state", F.lit(PENDING)).alias("state")
+    return merged.select("vin", *values, state, action.alias("merge_action"))
 
 
 def merge_confirmations(
@@ -78,22 +79,23 @@ def merge_confirmations(
         "first_loaded_at TIMESTAMP, last_loaded_at TIMESTAMP, confirmations BIGINT",
         keys=["vin"],
         merges={
-            "latest_dated": "max",
-            "first_loaded_at": "min",
-            "last_loaded_at": "max",
-            "confirmations": "sum",
+            "latest_dated": F.max,
+            "first_loaded_at": F.min,
+            "last_loaded_at": F.max,
+            "confirmations": F.sum,
         },
     )
-    loads = deliveries.where("vin IS NOT NULL").selectExpr(
+    loaded_at, delivered_on = F.col("loaded_at"), F.col("delivered_on")
+    loads = deliveries.where(F.col("vin").isNotNull()).select(
         "vin",
-        "IF(delivered_on IS NULL, NULL, struct(loaded_at, delivered_on)) AS latest_dated",
-        "loaded_at AS first_loaded_at",
-        "loaded_at AS last_loaded_at",
-        "1L AS confirmations",
-        f"{utc_month('loaded_at')} AS batch",
+        F.when(delivered_on.isNotNull(), F.struct(loaded_at, delivered_on)).alias("latest_dated"),
+        loaded_at.alias("first_loaded_at"),
+        loaded_at.alias("last_loaded_at"),
+        F.lit(1).alias("confirmations"),
+        utc_month(loaded_at).alias("batch"),
     )
-    months = sorted(row.batch for row in loads.selectExpr("batch").distinct().collect())
+    months = sorted(row.batch for row in loads.select("batch").distinct().collect())
     table.upsert_each(loads, [month for month in months if month <= (last_month or month)])
-    return table.read().selectExpr(
+    return table.read().select(
         "vin", "latest_dated.delivered_on", "first_loaded_at", "last_loaded_at", "confirmations"
     )

@@ -2,26 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions.buyers import PLACEHOLDER_NAME
-from vinledger.functions.contacts import DOCUMENT_KEY, email_key, mobile_key, name_form
-from vinledger.functions.text import digits, literal
+from vinledger.functions.buyers import LANDLINE_DIGITS
+from vinledger.functions.contacts import (
+    PLACEHOLDER_LETTERS,
+    document_key,
+    email_key,
+    mobile_key,
+    name_letters,
+)
+from vinledger.functions.text import digits
 from vinledger.operators.graph import connected_components
-from vinledger.operators.joins import balanced_join
+from vinledger.operators.joins import balanced_join, keep_repeated
 from vinledger.operators.similarity import similar_texts
 from vinledger.sources.scratch import materialize
 
+# An identifier with more registrations than this is a placeholder or a dealer's, and no evidence.
+MAX_HOLDERS = 20
 # Shorter names are too easily within two edits of each other by chance.
-IS_TELLING_NAME = (
-    f"length(text) >= 8 AND NOT startswith(text, {literal(PLACEHOLDER_NAME.replace(' ', ''))})"
-)
+_MIN_NAME_LETTERS = 8
 
 
-def in_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose `keys` another row has too."""
-    return balanced_join(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi")
+def is_telling_name(letters: Column) -> Column:
+    """Whether it means anything that another name is nearly the same."""
+    return (F.length(letters) >= _MIN_NAME_LETTERS) & ~letters.startswith(PLACEHOLDER_LETTERS)
 
 
 def similar_names(names: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -33,19 +39,22 @@ def similar_names(names: DataFrame, within: Sequence[str]) -> DataFrame:
 def duplicate_pairs(buyers: DataFrame) -> DataFrame:
     """All pairs of buyers with the same city and landline and names at most two edits apart."""
     place = ["city_code", "landline"]
-    described = buyers.selectExpr(
-        "buyer_id", "city_code", f"{digits('phone')} AS landline", f"{name_form()} AS text"
-    ).where("length(landline) >= 7")
-    names = materialize(in_company(described, place)).where(IS_TELLING_NAME)
-    others = names.selectExpr(*place, "text AS other_text", "buyer_id AS other_buyer_id")
-    pairs = similar_names(names, place).where("text <= other_text")
+    full_name = name_letters(F.concat_ws("", "first_name", "surname"))
+    described = buyers.withColumn("landline", digits("phone")).where(
+        F.length("landline") >= LANDLINE_DIGITS
+    )
+    neighbours = keep_repeated(described, place).select("buyer_id", *place, full_name.alias("text"))
+    text, other_text = F.col("text"), F.col("other_text")
+    names = materialize(neighbours).where(is_telling_name(text))
+    others = names.withColumnsRenamed({"text": "other_text", "buyer_id": "other_buyer_id"})
+
+    ids = (F.col("buyer_id"), F.col("other_buyer_id"))
+    pairs = similar_names(names, place).where(text <= other_text)
     return (
         balanced_join(balanced_join(pairs, names, [*place, "text"]), others, [*place, "other_text"])
-        .where("text < other_text OR buyer_id < other_buyer_id")
-        .selectExpr(
-            "least(buyer_id, other_buyer_id) AS buyer_id",
-            "greatest(buyer_id, other_buyer_id) AS other_buyer_id",
-            "distance",
+        .where((text < other_text) | (ids[0] < ids[1]))
+        .select(
+            F.least(*ids).alias("buyer_id"), F.greatest(*ids).alias("other_buyer_id"), "distance"
         )
     )
 
@@ -53,29 +62,26 @@ def duplicate_pairs(buyers: DataFrame) -> DataFrame:
 def cluster_buyers(buyers: DataFrame, links: DataFrame) -> DataFrame:
     """Add `cluster_id` and `cluster_size` from `links` (a, b); an unlinked buyer stands alone."""
     components = connected_components(links).withColumnRenamed("node", "buyer_id")
-    return buyers.join(components, "buyer_id", "left").selectExpr(
+    return buyers.join(components, "buyer_id", "left").select(
         *buyers.columns,
-        "coalesce(component, buyer_id) AS cluster_id",
-        "coalesce(size, 1) AS cluster_size",
+        F.coalesce("component", "buyer_id").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
-def identity_clusters(buyers: DataFrame, max_holders: int = 20) -> DataFrame:
+def identity_clusters(buyers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Group the registrations that are linked by chains of equal documents, addresses or mobiles.
 
     An identifier with more than `max_holders` registrations is a placeholder and links nobody.
     """
     identifier = ["kind", "identifier"]
-    held = buyers.selectExpr(
-        "buyer_id",
-        f"posexplode(array({DOCUMENT_KEY}, {email_key('email')}, {mobile_key('mobile')}))"
-        " AS (kind, identifier)",
-    ).where("identifier IS NOT NULL")
-    shared = (
+    identifiers = F.posexplode(F.array(document_key(), email_key(), mobile_key()))
+    held = buyers.select(F.col("buyer_id").alias("a"), identifiers.alias(*identifier)).dropna()
+    first_holders = (
         held.groupBy(*identifier)
-        .agg(expr("min(buyer_id) AS first_holder"), expr("count(*) AS holders"))
-        .where(f"holders BETWEEN 2 AND {max_holders}")
+        .agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+        .where(F.col("holders").between(2, max_holders))
     )
     # Linking every holder to the first connects them all without listing their pairs.
-    links = balanced_join(held, shared, identifier).selectExpr("buyer_id AS a", "first_holder AS b")
-    return cluster_buyers(buyers.selectExpr("buyer_id"), links)
+    links = balanced_join(held, first_holders, identifier)
+    return cluster_buyers(buyers.select("buyer_id"), links)

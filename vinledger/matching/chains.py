@@ -1,55 +1,70 @@
-"""Follow company sales through their end buyers to somebody who can be written to."""
+"""Follow company sales through their end buyers to somebody who can be written to.
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+The graph runs from a document to its vins and from a vin to its end buyers' documents.
+It is no larger than the tables, whereas pairs of buyers could be.
+"""
 
-from vinledger.functions.contacts import DOCUMENT_KEY
-from vinledger.operators.frames import stack
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vinledger.functions.columns import ColumnOrName, is_true
+from vinledger.functions.contacts import document_key, has_email
+from vinledger.operators.frames import union_all
 from vinledger.operators.graph import nearest_targets
 from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sources.scratch import materialize
 
-_DOCUMENT_NODE = f"concat('document ', {DOCUMENT_KEY}) AS document"
-_VIN_NODE = "concat('vin ', vin) AS vin"
 
+def _node(kind: str, key: ColumnOrName) -> Column:
+    """The key under a prefix, so that no vin can be mistaken for a document."""
+    return F.concat(F.lit(f"{kind} "), key).alias(kind)
+
+
+def _edges(rows: DataFrame, start: str, end: str, hops: int) -> DataFrame:
+    return rows.select(start, end, F.lit(hops)).toDF("node", "via", "distance").dropna()
 
-def nearest_addresses(vehicles: DataFrame, buyers: DataFrame, deals: DataFrame) -> DataFrame:
-    """For each buyer without address who passed a vehicle on: the nearest buyer who has one.
 
-    The graph runs from a document to its vins and from a vin to its end buyers'
-    documents. It is no larger than the tables, whereas pairs of buyers could be.
-    """
-    people = buyers.selectExpr(
-        "buyer_id", _DOCUMENT_NODE, "coalesce(contains(email, '@'), false) AS reachable"
+def _nearest_per_document(sales: DataFrame, end_buyers: DataFrame) -> DataFrame:
+    """For each document that leads to a reachable buyer: the nearest one, and the `hops`."""
+    reachable = F.col("reachable")
+    nearest = nearest_targets(
+        edges=union_all(
+            _edges(sales, "document", "vin", hops=1),
+            _edges(end_buyers.where(~reachable), "vin", "document", hops=0),
+        ),
+        exits=end_buyers.where(reachable).select("vin", "buyer_id").toDF("node", "target"),
     )
-    unreachable = people.where("NOT reachable")
-    end_buyers = materialize(
-        balanced_join(deals.selectExpr(_VIN_NODE, "end_buyer_id AS buyer_id"), people, "buyer_id")
+    return nearest.select(
+        F.col("node").alias("document"),
+        F.col("distance").cast("int").alias("hops"),
+        F.col("target").alias("reached_buyer_id"),
     )
-    end_range = (expr("min(lowest) AS lowest"), expr("max(highest) AS highest"))
-    passed_on = (
-        end_buyers.selectExpr("vin", "buyer_id AS lowest", "buyer_id AS highest")
-        .groupBy("vin")
-        .agg(*end_range)
+
+
+def nearest_addresses(vehicles: DataFrame, buyers: DataFrame, deals: DataFrame) -> DataFrame:
+    """For each buyer without address who passed a vehicle on: the nearest buyer who has one."""
+    buyer_id = F.col("buyer_id")
+    vin, document = _node("vin", "vin"), _node("document", document_key())
+    people = buyers.select(buyer_id, document, is_true(has_email()).alias("reachable"))
+    unreachable = people.where(~F.col("reachable"))
+    named = deals.select(vin, F.col("end_buyer_id").alias("buyer_id"))
+    end_buyers = materialize(balanced_join(named, people, "buyer_id"))
+
+    # Two ids per vin are enough to tell whether it went to anybody but a given buyer.
+    passed_on = end_buyers.groupBy("vin").agg(
+        F.min(buyer_id).alias("lowest"), F.max(buyer_id).alias("highest")
     )
-    sales = balanced_join(vehicles.selectExpr(_VIN_NODE, _DOCUMENT_NODE), passed_on, "vin")
+    sales = balanced_join(vehicles.select(vin, document), passed_on, "vin")
     sales = materialize(keep_matching(sales, unreachable, "document"))
+    receivers = sales.groupBy("document").agg(
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    )
+    senders = balanced_join(unreachable, receivers, "document").where(
+        (F.col("lowest") != buyer_id) | (F.col("highest") != buyer_id)
+    )
 
-    onward = end_buyers.where("NOT reachable AND document IS NOT NULL")
-    nearest = nearest_targets(
-        edges=stack(
-            sales.selectExpr("document AS node", "vin AS via", "1L AS distance"),
-            onward.selectExpr("vin AS node", "document AS via", "0L AS distance"),
-        ),
-        exits=end_buyers.where("reachable").selectExpr("vin AS node", "buyer_id AS target"),
-    ).selectExpr("node AS document", "int(distance) AS hops", "target AS reached_buyer_id")
-
-    # A buyer who is the only end buyer of their own vehicles has passed nothing on.
-    senders = balanced_join(
-        unreachable, sales.groupBy("document").agg(*end_range), "document"
-    ).where("lowest <> buyer_id OR highest <> buyer_id")
-    addresses = buyers.selectExpr("buyer_id AS reached_buyer_id", "email")
-    reached = balanced_join(senders, nearest, "document", "left")
-    return balanced_join(reached, addresses, "reached_buyer_id", "left").selectExpr(
-        "buyer_id", "hops", "reached_buyer_id", "email"
+    reached = balanced_join(senders, _nearest_per_document(sales, end_buyers), "document", "left")
+    addresses = buyers.select(buyer_id.alias("reached_buyer_id"), "email")
+    return balanced_join(reached, addresses, "reached_buyer_id", "left").select(
+        buyer_id, "hops", "reached_buyer_id", "email"
     )

@@ -1,30 +1,46 @@
-"""Matching queries over the tables in `data_dir`."""
+"""Matching queries. `vinledger.catalog` explains their common arguments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.matching.buyers import duplicate_pairs, identity_clusters
 from vinledger.matching.chains import nearest_addresses
 from vinledger.matching.vins import near_confirmations
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 
 
-def vin_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest confirmations for waiting vins that differ only by spelling or one typing error."""
-    tables = Tables.in_folder(spark, data_dir)
-    return near_confirmations(tables.feed_rows, tables.feed_ledger, tables.deliveries)
+def vin_near_matches(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the confirmations that waiting vins miss by a single mistyped character.
 
+    One row per unconfirmed vin of the feed or ledger and confirmed vin that is at most one
+    edit away, once case and punctuation are set aside. No such pair is left out.
+    """
+    tables = open_tables(spark, source)
+    return near_confirmations(tables.feed_rows, tables.ledger, tables.deliveries)
 
-def buyer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find buyers who probably registered twice: same city and phone, nearly the same name."""
-    return duplicate_pairs(Tables.in_folder(spark, data_dir).buyers)
 
+def buyer_duplicate_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    """List likely double registrations for review.
 
-def buyer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group one buyer's registrations through chains of shared documents, addresses and mobiles."""
-    return identity_clusters(Tables.in_folder(spark, data_dir).buyers)
+    One row per pair of buyers with the same city and landline whose names are at most two
+    edits apart, not counting case, accents and punctuation.
+    """
+    return duplicate_pairs(open_tables(spark, source).buyers)
 
 
-def end_buyer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow company sales over any number of steps to the nearest buyer who has an address."""
-    tables = Tables.in_folder(spark, data_dir)
+def buyer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
+    """Give one id to all registrations that a document, address or mobile connects.
+
+    One row per registration; `cluster_id` is the smallest buyer id that it is linked to,
+    over any number of steps.
+    """
+    return identity_clusters(open_tables(spark, source).buyers)
+
+
+def end_buyer_chains(spark: SparkSession, source: Source) -> DataFrame:
+    """Find a stand-in for buyers without address among those they passed vehicles on to.
+
+    One row per such buyer, with the nearest end buyer who has an address, or with nulls if
+    no chain of deals leads to one.
+    """
+    tables = open_tables(spark, source)
     return nearest_addresses(tables.vehicles, tables.buyers, tables.company_deals)

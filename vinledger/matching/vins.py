@@ -1,15 +1,16 @@
 """Suggest confirmations for vins that wait only because somebody mistyped them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from vinledger.functions.contacts import vin_form
-from vinledger.functions.feed import IS_PENDING
-from vinledger.operators.frames import stack
+from vinledger.functions.feed import is_pending
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.operators.similarity import similar_texts
 from vinledger.sources.scratch import materialize
 
+_VIN_LENGTH = 17
 # Pieces of two characters: at most 36 * 36 different forms can share a signature.
 _PIECES = 9
 
@@ -19,17 +20,17 @@ def near_confirmations(feed_rows: DataFrame, ledger: DataFrame, deliveries: Data
 
     Case and all characters but letters and digits are ignored.
     """
-    sightings = stack(
-        feed_rows.selectExpr("vin"),
-        ledger.where(IS_PENDING).selectExpr("vin"),
-        deliveries.selectExpr("vin", "true AS confirmation"),
+    sightings = union_all(
+        feed_rows.select("vin"),
+        ledger.where(is_pending()).select("vin"),
+        deliveries.select("vin", F.lit(True).alias("confirmation")),
     )
     formed = sightings.groupBy("vin").agg(
-        expr("count(confirmation) > 0 AS confirmed"), expr(f"{vin_form('vin')} AS text")
+        vin_form(F.col("vin")).alias("text"), (F.count("confirmation") > 0).alias("confirmed")
     )
-    vins = materialize(formed).where("length(text) BETWEEN 16 AND 18")
-    waiting = vins.where("NOT confirmed").selectExpr("vin", "text")
-    known = vins.where("confirmed").selectExpr("vin AS confirmed_vin", "text AS other_text")
+    vins = materialize(formed).where(F.length("text").between(_VIN_LENGTH - 1, _VIN_LENGTH + 1))
+    waiting = vins.where(~F.col("confirmed")).select("vin", "text")
+    known = vins.where("confirmed").select("vin", "text").toDF("confirmed_vin", "other_text")
     forms = similar_texts(waiting, known, max_edits=1, pieces=_PIECES)
     spelt = balanced_join(balanced_join(forms, waiting, "text"), known, "other_text")
-    return spelt.selectExpr("vin", "confirmed_vin", "distance")
+    return spelt.select("vin", "confirmed_vin", "distance")

@@ -1,34 +1,36 @@
 """Where the confirmations disagree with each other or with the other systems."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from vinledger.functions.columns import sum_where
 from vinledger.functions.dates import utc_day
-from vinledger.functions.feed import HAS_VIN
-from vinledger.operators.frames import stack
+from vinledger.functions.feed import has_vin
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 
 
 def conflicting_dates(deliveries: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """The vins confirmed with several dates, each of which sends the buyer another survey row."""
+    day = F.col("delivered_on")
     # The window sees one row per date, however often a vin is confirmed.
-    previous = "lag(delivered_on) OVER (PARTITION BY vin ORDER BY delivered_on)"
+    day_before = F.lag(day).over(Window.partitionBy("vin").orderBy(day))
     conflicts = (
-        deliveries.where("vin IS NOT NULL")
-        .groupBy("vin", "delivered_on")
+        deliveries.where(F.col("vin").isNotNull())
+        .groupBy("vin", day)
         .count()
-        .selectExpr("*", f"datediff(delivered_on, {previous}) AS gap")
+        .withColumn("gap", F.datediff(day, day_before))
         .groupBy("vin")
         .agg(
-            expr("sum(count) AS confirmations"),
-            expr("count(delivered_on) AS date_count"),
-            expr("min(delivered_on) AS first_date"),
-            expr("max(delivered_on) AS last_date"),
-            expr("max(gap) AS largest_gap_days"),
+            F.sum("count").alias("confirmations"),
+            F.count(day).alias("date_count"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.max("gap").alias("largest_gap_days"),
         )
-        .where("date_count >= 2")
+        .where(F.col("date_count") >= 2)
     )
-    reported = feed_rows.groupBy("vin").agg(expr("count(*) AS feed_row_count"))
+    reported = feed_rows.groupBy("vin").agg(F.count("*").alias("feed_row_count"))
     return conflicts.join(reported, "vin", "left").fillna(0, ["feed_row_count"])
 
 
@@ -38,36 +40,37 @@ def handover_gaps(vehicles: DataFrame, deliveries: DataFrame, showrooms: DataFra
     The percentiles are exact. They are read from a histogram of the gaps, so the
     largest showroom's cases are never sorted.
     """
-    handovers = vehicles.selectExpr("vin", "showroom_id", f"{utc_day('handed_over_at')} AS day")
-    confirmed = deliveries.groupBy("vin").agg(expr("min(delivered_on) AS delivered_on"))
+    handovers = vehicles.select("vin", "showroom_id", utc_day("handed_over_at").alias("day"))
+    confirmed = deliveries.groupBy("vin").agg(F.min("delivered_on").alias("delivered_on"))
+    gap, cases, showroom = F.col("gap"), F.sum("count"), Window.partitionBy("showroom_id")
     histogram = (
         balanced_join(handovers.dropna().distinct(), confirmed.dropna(), "vin")
-        .groupBy("showroom_id", expr("datediff(delivered_on, day) AS gap"))
+        .groupBy("showroom_id", F.datediff("delivered_on", "day").alias("gap"))
         .count()
-        .selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY showroom_id ORDER BY gap) AS so_far",
-            "sum(count) OVER (PARTITION BY showroom_id) AS total",
-        )
+        .withColumns({"so_far": cases.over(showroom.orderBy(gap)), "total": cases.over(showroom)})
     )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, gap))
+
     gaps = histogram.groupBy("showroom_id").agg(
-        expr("sum(count) AS cases"),
-        expr("sum(IF(gap = 0, count, 0)) AS same_day_cases"),
-        expr("sum(gap * count) / sum(count) AS mean_gap"),
-        expr("min(IF(so_far * 2 >= total, gap, NULL)) AS median_gap"),
-        expr("min(IF(so_far * 100 >= total * 95, gap, NULL)) AS p95_gap"),
+        cases.alias("cases"),
+        sum_where(gap == 0, "count").alias("same_day_cases"),
+        (F.sum(gap * F.col("count")) / cases).alias("mean_gap"),
+        percentile(50).alias("median_gap"),
+        percentile(95).alias("p95_gap"),
     )
-    return showrooms.drop("showroom_name").join(gaps, "showroom_id")
+    return showrooms.select("showroom_id", "dealer_code").join(gaps, "showroom_id")
 
 
 def vin_coverage(**sources: DataFrame) -> DataFrame:
     """Count vins by which sources have them; each keyword names its source's flag."""
-    sightings = stack(
-        *(rows.selectExpr("vin", f"true AS {flag}") for flag, rows in sources.items())
-    )
-    vins = (
-        sightings.where(HAS_VIN)
+    sightings = (rows.select("vin", F.lit(True).alias(flag)) for flag, rows in sources.items())
+    return (
+        union_all(*sightings)
+        .where(has_vin())
         .groupBy("vin")
-        .agg(*(expr(f"count({flag}) > 0 AS {flag}") for flag in sources))
+        .agg(*((F.count(flag) > 0).alias(flag) for flag in sources))
+        .groupBy(*sources)
+        .agg(F.count("*").alias("vins"))
     )
-    return vins.groupBy(*sources).agg(expr("count(*) AS vins"))

@@ -3,96 +3,93 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from vinledger.functions.dates import date_literal, read_date, utc_day
-from vinledger.functions.feed import DEALER, HAS_VIN, IS_PENDING
-from vinledger.operators.frames import stack
+from vinledger.functions.columns import one_row_each, sum_where
+from vinledger.functions.dates import read_date, utc_day
+from vinledger.functions.feed import dealer, has_vin, is_pending
+from vinledger.functions.text import or_null
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import drop_matching
 
 COHORT_AGES = (0, 3, 7, 14, 30)
 
-_AGE_BAND = """
-    CASE WHEN age IS NULL THEN 'unknown'
-         WHEN age < 0 THEN 'future'
-         WHEN age <= 30 THEN '0-30'
-         WHEN age <= 90 THEN '31-90'
-         WHEN age <= 180 THEN '91-180'
-         ELSE '181+' END"""
-
 
 def first_reports(feed_rows: DataFrame, deliveries: DataFrame, *fields: str) -> DataFrame:
     """Per vin: `arrived_at` and `fields` of its first feed row, and its first `loaded_at`."""
-    reports = (
-        feed_rows.where(HAS_VIN)
-        .groupBy("vin")
-        .agg(expr(f"min(struct({', '.join(['arrived_at', 'row_id', *fields])})) AS report"))
+    first_row = F.min(F.struct("arrived_at", "row_id", *fields))
+    reports = feed_rows.where(has_vin()).groupBy("vin").agg(first_row.alias("report"))
+    loads = deliveries.groupBy("vin").agg(F.min("loaded_at").alias("loaded_at"))
+    return reports.join(loads, "vin", "left").select("vin", "report.*", "loaded_at")
+
+
+def _age_band(age: Column) -> Column:
+    return (
+        F.when(age.isNull(), "unknown")
+        .when(age < 0, "future")
+        .when(age <= 30, "0-30")
+        .when(age <= 90, "31-90")
+        .when(age <= 180, "91-180")
+        .otherwise("181+")
     )
-    loads = deliveries.groupBy("vin").agg(expr("min(loaded_at) AS loaded_at"))
-    return reports.join(loads, "vin", "left").selectExpr("vin", "report.*", "loaded_at")
 
 
 def backlog_by_age(
     ledger: DataFrame, feed_rows: DataFrame, deliveries: DataFrame, run_date: date
 ) -> DataFrame:
     """Each dealer's unconfirmed rows, parked or new, by the age of the stated delivery date."""
-    columns = ("vin", "delivery_dealer", "delivery_date")
-    rows = stack(
-        ledger.where(IS_PENDING).selectExpr(*columns, "copies"),
-        feed_rows.selectExpr(*columns, "1L AS copies"),
-    )
-    age = f"datediff({date_literal(run_date)}, {read_date('delivery_date')})"
-    bands = (
+    rows = union_all(ledger.where(is_pending()), feed_rows.withColumn("copies", F.lit(1)))
+    dealer_rows = F.sum("pending_rows").over(Window.partitionBy("dealer"))
+    return (
         drop_matching(rows, deliveries, "vin")
-        .selectExpr("vin", "copies", f"{DEALER} AS dealer", f"{age} AS age")
-        .groupBy("dealer", expr(f"{_AGE_BAND} AS age_band"))
+        .withColumn("age", F.datediff(F.lit(run_date), read_date(F.col("delivery_date"))))
+        .groupBy(dealer().alias("dealer"), _age_band(F.col("age")).alias("age_band"))
         .agg(
-            expr("sum(copies) AS pending_rows"),
-            expr("count(DISTINCT nullif(vin, '')) AS pending_vins"),
+            F.sum("copies").alias("pending_rows"),
+            F.count_distinct(or_null("vin")).alias("pending_vins"),
         )
+        .withColumn("dealer_share", F.col("pending_rows") / dealer_rows)
     )
-    return bands.selectExpr(
-        "*", "pending_rows / sum(pending_rows) OVER (PARTITION BY dealer) AS dealer_share"
+
+
+def _backlog_changes(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Groups of a dealer's vins, as `opened` on one `day` and again as `closed` on another."""
+    opens, closes, vins = map(F.col, ("opens", "closes", "vins"))
+    spells = (
+        first_reports(feed_rows, deliveries, "delivery_dealer")
+        .withColumns({"opens": utc_day("arrived_at"), "closes": utc_day("loaded_at")})
+        .groupBy(dealer().alias("dealer"), opens, closes)
+        .agg(F.count_if(closes.isNull() | (closes > opens)).alias("vins"))
     )
+    events = one_row_each({"day": opens, "opened": vins}, {"day": closes, "closed": vins})
+    return spells.select("dealer", events).fillna(0)
 
 
 def daily_backlog(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per dealer and calendar day of the feed: the vins that began and ceased to wait."""
     arrival_day = utc_day("arrived_at")
-    span = feed_rows.selectExpr(f"struct(min({arrival_day}) AS first, max({arrival_day}) AS last)")
-    spells = (
-        first_reports(feed_rows, deliveries, "delivery_dealer")
-        .selectExpr(
-            f"{DEALER} AS dealer", f"{arrival_day} AS opens", f"{utc_day('loaded_at')} AS closes"
-        )
-        .groupBy("dealer", "opens", "closes")
-        .agg(expr("count_if(closes IS NULL OR closes > opens) AS vins"))
-    )
-    by_day = "OVER (PARTITION BY dealer ORDER BY day)"
-    events = spells.selectExpr(
-        "dealer", "stack(2, opens, vins, 0L, closes, 0L, vins) AS (day, up, down)"
-    )
+    span = F.struct(F.min(arrival_day).alias("start"), F.max(arrival_day).alias("end"))
+    day, backlog_day, start, end = map(F.col, ("day", "backlog_day", "span.start", "span.end"))
+    by_day = Window.partitionBy("dealer").orderBy(day)
     eventful_days = (
-        events.withColumn("span", span.scalar())
-        .where("day <= span.last")
-        .groupBy("dealer", "day", "span")
-        .agg(
-            expr("sum(up) AS opened"),
-            expr("sum(down) AS closed"),
-            expr(f"sum(sum(up - down)) {by_day} AS open_vins"),
-            expr(f"IF(row_number() {by_day} = 1, span.first, day) AS since"),
-            expr(f"coalesce(date_sub(lead(day) {by_day}, 1), span.last) AS until"),
-        )
+        _backlog_changes(feed_rows, deliveries)
+        .withColumn("span", feed_rows.agg(span).scalar())
+        .where(day.between(start, end))
+        .groupBy("dealer", day, "span")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .withColumn("open_vins", F.sum(F.col("opened") - F.col("closed")).over(by_day))
     )
     # Each such day also fills in the quiet days after it, and a dealer's first those before.
-    days = eventful_days.selectExpr("*", "explode(sequence(since, until)) AS backlog_day")
-    return days.selectExpr(
+    since = F.when(F.row_number().over(by_day) == 1, start).otherwise(day)
+    until = F.ifnull(F.date_sub(F.lead(day).over(by_day), 1), end)
+    all_days = eventful_days.withColumn("days", F.sequence(since, until))
+    return all_days.withColumn("backlog_day", F.explode("days")).select(
         "dealer",
-        "backlog_day",
-        "IF(backlog_day = day, opened, 0) AS opened",
-        "IF(backlog_day = day, closed, 0) AS closed",
-        "IF(backlog_day < day, 0, open_vins) AS open_vins",
+        backlog_day,
+        F.when(backlog_day == day, F.col("opened")).otherwise(0).alias("opened"),
+        F.when(backlog_day == day, F.col("closed")).otherwise(0).alias("closed"),
+        F.when(backlog_day >= day, F.col("open_vins")).otherwise(0).alias("open_vins"),
     )
 
 
@@ -100,17 +97,17 @@ def cohorts(
     feed_rows: DataFrame, deliveries: DataFrame, run_date: date, ages: Sequence[int] = COHORT_AGES
 ) -> DataFrame:
     """For each week's new vins, the share confirmed at each age that they have reached."""
-    waits = (
+    deadline = F.date_add("start", F.col("after_days"))
+    return (
         first_reports(feed_rows, deliveries)
-        .selectExpr(f"{utc_day('arrived_at')} AS start", f"{utc_day('loaded_at')} AS confirmed_on")
-        .groupBy("start", "confirmed_on")
+        .groupBy(utc_day("arrived_at").alias("start"), utc_day("loaded_at").alias("confirmed_on"))
         .count()
+        .withColumn("after_days", F.explode(F.lit(list(ages))))
+        .where(deadline <= run_date)
+        .groupBy(F.trunc("start", "week").alias("cohort_week"), "after_days")
+        .agg(
+            F.sum("count").alias("observed_vins"),
+            sum_where(F.col("confirmed_on") <= deadline, "count").alias("confirmed_vins"),
+        )
+        .withColumn("confirmed_share", F.col("confirmed_vins") / F.col("observed_vins"))
     )
-    observed = waits.selectExpr(
-        "*", f"explode(array({', '.join(map(str, ages))})) AS after_days"
-    ).where(f"date_add(start, after_days) <= {date_literal(run_date)}")
-    weeks = observed.groupBy(expr("trunc(start, 'week') AS cohort_week"), "after_days").agg(
-        expr("sum(count) AS observed_vins"),
-        expr("sum(IF(confirmed_on <= date_add(start, after_days), count, 0)) AS confirmed_vins"),
-    )
-    return weeks.selectExpr("*", "confirmed_vins / observed_vins AS confirmed_share")

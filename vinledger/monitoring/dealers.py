@@ -1,42 +1,44 @@
 """How much each dealer reports, and how well."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from vinledger.feed.cleaning import IS_REJECTED, screen
+from vinledger.feed.cleaning import screen
 from vinledger.feed.confirmations import mark_delivered
 from vinledger.functions.dates import utc_day, utc_month
-from vinledger.functions.feed import DEALER, HAS_CONSENT_GAP, IS_PUBLIC
+from vinledger.functions.feed import dealer, has_consent_gap, is_public
+from vinledger.functions.text import or_null
 
-DEALER_AND_MONTH = (f"{DEALER} AS dealer", f"{utc_month('arrived_at')} AS arrival_month")
+DEALER_AND_MONTH = ("dealer", "arrival_month")
+
+
+def with_dealer_and_month(feed_rows: DataFrame) -> DataFrame:
+    """Add the columns by which dealers are compared."""
+    return feed_rows.withColumns({"dealer": dealer(), "arrival_month": utc_month("arrived_at")})
 
 
 def with_subtotals(rows: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate by dealer and month, by dealer, and overall; a subtotal's keys read 'all'."""
-    keys = ["dealer", "arrival_month"]
-    return rows.rollup(*keys).agg(*measures).fillna("all", keys)
+    return rows.rollup(*DEALER_AND_MONTH).agg(*measures).fillna("all", list(DEALER_AND_MONTH))
 
 
 def scorecard(feed_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows, vins, rejects and outcomes by dealer and month; rejected rows have no outcome."""
-    rows = screen(feed_rows).selectExpr(
-        *DEALER_AND_MONTH,
-        "vin",
-        f"NOT {IS_REJECTED} AS accepted",
-        f"{IS_PUBLIC} AS public",
-        f"{HAS_CONSENT_GAP} AS gap",
+    rows = with_dealer_and_month(screen(feed_rows)).withColumns(
+        {"public": is_public(), "consent_gap": has_consent_gap()}
     )
-    totals = with_subtotals(
+    accepted = ~F.col("rejected")
+    outcomes = {
+        outcome: F.count_if(accepted & F.col(outcome))
+        for outcome in ("delivered", "public", "consent_gap")
+    }
+    return with_subtotals(
         mark_delivered(rows, deliveries),
-        expr("count(*) AS row_count"),
-        expr("count(DISTINCT nullif(vin, '')) AS vins"),
-        expr("count_if(NOT accepted) AS rejected_rows"),
-        expr("count_if(accepted AND delivered) AS delivered_rows"),
-        expr("count_if(accepted AND public) AS public_rows"),
-        expr("count_if(accepted AND gap) AS consent_gap_rows"),
-    )
-    return totals.selectExpr(
-        "*", "try_divide(delivered_rows, row_count - rejected_rows) AS delivered_share"
+        F.count("*").alias("row_count"),
+        F.count_distinct(or_null("vin")).alias("vins"),
+        F.count_if("rejected").alias("rejected_rows"),
+        *(count.alias(f"{outcome}_rows") for outcome, count in outcomes.items()),
+        F.try_divide(outcomes["delivered"], F.count_if(accepted)).alias("delivered_share"),
     )
 
 
@@ -48,18 +50,16 @@ def volume_spikes(
     A day is judged only once the feed reaches back `usual_days` from it.
     """
     arrival_day = utc_day("arrived_at")
-    first_judged = feed_rows.selectExpr(f"date_add(min({arrival_day}), {usual_days})").scalar()
-    days = (
-        feed_rows.selectExpr(f"{DEALER} AS dealer", f"{arrival_day} AS arrival_day")
-        .groupBy("dealer", "arrival_day")
-        .agg(expr("count(*) AS row_count"))
+    first_judged = feed_rows.agg(F.date_add(F.min(arrival_day), usual_days)).scalar()
+    days = feed_rows.groupBy(dealer().alias("dealer"), arrival_day.alias("arrival_day")).agg(
+        F.count("*").alias("row_count")
     )
-    before = f"""sum(row_count) OVER (
-        PARTITION BY dealer ORDER BY unix_date(arrival_day)
-        RANGE BETWEEN {usual_days} PRECEDING AND 1 PRECEDING)"""
+    by_day = Window.partitionBy("dealer").orderBy(F.unix_date("arrival_day"))
+    row_count, rows_before = F.col("row_count"), F.col("rows_before")
     return (
-        days.selectExpr("*", f"coalesce({before}, 0) AS rows_before")
-        .where(expr("arrival_day") >= first_judged)
-        .where(f"row_count >= {min_rows} AND row_count * {usual_days} > rows_before * {factor}")
-        .selectExpr(*days.columns, f"rows_before / {usual_days} AS usual_rows")
+        days.withColumn("rows_before", F.sum(row_count).over(by_day.rangeBetween(-usual_days, -1)))
+        .fillna(0)
+        .where(F.col("arrival_day") >= first_judged)
+        .where((row_count >= min_rows) & (row_count * usual_days > rows_before * factor))
+        .select(*days.columns, (rows_before / usual_days).alias("usual_rows"))
     )

@@ -1,65 +1,84 @@
-"""Monitoring reports over the tables in `data_dir`."""
+"""Monitoring reports. `vinledger.catalog` explains their common arguments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.monitoring import agreement, backlog, dealers
-from vinledger.sources.ledger import with_copies
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 
 
 def backlog_aging(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Show each dealer's unconfirmed backlog, parked or newly reported, by age."""
-    tables = Tables.in_folder(spark, data_dir)
-    ledger = with_copies(tables.feed_ledger)
-    return backlog.backlog_by_age(ledger, tables.feed_rows, tables.deliveries, window.run_date)
+    """Show how long each dealer's unconfirmed rows, parked or new, have been waiting.
+
+    One row per dealer and band of days since the delivery date that the dealer stated.
+    """
+    tables = open_tables(spark, source)
+    return backlog.backlog_by_age(
+        tables.ledger, tables.feed_rows, tables.deliveries, window.run_date
+    )
 
 
-def dealer_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track for each dealer and day how many reported vehicles still await confirmation."""
-    tables = Tables.in_folder(spark, data_dir)
+def dealer_daily_backlog(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each dealer's number of unconfirmed vins as a daily series without gaps.
+
+    A vin counts for the dealer who first reported it, from that day until its first
+    confirmation is loaded.
+    """
+    tables = open_tables(spark, source)
     return backlog.daily_backlog(tables.feed_rows, tables.deliveries)
 
 
 def confirmation_cohorts(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Show what share of each week's newly reported vehicles is confirmed after so many days."""
-    tables = Tables.in_folder(spark, data_dir)
+    """Show whether confirmations are getting faster, by the week in which vins were reported.
+
+    One row per week and age in days. Only the vins that are that old by the run date count.
+    """
+    tables = open_tables(spark, source)
     return backlog.cohorts(tables.feed_rows, tables.deliveries, window.run_date)
 
 
-def dealer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up feed quality and reconciliation outcomes by dealer and month, with subtotals."""
-    tables = Tables.in_folder(spark, data_dir)
+def dealer_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare dealers by their rows, rejects, confirmed share and consent gaps.
+
+    One row per dealer and month, one per dealer and one overall, with 'all' as the key.
+    """
+    tables = open_tables(spark, source)
     return dealers.scorecard(tables.feed_rows, tables.deliveries)
 
 
-def dealer_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a dealer sends far more rows than usual, as after holding them back."""
-    return dealers.volume_spikes(Tables.in_folder(spark, data_dir).feed_rows)
+def dealer_volume_spikes(spark: SparkSession, source: Source) -> DataFrame:
+    """Catch dealers who hold rows back or send them again in bulk.
+
+    One row per dealer and day with over three times the mean of the four weeks before.
+    """
+    return dealers.volume_spikes(open_tables(spark, source).feed_rows)
 
 
-def delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the vins that are confirmed with several delivery dates."""
-    tables = Tables.in_folder(spark, data_dir)
+def delivery_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """List the vins whose confirmations disagree on the date, since each date is surveyed."""
+    tables = open_tables(spark, source)
     return agreement.conflicting_dates(tables.deliveries, tables.feed_rows)
 
 
-def handover_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each showroom how far confirmed dates lie from the sales system's handovers."""
-    tables = Tables.in_folder(spark, data_dir)
+def handover_date_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which showrooms enter handovers on other days than the confirmations state.
+
+    One row per showroom, with the mean, median and 95th percentile of the gap in days.
+    """
+    tables = open_tables(spark, source)
     return agreement.handover_gaps(tables.vehicles, tables.deliveries, tables.showrooms)
 
 
-def vin_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count vins by which of feed, ledger, confirmations and sales records know them."""
-    tables = Tables.in_folder(spark, data_dir)
+def vin_source_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the vins in each combination of feed, ledger, confirmations and sales records."""
+    tables = open_tables(spark, source)
     return agreement.vin_coverage(
         in_feed=tables.feed_rows,
-        in_ledger=tables.feed_ledger,
+        in_ledger=tables.ledger,
         in_deliveries=tables.deliveries,
         in_vehicles=tables.vehicles,
     )

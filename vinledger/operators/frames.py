@@ -1,24 +1,10 @@
-"""Small conveniences for shaping DataFrames."""
+"""Combining whole DataFrames."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from vinledger.functions.text import identifier
 
-
-def named(expressions: Mapping[str, str]) -> list[str]:
-    """Arguments for `selectExpr` from a mapping of column names to expressions."""
-    return [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]
-
-
-def with_values(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Replace or add columns; every expression sees the values from before."""
-    unchanged = {name: identifier(name) for name in frame.columns}
-    return frame.selectExpr(*named({**unchanged, **expressions}))
-
-
-def stack(*frames: DataFrame) -> DataFrame:
+def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, aligned by column name; absent columns are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -5,9 +5,10 @@ in the shared folder, and no node's neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.operators.frames import stack
+from vinledger.functions.columns import one_row_each
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import materialize, materialize_and_count
 
@@ -17,15 +18,30 @@ _FARTHEST = 2**61
 
 def _two_step_minima(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest hash among the nodes at most two edges away."""
-    near = edges.groupBy("b").agg(expr("min(least(xxhash64(a), xxhash64(b))) AS label"))
-    return balanced_join(edges, near, "b").groupBy("a").agg(expr("min(label) AS label"))
+    smaller_end = F.least(F.xxhash64("a"), F.xxhash64("b"))
+    near = edges.groupBy("b").agg(F.min(smaller_end).alias("label"))
+    return balanced_join(edges, near, "b").groupBy("a").agg(F.min("label").alias("label"))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges that remain when the nodes of each label become one node."""
-    half = balanced_join(edges, labels, "a").selectExpr("b AS a", "label AS b")
-    both = balanced_join(half, labels, "a").selectExpr("label AS a", "b")
-    return both.where("a <> b").distinct()
+    half = balanced_join(edges, labels, "a").select("b", "label").toDF("a", "b")
+    both = balanced_join(half, labels, "a").select("label", "b").toDF("a", "b")
+    return both.where(F.col("a") != F.col("b")).distinct()
+
+
+def _roots(levels: list[DataFrame]) -> DataFrame:
+    """Follow each node's labels up to the `level` at which its component became one `root`."""
+    *lower, top = levels
+    roots = top.select("a", F.lit(len(lower)).alias("level"), F.col("label").alias("root"))
+    for level, labels in reversed(list(enumerate(lower))):
+        above = roots.withColumnRenamed("a", "label")
+        roots = balanced_join(labels, above, "label", "left").select(
+            "a",
+            F.coalesce("level", F.lit(level)).alias("level"),
+            F.coalesce("root", "label").alias("root"),
+        )
+    return roots
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,7 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions",
     2018). xxhash64 is one-to-one on bigints, so labels never collide.
     """
-    both_ways = links.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    a, b = F.col("a"), F.col("b")
+    both_ways = links.where(a != b).select(one_row_each({"a": a, "b": b}, {"a": b, "b": a}))
     edges = materialize(both_ways.distinct())
     levels = []
     while True:
@@ -45,46 +62,49 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not remaining:
             break
 
-    # A component is known by the pass in which it shrank to one node, and by that node.
-    roots = levels.pop().selectExpr("a", f"{len(levels)} AS level", "label AS root")
-    while levels:
-        above = roots.withColumnRenamed("a", "label")
-        roots = balanced_join(levels.pop(), above, "label", "left").selectExpr(
-            "a", f"coalesce(level, {len(levels)}) AS level", "coalesce(root, label) AS root"
-        )
+    roots = _roots(levels)
     components = roots.groupBy("level", "root").agg(
-        expr("min(a) AS component"), expr("count(*) AS size")
-    )
-    return balanced_join(roots, components, ["level", "root"]).selectExpr(
-        "a AS node", "component", "size"
+        F.min(a).alias("component"), F.count("*").alias("size")
     )
+    members = balanced_join(roots, components, ["level", "root"])
+    return members.select(a.alias("node"), "component", "size")
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
     """Each node's best route to a target (`via` null) and to each neighbour; old ones win ties."""
-    best = routes.groupBy("node", "via").agg(expr("min(struct(distance, target, is_new)) AS best"))
-    return best.selectExpr("node", "via", "best.*")
+    best = F.min(F.struct("distance", "target", "is_new"))
+    return routes.groupBy("node", "via").agg(best.alias("best")).select("node", "via", "best.*")
 
 
 def _extend(routes: DataFrame) -> DataFrame:
     """Offer each node its neighbours' best targets, and skip neighbours with only one way on."""
-    ahead = routes.groupBy(expr("node AS neighbour")).agg(
-        expr("min(IF(via IS NULL, struct(distance, target), NULL)) AS best"),
-        expr("min(IF(via IS NULL, NULL, struct(distance, via))) AS onward"),
-        expr("count(via) AS ways_on"),
+    node, via, distance, ways_on = map(F.col, ("node", "via", "distance", "ways_on"))
+    ahead = routes.groupBy(node.alias("neighbour")).agg(
+        F.min(F.when(via.isNull(), F.struct(distance, "target"))).alias("best"),
+        F.min(F.when(via.isNotNull(), F.struct(distance, via))).alias("onward"),
+        F.count(via).alias("ways_on"),
     )
-    steps = routes.where("via IS NOT NULL").selectExpr("node", "via AS neighbour", "distance")
-    extended = balanced_join(steps, ahead, "neighbour").selectExpr(
-        "node",
-        f"""stack(3,
-            best IS NOT NULL, NULL, distance + best.distance, best.target, true,
-            ways_on = 1 AND onward.via <> node,
-                onward.via, least(distance + onward.distance, {_FARTHEST}), NULL, false,
-            ways_on > 1, neighbour, distance, NULL, false
-        ) AS (possible, via, distance, target, is_new)""",
+    steps = routes.where(via.isNotNull()).select(node, via.alias("neighbour"), distance)
+
+    to_target = {
+        "possible": F.col("best").isNotNull(),
+        "target": F.col("best.target"),
+        "distance": distance + F.col("best.distance"),
+    }
+    past_neighbour = {
+        "possible": (ways_on == 1) & (F.col("onward.via") != node),
+        "via": F.col("onward.via"),
+        "distance": F.least(distance + F.col("onward.distance"), F.lit(_FARTHEST)),
+    }
+    to_junction = {"possible": ways_on > 1, "via": F.col("neighbour"), "distance": distance}
+    offered = (
+        balanced_join(steps, ahead, "neighbour")
+        .select(node, one_row_each(to_target, past_neighbour, to_junction))
+        .where("possible")
+        .withColumn("is_new", via.isNull())
     )
-    known = routes.where("via IS NULL").selectExpr("* EXCEPT (is_new)", "false AS is_new")
-    return _shortest(stack(known, extended.where("possible").drop("possible")))
+    known = routes.where(via.isNull()).withColumn("is_new", F.lit(False))
+    return _shortest(union_all(known, offered))
 
 
 def nearest_targets(edges: DataFrame, exits: DataFrame) -> DataFrame:
@@ -94,9 +114,9 @@ def nearest_targets(edges: DataFrame, exits: DataFrame) -> DataFrame:
     `target` at distance 0. Of equally near targets the smallest is taken. Unbranched
     stretches halve with every pass, so a chain of n nodes takes about log n passes.
     """
-    starts = stack(edges, exits.selectExpr("node", "target", "0L AS distance"))
-    routes = materialize(_shortest(starts.selectExpr("*", "false AS is_new")))
+    starts = union_all(edges, exits.withColumn("distance", F.lit(0).cast("bigint")))
+    routes = materialize(_shortest(starts.withColumn("is_new", F.lit(False))))
     while True:
-        routes, improved = materialize_and_count(_extend(routes), "is_new")
+        routes, improved = materialize_and_count(_extend(routes), F.col("is_new"))
         if not improved:
-            return routes.where("via IS NULL").selectExpr("node", "distance", "target")
+            return routes.where(F.col("via").isNull()).select("node", "distance", "target")

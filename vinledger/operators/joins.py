@@ -7,13 +7,14 @@ partitioning is reused, and a placeholder vin ends up in a single task. Joining
 an extra hash of the key gives the join a partitioning of its own. That costs one
 more shuffle of the aggregated side, and nothing when Spark finds a side small enough
 to broadcast. No broadcast is ever forced.
+
+Where both sides have one row per key there is nothing to split, and a plain join is cheaper.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from vinledger.functions.text import literal
+from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
@@ -25,13 +26,13 @@ def _names(on: Keys) -> list[str]:
 def balanced_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)`; for outer, semi and anti joins only `left` may be skewed."""
     keys = _names(on)
-    route = f"hash({', '.join(keys)}, {literal(how)}) AS _route"
-    routed_left, routed_right = left.selectExpr("*", route), right.selectExpr("*", route)
-    return routed_left.join(routed_right, ["_route", *keys], how).drop("_route")
+    route = F.hash(*keys)
+    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    return left.join(right, ["_route", *keys], how).drop("_route")
 
 
 def _distinct_keys(frame: DataFrame, on: Keys) -> DataFrame:
-    return frame.selectExpr(*_names(on)).distinct()
+    return frame.select(*_names(on)).distinct()
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
@@ -46,6 +47,11 @@ def drop_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
 
 def flag_matching(rows: DataFrame, others: DataFrame, on: Keys, flag: str) -> DataFrame:
     """All rows, with a boolean column `flag` that says whether their key occurs in `others`."""
-    found = _distinct_keys(others, on).selectExpr("*", "true AS _found")
-    joined = balanced_join(rows, found, on, "left")
-    return joined.selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
+    found = _distinct_keys(others, on).withColumn(flag, F.lit(True))
+    return balanced_join(rows, found, on, "left").fillna(False, [flag])
+
+
+def keep_repeated(rows: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key another row has too."""
+    repeated = rows.groupBy(*_names(on)).count().where(F.col("count") > 1)
+    return balanced_join(rows, repeated, on, "left_semi")

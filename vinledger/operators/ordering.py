@@ -2,37 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from vinledger.operators.joins import balanced_join
-from vinledger.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, group: str, block: str, order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, group: str, block: Column, order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`.
 
-    `block` is an expression that cuts the order into stretches: it never falls as
-    `order` rises. Rows are numbered within their block and then moved by the sizes of
-    the blocks before, so a task holds one block, or one row for each block of a group.
+    `block` cuts the order into stretches: it never falls as `order` rises. Rows are
+    numbered within their block and then moved by the sizes of the blocks before, so a
+    task holds one block, or one row for each block of a group.
     """
-    blocked = rows.selectExpr("*", f"{block} AS _block")
+    blocked = rows.withColumn("_block", block)
+    whole_group, size = Window.partitionBy(group), F.col("count")
     sizes = blocked.groupBy(group, "_block").count()
-    offsets = sizes.selectExpr(
+    offsets = sizes.select(
         group,
         "_block",
-        f"sum(count) OVER (PARTITION BY {group} ORDER BY _block) - count AS _before",
-        f"sum(count) OVER (PARTITION BY {group}) AS group_size",
+        (F.sum(size).over(whole_group.orderBy("_block")) - size).alias("_before"),
+        F.sum(size).over(whole_group).alias("group_size"),
     )
-    in_block = f"row_number() OVER (PARTITION BY {group}, _block ORDER BY {', '.join(order)})"
-    return balanced_join(blocked, offsets, [group, "_block"]).selectExpr(
-        "* EXCEPT (_block, _before)", f"_before + {in_block} AS position"
+    in_block = F.row_number().over(Window.partitionBy(group, "_block").orderBy(*order))
+    return (
+        balanced_join(blocked, offsets, [group, "_block"])
+        .withColumn("position", F.col("_before") + in_block)
+        .drop("_block", "_before")
     )
 
 
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `slice`, which cuts the rows into stretches of similar size along `order`.
 
-    The cuts come from a sample, so the result is stored for all readers to see the same.
+    The cuts come from a sample and differ between jobs, so whatever is derived from them
+    has to be stored before it is read twice.
     """
-    ranges = rows.repartitionByRange(*order)
-    return materialize(ranges.selectExpr("*", "spark_partition_id() AS slice"))
+    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())

@@ -10,8 +10,10 @@ no candidates.
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from vinledger.functions.columns import one_row_each
 from vinledger.operators.joins import balanced_join
 
 _LENGTH_CHANGES = (-1, 0, 1)
@@ -19,31 +21,32 @@ _LENGTH_CHANGES = (-1, 0, 1)
 _Pairs = Sequence[tuple[int, int]]
 
 
-def _each(pairs: _Pairs, names: str) -> str:
-    return f"inline(array({', '.join(f'struct{pair}' for pair in pairs)})) AS ({names})"
-
-
 def _signatures(
-    texts: DataFrame, text: str, within: Sequence[str], pieces: int, gaps: _Pairs, growths: _Pairs
+    texts: DataFrame, name: str, within: Sequence[str], pieces: int, gaps: _Pairs, growths: _Pairs
 ) -> DataFrame:
     """A row for each pair of pieces left out (`gaps`) and each way these may have grown."""
+    text, size, gap1, gap2 = map(F.col, (name, "size", "gap1", "gap2"))
+    growth1, growth2 = F.col("growth1"), F.col("growth2")
+
+    def start_of(piece: Column) -> Column:
+        return (size * piece / pieces).cast("int")
 
-    def cut(piece: str) -> str:
-        return f"int(size * ({piece}) DIV {pieces})"
+    after_gap1 = start_of(gap1 + 1)
+    head = F.left(text, start_of(gap1))
+    middle = text.substr(after_gap1 + growth1 + 1, start_of(gap2) - after_gap1)
+    tail = F.right(text, size - start_of(gap2 + 1))
+    signature = F.xxhash64(*within, size, gap1, gap2, head, middle, tail)
 
-    head = f"left({text}, {cut('gap1')})"
-    middle = f"substr({text}, {cut('gap1 + 1')} + growth1 + 1, {cut('gap2')} - {cut('gap1 + 1')})"
-    tail = f"right({text}, size - {cut('gap2 + 1')})"
-    parts = ", ".join([*within, "size", "gap1", "gap2", head, middle, tail])
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.selectExpr(*within, text)
+        texts.select(*within, text)
         .distinct()
         # Few bytes of text make many signatures, so tasks must not be sized by their input.
         .repartition(tasks, text, *within)
-        .selectExpr("*", f"length({text}) AS letters", _each(growths, "growth1, growth2"))
-        .selectExpr("*", "letters - growth1 - growth2 AS size", _each(gaps, "gap1, gap2"))
-        .selectExpr(*within, text, f"xxhash64({parts}) AS signature")
+        .select("*", one_row_each(*({"growth1": one, "growth2": two} for one, two in growths)))
+        .withColumn("size", F.length(text) - growth1 - growth2)
+        .select("*", one_row_each(*({"gap1": one, "gap2": two} for one, two in gaps)))
+        .select(*within, text, signature.alias("signature"))
     )
 
 
@@ -69,6 +72,8 @@ def similar_texts(
         _signatures(right, "other_text", within, pieces, gaps, [(0, 0)]),
         [*within, "signature"],
     )
-    distance = f"IF(text = other_text, 0, levenshtein(text, other_text, {max_edits}))"
-    measured = candidates.selectExpr(*within, "text", "other_text", f"{distance} AS distance")
-    return measured.where("distance >= 0").distinct()
+    text, other = F.col("text"), F.col("other_text")
+    # Beyond its threshold, levenshtein gives -1.
+    distance = F.when(text == other, 0).otherwise(F.levenshtein(text, other, max_edits))
+    measured = candidates.select(*within, text, other, distance.alias("distance"))
+    return measured.where(F.col("distance") >= 0).distinct()

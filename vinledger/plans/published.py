@@ -1,19 +1,19 @@
 """Read back what a run has published."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.feed.parsing import EXTRAS_AS_TEXT
-from vinledger.functions.text import identifier, literal
-from vinledger.operators.frames import stack
+from vinledger.feed.parsing import extras_as_text
+from vinledger.operators.frames import union_all
 from vinledger.plans.run import AUDIT_SCHEMA
 from vinledger.sales.report import REPORT_HEADINGS
-from vinledger.schema import EXTRAS_SCHEMA, FEED_FIELDS, FEED_SCHEMA
+from vinledger.schema import EXTRAS_SCHEMA, FEED_SCHEMA
 from vinledger.sources.feed_files import read_written_feed
 from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Commit, Store
 
 _REPORT_SCHEMA = ", ".join(
-    f"{identifier(heading)} {'DATE' if column == 'handed_over_on' else 'STRING'}"
+    f"`{heading}` {'DATE' if column == 'handed_over_on' else 'STRING'}"
     for column, heading in REPORT_HEADINGS.items()
 )
 _REJECTS_SCHEMA = f"row_id BIGINT, {FEED_SCHEMA}, bad_fields ARRAY<STRING>"
@@ -27,7 +27,7 @@ def read_next_feed(store: Store, commit: Commit) -> DataFrame:
 def read_sent_rows(store: Store, commit: Commit) -> DataFrame:
     """The outgoing rows of a run over raw files, with `extras` as 'name=value'."""
     rows = store.read("sent_rows", f"{FEED_SCHEMA}, {EXTRAS_SCHEMA}", commit)
-    return rows.selectExpr(*FEED_FIELDS, f"{EXTRAS_AS_TEXT} AS extras")
+    return rows.withColumn("extras", extras_as_text())
 
 
 def read_backup(store: Store, commit: Commit) -> DataFrame:
@@ -59,8 +59,9 @@ def output_sizes(store: Store, commit: Commit) -> DataFrame:
         "feed_backup": read_backup,
         "feed_rejects": read_rejects,
     }
+    row_count = F.count("*").alias("row_count")
     sizes = (
-        read(store, commit).selectExpr(f"{literal(name)} AS output_name", "count(*) AS row_count")
+        read(store, commit).agg(F.lit(name).alias("output_name"), row_count)
         for name, read in readers.items()
     )
-    return stack(*sizes)
+    return union_all(*sizes)

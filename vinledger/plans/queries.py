@@ -1,184 +1,225 @@
 """Single outputs of a run whose feed is the whole table `feed_rows`.
 
-Each reads the tables in `data_dir`. Those that take `out_dir` publish their output
-there, or in a scratch folder if none is given, and return what was stored. The
-complete job, from feed files to all outputs, is `vinledger.plans.run.run_daily`.
+`vinledger.catalog` explains their common arguments. The complete job, from feed files to
+all outputs, is `vinledger.plans.run.run_daily`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.feed.cleaning import cleaned, rejected, screen
+from vinledger.feed.cleaning import cleaned, rejects, screen
+from vinledger.functions.columns import sum_where
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
-from vinledger.functions.text import literal
-from vinledger.operators.frames import stack
+from vinledger.functions.feed import is_pending
+from vinledger.functions.text import or_empty
+from vinledger.operators.frames import union_all
 from vinledger.plans import published, tracing
 from vinledger.plans.reconciliation import Reconciliation, touched_vins
 from vinledger.plans.replay import replay
 from vinledger.plans.run import Run, RunSpec, write_backup
-from vinledger.schema import PENDING, RELEASED
-from vinledger.sources.ledger import read_ledger, with_copies
+from vinledger.schema import RELEASED
+from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, Tables, open_tables
 
 
 def _table_plan(tables: Tables, window: ReleaseWindow) -> Reconciliation:
-    screened, ledger = screen(tables.feed_rows), with_copies(tables.feed_ledger)
-    return Reconciliation.of(screened, ledger, tables, window)
+    return Reconciliation.of(screen(tables.feed_rows), tables.ledger, tables, window)
 
 
-def _table_run(store: Store, data_dir: str, name: str, window: ReleaseWindow) -> Run:
-    tables = Tables.in_folder(store.spark, data_dir)
+def _table_run(store: Store, source: Source, name: str, window: ReleaseWindow) -> Run:
+    tables = open_tables(store.spark, source)
     spec = RunSpec(f"{name}-{window.run_date}-{window.days}d", window)
     return Run(screen(tables.feed_rows), tables, store, spec)
 
 
 def next_feed(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Build the outgoing survey feed from the confirmed, released and resent rows."""
+    """Write the files for the survey system: the confirmed, released and resent rows.
+
+    Confirmed and released rows go out once per confirmed date of their vin, with that date
+    in place of the dealer's. Consent gaps are closed, and public vehicles and repeats left
+    out. Publishes `next_feed` and `feed_rejects`, and returns the rows of the files.
+    """
     store = Store(spark, out_dir)
-    commit = _table_run(store, data_dir, "next_feed", window).execute(["next_feed", "feed_rejects"])
+    commit = _table_run(store, source, "next_feed", window).execute(["next_feed", "feed_rejects"])
     return published.read_next_feed(store, commit)
 
 
 def ledger_next(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Move the ledger one run forward: park unconfirmed rows and mark the released vins."""
+    """Publish the ledger as the run leaves it, and return all its rows.
+
+    Unconfirmed feed rows are added as pending. A vin with a pending private row and a
+    delivery inside the window is released, with all its rows.
+    """
     store = Store(spark, out_dir)
-    commit = _table_run(store, data_dir, "ledger_next", window).execute(["ledger_next"])
+    commit = _table_run(store, source, "ledger_next", window).execute(["ledger_next"])
     return read_ledger(store, commit).drop("extras", "copies")
 
 
 def change_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Describe every vin that the run touched, with its status and any change of consent."""
+    """Tell the business which vehicles the run touched, whose they are and what became of them.
+
+    The rows of `vehicle_report` for the vins of `vin_status`, once per status, with
+    `consent_changed` 'Si' if the run turned the vin's survey consent on.
+    """
     store = Store(spark, out_dir)
-    commit = _table_run(store, data_dir, "change_report", window).execute(["change_report"])
+    commit = _table_run(store, source, "change_report", window).execute(["change_report"])
     return published.read_report(store, commit)
 
 
 def run_audit(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Record how many rows and vins each stage of the run handled."""
+    """Add the run's rows and vins per stage to the audit table, so that runs can be compared.
+
+    One row per stage. The rows read are the sum of those rejected, delivered and parked.
+    """
     store = Store(spark, out_dir)
-    commit = _table_run(store, data_dir, "run_audit", window).execute(["run_audit"])
+    commit = _table_run(store, source, "run_audit", window).execute(["run_audit"])
     audit = published.read_audit(store, commit)
-    return audit.where(f"run_id = {literal(commit.label)}").drop("run_id", "run_time")
+    return audit.where(F.col("run_id") == commit.label).drop("run_id", "run_time")
 
 
 def feed_backup(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Clean the feed and keep a backup of it under the time of the run."""
+    """Keep the cleaned feed as ';' files, in a folder named after the time of the run.
+
+    Every row that isn't quarantined is there, repeats included. Earlier backups stay, and
+    an empty feed leaves none.
+    """
     store, spec = Store(spark, out_dir), RunSpec("feed_backup", window)
-    feed = cleaned(screen(Tables.in_folder(spark, data_dir).feed_rows))
+    feed = cleaned(screen(open_tables(spark, source).feed_rows))
     commit = store.publish(store.head(), spec.run_id, write_backup(store, feed, spec.run_time))
     return published.read_backup(store, commit)
 
 
-def feed_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the feed rows whose dealer or phone codes aren't numbers."""
-    feed_rows = Tables.in_folder(spark, data_dir).feed_rows.drop("arrived_at")
-    return Store(spark, out_dir).replace("feed_rejects", rejected(screen(feed_rows)))
+def feed_rejects(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Set aside the feed rows with a dealer or phone code that is no number.
+
+    They are published exactly as they came, with the names of their `bad_fields`.
+    """
+    feed_rows = open_tables(spark, source).feed_rows.drop("arrived_at")
+    return Store(spark, out_dir).replace("feed_rejects", rejects(screen(feed_rows)))
 
 
 def vin_status(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Tag every vin that the run touches as unconfirmed, confirmed, released or resent."""
-    decisions = _table_plan(Tables.in_folder(spark, data_dir), window).decisions
-    return touched_vins(decisions).selectExpr("vin", "explode(statuses) AS status")
+    """Give the statuses under which the change report lists each vin.
+
+    One row per vin and status: 'Si' confirmed, 'No' parked, 'Procesado' released and
+    'Reenvio' resent.
+    """
+    decisions = _table_plan(open_tables(spark, source), window).decisions
+    return touched_vins(decisions).select("vin", F.explode("statuses").alias("status"))
 
 
 def feed_row_fates(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Tell what the run does with each feed row, to answer a dealer who asks after a survey."""
-    plan = _table_plan(Tables.in_folder(spark, data_dir), window)
+    """Tell what the run does with each feed row, to answer a dealer who asks after a survey.
+
+    Its `fate` is 'sent', 'withheld_as_public', 'parked', 'parked_and_resent' or 'quarantined'.
+    """
+    plan = _table_plan(open_tables(spark, source), window)
     return tracing.row_fates(plan.screened, plan.decisions)
 
 
 def resend_pending(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """List the rows that the run resends on request, and that later runs will send again."""
-    tables = Tables.in_folder(spark, data_dir)
+    """List the rows that the run resends on request, and that later runs will send again.
+
+    One row per distinct record, with the number of its `copies` in the ledger.
+    """
+    tables = open_tables(spark, source)
     return tracing.resent_rows(_table_plan(tables, window).next_ledger(), tables.resend_list)
 
 
 def ledger_changes(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Show, without writing anything, for which vins the run would change the ledger."""
-    plan = _table_plan(Tables.in_folder(spark, data_dir), window)
+    """Show, without writing anything, for which vins the run would change the ledger.
+
+    One row per such vin, with its pending and released rows before and after.
+    """
+    plan = _table_plan(open_tables(spark, source), window)
     return tracing.ledger_difference(plan.ledger, plan.next_ledger())
 
 
 def repeated_surveys(
-    spark: SparkSession, data_dir: str, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Find the vehicles that the outgoing feed would survey more than once, and why."""
-    plan = _table_plan(Tables.in_folder(spark, data_dir), window)
-    return tracing.repeated_sends(plan.next_feed())
+    """Find the vehicles that the outgoing feed would survey more than once, and why.
+
+    One row per vin with several consenting rows, with the fields in which these differ.
+    """
+    return tracing.repeated_sends(_table_plan(open_tables(spark, source), window).next_feed())
 
 
 def daily_run_replay(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Catch up on a backlog of feeds day by day, carrying the ledger forward."""
-    return replay(Tables.in_folder(spark, data_dir), Store(spark, out_dir), window.days)
+    """Bring the ledger to where one run on each arrival day of the feed would have left it.
+
+    Each day sees only the confirmations loaded by then. Publishes the final ledger and
+    returns one row of counts per day; started again, it goes on where it stopped.
+    """
+    return replay(open_tables(spark, source), Store(spark, out_dir), window.days)
 
 
 def daily_run_restart(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
     """Rehearse a restart, and count each vin's published ledger and feed rows afterwards.
 
-    The first attempt stops when its ledger is written but nothing is published. The
-    second knows only what is stored and finishes the run; the third finds it done.
+    The first attempt stops at the worst moment: its ledger changes are written, its feed
+    isn't. The second knows only what is stored and finishes the run; the third finds it done.
     """
     store = Store(spark, out_dir)
-    outputs = ["next_feed", "ledger_next"]
 
     def attempt() -> Run:
-        return _table_run(Store(spark, store.root), data_dir, "restart", window)
+        return _table_run(Store(spark, store.root), source, "restart", window)
 
-    attempt().write(outputs)
-    attempt().execute(outputs)
-    attempt().execute(outputs)
+    attempt().write(["ledger_next"])
+    attempt().execute(["next_feed", "ledger_next"])
+    attempt().execute(["next_feed", "ledger_next"])
 
     head = store.head()
-    rows = stack(
-        read_ledger(store, head).selectExpr("coalesce(vin, '') AS vin", "state", "copies"),
-        published.read_next_feed(store, head).selectExpr("vin", "true AS sent"),
+    rows = union_all(
+        read_ledger(store, head).select("vin", "state", "copies"),
+        published.read_next_feed(store, head).select("vin", F.lit(True).alias("sent")),
     )
-    return rows.groupBy("vin").agg(
-        expr(f"sum(IF(state = {PENDING}, copies, 0)) AS pending_rows"),
-        expr(f"sum(IF(state = {RELEASED}, copies, 0)) AS released_rows"),
-        expr("count(sent) AS sent_rows"),
+    return rows.groupBy(or_empty("vin").alias("vin")).agg(
+        sum_where(is_pending(), "copies").alias("pending_rows"),
+        sum_where(F.col("state") == RELEASED, "copies").alias("released_rows"),
+        F.count("sent").alias("sent_rows"),
     )

@@ -15,7 +15,9 @@ class RawFileRun(Run):
     """A run whose feed is given as lines, and that also quarantines unusable files and lines."""
 
     def __init__(self, lines: DataFrame, tables: Tables, store: Store, spec: RunSpec) -> None:
-        super().__init__(land(parsing.parse_records(lines)), tables, store, spec)
+        with step(spec, "parse_feed"):
+            screened = land(parsing.parse_records(lines))
+        super().__init__(screened, tables, store, spec)
         self.lines = lines
 
     def steps(self) -> dict[str, Callable[[], Outputs]]:
@@ -26,10 +28,12 @@ class RawFileRun(Run):
         }
 
     def write_file_quarantine(self) -> Outputs:
-        return self.write_table("file_quarantine", parsing.unusable_files(self.lines))
+        """The files that were skipped for their header."""
+        return self._write_table("file_quarantine", parsing.unusable_files(self.lines))
 
     def write_line_quarantine(self) -> Outputs:
-        return self.write_table("line_quarantine", parsing.unreadable_lines(self.lines))
+        """The lines that gave no record."""
+        return self._write_table("line_quarantine", parsing.unreadable_lines(self.lines))
 
 
 def run_raw_files(
@@ -39,5 +43,5 @@ def run_raw_files(
     if published := store.find(spec.run_id):
         return published
     with step(spec, "read_feed"):
-        run = RawFileRun(read_lines(store.spark, feed_folder), tables, store, spec)
-    return run.execute(only)
+        lines = read_lines(store.spark, feed_folder)
+    return RawFileRun(lines, tables, store, spec).execute(only)

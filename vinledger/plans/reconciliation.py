@@ -6,24 +6,25 @@ shuffle of narrow rows, and each output is then at most one lookup into its resu
 """
 
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.feed.cleaning import IS_REJECTED, cleaned
+from vinledger.feed.cleaning import cleaned
+from vinledger.functions.columns import is_true, labels_where, one_row_each, sum_where
 from vinledger.functions.dates import ReleaseWindow
 from vinledger.functions.feed import (
-    HAS_CONSENT_GAP,
-    IS_NON_PRIVATE,
-    IS_OPEN,
-    IS_PENDING,
-    IS_PRIVATE,
-    IS_PUBLIC,
-    SURVEY_CONSENT,
     confirmed_dates,
+    has_consent_gap,
+    is_open,
+    is_pending,
+    is_private,
+    is_public,
+    survey_consent,
 )
-from vinledger.functions.text import labels_where, literal
-from vinledger.operators.frames import stack, with_values
+from vinledger.functions.text import or_empty
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import PENDING, RELEASED, record_columns
 from vinledger.sources.scratch import materialize
@@ -31,43 +32,45 @@ from vinledger.sources.tables import Tables
 
 STAGES = ("read", "rejected", "delivered", "parked", "released", "resent", "public")
 
-# The statuses that the change report shows, with the rows that earn a vin each.
-_STATUSES = {
-    "Si": "delivered_rows > 0 OR public_rows > 0",
-    "No": "parked_rows > 0",
-    "Procesado": "released_rows > 0",
-    "Reenvio": "resent_rows > 0",
-}
+
+def in_stage(stage: str) -> Column:
+    """Whether the decision about a vin puts any of its rows in that stage."""
+    return F.col(f"{stage}_rows") > 0
 
 
 def _rows_per_vin(screened: DataFrame, ledger: DataFrame, resend_list: DataFrame) -> DataFrame:
     """What the feed, the pending ledger and the resend list hold for each vin of the first two."""
-    rows = stack(
-        screened.selectExpr(
-            "coalesce(vin, '') AS vin",
-            f"NOT {IS_REJECTED} AS accepted",
-            f"{IS_PRIVATE} AS private",
-            f"{HAS_CONSENT_GAP} AS gap",
-        ),
-        ledger.where(IS_PENDING).selectExpr(
-            "vin",
-            f"IF({IS_PRIVATE}, copies, 0) AS open_rows",
-            f"IF({IS_NON_PRIVATE}, copies, 0) AS other_rows",
-            f"{HAS_CONSENT_GAP} AS gap",
-        ),
-        resend_list.selectExpr("vin", "true AS request"),
+    traits = (is_private().alias("private"), has_consent_gap().alias("gap"))
+    rows = union_all(
+        screened.select(or_empty("vin").alias("vin"), "rejected", *traits),
+        ledger.where(is_pending()).select("vin", "copies", *traits),
+        resend_list.select("vin", F.lit(True).alias("request")),
     )
+    accepted, from_ledger = ~F.col("rejected"), F.col("copies").isNotNull()
+    private, gap = F.col("private"), F.col("gap")
     vins = rows.groupBy("vin").agg(
-        expr("count(accepted) AS read_rows"),
-        expr("count_if(accepted) AS feed_rows"),
-        expr("count_if(accepted AND private) AS private_feed_rows"),
-        expr("count_if(accepted AND gap) > 0 AS feed_gap"),
-        expr("coalesce(sum(open_rows), 0) AS open_rows"),
-        expr("coalesce(sum(other_rows), 0) AS other_rows"),
-        expr("count_if(open_rows > 0 AND gap) > 0 AS ledger_gap"),
-        expr("count(request) > 0 AS requested"),
+        F.count("rejected").alias("read_rows"),
+        F.count_if(accepted).alias("feed_rows"),
+        F.count_if(accepted & private).alias("private_feed_rows"),
+        F.bool_or(accepted & gap).alias("feed_gap"),
+        sum_where(private, "copies").alias("open_rows"),
+        sum_where(~private, "copies").alias("other_rows"),
+        F.bool_or(from_ledger & gap).alias("ledger_gap"),
+        F.bool_or("request").alias("requested"),
+    )
+    has_rows = F.greatest("read_rows", "open_rows", "other_rows") > 0
+    return vins.where(F.col("vin").isNotNull() & has_rows)
+
+
+def _confirmations_per_vin(deliveries: DataFrame, window: ReleaseWindow) -> DataFrame:
+    """Whether each confirmed vin is `due` for release, and its distinct `dates`, null included."""
+    # A set of days is bounded by the calendar, however many rows the vin has.
+    days = F.collect_set("delivered_on")
+    has_undated = F.bool_or(F.col("delivered_on").isNull())
+    return deliveries.groupBy("vin").agg(
+        F.bool_or(window.holds("delivered_on")).alias("due"),
+        F.when(has_undated, F.concat(days, F.array(F.lit(None)))).otherwise(days).alias("dates"),
     )
-    return vins.where("vin IS NOT NULL AND read_rows + open_rows + other_rows > 0")
 
 
 def decide(
@@ -83,30 +86,28 @@ def decide(
     confirmed `dates` (null among them if a confirmation is undated) and
     `consent_changed`, true if a row is sent with its survey consent turned on.
     """
-    confirmations = deliveries.groupBy("vin").agg(
-        expr(f"count_if({window.holds('delivered_on')}) AS in_window"),
-        expr("bool_or(delivered_on IS NULL) AS undated"),
-        # A set of days is bounded by the calendar, however many rows the vin has.
-        expr("collect_set(delivered_on) AS dates"),
-    )
-    facts = (
-        _rows_per_vin(screened, ledger, resend_list)
-        .join(confirmations, "vin", "left")
-        .selectExpr("*", "in_window IS NOT NULL AS confirmed", "(in_window > 0) IS TRUE AS due")
-    )
-    return facts.selectExpr(
+    confirmed, due = F.col("dates").isNotNull(), is_true(F.col("due"))
+    requested, feed_rows, open_rows = map(F.col, ("requested", "feed_rows", "open_rows"))
+    released = due & (open_rows > 0)
+
+    def rows_if(condition: Column, rows: Column) -> Column:
+        return F.when(condition, rows).otherwise(0)
+
+    resendable_rows = open_rows + rows_if(~confirmed, F.col("private_feed_rows"))
+    feed_consent_changed = F.col("feed_gap") & (confirmed | requested)
+    ledger_consent_changed = F.col("ledger_gap") & (due | requested)
+    vins = _rows_per_vin(screened, ledger, resend_list)
+    return vins.join(_confirmations_per_vin(deliveries, window), "vin", "left").select(
         "vin",
         "read_rows",
-        "read_rows - feed_rows AS rejected_rows",
-        "IF(confirmed, feed_rows, 0) AS delivered_rows",
-        "IF(confirmed, 0, feed_rows) AS parked_rows",
-        "IF(due, open_rows, 0) AS released_rows",
-        "IF(requested AND NOT due, open_rows + IF(confirmed, 0, private_feed_rows), 0)"
-        " AS resent_rows",
-        "IF(confirmed AND NOT (due AND open_rows > 0), other_rows, 0) AS public_rows",
-        "IF(undated, array_append(dates, date(NULL)), dates) AS dates",
-        "feed_gap AND (confirmed OR requested) OR ledger_gap AND (due OR requested)"
-        " AS consent_changed",
+        (F.col("read_rows") - feed_rows).alias("rejected_rows"),
+        rows_if(confirmed, feed_rows).alias("delivered_rows"),
+        rows_if(~confirmed, feed_rows).alias("parked_rows"),
+        rows_if(released, open_rows).alias("released_rows"),
+        rows_if(requested & ~released, resendable_rows).alias("resent_rows"),
+        rows_if(confirmed & ~released, F.col("other_rows")).alias("public_rows"),
+        "dates",
+        is_true(feed_consent_changed | ledger_consent_changed).alias("consent_changed"),
     )
 
 
@@ -117,83 +118,98 @@ def outgoing_feed(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) -> D
     confirmed date; resent rows keep their dates. Consent gaps are closed and public
     vehicles left out.
     """
-    waiting = ledger.where(f"{IS_OPEN} AND vin IS NOT NULL").fillna("")
-    rows = stack(
-        feed.where(f"NOT {IS_PUBLIC}").selectExpr("*", "false AS from_ledger"),
-        waiting.selectExpr(*record_columns(ledger), "true AS from_ledger"),
+    waiting = ledger.where(is_open() & F.col("vin").isNotNull()).drop("state", "copies")
+    rows = union_all(
+        feed.where(~is_public()).withColumn("from_ledger", F.lit(False)),
+        waiting.fillna("").withColumn("from_ledger", F.lit(True)),
     )
     # Copies are folded before the dates of their vin multiply them.
-    candidates = rows.withColumn("survey_ok", expr(SURVEY_CONSENT)).distinct()
-    routes = decisions.where("delivered_rows + released_rows + resent_rows > 0").selectExpr(
-        "vin",
-        "dates",
-        "delivered_rows > 0 AS delivered",
-        "released_rows > 0 AS released",
-        "resent_rows > 0 AS resent",
-    )
-    is_confirmed = "IF(from_ledger, released, delivered)"
-    dated = (
+    candidates = rows.withColumn("survey_ok", survey_consent()).distinct()
+
+    ways_out = (in_stage(stage).alias(stage) for stage in ("delivered", "released", "resent"))
+    delivered, released, resent = map(F.col, ("delivered", "released", "resent"))
+    routes = decisions.select("vin", "dates", *ways_out).where(delivered | released | resent)
+    is_confirmed = F.when(F.col("from_ledger"), released).otherwise(delivered)
+    return (
         balanced_join(candidates, routes, "vin")
-        .where(f"{is_confirmed} OR (resent AND {IS_PRIVATE})")
-        .selectExpr(*record_columns(rows), f"explode_outer(IF({is_confirmed}, dates, NULL)) AS day")
+        .where(is_confirmed | (resent & is_private()))
+        .withColumn("day", F.explode_outer(F.when(is_confirmed, F.col("dates"))))
+        .withColumns(confirmed_dates("day"))
+        .select(*record_columns(rows))
+        .distinct()
     )
-    return with_values(dated, confirmed_dates("day")).drop("day").distinct()
+
+
+def as_parked(feed: DataFrame) -> DataFrame:
+    """Cleaned feed rows as they enter the ledger."""
+    return feed.withColumns({"state": F.lit(PENDING), "copies": F.lit(1)})
 
 
 def advance_ledger(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     """The ledger with unconfirmed feed rows parked and every row of a released vin marked."""
-    rows = stack(
-        ledger.selectExpr("*", "true AS from_ledger"),
-        feed.selectExpr("*", f"{PENDING} AS state", "1L AS copies"),
-    )
-    changes = decisions.selectExpr(
-        "vin", "parked_rows > 0 AS parked", "released_rows > 0 AS released"
-    ).where("parked OR released")
+    rows = union_all(ledger.withColumn("from_ledger", F.lit(True)), as_parked(feed))
+    parked, released = F.col("parked"), F.col("released")
+    changes = decisions.select(
+        "vin", in_stage("parked").alias("parked"), in_stage("released").alias("released")
+    ).where(parked | released)
     return (
         balanced_join(rows, changes, "vin", "left")
-        .where("from_ledger OR parked")
-        .selectExpr(*record_columns(rows), f"IF(released, {RELEASED}, state) AS state", "copies")
+        .where(F.col("from_ledger") | parked)
+        .withColumn("state", F.when(released, RELEASED).otherwise(F.col("state")))
+        .select(*record_columns(rows), "state", "copies")
     )
 
 
 def touched_vins(decisions: DataFrame) -> DataFrame:
     """The vins that the run reports on, with their `statuses` and `consent_changed`."""
-    tagged = decisions.selectExpr(
-        "vin", f"{labels_where(_STATUSES)} AS statuses", "consent_changed"
-    )
-    return tagged.where("size(statuses) > 0")
+    statuses = {
+        "Si": in_stage("delivered") | in_stage("public"),
+        "No": in_stage("parked"),
+        "Procesado": in_stage("released"),
+        "Reenvio": in_stage("resent"),
+    }
+    tagged = decisions.select("vin", labels_where(statuses).alias("statuses"), "consent_changed")
+    return tagged.where(F.size("statuses") > 0)
 
 
 def stage_counts(decisions: DataFrame) -> DataFrame:
     """The rows and distinct vins that each stage handled, zeros included."""
-    counts = ", ".join(
-        f"{literal(stage)}, coalesce(sum({stage}_rows), 0), count_if({stage}_rows > 0)"
+    counts = (
+        {
+            "stage": stage,
+            "row_count": sum_where(in_stage(stage), f"{stage}_rows"),
+            "vin_count": F.count_if(in_stage(stage)),
+        }
         for stage in STAGES
     )
-    return decisions.selectExpr(f"stack({len(STAGES)}, {counts}) AS (stage, row_count, vin_count)")
+    return decisions.select(one_row_each(*counts))
 
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """A screened feed and a ledger, together with the decisions about their vins."""
+    """A feed, screened and cleaned, and a ledger, together with the decisions about their vins."""
 
     screened: DataFrame
+    feed: DataFrame
     ledger: DataFrame
     decisions: DataFrame
 
     @classmethod
     def of(
         cls, screened: DataFrame, ledger: DataFrame, tables: Tables, window: ReleaseWindow
-    ) -> "Reconciliation":
+    ) -> Self:
+        """Decide by the confirmations and resend requests in `tables`."""
         decisions = decide(screened, ledger, tables.deliveries, tables.resend_list, window)
-        return cls(screened, ledger, decisions)
+        return cls(screened, cleaned(screened), ledger, decisions)
 
-    def stored(self) -> "Reconciliation":
+    def stored(self) -> Self:
         """The same with the decisions computed once, for several outputs to read."""
         return replace(self, decisions=materialize(self.decisions))
 
     def next_feed(self) -> DataFrame:
-        return outgoing_feed(cleaned(self.screened), self.ledger, self.decisions)
+        """The rows that go to the survey system."""
+        return outgoing_feed(self.feed, self.ledger, self.decisions)
 
     def next_ledger(self) -> DataFrame:
-        return advance_ledger(cleaned(self.screened), self.ledger, self.decisions)
+        """The ledger after the run."""
+        return advance_ledger(self.feed, self.ledger, self.decisions)

@@ -8,17 +8,19 @@ over the tables settles a whole span of days.
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
+from itertools import batched, pairwise
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vinledger.feed.cleaning import cleaned, screen
-from vinledger.functions.dates import date_literal, utc_day
-from vinledger.functions.feed import IS_PENDING, IS_PRIVATE
-from vinledger.operators.frames import stack
+from vinledger.functions.columns import is_true, one_row_each, sum_where
+from vinledger.functions.dates import utc_day
+from vinledger.functions.feed import is_pending, is_private
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
-from vinledger.schema import PENDING, RELEASED, record_columns
+from vinledger.plans.reconciliation import as_parked
+from vinledger.schema import RELEASED, record_columns
 from vinledger.sources.growing_tables import AppendTable
 from vinledger.sources.ledger import RELEASED_PART, import_ledger, working_ledger, write_ledger
 from vinledger.sources.scratch import materialize
@@ -29,88 +31,106 @@ _DAYS_SCHEMA = (
     "run_day DATE, passed_rows BIGINT, parked_rows BIGINT, released_vins BIGINT, "
     "pending_rows BIGINT"
 )
-_PASSES = "coalesce(run_day >= visible_from, false)"
+
+
+def _passes() -> Column:
+    """Whether a feed row, joined to its vin's timeline, found a confirmation on its own day."""
+    return is_true(F.col("run_day") >= F.col("visible_from"))
+
+
+def _first_run_from(day: Column, days: Sequence[date]) -> Column:
+    """The first of the run `days` that isn't before `day`; null if all are."""
+    run_day = F.when(day <= days[0], days[0]).when(day.isin(*days), day)
+    for before, after in pairwise(days):
+        if (after - before).days > 1:
+            run_day = run_day.when(day < after, after)
+    return run_day
 
 
 def _timelines(
     feed: DataFrame, ledger: DataFrame, deliveries: DataFrame, days: Sequence[date], window: int
 ) -> DataFrame:
     """Per vin: when it is first `visible_from`, its `released_on` and its `carried_rows`."""
-    next_run_day = " ".join(
-        f"WHEN usable_from <= {day} THEN {day}" for day in map(date_literal, days)
-    )
     loads = (
-        deliveries.selectExpr("vin", "delivered_on", f"{utc_day('loaded_at')} AS loaded_on")
-        .selectExpr("*", "greatest(loaded_on, delivered_on) AS usable_from")
-        .selectExpr("vin", "delivered_on", "loaded_on", f"CASE {next_run_day} END AS seen_on")
+        deliveries.withColumn("loaded_on", utc_day("loaded_at"))
+        .withColumn("usable_from", F.greatest("loaded_on", "delivered_on"))
+        .withColumn("seen_on", _first_run_from(F.col("usable_from"), days))
     )
-    evidence = stack(
+    evidence = union_all(
         loads,
-        feed.selectExpr("vin", "run_day", f"{IS_PRIVATE} AS private"),
-        ledger.where(IS_PENDING).selectExpr("vin", "copies", f"{IS_PRIVATE} AS private"),
+        feed.select("vin", "run_day", is_private().alias("private")),
+        ledger.where(is_pending()).select("vin", "copies", is_private().alias("private")),
     )
+    private = F.col("private")
+    is_timely = F.datediff("seen_on", "delivered_on") <= window
     facts = evidence.groupBy("vin").agg(
-        expr("min(loaded_on) AS visible_from"),
-        expr(f"min(IF(datediff(seen_on, delivered_on) <= {window}, seen_on, NULL)) AS due_on"),
-        expr("min(IF(private, run_day, NULL)) AS first_private_day"),
-        expr("count_if(private AND copies > 0) > 0 AS was_open"),
-        expr("coalesce(sum(copies), 0) AS carried_rows"),
-        expr("count(run_day) AS feed_rows"),
+        F.min("loaded_on").alias("visible_from"),
+        F.min(F.when(is_timely, F.col("seen_on"))).alias("due_on"),
+        F.min(F.when(private, F.col("run_day"))).alias("first_private_day"),
+        sum_where(private, "copies").alias("open_rows"),
+        F.sum("copies").alias("carried_rows"),
+        F.count("run_day").alias("feed_rows"),
     )
-    is_open = "vin IS NOT NULL AND (was_open OR first_private_day < visible_from)"
-    return facts.where("carried_rows + feed_rows > 0").selectExpr(
-        "vin", "visible_from", f"IF({is_open}, due_on, NULL) AS released_on", "carried_rows"
+    gets_open_row = (F.col("open_rows") > 0) | (F.col("first_private_day") < F.col("visible_from"))
+    released_on = F.when(F.col("vin").isNotNull() & gets_open_row, F.col("due_on"))
+    return facts.where(F.greatest("carried_rows", "feed_rows") > 0).select(
+        "vin", "visible_from", released_on.alias("released_on"), "carried_rows"
     )
 
 
-def _daily_counts(feed: DataFrame, timelines: DataFrame, days: Sequence[date]) -> DataFrame:
+def _events(feed: DataFrame, timelines: DataFrame, first_day: date) -> DataFrame:
+    """What happens on which `day`, with the change that it makes to the `pending` rows."""
+    passed, parked, carried = map(F.col, ("passed", "parked", "carried"))
+    released_on = F.col("released_on")
     arrivals = (
-        balanced_join(feed.selectExpr("vin", "run_day"), timelines, "vin")
-        .groupBy("run_day", "released_on")
-        .agg(expr(f"count_if({_PASSES}) AS passed"), expr(f"count_if(NOT {_PASSES}) AS parked"))
-    )
-    carried = timelines.groupBy("released_on").agg(
-        expr("sum(carried_rows) AS carried"), expr("count(*) AS vins")
+        balanced_join(feed.select("vin", "run_day"), timelines, "vin")
+        .groupBy("run_day", released_on)
+        .agg(F.count_if(_passes()).alias("passed"), F.count_if(~_passes()).alias("parked"))
     )
-    columns, first_day = "(day, passed, parked, released, pending)", date_literal(days[0])
-    events = stack(
-        arrivals.selectExpr(
-            "stack(2, run_day, passed, parked, 0L, parked, released_on, 0L, 0L, 0L, -parked)"
-            f" AS {columns}"
-        ),
-        carried.selectExpr(f"stack(1, released_on, 0L, 0L, vins, -carried) AS {columns}"),
-        timelines.selectExpr(
-            f"stack(1, {first_day}, 0L, 0L, 0L, coalesce(sum(carried_rows), 0)) AS {columns}"
-        ),
+    releases = timelines.groupBy(released_on).agg(
+        F.sum("carried_rows").alias("carried"), F.count("*").alias("vins")
     )
+    arriving = {"day": F.col("run_day"), "passed": passed, "parked": parked, "pending": parked}
+    releasing = {"day": released_on, "released": F.col("vins"), "pending": -carried}
+    return union_all(
+        timelines.agg(F.lit(first_day).alias("day"), F.sum("carried_rows").alias("pending")),
+        arrivals.select(one_row_each(arriving, {"day": released_on, "pending": -parked})),
+        releases.select(one_row_each(releasing)),
+    ).fillna(0)
+
+
+def _daily_counts(feed: DataFrame, timelines: DataFrame, days: Sequence[date]) -> DataFrame:
+    day = F.col("day")
+    is_own_day = day == F.col("run_day")
     # A change in the pending rows counts on its own run day and on every later one.
-    from_then_on = f"filter(array({', '.join(map(date_literal, days))}), later -> later >= day)"
+    from_then_on = F.filter(F.lit(list(days)), lambda later: later >= day)
     return (
-        events.selectExpr("*", f"explode({from_then_on}) AS run_day")
+        _events(feed, timelines, days[0])
+        .withColumn("run_day", F.explode(from_then_on))
         .groupBy("run_day")
         .agg(
-            expr("sum(IF(day = run_day, passed, 0)) AS passed_rows"),
-            expr("sum(IF(day = run_day, parked, 0)) AS parked_rows"),
-            expr("sum(IF(day = run_day, released, 0)) AS released_vins"),
-            expr("sum(pending) AS pending_rows"),
+            sum_where(is_own_day, "passed").alias("passed_rows"),
+            sum_where(is_own_day, "parked").alias("parked_rows"),
+            sum_where(is_own_day, "released").alias("released_vins"),
+            F.sum("pending").alias("pending_rows"),
         )
     )
 
 
 def _final_ledger(feed: DataFrame, ledger: DataFrame, timelines: DataFrame) -> DataFrame:
-    rows = stack(ledger, feed.selectExpr("*", f"{PENDING} AS state", "1L AS copies"))
-    state = f"IF(released_on IS NULL, state, {RELEASED}) AS state"
+    rows = union_all(ledger, as_parked(feed))
+    state = F.when(F.col("released_on").isNotNull(), RELEASED).otherwise(F.col("state"))
     return (
         balanced_join(rows, timelines, "vin", "left")
-        .where(f"NOT {_PASSES}")
-        .selectExpr(*record_columns(rows), state, "copies")
+        .where(~_passes())
+        .select(*record_columns(rows), state.alias("state"), "copies")
     )
 
 
 def _unreplayed_days(arrivals: DataFrame, replayed: DataFrame, until: date) -> list[date]:
     """The arrival days after the last replayed one; the calendar bounds their number."""
-    [last] = replayed.selectExpr("max(run_day)").first()
-    days = (row.run_day for row in arrivals.selectExpr("run_day").distinct().collect())
+    [last] = replayed.agg(F.max("run_day")).first()
+    days = (row.run_day for row in arrivals.select("run_day").distinct().collect())
     return sorted(day for day in days if (last is None or day > last) and day <= until)
 
 
@@ -128,10 +148,10 @@ def replay(
     """
     counts = AppendTable(store, "replayed_days", _DAYS_SCHEMA)
     head = store.head()
-    arrivals = tables.feed_rows.selectExpr("*", f"{utc_day('arrived_at')} AS run_day")
+    arrivals = tables.feed_rows.withColumn("run_day", utc_day("arrived_at"))
     for days in batched(_unreplayed_days(arrivals, counts.read(head), until), days_per_commit):
-        span = f"run_day BETWEEN {date_literal(days[0])} AND {date_literal(days[-1])}"
-        feed = cleaned(screen(arrivals.where(span)), "run_day")
+        in_span = F.col("run_day").between(days[0], days[-1])
+        feed = cleaned(screen(arrivals.where(in_span)), "run_day")
         ledger = working_ledger(store, head, tables)
         timelines = materialize(_timelines(feed, ledger, tables.deliveries, days, window_days))
         final_ledger = _final_ledger(feed, ledger, timelines)

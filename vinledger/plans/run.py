@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.feed.cleaning import cleaned, rejected, screen
-from vinledger.functions.dates import ReleaseWindow, instant_literal
-from vinledger.functions.text import literal
+from vinledger.feed.cleaning import rejects, screen
+from vinledger.functions.dates import ReleaseWindow
 from vinledger.operators.concurrency import side_by_side
 from vinledger.plans.reconciliation import Reconciliation, stage_counts, touched_vins
 from vinledger.sales.report import REPORT_HEADINGS, changes
@@ -31,13 +31,12 @@ log = logging.getLogger(__name__)
 
 AUDIT_SCHEMA = "run_id STRING, run_time TIMESTAMP, stage STRING, row_count BIGINT, vin_count BIGINT"
 _LEDGER_STEP = "ledger_next"
-# How often each step reads the decisions, which are stored if they are needed more than once.
-_DECISION_READS = {"change_report": 3, "next_feed": 1, "run_audit": 1, _LEDGER_STEP: 1}
+_STEPS_THAT_READ_DECISIONS = {"change_report", "next_feed", "run_audit", _LEDGER_STEP}
 
 
 @dataclass(frozen=True)
 class RunSpec:
-    """What identifies a run. Without `started_at`, it is stamped with the end of its run date."""
+    """What identifies a run."""
 
     run_id: str
     window: ReleaseWindow
@@ -45,6 +44,7 @@ class RunSpec:
 
     @property
     def run_time(self) -> datetime:
+        """The time on its backup and audit record: `started_at`, or else the end of its date."""
         return self.started_at or datetime.combine(self.window.run_date, time(23, 59, 59), UTC)
 
 
@@ -66,16 +66,17 @@ def step(spec: RunSpec, name: str) -> Iterator[None]:
 class Run:
     """The reconciliation of a screened feed with the ledger that `store` published last.
 
-    The first run in a store starts from `tables.feed_ledger`.
+    The first run in a store starts from `tables.ledger`.
     """
 
     def __init__(self, screened: DataFrame, tables: Tables, store: Store, spec: RunSpec) -> None:
         self.tables = tables
         self.store = store
         self.spec = spec
-        self.base = store.head()
-        ledger = working_ledger(store, self.base, tables)
-        self.plan = Reconciliation.of(screened, ledger, tables, spec.window)
+        with step(spec, "open_tables"):
+            self.base = store.head()
+            ledger = working_ledger(store, self.base, tables)
+            self.plan = Reconciliation.of(screened, ledger, tables, spec.window)
 
     def steps(self) -> dict[str, Callable[[], Outputs]]:
         """The steps by name; each writes one output and returns what is to be published."""
@@ -99,7 +100,7 @@ class Run:
     def write(self, only: Sequence[str] | None = None) -> Outputs:
         """Write the outputs without publishing them: the ledger last, the others side by side."""
         names = list(only or self.steps())
-        if sum(_DECISION_READS.get(name, 0) for name in names) > 1:
+        if len(_STEPS_THAT_READ_DECISIONS.intersection(names)) > 1:
             with step(self.spec, "decide"):
                 self.plan = self.plan.stored()
         others = (name for name in names if name != _LEDGER_STEP)
@@ -108,46 +109,49 @@ class Run:
             written.append(self._take_step(_LEDGER_STEP))
         return {output: folders for outputs in written for output, folders in outputs.items()}
 
-    def _take_step(self, name: str) -> Outputs:
-        with step(self.spec, name):
-            return self.steps()[name]()
-
-    def write_table(self, output: str, rows: DataFrame) -> Outputs:
-        return {output: [self.store.write(output, rows)]}
-
     def write_report(self) -> Outputs:
-        report = changes(touched_vins(self.plan.decisions), self.tables)
-        headed = report.toDF(*(REPORT_HEADINGS[column] for column in report.columns))
-        return self.write_table("change_report", headed)
+        """The change report, under the headings that its readers know."""
+        report = changes(materialize(touched_vins(self.plan.decisions)), self.tables)
+        return self._write_table("change_report", report.withColumnsRenamed(REPORT_HEADINGS))
 
     def write_next_feed(self) -> Outputs:
+        """The files for the survey system."""
         rows = self.plan.next_feed()
         table: Outputs = {}
         if "extras" in rows.columns:
             # The header depends on the rows, so they are stored before the files are begun.
-            table = self.write_table("sent_rows", rows)
+            table = self._write_table("sent_rows", rows)
             rows = self.store.spark.read.schema(rows.schema).parquet(*table["sent_rows"])
         folder = self.store.new_folder("next_feed")
         write_feed(rows, folder)
         return {**table, "next_feed": [folder]}
 
     def write_backup(self) -> Outputs:
-        return write_backup(self.store, cleaned(self.plan.screened), self.spec.run_time)
+        """The cleaned feed."""
+        return write_backup(self.store, self.plan.feed, self.spec.run_time)
 
     def write_rejects(self) -> Outputs:
-        return self.write_table("feed_rejects", rejected(self.plan.screened))
+        """The quarantine of rows with unreadable codes."""
+        return self._write_table("feed_rejects", rejects(self.plan.screened))
 
     def write_audit(self) -> Outputs:
-        counts = stage_counts(self.plan.decisions).selectExpr(
-            f"{literal(self.spec.run_id)} AS run_id",
-            f"{instant_literal(self.spec.run_time)} AS run_time",
-            "*",
+        """This run's stage counts, added to those of the runs before."""
+        counts = stage_counts(self.plan.decisions).withColumns(
+            {"run_id": F.lit(self.spec.run_id), "run_time": F.lit(self.spec.run_time)}
         )
         return AppendTable(self.store, "run_audit", AUDIT_SCHEMA).with_rows(self.base, counts)
 
     def write_ledger(self) -> Outputs:
+        """The next version of the ledger."""
         return write_ledger(self.store, self.plan.next_ledger(), self.base.folders(RELEASED_PART))
 
+    def _take_step(self, name: str) -> Outputs:
+        with step(self.spec, name):
+            return self.steps()[name]()
+
+    def _write_table(self, output: str, rows: DataFrame) -> Outputs:
+        return {output: [self.store.write(output, rows)]}
+
 
 def write_backup(store: Store, feed: DataFrame, run_time: datetime) -> Outputs:
     """Write a cleaned feed into a folder whose name ends with the run time, unless it is empty."""
@@ -160,7 +164,7 @@ def write_backup(store: Store, feed: DataFrame, run_time: datetime) -> Outputs:
 
 def land(records: DataFrame) -> DataFrame:
     """Parse and screen incoming records once, so that every output sees the same rows."""
-    return materialize(screen(records.selectExpr("monotonically_increasing_id() AS row_id", "*")))
+    return materialize(screen(records.withColumn("row_id", F.monotonically_increasing_id())))
 
 
 def run_daily(
@@ -175,6 +179,4 @@ def run_daily(
         return published
     with step(spec, "read_feed"):
         screened = land(read_feed(store.spark, feed_path))
-    with step(spec, "open_tables"):
-        run = Run(screened, tables, store, spec)
-    return run.execute(only)
+    return Run(screened, tables, store, spec).execute(only)

@@ -1,34 +1,32 @@
 """Explain a run afterwards: what became of each row, and what changed in the ledger."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.feed.cleaning import IS_REJECTED
-from vinledger.functions.feed import HAS_CONSENT_GAP, IS_OPEN, IS_PRIVATE, IS_PUBLIC
-from vinledger.functions.text import labels_where
-from vinledger.operators.frames import stack
+from vinledger.functions.columns import any_of, labels_where, sum_where
+from vinledger.functions.feed import has_consent_gap, is_open, is_private, is_public
+from vinledger.functions.text import or_empty
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join, keep_matching
+from vinledger.plans.reconciliation import in_stage
 from vinledger.schema import FEED_FIELDS, PENDING, RELEASED
 
+_STATES = {"pending": PENDING, "released": RELEASED}
+
 
 def row_fates(screened: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each feed row's `fate` in the run, and whether it went out with its consent turned on."""
-    rows = screened.selectExpr(
-        "row_id",
-        "coalesce(vin, '') AS vin",
-        f"{IS_REJECTED} AS rejected",
-        f"{IS_PRIVATE} AS private",
-        f"{IS_PUBLIC} AS public",
-        f"{HAS_CONSENT_GAP} AS gap",
+    rows = screened.fillna("", ["vin"]).withColumn("gap", has_consent_gap())
+    fate = (
+        F.when(F.col("rejected"), "quarantined")
+        .when(in_stage("delivered") & is_public(), "withheld_as_public")
+        .when(in_stage("delivered"), "sent")
+        .when(in_stage("resent") & is_private(), "parked_and_resent")
+        .otherwise("parked")
     )
-    return balanced_join(rows, decisions, "vin").selectExpr(
-        "row_id",
-        "vin",
-        """CASE WHEN rejected THEN 'quarantined'
-                WHEN delivered_rows > 0 THEN IF(public, 'withheld_as_public', 'sent')
-                WHEN resent_rows > 0 AND private THEN 'parked_and_resent'
-                ELSE 'parked' END AS fate""",
-        "gap AND fate IN ('sent', 'parked_and_resent') AS consent_turned_on",
+    turned_on = F.col("gap") & fate.isin("sent", "parked_and_resent")
+    return balanced_join(rows, decisions, "vin").select(
+        "row_id", "vin", fate.alias("fate"), turned_on.alias("consent_turned_on")
     )
 
 
@@ -38,31 +36,31 @@ def resent_rows(advanced_ledger: DataFrame, resend_list: DataFrame) -> DataFrame
     A resend doesn't change a row's state, so these go out again with every run until
     their vin is released or taken off the list.
     """
-    requested = keep_matching(advanced_ledger.where(IS_OPEN), resend_list, "vin")
-    return requested.fillna("").groupBy(*FEED_FIELDS).agg(expr("sum(copies) AS copies"))
+    requested = keep_matching(advanced_ledger.where(is_open()), resend_list, "vin")
+    return requested.fillna("").groupBy(*FEED_FIELDS).agg(F.sum("copies").alias("copies"))
 
 
 def ledger_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """The vins whose numbers of pending or released rows differ between two ledger versions."""
-    rows = stack(
-        before.selectExpr("vin", "state", "copies AS before"),
-        after.selectExpr("vin", "state", "copies AS after"),
+    rows = union_all(
+        before.select("vin", "state", F.col("copies").alias("before")),
+        after.select("vin", "state", F.col("copies").alias("after")),
     )
     counts = (
-        expr(f"coalesce(sum({version}) FILTER (WHERE state = {state}), 0) AS {name}_{version}")
-        for name, state in (("pending", PENDING), ("released", RELEASED))
+        sum_where(F.col("state") == state, version).alias(f"{name}_{version}")
+        for name, state in _STATES.items()
         for version in ("before", "after")
     )
-    vins = rows.groupBy(expr("coalesce(vin, '') AS vin")).agg(*counts)
-    return vins.where("pending_before <> pending_after OR released_before <> released_after")
+    vins = rows.groupBy(or_empty("vin").alias("vin")).agg(*counts)
+    return vins.where(any_of(F.col(f"{name}_before") != F.col(f"{name}_after") for name in _STATES))
 
 
 def repeated_sends(outgoing: DataFrame) -> DataFrame:
     """The vins with several consenting rows in an outgoing feed, and the fields that differ."""
-    varying = {field: f"min({field}) <> max({field})" for field in FEED_FIELDS if field != "vin"}
-    vins = (
-        outgoing.where("survey_ok = 'Y'")
+    varies = {field: F.min(field) != F.max(field) for field in FEED_FIELDS if field != "vin"}
+    return (
+        outgoing.where(F.col("survey_ok") == "Y")
         .groupBy("vin")
-        .agg(expr("count(*) AS survey_rows"), expr(f"{labels_where(varying)} AS differing_fields"))
+        .agg(F.count("*").alias("survey_rows"), labels_where(varies).alias("differing_fields"))
+        .where(F.col("survey_rows") > 1)
     )
-    return vins.where("survey_rows > 1")

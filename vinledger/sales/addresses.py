@@ -1,71 +1,60 @@
 """Find the addresses to which a vehicle's survey can be sent."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vinledger.functions.contacts import PLACEHOLDER_EMAIL, sendable_email
-from vinledger.functions.text import is_blank, literal
-from vinledger.operators.frames import stack
+from vinledger.functions.text import is_blank
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import DOCUMENT
 
 
-def _deal_answers(deals: DataFrame, contacts: DataFrame, buyers: DataFrame) -> DataFrame:
-    """What a vin's company deals answer when one starts to `ask` at 'contact' or 'end_buyer'."""
-    end_buyers = balanced_join(
-        deals, buyers.selectExpr("buyer_id AS end_buyer_id", "email"), "end_buyer_id"
-    ).selectExpr("vin", "true AS unanswered", f"{sendable_email('email')} AS end_email")
-    contact_persons = balanced_join(
-        deals.selectExpr("vin", "contact_id").distinct(),
-        contacts.selectExpr("contact_id", f"{sendable_email('email')} AS email").distinct(),
-        "contact_id",
-        "left",
-    )
-    # Starting at the end buyer is the same as finding no address for the contact.
-    first_answers = (
-        contact_persons.selectExpr(
-            "vin", "stack(2, 'contact', email, 'end_buyer', NULL) AS (ask, email)"
-        )
-        .distinct()
-        .selectExpr("*", "email IS NULL AS unanswered")
-    )
-    answers = balanced_join(first_answers, end_buyers.distinct(), ["vin", "unanswered"], "left")
-    return answers.selectExpr(
+def _answers(deals: DataFrame, people: DataFrame, key: str, how: str) -> DataFrame:
+    """Per vin, the distinct addresses (`answer`) of the people whom its deals name in `key`."""
+    addresses = people.select(key, sendable_email().alias("answer"))
+    named = balanced_join(deals.select("vin", key).distinct(), addresses, key, how)
+    return named.select("vin", "answer").distinct()
+
+
+def _ask(searches: DataFrame, whom: str, answers: DataFrame, failing_that: str) -> DataFrame:
+    """Give the searches whose `origin` is `whom` their vin's answers, and pass on those without."""
+    origin = F.col("origin")
+    offered = answers.withColumn("origin", F.lit(whom))
+    is_unanswered = (origin == whom) & F.col("answer").isNull()
+    return balanced_join(searches, offered, ["vin", "origin"], "left").select(
         "vin",
-        "ask",
-        "coalesce(email, end_email) AS email",
-        "IF(unanswered, 'end_buyer', 'contact') AS origin",
+        F.coalesce("email", "answer").alias("email"),
+        F.when(is_unanswered, failing_that).otherwise(origin).alias("origin"),
     )
 
 
-def survey_addresses(
+def address_candidates(
     vehicles: DataFrame, buyers: DataFrame, deals: DataFrame, contacts: DataFrame
 ) -> DataFrame:
-    """The distinct `vin`, `email` and `origin` of every vehicle that has a buyer.
+    """The `vin`, `email` and `origin` of every vehicle that has a buyer; a row may repeat.
 
     The buyer's own address comes first. A buyer who gave none is replaced by the
     company contact, then by the end buyer, then by a placeholder. One whose address
     holds nothing but separators skips the contact. Each step is reduced to distinct
     rows before the next, so repeated sales, registrations and deals never multiply.
     """
-    sales = vehicles.where("vin IS NOT NULL").selectExpr("vin", *DOCUMENT).distinct()
-    registered = buyers.selectExpr(
-        *DOCUMENT,
-        f"{sendable_email('email')} AS email",
-        f"IF({is_blank('email')}, 'contact', 'end_buyer') AS ask",
-    ).distinct()
-    own = balanced_join(sales, registered.where("email IS NOT NULL"), DOCUMENT)
-    lacking = balanced_join(sales, registered.where("email IS NULL"), DOCUMENT)
-    fallbacks = balanced_join(
-        lacking.selectExpr("vin", "ask").distinct(),
-        _deal_answers(deals, contacts, buyers),
-        ["vin", "ask"],
-        "left",
+    sales = vehicles.where(F.col("vin").isNotNull()).select("vin", *DOCUMENT).distinct()
+    email = sendable_email()
+    first_to_ask = F.when(is_blank("email"), "contact").otherwise("end_buyer")
+    writable = buyers.select(*DOCUMENT, email.alias("email")).dropna().distinct()
+    lacking = buyers.where(email.isNull()).select(*DOCUMENT, first_to_ask.alias("origin"))
+
+    own = balanced_join(sales, writable, DOCUMENT).withColumn("origin", F.lit("own"))
+    searches = (
+        balanced_join(sales, lacking.distinct(), DOCUMENT)
+        .select("vin", F.lit(None).cast("string").alias("email"), "origin")
+        .distinct()
     )
-    return stack(
-        own.selectExpr("vin", "email", "'own' AS origin"),
-        fallbacks.selectExpr(
-            "vin",
-            f"coalesce(email, {literal(PLACEHOLDER_EMAIL)}) AS email",
-            "IF(email IS NULL, 'placeholder', origin) AS origin",
-        ),
-    ).distinct()
+    # A deal without a known contact counts as a contact without address.
+    from_contacts = _answers(deals, contacts.distinct(), "contact_id", "left")
+    end_buyers = buyers.withColumnRenamed("buyer_id", "end_buyer_id")
+    from_end_buyers = _answers(deals, end_buyers, "end_buyer_id", "inner")
+    searches = _ask(searches, "contact", from_contacts, failing_that="end_buyer")
+    searches = _ask(searches, "end_buyer", from_end_buyers, failing_that="placeholder")
+    return union_all(searches.fillna(PLACEHOLDER_EMAIL, ["email"]), own.drop(*DOCUMENT))

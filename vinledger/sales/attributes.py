@@ -1,10 +1,10 @@
-"""Survey attributes of vehicles that need a lookup in another table."""
+"""Survey attributes of vehicles and buyers that take more than one expression."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions.buyers import IS_BUSINESS
+from vinledger.functions.buyers import is_business, phone_digits, sorted_phones
 from vinledger.functions.vehicles import fleet_flag, handover_attributes, survey_model
-from vinledger.operators.frames import with_values
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import DOCUMENT
 from vinledger.sources.tables import listed
@@ -12,16 +12,20 @@ from vinledger.sources.tables import listed
 
 def placed_cities(code_lists: DataFrame) -> DataFrame:
     """The cities whose department is listed: `city_code`, `department_code`, `department`."""
-    cities = listed(code_lists, "city").selectExpr("city_code", "parent_code AS department_code")
-    return cities.join(listed(code_lists, "department").drop("parent_code"), "department_code")
+    cities = listed(code_lists, "city").withColumnRenamed("parent_code", "department_code")
+    departments = listed(code_lists, "department").drop("parent_code")
+    return cities.drop("city").join(departments, "department_code")
+
+
+def with_phones(buyers: DataFrame) -> DataFrame:
+    """All buyers, with their phone entries sorted into `landline`, `mobile` and `mobile_dial`."""
+    return buyers.withColumns(phone_digits()).withColumns(sorted_phones()).drop("phone")
 
 
 def with_survey_model(vehicles: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The vehicles of a listed model, with its name in the survey system."""
-    models = listed(code_lists, "model").selectExpr(
-        "model_code", f"{survey_model('model')} AS survey_model"
-    )
-    return vehicles.join(models, "model_code")
+    name = survey_model(F.col("model")).alias("survey_model")
+    return vehicles.join(listed(code_lists, "model").select("model_code", name), "model_code")
 
 
 def with_policy(vehicles: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -31,15 +35,16 @@ def with_policy(vehicles: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 def with_handover(vehicles: DataFrame, showrooms: DataFrame) -> DataFrame:
     """All vehicles, with the attributes that depend on their handover."""
-    return with_values(vehicles.join(showrooms, "showroom_id", "left"), handover_attributes())
+    return vehicles.join(showrooms, "showroom_id", "left").withColumns(handover_attributes())
 
 
 def fleet_flags(vehicles: DataFrame, buyers: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The distinct `vin`, `buyer_id` and `fleet_flag` of all sales."""
-    sales = vehicles.where("vin IS NOT NULL").selectExpr("vin", *DOCUMENT, "policy_code").distinct()
-    kinds = buyers.selectExpr(*DOCUMENT, "buyer_id", f"{IS_BUSINESS} AS is_business")
+    sales = vehicles.where(F.col("vin").isNotNull()).select("vin", *DOCUMENT, "policy_code")
+    kinds = buyers.select(*DOCUMENT, "buyer_id", is_business().alias("is_business"))
+    flag = fleet_flag(F.col("policy"), F.col("is_business"))
     return (
-        balanced_join(with_policy(sales, code_lists), kinds, DOCUMENT)
-        .selectExpr("vin", "buyer_id", f"{fleet_flag('policy', 'is_business')} AS fleet_flag")
+        with_policy(balanced_join(sales.distinct(), kinds, DOCUMENT), code_lists)
+        .select("vin", "buyer_id", flag.alias("fleet_flag"))
         .distinct()
     )

@@ -1,62 +1,52 @@
 """Flaws in the sales tables that make the report drop vehicles or survey the wrong people."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.functions.contacts import DOCUMENT_KEY
-from vinledger.functions.feed import IS_PRIVATE, IS_PUBLIC
-from vinledger.functions.text import labels_where, literals
+from vinledger.functions.buyers import ALLOWS_CONTACT, REFUSES_CONTACT
+from vinledger.functions.columns import ColumnOrName, all_of, any_of, labels_where, sum_where
+from vinledger.functions.contacts import document_key
+from vinledger.functions.feed import is_private, is_public
 from vinledger.functions.vehicles import (
-    IS_PRIVATE_SERVICE,
-    IS_PUBLIC_SERVICE,
-    IS_REPORTABLE_SALE,
-    IS_SOLD,
+    is_private_service,
+    is_public_service,
+    is_reportable_sale,
+    is_sold,
 )
-from vinledger.operators.frames import stack
-from vinledger.operators.joins import balanced_join, flag_matching
+from vinledger.operators.frames import union_all
+from vinledger.operators.joins import balanced_join
 from vinledger.sales.attributes import placed_cities
 from vinledger.schema import CONTACT_CONSENTS, DOCUMENT
 from vinledger.sources.tables import Tables, listed
 
+_End = tuple[DataFrame, ColumnOrName]
 
-def _listed_code(kind: str) -> str:
-    return f"IF(kind = '{kind}', code, NULL)"
-
-
-# For each table, the links that start there and the links that end there, with their keys.
-_REFERENCES = {
-    "vehicles": {
-        "vehicle_buyer": DOCUMENT_KEY,
-        "vehicle_model": "model_code",
-        "vehicle_policy": "policy_code",
-        "vehicle_showroom": "showroom_id",
-    },
-    "buyers": {"buyer_city": "city_code"},
-    "company_deals": {
-        "deal_vehicle": "vin",
-        "deal_contact": "contact_id",
-        "deal_end_buyer": "end_buyer_id",
-    },
-}
-_TARGETS = {
-    "vehicles": {"deal_vehicle": "vin"},
-    "buyers": {"vehicle_buyer": DOCUMENT_KEY, "deal_end_buyer": "buyer_id"},
-    "company_contacts": {"deal_contact": "contact_id"},
-    "showrooms": {"vehicle_showroom": "showroom_id"},
-    "code_lists": {
-        "vehicle_model": _listed_code("model"),
-        "vehicle_policy": _listed_code("policy"),
-        "buyer_city": _listed_code("city"),
-        "city_department": _listed_code("department"),
-    },
-}
-
-
-def _link_ends(rows: DataFrame, keys: dict[str, str], is_source: bool) -> DataFrame:
-    ends = ", ".join(f"'{link}', string({key})" for link, key in keys.items())
-    return rows.selectExpr(
-        f"stack({len(keys)}, {ends}) AS (link_name, key)", f"{is_source} AS is_source"
-    )
+
+def _report_links(tables: Tables) -> dict[str, tuple[_End, _End]]:
+    """The links that the report follows, each from a table's column to another's."""
+    vehicles, buyers, deals = tables.vehicles, tables.buyers, tables.company_deals
+
+    def catalogue(kind: str) -> _End:
+        return listed(tables.code_lists, kind), f"{kind}_code"
+
+    cities = listed(tables.code_lists, "city")
+    return {
+        "vehicle_buyer": ((vehicles, document_key()), (buyers, document_key())),
+        "vehicle_model": ((vehicles, "model_code"), catalogue("model")),
+        "vehicle_policy": ((vehicles, "policy_code"), catalogue("policy")),
+        "vehicle_showroom": ((vehicles, "showroom_id"), (tables.showrooms, "showroom_id")),
+        "buyer_city": ((buyers, "city_code"), catalogue("city")),
+        "city_department": ((cities, "parent_code"), catalogue("department")),
+        "deal_vehicle": ((deals, "vin"), (vehicles, "vin")),
+        "deal_contact": ((deals, "contact_id"), (tables.company_contacts, "contact_id")),
+        "deal_end_buyer": ((deals, "end_buyer_id"), (buyers, "buyer_id")),
+    }
+
+
+def _keys(link: str, end: _End, is_source: bool) -> DataFrame:
+    rows, key = end
+    keys = rows.select(F.lit(link), key, F.lit(is_source)).toDF("link_name", "key", "is_source")
+    return keys.withColumn("key", F.col("key").cast("string"))
 
 
 def broken_links(tables: Tables) -> DataFrame:
@@ -64,75 +54,85 @@ def broken_links(tables: Tables) -> DataFrame:
 
     Both ends of all links are counted per key in one aggregation, which needs no join.
     """
-    cities = tables.code_lists.where("kind = 'city'")
-    all_links = literals(link for links in _TARGETS.values() for link in links)
-    ends = stack(
-        *(_link_ends(getattr(tables, name), keys, True) for name, keys in _REFERENCES.items()),
-        _link_ends(cities, {"city_department": "parent_code"}, True),
-        *(_link_ends(getattr(tables, name), keys, False) for name, keys in _TARGETS.items()),
-        cities.sparkSession.sql(f"SELECT explode(array({all_links})) AS link_name"),
+    links = _report_links(tables)
+    ends = union_all(
+        *(_keys(link, source, is_source=True) for link, (source, _) in links.items()),
+        *(_keys(link, target, is_source=False) for link, (_, target) in links.items()),
+        # A link between empty tables is reported too.
+        tables.spark.tvf.explode(F.lit(list(links))).toDF("link_name"),
     )
+    is_source, has_key, targets = F.col("is_source"), F.col("key").isNotNull(), F.col("targets")
     keys = ends.groupBy("link_name", "key").agg(
-        expr("count_if(is_source) AS sources"), expr("count_if(NOT is_source) AS targets")
+        F.count_if(is_source).alias("sources"), F.count_if(~is_source).alias("targets")
     )
     return keys.groupBy("link_name").agg(
-        expr("sum(sources) AS source_rows"),
-        expr("sum(IF(key IS NULL, sources, 0)) AS null_rows"),
-        expr("sum(IF(key IS NOT NULL AND targets = 0, sources, 0)) AS orphan_rows"),
-        expr("sum(IF(key IS NOT NULL AND targets > 1, sources, 0)) AS ambiguous_rows"),
+        F.sum("sources").alias("source_rows"),
+        sum_where(~has_key, "sources").alias("null_rows"),
+        sum_where(has_key & (targets == 0), "sources").alias("orphan_rows"),
+        sum_where(has_key & (targets > 1), "sources").alias("ambiguous_rows"),
     )
 
 
-def report_outcomes(vins: DataFrame, tables: Tables) -> DataFrame:
-    """For each distinct vin: 'reported', or the first check of the report that drops it."""
+def _checks_passed(tables: Tables) -> DataFrame:
+    """Per vin of the sales system, how many of its rows pass each check of the report."""
     buyers = tables.buyers.join(placed_cities(tables.code_lists), "city_code", "left")
-    documents = buyers.groupBy(*DOCUMENT).agg(expr("count(department_code) > 0 AS placed"))
-    models = listed(tables.code_lists, "model").selectExpr("model_code", "true AS has_model")
-    sales = balanced_join(
-        tables.vehicles.join(models, "model_code", "left"), documents, DOCUMENT, "left"
-    ).selectExpr("*", f"{IS_REPORTABLE_SALE} AS reportable", "placed IS NOT NULL AS has_buyer")
-    remaining = sales.groupBy("vin").agg(
-        expr(f"count_if({IS_SOLD}) AS sold"),
-        expr("count_if(reportable) AS reportable"),
-        expr("count_if(reportable AND has_buyer) AS with_buyer"),
-        expr("count_if(reportable AND has_buyer AND has_model) AS with_model"),
-        expr("count_if(has_model AND placed) AS shown"),
+    documents = buyers.groupBy(*DOCUMENT).agg((F.count("department_code") > 0).alias("placed"))
+    models = listed(tables.code_lists, "model").select("model_code", F.lit(True).alias("modelled"))
+    vehicles = tables.vehicles.join(models, "model_code", "left").withColumns(
+        {"sold": is_sold(), "reportable": is_reportable_sale()}
     )
-    asked = vins.selectExpr("vin").where("vin IS NOT NULL").distinct()
-    known = asked.join(remaining, "vin", "left")
-    return flag_matching(known, tables.excluded_vins, "vin", "excluded").selectExpr(
-        "vin",
-        """CASE WHEN sold IS NULL THEN 'unknown_vehicle'
-                WHEN sold = 0 THEN 'not_sold'
-                WHEN reportable = 0 THEN 'blocked_code'
-                WHEN with_buyer = 0 THEN 'no_buyer'
-                WHEN with_model = 0 THEN 'no_model'
-                WHEN excluded THEN 'excluded'
-                WHEN shown = 0 THEN 'no_city'
-                ELSE 'reported' END AS outcome""",
+    reportable, modelled, placed = map(F.col, ("reportable", "modelled", "placed"))
+    return (
+        balanced_join(vehicles, documents, DOCUMENT, "left")
+        .groupBy("vin")
+        .agg(
+            F.count_if("sold").alias("sold"),
+            F.count_if(reportable).alias("reportable"),
+            F.count_if(reportable & placed.isNotNull()).alias("with_buyer"),
+            F.count_if(reportable & placed.isNotNull() & modelled).alias("with_model"),
+            F.count_if(modelled & placed).alias("shown"),
+        )
     )
 
 
+def report_outcomes(vins: DataFrame, tables: Tables) -> DataFrame:
+    """For each distinct vin: 'reported', or the first check of the report that drops it."""
+    excluded = tables.excluded_vins.select("vin").distinct().withColumn("excluded", F.lit(True))
+    outcome = (
+        F.when(F.col("sold").isNull(), "unknown_vehicle")
+        .when(F.col("sold") == 0, "not_sold")
+        .when(F.col("reportable") == 0, "blocked_code")
+        .when(F.col("with_buyer") == 0, "no_buyer")
+        .when(F.col("with_model") == 0, "no_model")
+        .when(F.col("excluded"), "excluded")
+        .when(F.col("shown") == 0, "no_city")
+        .otherwise("reported")
+    )
+    asked = vins.select("vin").dropna().distinct()
+    known = asked.join(_checks_passed(tables), "vin", "left").join(excluded, "vin", "left")
+    return known.select("vin", outcome.alias("outcome"))
+
+
 def contradictions(feed_rows: DataFrame, vehicles: DataFrame, buyers: DataFrame) -> DataFrame:
     """Feed rows whose vehicle type or consents contradict all that the sales tables say."""
-    answers = buyers.selectExpr(*DOCUMENT, "consent").where("consent IN (0, 1)").distinct()
+    answered = buyers.where(F.col("consent").isin(REFUSES_CONTACT, ALLOWS_CONTACT))
     says = (
-        balanced_join(vehicles, answers, DOCUMENT, "left")
+        balanced_join(vehicles, answered.select(*DOCUMENT, "consent").distinct(), DOCUMENT, "left")
         .groupBy("vin")
         .agg(
-            expr(f"count_if({IS_PRIVATE_SERVICE}) > 0 AS private"),
-            expr(f"count_if({IS_PUBLIC_SERVICE}) > 0 AS public"),
-            expr("max(consent) = 0 AS refuses"),
-            expr("min(consent) = 1 AS allows"),
+            (F.count_if(is_private_service()) > 0).alias("private"),
+            (F.count_if(is_public_service()) > 0).alias("public"),
+            F.bool_and(F.col("consent") == REFUSES_CONTACT).alias("refuses"),
+            F.bool_and(F.col("consent") == ALLOWS_CONTACT).alias("allows"),
         )
     )
-    sent_without_consent = " AND ".join(f"{consent} = 'N'" for consent in CONTACT_CONSENTS)
+    private, public = F.col("private"), F.col("public")
+    channels = [F.col(consent) for consent in CONTACT_CONSENTS]
     conflicts = {
-        "public_sent_as_private": f"{IS_PRIVATE} AND public AND NOT private",
-        "private_sent_as_public": f"{IS_PUBLIC} AND private AND NOT public",
-        "consent_refused": f"'Y' IN ({', '.join(CONTACT_CONSENTS)}) AND refuses",
-        "consent_lost": f"{sent_without_consent} AND allows",
+        "public_sent_as_private": is_private() & public & ~private,
+        "private_sent_as_public": is_public() & private & ~public,
+        "consent_refused": any_of(channel == "Y" for channel in channels) & F.col("refuses"),
+        "consent_lost": all_of(channel == "N" for channel in channels) & F.col("allows"),
     }
-    return balanced_join(feed_rows, says, "vin").selectExpr(
-        "row_id", f"explode({labels_where(conflicts)}) AS conflict", "vin"
-    )
+    conflict = F.explode(labels_where(conflicts)).alias("conflict")
+    return balanced_join(feed_rows, says, "vin").select("row_id", conflict, "vin")

@@ -1,120 +1,141 @@
-"""Queries over the sales tables in `data_dir`."""
+"""Queries over the sales tables. `vinledger.catalog` explains their common arguments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vinledger.functions import buyers as buyer_rules
-from vinledger.functions.vehicles import IS_REPORTABLE_SALE, handover_attributes
-from vinledger.operators.frames import named
+from vinledger.functions.columns import named
+from vinledger.functions.vehicles import handover_attributes, is_reportable_sale, report_vin
 from vinledger.sales import attributes, checks, reach, report
-from vinledger.sales.addresses import survey_addresses
+from vinledger.sales.addresses import address_candidates
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 
 
-def vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give buyer, address, dealer, consent, policy and delivery of every reportable vehicle."""
-    tables = Tables.in_folder(spark, data_dir)
-    return report.vehicle_details(tables.vehicles, tables)
+def vehicle_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Put together what the sales system knows about each reportable vehicle.
+
+    One row per distinct combination of a sale, one of its buyers, an address and a
+    confirmed delivery date. `vinledger.sales.report` says which vehicles are reportable.
+    """
+    return report.vehicle_details(open_tables(spark, source))
 
 
 def survey_master_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the full survey record of every reportable vehicle, and return it as stored."""
-    records = report.survey_records(Tables.in_folder(spark, data_dir))
+    """Publish a complete survey record of each reportable sale, as the table `survey_master`.
+
+    It has the report's details without the confirmed date, and also the buyer's class and
+    phones and the vehicle's brand, model, type and fleet flag.
+    """
+    records = report.survey_records(open_tables(spark, source))
     return Store(spark, out_dir).replace("survey_master", records)
 
 
-def sale_code_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the sold vehicles whose commercial code doesn't keep them out of the report."""
-    vehicles = Tables.in_folder(spark, data_dir).vehicles
-    return vehicles.where(IS_REPORTABLE_SALE).selectExpr("vin", "sale_code", "sold_on")
+def sale_code_filter(spark: SparkSession, source: Source) -> DataFrame:
+    """List the sales that may be reported: sold, and under none of the unreported sale codes."""
+    vehicles = open_tables(spark, source).vehicles
+    return vehicles.where(is_reportable_sale()).select("vin", "sale_code", "sold_on")
+
 
+def buyer_first_name(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the name by which a survey greets each buyer; companies and placeholders get none."""
+    buyers = open_tables(spark, source).buyers
+    return buyers.select("buyer_id", buyer_rules.greeting_name().alias("first_name"))
 
-def buyer_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the first name to greet each buyer by, blank for companies and placeholders."""
-    buyers = Tables.in_folder(spark, data_dir).buyers
-    return buyers.selectExpr("buyer_id", f"{buyer_rules.greeting_name()} AS first_name")
 
+def buyer_surname(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each buyer's surname or company name, from whichever field it was typed into."""
+    buyers = open_tables(spark, source).buyers
+    return buyers.select("buyer_id", buyer_rules.reported_surname().alias("surname"))
 
-def buyer_surname(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the surname or company name under which each buyer is reported."""
-    buyers = Tables.in_folder(spark, data_dir).buyers
-    return buyers.selectExpr("buyer_id", f"{buyer_rules.reported_surname()} AS surname")
 
+def buyer_classification(spark: SparkSession, source: Source) -> DataFrame:
+    """Label each buyer as the survey system does: kind of client, segment, order and consent."""
+    buyers = open_tables(spark, source).buyers
+    return buyers.select("buyer_id", *named(buyer_rules.classification()))
 
-def buyer_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each buyer as company or person, with segment, order type and consent text."""
-    buyers = Tables.in_folder(spark, data_dir).buyers
-    return buyers.selectExpr("buyer_id", *named(buyer_rules.classification()))
 
+def buyer_phone_select(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell each buyer's landline from their mobile, whichever way round they were entered."""
+    buyers = attributes.with_phones(open_tables(spark, source).buyers)
+    return buyers.select("buyer_id", "landline", "mobile", "mobile_dial")
 
-def buyer_phone_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort each buyer's two phone entries into landline and mobile by their length."""
-    buyers = Tables.in_folder(spark, data_dir).buyers
-    entries = buyers.selectExpr("buyer_id", *named(buyer_rules.phone_digits()))
-    return entries.selectExpr("buyer_id", *named(buyer_rules.phones()))
 
+def vehicle_mail_fallback(spark: SparkSession, source: Source) -> DataFrame:
+    """Find somebody to write to about each vehicle.
 
-def vehicle_mail_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each vehicle's addresses: its buyer's, contact's or end buyer's, or a placeholder."""
-    tables = Tables.in_folder(spark, data_dir)
-    return survey_addresses(
+    One row per vin, address and `origin`, which is the first of 'own', 'contact',
+    'end_buyer' and 'placeholder' to have one.
+    """
+    tables = open_tables(spark, source)
+    return address_candidates(
         tables.vehicles, tables.buyers, tables.company_deals, tables.company_contacts
-    )
+    ).distinct()
 
 
-def vehicle_model_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Translate each vehicle's catalogue name into the survey system's model name."""
-    tables = Tables.in_folder(spark, data_dir)
-    vehicles = tables.vehicles.where("vin IS NOT NULL").selectExpr("vin", "model_code").distinct()
-    modelled = attributes.with_survey_model(vehicles, tables.code_lists)
-    return modelled.selectExpr("vin", "model_code", "survey_model")
+def vehicle_model_map(spark: SparkSession, source: Source) -> DataFrame:
+    """Name each vehicle's model as the survey system does; one row per vin and listed model."""
+    tables = open_tables(spark, source)
+    vehicles = tables.vehicles.where(F.col("vin").isNotNull()).select("vin", "model_code")
+    modelled = attributes.with_survey_model(vehicles.distinct(), tables.code_lists)
+    return modelled.select("vin", "model_code", "survey_model")
 
 
-def vehicle_handover_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the survey attributes that depend on each vehicle's handover."""
-    tables = Tables.in_folder(spark, data_dir)
-    described = attributes.with_handover(tables.vehicles, tables.showrooms)
-    return described.selectExpr("vin", *handover_attributes())
+def vehicle_handover_attributes(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each sale the vin, type, brand and dealer that it shows once it is handed over."""
+    tables = open_tables(spark, source)
+    vehicles = tables.vehicles.join(tables.showrooms, "showroom_id", "left")
+    return vehicles.select("vin", report_vin().alias("report_vin"), *named(handover_attributes()))
 
 
-def vehicle_fleet_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each sale's fleet flag from its fleet policy and the kind of buyer."""
-    tables = Tables.in_folder(spark, data_dir)
+def vehicle_fleet_flag(spark: SparkSession, source: Source) -> DataFrame:
+    """Flag each vin and buyer 'N' for a business or a proximity policy, and otherwise 'Y'."""
+    tables = open_tables(spark, source)
     return attributes.fleet_flags(tables.vehicles, tables.buyers, tables.code_lists)
 
 
-def report_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for each feed vin whether the report can show it, or which check drops it."""
-    tables = Tables.in_folder(spark, data_dir)
+def report_dropouts(spark: SparkSession, source: Source) -> DataFrame:
+    """Answer why a vin of the feed is missing from the report.
+
+    One row per feed vin. Its `outcome` is 'reported', or the first check that none of its
+    sales passes.
+    """
+    tables = open_tables(spark, source)
     return checks.report_outcomes(tables.feed_rows, tables)
 
 
-def feed_master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the feed rows that contradict the sales system on vehicle type or consent."""
-    tables = Tables.in_folder(spark, data_dir)
+def feed_master_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the feed with the sales system on who may be surveyed.
+
+    One row per feed row and `conflict` over its vehicle type or its buyer's consent.
+    """
+    tables = open_tables(spark, source)
     return checks.contradictions(tables.feed_rows, tables.vehicles, tables.buyers)
 
 
-def reference_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every link that the report relies on for missing and dangling keys."""
-    return checks.broken_links(Tables.in_folder(spark, data_dir))
+def reference_orphans(spark: SparkSession, source: Source) -> DataFrame:
+    """Count, for each link between the sales tables, the keys that lead nowhere or to many rows."""
+    return checks.broken_links(open_tables(spark, source))
+
 
+def shared_contacts(spark: SparkSession, source: Source) -> DataFrame:
+    """Expose contacts that receive many buyers' surveys, as those of dealer staff do.
 
-def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find addresses and mobiles registered for many buyers, such as those of dealer staff."""
-    tables = Tables.in_folder(spark, data_dir)
+    One row per address or mobile that is registered under five documents or more.
+    """
+    tables = open_tables(spark, source)
     return reach.widely_held_contacts(tables.buyers, tables.vehicles)
 
 
-def contact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by department how many vehicle buyers can be reached for a survey."""
-    tables = Tables.in_folder(spark, data_dir)
+def contact_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure in each department what share of buyers consents and has an address or mobile."""
+    tables = open_tables(spark, source)
     return reach.reach_by_department(tables.buyers, tables.vehicles, tables.code_lists)
 
 
-def top_fleet_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each dealer's ten largest buyers, whose fleets would dominate its survey results."""
-    tables = Tables.in_folder(spark, data_dir)
+def top_fleet_buyers(spark: SparkSession, source: Source) -> DataFrame:
+    """List the ten buyers with the most vehicles at each dealer, and their weight in its sales."""
+    tables = open_tables(spark, source)
     return reach.largest_buyers(tables.vehicles, tables.showrooms)

@@ -1,13 +1,34 @@
 """Whom the surveys can reach, and whose answers would dominate them."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from vinledger.functions.contacts import DOCUMENT_KEY, email_key, mobile_key
-from vinledger.functions.vehicles import IS_SOLD
+from vinledger.functions.buyers import ALLOWS_CONTACT
+from vinledger.functions.columns import named, one_row_each
+from vinledger.functions.contacts import document_key, email_key, has_email, mobile_key
+from vinledger.functions.text import or_empty
+from vinledger.functions.vehicles import is_sold
 from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sales.attributes import placed_cities
 from vinledger.schema import DOCUMENT
+from vinledger.sources.scratch import materialize
+
+_CONTACT = ("channel", "contact")
+
+
+def _holders_of_shared_contacts(buyers: DataFrame, min_documents: int) -> DataFrame:
+    """Each `document` with each widely held contact that it has, and that contact's totals."""
+    contacts = one_row_each(
+        {"channel": "email", "contact": email_key()}, {"channel": "mobile", "contact": mobile_key()}
+    )
+    registrations = buyers.select(document_key().alias("document"), contacts).dropna()
+    held = registrations.groupBy(*_CONTACT, "document").count()
+    shared = (
+        held.groupBy(*_CONTACT)
+        .agg(F.count("*").alias("documents"), F.sum("count").alias("registrations"))
+        .where(F.col("documents") >= min_documents)
+    )
+    return balanced_join(held, shared, _CONTACT)
 
 
 def _vin_bundles(sales: DataFrame) -> DataFrame:
@@ -16,12 +37,13 @@ def _vin_bundles(sales: DataFrame) -> DataFrame:
     The vins that no other document has form one bundle, so a leasing firm's whole fleet
     is a single row. Every other vin is a bundle of its own.
     """
-    owners = sales.groupBy("vin").count().where("count > 1")
-    bundle = "IF(count IS NULL, concat('document ', document), concat('vin ', vin)) AS bundle"
+    resold = sales.groupBy("vin").count().where(F.col("count") > 1)
+    own_fleet = F.concat(F.lit("document "), "document")
+    bundle = F.when(F.col("count").isNull(), own_fleet).otherwise(F.concat(F.lit("vin "), "vin"))
     return (
-        balanced_join(sales, owners, "vin", "left")
-        .groupBy("document", expr(bundle))
-        .agg(expr("count(*) AS vins"))
+        balanced_join(sales, resold, "vin", "left")
+        .groupBy("document", bundle.alias("bundle"))
+        .agg(F.count("*").alias("vins"))
     )
 
 
@@ -29,58 +51,39 @@ def widely_held_contacts(
     buyers: DataFrame, vehicles: DataFrame, min_documents: int = 5
 ) -> DataFrame:
     """The addresses and mobiles registered under many documents, with the vins behind them."""
-    contact = ["channel", "contact"]
-    held = (
-        buyers.selectExpr(
-            f"{DOCUMENT_KEY} AS document",
-            f"stack(2, 'email', {email_key('email')}, 'mobile', {mobile_key('mobile')})"
-            " AS (channel, contact)",
-        )
-        .where("document IS NOT NULL AND channel IS NOT NULL AND contact IS NOT NULL")
-        .groupBy(*contact, "document")
-        .count()
-    )
-    shared = (
-        held.groupBy(*contact)
-        .agg(expr("count(*) AS documents"), expr("sum(count) AS registrations"))
-        .where(f"documents >= {min_documents}")
-    )
-    sales = vehicles.selectExpr("vin", f"{DOCUMENT_KEY} AS document").dropna().distinct()
-    holders = balanced_join(held, shared, contact)
+    holders = materialize(_holders_of_shared_contacts(buyers, min_documents))
+    sales = vehicles.select("vin", document_key().alias("document")).dropna()
+    bundles = _vin_bundles(keep_matching(sales, holders, "document").distinct())
+    totals = (*_CONTACT, "documents", "registrations")
     return (
-        balanced_join(holders, _vin_bundles(sales), "document", "left")
-        .selectExpr(*shared.columns, "bundle", "vins")
+        balanced_join(holders, bundles, "document", "left")
+        .select(*totals, "bundle", "vins")
         .distinct()
-        .groupBy(*shared.columns)
-        .agg(expr("coalesce(sum(vins), 0) AS vins"))
+        .groupBy(*totals)
+        .agg(F.ifnull(F.sum("vins"), F.lit(0)).alias("vins"))
     )
 
 
 def reach_by_department(buyers: DataFrame, vehicles: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Per department: the buyers of sold vehicles, and how many allow and enable contact."""
-    traits = buyers.selectExpr(
-        *DOCUMENT,
-        "city_code",
-        "consent = 1 AS consents",
-        "contains(email, '@') AS has_email",
-        f"{mobile_key('mobile')} IS NOT NULL AS has_mobile",
-    )
-    customers = keep_matching(traits, vehicles.where(IS_SOLD), DOCUMENT)
-    cities = customers.groupBy("city_code").agg(
-        expr("count(*) AS buyer_count"),
-        expr("count_if(consents) AS consenting"),
-        expr("count_if(has_email) AS with_email"),
-        expr("count_if(has_mobile) AS with_mobile"),
-        expr("count_if(consents AND (has_email OR has_mobile)) AS reachable"),
-    )
+    traits = {
+        "consenting": F.col("consent") == ALLOWS_CONTACT,
+        "with_email": has_email(),
+        "with_mobile": mobile_key().isNotNull(),
+    }
+    described = buyers.select(*DOCUMENT, "city_code", *named(traits))
+    is_reachable = F.col("consenting") & (F.col("with_email") | F.col("with_mobile"))
     return (
-        cities.join(placed_cities(code_lists), "city_code", "left")
-        .groupBy(expr("coalesce(department_code, '') AS department_code"))
+        keep_matching(described, vehicles.where(is_sold()), DOCUMENT)
+        .join(placed_cities(code_lists), "city_code", "left")
+        .groupBy(or_empty("department_code").alias("department_code"))
         .agg(
-            expr("max(department) AS department"),
-            *(expr(f"sum({count}) AS {count}") for count in cities.columns[1:]),
-            expr("sum(reachable) / sum(buyer_count) AS reachable_share"),
+            F.max("department").alias("department"),
+            F.count("*").alias("buyer_count"),
+            *(F.count_if(trait).alias(trait) for trait in traits),
+            F.count_if(is_reachable).alias("reachable"),
         )
+        .withColumn("reachable_share", F.col("reachable") / F.col("buyer_count"))
     )
 
 
@@ -89,16 +92,19 @@ def largest_buyers(vehicles: DataFrame, showrooms: DataFrame, places: int = 10)
 
     Spark keeps only the first `places` of each dealer in every task before it ranks them.
     """
-    sales = vehicles.where(IS_SOLD).join(showrooms, "showroom_id")
+    sales = vehicles.where(is_sold()).join(showrooms, "showroom_id")
     fleets = (
-        sales.selectExpr("dealer_code", *DOCUMENT, "vin")
+        sales.select("dealer_code", *DOCUMENT, "vin")
         .dropna()
         .groupBy("dealer_code", *DOCUMENT)
-        .agg(expr("count(DISTINCT vin) AS vins"))
+        .agg(F.count_distinct("vin").alias("vins"))
     )
-    totals = fleets.groupBy("dealer_code").agg(expr("sum(vins) AS dealer_vins"))
-    rank = "row_number() OVER (PARTITION BY dealer_code ORDER BY vins DESC, doc_number, doc_type)"
-    leaders = fleets.selectExpr("*", f"{rank} AS place").where(f"place <= {places}")
-    return leaders.join(totals, "dealer_code").selectExpr(
-        "dealer_code", "place", *DOCUMENT, "vins", "vins / dealer_vins AS dealer_share"
+    totals = fleets.groupBy("dealer_code").agg(F.sum("vins").alias("dealer_vins"))
+    by_size = Window.partitionBy("dealer_code").orderBy(F.desc("vins"), *DOCUMENT)
+    share = F.col("vins") / F.col("dealer_vins")
+    return (
+        fleets.withColumn("place", F.row_number().over(by_size))
+        .where(F.col("place") <= places)
+        .join(totals, "dealer_code")
+        .select("dealer_code", "place", *DOCUMENT, "vins", share.alias("dealer_share"))
     )

@@ -3,21 +3,24 @@
 A vin is reportable if it isn't excluded and one of its sales has a reportable sale
 code, a buyer and a listed model. Then all its sales of a listed model are shown, each
 with the buyers who live in a known city and with every address found for the vin.
-"""
 
-from collections.abc import Mapping
+Each table is cut down to its distinct details before it is joined, so repeats never
+multiply. Everything that goes by vin is looked up while the rows are still narrow; names
+and labels come last and are shuffled only once.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vinledger.functions import buyers as buyer_rules
+from vinledger.functions.columns import named
 from vinledger.functions.text import or_empty
-from vinledger.functions.vehicles import IS_REPORTABLE_SALE, fleet_flag
-from vinledger.operators.frames import named, with_values
+from vinledger.functions.vehicles import fleet_flag, is_reportable_sale, report_vin
 from vinledger.operators.joins import balanced_join, drop_matching
-from vinledger.sales.addresses import survey_addresses
-from vinledger.sales.attributes import placed_cities, with_handover, with_policy, with_survey_model
+from vinledger.sales import attributes
+from vinledger.sales.addresses import address_candidates
 from vinledger.schema import CONTACT_CONSENTS, DOCUMENT
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Tables, listed
 
 # The columns of the change report with their headings, spelt as its readers know them.
 REPORT_HEADINGS = {
@@ -42,111 +45,96 @@ REPORT_HEADINGS = {
     "consent_changed": "Cambio HO",
 }
 
-_NAMES = {
-    "first_name": buyer_rules.greeting_name(),
-    "surname": or_empty(buyer_rules.reported_surname()),
-}
-_SALE_DETAILS = {
-    "report_vin": "report_vin",
-    "service": "service",
-    "dealer_code": or_empty("dealer_code"),
-    "showroom_name": or_empty("showroom_name"),
-    "handed_over_on": "coalesce(handed_over_on, DATE '1900-01-01')",
-    "reason": or_empty("reason"),
-    "policy": or_empty("policy"),
-}
-_REPORT_COLUMNS = (
-    "doc_number",
-    "first_name",
-    "surname",
-    "email",
-    "report_vin AS vin",
-    "service",
-    "dealer_code",
-    "showroom_name",
-    "handed_over_on",
-    "reason",
-    *(f"consent_text AS {consent}" for consent in CONTACT_CONSENTS),
-    "client_type",
-    "policy",
+# What the report and the full survey record both say about a sale.
+_SALE_COLUMNS = tuple(
+    name for name in REPORT_HEADINGS if name not in ("delivered_on", "status", "consent_changed")
 )
+# The report's way of writing that a vehicle hasn't been handed over.
+_NO_DATE = "1900-01-01"
+# Values that the survey system expects on every record.
+_SURVEY_CONSTANTS = {"language": "SPA", "fuel_type": "THERM"}
 
 
-def _reportable_sales(
-    vehicles: DataFrame,
-    tables: Tables,
-    sale_details: Mapping[str, str],
-    buyer_details: Mapping[str, str],
-) -> DataFrame:
-    """Each sale of a reportable vin with each of its buyers and addresses.
-
-    Sales and buyers are cut down to the distinct details asked for before they meet,
-    so the joins produce little more than the report shows.
-    """
-    modelled = with_survey_model(vehicles, tables.code_lists)
-    qualifying = drop_matching(modelled.where(IS_REPORTABLE_SALE), tables.excluded_vins, "vin")
-    addresses = survey_addresses(
+def _reportable_sales(vehicles: DataFrame, tables: Tables, *also: str) -> DataFrame:
+    """Each distinct sale of a reportable vin with each `email`; `vin` is the vin as reported."""
+    modelled = vehicles.join(listed(tables.code_lists, "model"), "model_code", "left_semi")
+    qualifying = drop_matching(modelled.where(is_reportable_sale()), tables.excluded_vins, "vin")
+    addresses = address_candidates(
         qualifying, tables.buyers, tables.company_deals, tables.company_contacts
     )
-    described = with_handover(with_policy(modelled, tables.code_lists), tables.showrooms)
-    sales = described.selectExpr("vin", *DOCUMENT, *named(sale_details)).distinct()
-    placed = tables.buyers.join(placed_cities(tables.code_lists), "city_code", "left_semi")
-    dialled = with_values(placed, buyer_rules.phone_digits())
-    buyers = dialled.selectExpr(*DOCUMENT, *named(buyer_details)).distinct()
-    return balanced_join(balanced_join(sales, addresses, "vin"), buyers, DOCUMENT)
-
-
-def vehicle_details(vehicles: DataFrame, tables: Tables) -> DataFrame:
-    """The distinct report rows of `vehicles`, once for each confirmed delivery date."""
-    labels = buyer_rules.classification()
-    buyer_details = {**_NAMES, **{name: labels[name] for name in ("client_type", "consent_text")}}
-    sales = _reportable_sales(vehicles, tables, _SALE_DETAILS, buyer_details)
-    details = sales.selectExpr(*_REPORT_COLUMNS).distinct()
-    dates = tables.deliveries.selectExpr("vin", "delivered_on").distinct()
-    return balanced_join(details, dates, "vin", "left").selectExpr(
-        *details.columns, f"{or_empty('string(delivered_on)')} AS delivered_on"
+    details = ("handed_over_at", "service", "reason", "showroom_id", "policy_code", *also)
+    sales = modelled.select("vin", *DOCUMENT, *details).distinct()
+    addressed = balanced_join(sales, addresses.select("vin", "email").distinct(), "vin")
+    return addressed.withColumn("vin", report_vin())
+
+
+def _placed_buyers(buyers: DataFrame, code_lists: DataFrame, **more: Column) -> DataFrame:
+    """The distinct details of the buyers who live in a known city, by document."""
+    details = {
+        "first_name": buyer_rules.greeting_name(),
+        "surname": or_empty(buyer_rules.reported_surname()),
+        "client_type": buyer_rules.client_type(),
+        "consent_text": buyer_rules.consent_text(),
+        **more,
+    }
+    placed = buyers.join(attributes.placed_cities(code_lists), "city_code", "left_semi")
+    return placed.select(*DOCUMENT, *named(details)).distinct()
+
+
+def _describe(sales: DataFrame, buyers: DataFrame, tables: Tables) -> DataFrame:
+    """Each sale with each of its buyers, and with the labels that its codes stand for."""
+    bought = attributes.with_policy(balanced_join(sales, buyers, DOCUMENT), tables.code_lists)
+    return (
+        attributes.with_handover(bought, tables.showrooms)
+        .withColumns(dict.fromkeys(CONTACT_CONSENTS, F.col("consent_text")))
+        .fillna("", ["dealer_code", "showroom_name", "reason", "policy"])
+        .fillna({"handed_over_on": _NO_DATE})
     )
 
 
+def _report(sales: DataFrame, tables: Tables, *also: str) -> DataFrame:
+    dates = tables.deliveries.select("vin", "delivered_on").distinct()
+    buyers = _placed_buyers(tables.buyers, tables.code_lists)
+    delivered_on = or_empty(F.col("delivered_on").cast("string")).alias("delivered_on")
+    described = _describe(balanced_join(sales, dates, "vin", "left"), buyers, tables)
+    return described.select(*_SALE_COLUMNS, delivered_on, *also).distinct()
+
+
+def vehicle_details(tables: Tables) -> DataFrame:
+    """The distinct report rows of all vehicles, once for each confirmed delivery date."""
+    return _report(_reportable_sales(tables.vehicles, tables), tables)
+
+
 def changes(touched: DataFrame, tables: Tables) -> DataFrame:
     """The report rows of the vins that a run touched, once for each of their statuses.
 
     `touched` has one row per vin, with its `statuses` and `consent_changed`. They are
     looked up by the vin as reported, which is blank until the vehicle is handed over.
     """
-    vehicles = balanced_join(tables.vehicles, touched, "vin", "left_semi")
-    details = vehicle_details(vehicles, tables)
-    return balanced_join(details, touched, "vin", "left").selectExpr(
-        *details.columns,
-        "explode_outer(statuses) AS status",
-        "IF(consent_changed, 'Si', 'No') AS consent_changed",
+    sales = _reportable_sales(balanced_join(tables.vehicles, touched, "vin", "left_semi"), tables)
+    tagged = (
+        balanced_join(sales, touched, "vin", "left")
+        .withColumn("status", F.explode_outer("statuses"))
+        .withColumn("consent_changed", F.when(F.col("consent_changed"), "Si").otherwise("No"))
     )
+    return _report(tagged, tables, "status", "consent_changed")
 
 
 def survey_records(tables: Tables) -> DataFrame:
     """The distinct full survey records: the report's details and those that it leaves out."""
-    vehicle_columns = ("brand", "survey_model", "vehicle_type", "new_or_used")
-    sale_details = {**_SALE_DETAILS, **{name: name for name in vehicle_columns}}
-    buyer_details = {
-        **_NAMES,
+    phones = ("landline", "mobile", "mobile_dial")
+    details = {
         **buyer_rules.classification(),
-        **buyer_rules.phones(),
-        "person_type": "person_type",
-        "is_business": buyer_rules.IS_BUSINESS,
+        **{name: F.col(name) for name in ("person_type", *phones)},
+        "is_business": buyer_rules.is_business(),
     }
-    sales = _reportable_sales(tables.vehicles, tables, sale_details, buyer_details)
-    return sales.selectExpr(
-        *_REPORT_COLUMNS,
-        "doc_type",
-        "person_type",
-        "segment",
-        "order_type",
-        "staff_flag",
-        "landline",
-        "mobile",
-        "mobile_dial",
-        *vehicle_columns,
-        f"{fleet_flag('policy', 'is_business')} AS fleet_flag",
-        "'SPA' AS language",
-        "'THERM' AS fuel_type",
-    ).distinct()
+    buyers = _placed_buyers(attributes.with_phones(tables.buyers), tables.code_lists, **details)
+    sales = _describe(_reportable_sales(tables.vehicles, tables, "model_code"), buyers, tables)
+    records = attributes.with_survey_model(sales, tables.code_lists).select(
+        *_SALE_COLUMNS,
+        *("doc_type", "person_type", "segment", "order_type", "staff_flag", *phones),
+        *("brand", "survey_model", "vehicle_type", "new_or_used"),
+        fleet_flag(F.col("policy"), F.col("is_business")).alias("fleet_flag"),
+        *(F.lit(value).alias(name) for name, value in _SURVEY_CONSTANTS.items()),
+    )
+    return records.distinct()

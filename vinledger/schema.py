@@ -31,6 +31,10 @@ CONSENTS = (*CONTACT_CONSENTS, "survey_ok")
 # A vehicle's buyers are the registrations equal in both of these columns.
 DOCUMENT = ("doc_number", "doc_type")
 
+# Values of `vehicle_type`.
+PRIVATE = "VP"
+PUBLIC = "VU"
+
 # States of a ledger row.
 PENDING = 0
 RELEASED = 1

@@ -15,8 +15,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Checkpoints of finished steps are of no further use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column would triple the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case tables give the same results and spare each executor ICU's slow start.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

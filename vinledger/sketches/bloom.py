@@ -5,44 +5,48 @@ bits in each. Building it is an aggregation and probing it a join. At 16 vins pe
 takes about 2.5 bytes per vin and lets through about 0.15% of unknown vins.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from vinledger.functions.columns import all_of, is_true
 from vinledger.operators.joins import balanced_join
 
 _VINS_PER_BLOCK = 16
-_WORDS = range(4)
+_WORDS = tuple(f"word{number}" for number in range(4))
 
-FILTER_SCHEMA = "blocks BIGINT, block BIGINT, " + ", ".join(f"word{n} BIGINT" for n in _WORDS)
+FILTER_SCHEMA = ", ".join(f"{name} BIGINT" for name in ("blocks", "block", *_WORDS))
 
 
 def _placed(vins: DataFrame, blocks: int) -> DataFrame:
-    return vins.selectExpr(
-        "*", f"pmod(xxhash64(vin), {blocks}) AS block", "xxhash64('bits', vin) AS bits"
-    )
+    block = F.pmod(F.xxhash64("vin"), F.lit(blocks))
+    return vins.withColumns({"block": block, "bits": F.xxhash64(F.lit("bits"), "vin")})
+
+
+def _masks() -> dict[str, Column]:
+    """The vin's two bits in each word, every one chosen by another six bits of its hash."""
 
+    def bit(number: int) -> Column:
+        place = F.shiftright("bits", 6 * number).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-def _mask(word: int) -> str:
-    """The vin's two bits in a word, each chosen by six bits of its hash."""
-    picks = (f"shiftleft(1L, int(shiftright(bits, {12 * word + skip}) & 63))" for skip in (0, 6))
-    return f"({' | '.join(picks)})"
+    return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(_WORDS)}
 
 
 def build_filter(rows: DataFrame) -> DataFrame:
     """The filter of all vins in `rows`, sized by an estimate of their number."""
-    vins = rows.selectExpr("vin").dropna()
-    [estimate] = vins.selectExpr("approx_count_distinct(vin)").first()
+    vins = rows.select("vin").dropna()
+    [estimate] = vins.agg(F.approx_count_distinct("vin")).first()
     blocks = estimate // _VINS_PER_BLOCK + 1
-    words = (expr(f"bit_or({_mask(word)}) AS word{word}") for word in _WORDS)
+    words = (F.bit_or(mask).alias(word) for word, mask in _masks().items())
     filled = _placed(vins, blocks).groupBy("block").agg(*words)
-    return filled.selectExpr(f"{blocks}L AS blocks", "*")
+    return filled.withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
 def probe_filter(rows: DataFrame, vin_filter: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: false if the row's vin is surely not in the filter, true if it may be."""
-    any_block = vin_filter.selectExpr("blocks").first()
+    any_block = vin_filter.select("blocks").first()
     placed = _placed(rows, any_block.blocks if any_block else 1)
-    all_set = " AND ".join(f"({_mask(word)} & ~word{word}) = 0" for word in _WORDS)
-    return balanced_join(placed, vin_filter, "block", "left").selectExpr(
-        *rows.columns, f"coalesce(vin IS NOT NULL AND {all_set}, false) AS {flag}"
+    all_set = all_of(F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items())
+    return balanced_join(placed, vin_filter, "block", "left").select(
+        *rows.columns, is_true(F.col("vin").isNotNull() & all_set).alias(flag)
     )

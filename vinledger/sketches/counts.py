@@ -3,14 +3,14 @@
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.functions.codes import code_of
-from vinledger.functions.dates import utc_midnight, utc_month
-from vinledger.functions.feed import HAS_VIN
-from vinledger.functions.text import literal, literals
-from vinledger.monitoring.dealers import DEALER_AND_MONTH, with_subtotals
-from vinledger.operators.frames import stack
+from vinledger.functions.columns import one_row_each
+from vinledger.functions.dates import MICROS_PER_DAY, utc_midnight, utc_month
+from vinledger.functions.feed import has_vin, mobile
+from vinledger.functions.text import or_null
+from vinledger.monitoring.dealers import DEALER_AND_MONTH, with_dealer_and_month, with_subtotals
+from vinledger.operators.frames import union_all
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 _HLL_PRECISION = 14
@@ -18,16 +18,20 @@ _HLL_PRECISION = 14
 _THETA_PRECISION = 15
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 2_000
-_MICROS_PER_HOUR = 3_600_000_000
+_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
+_MICROS_PER_HOUR = MICROS_PER_DAY // 24
 
 
 def reach_summaries(feed_rows: DataFrame) -> DataFrame:
     """Per dealer and month: the number of rows, and HyperLogLog sketches of vins and phones."""
-    rows = feed_rows.selectExpr(*DEALER_AND_MONTH, "vin", f"{code_of('phone1')} AS phone")
-    return rows.groupBy("dealer", "arrival_month").agg(
-        expr("count(*) AS row_count"),
-        expr(f"hll_sketch_agg(nullif(vin, ''), {_HLL_PRECISION}) AS vin_sketch"),
-        expr(f"hll_sketch_agg(phone, {_HLL_PRECISION}) AS phone_sketch"),
+    return (
+        with_dealer_and_month(feed_rows)
+        .groupBy(*DEALER_AND_MONTH)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(or_null("vin"), _HLL_PRECISION).alias("vin_sketch"),
+            F.hll_sketch_agg(mobile(), _HLL_PRECISION).alias("phone_sketch"),
+        )
     )
 
 
@@ -35,28 +39,25 @@ def reach_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct vins and phones with subtotals, from any number of `reach_summaries`."""
     return with_subtotals(
         summaries,
-        expr("sum(row_count) AS row_count"),
-        expr("hll_sketch_estimate(hll_union_agg(vin_sketch)) AS vins"),
-        expr("hll_sketch_estimate(hll_union_agg(phone_sketch)) AS phones"),
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("vin_sketch")).alias("vins"),
+        F.hll_sketch_estimate(F.hll_union_agg("phone_sketch")).alias("phones"),
     )
 
 
 def load_delay_quantiles(deliveries: DataFrame) -> DataFrame:
     """Per month of loading: the hours from the start of the delivery day to the load."""
-    micros = f"unix_micros(loaded_at) - unix_micros({utc_midnight('delivered_on')})"
-    delays = deliveries.where("delivered_on IS NOT NULL").selectExpr(
-        f"{utc_month('loaded_at')} AS load_month", f"({micros}) / {_MICROS_PER_HOUR} AS hours"
-    )
-    months = delays.groupBy("load_month").agg(
-        expr("count(*) AS confirmations"),
-        expr(f"percentile_approx(hours, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS hours"),
+    delay = F.unix_micros("loaded_at") - F.unix_micros(utc_midnight("delivered_on"))
+    quantiles = F.percentile_approx(
+        delay / _MICROS_PER_HOUR, list(_QUANTILES.values()), _QUANTILE_ACCURACY
     )
-    return months.selectExpr(
-        "load_month",
-        "confirmations",
-        "hours[0] AS p50_hours",
-        "hours[1] AS p90_hours",
-        "hours[2] AS p99_hours",
+    return (
+        deliveries.where(F.col("delivered_on").isNotNull())
+        .groupBy(utc_month("loaded_at").alias("load_month"))
+        .agg(
+            F.count("*").alias("confirmations"),
+            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
+        )
     )
 
 
@@ -66,34 +67,34 @@ def frequent_phones(feed_rows: DataFrame, one_in: int = 500) -> DataFrame:
     A Misra-Gries summary of `2 * one_in` counters names the candidates, which include
     every such phone. A second pass counts only those, so their numbers are exact.
     """
-    phones = feed_rows.selectExpr(f"{code_of('phone1')} AS phone").dropna()
+    phone, rows = F.col("phone"), F.col("estimated_rows")
+    phones = feed_rows.select(mobile().alias("phone")).dropna()
     [candidates] = phones.freqItems(["phone"], support=1 / (2 * one_in)).first()
     # All other phones are counted as one, which gives the total in the same pass.
-    candidate = f"IF(phone IN ({literals(['', *candidates])}), phone, NULL) AS phone"
-    counted = phones.groupBy(expr(candidate)).agg(expr("count(*) AS estimated_rows"))
-    with_total = counted.selectExpr(
-        "inline(collect_list(struct(phone, estimated_rows)))", "sum(estimated_rows) AS total_rows"
+    candidate = F.when(phone.isin(candidates), phone).alias("phone")
+    return (
+        phones.groupBy(candidate)
+        .agg(F.count("*").alias("estimated_rows"))
+        .select(F.inline(F.collect_list(F.struct(phone, rows))), F.sum(rows).alias("total_rows"))
+        .where(phone.isNotNull() & (rows * one_in >= F.col("total_rows")))
     )
-    return with_total.where(f"phone IS NOT NULL AND estimated_rows * {one_in} >= total_rows")
 
 
 def vin_overlaps(**sources: DataFrame) -> DataFrame:
     """For each two of the named sources: their vins and those they share, from theta sketches."""
-    sketches = stack(
-        *(
-            rows.where(HAS_VIN).selectExpr(f"theta_sketch_agg(vin, {_THETA_PRECISION}) AS {name}")
-            for name, rows in sources.items()
-        )
-    )
-    side_by_side = sketches.selectExpr(*(f"first({name}, true) AS {name}" for name in sources))
-
-    def overlap(left: str, right: str) -> str:
-        sizes = f"theta_sketch_estimate({left}), theta_sketch_estimate({right})"
-        shared = f"theta_sketch_estimate(theta_intersection({left}, {right}))"
-        return f"{literal(left)}, {literal(right)}, {sizes}, least({sizes}, {shared})"
-
-    pairs = [overlap(*pair) for pair in combinations(sources, 2)]
-    return side_by_side.selectExpr(
-        f"stack({len(pairs)}, {', '.join(pairs)})"
-        " AS (left_table, right_table, left_vins, right_vins, shared_vins)"
-    )
+    sketch = F.theta_sketch_agg("vin", _THETA_PRECISION)
+    sketches = (rows.where(has_vin()).agg(sketch.alias(name)) for name, rows in sources.items())
+    in_one_row = union_all(*sketches).agg(*(F.first(name, True).alias(name) for name in sources))
+
+    def overlap(left: str, right: str) -> dict[str, object]:
+        left_vins, right_vins = F.theta_sketch_estimate(left), F.theta_sketch_estimate(right)
+        shared_vins = F.theta_sketch_estimate(F.theta_intersection(left, right))
+        return {
+            "left_table": left,
+            "right_table": right,
+            "left_vins": left_vins,
+            "right_vins": right_vins,
+            "shared_vins": F.least(left_vins, right_vins, shared_vins),
+        }
+
+    return in_one_row.select(one_row_each(*(overlap(*pair) for pair in combinations(sources, 2))))

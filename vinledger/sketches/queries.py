@@ -1,50 +1,60 @@
-"""Approximate queries.
-
-Each reads the tables in `data_dir`. Those that take `out_dir` publish their summary
-there, or in a scratch folder if none is given, and answer from the stored summary.
-"""
+"""Approximate queries. `vinledger.catalog` explains their common arguments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.sketches import bloom, counts
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 
 
 def approx_dealer_reach(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct vehicles and phones per dealer and month, with subtotals."""
-    summaries = counts.reach_summaries(Tables.in_folder(spark, data_dir).feed_rows)
+    """Estimate how many different vehicles and mobiles each dealer reports, to about 1%.
+
+    Publishes one sketch per dealer and month as `reach_summaries`. The months, the dealers'
+    totals and the grand total are all read from those.
+    """
+    summaries = counts.reach_summaries(open_tables(spark, source).feed_rows)
     return counts.reach_estimates(Store(spark, out_dir).replace("reach_summaries", summaries))
 
 
-def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long confirmations take to be loaded, to choose the release window."""
-    return counts.load_delay_quantiles(Tables.in_folder(spark, data_dir).deliveries)
+def approx_load_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate how late confirmations are loaded, which the release window has to allow for.
+
+    One row per month of loading, with the median, 90th and 99th percentile in hours.
+    """
+    return counts.load_delay_quantiles(open_tables(spark, source).deliveries)
 
 
-def approx_frequent_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the phones that fill 0.2% of the feed or more, without counting every number."""
-    return counts.frequent_phones(Tables.in_folder(spark, data_dir).feed_rows)
+def approx_frequent_phones(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the mobiles on 0.2% of the feed or more, which can hardly be one buyer's."""
+    return counts.frequent_phones(open_tables(spark, source).feed_rows)
 
 
 def approx_delivery_screen(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Screen feed vins against a compact summary of the confirmations, missing none of those."""
-    tables = Tables.in_folder(spark, data_dir)
+    """Rule out feed vins as unconfirmed by a Bloom filter instead of the confirmations.
+
+    One row per feed vin; `maybe_delivered` is never false for a confirmed one. The filter is
+    published as `delivery_filter` for later runs to probe.
+    """
+    tables = open_tables(spark, source)
     stored = Store(spark, out_dir).replace("delivery_filter", bloom.build_filter(tables.deliveries))
-    vins = tables.feed_rows.selectExpr("vin").dropna().distinct()
+    vins = tables.feed_rows.select("vin").dropna().distinct()
     return bloom.probe_filter(vins, stored, "maybe_delivered")
 
 
-def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many vins each two systems share, as a cheap check that they still agree."""
-    tables = Tables.in_folder(spark, data_dir)
+def approx_source_overlap(spark: SparkSession, source: Source) -> DataFrame:
+    """Check that the four systems still know the same vins, without shuffling any of them.
+
+    One row per pair of tables, with the estimated vins in each and in both.
+    """
+    tables = open_tables(spark, source)
     return counts.vin_overlaps(
         deliveries=tables.deliveries,
-        feed_ledger=tables.feed_ledger,
+        feed_ledger=tables.ledger,
         feed_rows=tables.feed_rows,
         vehicles=tables.vehicles,
     )

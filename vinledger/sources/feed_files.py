@@ -8,8 +8,10 @@ sends its own, they are read by `vinledger.feed.parsing` instead.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from vinledger.functions.text import identifier, literal, or_empty
+from vinledger.functions.text import or_empty
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS, FEED_SCHEMA, REQUIRED_HEADERS
 
 # Spark's own limit on the columns of a delimited file, less room for the feed fields.
@@ -41,8 +43,8 @@ _READ_OPTIONS = {
 }
 
 
-def _text_schema(headers: Sequence[str]) -> str:
-    return ", ".join(f"{identifier(name)} STRING" for name in (*headers, "corrupt_record"))
+def _text_schema(headers: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*headers, "corrupt_record")])
 
 
 def _headers_of(spark: SparkSession, path: str) -> list[str] | None:
@@ -56,17 +58,19 @@ def _headers_of(spark: SparkSession, path: str) -> list[str] | None:
 
 
 def _as_records(columns: DataFrame, headers: Sequence[str]) -> DataFrame:
+    # Headers hold dots and worse, so the columns go by their positions.
+    cells = {header: f"cell{position}" for position, header in enumerate(headers)}
     record = [
-        f"{identifier(header) if header in headers else 'string(NULL)'} AS {field}"
+        (F.col(cells[header]) if header in cells else F.lit(None).cast("string")).alias(field)
         for field, header in FEED_HEADERS.items()
     ]
     extras = [
-        f"struct({literal(name)} AS name, {or_empty(identifier(name))} AS value)"
+        F.struct(F.lit(name).alias("name"), or_empty(cells[name]).alias("value"))
         for name in sorted(set(headers) - set(FEED_HEADERS.values()))
     ]
     if extras:
-        record.append(f"array({', '.join(extras)}) AS extras")
-    return columns.selectExpr(*record, "corrupt_record")
+        record.append(F.array(extras).alias("extras"))
+    return columns.toDF(*cells.values(), "corrupt_record").select(*record, "corrupt_record")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -92,17 +96,17 @@ def stream_feed(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 def _extra_headers(rows: DataFrame) -> list[str]:
     if "extras" not in rows.columns:
         return []
-    names = rows.selectExpr("explode(extras.name) AS name").distinct().take(MAX_EXTRA_COLUMNS + 1)
+    names = rows.select(F.explode("extras.name")).distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(names) > MAX_EXTRA_COLUMNS:
         raise ValueError(f"the feed has more than {MAX_EXTRA_COLUMNS} different extra columns")
-    return sorted(row.name for row in names)
+    return sorted(name for (name,) in names)
 
 
 def write_feed(rows: DataFrame, folder: str) -> None:
     """Write records into a new folder: the fields, then a column for each name in `extras`."""
     extra_headers = _extra_headers(rows)
-    extras = (f"map_from_entries(extras)[{literal(name)}]" for name in extra_headers)
-    headed = rows.selectExpr(*FEED_FIELDS, *extras).toDF(*FEED_HEADERS.values(), *extra_headers)
+    extras = (F.map_from_entries("extras")[name] for name in extra_headers)
+    headed = rows.select(*FEED_FIELDS, *extras).toDF(*FEED_HEADERS.values(), *extra_headers)
     headed.write.options(**_WRITE_OPTIONS).csv(folder)
 
 

@@ -5,12 +5,11 @@ have been folded equally often, they are folded into one. A table of n batches t
 has O(log n) parts, and each row is rewritten O(log n) times rather than n times.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions.text import literals
 from vinledger.sources.store import Commit, Outputs, Store
 
 PARTS_PER_FOLD = 8
@@ -56,13 +55,18 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """An output of `store` with one row per key.
 
-    `merges` names, for every other column, the aggregate (min, max or sum) that
+    `merges` gives, for every other column, the aggregate (min, max or sum) that
     combines a stored value with a new one. Since these don't depend on order or
     grouping, neither does the table depend on how its rows were batched.
     """
 
     def __init__(
-        self, store: Store, name: str, schema: str, keys: Sequence[str], merges: Mapping[str, str]
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        merges: Mapping[str, Callable[[str], Column]],
     ) -> None:
         super().__init__(store, name, schema)
         self.keys = keys
@@ -84,7 +88,7 @@ class KeyedTable(AppendTable):
         if not unfinished:
             return
         folder = self.store.new_folder(self.name)
-        merged = self._merge(rows.where(f"batch IN ({literals(unfinished)})"), "batch")
+        merged = self._merge(rows.where(F.col("batch").isin(unfinished)), "batch")
         merged.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
         for batch in unfinished:
             outputs = self.with_part(head, f"{folder}/batch={batch}")
@@ -98,7 +102,7 @@ class KeyedTable(AppendTable):
         return f"{self.name}-{batch}"
 
     def _merge(self, rows: DataFrame, *within: str) -> DataFrame:
-        merged = (expr(f"{merge}({column}) AS {column}") for column, merge in self.merges.items())
+        merged = (merge(column).alias(column) for column, merge in self.merges.items())
         return rows.groupBy(*self.keys, *within).agg(*merged)
 
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:

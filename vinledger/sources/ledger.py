@@ -9,8 +9,9 @@ pending rows alone. `copies` says how many equal rows a stored row stands for; i
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.schema import EXTRAS_SCHEMA, FEED_SCHEMA, RELEASED, record_columns
+from vinledger.schema import EXTRAS_SCHEMA, FEED_SCHEMA, RELEASED
 from vinledger.sources.store import Commit, Outputs, Store
 from vinledger.sources.tables import Tables
 
@@ -19,12 +20,6 @@ PENDING_PART = "ledger_pending"
 RELEASED_PART = "ledger_released"
 
 
-def with_copies(ledger: DataFrame) -> DataFrame:
-    """Ledger rows in the stored layout, whether or not they were ever compacted."""
-    copies = "copies" if "copies" in ledger.columns else "1L AS copies"
-    return ledger.selectExpr(*record_columns(ledger), "state", copies)
-
-
 def has_ledger(commit: Commit) -> bool:
     """Whether a ledger, even an empty one, had been published by then."""
     return PENDING_PART in commit.outputs
@@ -33,27 +28,27 @@ def has_ledger(commit: Commit) -> bool:
 def read_ledger(store: Store, commit: Commit | None = None) -> DataFrame:
     """All rows of the ledger as of `commit`, by default the newest."""
     commit = commit or store.head()
+    if not has_ledger(commit):
+        raise FileNotFoundError(f"no ledger has been published in {store.root}")
     folders = commit.folders(PENDING_PART) + commit.folders(RELEASED_PART)
     return store.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
 
 
 def working_ledger(store: Store, commit: Commit, tables: Tables) -> DataFrame:
-    """The rows to rewrite next: the pending ones, or for the first version all of `feed_ledger`."""
-    if has_ledger(commit):
-        return store.read(PENDING_PART, LEDGER_SCHEMA, commit)
-    return with_copies(tables.feed_ledger)
+    """The rows to rewrite next: the pending ones, or for a new store all of `tables.ledger`."""
+    return store.read(PENDING_PART, LEDGER_SCHEMA, commit) if has_ledger(commit) else tables.ledger
 
 
 def write_ledger(store: Store, rows: DataFrame, released_before: Sequence[str] = ()) -> Outputs:
     """Write an unpublished version that consists of `rows` and earlier folders of released rows."""
-    flagged = with_copies(rows).selectExpr("*", f"state = {RELEASED} AS released")
+    flagged = rows.withColumn("released", F.col("state").eqNullSafe(RELEASED))
     released, pending = store.write_split("ledger", flagged, "released")
     return {PENDING_PART: pending, RELEASED_PART: [*released_before, *released]}
 
 
 def import_ledger(store: Store, tables: Tables) -> Commit:
-    """Publish `feed_ledger` as the first version, unless the store has a ledger."""
+    """Publish `tables.ledger` as the first version, unless the store has a ledger."""
     head = store.head()
     if has_ledger(head):
         return head
-    return store.publish(head, "opening-ledger", write_ledger(store, tables.feed_ledger))
+    return store.publish(head, "opening-ledger", write_ledger(store, tables.ledger))

@@ -2,8 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vinledger.sources.filesystem import FileSystem
 
@@ -35,8 +35,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """As `materialize`, counting on the way the rows that meet `condition`."""
+def materialize_and_count(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """As `materialize`, counting on the way all rows, or those `where` a condition holds."""
     seen = Observation()
-    stored = materialize(frame.observe(seen, expr(f"count_if({condition}) AS matching")))
-    return stored, seen.get["matching"]
+    rows = F.count("*") if where is None else F.count_if(where)
+    stored = materialize(frame.observe(seen, rows.alias("rows")))
+    return stored, seen.get["rows"]

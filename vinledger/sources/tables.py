@@ -1,41 +1,105 @@
 """The input tables."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from copy import copy
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vinledger.functions.text import literal
-from vinledger.schema import TABLE_SCHEMAS
+from vinledger.schema import TABLE_SCHEMAS, record_columns
 
+# A stream that has fallen far behind catches up in batches of 256 GiB.
+_BYTES_PER_BATCH = 1 << 38
 
-class Tables:
-    """The tables of `TABLE_SCHEMAS` as attributes, such as `tables.deliveries`.
+
+def with_copies(ledger: DataFrame) -> DataFrame:
+    """Ledger rows with the number of `copies` that each stands for: 1 unless compacted."""
+    copies = "copies" if "copies" in ledger.columns else F.lit(1).cast("bigint").alias("copies")
+    return ledger.select(*record_columns(ledger), "state", copies)
+
+
+def listed(code_lists: DataFrame, kind: str) -> DataFrame:
+    """One catalogue, as the columns `<kind>_code`, `<kind>` (the label) and `parent_code`."""
+    entries = code_lists.where(F.col("kind") == kind).select("code", "label", "parent_code")
+    return entries.withColumnsRenamed({"code": f"{kind}_code", "label": kind})
+
+
+def _table(name: str) -> cached_property:
+    return cached_property(lambda tables: tables.read(name))
+
+
+class Tables(ABC):
+    """The tables of `TABLE_SCHEMAS`.
 
     Each is opened on first use and then kept, so all steps of a job see the same files.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self._open_table = open_table
+    feed_rows = _table("feed_rows")
+    feed_lines = _table("feed_lines")
+    feed_ledger = _table("feed_ledger")
+    deliveries = _table("deliveries")
+    resend_list = _table("resend_list")
+    excluded_vins = _table("excluded_vins")
+    vehicles = _table("vehicles")
+    buyers = _table("buyers")
+    company_deals = _table("company_deals")
+    company_contacts = _table("company_contacts")
+    showrooms = _table("showrooms")
+    code_lists = _table("code_lists")
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files."""
-        return cls(
-            lambda name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-        )
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location
 
-    @classmethod
-    def in_catalog(cls, spark: SparkSession, namespace: str) -> "Tables":
-        """Tables or views `<namespace>.<name>`, for instance in a JDBC catalog."""
-        return cls(lambda name: spark.table(f"{namespace}.{name}"))
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """The rows that a table has now."""
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLE_SCHEMAS:
-            raise AttributeError(name)
-        return vars(self).setdefault(name, self._open_table(name))
+    @abstractmethod
+    def stream(self, name: str) -> DataFrame:
+        """The rows of a table as they are added, oldest first."""
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """The ledger that jobs start from, with `copies`: `feed_ledger` unless replaced."""
+        return with_copies(self.feed_ledger)
 
-def listed(code_lists: DataFrame, kind: str) -> DataFrame:
-    """One catalogue, as the columns `<kind>_code`, `<kind>` (the label) and `parent_code`."""
-    entries = code_lists.where(f"kind = {literal(kind)}")
-    return entries.selectExpr(f"code AS {kind}_code", f"label AS {kind}", "parent_code")
+    def with_ledger(self, ledger: DataFrame) -> Self:
+        """The same tables with another ledger, such as the one that the last run published."""
+        tables = copy(self)
+        tables.ledger = with_copies(ledger)
+        return tables
+
+
+class FolderTables(Tables):
+    """Tables stored as `<location>/<name>.parquet`, each a file or a folder of files."""
+
+    def read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(f"{self.location}/{name}.parquet")
+
+    def stream(self, name: str) -> DataFrame:
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        # A stream takes a pattern, but not a plain path, for a table that is a single file.
+        pattern = f"{self.location}/{{{name}.parquet}}"
+        return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)
+
+
+class CatalogTables(Tables):
+    """Tables or views `<location>.<name>`, for instance in a JDBC catalog."""
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.table(f"{self.location}.{name}")
+
+    def stream(self, name: str) -> DataFrame:
+        return self.spark.readStream.table(f"{self.location}.{name}")
+
+
+Source = Tables | str
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables in the folder `source`, unless it is a `Tables` already."""
+    return source if isinstance(source, Tables) else FolderTables(spark, source)

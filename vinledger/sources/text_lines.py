@@ -1,49 +1,47 @@
 """Text files as numbered lines."""
 
-import pyarrow
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from vinledger.operators.frames import stack
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import materialize
 
 
-def _path_of(uri: str) -> str:
-    return f"url_decode(replace(parse_url({uri}, 'PATH'), '+', '%2B'))"
+def _path_of(uri: str) -> Column:
+    path = F.parse_url(uri, F.lit("PATH"))
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder in the layout of `feed_lines`, named by their paths.
 
-    A zero-byte file is one null line.
-    A large file is read in many pieces. Lines are numbered within each piece and
-    then moved by the lengths of the pieces before it, so no task needs a whole file.
+    A zero-byte file is one null line. A large file is read in many pieces: lines are
+    numbered within each piece and then moved by the lengths of the pieces before it, so
+    no task needs a whole file.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     files = text.inputFiles()
     if not files:
         raise FileNotFoundError(f"no feed files in {folder}")
     lines = materialize(
-        text.selectExpr(
-            f"{_path_of('_metadata.file_path')} AS file_name",
-            "_metadata.file_block_start AS piece",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-            "_metadata.file_modification_time AS arrived_at",
+        text.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
     )
-    pieces = lines.groupBy("file_name", "piece").agg(
-        expr("count(*) AS lines"), expr("max(serial) AS last_serial")
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("piece"))
+    pieces = lines.groupBy("uri", "piece").agg(
+        _path_of("uri").alias("file_name"), (lines_so_far - F.max("serial")).alias("shift")
     )
-    shifts = pieces.selectExpr(
-        "file_name",
-        "piece",
-        "sum(lines) OVER (PARTITION BY file_name ORDER BY piece) - last_serial AS shift",
+    numbered = balanced_join(lines, pieces, ["uri", "piece"]).select(
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "arrived_at"
     )
-    numbered = balanced_join(lines, shifts, ["file_name", "piece"]).selectExpr(
-        "file_name", "serial + shift AS line_no", "line_text", "arrived_at"
+    first_lines = spark.createDataFrame(pa.table({"uri": files})).select(
+        _path_of("uri").alias("file_name"), F.lit(1).alias("line_no")
     )
-    listing = spark.createDataFrame(pyarrow.table({"uri": files}))
-    first_lines = listing.selectExpr(f"{_path_of('uri')} AS file_name", "1L AS line_no")
-    return stack(numbered, first_lines.join(pieces, "file_name", "left_anti"))
+    return union_all(numbered, first_lines.join(pieces, "file_name", "left_anti"))

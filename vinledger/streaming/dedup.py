@@ -1,10 +1,9 @@
 """Pass each feed record on only once, however often and however late dealers send it again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
-from vinledger.feed.cleaning import CLEAN_FIELDS
-from vinledger.operators.frames import named
+from vinledger.feed.cleaning import normalized
 from vinledger.schema import FEED_FIELDS, FEED_SCHEMA
 from vinledger.sources.growing_tables import AppendTable
 from vinledger.sources.store import Store
@@ -17,9 +16,9 @@ def first_sightings(feed_rows: DataFrame) -> DataFrame:
     `dropDuplicates` would send all copies of a record to one task. An aggregation folds
     them before the shuffle, and a record is new as long as all came in the same batch.
     """
-    records = feed_rows.selectExpr(*named(CLEAN_FIELDS), "current_timestamp() AS batch_time")
-    seen = records.groupBy(*FEED_FIELDS).agg(expr("min(batch_time) = max(batch_time) AS is_new"))
-    return seen.where("is_new").drop("is_new")
+    records = normalized(feed_rows).withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return records.groupBy(*FEED_FIELDS).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 def pass_on_new_records(feed_rows: DataFrame, store: Store) -> DataFrame:

@@ -7,20 +7,20 @@ the same in whatever batches and order the rows come, and a late row simply corr
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr, window
+from pyspark.sql import functions as F
 
 from vinledger.feed.confirmations import mark_delivered
-from vinledger.functions.dates import instant_literal, plus_days, utc_day, utc_midnight
+from vinledger.functions.dates import plus_days, utc_day, utc_midnight
 from vinledger.functions.feed import (
-    DEALER,
-    HAS_CONSENT_GAP,
-    HAS_VIN,
-    IS_OPEN,
-    IS_PRIVATE,
-    IS_PUBLIC,
-    SURVEY_CONSENT,
+    dealer,
+    has_consent_gap,
+    has_vin,
+    is_open,
+    is_private,
+    is_public,
+    survey_consent,
 )
-from vinledger.operators.frames import stack
+from vinledger.operators.frames import union_all
 from vinledger.sources.growing_tables import KeyedTable
 from vinledger.sources.store import Store
 from vinledger.streaming.runner import drain_into
@@ -39,18 +39,17 @@ def track_releases(
         "vin STRING, release STRUCT<released_at: TIMESTAMP, delivered_on: DATE>, "
         "released_rows BIGINT",
         keys=["vin"],
-        merges={"release": "min", "released_rows": "max"},
-    )
-    waiting = ledger.where(IS_OPEN).groupBy("vin").agg(expr("sum(copies) AS released_rows"))
-    timely = deliveries.where(
-        f"datediff({utc_day('loaded_at')}, delivered_on) BETWEEN 0 AND {window_days}"
+        merges={"release": F.min, "released_rows": F.max},
     )
+    waiting = ledger.where(is_open()).groupBy("vin").agg(F.sum("copies").alias("released_rows"))
+    is_timely = F.datediff(utc_day("loaded_at"), "delivered_on").between(0, window_days)
+    timely = deliveries.where(is_timely).withColumnRenamed("loaded_at", "released_at")
 
     def releases(batch: DataFrame) -> DataFrame:
-        first = expr("min(struct(loaded_at AS released_at, delivered_on)) AS release")
-        return batch.groupBy("vin").agg(first).join(waiting, "vin")
+        first = F.min(F.struct("released_at", "delivered_on"))
+        return batch.groupBy("vin").agg(first.alias("release")).join(waiting, "vin")
 
-    return drain_into(timely, table, releases).selectExpr("vin", "release.*", "released_rows")
+    return drain_into(timely, table, releases).select("vin", "release.*", "released_rows")
 
 
 def track_overdue(
@@ -66,17 +65,16 @@ def track_overdue(
         "watched_vins",
         "vin STRING, due_at TIMESTAMP, confirmed_at TIMESTAMP",
         keys=["vin"],
-        merges={"due_at": "min", "confirmed_at": "min"},
-    )
-    events = stack(
-        feed_rows.where(IS_PRIVATE).selectExpr(
-            "vin", f"{plus_days('arrived_at', grace_days)} AS due_at"
-        ),
-        deliveries.selectExpr("vin", "loaded_at AS confirmed_at"),
+        merges={"due_at": F.min, "confirmed_at": F.min},
     )
-    overdue = drain_into(events.where(HAS_VIN), table).where(
-        f"due_at < {instant_literal(now)} AND (confirmed_at IS NULL OR confirmed_at > due_at)"
+    deadline = plus_days("arrived_at", grace_days)
+    events = union_all(
+        feed_rows.where(is_private()).select("vin", deadline.alias("due_at")),
+        deliveries.select("vin", F.col("loaded_at").alias("confirmed_at")),
     )
+    due_at, confirmed_at = F.col("due_at"), F.col("confirmed_at")
+    watched = drain_into(events.where(has_vin()), table)
+    overdue = watched.where((due_at < now) & (confirmed_at.isNull() | (confirmed_at > due_at)))
     return store.replace("overdue_alerts", overdue)
 
 
@@ -84,33 +82,33 @@ def track_dealer_windows(
     feed_rows: DataFrame, deliveries: DataFrame, store: Store, days: int = 7
 ) -> DataFrame:
     """Count each dealer's streamed rows in windows of `days` that start at every UTC midnight."""
-    counts = ("row_count", "unconfirmed_rows", "consent_gap_rows")
     table = KeyedTable(
         store,
         "dealer_windows",
-        f"dealer STRING, window_start TIMESTAMP, {', '.join(f'{name} BIGINT' for name in counts)}",
+        "dealer STRING, window_start TIMESTAMP, row_count BIGINT, unconfirmed_rows BIGINT, "
+        "consent_gap_rows BIGINT",
         keys=["dealer", "window_start"],
-        merges=dict.fromkeys(counts, "sum"),
+        merges={"row_count": F.sum, "unconfirmed_rows": F.sum, "consent_gap_rows": F.sum},
     )
-    rows = feed_rows.selectExpr(
+    rows = feed_rows.select(
         "vin",
-        f"{DEALER} AS dealer",
-        f"{utc_midnight(utc_day('arrived_at'))} AS midnight",
-        f"{HAS_CONSENT_GAP} AS gap",
+        dealer().alias("dealer"),
+        utc_midnight(utc_day("arrived_at")).alias("midnight"),
+        has_consent_gap().alias("gap"),
     )
 
     def changed_windows(batch: DataFrame) -> DataFrame:
         # Days are counted first, so only their totals are copied into the overlapping windows.
-        daily = (
+        return (
             mark_delivered(batch, deliveries)
             .groupBy("dealer", "midnight")
             .agg(
-                expr("count(*) AS row_count"),
-                expr("count_if(NOT delivered) AS unconfirmed_rows"),
-                expr("count_if(gap) AS consent_gap_rows"),
+                F.count("*").alias("row_count"),
+                F.count_if(~F.col("delivered")).alias("unconfirmed_rows"),
+                F.count_if("gap").alias("consent_gap_rows"),
             )
+            .withColumn("window_start", F.window("midnight", f"{days} days", "1 day")["start"])
         )
-        return daily.withColumn("window_start", window("midnight", f"{days} days", "1 day").start)
 
     return drain_into(rows, table, changed_windows)
 
@@ -123,12 +121,14 @@ def track_eligibility(feed_rows: DataFrame, store: Store) -> DataFrame:
         "vin STRING, latest STRUCT<arrived_at: TIMESTAMP, row_id: BIGINT, eligible: BOOLEAN>, "
         "rows_seen BIGINT",
         keys=["vin"],
-        merges={"latest": "max", "rows_seen": "sum"},
+        merges={"latest": F.max, "rows_seen": F.sum},
     )
-    eligible = f"NOT {IS_PUBLIC} AND {SURVEY_CONSENT} <=> 'Y'"
-    rows = feed_rows.where(HAS_VIN).selectExpr(
-        "vin", f"struct(arrived_at, row_id, {eligible} AS eligible) AS latest", "1L AS rows_seen"
+    eligible = ~is_public() & survey_consent().eqNullSafe("Y")
+    rows = feed_rows.where(has_vin()).select(
+        "vin",
+        F.struct("arrived_at", "row_id", eligible.alias("eligible")).alias("latest"),
+        F.lit(1).alias("rows_seen"),
     )
-    return drain_into(rows, table).selectExpr(
+    return drain_into(rows, table).select(
         "vin", "latest.row_id", "latest.arrived_at", "latest.eligible", "rows_seen"
     )

@@ -4,16 +4,16 @@ Either side of a match may come first, and arbitrarily late, so both are kept in
 A batch adds only the pairs in which it has a part, which no earlier batch can have found.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from vinledger.functions.dates import SECONDS_PER_DAY
-from vinledger.operators.frames import stack
+from vinledger.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.sources.growing_tables import AppendTable
 from vinledger.sources.store import Store
 from vinledger.streaming.runner import drain
 
-_MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
 # A feed row has a row_id, a confirmation a date. Plain numbers let Parquet skip by time.
 _EVENT_SCHEMA = "vin STRING, micros BIGINT, row_id BIGINT, delivered_on DATE"
 _MATCH_SCHEMA = (
@@ -21,6 +21,14 @@ _MATCH_SCHEMA = (
 )
 
 
+def _feed_events(events: DataFrame) -> DataFrame:
+    return events.where(F.col("row_id").isNotNull()).drop("delivered_on")
+
+
+def _load_events(events: DataFrame) -> DataFrame:
+    return events.where(F.col("delivered_on").isNotNull()).drop("row_id")
+
+
 def _matches(feed_events: DataFrame, load_events: DataFrame, early: int, late: int) -> DataFrame:
     """Pair rows with the loads from `early` before to `late` after them, in microseconds.
 
@@ -28,26 +36,25 @@ def _matches(feed_events: DataFrame, load_events: DataFrame, early: int, late: i
     Joining on the stretch as well keeps a much-used vin from pairing across its history.
     """
 
-    def stretch(micros: str) -> str:
-        return f"floor(({micros}) / {early + late + 1})"
+    def stretch_of(micros: Column) -> Column:
+        return F.floor(micros / (early + late + 1))
 
-    touched = f"sequence({stretch(f'micros - {early}')}, {stretch(f'micros + {late}')})"
-    rows = feed_events.where("row_id IS NOT NULL").selectExpr(
-        "vin", "row_id", "micros AS arrived", f"explode({touched}) AS stretch"
+    arrived, loaded = F.col("arrived"), F.col("loaded")
+    touched = F.sequence(stretch_of(arrived - early), stretch_of(arrived + late))
+    rows = feed_events.withColumnRenamed("micros", "arrived")
+    loads = load_events.withColumnRenamed("micros", "loaded")
+    pairs = balanced_join(
+        rows.withColumn("stretch", F.explode(touched)),
+        loads.withColumn("stretch", stretch_of(loaded)),
+        ["vin", "stretch"],
     )
-    loads = load_events.where("delivered_on IS NOT NULL").selectExpr(
-        "vin", "delivered_on", "micros AS loaded", f"{stretch('micros')} AS stretch"
-    )
-    return (
-        balanced_join(rows, loads, ["vin", "stretch"])
-        .where(f"loaded - arrived BETWEEN -{early} AND {late}")
-        .selectExpr(
-            "row_id",
-            "timestamp_micros(loaded) AS loaded_at",
-            "delivered_on",
-            "vin",
-            "(loaded - arrived) DIV 1000000 AS wait_seconds",
-        )
+    wait = loaded - arrived
+    return pairs.where(wait.between(-early, late)).select(
+        "row_id",
+        F.timestamp_micros(loaded).alias("loaded_at"),
+        "delivered_on",
+        "vin",
+        (wait / MICROS_PER_SECOND).cast("bigint").alias("wait_seconds"),
     )
 
 
@@ -61,27 +68,29 @@ def match_streams(
     """Append each feed row's dated confirmations loaded around its arrival; return the table."""
     events = AppendTable(store, "match_events", _EVENT_SCHEMA)
     matches = AppendTable(store, "delivery_matches", _MATCH_SCHEMA)
-    early, late = days_before * _MICROS_PER_DAY, days_after * _MICROS_PER_DAY
+    early, late = days_before * MICROS_PER_DAY, days_after * MICROS_PER_DAY
 
     def match_batch(batch: DataFrame, number: int) -> None:
         label = f"{matches.name}-{number}"
-        first, last = batch.selectExpr("min(micros)", "max(micros)").first()
+        first, last = batch.agg(F.min("micros"), F.max("micros")).first()
         if first is None or store.find(label):
             return
         base, reach = store.head(), max(early, late)
-        old = events.read(base).where(f"micros BETWEEN {first - reach} AND {last + reach}")
-        unseen = batch.distinct().join(old, ["vin", "micros", "delivered_on"], "left_anti")
-        part = store.write(events.name, unseen)
+        old = events.read(base).where(F.col("micros").between(first - reach, last + reach))
+        loads = _load_events(batch).distinct()
+        unseen_loads = loads.join(_load_events(old), loads.columns, "left_anti")
+        part = store.write(events.name, union_all(_feed_events(batch), unseen_loads))
         new = store.spark.read.schema(_EVENT_SCHEMA).parquet(part)
-        found = stack(_matches(new, stack(old, new), early, late), _matches(old, new, early, late))
+        found = union_all(
+            _matches(_feed_events(new), _load_events(union_all(old, new)), early, late),
+            _matches(_feed_events(old), _load_events(new), early, late),
+        )
         outputs = {**events.with_part(base, part), **matches.with_rows(base, found)}
         store.publish(base, label, outputs)
 
-    stream = stack(
-        feed_rows.selectExpr("vin", "unix_micros(arrived_at) AS micros", "row_id"),
-        deliveries.where("delivered_on IS NOT NULL").selectExpr(
-            "vin", "unix_micros(loaded_at) AS micros", "delivered_on"
-        ),
+    stream = union_all(
+        feed_rows.select("vin", F.unix_micros("arrived_at").alias("micros"), "row_id"),
+        deliveries.select("vin", F.unix_micros("loaded_at").alias("micros"), "delivered_on"),
     )
-    drain(stream.where("vin IS NOT NULL"), store, matches.name, match_batch)
+    drain(stream.where(F.col("vin").isNotNull()), store, matches.name, match_batch)
     return matches.read()

@@ -1,72 +1,82 @@
-"""Streaming jobs over the tables in `data_dir`.
+"""Streaming jobs. `vinledger.catalog` explains their common arguments.
 
-Each call works through the files that have appeared since the last call with the same
-`out_dir` and returns the table that the job keeps there. Without `out_dir` it starts
-afresh in a scratch folder.
+Each call works through the rows that have appeared since the last call with the same
+`out_dir` and returns the table that the job keeps there. Without `out_dir` it starts afresh.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
-from vinledger.sources.ledger import with_copies
 from vinledger.sources.store import Store
-from vinledger.sources.tables import Tables
+from vinledger.sources.tables import Source, open_tables
 from vinledger.streaming import live_tables
 from vinledger.streaming.dedup import pass_on_new_records
 from vinledger.streaming.matches import match_streams
-from vinledger.streaming.runner import table_stream
 
 
 def stream_ledger_release(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Release parked vehicles as their confirmations arrive, instead of once a day."""
-    deliveries = table_stream(spark, data_dir, "deliveries")
-    ledger = with_copies(Tables.in_folder(spark, data_dir).feed_ledger)
-    return live_tables.track_releases(deliveries, ledger, Store(spark, out_dir), window.days)
+    """Follow the confirmations, and note each parked vin's release as soon as it is due.
+
+    One row per vin, for its earliest confirmation that was loaded within the window's length
+    of the delivery.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
+    deliveries = tables.stream("deliveries")
+    return live_tables.track_releases(deliveries, tables.ledger, store, window.days)
 
 
 def stream_feed_delivery_match(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Match feed rows with the confirmations loaded from a week before to 30 days after them."""
-    feed_rows = table_stream(spark, data_dir, "feed_rows")
-    deliveries = table_stream(spark, data_dir, "deliveries")
-    return match_streams(feed_rows, deliveries, Store(spark, out_dir))
+    """Follow feed and confirmations together, and record how long each row had to wait.
+
+    One row per feed row and distinct dated confirmation of its vin that was loaded from a
+    week before to 30 days after it.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
+    return match_streams(tables.stream("feed_rows"), tables.stream("deliveries"), store)
 
 
 def stream_overdue_vins(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     window: ReleaseWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Raise an alert for each private vehicle unconfirmed 14 days after its first report."""
-    feed_rows = table_stream(spark, data_dir, "feed_rows")
-    deliveries = table_stream(spark, data_dir, "deliveries")
-    return live_tables.track_overdue(feed_rows, deliveries, Store(spark, out_dir), window.day_end)
+    """Alert on private vehicles that weren't confirmed within two weeks of their first report.
 
+    One row per vin whose deadline has passed by the end of the run date.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
+    feed_rows, deliveries = tables.stream("feed_rows"), tables.stream("deliveries")
+    return live_tables.track_overdue(feed_rows, deliveries, store, window.day_end)
 
-def stream_feed_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pass each feed record on only once, however often dealers send it."""
-    return pass_on_new_records(table_stream(spark, data_dir, "feed_rows"), Store(spark, out_dir))
+
+def stream_feed_dedup(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Follow the feed, and keep each normalized record the first time it is seen."""
+    feed_rows = open_tables(spark, source).stream("feed_rows")
+    return pass_on_new_records(feed_rows, Store(spark, out_dir))
 
 
 def stream_dealer_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Monitor each dealer's volume, unconfirmed rows and consent gaps over sliding weeks."""
-    feed_rows = table_stream(spark, data_dir, "feed_rows")
-    deliveries = Tables.in_folder(spark, data_dir).deliveries
-    return live_tables.track_dealer_windows(feed_rows, deliveries, Store(spark, out_dir))
+    """Follow the feed, and count each dealer's rows over every span of seven days.
+
+    One row per dealer and window, with how many rows are unconfirmed or have a consent gap.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
+    return live_tables.track_dealer_windows(tables.stream("feed_rows"), tables.deliveries, store)
 
 
 def stream_survey_eligibility(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a live table of which vehicles may be surveyed, following each vin's latest row."""
-    feed_rows = table_stream(spark, data_dir, "feed_rows")
+    """Follow the feed, and keep for each vin whether its latest row allows a survey."""
+    feed_rows = open_tables(spark, source).stream("feed_rows")
     return live_tables.track_eligibility(feed_rows, Store(spark, out_dir))

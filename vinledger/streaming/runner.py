@@ -1,25 +1,12 @@
-"""Read tables as streams, and run a stream over everything that has arrived."""
+"""Run a stream over everything that has arrived."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from vinledger.schema import TABLE_SCHEMAS
 from vinledger.sources.growing_tables import KeyedTable
 from vinledger.sources.store import Store
 
-_BYTES_PER_BATCH = 1 << 38
-
-
-def table_stream(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = _BYTES_PER_BATCH
-) -> DataFrame:
-    """The files of `<folder>/<name>.parquet` as they appear, oldest first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    # A stream takes a pattern, but not a plain path, for a table that is a single file.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
-
 
 def drain(
     stream: DataFrame,

@@ -8,15 +8,29 @@ from tests.support import write_tables
 from vinledger.session import build_session
 from vinledger.sources.store import Store
 
+_BULKY_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session, on purpose not in UTC: no result may depend on the time zone."""
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # For the tests under hot keys: what each task read, and sizes that follow row counts.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
+        "spark.shuffle.compress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -30,12 +44,15 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import sample_dir
 from vinledger.catalog import all_queries
 from vinledger.feed.cleaning import cleaned, screen
 from vinledger.sources.tables import FolderTables
@@ -32,6 +33,12 @@ def test_no_python_no_cross_join_no_forced_broadcast_and_no_global_window(
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+def test_the_report_joins_on_whole_keys_and_shuffles_nothing_for_a_catalogue(spark):
+    plan = _plan(QUERIES["vehicle_report"](spark, sample_dir("sf0.1")))
+    assert not re.search(r"Join .*\(origin", plan)
+    assert not re.search(r"hashpartitioning\((\w+_code|showroom_id)#\w+, \d", plan)
+
+
 def test_filters_and_columns_reach_the_scans(spark, configure, awkward_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = _plan(QUERIES["ledger_release"](spark, awkward_dir))

@@ -68,7 +68,7 @@ def _confirmations_per_vin(deliveries: DataFrame, window: ReleaseWindow) -> Data
     days = F.collect_set("delivered_on")
     has_undated = F.bool_or(F.col("delivered_on").isNull())
     return deliveries.groupBy("vin").agg(
-        F.bool_or(window.holds("delivered_on")).alias("due"),
+        (F.count_if(window.holds("delivered_on")) > 0).alias("due"),
         F.when(has_undated, F.concat(days, F.array(F.lit(None)))).otherwise(days).alias("dates"),
     )
 
@@ -86,7 +86,7 @@ def decide(
     confirmed `dates` (null among them if a confirmation is undated) and
     `consent_changed`, true if a row is sent with its survey consent turned on.
     """
-    confirmed, due = F.col("dates").isNotNull(), is_true(F.col("due"))
+    confirmed, due = F.col("due").isNotNull(), is_true(F.col("due"))
     requested, feed_rows, open_rows = map(F.col, ("requested", "feed_rows", "open_rows"))
     released = due & (open_rows > 0)
 

@@ -1,8 +1,15 @@
-"""Find the addresses to which a vehicle's survey can be sent."""
+"""Find the addresses to which a vehicle's survey can be sent.
 
-from pyspark.sql import DataFrame
+The buyer's own address comes first. For a buyer who gave none, the contacts of the vin's
+company deals are asked; if there is no deal, or one gives no address, so are the deals' end
+buyers; and where those fail too, a placeholder stands in. A buyer whose address holds nothing
+but separators skips the contacts.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vinledger.functions.columns import is_true, labels_where
 from vinledger.functions.contacts import PLACEHOLDER_EMAIL, sendable_email
 from vinledger.functions.text import is_blank
 from vinledger.operators.frames import union_all
@@ -10,23 +17,53 @@ from vinledger.operators.joins import balanced_join
 from vinledger.schema import DOCUMENT
 
 
-def _answers(deals: DataFrame, people: DataFrame, key: str, how: str) -> DataFrame:
-    """Per vin, the distinct addresses (`answer`) of the people whom its deals name in `key`."""
-    addresses = people.select(key, sendable_email().alias("answer"))
-    named = balanced_join(deals.select("vin", key).distinct(), addresses, key, how)
-    return named.select("vin", "answer").distinct()
+def _from_origin(rows: DataFrame, origin: str) -> DataFrame:
+    return rows.select("vin", "email", F.lit(origin).alias("origin"))
+
+
+def _answers(deals: DataFrame, contacts: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The address, or null, of each deal's contact and of each deal's known end buyer."""
+    email = sendable_email().alias("email")
+    of_contacts = balanced_join(
+        deals.select("vin", "contact_id").distinct(),
+        contacts.select("contact_id", email).distinct(),
+        "contact_id",
+        "left",
+    )
+    end_buyers = buyers.select(F.col("buyer_id").alias("end_buyer_id"), email)
+    of_end_buyers = balanced_join(deals, end_buyers, "end_buyer_id")
+    return union_all(_from_origin(of_contacts, "contact"), _from_origin(of_end_buyers, "end_buyer"))
+
+
+def _stand_ins(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answers and placeholders that `questions`, each a vin and whom to ask first, lead to.
+
+    How far the asking goes is settled in one row per vin, so a vin with very many deals is
+    only ever on the side of the join that can be split.
+    """
+    origin, email, is_question = map(F.col, ("origin", "email", "is_question"))
 
+    def asked_first(whom: str) -> Column:
+        return F.count_if(is_question & (origin == whom)) > 0
 
-def _ask(searches: DataFrame, whom: str, answers: DataFrame, failing_that: str) -> DataFrame:
-    """Give the searches whose `origin` is `whom` their vin's answers, and pass on those without."""
-    origin = F.col("origin")
-    offered = answers.withColumn("origin", F.lit(whom))
-    is_unanswered = (origin == whom) & F.col("answer").isNull()
-    return balanced_join(searches, offered, ["vin", "origin"], "left").select(
+    def all_answer(whom: str) -> Column:
+        is_theirs = is_question.isNull() & (origin == whom)
+        return is_true(F.bool_and(F.when(is_theirs, email.isNotNull())))
+
+    asks_end_buyers = asked_first("end_buyer") | (asked_first("contact") & ~all_answer("contact"))
+    reached = {
+        "contact": asked_first("contact"),
+        "end_buyer": asks_end_buyers,
+        "placeholder": asks_end_buyers & ~all_answer("end_buyer"),
+    }
+    rows = union_all(questions.withColumn("is_question", F.lit(True)), answers).distinct()
+    origins = rows.groupBy("vin").agg(F.explode(labels_where(reached)).alias("origin"))
+    offers = rows.select(
         "vin",
-        F.coalesce("email", "answer").alias("email"),
-        F.when(is_unanswered, failing_that).otherwise(origin).alias("origin"),
+        F.ifnull(email, F.lit(PLACEHOLDER_EMAIL)).alias("email"),
+        F.when(email.isNull(), "placeholder").otherwise(origin).alias("origin"),
     )
+    return balanced_join(offers, origins, ["vin", "origin"])
 
 
 def address_candidates(
@@ -34,27 +71,14 @@ def address_candidates(
 ) -> DataFrame:
     """The `vin`, `email` and `origin` of every vehicle that has a buyer; a row may repeat.
 
-    The buyer's own address comes first. A buyer who gave none is replaced by the
-    company contact, then by the end buyer, then by a placeholder. One whose address
-    holds nothing but separators skips the contact. Each step is reduced to distinct
-    rows before the next, so repeated sales, registrations and deals never multiply.
+    Sales and registrations are made distinct before they meet, so repeats never multiply.
     """
     sales = vehicles.where(F.col("vin").isNotNull()).select("vin", *DOCUMENT).distinct()
     email = sendable_email()
     first_to_ask = F.when(is_blank("email"), "contact").otherwise("end_buyer")
-    writable = buyers.select(*DOCUMENT, email.alias("email")).dropna().distinct()
+    writable = buyers.select(*DOCUMENT, email.alias("email")).dropna()
     lacking = buyers.where(email.isNull()).select(*DOCUMENT, first_to_ask.alias("origin"))
 
-    own = balanced_join(sales, writable, DOCUMENT).withColumn("origin", F.lit("own"))
-    searches = (
-        balanced_join(sales, lacking.distinct(), DOCUMENT)
-        .select("vin", F.lit(None).cast("string").alias("email"), "origin")
-        .distinct()
-    )
-    # A deal without a known contact counts as a contact without address.
-    from_contacts = _answers(deals, contacts.distinct(), "contact_id", "left")
-    end_buyers = buyers.withColumnRenamed("buyer_id", "end_buyer_id")
-    from_end_buyers = _answers(deals, end_buyers, "end_buyer_id", "inner")
-    searches = _ask(searches, "contact", from_contacts, failing_that="end_buyer")
-    searches = _ask(searches, "end_buyer", from_end_buyers, failing_that="placeholder")
-    return union_all(searches.fillna(PLACEHOLDER_EMAIL, ["email"]), own.drop(*DOCUMENT))
+    own = _from_origin(balanced_join(sales, writable.distinct(), DOCUMENT), "own")
+    questions = balanced_join(sales, lacking.distinct(), DOCUMENT).select("vin", "origin")
+    return union_all(own, _stand_ins(questions, _answers(deals, contacts, buyers)))

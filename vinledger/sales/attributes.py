@@ -11,10 +11,9 @@ from vinledger.sources.tables import listed
 
 
 def placed_cities(code_lists: DataFrame) -> DataFrame:
-    """The cities whose department is listed: `city_code`, `department_code`, `department`."""
+    """The `city_code` and `department_code` of the cities whose department is listed."""
     cities = listed(code_lists, "city").withColumnRenamed("parent_code", "department_code")
-    departments = listed(code_lists, "department").drop("parent_code")
-    return cities.drop("city").join(departments, "department_code")
+    return cities.join(listed(code_lists, "department"), "department_code", "left_semi")
 
 
 def with_phones(buyers: DataFrame) -> DataFrame:

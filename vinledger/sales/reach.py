@@ -8,10 +8,12 @@ from vinledger.functions.columns import named, one_row_each
 from vinledger.functions.contacts import document_key, email_key, has_email, mobile_key
 from vinledger.functions.text import or_empty
 from vinledger.functions.vehicles import is_sold
+from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sales.attributes import placed_cities
 from vinledger.schema import DOCUMENT
 from vinledger.sources.scratch import materialize
+from vinledger.sources.tables import listed
 
 _CONTACT = ("channel", "contact")
 
@@ -22,28 +24,32 @@ def _holders_of_shared_contacts(buyers: DataFrame, min_documents: int) -> DataFr
         {"channel": "email", "contact": email_key()}, {"channel": "mobile", "contact": mobile_key()}
     )
     registrations = buyers.select(document_key().alias("document"), contacts).dropna()
-    held = registrations.groupBy(*_CONTACT, "document").count()
-    shared = (
-        held.groupBy(*_CONTACT)
-        .agg(F.count("*").alias("documents"), F.sum("count").alias("registrations"))
-        .where(F.col("documents") >= min_documents)
+    held = registrations.groupBy(*_CONTACT, "document").agg(F.count("*").alias("times"))
+    totals = held.groupBy(*_CONTACT).agg(
+        F.count("*").alias("documents"), F.sum("times").alias("registrations")
     )
-    return balanced_join(held, shared, _CONTACT)
+    return balanced_join(held, totals.where(F.col("documents") >= min_documents), _CONTACT)
 
 
-def _vin_bundles(sales: DataFrame) -> DataFrame:
-    """Each document's vins as bundles that don't overlap, with the number of `vins` in each.
+def _vins_behind(holders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Rows whose `vins` add up, for each contact, to the distinct vins of its documents.
 
-    The vins that no other document has form one bundle, so a leasing firm's whole fleet
-    is a single row. Every other vin is a bundle of its own.
+    Each vin is credited to one `owner`: of its documents, the one with the most contacts.
+    A contact then counts its owners' fleets as sums, so a leasing firm's vins are never
+    listed once per contact. Only a vin reached through another document alone is listed.
     """
-    resold = sales.groupBy("vin").count().where(F.col("count") > 1)
-    own_fleet = F.concat(F.lit("document "), "document")
-    bundle = F.when(F.col("count").isNull(), own_fleet).otherwise(F.concat(F.lit("vin "), "vin"))
-    return (
-        balanced_join(sales, resold, "vin", "left")
-        .groupBy("document", bundle.alias("bundle"))
-        .agg(F.count("*").alias("vins"))
+    weighted = materialize(balanced_join(sales, holders.groupBy("document").count(), "document"))
+    busiest = F.max_by("document", F.struct("count", "document"))
+    owners = weighted.groupBy("vin").agg(busiest.alias("owner"))
+    fleets = owners.groupBy("owner").agg(F.count("*").alias("vins"))
+    owning = holders.select(*_CONTACT, F.col("document").alias("owner"))
+
+    resold = balanced_join(weighted, owners, "vin").where(F.col("document") != F.col("owner"))
+    reached = balanced_join(resold.distinct(), holders, "document")
+    others = balanced_join(reached, owning, [*_CONTACT, "owner"], "left_anti")
+    return union_all(
+        balanced_join(owning, fleets, "owner"),
+        others.groupBy(*_CONTACT).agg(F.count_distinct("vin").alias("vins")),
     )
 
 
@@ -53,14 +59,14 @@ def widely_held_contacts(
     """The addresses and mobiles registered under many documents, with the vins behind them."""
     holders = materialize(_holders_of_shared_contacts(buyers, min_documents))
     sales = vehicles.select("vin", document_key().alias("document")).dropna()
-    bundles = _vin_bundles(keep_matching(sales, holders, "document").distinct())
-    totals = (*_CONTACT, "documents", "registrations")
     return (
-        balanced_join(holders, bundles, "document", "left")
-        .select(*totals, "bundle", "vins")
-        .distinct()
-        .groupBy(*totals)
-        .agg(F.ifnull(F.sum("vins"), F.lit(0)).alias("vins"))
+        union_all(holders, _vins_behind(holders, sales))
+        .groupBy(*_CONTACT)
+        .agg(
+            F.max("documents").alias("documents"),
+            F.max("registrations").alias("registrations"),
+            F.ifnull(F.sum("vins"), F.lit(0)).alias("vins"),
+        )
     )
 
 
@@ -76,6 +82,7 @@ def reach_by_department(buyers: DataFrame, vehicles: DataFrame, code_lists: Data
     return (
         keep_matching(described, vehicles.where(is_sold()), DOCUMENT)
         .join(placed_cities(code_lists), "city_code", "left")
+        .join(listed(code_lists, "department"), "department_code", "left")
         .groupBy(or_empty("department_code").alias("department_code"))
         .agg(
             F.max("department").alias("department"),

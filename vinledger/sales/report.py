@@ -58,14 +58,14 @@ _SURVEY_CONSTANTS = {"language": "SPA", "fuel_type": "THERM"}
 def _reportable_sales(vehicles: DataFrame, tables: Tables, *also: str) -> DataFrame:
     """Each distinct sale of a reportable vin with each `email`; `vin` is the vin as reported."""
     modelled = vehicles.join(listed(tables.code_lists, "model"), "model_code", "left_semi")
-    qualifying = drop_matching(modelled.where(is_reportable_sale()), tables.excluded_vins, "vin")
-    addresses = address_candidates(
+    qualifying = modelled.where(is_reportable_sale())
+    found = address_candidates(
         qualifying, tables.buyers, tables.company_deals, tables.company_contacts
     )
+    addresses = drop_matching(found, tables.excluded_vins, "vin").select("vin", "email").distinct()
     details = ("handed_over_at", "service", "reason", "showroom_id", "policy_code", *also)
     sales = modelled.select("vin", *DOCUMENT, *details).distinct()
-    addressed = balanced_join(sales, addresses.select("vin", "email").distinct(), "vin")
-    return addressed.withColumn("vin", report_vin())
+    return balanced_join(sales, addresses, "vin").withColumn("vin", report_vin())
 
 
 def _placed_buyers(buyers: DataFrame, code_lists: DataFrame, **more: Column) -> DataFrame:
@@ -86,18 +86,24 @@ def _describe(sales: DataFrame, buyers: DataFrame, tables: Tables) -> DataFrame:
     bought = attributes.with_policy(balanced_join(sales, buyers, DOCUMENT), tables.code_lists)
     return (
         attributes.with_handover(bought, tables.showrooms)
-        .withColumns(dict.fromkeys(CONTACT_CONSENTS, F.col("consent_text")))
         .fillna("", ["dealer_code", "showroom_name", "reason", "policy"])
         .fillna({"handed_over_on": _NO_DATE})
     )
 
 
+def _distinct_rows(described: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows of these columns; a buyer's one consent then stands for all channels."""
+    differing = (name for name in columns if name not in CONTACT_CONSENTS)
+    rows = described.select(*differing, "consent_text").distinct()
+    return rows.withColumns(dict.fromkeys(CONTACT_CONSENTS, F.col("consent_text"))).select(*columns)
+
+
 def _report(sales: DataFrame, tables: Tables, *also: str) -> DataFrame:
     dates = tables.deliveries.select("vin", "delivered_on").distinct()
     buyers = _placed_buyers(tables.buyers, tables.code_lists)
-    delivered_on = or_empty(F.col("delivered_on").cast("string")).alias("delivered_on")
     described = _describe(balanced_join(sales, dates, "vin", "left"), buyers, tables)
-    return described.select(*_SALE_COLUMNS, delivered_on, *also).distinct()
+    rows = _distinct_rows(described, *_SALE_COLUMNS, "delivered_on", *also)
+    return rows.withColumn("delivered_on", or_empty(F.col("delivered_on").cast("string")))
 
 
 def vehicle_details(tables: Tables) -> DataFrame:
@@ -130,11 +136,11 @@ def survey_records(tables: Tables) -> DataFrame:
     }
     buyers = _placed_buyers(attributes.with_phones(tables.buyers), tables.code_lists, **details)
     sales = _describe(_reportable_sales(tables.vehicles, tables, "model_code"), buyers, tables)
-    records = attributes.with_survey_model(sales, tables.code_lists).select(
+    flag = fleet_flag(F.col("policy"), F.col("is_business"))
+    records = _distinct_rows(
+        attributes.with_survey_model(sales, tables.code_lists).withColumn("fleet_flag", flag),
         *_SALE_COLUMNS,
         *("doc_type", "person_type", "segment", "order_type", "staff_flag", *phones),
-        *("brand", "survey_model", "vehicle_type", "new_or_used"),
-        fleet_flag(F.col("policy"), F.col("is_business")).alias("fleet_flag"),
-        *(F.lit(value).alias(name) for name, value in _SURVEY_CONSTANTS.items()),
+        *("brand", "survey_model", "vehicle_type", "new_or_used", "fleet_flag"),
     )
-    return records.distinct()
+    return records.withColumns({name: F.lit(value) for name, value in _SURVEY_CONSTANTS.items()})

@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 
 from tests.support import HEADER, JUNE, add_rows, bag, feed_line, write_tables
+from vinledger.feed.repair import repaired
 from vinledger.functions.dates import ReleaseWindow
+from vinledger.ledger.expiry import expire_ledger, read_expired
 from vinledger.ledger.upkeep import compact_ledger
 from vinledger.plans import published
 from vinledger.plans.raw_run import run_raw_files
 from vinledger.plans.run import Run, RunSpec, StepFailed, run_daily
 from vinledger.schema import CONTACT_CONSENTS
+from vinledger.sources.feed_files import write_feed
 from vinledger.sources.ledger import RELEASED_PART, import_ledger, read_ledger
 from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import FolderTables, Tables
@@ -231,6 +234,25 @@ def test_the_next_run_goes_on_from_the_compacted_ledger(spark, tables, store, fe
     assert published.read_backup(store, monday).count() == 4
 
 
+def test_repaired_rejects_are_taken_up_by_the_next_run(finished, tables, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    write_feed(repaired(published.read_rejects(*finished)), inbox)
+    commit = run_daily(inbox, tables, store, TUESDAY, ["feed_backup", "feed_rejects"])
+    assert bag(published.read_backup(store, commit), "vin", "phone2") == Counter([("garbled", "")])
+    assert published.read_rejects(store, commit).isEmpty()
+
+
+def test_expiry_archives_only_what_the_run_would_not_send(tables, store, feed):
+    for _ in range(2):
+        expire_ledger(store, tables, MONDAY.window, grace_days=0)
+        archived = bag(read_expired(store), "vin", "last_dated_on")
+        assert archived == Counter([("stranded", date(2024, 6, 2))])
+
+    assert _sent(store, run_daily(feed, tables, store, MONDAY, FEED_AND_LEDGER)) == SENT
+    kept, expired = (bag(read(store), "vin", "state") for read in (read_ledger, read_expired))
+    assert kept + expired == LEDGER
+
+
 def test_unknown_columns_pass_through_also_by_way_of_the_ledger(spark, tables, store, tmp_path):
     inbox = tmp_path / "inbox"
     _feed_file(inbox / "a.csv", f"COLOR;{HEADER}", f"red;{FEED[0]}", 'broken"line')

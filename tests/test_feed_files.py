@@ -107,6 +107,22 @@ def test_ingest_puts_every_data_line_in_the_table_or_in_quarantine(spark, awkwar
     assert bag(store.read("file_quarantine", "file_name STRING")) == Counter(unusable)
 
 
+def test_only_codes_with_one_plain_reading_are_repaired(spark, tmp_path):
+    texts = ["no tiene", "412,0", "(391) 234-5678", "1234567 Ext. 12", "1,234", "412-B", "٤١٢", "7"]
+    rows = ({"vin": text, field: text} for text in texts for field in ("selling_dealer", "phone1"))
+    repaired = queries.feed_reject_repair(spark, write_tables(tmp_path, feed_rows=feed_rows(*rows)))
+    assert bag(repaired, "vin", "selling_dealer", "phone1") == Counter(
+        [
+            ("no tiene", "", ""),
+            ("no tiene", "", ""),
+            ("412,0", "412", ""),
+            ("412,0", "", "412"),
+            ("(391) 234-5678", "", "3912345678"),
+            ("1234567 Ext. 12", "", "1234567"),
+        ]
+    )
+
+
 def test_an_export_replaces_the_previous_one_only_when_it_is_complete(spark, store, tmp_path):
     def exported_vins() -> Counter:
         return bag(read_written_feed(spark, *store.head().folders("feed_export")), "vin")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinledger.feed import confirmations, parsing, quality
-from vinledger.feed.cleaning import exportable
+from vinledger.feed.cleaning import exportable, rejects, screen
+from vinledger.feed.repair import repaired
 from vinledger.feed.repeats import repeated_files
 from vinledger.functions.feed import record_text
 from vinledger.operators.frames import union_all
@@ -71,6 +72,23 @@ def feed_format_faults(spark: SparkSession, source: Source) -> DataFrame:
     return quality.format_faults(open_tables(spark, source).feed_rows)
 
 
+def feed_reject_repair(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Mend the quarantined rows that allow it, and write them as a feed for a later run.
+
+    One row per mended feed row, with the names of its `repaired_fields`. Publishes that table
+    as `repaired_rows`, together with the ';' files `repaired_feed`.
+    """
+    store = Store(spark, out_dir)
+    rows = repaired(rejects(screen(open_tables(spark, source).feed_rows)))
+    table, files = store.write("repaired_rows", rows), store.new_folder("repaired_feed")
+    stored = spark.read.schema(rows.schema).parquet(table)
+    write_feed(stored, files)
+    store.publish(store.head(), "repair", {"repaired_rows": [table], "repaired_feed": [files]})
+    return stored
+
+
 def feed_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Follow how full and how varied each feed field is, to notice a change at the dealers.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
-from vinledger.ledger import pending, upkeep
+from vinledger.ledger import expiry, pending, upkeep
 from vinledger.sources.ledger import import_ledger, read_ledger
 from vinledger.sources.store import Store
 from vinledger.sources.tables import Source, open_tables
@@ -78,6 +78,23 @@ def ledger_compaction(spark: SparkSession, source: Source, out_dir: str | None =
     return read_ledger(store, upkeep.compact_ledger(store)).drop("extras")
 
 
+def ledger_expiry(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    window: ReleaseWindow = DEFAULT_WINDOW,
+    grace_days: int = 60,
+) -> DataFrame:
+    """Move long-parked vins to an archive, so that the daily runs no longer carry them.
+
+    A vin expires when all its delivery dates lie more than `grace_days` before the window.
+    The smaller ledger and `ledger_expired` are published together; the latter is returned.
+    """
+    store = Store(spark, out_dir)
+    commit = expiry.expire_ledger(store, open_tables(spark, source), window, grace_days)
+    return expiry.read_expired(store, commit).drop("extras")
+
+
 def ledger_upsert_latest(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:

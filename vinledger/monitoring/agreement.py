@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinledger.functions.columns import sum_where
-from vinledger.functions.dates import utc_day
+from vinledger.functions.dates import ReleaseWindow, utc_day
 from vinledger.functions.feed import has_vin
+from vinledger.functions.vehicles import is_private_service, is_sold
 from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 
@@ -63,6 +64,23 @@ def handover_gaps(vehicles: DataFrame, deliveries: DataFrame, showrooms: DataFra
     return showrooms.select("showroom_id", "dealer_code").join(gaps, "showroom_id")
 
 
+def missing_reports(
+    deliveries: DataFrame, reported: DataFrame, sales: DataFrame, window: ReleaseWindow
+) -> DataFrame:
+    """The private `sales` delivered within the window whose vin is in no `reported` row."""
+    sightings = union_all(
+        deliveries.where(window.holds("delivered_on")).select("vin", "delivered_on"),
+        reported.select("vin", F.lit(True).alias("report")),
+    )
+    unreported = (
+        sightings.groupBy("vin")
+        .agg(F.max("delivered_on").alias("delivered_on"), F.count("report").alias("reports"))
+        .where(F.col("reports") == 0)
+    )
+    missed = balanced_join(sales.where(is_sold() & is_private_service()), unreported, "vin")
+    return missed.select("vin", "dealer_code", "delivered_on").distinct()
+
+
 def vin_coverage(**sources: DataFrame) -> DataFrame:
     """Count vins by which sources have them; each keyword names its source's flag."""
     sightings = (rows.select("vin", F.lit(True).alias(flag)) for flag, rows in sources.items())

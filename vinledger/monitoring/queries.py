@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.monitoring import agreement, backlog, dealers
+from vinledger.operators.frames import union_all
 from vinledger.sources.tables import Source, open_tables
 
 
@@ -73,6 +74,20 @@ def handover_date_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return agreement.handover_gaps(tables.vehicles, tables.deliveries, tables.showrooms)
 
 
+def unreported_deliveries(
+    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Find the buyers who get no survey because their dealer never reported the delivery.
+
+    One row per private vehicle and dealer whose vin was confirmed within the window but is
+    in neither the feed nor the ledger.
+    """
+    tables = open_tables(spark, source)
+    reported = union_all(tables.feed_rows.select("vin"), tables.ledger.select("vin"))
+    sales = tables.vehicles.join(tables.showrooms, "showroom_id", "left")
+    return agreement.missing_reports(tables.deliveries, reported, sales, window)
+
+
 def vin_source_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the vins in each combination of feed, ledger, confirmations and sales records."""
     tables = open_tables(spark, source)

@@ -23,7 +23,8 @@ FEED_HEADERS = {
 }
 FEED_FIELDS = tuple(FEED_HEADERS)
 REQUIRED_HEADERS = tuple(FEED_HEADERS[field] for field in FEED_FIELDS if field != "remarks")
-CODE_FIELDS = ("delivery_dealer", "selling_dealer", "phone1", "phone2")
+PHONE_FIELDS = ("phone1", "phone2")
+CODE_FIELDS = ("delivery_dealer", "selling_dealer", *PHONE_FIELDS)
 DATE_FIELDS = ("valid_from", "delivery_date", "survey_date")
 CONTACT_CONSENTS = ("email_ok", "post_ok", "phone_ok", "sms_ok")
 CONSENTS = (*CONTACT_CONSENTS, "survey_ok")

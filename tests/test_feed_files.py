@@ -11,6 +11,7 @@ import pytest
 from tests.support import HEADER, JUNE, bag, feed_line, feed_rows, write_tables
 from vinledger.feed import queries
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS
+from vinledger.sources import feed_files
 from vinledger.sources.feed_files import read_feed, read_written_feed, write_feed
 from vinledger.sources.text_lines import read_lines
 
@@ -21,7 +22,20 @@ def _csv_line(values: tuple[str, ...]) -> str:
     return text.getvalue().removesuffix("\r\n") + "\n"
 
 
-def test_any_text_is_written_with_minimal_quoting_and_read_back(spark, tmp_path):
+@pytest.fixture
+def in_pieces(monkeypatch, configure):
+    """Treat every file as too large for one task."""
+    monkeypatch.setattr(feed_files, "MAX_BYTES_PER_TASK", 0)
+    configure({"spark.sql.files.maxPartitionBytes": "9k"})
+
+
+@pytest.fixture(params=["whole", "in_pieces"])
+def either_way(request):
+    if request.param == "in_pieces":
+        request.getfixturevalue("in_pieces")
+
+
+def test_any_text_is_written_with_minimal_quoting_and_read_back(spark, tmp_path, either_way):
     dice = random.Random(1)
     characters = "a ;\"\r\n\\#\té😀',\0\N{BYTE ORDER MARK}\N{LINE SEPARATOR}"
     rows = [("",) * len(FEED_FIELDS)] + [
@@ -34,9 +48,25 @@ def test_any_text_is_written_with_minimal_quoting_and_read_back(spark, tmp_path)
     [file] = (tmp_path / "feed").glob("*.csv")
     assert file.read_bytes().decode() == HEADER + "\n" + "".join(map(_csv_line, rows))
     assert bag(read_written_feed(spark, str(tmp_path / "feed"))) == Counter(rows)
+    assert bag(read_feed(spark, str(file)).fillna("")) == Counter((*row, "") for row in rows)
+
 
+def test_a_record_of_the_wrong_width_keeps_its_text(spark, tmp_path, either_way):
+    lines = [HEADER, "short;VP", "", feed_line(vin="A"), feed_line(vin="long") + ";x"]
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    found = bag(read_feed(spark, str(tmp_path)), "vin", "corrupt_record")
+    assert found == Counter([("short", lines[1]), ("A", None), ("long", lines[4])])
 
-def test_a_file_from_windows_is_read(spark, tmp_path):
+
+@pytest.mark.parametrize("remarks", [['5" rims', '7" rims'], ['"never closed', "x"]])
+def test_a_stray_quote_in_a_large_file_is_reported(spark, tmp_path, in_pieces, remarks):
+    lines = [HEADER, *(feed_line(remarks=text) for text in remarks)]
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="stray quote in line 2 of .*feed.csv"):
+        read_feed(spark, str(tmp_path))
+
+
+def test_a_file_from_windows_is_read(spark, tmp_path, either_way):
     line = feed_line(vin="#A", phone1="007", remarks='"x;""y"""')
     (tmp_path / "feed.csv").write_bytes(f"\N{BYTE ORDER MARK}{HEADER}\r\n{line}\r\n".encode())
     records = read_feed(spark, str(tmp_path))
@@ -44,7 +74,7 @@ def test_a_file_from_windows_is_read(spark, tmp_path):
     assert found == Counter([("#A", "007", None, 'x;"y"', None)])
 
 
-def test_columns_are_read_by_name(spark, tmp_path):
+def test_columns_are_read_by_name(spark, tmp_path, either_way):
     names = ["Z.Z", *reversed(list(FEED_HEADERS.values())[:-1]), "COLOR"]
     values = [name.lower() for name in names]
     (tmp_path / "feed.csv").write_text(f"{';'.join(names)}\n{';'.join(values)}\n")
@@ -68,11 +98,14 @@ def test_a_missing_column_is_refused(spark, tmp_path):
         read_feed(spark, str(tmp_path))
 
 
-def test_files_with_differing_headers_are_not_read_by_position(spark, tmp_path):
+def test_files_with_differing_headers_are_not_read_by_position(spark, tmp_path, request):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{feed_line(vin='A')}\n")
     (tmp_path / "b.csv").write_text(f"{';'.join(HEADER.split(';')[::-1])}\n{feed_line()}\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_feed(spark, str(tmp_path)).collect()
+    request.getfixturevalue("in_pieces")
+    with pytest.raises(ValueError, match="differing headers"):
+        read_feed(spark, str(tmp_path))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, configure, tmp_path):

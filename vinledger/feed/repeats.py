@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from vinledger.feed.parsing import filled_lines
 from vinledger.operators.joins import balanced_join
-from vinledger.operators.ordering import number_rows
+from vinledger.sources.text_lines import with_positions
 
-_LINES_PER_BLOCK = 4_096
 # A fingerprint is the first 240 bits of a SHA-256, as four numbers that each fit a bigint.
 _LANES = 4
 _HEX_DIGITS_PER_LANE = 15
@@ -20,11 +19,10 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     fingerprints a file of any length without putting its lines together.
     """
     hashed = filled_lines(lines).select("file_name", "line_no", F.sha2("text", 256).alias("digest"))
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
     starts = range(1, _LANES * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE)
     lanes = (F.conv(F.substring("digest", start, _HEX_DIGITS_PER_LANE), 16, 10) for start in starts)
     return (
-        number_rows(hashed, "file_name", block, ["line_no"])
+        with_positions(hashed)
         .withColumn("digest", F.sha2(F.concat("digest", "position"), 256))
         .groupBy("file_name")
         .agg(

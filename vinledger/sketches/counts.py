@@ -16,6 +16,8 @@ from vinledger.operators.frames import union_all
 _HLL_PRECISION = 14
 # 2^15 retained hashes: a standard error of 0.55% of the union in at most 512 KB.
 _THETA_PRECISION = 15
+# The tasks' sketches are merged in this many groups first, so that no task reads them all.
+_MERGE_GROUPS = 1_000
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -82,9 +84,15 @@ def frequent_phones(feed_rows: DataFrame, one_in: int = 500) -> DataFrame:
 
 def vin_overlaps(**sources: DataFrame) -> DataFrame:
     """For each two of the named sources: their vins and those they share, from theta sketches."""
-    sketch = F.theta_sketch_agg("vin", _THETA_PRECISION)
-    sketches = (rows.where(has_vin()).agg(sketch.alias(name)) for name, rows in sources.items())
-    in_one_row = union_all(*sketches).agg(*(F.first(name, True).alias(name) for name in sources))
+    sketches = (
+        rows.where(has_vin())
+        .select("vin", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.theta_sketch_agg("vin", _THETA_PRECISION).alias(name))
+        for name, rows in sources.items()
+    )
+    merged = (F.theta_union_agg(name, _THETA_PRECISION).alias(name) for name in sources)
+    in_one_row = union_all(*sketches).agg(*merged)
 
     def overlap(left: str, right: str) -> dict[str, object]:
         left_vins, right_vins = F.theta_sketch_estimate(left), F.theta_sketch_estimate(right)

@@ -13,33 +13,36 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vinledger.functions.text import or_empty
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS, FEED_SCHEMA, REQUIRED_HEADERS
+from vinledger.sources.text_lines import read_lines, whole_records
 
 # Spark's own limit on the columns of a delimited file, less room for the feed fields.
 MAX_EXTRA_COLUMNS = 20_000
-# A file with line breaks inside fields can't be split, so each is kept readable by one task.
+# Spark's reader can't split a file that may have line breaks inside fields. Written files are
+# kept small enough for one task, and a feed with a larger file is read by way of its lines.
 MAX_RECORDS_PER_FILE = 1_000_000
+MAX_BYTES_PER_TASK = 512 << 20
 
-_DIALECT = {
+_RECORD_OPTIONS = {
     "sep": ";",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Feeds have no comments; by default a vin that starts with '#' would be taken for one.
-    "comment": "\uffff",
+    "columnNameOfCorruptRecord": "corrupt_record",
 }
+# Feeds have no comments; by default a vin that starts with '#' would be taken for one.
+_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "comment": "\uffff"}
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    **_FILE_OPTIONS,
     "emptyValue": "",
     "lineSep": "\n",
     "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
 }
 _READ_OPTIONS = {
-    **_DIALECT,
+    **_FILE_OPTIONS,
     "multiLine": "true",
     "enforceSchema": "false",
-    "columnNameOfCorruptRecord": "corrupt_record",
+    "recursiveFileLookup": "true",
 }
 
 
@@ -49,7 +52,7 @@ def _text_schema(headers: Sequence[str]) -> StructType:
 
 def _headers_of(spark: SparkSession, path: str) -> list[str] | None:
     """The checked header of the files, the declared one if all are empty, or None without files."""
-    if not spark.read.text(path).inputFiles():
+    if not spark.read.text(path, recursiveFileLookup=True).inputFiles():
         return None
     headers = spark.read.options(**_READ_OPTIONS).csv(path).columns or list(FEED_HEADERS.values())
     if missing := [name for name in REQUIRED_HEADERS if name not in headers]:
@@ -73,6 +76,22 @@ def _as_records(columns: DataFrame, headers: Sequence[str]) -> DataFrame:
     return columns.toDF(*cells.values(), "corrupt_record").select(*record, "corrupt_record")
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return not files.where(F.col("length") > MAX_BYTES_PER_TASK).isEmpty()
+
+
+def _read_in_pieces(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The columns that Spark's reader would give, from files that many tasks share."""
+    line_no, text = F.col("line_no"), F.regexp_replace("line_text", r"\r\z", "")
+    lines = read_lines(spark, path)
+    if lines.where(line_no == 1).select(text).dropna().distinct().count() > 1:
+        raise ValueError(f"the files in {path} have differing headers")
+    schema = _text_schema([f"cell{position}" for position in range(width)])
+    records = whole_records(lines).where((line_no > 1) & (text != ""))
+    return records.select(F.inline(F.array(F.from_csv(text, schema.toDDL(), _RECORD_OPTIONS))))
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The records in a file or folder, by column name and with null for an empty field.
 
@@ -82,12 +101,14 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     headers = _headers_of(spark, path)
     if headers is None:
         raise FileNotFoundError(f"no feed files in {path}")
+    if _has_large_file(spark, path):
+        return _as_records(_read_in_pieces(spark, path, len(headers)), headers)
     reader = spark.read.schema(_text_schema(headers)).options(**_READ_OPTIONS)
     return _as_records(reader.csv(path), headers)
 
 
 def stream_feed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """As `read_feed`, for the files that arrive in `folder`, oldest first."""
+    """As `read_feed`, for the files that arrive in `folder`: oldest first, each by one task."""
     headers = _headers_of(spark, folder) or list(FEED_HEADERS.values())
     reader = spark.readStream.schema(_text_schema(headers)).options(**_READ_OPTIONS)
     return _as_records(reader.option("maxFilesPerTrigger", files_per_batch).csv(folder), headers)
@@ -112,5 +133,5 @@ def write_feed(rows: DataFrame, folder: str) -> None:
 
 def read_written_feed(spark: SparkSession, *folders: str) -> DataFrame:
     """Exactly the feed fields that `write_feed` was given, with '' for null."""
-    reader = spark.read.schema(FEED_SCHEMA).options(**_DIALECT, multiLine="true", lineSep="\n")
-    return reader.csv(list(folders)).fillna("")
+    reader = spark.read.schema(FEED_SCHEMA).options(**_FILE_OPTIONS)
+    return reader.csv(list(folders), multiLine=True, lineSep="\n").fillna("")

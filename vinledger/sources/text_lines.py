@@ -1,4 +1,4 @@
-"""Text files as numbered lines."""
+"""Text files as numbered lines, read so that no task needs a whole file."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 
 from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
+from vinledger.operators.ordering import number_rows
 from vinledger.sources.scratch import materialize
 
+_LINES_PER_BLOCK = 4_096
+# A quoted field that seems to run on for longer than this has lost its closing quote.
+_MAX_BREAKS_PER_RECORD = 100_000
+_OPENS_QUOTED_FIELD = r'(?:\A|;)"(?:[^"]++|"")*+\z'
+
 
 def _path_of(uri: str) -> Column:
     path = F.parse_url(uri, F.lit("PATH"))
@@ -18,8 +24,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder in the layout of `feed_lines`, named by their paths.
 
     A zero-byte file is one null line. A large file is read in many pieces: lines are
-    numbered within each piece and then moved by the lengths of the pieces before it, so
-    no task needs a whole file.
+    numbered within each piece and then moved by the lengths of the pieces before it.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     files = text.inputFiles()
@@ -45,3 +50,46 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         _path_of("uri").alias("file_name"), F.lit(1).alias("line_no")
     )
     return union_all(numbered, first_lines.join(pieces, "file_name", "left_anti"))
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add `position`, which numbers the given lines of each file from 1 without gaps."""
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    return number_rows(lines, "file_name", block, ["line_no"])
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """The `first_line` and `last_line` of each record that has a line break inside quotes.
+
+    Exactly those two lines have an odd number of quotes, so such lines pair up in order.
+    """
+    text = F.col("line_text")
+    ends = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1)
+    spans = materialize(
+        with_positions(ends.withColumn("opens", text.rlike(_OPENS_QUOTED_FIELD)))
+        .groupBy("file_name", F.ceil(F.col("position") / 2).alias("pair"))
+        .agg(
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+            F.min_by("opens", "line_no").alias("opens"),
+        )
+    )
+    breaks = F.col("last_line") - F.col("first_line")
+    unpaired = spans.where(~F.col("opens") | ~breaks.between(1, _MAX_BREAKS_PER_RECORD))
+    if stray := unpaired.orderBy("first_line").first():
+        raise ValueError(f"stray quote in line {stray.first_line} of {stray.file_name}")
+    return spans
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """The lines of ';' files, with all lines of one record joined under the number of its first."""
+    line = ["file_name", "line_no"]
+    numbers = F.explode(F.sequence("first_line", "last_line"))
+    parts = _broken_records(lines).withColumn("line_no", numbers)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    mended = (
+        lines.join(parts, line)
+        .groupBy("file_name", F.col("first_line").alias("line_no"))
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+    )
+    return mended.unionByName(lines.join(parts, line, "left_anti").select(*mended.columns))

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions.columns import named
+from vinledger.functions.text import without_carriage_return
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS, REQUIRED_HEADERS
+from vinledger.sources.scratch import materialize
 
 # What exporting tools write for a missing value.
 MISSING_VALUE_WORDS = ("NA", "N/A", "null", "NULL", "NaN", "nan", "None")
@@ -29,13 +31,9 @@ def _is_data() -> Column:
 
 def with_bare_text(lines: DataFrame) -> DataFrame:
     """Add `text`: the line without its trailing CR and, on line 1, without a byte order mark."""
-    line = F.col("line_text")
-    bare = (
-        F.when(_is_header(), F.regexp_replace(line, r"\A\x{FEFF}|\r\z", ""))
-        .when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-    )
-    return lines.withColumn("text", bare)
+    line = without_carriage_return(F.col("line_text"))
+    header = F.regexp_replace(line, r"\A\x{FEFF}", "")
+    return lines.withColumn("text", F.when(_is_header(), header).otherwise(line))
 
 
 def filled_lines(lines: DataFrame) -> DataFrame:
@@ -110,7 +108,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judged_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their file's layout, their `cells` and the `reason` against them."""
     text, cells, width = F.col("text"), F.col("cells"), F.col("width")
     is_well_quoted = text.rlike(rf"\A{_CELL}(?:;{_CELL})*+\z")
@@ -124,16 +122,16 @@ def _judged_lines(lines: DataFrame) -> DataFrame:
     )
     data = filled_lines(lines.where(_is_data()))
     return (
-        balanced_join(data, _layouts(lines), "file_name", "left")
+        balanced_join(data, materialize(_layouts(lines)), "file_name", "left")
         # A filter can't be pushed through a generator, where it would split each line anew.
         .withColumn("cells", F.explode(F.array(split)))
         .withColumn("reason", reason)
     )
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that give no record, as stored and with the `reason`."""
-    faulty = _judged_lines(lines).where(F.col("reason").isNotNull())
+def unreadable_lines(judged: DataFrame) -> DataFrame:
+    """The judged lines that give no record, as stored and with the `reason`."""
+    faulty = judged.where(F.col("reason").isNotNull())
     return faulty.select("file_name", "line_no", "reason", "line_text")
 
 
@@ -147,8 +145,8 @@ def _value_of(cell: Column) -> Column:
     )
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """All other data lines, as the feed fields and `extras`, a list of names with values."""
+def parse_records(judged: DataFrame) -> DataFrame:
+    """All other judged lines, as the feed fields and `extras`, a list of names with values."""
     cells, places = F.col("cells"), F.col("field_places")
 
     def valued(extra: Column) -> Column:
@@ -158,8 +156,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     fields = {field: F.get(cells, places[index]) for index, field in enumerate(FEED_FIELDS)}
     extras = F.when(F.size("extra_places") > 0, F.transform("extra_places", valued))
     return (
-        _judged_lines(lines)
-        .where(F.col("reason").isNull())
+        judged.where(F.col("reason").isNull())
         .select("file_name", "line_no", *named(fields), extras.alias("extras"))
         .withColumns({field: _value_of(F.col(field)) for field in FEED_FIELDS})
     )

@@ -19,6 +19,11 @@ def tidied(text: Column, drop: str = "", swap: Mapping[str, str] | None = None)
     return text
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line without the one CR that ends it in a file from Windows."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with '' for null."""
     return F.ifnull(text, F.lit(""))

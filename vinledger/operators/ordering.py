@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinledger.operators.joins import balanced_join
-
 
 def number_rows(rows: DataFrame, group: str, block: Column, order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`.
@@ -26,7 +24,7 @@ def number_rows(rows: DataFrame, group: str, block: Column, order: Sequence[str]
     )
     in_block = F.row_number().over(Window.partitionBy(group, "_block").orderBy(*order))
     return (
-        balanced_join(blocked, offsets, [group, "_block"])
+        blocked.join(offsets, [group, "_block"])
         .withColumn("position", F.col("_before") + in_block)
         .drop("_block", "_before")
     )

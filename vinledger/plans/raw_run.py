@@ -15,10 +15,11 @@ class RawFileRun(Run):
     """A run whose feed is given as lines, and that also quarantines unusable files and lines."""
 
     def __init__(self, lines: DataFrame, tables: Tables, store: Store, spec: RunSpec) -> None:
+        self.lines = lines
         with step(spec, "parse_feed"):
-            screened = land(parsing.parse_records(lines))
+            self.judged = parsing.judge_lines(lines)
+            screened = land(parsing.parse_records(self.judged))
         super().__init__(screened, tables, store, spec)
-        self.lines = lines
 
     def steps(self) -> dict[str, Callable[[], Outputs]]:
         return {
@@ -33,7 +34,7 @@ class RawFileRun(Run):
 
     def write_line_quarantine(self) -> Outputs:
         """The lines that gave no record."""
-        return self._write_table("line_quarantine", parsing.unreadable_lines(self.lines))
+        return self._write_table("line_quarantine", parsing.unreadable_lines(self.judged))
 
 
 def run_raw_files(

@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vinledger.functions.text import or_empty
+from vinledger.functions.text import or_empty, without_carriage_return
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS, FEED_SCHEMA, REQUIRED_HEADERS
 from vinledger.sources.text_lines import read_lines, whole_records
 
 # Spark's own limit on the columns of a delimited file, less room for the feed fields.
 MAX_EXTRA_COLUMNS = 20_000
 # Spark's reader can't split a file that may have line breaks inside fields. Written files are
-# kept small enough for one task, and a feed with a larger file is read by way of its lines.
+# kept small enough for one task. A feed with a file above this size is read by way of its
+# lines, which is several times the work but spreads over the whole cluster.
 MAX_RECORDS_PER_FILE = 1_000_000
-MAX_BYTES_PER_TASK = 512 << 20
+MAX_BYTES_PER_TASK = 2 << 30
 
 _RECORD_OPTIONS = {
     "sep": ";",
@@ -83,7 +84,7 @@ def _has_large_file(spark: SparkSession, path: str) -> bool:
 
 def _read_in_pieces(spark: SparkSession, path: str, width: int) -> DataFrame:
     """The columns that Spark's reader would give, from files that many tasks share."""
-    line_no, text = F.col("line_no"), F.regexp_replace("line_text", r"\r\z", "")
+    line_no, text = F.col("line_no"), without_carriage_return(F.col("line_text"))
     lines = read_lines(spark, path)
     if lines.where(line_no == 1).select(text).dropna().distinct().count() > 1:
         raise ValueError(f"the files in {path} have differing headers")

@@ -20,6 +20,16 @@ def _path_of(uri: str) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def _pieces(lines: DataFrame, uris: list[str]) -> DataFrame:
+    """The `shift` from each piece's serials to its line numbers; an empty file has a null piece."""
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("piece"))
+    pieces = lines.groupBy("uri", "piece").agg(
+        _path_of("uri").alias("file_name"), (lines_so_far - F.max("serial")).alias("shift")
+    )
+    files = lines.sparkSession.createDataFrame(pa.table({"uri": uris}))
+    return files.select(_path_of("uri").alias("file_name")).join(pieces, "file_name", "full")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder in the layout of `feed_lines`, named by their paths.
 
@@ -39,17 +49,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("arrived_at"),
         )
     )
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("piece"))
-    pieces = lines.groupBy("uri", "piece").agg(
-        _path_of("uri").alias("file_name"), (lines_so_far - F.max("serial")).alias("shift")
-    )
+    # Once stored, the pieces are seen to be small, and the lines need no shuffle to meet them.
+    pieces = materialize(_pieces(lines, files))
     numbered = balanced_join(lines, pieces, ["uri", "piece"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "arrived_at"
     )
-    first_lines = spark.createDataFrame(pa.table({"uri": files})).select(
-        _path_of("uri").alias("file_name"), F.lit(1).alias("line_no")
-    )
-    return union_all(numbered, first_lines.join(pieces, "file_name", "left_anti"))
+    empty = pieces.where(F.col("piece").isNull()).select("file_name", F.lit(1).alias("line_no"))
+    return union_all(numbered, empty)
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def _broken_records(lines: DataFrame) -> DataFrame:
     Exactly those two lines have an odd number of quotes, so such lines pair up in order.
     """
     text = F.col("line_text")
-    ends = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1)
+    ends = lines.where(text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1))
     spans = materialize(
         with_positions(ends.withColumn("opens", text.rlike(_OPENS_QUOTED_FIELD)))
         .groupBy("file_name", F.ceil(F.col("position") / 2).alias("pair"))

@@ -1,12 +1,14 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support import HEADER, feed_line
 from vinledger import cli
 from vinledger.catalog import all_queries
+from vinledger.ledger.upkeep import compact_ledger
 from vinledger.sources.ledger import read_ledger
 
 
@@ -28,6 +30,23 @@ def test_a_run_prints_where_its_outputs_are(empty_dir, store, tmp_path, capsys,
     assert [row.vin for row in read_ledger(store).collect()] == ["A"]
 
 
+def test_no_outgoing_feed_goes_unannounced(empty_dir, store, tmp_path, capsys):
+    def printed_labels(*arguments: str) -> list[str]:
+        assert cli.main([*arguments, "--out", store.root]) == 0
+        return [json.loads(line)["label"] for line in capsys.readouterr().out.splitlines()]
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for vin in "AB":
+        (inbox / f"{vin}.csv").write_text(f"{HEADER}\n{feed_line(vin=vin)}\n")
+    follow = ("follow", "--feed", str(inbox), "--tables", empty_dir, "--files-per-batch", "1")
+    assert printed_labels(*follow) == ["feed-batch-0", "feed-batch-1"]
+    assert printed_labels(*follow) == []
+
+    compact_ledger(store)
+    assert printed_labels("runs", "--after", "1") == ["feed-batch-1"]
+
+
 def test_a_failed_run_ends_with_status_1(empty_dir, store, tmp_path):
     places = ["--feed", str(tmp_path / "absent"), "--tables", empty_dir, "--out", store.root]
     assert cli.main(["run", *places]) == 1
@@ -58,3 +77,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_queries()) and all(listed.values())
+
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` | {purpose} |" in readme for name, purpose in listed.items())

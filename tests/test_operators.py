@@ -30,6 +30,11 @@ def test_matching_neither_multiplies_rows_nor_matches_nulls(spark):
     assert bag(flag_matching(rows, others, "key", "found")) == flagged
 
 
+def test_keys_match_across_integer_widths(spark):
+    wide = spark.range(3)
+    assert balanced_join(wide, wide.select(F.col("id").cast("int")), "id").count() == 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_two_aggregations_by_that_key(spark, configure, how):
     configure(

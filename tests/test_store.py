@@ -114,3 +114,11 @@ def test_tables_can_come_from_a_catalog(spark, awkward_dir):
     deliveries = FolderTables(spark, awkward_dir).deliveries
     deliveries.createOrReplaceGlobalTempView("deliveries")
     assert bag(CatalogTables(spark, "global_temp").deliveries) == bag(deliveries)
+
+
+def test_a_catalog_table_is_brought_into_the_declared_form(spark, awkward_dir):
+    ledger = FolderTables(spark, awkward_dir).feed_ledger
+    as_in_a_database = ledger.withColumns({"state": F.col("state") == 1, "note": F.lit("x")})
+    as_in_a_database.createOrReplaceGlobalTempView("feed_ledger")
+    found = CatalogTables(spark, "global_temp").feed_ledger
+    assert found.dtypes == ledger.dtypes and bag(found) == bag(ledger)

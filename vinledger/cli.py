@@ -10,13 +10,14 @@ from datetime import UTC, date, datetime
 
 from vinledger.catalog import all_queries
 from vinledger.functions.dates import ReleaseWindow
+from vinledger.plans.published import runs_after
 from vinledger.plans.raw_run import run_raw_files
 from vinledger.plans.run import RunSpec, StepFailed, run_daily
 from vinledger.session import build_session
 from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import CatalogTables, FolderTables, Tables
-from vinledger.streaming.feed_runs import run_arrivals
+from vinledger.streaming.feed_runs import FILES_PER_BATCH, run_arrivals
 
 
 def _window(args: argparse.Namespace) -> ReleaseWindow:
@@ -28,20 +29,28 @@ def _tables(args: argparse.Namespace) -> Tables:
     return CatalogTables(spark, args.catalog) if args.catalog else FolderTables(spark, args.tables)
 
 
-def _print_commit(commit: Commit) -> None:
-    print(json.dumps(asdict(commit), indent=2))
+def _print_commits(*commits: Commit) -> None:
+    for commit in commits:
+        print(json.dumps(asdict(commit)))
 
 
 def _run(args: argparse.Namespace) -> None:
     spec = RunSpec(args.run_id or args.run_date.isoformat(), _window(args), datetime.now(UTC))
     reconcile = run_raw_files if args.raw_files else run_daily
     tables = _tables(args)
-    _print_commit(reconcile(args.feed, tables, Store(tables.spark, args.out), spec))
+    _print_commits(reconcile(args.feed, tables, Store(tables.spark, args.out), spec))
 
 
 def _follow(args: argparse.Namespace) -> None:
     tables = _tables(args)
-    _print_commit(run_arrivals(args.feed, tables, Store(tables.spark, args.out), _window(args)))
+    store = Store(tables.spark, args.out)
+    before = store.head()
+    run_arrivals(args.feed, tables, store, _window(args), args.files_per_batch)
+    _print_commits(*runs_after(store, before.number))
+
+
+def _runs(args: argparse.Namespace) -> None:
+    _print_commits(*runs_after(Store(build_session(), args.out), args.after))
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -88,8 +97,14 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     follow = commands.add_parser("follow", parents=[placed], help="reconcile newly arrived files")
+    follow.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     follow.set_defaults(command=_follow)
 
+    runs = commands.add_parser("runs", help="print the outputs of the published runs")
+    runs.add_argument("--out", required=True, help="folder of the ledger and all outputs")
+    runs.add_argument("--after", type=int, default=0, help="last commit number already dealt with")
+    runs.set_defaults(command=_runs)
+
     query = commands.add_parser("query", parents=[common], help="run one of the listed queries")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--ledger", help="the runs' --out folder, to query their current ledger")

@@ -26,7 +26,8 @@ def _names(on: Keys) -> list[str]:
 def balanced_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """`left.join(right, on, how)`; for outer, semi and anti joins only `left` may be skewed."""
     keys = _names(on)
-    route = F.hash(*keys)
+    # As text, equal numbers hash alike whatever their width.
+    route = F.hash(*(F.col(key).cast("string") for key in keys))
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
 

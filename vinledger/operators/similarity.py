@@ -53,7 +53,7 @@ def _signatures(
 
 
 def _fit_a_broadcast(texts: DataFrame, within: Sequence[str], signatures_each: int) -> bool:
-    """Whether all signatures are small. Spark would judge by the much smaller texts."""
+    """Whether all signatures are small. Spark would go by the much smaller texts."""
     row = F.octet_length(F.concat_ws("", *within, "text")) + _BYTES_PER_SIGNATURE_BESIDE_ITS_TEXT
     [size] = texts.agg(F.sum(row)).first()
     return (size or 0) * signatures_each <= _MAX_BROADCAST_BYTES

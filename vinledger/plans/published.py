@@ -1,4 +1,6 @@
-"""Read back what a run has published."""
+"""Read back what runs have published."""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,20 @@ _REPORT_SCHEMA = ", ".join(
 _REJECTS_SCHEMA = f"row_id BIGINT, {FEED_SCHEMA}, bad_fields ARRAY<STRING>"
 
 
+def runs_after(store: Store, number: int) -> list[Commit]:
+    """The commits after that number that brought a new outgoing feed, oldest first.
+
+    A commit lists only the newest feed. Whoever passes feeds on should remember the number
+    of the last one, and ask for those after it.
+    """
+    commits = map(store.commit, range(number, store.head().number + 1))
+    return [
+        commit
+        for before, commit in pairwise(commits)
+        if commit.folders("next_feed") != before.folders("next_feed")
+    ]
+
+
 def read_next_feed(store: Store, commit: Commit) -> DataFrame:
     """The rows of the outgoing feed files."""
     return read_written_feed(store.spark, *commit.folders("next_feed"))

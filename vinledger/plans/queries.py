@@ -1,7 +1,8 @@
 """Single outputs of a run whose feed is the whole table `feed_rows`.
 
 `vinledger.catalog` explains their common arguments. The complete job, from feed files to
-all outputs, is `vinledger.plans.run.run_daily`.
+all outputs, is `vinledger.plans.run.run_daily`. Keep these queries out of that job's store:
+a ledger published without its outgoing feed would mark rows as released that never went out.
 """
 
 from pyspark.sql import DataFrame, SparkSession

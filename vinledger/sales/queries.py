@@ -58,7 +58,7 @@ def buyer_classification(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def buyer_phone_select(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell each buyer's landline from their mobile, whichever way round they were entered."""
+    """Tell each buyer's landline from their mobile, even where the two were swapped."""
     buyers = attributes.with_phones(open_tables(spark, source).buyers)
     return buyers.select("buyer_id", "landline", "mobile", "mobile_dial")
 

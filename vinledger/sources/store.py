@@ -33,6 +33,7 @@ class Commit:
     outputs: Outputs
 
     def folders(self, output: str) -> list[str]:
+        """The folders of one output; none if it is empty or was never written."""
         return list(self.outputs.get(output, ()))
 
 

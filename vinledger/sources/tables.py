@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vinledger.schema import TABLE_SCHEMAS, record_columns
 
@@ -87,14 +88,19 @@ class FolderTables(Tables):
         return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)
 
 
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    declared = StructType.fromDDL(TABLE_SCHEMAS[table])
+    return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
+
+
 class CatalogTables(Tables):
-    """Tables or views `<location>.<name>`, for instance in a JDBC catalog."""
+    """Tables or views `<location>.<name>`, such as JDBC tables, cast to the declared types."""
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.table(f"{self.location}.{name}")
+        return _as_declared(self.spark.read.table(f"{self.location}.{name}"), name)
 
     def stream(self, name: str) -> DataFrame:
-        return self.spark.readStream.table(f"{self.location}.{name}")
+        return _as_declared(self.spark.readStream.table(f"{self.location}.{name}"), name)
 
 
 Source = Tables | str

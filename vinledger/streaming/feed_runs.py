@@ -12,6 +12,7 @@ from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import Tables
 from vinledger.streaming.runner import drain
 
+FILES_PER_BATCH = 10_000
 # The change report reads all sales tables, which is more than each small batch is worth.
 BATCH_OUTPUTS = ("next_feed", "feed_rejects", "ledger_next")
 
@@ -26,10 +27,10 @@ def run_arrivals(
     tables: Tables,
     store: Store,
     window: ReleaseWindow,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
     outputs: Sequence[str] = BATCH_OUTPUTS,
 ) -> Commit:
-    """Reconcile the files that have arrived since the last call.
+    """Reconcile the files that have arrived since the last call, and return the newest commit.
 
     Each batch of files is one run on the ledger that the batch before left, and publishes
     its own outgoing feed, quarantine and ledger version. If nothing has ever arrived, one

@@ -17,8 +17,6 @@ from vinledger.functions.columns import one_row_each
 from vinledger.operators.joins import balanced_join
 
 _LENGTH_CHANGES = (-1, 0, 1)
-_MAX_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_SIGNATURE_BESIDE_ITS_TEXT = 40
 
 _Pairs = Sequence[tuple[int, int]]
 
@@ -52,13 +50,6 @@ def _signatures(
     )
 
 
-def _fit_a_broadcast(texts: DataFrame, within: Sequence[str], signatures_each: int) -> bool:
-    """Whether all signatures are small. Spark would go by the much smaller texts."""
-    row = F.octet_length(F.concat_ws("", *within, "text")) + _BYTES_PER_SIGNATURE_BESIDE_ITS_TEXT
-    [size] = texts.agg(F.sum(row)).first()
-    return (size or 0) * signatures_each <= _MAX_BROADCAST_BYTES
-
-
 def similar_texts(
     left: DataFrame, right: DataFrame, max_edits: int, pieces: int, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -76,9 +67,9 @@ def similar_texts(
         growths = list(product(_LENGTH_CHANGES, _LENGTH_CHANGES))
     else:
         raise ValueError(f"max_edits must be 1 or 2, not {max_edits}")
-    strategy = "broadcast" if _fit_a_broadcast(left, within, len(gaps) * len(growths)) else "merge"
+    # Spark would size the signatures by their much smaller texts, and might broadcast them.
     candidates = balanced_join(
-        _signatures(left, "text", within, pieces, gaps, growths).hint(strategy),
+        _signatures(left, "text", within, pieces, gaps, growths).hint("merge"),
         _signatures(right, "other_text", within, pieces, gaps, [(0, 0)]),
         [*within, "signature"],
     )

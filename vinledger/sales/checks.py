@@ -45,8 +45,11 @@ def _report_links(tables: Tables) -> dict[str, tuple[_End, _End]]:
 
 def _keys(link: str, end: _End, is_source: bool) -> DataFrame:
     rows, key = end
-    keys = rows.select(F.lit(link), key, F.lit(is_source)).toDF("link_name", "key", "is_source")
-    return keys.withColumn("key", F.col("key").cast("string"))
+    return rows.select(
+        F.lit(link).alias("link_name"),
+        (F.col(key) if isinstance(key, str) else key).cast("string").alias("key"),
+        F.lit(is_source).alias("is_source"),
+    )
 
 
 def broken_links(tables: Tables) -> DataFrame:

@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # For the tests under hot keys: what each task read, and sizes that follow row counts.
         "spark.eventLog.enabled": "true",

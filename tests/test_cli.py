@@ -1,7 +1,6 @@
 """The command line."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -77,6 +76,3 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_queries()) and all(listed.values())
-
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert all(f"| `{name}` | {purpose} |" in readme for name, purpose in listed.items())

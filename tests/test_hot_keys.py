@@ -20,6 +20,7 @@ HOT_ROWS = ROWS // 3
 FILES = 8
 CLUSTER_IN_MINIATURE = {
     "spark.sql.shuffle.partitions": "16",
+    "spark.sql.files.maxPartitionBytes": "1m",
     "spark.sql.autoBroadcastJoinThreshold": "4k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -115,7 +116,7 @@ class Load:
 
 def _load_of(spark, job) -> Load:
     """The peaks that Spark's event log records while `job` runs."""
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     start = log.stat().st_size

@@ -16,6 +16,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def address(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def list_names(self, folder: str) -> list[str]:
         """The names in a small folder; none if it doesn't exist."""
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
@@ -43,9 +47,17 @@ class FileSystem:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(path)
 
-    def temporary_folder(self, parent: str) -> str:
-        """Make a new folder inside `parent` that goes away when the application ends."""
-        folder = f"{parent.rstrip('/')}/vinledger-{uuid4().hex}"
-        self.make_folder(folder)
-        self._files.deleteOnExit(self._path(folder))
-        return folder
+
+class TemporaryFolder(FileSystem):
+    """A new folder inside `parent` that goes away when the application ends, or on `remove`."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/vinledger-{uuid4().hex}"
+        self._made = self._path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

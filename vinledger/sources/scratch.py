@@ -1,11 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vinledger.sources.filesystem import FileSystem
+from vinledger.sources.filesystem import TemporaryFolder
+
+_FOLDER_OF: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_MADE_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -13,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vinledger-")
     if context.getCheckpointDir() is None:
@@ -23,16 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as the application."""
-    parent = shared_folder(spark)
-    return FileSystem(spark, parent).temporary_folder(parent)
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and read it back, with its lineage cut and its size known."""
     spark = frame.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    frame.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _FOLDER_OF[stored] = folder
+    _MADE_IN_SCOPE.get([]).append(stored)
+    return stored
 
 
 def materialize_and_count(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -41,3 +50,22 @@ def materialize_and_count(frame: DataFrame, where: Column | None = None) -> tupl
     rows = F.count("*") if where is None else F.count_if(where)
     stored = materialize(frame.observe(seen, rows.alias("rows")))
     return stored, seen.get["rows"]
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files behind results of `materialize`; any other DataFrame is left alone."""
+    for frame in stored:
+        if folder := _FOLDER_OF.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, on leaving the block, everything that was materialized inside it."""
+    made: list[DataFrame] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        release(*made)

@@ -20,7 +20,8 @@ def events(text: str | None, order: int) -> list[list[tuple]]:
     return [[tuple(padded[end - n : end]) for n in range(1, order + 1)] for end in ends]
 
 
-def plain_loss(text: str | None, training: list, corpus: list, shape: ModelShape) -> float:
+def plain_loss(text: str, training: list, size: int, corpus: list, shape: ModelShape) -> float:
+    """The loss under a model whose counts are scaled to `size` tokens."""
     vocabulary = Counter(grams[0] for other in corpus for grams in events(other, 1))
     seen = [gram for other in training for grams in events(other, shape.order) for gram in grams]
     counts, contexts, total = Counter(seen), Counter(gram[:-1] for gram in seen), vocabulary.total()
@@ -28,7 +29,8 @@ def plain_loss(text: str | None, training: list, corpus: list, shape: ModelShape
     for grams in events(text, shape.order):
         chance = vocabulary[grams[0]] / total
         for gram in (gram for gram in grams if contexts[gram[:-1]]):
-            chance = shape.weight * counts[gram] / contexts[gram[:-1]] + (1 - shape.weight) * chance
+            own, context = (n * size / contexts[()] for n in (counts[gram], contexts[gram[:-1]]))
+            chance = (own + shape.prior * chance) / (context + shape.prior)
         losses.append(-log2(chance))
     return round(mean(losses), 9)
 
@@ -43,7 +45,8 @@ def test_losses_equal_those_of_models_trained_without_the_document(spark, order,
     for place, (doc_id, text) in enumerate(rows):
         others = rows[:place] + rows[place + 1 :]
         models = [text for i, text in others if i in chosen], [text for _, text in others]
-        losses = (plain_loss(text, training, corpus, shape) for training in models)
+        size = sum(len(words(other)) + 1 for other in models[0])
+        losses = (plain_loss(text, training, size, corpus, shape) for training in models)
         expected[doc_id, doc_id in chosen, len(words(text)) + 1, *losses] += 1
 
     ids = spark.createDataFrame([(doc_id,) for doc_id in target], "doc_id BIGINT")

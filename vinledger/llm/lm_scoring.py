@@ -1,9 +1,10 @@
 """Cross-entropy difference: how much better a target model predicts a text than a general one.
 
 Two n-gram models are counted, one over the target documents and one over all of them (Moore
-and Lewis, "Intelligent Selection of Language Model Training Data", 2010). They have the same
-order and smoothing, and they share one vocabulary: every word of the corpus, whose frequencies
-are the distribution that both fall back on. Nothing is pruned or sampled.
+and Lewis, "Intelligent Selection of Language Model Training Data", 2010). They are matched in
+order, smoothing and size: the background's counts are scaled down to the target's total, so it
+doesn't win by having seen more text. They share one vocabulary, every word of the corpus, whose
+frequencies are the distribution that both fall back on. Nothing is pruned or sampled.
 
 The models are never in one place. Documents are dealt into blocks and n-grams, by their 64-bit
 hash, into shards. Each block tells the shards its own counts, each shard answers with the
@@ -50,16 +51,16 @@ _SCORES = (
 class ModelShape:
     """What both models have in common.
 
-    Each n-gram length up to `order` gives its own relative frequency the `weight`, and the
-    shorter ones the rest; after a context that it has never seen, they get everything.
+    At each n-gram length up to `order`, the estimate from the shorter n-grams counts as much
+    as `prior` sightings of the context (Dirichlet smoothing).
     """
 
     order: int = 2
-    weight: float = 0.7
+    prior: float = 1000.0
 
     def __post_init__(self) -> None:
-        if self.order < 1 or not 0 < self.weight < 1:
-            raise ValueError("the order must be positive, and the weight between 0 and 1")
+        if self.order < 1 or self.prior <= 0:
+            raise ValueError("the order and the prior must be positive")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -145,15 +146,17 @@ def _score_block(shape: ModelShape, rows: pa.Table, answers: pa.Table) -> pa.Tab
     occurrences = [_occurrences(grams, owners, known) for grams in block.grams]
     answers = answers.sort_by("shard")
     target, background = from_varints(answers["target"]), from_varints(answers["background"])
+    target_size = (target[0] - block.lengths * block.in_target)[owners]
 
     def mean_losses(totals: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """Bits per token, by the totals less the document's own share if it was `counted`."""
         words, _ = occurrences[0]
         chance = background[words] / background[0]
         context = (totals[0] - block.lengths * counted)[owners]
+        scale = target_size / np.maximum(context, 1)
         for places, own in occurrences:
             seen = totals[places] - own * counted[owners]
-            chance += shape.weight * (context > 0) * (seen / np.maximum(context, 1) - chance)
+            chance = (scale * seen + shape.prior * chance) / (scale * context + shape.prior)
             # A text's start has been seen as often as texts have ended.
             context = np.roll(seen, 1)
             context[block.bounds[:-1]] = totals[words[block.bounds[1:] - 1]] - counted
@@ -185,8 +188,8 @@ def cross_entropy_difference(
 
     A null or empty text is scored by its end mark alone. Repeated rows each count and are each
     scored. Null ids are scored but never in the target; repeats and unknown ids in `target` do
-    nothing. With an empty target, that model is the vocabulary's frequencies. Other columns are
-    ignored, and no documents give no rows.
+    nothing. With an empty target, every score is 0. Other columns are ignored, and no documents
+    give no rows.
     """
     doc_id = F.col("doc_id").cast("bigint")
     texts = docs.select(doc_id, or_empty("text").alias("text"))

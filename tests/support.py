@@ -10,9 +10,11 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS, TABLE_SCHEMAS
+from vinledger.sources.scratch import shared_folder
 
 HEADER = ";".join(FEED_HEADERS.values())
 JUNE = datetime(2024, 6, 1, tzinfo=UTC)
@@ -28,9 +30,16 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    """The folders of intermediate results that exist now."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("vinledger-*"))
+
+
 def at(days: float = 0, **more: float) -> datetime:
     """A moment so long after the start of June 2024."""
     return JUNE + timedelta(days=days, **more)

@@ -2,18 +2,19 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, scratch_folders
 from vinledger.operators import graph
+from vinledger.operators.frames import expand_copies
 from vinledger.operators.joins import balanced_join, drop_matching, flag_matching, keep_matching
 from vinledger.operators.ordering import number_rows
 from vinledger.operators.similarity import similar_texts
-from vinledger.sources.scratch import materialize_and_count
 
 
 def _frame(spark, columns: str, rows):
@@ -102,15 +103,16 @@ def test_every_similar_pair_is_found(spark, max_edits, pieces):
 
 
 @pytest.fixture
-def passes(monkeypatch) -> list:
-    """Grows by one entry with each pass of a graph algorithm."""
-    taken = []
+def passes(spark, monkeypatch) -> list[int]:
+    """For each pass of a graph algorithm, the scratch folders that it had at its start."""
+    taken, before = [], scratch_folders(spark)
 
-    def counting(*arguments):
-        taken.append(None)
-        return materialize_and_count(*arguments)
+    def counted(step, *arguments):
+        taken.append(len(scratch_folders(spark) - before))
+        return step(*arguments)
 
-    monkeypatch.setattr(graph, "materialize_and_count", counting)
+    for name in ("_contract", "_improvements"):
+        monkeypatch.setattr(graph, name, partial(counted, getattr(graph, name)))
     return taken
 
 
@@ -150,3 +152,19 @@ def test_nearest_targets_through_a_long_chain_cycles_and_ties(spark, passes):
     expected = Counter((node, *route) for node, route in best.items())
     assert bag(graph.nearest_targets(*frames)) == expected
     assert len(passes) <= 12
+
+
+def test_a_deep_branched_graph_keeps_few_scratch_folders(spark, passes):
+    depth, before = 10, scratch_folders(spark)
+    ladder = [(node, node // 2 * 2 - step, 1) for node in range(2, 2 * depth) for step in (1, 2)]
+    frames = _frame(spark, "node via distance", ladder), _frame(spark, "node target", [(0, 7)])
+    expected = Counter((node, node // 2, 7) for node in range(2 * depth) if node != 1)
+    assert bag(graph.nearest_targets(*frames)) == expected
+    assert len(passes) == depth and max(passes) <= 6
+    assert len(scratch_folders(spark) - before) == 1
+
+
+def test_any_number_of_copies_is_expanded(spark):
+    rows = _frame(spark, "id copies", [(1, 1), (2, 10_000), (3, 20_001)])
+    expected = Counter((row.id, copy + 1) for row in rows.collect() for copy in range(row.copies))
+    assert bag(expand_copies(rows)) == expected

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """The results of `job` for all items, in order. A failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
-        # Each thread gets its own copy of the caller's job group and other local properties.
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        # Each thread gets its own copy of the caller's job group, properties and scratch scope.
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inheriting(job), item) for item in items]
     return [future.result() for future in started]

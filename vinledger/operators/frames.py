@@ -3,8 +3,20 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_COPIES_AT_A_TIME = 10_000
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, aligned by column name; absent columns are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as it has `copies`, 1 or more, with the number of its `copy` instead."""
+    # In two steps, so that no array grows with the number of copies.
+    firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_A_TIME))
+    numbers = F.sequence("copy", F.least(F.col("copy") + _COPIES_AT_A_TIME - 1, "copies"))
+    stretches = rows.withColumn("copy", F.explode(firsts))
+    return stretches.withColumn("copy", F.explode(numbers)).drop("copies")

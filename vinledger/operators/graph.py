@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins and aggregations.
 
 They run until nothing changes, however many passes that takes. Each pass is stored
-in the shared folder, and no node's neighbours are ever gathered in one place.
+in the shared folder until it is superseded, and no node's neighbours are ever gathered in
+one place.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from vinledger.functions.columns import one_row_each
 from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
-from vinledger.sources.scratch import materialize, materialize_and_count
+from vinledger.sources.scratch import materialize, materialize_and_count, release
 
-# Edges inside a cycle double their length with every pass; beyond any real path they stop.
-_FARTHEST = 2**61
+# The routes found by so many passes are folded into one table.
+_PASSES_PER_FOLD = 4
 
 
 def _two_step_minima(edges: DataFrame) -> DataFrame:
@@ -58,8 +59,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     levels = []
     while True:
         levels.append(materialize(_two_step_minima(edges)))
-        edges, remaining = materialize_and_count(_contract(edges, levels[-1]))
+        contracted, remaining = materialize_and_count(_contract(edges, levels[-1]))
+        release(edges)
+        edges = contracted
         if not remaining:
+            release(edges)
             break
 
     roots = _roots(levels)
@@ -70,53 +74,74 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.select(a.alias("node"), "component", "size")
 
 
-def _shortest(routes: DataFrame) -> DataFrame:
-    """Each node's best route to a target (`via` null) and to each neighbour; old ones win ties."""
-    best = F.min(F.struct("distance", "target", "is_new"))
-    return routes.groupBy("node", "via").agg(best.alias("best")).select("node", "via", "best.*")
+def _nearest(routes: DataFrame) -> DataFrame:
+    """Each node's `route`, a `distance` and a `target`, that is the best of `routes`."""
+    return routes.groupBy("node").agg(F.min("route").alias("route"))
 
 
-def _extend(routes: DataFrame) -> DataFrame:
-    """Offer each node its neighbours' best targets, and skip neighbours with only one way on."""
-    node, via, distance, ways_on = map(F.col, ("node", "via", "distance", "ways_on"))
-    ahead = routes.groupBy(node.alias("neighbour")).agg(
-        F.min(F.when(via.isNull(), F.struct(distance, "target"))).alias("best"),
-        F.min(F.when(via.isNotNull(), F.struct(distance, via))).alias("onward"),
-        F.count(via).alias("ways_on"),
-    )
-    steps = routes.where(via.isNotNull()).select(node, via.alias("neighbour"), distance)
-
-    to_target = {
-        "possible": F.col("best").isNotNull(),
-        "target": F.col("best.target"),
-        "distance": distance + F.col("best.distance"),
-    }
-    past_neighbour = {
-        "possible": (ways_on == 1) & (F.col("onward.via") != node),
-        "via": F.col("onward.via"),
-        "distance": F.least(distance + F.col("onward.distance"), F.lit(_FARTHEST)),
-    }
-    to_junction = {"possible": ways_on > 1, "via": F.col("neighbour"), "distance": distance}
-    offered = (
-        balanced_join(steps, ahead, "neighbour")
-        .select(node, one_row_each(to_target, past_neighbour, to_junction))
-        .where("possible")
-        .withColumn("is_new", via.isNull())
+def _offers(edges: DataFrame, routes: DataFrame) -> DataFrame:
+    """The routes that lead over one of the edges and then along one of `routes`."""
+    distance = (F.col("distance") + F.col("route.distance")).alias("distance")
+    joined = balanced_join(edges, routes.withColumnRenamed("node", "via"), "via")
+    return joined.select("node", F.struct(distance, F.col("route.target")).alias("route"))
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Each jump followed by the next, if there is one; those that are `longer` say so."""
+    onward = jumps.select("node", "via", "distance").toDF("via", "beyond", "further")
+    return balanced_join(jumps, onward, "via", "left").select(
+        "node",
+        F.coalesce("beyond", "via").alias("via"),
+        (F.col("distance") + F.coalesce("further", F.lit(0))).alias("distance"),
+        F.col("beyond").isNotNull().alias("longer"),
     )
-    known = routes.where(via.isNull()).withColumn("is_new", F.lit(False))
-    return _shortest(union_all(known, offered))
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+    """The stored best offers that beat all `known` routes, of which only the rivals are read."""
+    offered = materialize(_nearest(offers))
+    rivals = _nearest(known.join(offered, "node", "left_semi")).toDF("node", "rival")
+    is_better = F.col("rival").isNull() | (F.col("route") < F.col("rival"))
+    better = offered.join(rivals, "node", "left").where(is_better).drop("rival")
+    improvements = materialize_and_count(better)
+    release(offered)
+    return improvements
 
 
 def nearest_targets(edges: DataFrame, exits: DataFrame) -> DataFrame:
     """For each `node` that leads to a target: the nearest `target` and its `distance`.
 
     `edges` has `node`, `via` and a `distance` of 0 or more; `exits` pairs a `node` with a
-    `target` at distance 0. Of equally near targets the smallest is taken. Unbranched
-    stretches halve with every pass, so a chain of n nodes takes about log n passes.
+    `target` at distance 0. Of equally near targets the smallest is taken.
+
+    The edges are stored once, and each pass hands on only the routes that the pass before
+    improved. Nodes with a single way on also jump ahead, twice as far each time, so an
+    unbranched chain of n nodes takes about log n passes.
     """
-    starts = union_all(edges, exits.withColumn("distance", F.lit(0).cast("bigint")))
-    routes = materialize(_shortest(starts.withColumn("is_new", F.lit(False))))
-    while True:
-        routes, improved = materialize_and_count(_extend(routes), F.col("is_new"))
-        if not improved:
-            return routes.where(F.col("via").isNull()).select("node", "distance", "target")
+    shortest = F.min("distance").cast("bigint").alias("distance")
+    edges = materialize(edges.groupBy("node", "via").agg(shortest))
+    only_way = F.when(F.count("*") == 1, F.min("via")).alias("via")
+    jumps, jumping = materialize_and_count(edges.groupBy("node").agg(only_way, shortest).dropna())
+    # Only jumps around a cycle would go on growing after this.
+    doublings = jumping.bit_length()
+
+    at_exit = F.struct(F.lit(0).cast("bigint").alias("distance"), "target").alias("route")
+    improved, count = materialize_and_count(_nearest(exits.select("node", at_exit)))
+    known = [improved]
+    while count:
+        jumping_to = improved
+        if doublings:
+            longer, grown = materialize_and_count(_doubled(jumps), F.col("longer"))
+            release(jumps)
+            jumps, doublings, jumping_to = longer, doublings - 1 if grown else 0, union_all(*known)
+        offers = union_all(_offers(edges, improved), _offers(jumps, jumping_to))
+        improved, count = _improvements(offers, union_all(*known))
+        if len(known) == _PASSES_PER_FOLD:
+            folded = materialize(_nearest(union_all(*known)))
+            release(*known)
+            known = [folded]
+        known.append(improved)
+
+    nearest = materialize(_nearest(union_all(*known)).select("node", "route.*"))
+    release(edges, jumps, *known)
+    return nearest

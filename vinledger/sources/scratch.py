@@ -22,10 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vinledger-")
-    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vinledger-"))
+    elif context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -33,14 +33,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return TemporaryFolder(spark, shared_folder(spark)).path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and read it back, with its lineage cut and its size known."""
+def materialize(frame: DataFrame, scoped: bool = True) -> DataFrame:
+    """Compute `frame` once and read it back, with its lineage cut and its size known.
+
+    The files stay until they are released: by `release`, by the end of the application or, if
+    `scoped`, by the end of the `scratch_scope` that they were made in.
+    """
     spark = frame.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     frame.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
     _FOLDER_OF[stored] = folder
-    _MADE_IN_SCOPE.get([]).append(stored)
+    if scoped:
+        _MADE_IN_SCOPE.get([]).append(stored)
     return stored
 
 

@@ -198,3 +198,16 @@ def test_repeated_registrations_are_merged_but_not_housemates_or_namesakes(spark
     assert bag(records, "buyer_id", "registrations") == Counter(Counter(clusters.values()).items())
     best = bag(records.where("buyer_id = -3"), "first_name", "email", "mobile", "consent_text")
     assert best == Counter([("ANA", "ana@x.test", "3910000001", "N")])
+
+
+def test_frequent_registrants_keep_their_contacts_but_strangers_share_none(spark, tmp_path):
+    buyers, _ = _registrations(1_000)
+    regulars = {times: (f"{times}@x.test", f"3910000{times:03d}") for times in (21, 200)}
+    for times, (email, mobile) in regulars.items():
+        row = {**buyers[times], "doc_number": str(times), "email": email, "mobile": mobile}
+        buyers += [{**row, "buyer_id": len(buyers) + number} for number in range(times)]
+
+    records = queries.learn_buyer_match(spark, write_tables(tmp_path, buyers=buyers)).collect()
+    found = {row.registrations: (row.email, row.mobile) for row in records}
+    assert {times: found[times] for times in regulars} == regulars
+    assert "none@mail.test" not in {row.email for row in records}

@@ -15,13 +15,23 @@ from vinledger.sources.scratch import materialize
 _TRAITS = ("given", "family", "doc_number", "doc_type", "address", "numbers", "city_code")
 
 
-def _without_placeholders(typed: DataFrame) -> DataFrame:
-    """The buyers with null in place of those `contacts` that too many others have too."""
-    held = typed.select("buyer_id", F.explode(F.array_distinct("contacts")).alias("contact"))
-    common = held.dropna().groupBy("contact").count().where(F.col("count") > MAX_HOLDERS)
+def _typed_contacts() -> Column:
+    """A registration's address and two numbers in the forms that are compared, or nulls."""
+
+    def number(entry: str) -> Column:
+        return F.when(F.length(digits(entry)) >= LANDLINE_DIGITS, digits(entry))
+
+    return F.array(email_key(), number("phone"), number("mobile"))
+
+
+def with_telling_contacts(buyers: DataFrame, holder: str) -> DataFrame:
+    """Set `address` and `numbers` to those that few different values of `holder` have."""
+    contact = F.explode(F.array_distinct(_typed_contacts())).alias("contact")
+    held = buyers.select("buyer_id", F.col(holder).alias("holder"), contact).dropna()
+    holders = held.groupBy("contact").agg(F.count_distinct("holder").alias("holders"))
     # At most three for each buyer.
     placeholders = (
-        balanced_join(held, common, "contact")
+        balanced_join(held, holders.where(F.col("holders") > MAX_HOLDERS), "contact")
         .groupBy("buyer_id")
         .agg(F.collect_list("contact").alias("placeholders"))
     )
@@ -29,27 +39,26 @@ def _without_placeholders(typed: DataFrame) -> DataFrame:
     def unless_placeholder(contact: Column) -> Column:
         return F.when(F.array_contains("placeholders", contact), None).otherwise(contact)
 
-    marked = typed.join(placeholders, "buyer_id", "left")
-    return marked.withColumn("contacts", F.transform("contacts", unless_placeholder))
+    telling = {
+        "address": F.col("contacts")[0],
+        "numbers": F.nullif(F.array_compact(F.slice("contacts", 2, 2)), F.array()),
+    }
+    return (
+        buyers.join(placeholders, "buyer_id", "left")
+        .withColumn("contacts", F.transform(_typed_contacts(), unless_placeholder))
+        .withColumns(telling)
+        .drop("contacts", "placeholders")
+    )
 
 
 def comparable_traits(buyers: DataFrame) -> DataFrame:
-    """Add the forms in which registrations are compared; placeholders become null."""
+    """Add the forms in which registrations are compared; very common contacts prove nothing."""
 
     def letters(name: str) -> Column:
         return F.nullif(or_null(name_letters(F.col(name))), F.lit(PLACEHOLDER_LETTERS))
 
-    def number(entry: str) -> Column:
-        return F.when(F.length(digits(entry)) >= LANDLINE_DIGITS, digits(entry))
-
-    typed = buyers.withColumn("contacts", F.array(email_key(), number("phone"), number("mobile")))
-    return _without_placeholders(typed).select(
-        *buyers.columns,
-        letters("first_name").alias("given"),
-        letters("surname").alias("family"),
-        F.col("contacts")[0].alias("address"),
-        F.nullif(F.array_compact(F.slice("contacts", 2, 2)), F.array()).alias("numbers"),
-    )
+    names = {"given": letters("first_name"), "family": letters("surname")}
+    return with_telling_contacts(buyers, holder="buyer_id").withColumns(names)
 
 
 def _holders(traits: DataFrame) -> DataFrame:

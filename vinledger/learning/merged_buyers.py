@@ -9,7 +9,7 @@ from vinledger.learning import linkage
 from vinledger.learning.match_model import count_patterns, learn_model
 from vinledger.matching.buyers import cluster_buyers
 from vinledger.operators.frames import union_all
-from vinledger.sources.scratch import materialize, materialize_and_count
+from vinledger.sources.scratch import materialize, materialize_and_count, scratch_scope
 from vinledger.sources.store import Store
 
 # The parts of a record; the fields of one part are only ever taken together.
@@ -76,9 +76,11 @@ def best_records(clustered: DataFrame) -> DataFrame:
     """One record for each cluster of `linkage.comparable_traits`.
 
     Each part takes the value that most registrations give, then that of the highest id;
-    a real first name beats a placeholder. One refusal of contact outweighs any consent.
+    a real first name beats a placeholder. One refusal of contact outweighs any consent. A
+    contact is left out only if many different clusters hold it, however often one repeats it.
     """
-    usable = clustered.withColumns(_usable_values())
+    own_contacts = materialize(linkage.with_telling_contacts(clustered, holder="cluster_id"))
+    usable = own_contacts.withColumns(_usable_values())
     is_alone = F.col("cluster_size") == 1
     return union_all(usable.where(is_alone), _vote(usable.where(~is_alone))).select(
         F.col("cluster_id").alias("buyer_id"),
@@ -89,6 +91,7 @@ def best_records(clustered: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def merge_buyers(buyers: DataFrame, store: Store) -> DataFrame:
     """Learn the matches and return one record per buyer.
 

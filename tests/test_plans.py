@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from tests.support import sample_dir
 from vinledger.catalog import all_queries
 from vinledger.feed.cleaning import cleaned, screen
+from vinledger.sales.report import changes
+from vinledger.sources.scratch import materialize
 from vinledger.sources.tables import FolderTables
 
 QUERIES = all_queries()
@@ -39,6 +41,37 @@ def test_the_report_joins_on_whole_keys_and_shuffles_nothing_for_a_catalogue(spa
     assert not re.search(r"hashpartitioning\((\w+_code|showroom_id)#\w+, \d", plan)
 
 
+@pytest.fixture
+def large_tables(spark, configure) -> FolderTables:
+    """Tables of which only the fixed catalogues are broadcast, in plans that show all reuse."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    configure({"spark.sql.adaptive.enabled": "false"})
+    return FolderTables(spark, sample_dir("sf0.1"))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles", "scans"), [("vehicle_report", 18, 2), ("vehicle_mail_fallback", 9, 1)]
+)
+def test_few_shuffles_and_scans_of_buyers(spark, large_tables, name, shuffles, scans):
+    plan = _plan(QUERIES[name](spark, large_tables))
+    assert len(re.findall("- Exchange ", plan)) <= shuffles
+    assert len(re.findall(r"FileScan parquet \[.*doc_number#.*(email|surname)#", plan)) == scans
+
+
+def test_a_small_run_is_reported_without_shuffling_the_history(large_tables):
+    vins = large_tables.vehicles.select("vin").limit(20).distinct()
+    touched = vins.selectExpr("vin", "array('Si') AS statuses", "false AS consent_changed")
+    report = changes(materialize(touched), large_tables)
+    assert report.collect()
+
+    def shuffled_rows(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(shuffled_rows(children.apply(child)) for child in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    assert 0 < shuffled_rows(report._jdf.queryExecution().executedPlan()) < 1_000
+
+
 def test_filters_and_columns_reach_the_scans(spark, configure, awkward_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = _plan(QUERIES["ledger_release"](spark, awkward_dir))

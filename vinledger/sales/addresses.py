@@ -4,81 +4,99 @@ The buyer's own address comes first. For a buyer who gave none, the contacts of
 company deals are asked; if there is no deal, or one gives no address, so are the deals' end
 buyers; and where those fail too, a placeholder stands in. A buyer whose address holds nothing
 but separators skips the contacts.
+
+Buyers, contacts and end buyers are all looked up in one join, and how far the asking goes is
+then settled in one row per vin.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.functions.columns import is_true, labels_where
-from vinledger.functions.contacts import PLACEHOLDER_EMAIL, sendable_email
+from vinledger.functions.columns import is_true, labels_where, one_row_each
+from vinledger.functions.contacts import PLACEHOLDER_EMAIL, document_key, sendable_email
 from vinledger.functions.text import is_blank
 from vinledger.operators.frames import union_all
-from vinledger.operators.joins import balanced_join
-from vinledger.schema import DOCUMENT
+from vinledger.operators.joins import balanced_join, keep_matching
+from vinledger.sources.tables import Tables
+
+# A person is looked up by the `origin` that their address would have, and by a document or id.
+_PERSON = ["origin", "key"]
 
 
-def _from_origin(rows: DataFrame, origin: str) -> DataFrame:
-    return rows.select("vin", "email", F.lit(origin).alias("origin"))
+def _person(origin: str, key: Column) -> dict[str, object]:
+    return {"origin": origin, "key": key.cast("string")}
 
 
-def _answers(deals: DataFrame, contacts: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The address, or null, of each deal's contact and of each deal's known end buyer."""
-    email = sendable_email().alias("email")
-    of_contacts = balanced_join(
-        deals.select("vin", "contact_id").distinct(),
-        contacts.select("contact_id", email).distinct(),
-        "contact_id",
-        "left",
+def _people_to_ask(vehicles: DataFrame, deals: DataFrame) -> DataFrame:
+    """Each vin's distinct buyers' documents, contacts and end buyers."""
+    of_deal = _person("contact", F.col("contact_id")), _person("end_buyer", F.col("end_buyer_id"))
+    asked = union_all(
+        vehicles.select("vin", one_row_each(_person("own", document_key()))),
+        deals.select("vin", one_row_each(*of_deal)),
     )
-    end_buyers = buyers.select(F.col("buyer_id").alias("end_buyer_id"), email)
-    of_end_buyers = balanced_join(deals, end_buyers, "end_buyer_id")
-    return union_all(_from_origin(of_contacts, "contact"), _from_origin(of_end_buyers, "end_buyer"))
+    return asked.where(F.col("vin").isNotNull()).distinct()
 
 
-def _stand_ins(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """The answers and placeholders that `questions`, each a vin and whom to ask first, lead to.
+def _directory(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The typed `email` of every person, under each key by which they may be asked."""
+    of_buyer = _person("own", document_key()), _person("end_buyer", F.col("buyer_id"))
+    return union_all(
+        buyers.select("email", one_row_each(*of_buyer)),
+        contacts.select("email", one_row_each(_person("contact", F.col("contact_id")))),
+    )
 
-    How far the asking goes is settled in one row per vin, so a vin with very many deals is
-    only ever on the side of the join that can be split.
-    """
-    origin, email, is_question = map(F.col, ("origin", "email", "is_question"))
 
-    def asked_first(whom: str) -> Column:
-        return F.count_if(is_question & (origin == whom)) > 0
+def _answers(asked: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each vin's distinct answers: an `email`, or null and whether the field was `left_blank`."""
+    entries = directory.select(
+        *_PERSON, sendable_email().alias("email"), is_blank("email").alias("left_blank")
+    )
+    answers = balanced_join(asked, entries.distinct(), _PERSON, "left").drop("key")
+    # An unknown buyer is nobody, while a deal without a known contact is one that can't answer.
+    return answers.where(F.col("left_blank").isNotNull() | (F.col("origin") == "contact"))
+
+
+def _origins_reached() -> Column:
+    """From all answers for a vin, the origins whose addresses count."""
+    origin, email, left_blank = map(F.col, ("origin", "email", "left_blank"))
 
     def all_answer(whom: str) -> Column:
-        is_theirs = is_question.isNull() & (origin == whom)
-        return is_true(F.bool_and(F.when(is_theirs, email.isNotNull())))
+        return is_true(F.bool_and(F.when(origin == whom, email.isNotNull())))
 
-    asks_end_buyers = asked_first("end_buyer") | (asked_first("contact") & ~all_answer("contact"))
+    lacks_own = (origin == "own") & email.isNull()
+    asks_contacts = F.count_if(lacks_own & left_blank) > 0
+    skips_contacts = F.count_if(lacks_own & ~left_blank) > 0
+    asks_end_buyers = skips_contacts | (asks_contacts & ~all_answer("contact"))
     reached = {
-        "contact": asked_first("contact"),
+        "own": F.count_if((origin == "own") & email.isNotNull()) > 0,
+        "contact": asks_contacts,
         "end_buyer": asks_end_buyers,
         "placeholder": asks_end_buyers & ~all_answer("end_buyer"),
     }
-    rows = union_all(questions.withColumn("is_question", F.lit(True)), answers).distinct()
-    origins = rows.groupBy("vin").agg(F.explode(labels_where(reached)).alias("origin"))
-    offers = rows.select(
-        "vin",
-        F.ifnull(email, F.lit(PLACEHOLDER_EMAIL)).alias("email"),
-        F.when(email.isNull(), "placeholder").otherwise(origin).alias("origin"),
-    )
-    return balanced_join(offers, origins, ["vin", "origin"])
+    return F.when(F.count_if(origin == "excluded") == 0, labels_where(reached))
 
 
 def address_candidates(
-    vehicles: DataFrame, buyers: DataFrame, deals: DataFrame, contacts: DataFrame
+    vehicles: DataFrame, tables: Tables, excluded: DataFrame | None = None, few: bool = False
 ) -> DataFrame:
     """The `vin`, `email` and `origin` of every vehicle that has a buyer; a row may repeat.
 
-    Sales and registrations are made distinct before they meet, so repeats never multiply.
+    The `excluded` vins get none. If the vehicles and deals are `few`, the people are cut down
+    to theirs first. Both sides are made distinct before they meet, so repeats never multiply.
     """
-    sales = vehicles.where(F.col("vin").isNotNull()).select("vin", *DOCUMENT).distinct()
-    email = sendable_email()
-    first_to_ask = F.when(is_blank("email"), "contact").otherwise("end_buyer")
-    writable = buyers.select(*DOCUMENT, email.alias("email")).dropna()
-    lacking = buyers.where(email.isNull()).select(*DOCUMENT, first_to_ask.alias("origin"))
-
-    own = _from_origin(balanced_join(sales, writable.distinct(), DOCUMENT), "own")
-    questions = balanced_join(sales, lacking.distinct(), DOCUMENT).select("vin", "origin")
-    return union_all(own, _stand_ins(questions, _answers(deals, contacts, buyers)))
+    asked = _people_to_ask(vehicles, tables.company_deals)
+    directory = _directory(tables.buyers, tables.company_contacts)
+    answers = _answers(asked, keep_matching(directory, asked, _PERSON) if few else directory)
+    if excluded is not None:
+        answers = union_all(answers, excluded.select("vin", F.lit("excluded").alias("origin")))
+    answers, email = answers.distinct(), F.col("email")
+
+    # A vin with very many answers is only ever on the side of the join that can be split.
+    origins = answers.groupBy("vin").agg(F.explode(_origins_reached()).alias("origin"))
+    offer = {
+        "email": F.ifnull(email, F.lit(PLACEHOLDER_EMAIL)),
+        "origin": F.when(email.isNull(), "placeholder").otherwise(F.col("origin")),
+    }
+    # No filter is pushed through a generator, so both sides go on sharing the same answers.
+    offers = answers.select("vin", one_row_each(offer))
+    return balanced_join(offers, origins, ["vin", "origin"]).select("vin", "email", "origin")

@@ -70,9 +70,7 @@ def vehicle_mail_fallback(spark: SparkSession, source: Source) -> DataFrame:
     'end_buyer' and 'placeholder' to have one.
     """
     tables = open_tables(spark, source)
-    return address_candidates(
-        tables.vehicles, tables.buyers, tables.company_deals, tables.company_contacts
-    ).distinct()
+    return address_candidates(tables.vehicles, tables).distinct()
 
 
 def vehicle_model_map(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,10 +16,12 @@ from vinledger.functions import buyers as buyer_rules
 from vinledger.functions.columns import named
 from vinledger.functions.text import or_empty
 from vinledger.functions.vehicles import fleet_flag, is_reportable_sale, report_vin
-from vinledger.operators.joins import balanced_join, drop_matching
+from vinledger.operators.concurrency import side_by_side
+from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sales import attributes
 from vinledger.sales.addresses import address_candidates
 from vinledger.schema import CONTACT_CONSENTS, DOCUMENT
+from vinledger.sources.scratch import materialize
 from vinledger.sources.tables import Tables, listed
 
 # The columns of the change report with their headings, spelt as its readers know them.
@@ -55,14 +57,11 @@ _NO_DATE = "1900-01-01"
 _SURVEY_CONSTANTS = {"language": "SPA", "fuel_type": "THERM"}
 
 
-def _reportable_sales(vehicles: DataFrame, tables: Tables, *also: str) -> DataFrame:
+def _reportable_sales(tables: Tables, *also: str, few: bool = False) -> DataFrame:
     """Each distinct sale of a reportable vin with each `email`; `vin` is the vin as reported."""
-    modelled = vehicles.join(listed(tables.code_lists, "model"), "model_code", "left_semi")
+    modelled = tables.vehicles.join(listed(tables.code_lists, "model"), "model_code", "left_semi")
     qualifying = modelled.where(is_reportable_sale())
-    found = address_candidates(
-        qualifying, tables.buyers, tables.company_deals, tables.company_contacts
-    )
-    addresses = drop_matching(found, tables.excluded_vins, "vin").select("vin", "email").distinct()
+    addresses = address_candidates(qualifying, tables, tables.excluded_vins, few).drop("origin")
     details = ("handed_over_at", "service", "reason", "showroom_id", "policy_code", *also)
     sales = modelled.select("vin", *DOCUMENT, *details).distinct()
     return balanced_join(sales, addresses, "vin").withColumn("vin", report_vin())
@@ -108,22 +107,38 @@ def _report(sales: DataFrame, tables: Tables, *also: str) -> DataFrame:
 
 def vehicle_details(tables: Tables) -> DataFrame:
     """The distinct report rows of all vehicles, once for each confirmed delivery date."""
-    return _report(_reportable_sales(tables.vehicles, tables), tables)
+    return _report(_reportable_sales(tables), tables)
 
 
 def changes(touched: DataFrame, tables: Tables) -> DataFrame:
     """The report rows of the vins that a run touched, once for each of their statuses.
 
-    `touched` has one row per vin, with its `statuses` and `consent_changed`. They are
-    looked up by the vin as reported, which is blank until the vehicle is handed over.
+    `touched` is stored and has one row per vin, with its `statuses` and `consent_changed`. They
+    are looked up by the vin as reported, which is blank until the vehicle is handed over.
+
+    Every large table is first cut down to what concerns those vins. As long as Spark finds them
+    few enough to broadcast, the history is only scanned, and nothing but the day's rows shuffled.
     """
-    sales = _reportable_sales(balanced_join(tables.vehicles, touched, "vin", "left_semi"), tables)
+
+    def touched_rows(table: DataFrame) -> DataFrame:
+        return balanced_join(table, touched, "vin", "left_semi")
+
+    by_vin = map(touched_rows, (tables.vehicles, tables.company_deals))
+    vehicles, deals = side_by_side(tables.spark, materialize, by_vin)
+    excluded = touched_rows(tables.excluded_vins)
+    of_the_day = tables.replacing(vehicles=vehicles, company_deals=deals, excluded_vins=excluded)
+    sales = _reportable_sales(of_the_day, few=True)
     tagged = (
         balanced_join(sales, touched, "vin", "left")
         .withColumn("status", F.explode_outer("statuses"))
         .withColumn("consent_changed", F.when(F.col("consent_changed"), "Si").otherwise("No"))
     )
-    return _report(tagged, tables, "status", "consent_changed")
+    reported_vins = vehicles.select(report_vin().alias("vin"))
+    concerned = tables.replacing(
+        buyers=keep_matching(tables.buyers, vehicles, DOCUMENT),
+        deliveries=keep_matching(tables.deliveries, reported_vins, "vin"),
+    )
+    return _report(tagged, concerned, "status", "consent_changed")
 
 
 def survey_records(tables: Tables) -> DataFrame:
@@ -135,7 +150,7 @@ def survey_records(tables: Tables) -> DataFrame:
         "is_business": buyer_rules.is_business(),
     }
     buyers = _placed_buyers(attributes.with_phones(tables.buyers), tables.code_lists, **details)
-    sales = _describe(_reportable_sales(tables.vehicles, tables, "model_code"), buyers, tables)
+    sales = _describe(_reportable_sales(tables, "model_code"), buyers, tables)
     flag = fleet_flag(F.col("policy"), F.col("is_business"))
     records = _distinct_rows(
         attributes.with_survey_model(sales, tables.code_lists).withColumn("fleet_flag", flag),

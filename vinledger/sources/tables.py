@@ -69,8 +69,12 @@ class Tables(ABC):
 
     def with_ledger(self, ledger: DataFrame) -> Self:
         """The same tables with another ledger, such as the one that the last run published."""
+        return self.replacing(ledger=with_copies(ledger))
+
+    def replacing(self, **rows: DataFrame) -> Self:
+        """The same tables with other rows in place of some."""
         tables = copy(self)
-        tables.ledger = with_copies(ledger)
+        vars(tables).update(rows)
         return tables
 
 

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, run_sql, sample_dir
+from tests.support import add_rows, assert_same_rows, at, bag, run_sql, sample_dir, scratch_folders
 from vinledger.ledger import upkeep
 from vinledger.ledger.queries import ledger_compaction, ledger_upsert_latest
 from vinledger.sources.growing_tables import PARTS_PER_FOLD, KeyedTable
 from vinledger.sources.ledger import PENDING_PART, import_ledger, read_ledger, write_ledger
-from vinledger.sources.scratch import materialize, shared_folder
+from vinledger.sources.scratch import materialize, release, scratch_scope, shared_folder
 from vinledger.sources.store import Store
 from vinledger.sources.tables import CatalogTables, FolderTables
 from vinledger.sql_texts import sql_text
@@ -68,13 +68,30 @@ def test_monthly_merge_resumes_without_counting_a_month_twice(spark, store):
     deliveries = FolderTables(spark, data_dir).deliveries
     expected = run_sql(sql_text("deliveries_incremental_merge"), data_dir)
 
-    assert 0 < upkeep.merge_confirmations(deliveries, store, "2023-09").count() < expected.num_rows
+    until_mid_month = deliveries.where("loaded_at < TIMESTAMP '2023-09-15 00:00:00Z'")
+    assert 0 < upkeep.merge_confirmations(until_mid_month, store).count() < expected.num_rows
+    *complete, still_open = store.head().folders("current_confirmations")
     assert_same_rows(upkeep.merge_confirmations(deliveries, store), expected)
     finished = store.head()
+    parts = set(finished.folders("current_confirmations"))
+    assert parts.issuperset(complete) and still_open not in parts
     assert_same_rows(upkeep.merge_confirmations(deliveries, store), expected)
     assert store.head() == finished
 
 
+def test_loads_added_to_or_taken_from_a_merged_month_are_noticed(spark, store, tmp_path):
+    def merged(condition: str = "true") -> dict:
+        deliveries = FolderTables(spark, str(tmp_path)).deliveries.where(condition)
+        table = upkeep.merge_confirmations(deliveries, store)
+        return dict(table.select("vin", "confirmations").collect())
+
+    add_rows(tmp_path, "deliveries", [{"vin": "A", "loaded_at": at(day)} for day in (-9, 1)])
+    assert merged() == {"A": 2}
+    add_rows(tmp_path, "deliveries", [{"vin": vin, "loaded_at": at(9)} for vin in "AB"])
+    assert merged() == {"A": 3, "B": 1}
+    assert merged("vin = 'B'") == {"B": 1}
+
+
 def test_merging_the_same_feed_again_changes_no_value(spark, awkward_dir, store):
     once, twice = (ledger_upsert_latest(spark, awkward_dir, store.root) for _ in range(2))
     assert bag(once.drop("merge_action")) == bag(twice.drop("merge_action"))
@@ -104,6 +121,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_intermediate_results_can_be_released(spark, awkward_dir):
+    table, before = FolderTables(spark, awkward_dir).deliveries, scratch_folders(spark)
+    with scratch_scope():
+        lasting = materialize(materialize(table), scoped=False)
+    assert len(scratch_folders(spark) - before) == 1 and bag(lasting) == bag(table)
+    release(lasting, table)
+    assert scratch_folders(spark) == before and bag(table)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

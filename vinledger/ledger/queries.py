@@ -112,11 +112,12 @@ def ledger_upsert_latest(
 
 
 def deliveries_incremental_merge(
-    spark: SparkSession, source: Source, out_dir: str | None = None, last_month: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the confirmations month by month into `current_confirmations`, one row per vin.
 
-    The date is that of the latest load that had one. Months already merged are skipped.
+    The date is that of the latest load that had one. Only months that are new or have changed
+    since the last call are merged.
     """
     deliveries = open_tables(spark, source).deliveries
-    return upkeep.merge_confirmations(deliveries, Store(spark, out_dir), last_month)
+    return upkeep.merge_confirmations(deliveries, Store(spark, out_dir))

@@ -64,13 +64,11 @@ def merge_unconfirmed(target: DataFrame, feed_rows: DataFrame, deliveries: DataF
     return merged.select("vin", *values, state, action.alias("merge_action"))
 
 
-def merge_confirmations(
-    deliveries: DataFrame, store: Store, last_month: str | None = None
-) -> DataFrame:
+def merge_confirmations(deliveries: DataFrame, store: Store) -> DataFrame:
     """Merge each month of loads into a stored table of one row per vin, and return that table.
 
-    A month is merged only once, so a restart counts none twice. While loads are still
-    coming in, give the last complete month (yyyy-MM) as `last_month`.
+    A month whose loads are as they were is skipped, so a restart counts none twice. One that
+    has changed, such as the current month, replaces its earlier merge.
     """
     table = KeyedTable(
         store,
@@ -94,8 +92,7 @@ def merge_confirmations(
         F.lit(1).alias("confirmations"),
         utc_month(loaded_at).alias("batch"),
     )
-    months = sorted(row.batch for row in loads.select("batch").distinct().collect())
-    table.upsert_each(loads, [month for month in months if month <= (last_month or month)])
+    table.mirror(loads)
     return table.read().select(
         "vin", "latest_dated.delivered_on", "first_loaded_at", "last_loaded_at", "confirmations"
     )

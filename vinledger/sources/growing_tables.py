@@ -6,6 +6,7 @@ has O(log n) parts, and each row is rewritten O(log n) times rather than n times
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,27 +73,51 @@ class KeyedTable(AppendTable):
         self.keys = keys
         self.merges = merges
 
-    def upsert(self, batch: str, rows: DataFrame) -> None:
-        """Merge `rows` into the table, unless a batch of that name is already in it."""
+    def upsert(
+        self, batch: str, rows: DataFrame, also: Callable[[Commit], Outputs] = lambda _: {}
+    ) -> None:
+        """Merge `rows` into the table, unless a batch of that name is already in it.
+
+        `also` sees the state after the merge, and gives outputs to publish together with it.
+        """
         base = self.store.head()
         if not self.has_batch(batch):
-            self.store.publish(base, self._label(batch), self.with_rows(base, self._merge(rows)))
+            merged = self.with_rows(base, self._merge(rows))
+            others = also(replace(base, outputs={**base.outputs, **merged}))
+            self.store.publish(base, self._label(batch), {**merged, **others})
 
-    def upsert_each(self, rows: DataFrame, batches: Sequence[str]) -> None:
-        """Upsert the named batches in turn, reading `rows` and their column `batch` only once.
+    def read_keys(self, commit: Commit, keys: DataFrame) -> DataFrame:
+        """The rows of a stored set of distinct keys; only those are merged."""
+        return self._merge(self.unmerged(commit).join(keys, list(self.keys), "left_semi"))
 
-        Every batch must have rows, and a name that can be a folder's.
+    def unmerged(self, commit: Commit) -> DataFrame:
+        """The rows of all parts, of which several may have the same key."""
+        return super()._read_parts(commit.folders(self.name))
+
+    def mirror(self, rows: DataFrame) -> None:
+        """Make the table the merge of `rows`, merging only the batches that are new or changed.
+
+        The column `batch` has few values, such as months, that can be folders' names. Each batch
+        stays a part of its own, named after a checksum of its rows, and is published in turn.
+        Don't mix this with `upsert`.
         """
-        head = self.store.head()
-        unfinished = [batch for batch in batches if not self.has_batch(batch)]
-        if not unfinished:
-            return
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))
+        sums = rows.groupBy("batch").agg(F.concat_ws("_", "batch", F.count("*"), checksum))
+        wanted, head = dict(sums.collect()), self.store.head()
+        versions = {part: part.rpartition("batch=")[2] for part in head.folders(self.name)}
+        parts = {version.rsplit("_", 2)[0]: part for part, version in versions.items()}
+        changed = {batch: name for batch, name in wanted.items() if name not in versions.values()}
+
         folder = self.store.new_folder(self.name)
-        merged = self._merge(rows.where(F.col("batch").isin(unfinished)), "batch")
-        merged.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
-        for batch in unfinished:
-            outputs = self.with_part(head, f"{folder}/batch={batch}")
-            head = self.store.publish(head, self._label(batch), outputs)
+        if changed:
+            merged = self._merge(rows.where(F.col("batch").isin(*changed)), "batch")
+            named = merged.replace(changed, subset=["batch"])
+            named.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
+        for batch in sorted(changed.keys() | (parts.keys() - wanted.keys())):
+            parts.pop(batch, None)
+            if batch in changed:
+                parts[batch] = f"{folder}/batch={changed[batch]}"
+            head = self.store.publish(head, self._label(batch), {self.name: list(parts.values())})
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of that name has been merged and published."""

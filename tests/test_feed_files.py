@@ -1,6 +1,7 @@
 """Reading and writing feed files. The garbled text in them is made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from collections import Counter
@@ -9,10 +10,10 @@ import pyarrow as pa
 import pytest
 
 from tests.support import HEADER, JUNE, bag, feed_line, feed_rows, write_tables
-from vinledger.feed import queries
+from vinledger.feed import parsing, queries, quoting
+from vinledger.feed.landing import LINES_PER_FILE_NUMBER, read_feed
 from vinledger.schema import FEED_FIELDS, FEED_HEADERS
-from vinledger.sources import feed_files
-from vinledger.sources.feed_files import read_feed, read_written_feed, write_feed
+from vinledger.sources.feed_files import read_written_feed, write_feed
 from vinledger.sources.text_lines import read_lines
 
 
@@ -22,17 +23,9 @@ def _csv_line(values: tuple[str, ...]) -> str:
     return text.getvalue().removesuffix("\r\n") + "\n"
 
 
-@pytest.fixture
-def in_pieces(monkeypatch, configure):
-    """Treat every file as too large for one task."""
-    monkeypatch.setattr(feed_files, "MAX_BYTES_PER_TASK", 0)
-    configure({"spark.sql.files.maxPartitionBytes": "9k"})
-
-
-@pytest.fixture(params=["whole", "in_pieces"])
-def either_way(request):
-    if request.param == "in_pieces":
-        request.getfixturevalue("in_pieces")
+@pytest.fixture(params=["128m", "9k"], ids=["whole", "in pieces"])
+def either_way(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param})
 
 
 def test_any_text_is_written_with_minimal_quoting_and_read_back(spark, tmp_path, either_way):
@@ -48,75 +41,110 @@ def test_any_text_is_written_with_minimal_quoting_and_read_back(spark, tmp_path,
     [file] = (tmp_path / "feed").glob("*.csv")
     assert file.read_bytes().decode() == HEADER + "\n" + "".join(map(_csv_line, rows))
     assert bag(read_written_feed(spark, str(tmp_path / "feed"))) == Counter(rows)
-    assert bag(read_feed(spark, str(file)).fillna("")) == Counter((*row, "") for row in rows)
-
+    assert bag(read_feed(spark, str(file)).screened, *FEED_FIELDS) == Counter(rows)
 
-def test_a_record_of_the_wrong_width_keeps_its_text(spark, tmp_path, either_way):
-    lines = [HEADER, "short;VP", "", feed_line(vin="A"), feed_line(vin="long") + ";x"]
-    (tmp_path / "feed.csv").write_text("\n".join(lines))
-    found = bag(read_feed(spark, str(tmp_path)), "vin", "corrupt_record")
-    assert found == Counter([("short", lines[1]), ("A", None), ("long", lines[4])])
 
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path, either_way):
+    remarks = ['"never closed', *["fine"] * 997, 'rims 5"', '5" rims', '"two\r\nlines"']
+    lines = [feed_line(vin=str(number), remarks=text) for number, text in enumerate(remarks)]
+    (tmp_path / "feed.csv").write_bytes("\r\n".join([HEADER, *lines]).encode())
+    feed = read_feed(spark, str(tmp_path))
 
-@pytest.mark.parametrize("remarks", [['5" rims', '7" rims'], ['"never closed', "x"]])
-def test_a_stray_quote_in_a_large_file_is_reported(spark, tmp_path, in_pieces, remarks):
-    lines = [HEADER, *(feed_line(remarks=text) for text in remarks)]
-    (tmp_path / "feed.csv").write_text("\n".join(lines))
-    with pytest.raises(ValueError, match="stray quote in line 2 of .*feed.csv"):
-        read_feed(spark, str(tmp_path))
+    expected = enumerate([*remarks[1:-1], "two\r\nlines"], start=1)
+    assert bag(feed.screened, "vin", "remarks") == Counter((str(n), text) for n, text in expected)
+    assert bag(feed.bad_lines, "line_no", "reason") == Counter([(2, "bad_quotes")])
 
 
-def test_a_file_from_windows_is_read(spark, tmp_path, either_way):
+def test_one_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "9k"})
+    record = feed_line(vin="A", remarks='"two\nlines"')
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *[record] * 2_000]))
+    assert read_feed(spark, str(tmp_path)).screened.count() == 2_000
+    assert len(read_lines(spark, [str(tmp_path)]).lines.inputFiles()) > 6
+
+
+def test_lines_that_make_no_record_are_set_aside_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoting, "MAX_LINES_PER_RECORD", 3)
+    records = [
+        "short;VP",
+        "",
+        feed_line(vin="long") + ";x",
+        feed_line(vin="A", remarks='"1\n2\n3"'),
+        feed_line(vin="endless", remarks='"1\n2\n3\n4"'),
+        'short;"1\n2"',
+        feed_line(vin="B"),
+    ]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *records]))
+    feed = read_feed(spark, str(tmp_path))
+    assert bag(feed.screened, "vin", "remarks") == Counter([("A", "1\n2\n3"), ("B", "")])
+    assert dict(feed.bad_lines.select("line_no", "reason").collect()) == {
+        4: "too_many_fields",
+        **dict.fromkeys([8, 12], "bad_quotes"),
+        **dict.fromkeys([2, 9, 10, 11, 13], "too_few_fields"),
+    }
+
+
+def test_a_file_from_windows_is_read(spark, tmp_path):
+    header = ";".join(f'"{name}"' for name in FEED_HEADERS.values())
     line = feed_line(vin="#A", phone1="007", remarks='"x;""y"""')
-    (tmp_path / "feed.csv").write_bytes(f"\N{BYTE ORDER MARK}{HEADER}\r\n{line}\r\n".encode())
-    records = read_feed(spark, str(tmp_path))
-    found = bag(records, "vin", "phone1", "phone2", "remarks", "corrupt_record")
-    assert found == Counter([("#A", "007", None, 'x;"y"', None)])
+    (tmp_path / "feed.csv").write_bytes(f"\N{BYTE ORDER MARK}{header}\r\n{line}\r\n".encode())
+    found = bag(read_feed(spark, str(tmp_path)).screened, "vin", "phone1", "phone2", "remarks")
+    assert found == Counter([("#A", "007", "", 'x;"y"')])
 
 
-def test_columns_are_read_by_name(spark, tmp_path, either_way):
+def test_every_file_is_read_by_its_own_header_or_accounted_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parsing, "MAX_EXTRA_COLUMNS", 2)
     names = ["Z.Z", *reversed(list(FEED_HEADERS.values())[:-1]), "COLOR"]
-    values = [name.lower() for name in names]
-    (tmp_path / "feed.csv").write_text(f"{';'.join(names)}\n{';'.join(values)}\n")
-    (tmp_path / "a zero-byte file.csv").touch()
-    [record] = read_feed(spark, str(tmp_path)).collect()
-    assert (record.vin, record.remarks) == ("sdi_vhcl.vin", None)
-    assert [tuple(extra) for extra in record.extras] == [("COLOR", "color"), ("Z.Z", "z.z")]
+    full = f"{HEADER}\n{feed_line(vin='A', remarks='x')}\n".encode()
+    long = "\n".join([HEADER, *(feed_line(vin=str(n**5)) for n in range(20_000))]).encode()
+    files = {
+        "_hidden.csv": (full, "hidden_name"),
+        "cut off.gz": (gzip.compress(long)[:-500], "unreadable"),
+        "full.gz": (gzip.compress(full), "ok"),
+        "no vin.csv": (full.partition(b";")[2], "missing_columns"),
+        "not zipped.gz": (full, "unreadable"),
+        "reordered.csv": (f"{';'.join(names)}\n\n{';'.join(names).lower()}".encode(), "ok"),
+        "wide.csv": (f"{HEADER};A;B;C".encode(), "too_many_columns"),
+        "zero bytes.csv": (b"", "empty"),
+    }
+    for name, (content, _) in {**files, "_SUCCESS": (b"", None)}.items():
+        (tmp_path / name).write_bytes(content)
+
+    feed = read_feed(spark, str(tmp_path))
+    assert bag(feed.files, "file_number", "file_name", "verdict") == Counter(
+        (number, f"{tmp_path}/{name}", verdict)
+        for number, (name, (_, verdict)) in enumerate(files.items(), start=1)
+    )
+    records = {divmod(-row.row_id, LINES_PER_FILE_NUMBER): row for row in feed.screened.collect()}
+    assert {place: (row.vin, row.remarks, row.extras) for place, row in records.items()} == {
+        (3, 2): ("A", "x", None),
+        (6, 3): ("sdi_vhcl.vin", "", [("COLOR", "color"), ("Z.Z", "z.z")]),
+    }
+
+
+@pytest.mark.parametrize(("missing_words", "phone"), [(False, "NA"), (True, "")])
+def test_words_for_a_missing_value_count_only_on_request(spark, tmp_path, missing_words, phone):
+    (tmp_path / "feed.csv").write_text(f"{HEADER}\n{feed_line(phone1='NA')}\n")
+    feed = read_feed(spark, str(tmp_path), parsing.FeedFormat(missing_words=missing_words))
+    assert bag(feed.screened, "phone1", "rejected") == Counter([(phone, not missing_words)])
 
 
 def test_any_text_survives_as_the_name_of_an_extra_column(spark, tmp_path):
     name = "it's `a.b` \\n ${env:HOME} \\"
     (tmp_path / "feed.csv").write_text(f"{HEADER};{name}\n{feed_line(vin='A')};red\n")
-    write_feed(read_feed(spark, str(tmp_path / "feed.csv")), str(tmp_path / "out"))
+    write_feed(read_feed(spark, str(tmp_path / "feed.csv")).screened, str(tmp_path / "out"))
     [file] = (tmp_path / "out").glob("*.csv")
     assert file.read_text() == (tmp_path / "feed.csv").read_text()
 
 
-def test_a_missing_column_is_refused(spark, tmp_path):
-    (tmp_path / "feed.csv").write_text(HEADER.partition(";")[2] + "\n")
-    with pytest.raises(ValueError, match="SDI_VHCL.VIN"):
-        read_feed(spark, str(tmp_path))
-
-
-def test_files_with_differing_headers_are_not_read_by_position(spark, tmp_path, request):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{feed_line(vin='A')}\n")
-    (tmp_path / "b.csv").write_text(f"{';'.join(HEADER.split(';')[::-1])}\n{feed_line()}\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_feed(spark, str(tmp_path)).collect()
-    request.getfixturevalue("in_pieces")
-    with pytest.raises(ValueError, match="differing headers"):
-        read_feed(spark, str(tmp_path))
-
-
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     lines = [f"line {number}\r" if number % 7 else "" for number in range(1, 501)]
     (tmp_path / "big 100%+.csv").write_bytes("\n".join(lines).encode())
-    (tmp_path / "empty.csv").touch()
 
-    found = bag(read_lines(spark, str(tmp_path)), "file_name", "line_no", "line_text")
+    found = bag(read_lines(spark, [str(tmp_path)]).lines, "file_name", "line_no", "line_text")
     big = [(f"{tmp_path}/big 100%+.csv", *numbered) for numbered in enumerate(lines, start=1)]
-    assert found == Counter([*big, (f"{tmp_path}/empty.csv", 1, None)])
+    assert found == Counter(big)
 
 
 def test_a_very_long_quoted_field_is_parsed_whole(spark, tmp_path):
@@ -142,6 +170,7 @@ def test_ingest_puts_every_data_line_in_the_table_or_in_quarantine(spark, awkwar
 
 def test_only_codes_with_one_plain_reading_are_repaired(spark, tmp_path):
     texts = ["no tiene", "412,0", "(391) 234-5678", "1234567 Ext. 12", "1,234", "412-B", "٤١٢", "7"]
+    texts += ["2345678 - 7654321", "(1)", "2345678,0"]
     rows = ({"vin": text, field: text} for text in texts for field in ("selling_dealer", "phone1"))
     repaired = queries.feed_reject_repair(spark, write_tables(tmp_path, feed_rows=feed_rows(*rows)))
     assert bag(repaired, "vin", "selling_dealer", "phone1") == Counter(
@@ -149,7 +178,8 @@ def test_only_codes_with_one_plain_reading_are_repaired(spark, tmp_path):
             ("no tiene", "", ""),
             ("no tiene", "", ""),
             ("412,0", "412", ""),
-            ("412,0", "", "412"),
+            ("2345678,0", "2345678", ""),
+            ("2345678,0", "", "2345678"),
             ("(391) 234-5678", "", "3912345678"),
             ("1234567 Ext. 12", "", "1234567"),
         ]

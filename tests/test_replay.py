@@ -6,8 +6,9 @@ from datetime import date, timedelta
 import pytest
 
 from tests.awkward_tables import NOT_NUMBERS, awkward_tables
-from tests.support import bag, write_tables
-from vinledger.plans.replay import replay
+from tests.support import add_rows, at, bag, feed_rows, write_tables
+from vinledger.feed.landing import read_feed
+from vinledger.plans.replay import LATE_FEED, replay
 from vinledger.schema import CODE_FIELDS
 from vinledger.sources.ledger import read_ledger
 from vinledger.sources.tables import FolderTables
@@ -56,3 +57,20 @@ def test_a_stopped_replay_resumes_with_the_same_outcome(
     finished = store.head()
     assert bag(replay(tables, store, window_days)) == counts
     assert store.head() == finished
+
+
+def test_rows_stored_late_are_passed_on_once_and_change_no_earlier_day(spark, store, tmp_path):
+    def resume() -> Counter:
+        return bag(replay(FolderTables(spark, str(tmp_path)), store), "run_day", "parked_rows")
+
+    days = {"first": 0, "third": 2, "late": 0, "late, on a new day": 1, "fourth": 3}
+    rows = feed_rows(*({"vin": vin, "arrived_at": at(day)} for vin, day in days.items()))
+    write_tables(tmp_path, feed_rows=rows[:2])
+    before = resume()
+    add_rows(tmp_path, "feed_rows", rows[2:])
+    assert resume() == resume() == before + Counter([(date(2024, 6, 4), 1)])
+
+    assert bag(read_ledger(store), "vin") == Counter([("first",), ("third",), ("fourth",)])
+    [folder] = store.head().folders(LATE_FEED)
+    late = bag(read_feed(spark, folder).screened, "row_id", "vin")
+    assert late == Counter([(2, "late"), (3, "late, on a new day")])

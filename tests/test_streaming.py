@@ -2,21 +2,34 @@
 
 import random
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables
-from tests.support import add_rows, assert_same_rows, at, bag, feed_rows, run_sql, write_tables
-from vinledger.functions.dates import DEFAULT_WINDOW
+from tests.support import (
+    HEADER,
+    add_rows,
+    assert_same_rows,
+    at,
+    bag,
+    feed_line,
+    feed_rows,
+    run_sql,
+    scratch_folders,
+    write_tables,
+)
+from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.plans import published
+from vinledger.sources import tables as table_sources
 from vinledger.sources.feed_files import write_feed
 from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Store
 from vinledger.sources.tables import FolderTables
 from vinledger.sql_texts import sql_text
-from vinledger.streaming import queries
+from vinledger.streaming import queries, runner
 from vinledger.streaming.feed_runs import batch_run_id, run_arrivals
 
 STREAMED_TABLES = {
@@ -47,6 +60,19 @@ def crash(monkeypatch):
     return run
 
 
+@pytest.fixture
+def reductions(monkeypatch) -> list:
+    """Grows by one entry each time that a stream's static side is reduced."""
+    taken, materialize = [], runner.materialize
+
+    def counting(rows, **options):
+        taken.append(None)
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(runner, "materialize", counting)
+    return taken
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_batches_with_two_crashes(spark, store, tmp_path, crash, name):
     tables = awkward_tables(seed=3)
@@ -76,15 +102,72 @@ def test_a_confirmation_stored_late_withdraws_the_alert(spark, store, tmp_path):
     assert queries.stream_overdue_vins(spark, data_dir, store.root).isEmpty()
 
 
-def test_arriving_files_together_do_what_one_run_does(spark, awkward_dir, store, tmp_path, crash):
+def test_a_deadline_passes_without_new_rows_and_other_alerts_stay_put(spark, store, tmp_path):
+    def alerts_on(day: int) -> set:
+        window = ReleaseWindow(date(2024, 6, day))
+        return set(bag(queries.stream_overdue_vins(spark, data_dir, store.root, window), "vin"))
+
+    rows = ({"vin": str(day), "vehicle_type": "VP", "arrived_at": at(day)} for day in (0, 5))
+    data_dir = write_tables(tmp_path, feed_rows=feed_rows(*rows))
+    assert alerts_on(16) == {("0",)}
+    assert alerts_on(25) == {("0",), ("5",)}
+    newest = store.head().folders("overdue_alert_changes")[-1]
+    assert bag(spark.read.parquet(newest), "vin") == Counter([("5",)])
+
+
+@pytest.mark.parametrize("name", ["stream_ledger_release", "stream_dealer_windows"])
+def test_the_static_side_is_reduced_once(spark, store, tmp_path, monkeypatch, reductions, name):
+    monkeypatch.setattr(table_sources, "_BYTES_PER_BATCH", 1)
+    tables, [streamed] = awkward_tables(seed=3), STREAMED_TABLES[name]
+    add_rows(tmp_path, streamed, tables[streamed][::2])
+    data_dir, before = write_tables(tmp_path, **tables), scratch_folders(spark)
+
+    result = getattr(queries, name)(spark, data_dir, store.root)
+    assert_same_rows(result, run_sql(sql_text(name), data_dir))
+    assert (store.head().number, len(reductions), scratch_folders(spark)) == (2, 1, before)
+
+
+def test_no_file_blocks_the_stream_and_each_run_is_complete(spark, empty_dir, store, tmp_path):
+    def arrive(files: dict[str, str]) -> None:
+        for name, text in files.items():
+            (inbox / name).write_text(text)
+        run_arrivals(str(inbox), FolderTables(spark, empty_dir), store, DEFAULT_WINDOW)
+
+    inbox, names = tmp_path / "inbox", HEADER.split(";")
+    inbox.mkdir()
+    arrive(
+        {
+            "full [1] 100%.csv": f"{HEADER}\n{feed_line(vin='A')}",
+            "no remarks.csv": f"{';'.join(names[:-1])}\n{feed_line(vin='B')[:-1]}",
+            "reordered.csv": f"{';'.join(names[::-1])}\n{feed_line(remarks='C')}",
+            "_hidden.csv": f"{HEADER}\n{feed_line(vin='D')}",
+            "not zipped.gz": HEADER,
+        }
+    )
+    verdicts = bag(store.read("file_quarantine", "verdict STRING"))
+    assert verdicts == Counter([("hidden_name",), ("unreadable",)])
+    arrive({"later.csv": f"{HEADER}\n{feed_line(vin='A')}"})
+
+    histories = [("A", 2, ("No",), 0), ("B", 1, ("No",), 0), ("C", 1, ("No",), 0)]
+    assert bag(published.vin_histories(store)) == Counter(histories)
+    first, second = (store.find(batch_run_id(batch)) for batch in range(2))
+    for output in ("feed_backup", "vin_status", "run_audit", "change_report", "report_files"):
+        assert [] != first.folders(output) != second.folders(output)
+
+
+def test_arriving_files_together_do_what_one_run_does(
+    spark, awkward_dir, store, tmp_path, crash, reductions
+):
     tables, inbox = FolderTables(spark, awkward_dir), str(tmp_path / "inbox")
     write_feed(tables.feed_rows.repartition(3), inbox)
 
     def job():
-        return run_arrivals(inbox, tables, store, DEFAULT_WINDOW, files_per_batch=1)
+        steps = ["next_feed", "feed_rejects", "ledger_next"]
+        return run_arrivals(inbox, tables, store, DEFAULT_WINDOW, files_per_batch=1, only=steps)
 
     crash(job, after_publishing=True)
-    assert job().number == 3
+    reductions.clear()
+    assert (job().number, len(reductions)) == (3, 1)
 
     ledger = read_ledger(store).drop("extras", "copies")
     assert_same_rows(ledger, run_sql(sql_text("ledger_next"), awkward_dir))

@@ -5,13 +5,13 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
 
 from vinledger.catalog import all_queries
+from vinledger.feed.parsing import MISSING_VALUE_WORDS, RAW, STANDARD, FeedFormat
 from vinledger.functions.dates import ReleaseWindow
 from vinledger.plans.published import runs_after
-from vinledger.plans.raw_run import run_raw_files
 from vinledger.plans.run import RunSpec, StepFailed, run_daily
 from vinledger.session import build_session
 from vinledger.sources.ledger import read_ledger
@@ -29,6 +29,10 @@ def _tables(args: argparse.Namespace) -> Tables:
     return CatalogTables(spark, args.catalog) if args.catalog else FolderTables(spark, args.tables)
 
 
+def _form(args: argparse.Namespace) -> FeedFormat:
+    return RAW if args.raw_files else replace(STANDARD, missing_words=args.missing_words)
+
+
 def _print_commits(*commits: Commit) -> None:
     for commit in commits:
         print(json.dumps(asdict(commit)))
@@ -36,16 +40,17 @@ def _print_commits(*commits: Commit) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     spec = RunSpec(args.run_id or args.run_date.isoformat(), _window(args), datetime.now(UTC))
-    reconcile = run_raw_files if args.raw_files else run_daily
     tables = _tables(args)
-    _print_commits(reconcile(args.feed, tables, Store(tables.spark, args.out), spec))
+    store = Store(tables.spark, args.out)
+    _print_commits(run_daily(args.feed, tables, store, spec, form=_form(args)))
 
 
 def _follow(args: argparse.Namespace) -> None:
     tables = _tables(args)
     store = Store(tables.spark, args.out)
     before = store.head()
-    run_arrivals(args.feed, tables, store, _window(args), args.files_per_batch)
+    options = {"form": _form(args), "started_at": datetime.now(UTC)}
+    run_arrivals(args.feed, tables, store, _window(args), args.files_per_batch, **options)
     _print_commits(*runs_after(store, before.number))
 
 
@@ -57,7 +62,7 @@ def _query(args: argparse.Namespace) -> None:
     query, tables = all_queries()[args.name], _tables(args)
     if args.ledger:
         tables = tables.with_ledger(read_ledger(Store(tables.spark, args.ledger)))
-    offered = {"out_dir": args.out, "window": _window(args)}
+    offered = {"out_dir": args.out, "window": _window(args), "runs_dir": args.ledger}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     rows = query(tables.spark, tables, **taken)
     if args.result:
@@ -87,13 +92,22 @@ def _parser() -> argparse.ArgumentParser:
     placed = argparse.ArgumentParser(add_help=False, parents=[common])
     placed.add_argument("--feed", required=True, help="feed file, or folder of feed files")
     placed.add_argument("--out", required=True, help="folder of the ledger and all outputs")
+    placed.add_argument(
+        "--missing-words",
+        action="store_true",
+        help=f"read {', '.join(MISSING_VALUE_WORDS)} as missing values",
+    )
+    placed.add_argument(
+        "--raw-files",
+        action="store_true",
+        help="as --missing-words, and every record is one line without stray quotes",
+    )
 
     parser = argparse.ArgumentParser(prog="vinledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", parents=[placed], help="reconcile one day's feed")
     run.add_argument("--run-id", help="a run id is applied only once; by default the run date")
-    run.add_argument("--raw-files", action="store_true", help="read each file by its own header")
     run.set_defaults(command=_run)
 
     follow = commands.add_parser("follow", parents=[placed], help="reconcile newly arrived files")

@@ -9,22 +9,19 @@ from vinledger.functions.feed import is_public
 from vinledger.schema import CODE_FIELDS, FEED_FIELDS, record_columns
 
 
-def _faults(feed: DataFrame) -> dict[str, Column]:
-    faults = {field: is_unreadable(F.col(field)) for field in CODE_FIELDS}
-    if "corrupt_record" in feed.columns:
-        faults["record"] = F.col("corrupt_record").isNotNull()
-    return faults
+def _faults() -> dict[str, Column]:
+    return {field: is_unreadable(F.col(field)) for field in CODE_FIELDS}
 
 
 def screen(feed: DataFrame) -> DataFrame:
-    """Add `rejected`: whether the row has an unreadable code field or is a corrupt record."""
-    return feed.withColumn("rejected", is_true(any_of(_faults(feed).values())))
+    """Add `rejected`: whether the row has an unreadable code field."""
+    return feed.withColumn("rejected", is_true(any_of(_faults().values())))
 
 
 def rejects(screened: DataFrame) -> DataFrame:
     """The rows to quarantine, exactly as they came, with the names of their `bad_fields`."""
     rows = screened.where("rejected").drop("rejected")
-    return rows.withColumn("bad_fields", labels_where(_faults(rows)))
+    return rows.withColumn("bad_fields", labels_where(_faults()))
 
 
 def normalized(feed: DataFrame) -> DataFrame:

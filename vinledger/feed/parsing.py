@@ -5,9 +5,12 @@ is set aside with its reason and never stops the others. Lines are parsed one by
 after a lookup of their file's header, so a large file spreads over many tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vinledger.feed.quoting import split_cells, unquoted, whole_records
 from vinledger.functions.columns import named
 from vinledger.functions.text import without_carriage_return
 from vinledger.operators.joins import balanced_join
@@ -16,9 +19,28 @@ from vinledger.sources.scratch import materialize
 
 # What exporting tools write for a missing value.
 MISSING_VALUE_WORDS = ("NA", "N/A", "null", "NULL", "NaN", "nan", "None")
+# Spark handles no more columns than this in a delimited file, beside the feed fields.
+MAX_EXTRA_COLUMNS = 20_000
+
+
+@dataclass(frozen=True)
+class FeedFormat:
+    """How feed files are to be read.
+
+    With `full_quoting`, names may be quoted, quoted fields may span lines, and a quote inside
+    an unquoted field is text; without, a record is one line and such a quote spoils it.
+    `missing_words` reads the `MISSING_VALUE_WORDS` as empty fields. A column named `id_column`
+    holds the records' ids instead of passing through.
+    """
 
-# Possessive throughout, so a very long field needs neither backtracking nor stack.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^";]*+)'
+    full_quoting: bool = True
+    missing_words: bool = False
+    id_column: str | None = "row_id"
+
+
+STANDARD = FeedFormat()
+# As the dealers' own exporting tools write them.
+RAW = FeedFormat(full_quoting=False, missing_words=True, id_column=None)
 
 
 def _is_header() -> Column:
@@ -51,8 +73,15 @@ def _missing_names(names: Column) -> Column:
     return F.sort_array(F.array_except(F.lit(list(REQUIRED_HEADERS)), names))
 
 
-def _extra_names(names: Column) -> Column:
-    return F.sort_array(F.array_except(names, F.lit(list(FEED_HEADERS.values()))))
+def _extra_names(names: Column, form: FeedFormat) -> Column:
+    return F.sort_array(F.array_except(names, F.lit([*FEED_HEADERS.values(), form.id_column])))
+
+
+def _names_in(header: Column, form: FeedFormat) -> Column:
+    as_written = F.split(header, ";")
+    if not form.full_quoting:
+        return as_written
+    return F.ifnull(F.transform(split_cells(header, lenient=True), unquoted), as_written)
 
 
 def _header_fault(names: Column) -> Column:
@@ -60,19 +89,21 @@ def _header_fault(names: Column) -> Column:
         F.when(names.isNull(), "empty")
         .when(F.size(_missing_names(names)) > 0, "missing_columns")
         .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_columns")
+        .when(F.size(names) > len(FEED_FIELDS) + MAX_EXTRA_COLUMNS, "too_many_columns")
     )
 
 
-def check_files(lines: DataFrame) -> DataFrame:
+def check_files(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
     """One row per file: its `verdict`, `data_lines`, and its missing and extra column names."""
     text, names = F.col("text"), F.col("names")
     files = (
         with_bare_text(lines)
         .groupBy("file_name")
         .agg(
-            F.split(F.max(F.when(_is_header() & (text != ""), text)), ";").alias("names"),
+            F.max(F.when(_is_header() & (text != ""), text)).alias("header"),
             F.count_if(_is_data() & (text != "")).alias("data_lines"),
         )
+        .withColumn("names", _names_in(F.col("header"), form))
     )
     usable = F.when(F.col("data_lines") == 0, "header_only").otherwise("ok")
     return files.select(
@@ -80,17 +111,22 @@ def check_files(lines: DataFrame) -> DataFrame:
         F.ifnull(_header_fault(names), usable).alias("verdict"),
         "data_lines",
         F.ifnull(_missing_names(names), F.array()).alias("missing_names"),
-        F.ifnull(_extra_names(names), F.array()).alias("extra_names"),
+        F.ifnull(_extra_names(names, form), F.array()).alias("extra_names"),
     )
 
 
+def is_usable() -> Column:
+    """Whether a file with that `verdict` is read."""
+    return F.col("verdict").isin("ok", "header_only")
+
+
 def unusable_files(lines: DataFrame) -> DataFrame:
     """The checks of those files whose header keeps them from being read."""
-    return check_files(lines).where(~F.col("verdict").isin("ok", "header_only"))
+    return check_files(lines).where(~is_usable())
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file with a usable header: its `width` and where fields and extras stand."""
+def _layouts(lines: DataFrame, form: FeedFormat) -> DataFrame:
+    """For each file with a usable header: its `width` and where fields, extras and id stand."""
     names = F.col("names")
 
     def place_of(name: Column) -> Column:
@@ -99,30 +135,32 @@ def _layouts(lines: DataFrame) -> DataFrame:
     def placed(name: Column) -> Column:
         return F.struct(name.alias("name"), place_of(name).alias("place"))
 
-    headers = filled_lines(lines.where(_is_header())).withColumn("names", F.split("text", ";"))
+    headers = filled_lines(lines.where(_is_header()))
+    headers = headers.withColumn("names", _names_in(F.col("text"), form))
     return headers.where(_header_fault(names).isNull()).select(
         "file_name",
         F.size(names).alias("width"),
         F.transform(F.lit(list(FEED_HEADERS.values())), place_of).alias("field_places"),
-        F.transform(_extra_names(names), placed).alias("extra_places"),
+        F.transform(_extra_names(names, form), placed).alias("extra_places"),
+        place_of(F.lit(form.id_column).cast("string")).alias("id_place"),
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
     """The data lines with their file's layout, their `cells` and the `reason` against them."""
-    text, cells, width = F.col("text"), F.col("cells"), F.col("width")
-    is_well_quoted = text.rlike(rf"\A{_CELL}(?:;{_CELL})*+\z")
-    quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_CELL});"))
-    split = F.when(~text.contains('"'), F.split(text, ";")).when(is_well_quoted, quoted_cells)
+    cells, width = F.col("cells"), F.col("width")
+    split = split_cells(F.col("text"), lenient=form.full_quoting)
     reason = (
         F.when(width.isNull(), "bad_header")
         .when(cells.isNull(), "bad_quotes")
         .when(F.size(cells) < width, "too_few_fields")
         .when(F.size(cells) > width, "too_many_fields")
     )
-    data = filled_lines(lines.where(_is_data()))
+    layouts = materialize(_layouts(lines, form))
+    if form.full_quoting:
+        lines = whole_records(lines, layouts.select("file_name", width))
     return (
-        balanced_join(data, materialize(_layouts(lines)), "file_name", "left")
+        balanced_join(filled_lines(lines.where(_is_data())), layouts, "file_name", "left")
         # A filter can't be pushed through a generator, where it would split each line anew.
         .withColumn("cells", F.explode(F.array(split)))
         .withColumn("reason", reason)
@@ -135,28 +173,28 @@ def unreadable_lines(judged: DataFrame) -> DataFrame:
     return faulty.select("file_name", "line_no", "reason", "line_text")
 
 
-def _value_of(cell: Column) -> Column:
-    inside_quotes = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    is_missing = cell.isin(*MISSING_VALUE_WORDS, *(f'"{word}"' for word in MISSING_VALUE_WORDS))
-    return (
-        F.when(cell.isNull() | is_missing, "")
-        .when(cell.startswith('"'), inside_quotes)
-        .otherwise(cell)
-    )
+def given_id() -> Column:
+    """The number in a judged line's id column; null if there is none."""
+    return unquoted(F.get("cells", F.col("id_place"))).try_cast("bigint")
 
 
-def parse_records(judged: DataFrame) -> DataFrame:
+def parse_records(judged: DataFrame, form: FeedFormat = RAW, *also: Column) -> DataFrame:
     """All other judged lines, as the feed fields and `extras`, a list of names with values."""
     cells, places = F.col("cells"), F.col("field_places")
+    words = MISSING_VALUE_WORDS if form.missing_words else ()
+
+    def value_of(cell: Column) -> Column:
+        is_missing = cell.isNull() | cell.isin([*words, *(f'"{word}"' for word in words)])
+        return F.when(is_missing, "").otherwise(unquoted(cell))
 
     def valued(extra: Column) -> Column:
-        value = _value_of(F.get(cells, extra["place"]))
+        value = value_of(F.get(cells, extra["place"]))
         return F.struct(extra["name"].alias("name"), value.alias("value"))
 
     fields = {field: F.get(cells, places[index]) for index, field in enumerate(FEED_FIELDS)}
     extras = F.when(F.size("extra_places") > 0, F.transform("extra_places", valued))
     return (
         judged.where(F.col("reason").isNull())
-        .select("file_name", "line_no", *named(fields), extras.alias("extras"))
-        .withColumns({field: _value_of(F.col(field)) for field in FEED_FIELDS})
+        .select("file_name", "line_no", *named(fields), extras.alias("extras"), *also)
+        .withColumns({field: value_of(F.col(field)) for field in FEED_FIELDS})
     )

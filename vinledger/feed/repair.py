@@ -2,13 +2,14 @@
 
 A run sets a whole row aside for one unreadable code, and its buyer is then never surveyed.
 Most such codes are a word for "none" or a number written for people to read. Anything else,
-such as a dealer code with a letter attached, is left for a person to decide.
+such as a dealer code with a letter attached or two phones in one field, is left for a person.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.feed.cleaning import cleaned, screen
+from vinledger.functions.buyers import LANDLINE_DIGITS, MOBILE_DIGITS
 from vinledger.functions.text import digits
 from vinledger.schema import CODE_FIELDS, PHONE_FIELDS
 
@@ -20,20 +21,19 @@ _GROUPED_PHONE = r"(?i)\A([0-9 ()-]+)(?:ext\.? *[0-9]+ *)?\z"
 
 def _mended(field: str) -> Column:
     value = F.col(field)
-    mended = (
+    number = F.when(value.rlike(_DECIMAL_COMMA), F.trim(F.substring_index(value, ",", 1)))
+    if field in PHONE_FIELDS:
+        number = number.otherwise(digits(F.regexp_extract(value, _GROUPED_PHONE, 1)))
+        number = F.when(F.length(number).isin(LANDLINE_DIGITS, MOBILE_DIGITS), number)
+    return (
         F.when(~F.array_contains("bad_fields", field), value)
         .when(~value.rlike(_ANY_DIGIT), "")
-        .when(value.rlike(_DECIMAL_COMMA), F.substring_index(value, ",", 1))
+        .otherwise(F.ifnull(number, value))
     )
-    if field in PHONE_FIELDS:
-        number = digits(F.regexp_extract(value, _GROUPED_PHONE, 1))
-        mended = mended.when(number != "", number)
-    return mended.otherwise(value)
 
 
 def repaired(rejects: DataFrame) -> DataFrame:
     """The rejects whose `bad_fields` could all be mended, cleaned and with their `row_id`."""
     mended = rejects.withColumns({field: _mended(field) for field in CODE_FIELDS})
-    whole_records = mended.where(~F.array_contains("bad_fields", "record"))
-    rows = cleaned(screen(whole_records), "row_id", "bad_fields")
+    rows = cleaned(screen(mended), "row_id", "bad_fields")
     return rows.withColumnRenamed("bad_fields", "repaired_fields")

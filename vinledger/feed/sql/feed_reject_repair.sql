@@ -2,8 +2,11 @@ WITH mended AS (
     SELECT *, list_transform([delivery_dealer, selling_dealer, phone1, phone2], lambda v, i:
         CASE WHEN codes[i] IS NOT NULL THEN v
              WHEN NOT regexp_matches(v, '\p{Nd}') THEN ''
-             WHEN regexp_full_match(v, ' *[0-9]+,[0-9][0-9]? *') THEN replace(v, ',', '.')
-             WHEN i > 2 AND regexp_full_match(lower(v), '[ ()-]*[0-9][0-9 ()-]*(ext\.? *[0-9]+ *)?')
+             WHEN regexp_full_match(v, ' *[0-9]+,[0-9][0-9]? *')
+              AND (i <= 2 OR regexp_matches(v, '^ *([0-9]{7}|[0-9]{10}),'))
+             THEN replace(v, ',', '.')
+             WHEN i > 2 AND regexp_full_match(lower(v),
+                 '[ ()-]*(([0-9][ ()-]*){7}|([0-9][ ()-]*){10})(ext\.? *[0-9]+ *)?')
              THEN translate(split_part(lower(v), 'ext', 1), ' ()-', '')
              ELSE v END) AS texts,
            list_filter(['delivery_dealer', 'selling_dealer', 'phone1', 'phone2'],

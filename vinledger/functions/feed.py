@@ -1,5 +1,7 @@
 """Rules over the fields of a feed or ledger row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,12 +70,12 @@ def confirmed_dates(delivered_on: ColumnOrName) -> dict[str, Column]:
     return {field: F.ifnull(text, or_empty(field)) for field, text in texts.items()}
 
 
-def record_text() -> Column:
-    """The line that a feed file holds for a row without nulls."""
+def record_text(fields: Sequence[str] = FEED_FIELDS) -> Column:
+    """The line that a ';' file holds for a row without nulls."""
     quote, doubled_quote = F.lit('"'), F.lit('""')
 
     def quoted_if_needed(field: Column) -> Column:
         quoted = F.concat(quote, F.replace(field, quote, doubled_quote), quote)
         return F.when(field.rlike('[;"\r\n]'), quoted).otherwise(field)
 
-    return F.concat_ws(";", *(quoted_if_needed(F.col(field)) for field in FEED_FIELDS))
+    return F.concat_ws(";", *(quoted_if_needed(F.col(field)) for field in fields))

@@ -1,11 +1,13 @@
 """Read back what runs have published."""
 
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.feed.parsing import extras_as_text
+from vinledger.ledger.expiry import read_expired
 from vinledger.operators.frames import union_all
 from vinledger.plans.run import AUDIT_SCHEMA
 from vinledger.sales.report import REPORT_HEADINGS
@@ -35,14 +37,26 @@ def runs_after(store: Store, number: int) -> list[Commit]:
     ]
 
 
+def all_runs(store: Store) -> Commit:
+    """A state in which the outputs that each run has for itself hold the rows of all runs."""
+    head, runs = store.head(), runs_after(store, 0)
+    together = {
+        output: sorted({folder for run in runs for folder in run.folders(output)})
+        for output in ("next_feed", "feed_backup", "feed_rejects", "vin_status", "change_report")
+    }
+    return replace(head, outputs={**head.outputs, **together})
+
+
 def read_next_feed(store: Store, commit: Commit) -> DataFrame:
     """The rows of the outgoing feed files."""
     return read_written_feed(store.spark, *commit.folders("next_feed"))
 
 
 def read_sent_rows(store: Store, commit: Commit) -> DataFrame:
-    """The outgoing rows of a run over raw files, with `extras` as 'name=value'."""
+    """The outgoing rows with their `extras` as 'name=value'."""
     rows = store.read("sent_rows", f"{FEED_SCHEMA}, {EXTRAS_SCHEMA}", commit)
+    if not commit.folders("sent_rows"):
+        rows = union_all(rows, read_next_feed(store, commit))
     return rows.withColumn("extras", extras_as_text())
 
 
@@ -61,6 +75,11 @@ def read_report(store: Store, commit: Commit) -> DataFrame:
     return store.read("change_report", _REPORT_SCHEMA, commit).toDF(*REPORT_HEADINGS)
 
 
+def read_statuses(store: Store, commit: Commit) -> DataFrame:
+    """The statuses of the vins that the run touched."""
+    return store.read("vin_status", "vin STRING, status STRING", commit)
+
+
 def read_audit(store: Store, commit: Commit) -> DataFrame:
     """The stage counts of that run and of all runs before it."""
     return store.read("run_audit", AUDIT_SCHEMA, commit)
@@ -81,3 +100,26 @@ def output_sizes(store: Store, commit: Commit) -> DataFrame:
         for name, read in readers.items()
     )
     return union_all(*sizes)
+
+
+def reported_vins(store: Store) -> DataFrame:
+    """The vins, with repeats, that earlier runs have read, sent or moved to the archive."""
+    runs = all_runs(store)
+    readers = (read_next_feed, read_backup, read_rejects, read_expired)
+    return union_all(*(read(store, runs).select("vin") for read in readers))
+
+
+def vin_histories(store: Store) -> DataFrame:
+    """Per vin, over all runs: its `backup_rows`, `statuses` and different `report_details`."""
+    runs = all_runs(store)
+    details = read_report(store, runs).drop("status", "consent_changed").distinct()
+    traces = union_all(
+        read_backup(store, runs).select("vin", F.lit(True).alias("backed_up")),
+        read_statuses(store, runs),
+        details.select("vin", F.lit(True).alias("reported")),
+    )
+    return traces.groupBy("vin").agg(
+        F.count("backed_up").alias("backup_rows"),
+        F.sort_array(F.collect_set("status")).alias("statuses"),
+        F.count("reported").alias("report_details"),
+    )

@@ -13,11 +13,12 @@ from vinledger.functions.columns import sum_where
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.functions.feed import is_pending
 from vinledger.functions.text import or_empty
-from vinledger.operators.frames import union_all
+from vinledger.operators.frames import expand_copies, union_all
 from vinledger.plans import published, tracing
-from vinledger.plans.reconciliation import Reconciliation, touched_vins
+from vinledger.plans.reconciliation import Reconciliation, vin_statuses
 from vinledger.plans.replay import replay
 from vinledger.plans.run import Run, RunSpec, write_backup
+from vinledger.sales.export import REPORT_FILES, read_report_lines
 from vinledger.schema import RELEASED
 from vinledger.sources.ledger import read_ledger
 from vinledger.sources.store import Store
@@ -64,7 +65,7 @@ def ledger_next(
     """
     store = Store(spark, out_dir)
     commit = _table_run(store, source, "ledger_next", window).execute(["ledger_next"])
-    return read_ledger(store, commit).drop("extras", "copies")
+    return expand_copies(read_ledger(store, commit)).drop("extras", "copy")
 
 
 def change_report(
@@ -83,6 +84,22 @@ def change_report(
     return published.read_report(store, commit)
 
 
+def change_report_export(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    window: ReleaseWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Hand the change report to its readers as ';' files that open in a spreadsheet.
+
+    The files are published as `report_files` once they are complete. Returns the text of the
+    heading line and of each row, as read back from them.
+    """
+    store = Store(spark, out_dir)
+    run = _table_run(store, source, f"export-{store.head().number}", window)
+    return read_report_lines(store, run.execute(["change_report", REPORT_FILES]))
+
+
 def run_audit(
     spark: SparkSession,
     source: Source,
@@ -133,8 +150,7 @@ def vin_status(
     One row per vin and status: 'Si' confirmed, 'No' parked, 'Procesado' released and
     'Reenvio' resent.
     """
-    decisions = _table_plan(open_tables(spark, source), window).decisions
-    return touched_vins(decisions).select("vin", F.explode("statuses").alias("status"))
+    return vin_statuses(_table_plan(open_tables(spark, source), window).decisions)
 
 
 def feed_row_fates(
@@ -189,7 +205,8 @@ def daily_run_replay(
     """Bring the ledger to where one run on each arrival day of the feed would have left it.
 
     Each day sees only the confirmations loaded by then. Publishes the final ledger and
-    returns one row of counts per day; started again, it goes on where it stopped.
+    returns one row of counts per day. Started again, it goes on where it stopped, and
+    publishes the rows that came too late for their day as `late_feed`, for a later run.
     """
     return replay(open_tables(spark, source), Store(spark, out_dir), window.days)
 

@@ -5,6 +5,7 @@ the release window, is a resend requested? `decide` settles that for all vins wi
 shuffle of narrow rows, and each output is then at most one lookup into its result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -32,6 +33,9 @@ from vinledger.sources.tables import Tables
 
 STAGES = ("read", "rejected", "delivered", "parked", "released", "resent", "public")
 
+# Gives at least those rows of a table that have the vin of some row of a stored DataFrame.
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 def in_stage(stage: str) -> Column:
     """Whether the decision about a vin puts any of its rows in that stage."""
@@ -62,7 +66,7 @@ def _rows_per_vin(screened: DataFrame, ledger: DataFrame, resend_list: DataFrame
     return vins.where(F.col("vin").isNotNull() & has_rows)
 
 
-def _confirmations_per_vin(deliveries: DataFrame, window: ReleaseWindow) -> DataFrame:
+def confirmations_per_vin(deliveries: DataFrame, window: ReleaseWindow) -> DataFrame:
     """Whether each confirmed vin is `due` for release, and its distinct `dates`, null included."""
     # A set of days is bounded by the calendar, however many rows the vin has.
     days = F.collect_set("delivered_on")
@@ -73,13 +77,7 @@ def _confirmations_per_vin(deliveries: DataFrame, window: ReleaseWindow) -> Data
     )
 
 
-def decide(
-    screened: DataFrame,
-    ledger: DataFrame,
-    deliveries: DataFrame,
-    resend_list: DataFrame,
-    window: ReleaseWindow,
-) -> DataFrame:
+def decide(vins: DataFrame, confirmations: DataFrame) -> DataFrame:
     """One row for each vin of the screened feed or the pending ledger.
 
     It has the vin's number of rows in each stage (`<stage>_rows`), its distinct
@@ -96,8 +94,7 @@ def decide(
     resendable_rows = open_rows + rows_if(~confirmed, F.col("private_feed_rows"))
     feed_consent_changed = F.col("feed_gap") & (confirmed | requested)
     ledger_consent_changed = F.col("ledger_gap") & (due | requested)
-    vins = _rows_per_vin(screened, ledger, resend_list)
-    return vins.join(_confirmations_per_vin(deliveries, window), "vin", "left").select(
+    return vins.join(confirmations, "vin", "left").select(
         "vin",
         "read_rows",
         (F.col("read_rows") - feed_rows).alias("rejected_rows"),
@@ -172,6 +169,11 @@ def touched_vins(decisions: DataFrame) -> DataFrame:
     return tagged.where(F.size("statuses") > 0)
 
 
+def vin_statuses(decisions: DataFrame) -> DataFrame:
+    """One row for each touched `vin` and `status`."""
+    return touched_vins(decisions).select("vin", F.explode("statuses").alias("status"))
+
+
 def stage_counts(decisions: DataFrame) -> DataFrame:
     """The rows and distinct vins that each stage handled, zeros included."""
     counts = (
@@ -196,11 +198,21 @@ class Reconciliation:
 
     @classmethod
     def of(
-        cls, screened: DataFrame, ledger: DataFrame, tables: Tables, window: ReleaseWindow
+        cls,
+        screened: DataFrame,
+        ledger: DataFrame,
+        tables: Tables,
+        window: ReleaseWindow,
+        confirmations: Lookup | None = None,
     ) -> Self:
-        """Decide by the confirmations and resend requests in `tables`."""
-        decisions = decide(screened, ledger, tables.deliveries, tables.resend_list, window)
-        return cls(screened, cleaned(screened), ledger, decisions)
+        """Decide by `tables`, or by a lookup in their `confirmations_per_vin` if there is one."""
+        vins = _rows_per_vin(screened, ledger, tables.resend_list)
+        if confirmations:
+            vins = materialize(vins)
+            confirmed = confirmations(vins)
+        else:
+            confirmed = confirmations_per_vin(tables.deliveries, window)
+        return cls(screened, cleaned(screened), ledger, decide(vins, confirmed))
 
     def stored(self) -> Self:
         """The same with the decisions computed once, for several outputs to read."""

@@ -21,12 +21,15 @@ from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.plans.reconciliation import as_parked
 from vinledger.schema import RELEASED, record_columns
+from vinledger.sources.feed_files import write_feed
 from vinledger.sources.growing_tables import AppendTable
 from vinledger.sources.ledger import RELEASED_PART, import_ledger, working_ledger, write_ledger
-from vinledger.sources.scratch import materialize
-from vinledger.sources.store import Store
+from vinledger.sources.scratch import materialize, materialize_and_count, release
+from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import Tables
 
+LATE_FEED = "late_feed"
+
 _DAYS_SCHEMA = (
     "run_day DATE, passed_rows BIGINT, parked_rows BIGINT, released_vins BIGINT, "
     "pending_rows BIGINT"
@@ -127,13 +130,28 @@ def _final_ledger(feed: DataFrame, ledger: DataFrame, timelines: DataFrame) -> D
     )
 
 
-def _unreplayed_days(arrivals: DataFrame, replayed: DataFrame, until: date) -> list[date]:
-    """The arrival days after the last replayed one; the calendar bounds their number."""
-    [last] = replayed.agg(F.max("run_day")).first()
+def _unreplayed_days(arrivals: DataFrame, last: date | None, until: date) -> list[date]:
+    """The arrival days after the `last` replayed one; the calendar bounds their number."""
     days = (row.run_day for row in arrivals.select("run_day").distinct().collect())
     return sorted(day for day in days if (last is None or day > last) and day <= until)
 
 
+def _pass_on_late_rows(of_replayed_days: DataFrame, seen: AppendTable, head: Commit) -> Commit:
+    """Add a folder to `late_feed` for the rows that were stored after their day was replayed."""
+    unseen = of_replayed_days.join(seen.read(head), "row_id", "left_anti")
+    late, count = materialize_and_count(unseen)
+    if count:
+        folder = seen.store.new_folder(LATE_FEED)
+        write_feed(late, folder, "row_id")
+        outputs = {
+            LATE_FEED: [*head.folders(LATE_FEED), folder],
+            **seen.with_rows(head, late.select("row_id")),
+        }
+        head = seen.store.publish(head, "replay-late-rows", outputs)
+    release(late)
+    return head
+
+
 def replay(
     tables: Tables,
     store: Store,
@@ -144,20 +162,28 @@ def replay(
     """Replay the arrival days of `feed_rows` up to `until`, and return the counts of all days.
 
     The ledger and the counts are published together after every `days_per_commit` days.
-    A replay that was stopped goes on after the last day that it published.
+    A replay that was stopped goes on after the last day that it published. Rows that have been
+    stored since for an earlier day leave its counts alone: they are published once, as a new
+    folder of feed files in `late_feed`, to be given to a later run.
     """
     counts = AppendTable(store, "replayed_days", _DAYS_SCHEMA)
+    seen = AppendTable(store, "replayed_rows", "row_id BIGINT")
     head = store.head()
     arrivals = tables.feed_rows.withColumn("run_day", utc_day("arrived_at"))
-    for days in batched(_unreplayed_days(arrivals, counts.read(head), until), days_per_commit):
-        in_span = F.col("run_day").between(days[0], days[-1])
-        feed = cleaned(screen(arrivals.where(in_span)), "run_day")
+    [last] = counts.read(head).agg(F.max("run_day")).first()
+    if last:
+        head = _pass_on_late_rows(arrivals.where(F.col("run_day") <= last), seen, head)
+    for days in batched(_unreplayed_days(arrivals, last, until), days_per_commit):
+        span = arrivals.where(F.col("run_day").between(days[0], days[-1]))
+        feed = cleaned(screen(span), "run_day")
         ledger = working_ledger(store, head, tables)
         timelines = materialize(_timelines(feed, ledger, tables.deliveries, days, window_days))
         final_ledger = _final_ledger(feed, ledger, timelines)
         outputs = {
             **counts.with_rows(head, _daily_counts(feed, timelines, days)),
+            **seen.with_rows(head, span.select("row_id")),
             **write_ledger(store, final_ledger, head.folders(RELEASED_PART)),
         }
         head = store.publish(head, f"replay-{days[-1]}", outputs)
+        release(timelines)
     return counts.read(import_ledger(store, tables))

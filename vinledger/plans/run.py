@@ -7,6 +7,7 @@ and does nothing. So no released row is lost and no row is parked twice.
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,15 +16,24 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.feed.cleaning import rejects, screen
+from vinledger.feed.cleaning import rejects
+from vinledger.feed.landing import LandedFeed, read_feed
+from vinledger.feed.parsing import RAW, STANDARD, FeedFormat, is_usable
 from vinledger.functions.dates import ReleaseWindow
 from vinledger.operators.concurrency import side_by_side
-from vinledger.plans.reconciliation import Reconciliation, stage_counts, touched_vins
+from vinledger.plans.reconciliation import (
+    Lookup,
+    Reconciliation,
+    stage_counts,
+    touched_vins,
+    vin_statuses,
+)
+from vinledger.sales.export import REPORT_FILES, write_report_files
 from vinledger.sales.report import REPORT_HEADINGS, changes
-from vinledger.sources.feed_files import read_feed, write_feed
+from vinledger.sources.feed_files import write_feed
 from vinledger.sources.growing_tables import AppendTable
 from vinledger.sources.ledger import RELEASED_PART, working_ledger, write_ledger
-from vinledger.sources.scratch import materialize
+from vinledger.sources.scratch import materialize, scratch_scope
 from vinledger.sources.store import Commit, Outputs, Store
 from vinledger.sources.tables import Tables
 
@@ -31,7 +41,7 @@ log = logging.getLogger(__name__)
 
 AUDIT_SCHEMA = "run_id STRING, run_time TIMESTAMP, stage STRING, row_count BIGINT, vin_count BIGINT"
 _LEDGER_STEP = "ledger_next"
-_STEPS_THAT_READ_DECISIONS = {"change_report", "next_feed", "run_audit", _LEDGER_STEP}
+_STEPS_THAT_READ_DECISIONS = {"change_report", "next_feed", "vin_status", "run_audit", _LEDGER_STEP}
 
 
 @dataclass(frozen=True)
@@ -66,17 +76,25 @@ def step(spec: RunSpec, name: str) -> Iterator[None]:
 class Run:
     """The reconciliation of a screened feed with the ledger that `store` published last.
 
-    The first run in a store starts from `tables.ledger`.
+    The first run in a store starts from `tables.ledger`. Several runs in a row can share a
+    lookup of the `confirmations`.
     """
 
-    def __init__(self, screened: DataFrame, tables: Tables, store: Store, spec: RunSpec) -> None:
+    def __init__(
+        self,
+        screened: DataFrame,
+        tables: Tables,
+        store: Store,
+        spec: RunSpec,
+        confirmations: Lookup | None = None,
+    ) -> None:
         self.tables = tables
         self.store = store
         self.spec = spec
         with step(spec, "open_tables"):
             self.base = store.head()
             ledger = working_ledger(store, self.base, tables)
-            self.plan = Reconciliation.of(screened, ledger, tables, spec.window)
+            self.plan = Reconciliation.of(screened, ledger, tables, spec.window, confirmations)
 
     def steps(self) -> dict[str, Callable[[], Outputs]]:
         """The steps by name; each writes one output and returns what is to be published."""
@@ -85,6 +103,7 @@ class Run:
             "next_feed": self.write_next_feed,
             "feed_backup": self.write_backup,
             "feed_rejects": self.write_rejects,
+            "vin_status": self.write_statuses,
             "run_audit": self.write_audit,
             _LEDGER_STEP: self.write_ledger,
         }
@@ -93,21 +112,26 @@ class Run:
         """Write and publish the outputs, or `only` some; a published run id is left as it is."""
         if published := self.store.find(self.spec.run_id):
             return published
-        outputs = self.write(only)
+        with scratch_scope():
+            outputs = self.write(only)
         with step(self.spec, "publish"):
             return self.store.publish(self.base, self.spec.run_id, outputs)
 
     def write(self, only: Sequence[str] | None = None) -> Outputs:
         """Write the outputs without publishing them: the ledger last, the others side by side."""
-        names = list(only or self.steps())
+        names = list(only or [*self.steps(), REPORT_FILES])
         if len(_STEPS_THAT_READ_DECISIONS.intersection(names)) > 1:
             with step(self.spec, "decide"):
                 self.plan = self.plan.stored()
-        others = (name for name in names if name != _LEDGER_STEP)
-        written = side_by_side(self.store.spark, self._take_step, others)
+        others = (name for name in names if name not in (REPORT_FILES, _LEDGER_STEP))
+        written = dict(ChainMap(*side_by_side(self.store.spark, self._take_step, others)))
+        if REPORT_FILES in names:
+            with step(self.spec, REPORT_FILES):
+                report = self.store.spark.read.parquet(*written["change_report"])
+                written |= write_report_files(self.store, report)
         if _LEDGER_STEP in names:
-            written.append(self._take_step(_LEDGER_STEP))
-        return {output: folders for outputs in written for output, folders in outputs.items()}
+            written |= self._take_step(_LEDGER_STEP)
+        return written
 
     def write_report(self) -> Outputs:
         """The change report, under the headings that its readers know."""
@@ -117,7 +141,7 @@ class Run:
     def write_next_feed(self) -> Outputs:
         """The files for the survey system."""
         rows = self.plan.next_feed()
-        table: Outputs = {}
+        table: Outputs = {"sent_rows": []}
         if "extras" in rows.columns:
             # The header depends on the rows, so they are stored before the files are begun.
             table = self._write_table("sent_rows", rows)
@@ -134,6 +158,10 @@ class Run:
         """The quarantine of rows with unreadable codes."""
         return self._write_table("feed_rejects", rejects(self.plan.screened))
 
+    def write_statuses(self) -> Outputs:
+        """What became of each vin that the run touched."""
+        return self._write_table("vin_status", vin_statuses(self.plan.decisions))
+
     def write_audit(self) -> Outputs:
         """This run's stage counts, added to those of the runs before."""
         counts = stage_counts(self.plan.decisions).withColumns(
@@ -153,6 +181,40 @@ class Run:
         return {output: [self.store.write(output, rows)]}
 
 
+class FileRun(Run):
+    """A run on feed files, which also accounts for the files and lines that gave no record."""
+
+    def __init__(
+        self,
+        feed: LandedFeed,
+        tables: Tables,
+        store: Store,
+        spec: RunSpec,
+        confirmations: Lookup | None = None,
+    ) -> None:
+        self.feed = feed
+        super().__init__(feed.screened, tables, store, spec, confirmations)
+
+    def steps(self) -> dict[str, Callable[[], Outputs]]:
+        return {
+            **super().steps(),
+            "file_quarantine": self.write_file_verdicts,
+            "line_quarantine": self.write_line_quarantine,
+        }
+
+    def write_file_verdicts(self) -> Outputs:
+        """Every file, among those that were read or those that were not."""
+        files = self.feed.files.withColumn("usable", is_usable())
+        read, unread = self.store.write_split("feed_files", files, "usable")
+        if unread:
+            log.warning("run %s: feed files were quarantined; see %s", self.spec.run_id, *unread)
+        return {"files_read": read, "file_quarantine": unread}
+
+    def write_line_quarantine(self) -> Outputs:
+        """The lines that gave no record."""
+        return self._write_table("line_quarantine", self.feed.bad_lines)
+
+
 def write_backup(store: Store, feed: DataFrame, run_time: datetime) -> Outputs:
     """Write a cleaned feed into a folder whose name ends with the run time, unless it is empty."""
     if feed.isEmpty():
@@ -162,21 +224,30 @@ def write_backup(store: Store, feed: DataFrame, run_time: datetime) -> Outputs:
     return {"feed_backup": [folder]}
 
 
-def land(records: DataFrame) -> DataFrame:
-    """Parse and screen incoming records once, so that every output sees the same rows."""
-    return materialize(screen(records.withColumn("row_id", F.monotonically_increasing_id())))
-
-
 def run_daily(
-    feed_path: str, tables: Tables, store: Store, spec: RunSpec, only: Sequence[str] | None = None
+    feed_path: str,
+    tables: Tables,
+    store: Store,
+    spec: RunSpec,
+    only: Sequence[str] | None = None,
+    form: FeedFormat = STANDARD,
 ) -> Commit:
     """Reconcile the feed in a file or folder, which is left as it is.
 
-    A missing feed fails the run. An empty one doesn't: parked vehicles are still
-    released and resent. `only` names the steps to take, if not all.
+    Each file is read by its own header, and what can't be read is quarantined. A missing feed
+    fails the run. An empty one doesn't: parked vehicles are still released and resent. `only`
+    names the steps to take, if not all.
     """
     if published := store.find(spec.run_id):
         return published
-    with step(spec, "read_feed"):
-        screened = land(read_feed(store.spark, feed_path))
-    return Run(screened, tables, store, spec).execute(only)
+    with scratch_scope():
+        with step(spec, "read_feed"):
+            feed = read_feed(store.spark, feed_path, form)
+        return FileRun(feed, tables, store, spec).execute(only)
+
+
+def run_raw_files(
+    feed_folder: str, tables: Tables, store: Store, spec: RunSpec, only: Sequence[str] | None = None
+) -> Commit:
+    """As `run_daily`, for files as the dealers' exporting tools write them."""
+    return run_daily(feed_folder, tables, store, spec, only, RAW)

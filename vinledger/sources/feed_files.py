@@ -1,138 +1,59 @@
-"""Feed files: UTF-8, ';'-separated, under the dotted headers.
+"""Write ';' files, and read back what was written. `vinledger.feed.landing` reads those of others.
 
-Every field is text, so leading zeros survive. Only a field that holds ';', '"' or a
-line break is quoted. The files of one feed must have the same header; where each dealer
-sends its own, they are read by `vinledger.feed.parsing` instead.
+They are UTF-8 with a header, and every field is text, so leading zeros survive. Only a field
+that holds ';', '"' or a line break is quoted.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from vinledger.functions.text import or_empty, without_carriage_return
-from vinledger.schema import FEED_FIELDS, FEED_HEADERS, FEED_SCHEMA, REQUIRED_HEADERS
-from vinledger.sources.text_lines import read_lines, whole_records
+from vinledger.schema import FEED_FIELDS, FEED_HEADERS
 
-# Spark's own limit on the columns of a delimited file, less room for the feed fields.
-MAX_EXTRA_COLUMNS = 20_000
-# Spark's reader can't split a file that may have line breaks inside fields. Written files are
-# kept small enough for one task. A feed with a file above this size is read by way of its
-# lines, which is several times the work but spreads over the whole cluster.
+# Small enough for one task to read back, and for a spreadsheet's 1,048,576 rows.
 MAX_RECORDS_PER_FILE = 1_000_000
-MAX_BYTES_PER_TASK = 2 << 30
 
-_RECORD_OPTIONS = {
+_OPTIONS = {
     "sep": ";",
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "columnNameOfCorruptRecord": "corrupt_record",
-}
-# Feeds have no comments; by default a vin that starts with '#' would be taken for one.
-_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "comment": "\uffff"}
-_WRITE_OPTIONS = {
-    **_FILE_OPTIONS,
-    "emptyValue": "",
-    "lineSep": "\n",
-    "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
-}
-_READ_OPTIONS = {
-    **_FILE_OPTIONS,
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "recursiveFileLookup": "true",
+    # There are no comments; by default a vin that starts with '#' would be taken for one.
+    "comment": "\uffff",
 }
 
 
-def _text_schema(headers: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*headers, "corrupt_record")])
-
-
-def _headers_of(spark: SparkSession, path: str) -> list[str] | None:
-    """The checked header of the files, the declared one if all are empty, or None without files."""
-    if not spark.read.text(path, recursiveFileLookup=True).inputFiles():
-        return None
-    headers = spark.read.options(**_READ_OPTIONS).csv(path).columns or list(FEED_HEADERS.values())
-    if missing := [name for name in REQUIRED_HEADERS if name not in headers]:
-        raise ValueError(f"the feed in {path} lacks the columns {', '.join(missing)}")
-    return headers
-
-
-def _as_records(columns: DataFrame, headers: Sequence[str]) -> DataFrame:
-    # Headers hold dots and worse, so the columns go by their positions.
-    cells = {header: f"cell{position}" for position, header in enumerate(headers)}
-    record = [
-        (F.col(cells[header]) if header in cells else F.lit(None).cast("string")).alias(field)
-        for field, header in FEED_HEADERS.items()
-    ]
-    extras = [
-        F.struct(F.lit(name).alias("name"), or_empty(cells[name]).alias("value"))
-        for name in sorted(set(headers) - set(FEED_HEADERS.values()))
-    ]
-    if extras:
-        record.append(F.array(extras).alias("extras"))
-    return columns.toDF(*cells.values(), "corrupt_record").select(*record, "corrupt_record")
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return not files.where(F.col("length") > MAX_BYTES_PER_TASK).isEmpty()
-
-
-def _read_in_pieces(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The columns that Spark's reader would give, from files that many tasks share."""
-    line_no, text = F.col("line_no"), without_carriage_return(F.col("line_text"))
-    lines = read_lines(spark, path)
-    if lines.where(line_no == 1).select(text).dropna().distinct().count() > 1:
-        raise ValueError(f"the files in {path} have differing headers")
-    schema = _text_schema([f"cell{position}" for position in range(width)])
-    records = whole_records(lines).where((line_no > 1) & (text != ""))
-    return records.select(F.inline(F.array(F.from_csv(text, schema.toDDL(), _RECORD_OPTIONS))))
-
-
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The records in a file or folder, by column name and with null for an empty field.
-
-    A zero-byte or header-only file has no records; no file at all is an error. A record
-    with the wrong number of fields has its text in `corrupt_record`.
-    """
-    headers = _headers_of(spark, path)
-    if headers is None:
-        raise FileNotFoundError(f"no feed files in {path}")
-    if _has_large_file(spark, path):
-        return _as_records(_read_in_pieces(spark, path, len(headers)), headers)
-    reader = spark.read.schema(_text_schema(headers)).options(**_READ_OPTIONS)
-    return _as_records(reader.csv(path), headers)
+def write_delimited(rows: DataFrame, folder: str) -> None:
+    """Write rows into a new folder, under the names of their columns."""
+    writer = rows.write.options(**_OPTIONS, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer.option("maxColumns", len(rows.columns)).csv(folder, header=True, emptyValue="")
 
 
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """As `read_feed`, for the files that arrive in `folder`: oldest first, each by one task."""
-    headers = _headers_of(spark, folder) or list(FEED_HEADERS.values())
-    reader = spark.readStream.schema(_text_schema(headers)).options(**_READ_OPTIONS)
-    return _as_records(reader.option("maxFilesPerTrigger", files_per_batch).csv(folder), headers)
+def read_delimited(
+    spark: SparkSession, folders: Sequence[str], columns: Sequence[str], skip_header: bool = True
+) -> DataFrame:
+    """The first columns that `write_delimited` wrote, under these names and with '' for null."""
+    reader = spark.read.schema(", ".join(f"{name} STRING" for name in columns)).options(**_OPTIONS)
+    return reader.csv(list(folders), header=skip_header, multiLine=True).fillna("")
 
 
 def _extra_headers(rows: DataFrame) -> list[str]:
     if "extras" not in rows.columns:
         return []
-    names = rows.select(F.explode("extras.name")).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(names) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the feed has more than {MAX_EXTRA_COLUMNS} different extra columns")
-    return sorted(name for (name,) in names)
+    return sorted(name for (name,) in rows.select(F.explode("extras.name")).distinct().collect())
 
 
-def write_feed(rows: DataFrame, folder: str) -> None:
-    """Write records into a new folder: the fields, then a column for each name in `extras`."""
+def write_feed(rows: DataFrame, folder: str, *also: str) -> None:
+    """Write records: the fields, a column for each name in `extras`, and the columns in `also`."""
     extra_headers = _extra_headers(rows)
     extras = (F.map_from_entries("extras")[name] for name in extra_headers)
-    headed = rows.select(*FEED_FIELDS, *extras).toDF(*FEED_HEADERS.values(), *extra_headers)
-    headed.write.options(**_WRITE_OPTIONS).csv(folder)
+    cells = rows.select(*FEED_FIELDS, *extras, *also)
+    write_delimited(cells.toDF(*FEED_HEADERS.values(), *extra_headers, *also), folder)
 
 
 def read_written_feed(spark: SparkSession, *folders: str) -> DataFrame:
     """Exactly the feed fields that `write_feed` was given, with '' for null."""
-    reader = spark.read.schema(FEED_SCHEMA).options(**_FILE_OPTIONS)
-    return reader.csv(list(folders), multiLine=True, lineSep="\n").fillna("")
+    return read_delimited(spark, folders, FEED_FIELDS)

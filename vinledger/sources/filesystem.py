@@ -2,7 +2,17 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(frame: DataFrame) -> DataFrame:
+    """The address (`value`) of each file that `frame` reads, empty ones included."""
+    spark, java = frame.sparkSession, frame.sparkSession._jvm
+    # The listing stays in the JVM, which holds it anyway.
+    sequences = getattr(java, "scala.collection.immutable.ArraySeq")
+    addresses = sequences.unsafeWrapArray(frame._jdf.inputFiles())
+    as_text = getattr(java, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark)
 
 
 class FileSystem:
@@ -25,6 +35,16 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def hidden_files(self, folder: str) -> list[str]:
+        """What Spark passes over below a folder for starting with '_' or '.', if it has content."""
+        hidden, level = [], folder.rstrip("/")
+        while self._files.globStatus(self._path(f"{level}/*")):
+            entries = self._files.globStatus(self._path(f"{level}/[_.]*"))
+            hidden += [entry.getPath() for entry in entries]
+            level += "/[!_.]*"
+        filled = (path for path in hidden if self._files.getContentSummary(path).getLength())
+        return [path.toUri().getPath() for path in filled]
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

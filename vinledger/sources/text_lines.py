@@ -1,101 +1,102 @@
 """Text files as numbered lines, read so that no task needs a whole file."""
 
-import pyarrow as pa
+import logging
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.operators.ordering import number_rows
-from vinledger.sources.scratch import materialize
+from vinledger.sources.filesystem import input_files
+from vinledger.sources.scratch import materialize, materialize_and_count
+
+log = logging.getLogger(__name__)
 
 _LINES_PER_BLOCK = 4_096
-# A quoted field that seems to run on for longer than this has lost its closing quote.
-_MAX_BREAKS_PER_RECORD = 100_000
-_OPENS_QUOTED_FIELD = r'(?:\A|;)"(?:[^"]++|"")*+\z'
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*] Encountered error while reading file (\S+)\.")
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """`files` has every file's `file_name`, `file_number` and the `fault` that kept it unread.
+
+    `lines` has the name and number too, with each `line_no` and `line_text`. `readable` counts
+    the files without a fault.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+    readable: int
 
 
 def _path_of(uri: str) -> Column:
+    """The plain path in a file's address."""
     path = F.parse_url(uri, F.lit("PATH"))
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _pieces(lines: DataFrame, uris: list[str]) -> DataFrame:
-    """The `shift` from each piece's serials to its line numbers; an empty file has a null piece."""
+def _store_lines(text: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The lines of all files that can be read to their end, and the paths of the others."""
+    lines = text.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.col("value").alias("line_text"),
+    )
+    unreadable: list[str] = []
+    while True:
+        try:
+            others = lines.where(~_path_of("uri").isin(unreadable)) if unreadable else lines
+            stored = materialize(others.withColumn("serial", F.monotonically_increasing_id()))
+            return stored, unreadable
+        except Exception as error:
+            failed = _FAILED_FILE.search(str(error))
+            if not failed or (path := unquote(urlsplit(failed[1]).path)) in unreadable:
+                raise
+            log.warning("%s can't be read; going on without it", path)
+            unreadable.append(path)
+
+
+def _pieces(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The `shift` from each piece's serials to its line numbers; a file without lines has null."""
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("piece"))
     pieces = lines.groupBy("uri", "piece").agg(
         _path_of("uri").alias("file_name"), (lines_so_far - F.max("serial")).alias("shift")
     )
-    files = lines.sparkSession.createDataFrame(pa.table({"uri": uris}))
-    return files.select(_path_of("uri").alias("file_name")).join(pieces, "file_name", "full")
+    numbered = files.withColumn("file_number", F.row_number().over(Window.orderBy("file_name")))
+    return numbered.join(pieces, "file_name", "full")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder in the layout of `feed_lines`, named by their paths.
+def read_lines(spark: SparkSession, paths: Sequence[str], hidden: Sequence[str] = ()) -> TextFiles:
+    """All files at or below `paths`, and the `hidden` ones, which Spark refuses to read.
 
-    A zero-byte file is one null line. A large file is read in many pieces: lines are
-    numbered within each piece and then moved by the lengths of the pieces before it.
+    A large file is read in many pieces: lines are numbered within each piece and then moved
+    by the lengths of the pieces before it. A file that breaks off gives no lines at all.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    files = text.inputFiles()
-    if not files:
-        raise FileNotFoundError(f"no feed files in {folder}")
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-        )
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    lines, unreadable = _store_lines(text)
+
+    name, fault = F.col("file_name"), F.col("fault")
+    listed = input_files(text).select(_path_of("value").alias("file_name"))
+    unlisted = F.explode(F.lit(list(hidden)).cast("ARRAY<STRING>")).alias("file_name")
+    files = union_all(
+        listed.withColumn("fault", F.when(name.isin(unreadable), "unreadable")),
+        spark.range(1).select(unlisted, F.lit("hidden_name").alias("fault")),
     )
     # Once stored, the pieces are seen to be small, and the lines need no shuffle to meet them.
-    pieces = materialize(_pieces(lines, files))
+    is_first = F.coalesce("piece", F.lit(0)) == 0
+    pieces, readable = materialize_and_count(_pieces(lines, files), is_first & fault.isNull())
     numbered = balanced_join(lines, pieces, ["uri", "piece"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text", "arrived_at"
+        name, "file_number", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
-    empty = pieces.where(F.col("piece").isNull()).select("file_name", F.lit(1).alias("line_no"))
-    return union_all(numbered, empty)
+    return TextFiles(pieces.where(is_first).select(name, "file_number", fault), numbered, readable)
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
     """Add `position`, which numbers the given lines of each file from 1 without gaps."""
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
     return number_rows(lines, "file_name", block, ["line_no"])
-
-
-def _broken_records(lines: DataFrame) -> DataFrame:
-    """The `first_line` and `last_line` of each record that has a line break inside quotes.
-
-    Exactly those two lines have an odd number of quotes, so such lines pair up in order.
-    """
-    text = F.col("line_text")
-    ends = lines.where(text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1))
-    spans = materialize(
-        with_positions(ends.withColumn("opens", text.rlike(_OPENS_QUOTED_FIELD)))
-        .groupBy("file_name", F.ceil(F.col("position") / 2).alias("pair"))
-        .agg(
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-            F.min_by("opens", "line_no").alias("opens"),
-        )
-    )
-    breaks = F.col("last_line") - F.col("first_line")
-    unpaired = spans.where(~F.col("opens") | ~breaks.between(1, _MAX_BREAKS_PER_RECORD))
-    if stray := unpaired.orderBy("first_line").first():
-        raise ValueError(f"stray quote in line {stray.first_line} of {stray.file_name}")
-    return spans
-
-
-def whole_records(lines: DataFrame) -> DataFrame:
-    """The lines of ';' files, with all lines of one record joined under the number of its first."""
-    line = ["file_name", "line_no"]
-    numbers = F.explode(F.sequence("first_line", "last_line"))
-    parts = _broken_records(lines).withColumn("line_no", numbers)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    mended = (
-        lines.join(parts, line)
-        .groupBy("file_name", F.col("first_line").alias("line_no"))
-        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
-    )
-    return mended.unionByName(lines.join(parts, line, "left_anti").select(*mended.columns))

@@ -1,20 +1,25 @@
 """Let arriving feed files drive the reconciliation."""
 
+import re
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from vinledger.feed.landing import read_arrivals
+from vinledger.feed.parsing import STANDARD, FeedFormat
 from vinledger.functions.dates import ReleaseWindow
-from vinledger.plans.run import Run, RunSpec, land, step
-from vinledger.sources.feed_files import stream_feed
+from vinledger.plans.reconciliation import confirmations_per_vin
+from vinledger.plans.run import FileRun, RunSpec, step
 from vinledger.sources.ledger import has_ledger
+from vinledger.sources.scratch import scratch_scope
 from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import Tables
-from vinledger.streaming.runner import drain
+from vinledger.streaming.runner import StaticSide, drain
 
 FILES_PER_BATCH = 10_000
-# The change report reads all sales tables, which is more than each small batch is worth.
-BATCH_OUTPUTS = ("next_feed", "feed_rejects", "ledger_next")
+
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def batch_run_id(number: int) -> str:
@@ -22,31 +27,47 @@ def batch_run_id(number: int) -> str:
     return f"feed-batch-{number}"
 
 
+def _paths(batch: DataFrame) -> list[str]:
+    """A batch's files, written so that no character of a name is taken for a wildcard."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
+
+
 def run_arrivals(
     feed_folder: str,
     tables: Tables,
     store: Store,
     window: ReleaseWindow,
     files_per_batch: int = FILES_PER_BATCH,
-    outputs: Sequence[str] = BATCH_OUTPUTS,
+    only: Sequence[str] | None = None,
+    form: FeedFormat = STANDARD,
+    started_at: datetime | None = None,
 ) -> Commit:
     """Reconcile the files that have arrived since the last call, and return the newest commit.
 
-    Each batch of files is one run on the ledger that the batch before left, and publishes
-    its own outgoing feed, quarantine and ledger version. If nothing has ever arrived, one
-    run with an empty feed still releases and resends what is due.
+    The stream only notices the files; they are read as those of any run. Each batch is one run
+    on the ledger that the batch before left, and publishes all outputs, or `only` some, under
+    its own run id. If nothing has ever arrived, one run with an empty feed still releases and
+    resends what is due.
     """
 
-    def run(records: DataFrame, run_id: str) -> None:
+    def run(paths: Sequence[str], run_id: str) -> None:
         if store.find(run_id):
             return
-        spec = RunSpec(run_id, window)
-        with step(spec, "read_feed"):
-            screened = land(records)
-        Run(screened, tables, store, spec).execute(outputs)
-
-    arrivals = stream_feed(store.spark, feed_folder, files_per_batch)
-    drain(arrivals, store, "feed_runs", lambda batch, number: run(batch, batch_run_id(number)))
-    if not has_ledger(store.head()):
-        run(store.spark.createDataFrame([], arrivals.schema), "no-feed-yet")
+        spec = RunSpec(run_id, window, started_at)
+        with scratch_scope():
+            with step(spec, "read_feed"):
+                feed = read_arrivals(store.spark, feed_folder, paths, form)
+            FileRun(feed, tables, store, spec, confirmations.rows_for).execute(only)
+
+    reader = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(feed_folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    with StaticSide(confirmations_per_vin(tables.deliveries, window)) as confirmations:
+        drain(
+            files.select("path"),
+            store,
+            "feed_runs",
+            lambda batch, number: run(_paths(batch), batch_run_id(number)),
+        )
+        if not has_ledger(store.head()):
+            run([], "no-feed-yet")
     return store.head()

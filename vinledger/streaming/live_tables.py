@@ -4,26 +4,23 @@ Each is a `KeyedTable` whose columns merge by min, max or sum. The result is the
 the same in whatever batches and order the rows come, and a late row simply corrects it.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.feed.confirmations import mark_delivered
-from vinledger.functions.dates import plus_days, utc_day, utc_midnight
+from vinledger.functions.dates import utc_day, utc_midnight
 from vinledger.functions.feed import (
     dealer,
     has_consent_gap,
     has_vin,
     is_open,
-    is_private,
     is_public,
     survey_consent,
 )
-from vinledger.operators.frames import union_all
+from vinledger.operators.joins import balanced_join
 from vinledger.sources.growing_tables import KeyedTable
+from vinledger.sources.scratch import materialize
 from vinledger.sources.store import Store
-from vinledger.streaming.runner import drain_into
+from vinledger.streaming.runner import StaticSide, drain_into
 
 
 def track_releases(
@@ -41,41 +38,17 @@ def track_releases(
         keys=["vin"],
         merges={"release": F.min, "released_rows": F.max},
     )
-    waiting = ledger.where(is_open()).groupBy("vin").agg(F.sum("copies").alias("released_rows"))
+    per_vin = ledger.where(is_open()).groupBy("vin").agg(F.sum("copies").alias("released_rows"))
     is_timely = F.datediff(utc_day("loaded_at"), "delivered_on").between(0, window_days)
     timely = deliveries.where(is_timely).withColumnRenamed("loaded_at", "released_at")
 
     def releases(batch: DataFrame) -> DataFrame:
         first = F.min(F.struct("released_at", "delivered_on"))
-        return batch.groupBy("vin").agg(first.alias("release")).join(waiting, "vin")
-
-    return drain_into(timely, table, releases).select("vin", "release.*", "released_rows")
-
+        confirmed = materialize(batch.groupBy("vin").agg(first.alias("release")))
+        return confirmed.join(waiting.rows_for(confirmed), "vin")
 
-def track_overdue(
-    feed_rows: DataFrame, deliveries: DataFrame, store: Store, now: datetime, grace_days: int = 14
-) -> DataFrame:
-    """Publish an alert for each private vin that, by `now`, went unconfirmed for `grace_days`.
-
-    Both streams feed one watch list. Alerts are derived from it anew, so a row stored late
-    corrects or withdraws one, and a deadline passes even if nothing arrives.
-    """
-    table = KeyedTable(
-        store,
-        "watched_vins",
-        "vin STRING, due_at TIMESTAMP, confirmed_at TIMESTAMP",
-        keys=["vin"],
-        merges={"due_at": F.min, "confirmed_at": F.min},
-    )
-    deadline = plus_days("arrived_at", grace_days)
-    events = union_all(
-        feed_rows.where(is_private()).select("vin", deadline.alias("due_at")),
-        deliveries.select("vin", F.col("loaded_at").alias("confirmed_at")),
-    )
-    due_at, confirmed_at = F.col("due_at"), F.col("confirmed_at")
-    watched = drain_into(events.where(has_vin()), table)
-    overdue = watched.where((due_at < now) & (confirmed_at.isNull() | (confirmed_at > due_at)))
-    return store.replace("overdue_alerts", overdue)
+    with StaticSide(per_vin) as waiting:
+        return drain_into(timely, table, releases).select("vin", "release.*", "released_rows")
 
 
 def track_dealer_windows(
@@ -98,19 +71,22 @@ def track_dealer_windows(
     )
 
     def changed_windows(batch: DataFrame) -> DataFrame:
+        vins = materialize(batch.select("vin").distinct())
+        delivered = confirmed.rows_for(vins).withColumn("delivered", F.lit(True))
         # Days are counted first, so only their totals are copied into the overlapping windows.
         return (
-            mark_delivered(batch, deliveries)
+            balanced_join(batch, delivered, "vin", "left")
             .groupBy("dealer", "midnight")
             .agg(
                 F.count("*").alias("row_count"),
-                F.count_if(~F.col("delivered")).alias("unconfirmed_rows"),
+                F.count_if(F.col("delivered").isNull()).alias("unconfirmed_rows"),
                 F.count_if("gap").alias("consent_gap_rows"),
             )
             .withColumn("window_start", F.window("midnight", f"{days} days", "1 day")["start"])
         )
 
-    return drain_into(rows, table, changed_windows)
+    with StaticSide(deliveries.select("vin").distinct()) as confirmed:
+        return drain_into(rows, table, changed_windows)
 
 
 def track_eligibility(feed_rows: DataFrame, store: Store) -> DataFrame:

@@ -10,6 +10,7 @@ from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.sources.store import Store
 from vinledger.sources.tables import Source, open_tables
 from vinledger.streaming import live_tables
+from vinledger.streaming.alerts import track_overdue
 from vinledger.streaming.dedup import pass_on_new_records
 from vinledger.streaming.matches import match_streams
 
@@ -54,7 +55,7 @@ def stream_overdue_vins(
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     feed_rows, deliveries = tables.stream("feed_rows"), tables.stream("deliveries")
-    return live_tables.track_overdue(feed_rows, deliveries, store, window.day_end)
+    return track_overdue(feed_rows, deliveries, store, window.day_end)
 
 
 def stream_feed_dedup(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,39 @@
 """Run a stream over everything that has arrived."""
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from vinledger.sources.growing_tables import KeyedTable
+from vinledger.sources.scratch import materialize, release, scratch_scope
 from vinledger.sources.store import Store
 
 
+class StaticSide:
+    """A large table that the batches of a stream look their vins up in.
+
+    `per_vin` reduces it to one row per vin. That is done once, when the first batch asks, and
+    kept until the `with` block ends.
+    """
+
+    def __init__(self, per_vin: DataFrame) -> None:
+        self._per_vin = per_vin
+        self._stored: list[DataFrame] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        release(*self._stored)
+
+    def rows_for(self, vins: DataFrame) -> DataFrame:
+        """The rows of a stored set of vins; if that is small, the large table isn't shuffled."""
+        if not self._stored:
+            self._stored.append(materialize(self._per_vin, scoped=False))
+        return self._stored[0].join(vins, "vin", "left_semi")
+
+
 def drain(
     stream: DataFrame,
     store: Store,
@@ -42,7 +68,8 @@ def drain_into(
     """Upsert each batch into `table`, exactly once, and return the table."""
 
     def upsert(batch: DataFrame, number: int) -> None:
-        table.upsert(str(number), prepare(batch))
+        with scratch_scope():
+            table.upsert(str(number), prepare(batch))
 
     drain(stream, table.store, table.name, upsert)
     return table.read()

@@ -7,15 +7,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import HEADER, JUNE, add_rows, bag, feed_line, write_tables
+from tests.support import HEADER, JUNE, add_rows, bag, feed_line, scratch_folders, write_tables
 from vinledger.feed.repair import repaired
 from vinledger.functions.dates import ReleaseWindow
 from vinledger.ledger.expiry import expire_ledger, read_expired
 from vinledger.ledger.upkeep import compact_ledger
-from vinledger.plans import published
-from vinledger.plans.raw_run import run_raw_files
-from vinledger.plans.run import Run, RunSpec, StepFailed, run_daily
+from vinledger.monitoring.queries import unreported_deliveries
+from vinledger.plans import published, queries
+from vinledger.plans.run import Run, RunSpec, StepFailed, run_daily, run_raw_files
+from vinledger.sales.report import REPORT_HEADINGS
 from vinledger.schema import CONTACT_CONSENTS
+from vinledger.sources import feed_files
 from vinledger.sources.feed_files import write_feed
 from vinledger.sources.ledger import RELEASED_PART, import_ledger, read_ledger
 from vinledger.sources.store import Commit, Store
@@ -45,6 +47,7 @@ def _tables(spark, folder: Path) -> Tables:
     parked = {"vehicle_type": "VP", "delivery_date": "01/05/2024", "state": 0}
     document = {"doc_number": "1", "doc_type": "CC"}
     sale = {"model_code": "m", "sold_on": JUNE.date(), "handed_over_at": JUNE, "sale_code": "7"}
+    sale["service"] = "PAR"
     data_dir = write_tables(
         folder,
         feed_ledger=[
@@ -135,15 +138,17 @@ def test_every_row_is_backed_up_or_quarantined(finished):
     assert finished[1].folders("feed_backup")[0].endswith("10062024.080509")
     assert published.read_backup(*finished).count() == len(FEED) - 2
     rejects = bag(published.read_rejects(*finished), "vin", "bad_fields")
-    assert rejects == Counter([("garbled", ("phone2",)), ("short", ("record",))])
+    assert rejects == Counter([("garbled", ("phone2",))])
+    lines = finished[0].read("line_quarantine", "line_no BIGINT, line_text STRING", finished[1])
+    assert bag(lines) == Counter([(7, "short;VP")])
 
 
 def test_audit_counts_each_stage(finished):
     audit = published.read_audit(*finished)
     assert set(bag(audit, "run_id", "run_time")) == {("monday", MONDAY.run_time)}
     assert {row.stage: (row.row_count, row.vin_count) for row in audit.collect()} == {
-        "read": (6, 5),
-        "rejected": (2, 2),
+        "read": (5, 4),
+        "rejected": (1, 1),
         "delivered": (2, 2),
         "parked": (2, 1),
         "released": (2, 1),
@@ -158,7 +163,7 @@ def test_output_sizes_are_read_back(finished):
         "ledger_next": 7,
         "change_report": 3,
         "feed_backup": 4,
-        "feed_rejects": 2,
+        "feed_rejects": 1,
     }
 
 
@@ -275,3 +280,52 @@ def test_unknown_columns_pass_through_also_by_way_of_the_ledger(spark, tables, s
     tuesday = run_daily(no_feed, later_tables, store, TUESDAY, FEED_AND_LEDGER)
     doors = {row["SDI_VHCL.VIN"]: row["DOORS"] for row in _file_rows(tuesday, "next_feed")}
     assert doors == {"early": "5", "requested": ""}
+
+
+def test_rejects_keep_the_ids_that_the_files_give_them(spark, awkward_dir, store, tmp_path):
+    tables, inbox = FolderTables(spark, awkward_dir), str(tmp_path / "inbox")
+    write_feed(tables.feed_rows, inbox, "row_id")
+    before = scratch_folders(spark)
+    commit = run_daily(inbox, tables, store, MONDAY, ["feed_rejects", "feed_backup"])
+    assert scratch_folders(spark) == before
+
+    written = spark.read.parquet(*commit.folders("feed_rejects"))
+    assert bag(written) == bag(queries.feed_rejects(spark, awkward_dir).fillna(""))
+    assert bag(published.read_backup(store, commit)) == bag(queries.feed_backup(spark, awkward_dir))
+
+
+def test_a_run_leaves_its_report_as_files_too(finished):
+    assert Counter(row["Vin"] for row in _file_rows(finished[1], "report_files")) == {
+        "confirmed": 1,
+        "due": 2,
+    }
+
+
+def test_each_report_file_is_short_enough_and_has_the_headings(spark, tables, store, monkeypatch):
+    monkeypatch.setattr(feed_files, "MAX_RECORDS_PER_FILE", 1)
+    exported = queries.change_report_export(spark, tables, store.root, MONDAY.window)
+    headings = ";".join(REPORT_HEADINGS.values())
+    assert [row.record_text for row in exported.where("is_header").collect()] == [headings]
+
+    files = Path(*store.head().folders("report_files")).glob("*.csv")
+    rows = exported.where("NOT is_header").collect()
+    assert len(rows) == 2
+    texts = {file.read_text(encoding="utf-8-sig") for file in files}
+    assert texts == {f"{headings}\n{row.record_text}\n" for row in rows}
+
+
+def test_a_compacted_ledger_still_gives_every_row(spark, tables, store):
+    import_ledger(store, tables)
+    compact_ledger(store)
+    ledger = queries.ledger_next(spark, tables, store.root, MONDAY.window)
+    assert bag(ledger, "vin", "state") == {("due", 1): 3, ("stranded", 0): 1, ("requested", 0): 1}
+
+
+def test_vins_that_were_sent_or_archived_are_not_unreported(spark, tables, store, feed):
+    expire_ledger(store, tables, MONDAY.window, grace_days=0)
+    run_daily(feed, tables, store, MONDAY, FEED_AND_LEDGER)
+    now, whole_year = tables.with_ledger(read_ledger(store)), ReleaseWindow(date(2024, 6, 10), 365)
+
+    without_history = unreported_deliveries(spark, now, whole_year)
+    assert set(bag(without_history, "vin")) == {("confirmed",), ("stranded",)}
+    assert unreported_deliveries(spark, now, whole_year, store.root).isEmpty()

@@ -7,6 +7,7 @@ A query returns a DataFrame. Its arguments mean the same everywhere:
              elsewhere.
     out_dir  for a query that keeps tables, models or progress, the folder of their store;
              by default a scratch folder that lasts as long as the application.
+    runs_dir the store of the daily runs, for a query that looks at what they published.
     window   the run date and the length of the release window.
 """
 

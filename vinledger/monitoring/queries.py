@@ -1,10 +1,16 @@
 """Monitoring reports. `vinledger.catalog` explains their common arguments."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vinledger.feed.cleaning import screen
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
-from vinledger.monitoring import agreement, backlog, dealers
+from vinledger.monitoring import agreement, backlog, dealers, funnel
 from vinledger.operators.frames import union_all
+from vinledger.plans.published import reported_vins
+from vinledger.plans.reconciliation import Reconciliation
+from vinledger.sources.store import Store
 from vinledger.sources.tables import Source, open_tables
 
 
@@ -74,16 +80,40 @@ def handover_date_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return agreement.handover_gaps(tables.vehicles, tables.deliveries, tables.showrooms)
 
 
+def survey_funnel(
+    spark: SparkSession,
+    source: Source,
+    window: ReleaseWindow = DEFAULT_WINDOW,
+    since: date | None = None,
+) -> DataFrame:
+    """Show what share of each dealer's private handovers ends in a survey, and where the rest go.
+
+    One row per dealer and month of handover, from `since`, by default the start of the run's
+    quarter. It counts the vins handed over, reported, readable, cleared, sent and surveyed.
+    """
+    tables, last_day = open_tables(spark, source), window.run_date
+    quarter_start = date(last_day.year, last_day.month - (last_day.month - 1) % 3, 1)
+    handovers = funnel.last_handovers(tables.vehicles, since or quarter_start, last_day)
+    plan = Reconciliation.of(screen(tables.feed_rows), tables.ledger, tables, window)
+    return funnel.funnel(handovers, plan.stored(), tables.showrooms)
+
+
 def unreported_deliveries(
-    spark: SparkSession, source: Source, window: ReleaseWindow = DEFAULT_WINDOW
+    spark: SparkSession,
+    source: Source,
+    window: ReleaseWindow = DEFAULT_WINDOW,
+    runs_dir: str | None = None,
 ) -> DataFrame:
     """Find the buyers who get no survey because their dealer never reported the delivery.
 
     One row per private vehicle and dealer whose vin was confirmed within the window but is
-    in neither the feed nor the ledger.
+    in neither the feed nor the ledger. Give the runs' store as `runs_dir`, or vins that earlier
+    runs sent straight out or archived are listed too.
     """
     tables = open_tables(spark, source)
     reported = union_all(tables.feed_rows.select("vin"), tables.ledger.select("vin"))
+    if runs_dir:
+        reported = union_all(reported, reported_vins(Store(spark, runs_dir)))
     sales = tables.vehicles.join(tables.showrooms, "showroom_id", "left")
     return agreement.missing_reports(tables.deliveries, reported, sales, window)
 

@@ -44,6 +44,11 @@ QUERIES = (
     "delivery_conflicts",
     "end_buyer_chains",
     "stream_survey_eligibility",
+    "vehicle_report",
+    "survey_cooldown",
+    "survey_funnel",
+    "buyer_duplicate_pairs",
+    "learn_buyer_match",
 )
 
 
@@ -87,6 +92,7 @@ def _rows(number: int) -> dict[str, dict]:
             "buyer_id": number,
             "doc_number": _key(number, hot_when=1),
             "doc_type": "CC",
+            "surname": "".join("KLMNOPQRST"[int(digit)] * 3 for digit in str(number // 2)),
             "email": None if number % 3 < 2 else f"{number // 30}@mail.test",
             "mobile": f"{number // 30:010d}",
             "city_code": "c",
@@ -138,12 +144,25 @@ def _load_of(spark, job) -> Load:
     return load
 
 
+def _assert_spread_and_in_proportion(spark, query: str, data_dir: str) -> None:
+    load = _load_of(spark, lambda: all_queries()[query](spark, data_dir).toArrow())
+    assert 0 < load.rows_into_one_task < HOT_ROWS
+    assert ROWS <= load.rows_out_of_one_operator <= 5 * ROWS
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_work_stays_spread_and_in_proportion(spark, configure, hot_dir, name):
     configure(CLUSTER_IN_MINIATURE)
-    load = _load_of(spark, lambda: all_queries()[name](spark, hot_dir).toArrow())
-    assert 0 < load.rows_into_one_task < HOT_ROWS
-    assert ROWS <= load.rows_out_of_one_operator <= 5 * ROWS
+    _assert_spread_and_in_proportion(spark, name, hot_dir)
+
+
+def test_streams_match_a_hot_vin_in_many_tasks(spark, configure, hot_dir, tmp_path):
+    # Every distinct load of a vin pairs with each of its rows, so here its loads are repeats.
+    (tmp_path / "feed_rows.parquet").symlink_to(f"{hot_dir}/feed_rows.parquet")
+    loads = ({**_rows(number)["deliveries"], "loaded_at": at(2)} for number in range(ROWS))
+    add_rows(tmp_path, "deliveries", loads)
+    configure(CLUSTER_IN_MINIATURE)
+    _assert_spread_and_in_proportion(spark, "stream_feed_delivery_match", str(tmp_path))
 
 
 def test_a_plain_lookup_would_put_the_hot_key_into_one_task(spark, configure, hot_dir):

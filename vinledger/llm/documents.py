@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions.text import or_empty
+from vinledger.operators.frames import expand_copies
 from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import materialize_and_count
 
@@ -63,8 +64,7 @@ def elect_keepers(members: DataFrame, group: str) -> DataFrame:
 
 def one_row_per_copy(groups: DataFrame) -> DataFrame:
     """Groups with a row for each input row, with `doc_id`, `keep_id` and whether it is `kept`."""
-    rows = groups.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return rows.withColumns(
+    return expand_copies(groups).withColumns(
         {
             "doc_id": F.col("document.doc_id"),
             "keep_id": F.col("keeper.doc_id"),

@@ -16,6 +16,7 @@ from vinledger.functions.columns import one_row_each, sum_where
 from vinledger.llm.documents import Decisions, document_key, whole_row
 from vinledger.llm.prefix_sums import with_total_before
 from vinledger.llm.texts import word_count
+from vinledger.operators.frames import expand_copies
 from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import materialize
 
@@ -101,8 +102,7 @@ class Mix:
 
     def report(self) -> DataFrame:
         """One row per row of `docs`, in training order, with the words `taken` and where."""
-        rows = self.items.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        return rows.select(
+        rows = expand_copies(self.items).select(
             F.col("item.document.doc_id"),
             "size",
             "source_size",
@@ -110,7 +110,8 @@ class Mix:
             (F.col("size") * F.size("positions")).alias("taken"),
             F.col("origin.source"),
             "positions",
-        ).orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+        )
+        return rows.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
     def documents(self) -> DataFrame:
         """The rows of `docs`, once for each time they are taken, range-sorted by position."""

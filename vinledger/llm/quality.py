@@ -45,6 +45,12 @@ class QualityModel:
         return docs.where(self.score("text") >= threshold)
 
 
+def _draw(labels: DataFrame, count: int) -> DataFrame:
+    """The `count` labels with the lowest lots; only about twice as many are brought together."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+    return labels.where(lot < 2 * count).orderBy(lot, "doc_id", "quality").limit(count)
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -59,7 +65,7 @@ def fit_quality(
     under one id, always the same one is taken. Without any example, every text scores 0.5.
     """
     usable = labels.select("doc_id", "quality").dropna().where(F.col("quality").isin(0, 1))
-    chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
+    chosen = _draw(usable.distinct(), max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = labelled.withColumn("features", map_texts(_feature_lists, "text", "ARRAY<DOUBLE>"))
     examples = measured.groupBy("doc_id", "quality").agg(F.min("features").alias("features"))

@@ -70,6 +70,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
         regex.alias("regex"),
         _tokens(host, F.concat(path, F.lit("*")), _WHOLE_TOKEN),
     )
+    # Once stored, few rules are seen to be few, and the URLs' tokens are counted where they are.
+    options = materialize(options)
     frequencies = keep_matching(url_tokens, options, "token").groupBy("token").count()
     counted = balanced_join(options, frequencies, "token", "left").fillna({"count": 0})
     rarity = F.struct("count", -F.length("token"), "token")

@@ -5,13 +5,16 @@ the corpus tables. All but the last return rows of those documents, with all the
 operators in `vinledger.llm` say what becomes of null, empty and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vinledger.llm.exact_dedup import drop_exact_duplicates
 from vinledger.llm.queries import quality_model, training_sequences, weighted_mix
 from vinledger.llm.simhash import drop_near_duplicates
 from vinledger.llm.tables import read_table
-from vinledger.sources.scratch import materialize, release
+from vinledger.session import build_session
+from vinledger.sources.scratch import materialize, release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +53,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs, stored = read_table(spark, sf_dir, "documents"), []
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release(*stored)
-        stored = [docs]
+        with scratch_scope():
+            result = materialize(stage(spark, docs, sf_dir), scoped=False)
+        release(docs)
+        docs = result
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into training sequences.")
+    parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -21,6 +21,7 @@ JUNE = datetime(2024, 6, 1, tzinfo=UTC)
 
 _ARROW_TYPES = {
     "STRING": pa.string(),
+    "BOOLEAN": pa.bool_(),
     "INT": pa.int32(),
     "BIGINT": pa.int64(),
     "DATE": pa.date32(),

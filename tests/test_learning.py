@@ -211,3 +211,31 @@ def test_frequent_registrants_keep_their_contacts_but_strangers_share_none(spark
     found = {row.registrations: (row.email, row.mobile) for row in records}
     assert {times: found[times] for times in regulars} == regulars
     assert "none@mail.test" not in {row.email for row in records}
+
+
+def test_between_equally_frequent_values_the_one_saved_last_wins(spark, tmp_path):
+    buyers, _ = _registrations(300)
+    buyers += [{**buyers[1], "buyer_id": -n, "doc_number": "1", "email": f"{n}@x"} for n in (1, 2)]
+    buyers[1] = {"buyer_id": 1}
+    saves = [{"buyer_id": -n, "registered_at": at(day)} for n, day in [(1, 5), (2, 0), (2, 9)]]
+    data_dir = write_tables(tmp_path, buyers=buyers, buyer_registrations=saves)
+    record = queries.learn_buyer_match(spark, data_dir).where("buyer_id = -2")
+    assert bag(record, "registrations", "email") == Counter([(2, "2@x")])
+
+
+def test_groups_are_held_against_the_latest_verdict_on_each_pair(spark, store, tmp_path):
+    clusters = spark.range(6).selectExpr("id AS buyer_id", "id DIV 2 AS cluster_id")
+    store.replace("buyer_clusters", clusters)
+    verdicts = [(0, 1, False), (1, 0, True), (0, 1, None), (2, 3, False), (3, 4, True)]
+    verdicts += [(0, 5, False), (5, 5, True), (5, 99, True)]
+    rows = (
+        {"buyer_id": one, "other_buyer_id": other, "same_buyer": same, "reviewed_at": at(day)}
+        for day, (one, other, same) in enumerate(verdicts)
+    )
+    audit = queries.buyer_match_audit(spark, write_tables(tmp_path, buyer_reviews=rows), store.root)
+    assert sorted(audit.collect()) == [
+        (0, 1, True, "rightly_merged"),
+        (0, 5, False, "rightly_apart"),
+        (2, 3, False, "wrongly_merged"),
+        (3, 4, True, "missed"),
+    ]

@@ -61,21 +61,22 @@ def _vote(registrations: DataFrame) -> DataFrame:
         ranked = F.struct("votes", "complete", "newest", *_PARTS[part])
         return F.max(F.when(F.col("part") == part, ranked))
 
+    recency = F.struct("saved_at", "buyer_id").alias("recency")
     consent = F.min("consent").alias("consent")
     winners = {field: winner(part)[field] for part, fields in _PARTS.items() for field in fields}
     return (
-        registrations.select(*_CLUSTER, "buyer_id", "consent", one_row_each(*map(ballot, _PARTS)))
+        registrations.select(*_CLUSTER, recency, "consent", one_row_each(*map(ballot, _PARTS)))
         .groupBy(*_CLUSTER, "part", "complete", *winners)
-        .agg(F.count_if("valid").alias("votes"), F.max("buyer_id").alias("newest"), consent)
+        .agg(F.count_if("valid").alias("votes"), F.max("recency").alias("newest"), consent)
         .groupBy(*_CLUSTER)
         .agg(*named(winners), consent)
     )
 
 
 def best_records(clustered: DataFrame) -> DataFrame:
-    """One record for each cluster of `linkage.comparable_traits`.
+    """One record for each cluster of `linkage.comparable_traits`, which also have a `saved_at`.
 
-    Each part takes the value that most registrations give, then that of the highest id;
+    Each part takes the value that most registrations give, then the one saved last;
     a real first name beats a placeholder. One refusal of contact outweighs any consent. A
     contact is left out only if many different clusters hold it, however often one repeats it.
     """
@@ -92,8 +93,8 @@ def best_records(clustered: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def merge_buyers(buyers: DataFrame, store: Store) -> DataFrame:
-    """Learn the matches and return one record per buyer.
+def merge_buyers(buyers: DataFrame, saves: DataFrame, store: Store) -> DataFrame:
+    """Learn the matches and return one record per buyer; `saves` dates the registrations.
 
     `merged_buyers` is published together with `buyer_clusters`, which maps every
     registration to its record, and with the weights in `buyer_match_model`.
@@ -107,7 +108,8 @@ def merge_buyers(buyers: DataFrame, store: Store) -> DataFrame:
     candidates, strangers = compared.where("candidate"), compared.where(~F.col("candidate"))
     model = learn_model(count_patterns(candidates), count_patterns(strangers), registrations)
     clustered = materialize(cluster_buyers(traits, candidates.where(model.is_match())))
-    records = best_records(clustered)
+    last_saves = saves.groupBy("buyer_id").agg(F.max("registered_at").alias("saved_at"))
+    records = best_records(clustered.join(last_saves, "buyer_id", "left"))
     commit = store.replace_all(
         "merged_buyers",
         merged_buyers=records,

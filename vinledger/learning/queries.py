@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vinledger.functions.dates import DEFAULT_WINDOW, ReleaseWindow
 from vinledger.learning import companies, delays, lateness, segments
 from vinledger.learning.merged_buyers import merge_buyers
+from vinledger.learning.verdicts import audit_clusters
 from vinledger.sources.scratch import materialize
 from vinledger.sources.store import Store
 from vinledger.sources.tables import Source, open_tables
@@ -78,4 +79,19 @@ def learn_buyer_match(spark: SparkSession, source: Source, out_dir: str | None =
     One row per buyer, under the smallest of their ids, with the best of their names,
     documents and contacts.
     """
-    return merge_buyers(open_tables(spark, source).buyers, Store(spark, out_dir))
+    tables = open_tables(spark, source)
+    return merge_buyers(tables.buyers, tables.buyer_registrations, Store(spark, out_dir))
+
+
+def buyer_match_audit(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Check the merged buyers against the pairs that clerks compared by hand.
+
+    One row per decided pair, which is 'rightly_merged', 'wrongly_merged', 'missed' or
+    'rightly_apart'. The groups are those that `learn_buyer_match` left in the store; if there
+    are none, it is run first. It never sees the clerks' verdicts.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
+    if "buyer_clusters" not in store.head().outputs:
+        learn_buyer_match(spark, tables, store.root)
+    clusters = store.read("buyer_clusters", "buyer_id BIGINT, cluster_id BIGINT")
+    return audit_clusters(clusters, tables.buyer_reviews)

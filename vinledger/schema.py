@@ -62,6 +62,10 @@ TABLE_SCHEMAS = {
         "buyer_id BIGINT, doc_number STRING, doc_type STRING, first_name STRING, surname STRING, "
         "phone STRING, mobile STRING, email STRING, person_type INT, consent INT, city_code STRING"
     ),
+    "buyer_registrations": "buyer_id BIGINT, registered_at TIMESTAMP",
+    "buyer_reviews": (
+        "buyer_id BIGINT, other_buyer_id BIGINT, same_buyer BOOLEAN, reviewed_at TIMESTAMP"
+    ),
     "company_deals": "vin STRING, contact_id BIGINT, end_buyer_id BIGINT",
     "company_contacts": "contact_id BIGINT, email STRING",
     "showrooms": "showroom_id BIGINT, dealer_code STRING, showroom_name STRING",

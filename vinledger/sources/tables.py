@@ -45,6 +45,8 @@ class Tables(ABC):
     excluded_vins = _table("excluded_vins")
     vehicles = _table("vehicles")
     buyers = _table("buyers")
+    buyer_registrations = _table("buyer_registrations")
+    buyer_reviews = _table("buyer_reviews")
     company_deals = _table("company_deals")
     company_contacts = _table("company_contacts")
     showrooms = _table("showrooms")

@@ -45,13 +45,13 @@ def drain(
 
     The stream's progress is kept in the store under the job's name. After a stop, the
     unfinished batch comes again with the same number and rows, so `handle` has to skip a
-    number that it has already published.
+    number that it has already published. What it materializes is freed after each batch.
     """
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{job}")
         .trigger(availableNow=True)
-        .foreachBatch(handle)
+        .foreachBatch(scratch_scope()(handle))
         .start()
     )
     try:
@@ -68,8 +68,7 @@ def drain_into(
     """Upsert each batch into `table`, exactly once, and return the table."""
 
     def upsert(batch: DataFrame, number: int) -> None:
-        with scratch_scope():
-            table.upsert(str(number), prepare(batch))
+        table.upsert(str(number), prepare(batch))
 
     drain(stream, table.store, table.name, upsert)
     return table.read()

@@ -4,30 +4,18 @@ The tables are made up for the test. Spark's size limits are scaled down with th
 the queries run by the plans that they would have on a cluster.
 """
 
-import json
-from dataclasses import dataclass
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from tests.support import HEADER, add_rows, at, feed_line, write_tables
+from tests.task_load import CLUSTER_IN_MINIATURE, load_of
 from vinledger.catalog import all_queries
 from vinledger.schema import CONTACT_CONSENTS
 
 ROWS = 9_000
 HOT_ROWS = ROWS // 3
 FILES = 8
-CLUSTER_IN_MINIATURE = {
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.files.maxPartitionBytes": "1m",
-    "spark.sql.autoBroadcastJoinThreshold": "4k",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
 QUERIES = (
     "next_feed",
     "ledger_next",
@@ -114,38 +102,8 @@ def hot_dir(tmp_path_factory) -> str:
     return write_tables(folder, code_lists=listed)
 
 
-@dataclass
-class Load:
-    rows_into_one_task: int = 0
-    rows_out_of_one_operator: int = 0
-
-
-def _load_of(spark, job) -> Load:
-    """The peaks that Spark's event log records while `job` runs."""
-    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    listeners.waitUntilEmpty()
-    start = log.stat().st_size
-    job()
-    listeners.waitUntilEmpty()
-
-    load = Load()
-    with log.open("rb") as lines:
-        lines.seek(start)
-        for line in lines:
-            if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                shuffle = json.loads(line).get("Task Metrics", {}).get("Shuffle Read Metrics", {})
-                rows = shuffle.get("Total Records Read", 0)
-                load.rows_into_one_task = max(load.rows_into_one_task, rows)
-            elif line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
-                metrics = json.loads(line)["Stage Info"]["Accumulables"]
-                rows = [int(m["Value"]) for m in metrics if m["Name"] == "number of output rows"]
-                load.rows_out_of_one_operator = max([load.rows_out_of_one_operator, *rows])
-    return load
-
-
 def _assert_spread_and_in_proportion(spark, query: str, data_dir: str) -> None:
-    load = _load_of(spark, lambda: all_queries()[query](spark, data_dir).toArrow())
+    load = load_of(spark, lambda: all_queries()[query](spark, data_dir).toArrow())
     assert 0 < load.rows_into_one_task < HOT_ROWS
     assert ROWS <= load.rows_out_of_one_operator <= 5 * ROWS
 
@@ -168,5 +126,5 @@ def test_streams_match_a_hot_vin_in_many_tasks(spark, configure, hot_dir, tmp_pa
 def test_a_plain_lookup_would_put_the_hot_key_into_one_task(spark, configure, hot_dir):
     configure(CLUSTER_IN_MINIATURE)
     feed = spark.read.parquet(f"{hot_dir}/feed_rows.parquet")
-    load = _load_of(spark, feed.join(feed.groupBy("vin").count(), "vin").toArrow)
+    load = load_of(spark, feed.join(feed.groupBy("vin").count(), "vin").toArrow)
     assert load.rows_into_one_task >= HOT_ROWS

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import cache
 from math import log2
 from statistics import mean
 
@@ -12,6 +13,7 @@ from vinledger.llm.lm_scoring import ModelShape, cross_entropy_difference
 from vinledger.llm.queries import lm_scores
 
 
+@cache
 def events(text: str | None, order: int) -> list[list[tuple]]:
     """For each token, its n-grams from the shortest on."""
     tokens = [word.lower().strip(".,;:") for word in words(text)]

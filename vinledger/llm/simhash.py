@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.columns import ColumnOrName
 from vinledger.llm.arrays import owners_of
-from vinledger.llm.documents import document_key, elect_keepers, keep_one_per_group
+from vinledger.llm.documents import Decisions, document_key, elect_keepers, keep_one_per_group
 from vinledger.llm.hamming_links import SHARD_SIZE, hamming_links
 from vinledger.llm.texts import map_texts, shingle_hashes
 from vinledger.operators.graph import connected_components
-from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import materialize
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -56,7 +55,7 @@ def near_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 
     links = hamming_links(signed, simhash.max_distance, simhash.shard_size)
     linked = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    members = balanced_join(signed, linked, "fingerprint", "left")
+    members = Decisions(linked).attach_to(signed, "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     return elect_keepers(members, "component").drop("component")
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_DOCS, corpus_sql, documents, junk, prose, words
 from tests.support import bag, sample_dir
+from vinledger.llm import gram_totals
 from vinledger.llm.arrays import from_varints, to_varints
 from vinledger.llm.lm_scoring import ModelShape, cross_entropy_difference
 from vinledger.llm.queries import lm_scores
@@ -56,6 +57,15 @@ def test_losses_equal_those_of_models_trained_without_the_document(spark, order,
     assert bag(scores.drop("score")) == expected
 
 
+def test_counts_that_travel_several_hops_give_the_same_scores(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n)) for n in range(60)])
+    target = spark.range(0, 60, 3).toDF("doc_id")
+    direct = bag(cross_entropy_difference(docs, target))
+    monkeypatch.setattr(gram_totals, "MAX_FAN_OUT", 3)
+    assert gram_totals.Network.of_at_least(20) == gram_totals.Network(fan_out=3, hops=3)
+    assert bag(cross_entropy_difference(docs, target, block_bytes=1_600)) == direct
+
+
 def test_no_documents_give_no_scores(spark):
     ids = spark.range(3).toDF("doc_id")
     assert cross_entropy_difference(documents(spark, []), ids).count() == 0

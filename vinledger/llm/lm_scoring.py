@@ -6,10 +6,8 @@ order, smoothing and size: the background's counts are scaled down to the target
 doesn't win by having seen more text. They share one vocabulary, every word of the corpus, whose
 frequencies are the distribution that both fall back on. Nothing is pruned or sampled.
 
-The models are never in one place. Documents are dealt into blocks and n-grams, by their 64-bit
-hash, into shards. Each block tells the shards its own counts, each shard answers with the
-totals, and the block scores its documents from the answers. An n-gram travels once per block,
-however often it occurs there, so frequent words overload no shard.
+The models are never in one place. Documents are dealt into blocks; each block counts its own
+n-grams, learns their totals through `gram_totals`, and scores its documents from those.
 """
 
 from dataclasses import dataclass
@@ -22,15 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions.text import or_empty
-from vinledger.llm.arrays import (
-    from_varints,
-    offsets_of,
-    owners_of,
-    scramble,
-    to_binaries,
-    to_bytes,
-    to_varints,
-)
+from vinledger.llm.arrays import offsets_of, owners_of, scramble, to_bytes
+from vinledger.llm.gram_totals import REQUESTS, Network, totals_in
 from vinledger.llm.texts import hash_slices, split_words, text_portions
 from vinledger.operators.frames import union_all
 
@@ -40,8 +31,6 @@ _PUNCTUATION = ".,;:"
 # Stand-ins for hashes: the empty n-gram, whose count is the number of tokens, and a text's ends.
 _EMPTY, _START, _END = map(np.uint64, (0, 1, 2))
 
-_COUNTS = "shard INT, block INT, grams BINARY, target BINARY, background BINARY"
-_TOTALS = "block INT, shard INT, target BINARY, background BINARY"
 _SCORES = (
     "doc_id BIGINT, in_target BOOLEAN, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE"
 )
@@ -101,35 +90,14 @@ class _Block:
         return grams, counts
 
 
-def _count_block(shape: ModelShape, shards: int, rows: pa.Table) -> pa.Table:
+def _count_block(shape: ModelShape, network: Network, rows: pa.Table) -> pa.Table:
     block = _Block(rows, shape.order)
     grams, background = block.distinct_grams(slice(None))
     target_grams, target_counts = block.distinct_grams(np.repeat(block.in_target, block.lengths))
     target = np.zeros_like(background)
     target[np.searchsorted(grams, target_grams)] = target_counts
-
-    # Shards are ranges of hashes, so answers put in shard order line up with `grams`.
-    shard, sizes = np.unique((grams >> 32) * np.uint64(shards) >> 32, return_counts=True)
-    offsets = offsets_of(sizes)
-    return pa.table(
-        {
-            "shard": shard.astype(np.int32),
-            "block": pa.repeat(rows["block"][0], len(shard)),
-            "grams": to_binaries(grams, offsets),
-            "target": to_varints(target, offsets),
-            "background": to_varints(background, offsets),
-        }
-    )
-
-
-def _add_up_shard(counts: pa.Table) -> pa.Table:
-    data, offsets = to_bytes(counts["grams"])
-    _, gram = np.unique(data.view(np.uint64), return_inverse=True)
-    answers = {"block": counts["block"], "shard": counts["shard"]}
-    for model in ("target", "background"):
-        totals = np.bincount(gram, from_varints(counts[model])).astype(np.int64)
-        answers[model] = to_varints(totals[gram], offsets // 8)
-    return pa.table(answers)
+    counts = {"target": target, "background": background}
+    return network.ask(rows["block"][0].as_py(), grams, counts)
 
 
 def _occurrences(grams: np.ndarray, owners: np.ndarray, known: np.ndarray) -> tuple:
@@ -144,8 +112,7 @@ def _score_block(shape: ModelShape, rows: pa.Table, answers: pa.Table) -> pa.Tab
     block = _Block(rows, shape.order)
     owners, (known, _) = owners_of(block.lengths), block.distinct_grams(slice(None))
     occurrences = [_occurrences(grams, owners, known) for grams in block.grams]
-    answers = answers.sort_by("shard")
-    target, background = from_varints(answers["target"]), from_varints(answers["background"])
+    target, background = totals_in(answers).values()
     target_size = (target[0] - block.lengths * block.in_target)[owners]
 
     def mean_losses(totals: np.ndarray, counted: np.ndarray) -> np.ndarray:
@@ -194,21 +161,21 @@ def cross_entropy_difference(
     doc_id = F.col("doc_id").cast("bigint")
     texts = docs.select(doc_id, or_empty("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    blocks = max(ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    network = Network.of_at_least(max(ceil(size / block_bytes), cores))
 
     route = F.xxhash64(F.coalesce(doc_id, F.xxhash64("text")))
     rows = union_all(texts, target.select(doc_id).dropna().distinct())
-    rows = rows.withColumn("block", F.pmod(route, F.lit(blocks)).cast("int"))
+    rows = rows.withColumn("block", F.pmod(route, F.lit(network.nodes)).cast("int"))
 
     def count(block: pa.Table) -> pa.Table:
-        return _count_block(shape, blocks, block)
+        return _count_block(shape, network, block)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(shape, block, answers)
 
     # Counting and scoring group the same rows alike, so Spark shuffles the texts only once.
-    counts = rows.groupBy("block").applyInArrow(count, _COUNTS)
-    totals = counts.groupBy("shard").applyInArrow(_add_up_shard, _TOTALS)
-    answered = rows.groupBy("block").cogroup(totals.groupBy("block"))
-    scores = answered.applyInArrow(score, _SCORES)
+    blocks = rows.groupBy("block")
+    totals = network.answers(blocks.applyInArrow(count, REQUESTS))
+    scores = blocks.cogroup(totals.groupBy("sender")).applyInArrow(score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -39,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' ids, in the order of their files, into sequences with boundary records."""
-    return training_sequences(docs)
+    sequences = training_sequences(docs)
+    return sequences.withColumn("doc_ids", sequences.pieces.doc_id)
 
 
 STAGES = [

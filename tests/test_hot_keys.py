@@ -4,7 +4,9 @@ The tables are made up for the test. Spark's size limits are scaled down with th
 the queries run by the plans that they would have on a cluster.
 """
 
+import random
 from datetime import date
+from string import ascii_uppercase
 
 import pytest
 
@@ -33,10 +35,7 @@ QUERIES = (
     "end_buyer_chains",
     "stream_survey_eligibility",
     "vehicle_report",
-    "survey_cooldown",
     "survey_funnel",
-    "buyer_duplicate_pairs",
-    "learn_buyer_match",
 )
 
 
@@ -80,7 +79,6 @@ def _rows(number: int) -> dict[str, dict]:
             "buyer_id": number,
             "doc_number": _key(number, hot_when=1),
             "doc_type": "CC",
-            "surname": "".join("KLMNOPQRST"[int(digit)] * 3 for digit in str(number // 2)),
             "email": None if number % 3 < 2 else f"{number // 30}@mail.test",
             "mobile": f"{number // 30:010d}",
             "city_code": "c",
@@ -90,18 +88,23 @@ def _rows(number: int) -> dict[str, dict]:
     }
 
 
-@pytest.fixture(scope="module")
-def hot_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("hot")
-    rows = [_rows(number) for number in range(ROWS)]
-    for table in rows[0]:
+def _written(folder, **tables: list[dict]) -> str:
+    """Write these tables in several files each, beside the fixed catalogues."""
+    for table, rows in tables.items():
         for part in range(FILES):
-            add_rows(folder, table, [row[table] for row in rows[part::FILES]])
+            add_rows(folder, table, rows[part::FILES])
     codes = [("model", "m"), ("city", "c"), ("department", "d")]
     listed = [{"kind": kind, "code": code, "parent_code": "d"} for kind, code in codes]
     return write_tables(folder, code_lists=listed)
 
 
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory) -> str:
+    rows = [_rows(number) for number in range(ROWS)]
+    tables = {table: [row[table] for row in rows] for table in rows[0]}
+    return _written(tmp_path_factory.mktemp("hot"), **tables)
+
+
 def _assert_spread_and_in_proportion(spark, query: str, data_dir: str) -> None:
     load = load_of(spark, lambda: all_queries()[query](spark, data_dir).toArrow())
     assert 0 < load.rows_into_one_task < HOT_ROWS
@@ -123,6 +126,34 @@ def test_streams_match_a_hot_vin_in_many_tasks(spark, configure, hot_dir, tmp_pa
     _assert_spread_and_in_proportion(spark, "stream_feed_delivery_match", str(tmp_path))
 
 
+def test_a_hot_phone_is_cooled_down_in_many_tasks(spark, configure, tmp_path):
+    rows = [
+        {**_rows(n)["feed_rows"], "survey_ok": "Y", "phone1": f"391{n if n % 3 else 0:07d}"}
+        for n in range(ROWS)
+    ]
+    configure(CLUSTER_IN_MINIATURE)
+    _assert_spread_and_in_proportion(spark, "survey_cooldown", _written(tmp_path, feed_rows=rows))
+
+
+@pytest.mark.parametrize("name", ["buyer_duplicate_pairs", "learn_buyer_match"])
+def test_strangers_with_one_phone_and_document_are_not_all_paired(spark, configure, tmp_path, name):
+    dice = random.Random(1)
+    buyers = [
+        {
+            **_rows(number)["buyers"],
+            "surname": "".join(dice.choices(ascii_uppercase, k=12)),
+            "phone": f"{0 if number % 3 == 1 else number:07d}",
+        }
+        for number in range(ROWS)
+    ]
+    data_dir = _written(tmp_path, buyers=buyers)
+    configure(CLUSTER_IN_MINIATURE)
+    load = load_of(spark, lambda: all_queries()[name](spark, data_dir).toArrow())
+    # Each name has 135 signatures, but 3,000 possible partners.
+    assert ROWS <= load.rows_out_of_one_operator <= 2 * 135 * HOT_ROWS
+    assert 0 < load.rows_into_one_task < load.rows_out_of_one_operator / 6
+
+
 def test_a_plain_lookup_would_put_the_hot_key_into_one_task(spark, configure, hot_dir):
     configure(CLUSTER_IN_MINIATURE)
     feed = spark.read.parquet(f"{hot_dir}/feed_rows.parquet")

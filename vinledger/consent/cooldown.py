@@ -13,7 +13,7 @@ from vinledger.functions.dates import MICROS_PER_DAY
 from vinledger.functions.feed import is_private, mobile
 from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
-from vinledger.sources.scratch import materialize, materialize_and_count
+from vinledger.sources.scratch import materialize, materialize_and_count, release
 
 # Below 1,000, so that Spark drops a phone's later times before it shuffles them.
 _TIMES_PER_PASS = 500
@@ -56,7 +56,10 @@ def _invites_per_phone(candidates: DataFrame, pause: int, times_per_pass: int) -
             break
         is_free = F.col("micros") - _last(F.col("invites"))["micros"] >= pause
         later = balanced_join(times, walked.where("more"), "phone").where(is_free)
-        times = materialize(later.select(*times.columns))
+        remaining = materialize(later.select(*times.columns))
+        release(times)
+        times = remaining
+    release(times)
     if len(passes) == 1:
         return passes[0]
     in_order = F.sort_array(F.flatten(F.collect_list("invites")))

@@ -14,7 +14,7 @@ from vinledger.operators.frames import expand_copies
 from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import materialize_and_count
 
-# Decisions take some 150 bytes a row, so a broadcast stays under about 75 MB.
+# Decisions take up to about 210 bytes a row, so a broadcast stays near 100 MB at most.
 _MAX_BROADCAST_ROWS = 500_000
 
 

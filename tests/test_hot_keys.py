@@ -13,7 +13,9 @@ import pytest
 from tests.support import HEADER, add_rows, at, feed_line, write_tables
 from tests.task_load import CLUSTER_IN_MINIATURE, load_of
 from vinledger.catalog import all_queries
+from vinledger.consent.cooldown import invitations
 from vinledger.schema import CONTACT_CONSENTS
+from vinledger.sources.tables import FolderTables
 
 ROWS = 9_000
 HOT_ROWS = ROWS // 3
@@ -132,7 +134,11 @@ def test_a_hot_phone_is_cooled_down_in_many_tasks(spark, configure, tmp_path):
         for n in range(ROWS)
     ]
     configure(CLUSTER_IN_MINIATURE)
-    _assert_spread_and_in_proportion(spark, "survey_cooldown", _written(tmp_path, feed_rows=rows))
+    feed = FolderTables(spark, _written(tmp_path, feed_rows=rows)).feed_rows
+    # Each task sends so many of a phone's times; this limit too is scaled down with the tasks.
+    load = load_of(spark, lambda: invitations(feed, times_per_pass=20).toArrow())
+    assert 0 < load.rows_into_one_task < HOT_ROWS
+    assert load.rows_out_of_one_operator == ROWS
 
 
 @pytest.mark.parametrize("name", ["buyer_duplicate_pairs", "learn_buyer_match"])

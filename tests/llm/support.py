@@ -83,9 +83,7 @@ def shingles(text: str | None, length: int) -> list[str]:
 
 @cache
 def _tokenizer(file: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{file}")
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{file}")
 
 
 def token_ids(text: str | None, end_id: int, file: str = "byte_bpe_50k.json") -> list[int]:

@@ -10,6 +10,7 @@ from vinledger.llm import tokenizing
 from vinledger.llm.tokenizing import Encoder, Vocabulary
 
 TRICKY = [*" \n\t\r\v\x1c\x85\xa0\u1680\u2003\u3000'.1é漢—", "  ", "\n\n", "'s", "'ll", "the"]
+TRICKY += ["<|endoftext|>", "\n\n<|endoftext|>", "<", "|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=20).map("".join)
 
 
@@ -38,6 +39,15 @@ def test_forgetting_words_changes_nothing(encoder, monkeypatch):
         assert_as_the_tokenizer(encoder, [prose(seed, 500)], 1)
 
 
+def test_special_tokens_are_spelt_out_only_on_request(encoder):
+    texts = pa.array(["<|endoftext|>"])
+    assert encoder.encode(texts)[1].tolist() == [2]
+
+    ids, _ = Encoder(Vocabulary.load(specials_as_text=True), end_id=1).encode(texts)
+    pieces = [token_ids(piece, 1)[:-1] for piece in ("<|", "endoftext", "|>")]
+    assert ids.tolist() == [*(token for piece in pieces for token in piece), 1]
+
+
 def test_other_tokenizers_and_wide_end_ids():
     file = "word_bpe_49k.json"
     vocabulary = Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/{file}")

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from itertools import chain
 from typing import Self
@@ -25,8 +26,15 @@ _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 64
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# Every white space character beyond ASCII starts with one of these four bytes.
-_STARTS_WORD = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# Every white space character beyond ASCII starts with one of the first four bytes. The last may
+# start a special token, before which white space is encoded as at the end of a text.
+_STARTS_WORD = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
+
+
+def _stays_in_its_word(token: dict) -> bool:
+    """Whether an added token starts with '<', and neither holds nor looks at white space."""
+    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not looks_around and re.fullmatch("<[!-~]+", token["content"]) is not None
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
@@ -40,7 +48,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(model.get(extra) for extra in extras)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and all(token["special"] for token in definition["added_tokens"])
+        and all(map(_stays_in_its_word, definition["added_tokens"]))
     )
 
 
@@ -52,10 +60,15 @@ class Vocabulary:
     size: int
     # The bytes of text behind each id, if words can be encoded one by one.
     token_bytes: np.ndarray | None
+    specials_as_text: bool
 
     @classmethod
-    def load(cls, path: str | None = None) -> Self:
-        """Read a tokenizer's JSON file, by default `DEFAULT_FILE` in `$TOKENIZER_DIR`."""
+    def load(cls, path: str | None = None, specials_as_text: bool = False) -> Self:
+        """Read a tokenizer's JSON file, by default `DEFAULT_FILE` in `$TOKENIZER_DIR`.
+
+        A special token written in a text gets its own id, as the library has it. With
+        `specials_as_text` it is spelt out instead, so that no text can pose as a marker.
+        """
         tokenizer = Tokenizer.from_file(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}")
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -63,7 +76,7 @@ class Vocabulary:
         lengths = np.zeros(max(ids.values()) + 1, np.int32)
         lengths[list(ids.values())] = list(map(len, ids))
         by_word = _encodes_word_by_word(json.loads(definition))
-        return cls(definition, len(lengths), lengths if by_word else None)
+        return cls(definition, len(lengths), lengths if by_word else None, specials_as_text)
 
     def narrowest_type(self, end_id: int) -> np.dtype:
         """The smallest type of 16 or 32 bits that holds all ids."""
@@ -79,7 +92,7 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts inside one task. Special tokens written in a text are ordinary text.
+    """Encodes texts inside one task.
 
     Most words of a corpus are repeats. Where the tokenizer allows it, it is only given the
     words that this task hasn't seen lately; the ids are the same as for whole texts.
@@ -89,7 +102,7 @@ class Encoder:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = vocabulary.specials_as_text
         self._token_bytes = vocabulary.token_bytes
         self._end_id, self._type = end_id, vocabulary.narrowest_type(end_id)
         self._forget()

@@ -1,7 +1,8 @@
 """All conversations here are made up for the tests."""
 
 import random
-from itertools import groupby
+from itertools import batched, groupby
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,11 +73,33 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 def test_an_endless_conversation_goes_on_in_parts(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(5_000)]
     parts = read_back(spark, rows)
-    [whole] = read_back(spark, rows, turns_per_part=None).values()
+    [whole] = read_back(spark, rows, messages_per_part=len(rows)).values()
     assert [m for part in range(5) for m in parts[1, part].messages] == whole.messages
     assert whole.trained == [text for *_, text in rows[1::2]]
 
 
+def test_parts_stay_bounded_whatever_the_turn_numbers(spark, small_batches):
+    conversations = {
+        None: [(0, "assistant", "again")] * 9,
+        1: [(None, "user", text) for text in "abcde"],
+        2: [(turn * 10**6, "assistant", "far") for turn in range(-2, 2)],
+        3: [(turn, role, "tie") for turn in (0, 1) for role in ("assistant", *["user"] * 3)],
+    }
+    rows = [(conv, *row) for conv, own in conversations.items() for row in reversed(own)]
+    results = read_back(spark, rows, messages_per_part=4)
+    assert {place: (row.parts, row.messages) for place, row in results.items()} == {
+        (conv, part): (ceil(len(own) / 4), [row[1:] for row in some])
+        for conv, own in conversations.items()
+        for part, some in enumerate(batched(own, 4))
+    }
+
+
+def test_loss_spans_fit_at_every_length_and_for_an_escaped_role(spark):
+    rows = [(count, turn, "<s>", "é" * turn) for count in range(1, 35) for turn in range(count)]
+    for (count, _), result in read_back(spark, rows, trained_role="<s>").items():
+        assert result.trained == ["é" * turn for turn in range(count)]
+
+
 @pytest.mark.parametrize("marker", ["", "<", "<s>x", "<<x>", r"<\x>"])
 def test_markers_that_could_not_be_escaped_are_refused(marker):
     with pytest.raises(ValueError):

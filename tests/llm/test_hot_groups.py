@@ -7,6 +7,8 @@ import pytest
 from tests.llm.support import prose
 from tests.task_load import CLUSTER_IN_MINIATURE, load_of
 from vinledger.llm import documents, queries
+from vinledger.llm.chat import format_conversations
+from vinledger.llm.tables import read_table
 
 ROWS = 6_000
 
@@ -41,3 +43,17 @@ def test_work_stays_spread_and_in_proportion(spark, configure, hot_corpus, monke
     load = load_of(spark, job)
     assert 0 < load.rows_into_one_task < ROWS // 3
     assert load.rows_out_of_one_operator <= 6 * ROWS
+
+
+def test_a_conversation_with_one_turn_number_is_spread(spark, configure, hot_corpus):
+    messages = read_table(spark, hot_corpus, "documents").selectExpr(
+        "source AS conv_id", "0 AS turn", "'user' AS role", "url AS text"
+    )
+
+    def job() -> None:
+        parts = format_conversations(messages).toArrow()["formatted"].to_pylist()
+        counts = [formatted.count("https://") for formatted in parts]
+        assert (sum(counts), max(counts)) == (ROWS, 1024)
+
+    configure(CLUSTER_IN_MINIATURE)
+    assert 0 < load_of(spark, job).rows_into_one_task < ROWS // 3

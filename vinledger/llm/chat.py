@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.columns import ColumnOrName
 from vinledger.functions.text import or_empty
+from vinledger.llm.documents import Decisions
+from vinledger.llm.prefix_sums import running_totals, with_total_before
+from vinledger.operators.frames import expand_copies
+from vinledger.operators.joins import balanced_join
+
+MESSAGES_PER_PART = 1024
 
 
 def _literally(text: str) -> str:
@@ -83,71 +89,85 @@ def _render(turns: Column, template: Template) -> Column:
     return F.array_join(F.transform(turns, written), "")
 
 
-def _loss_spans(turns: Column, template: Template, trained_role: str) -> Column:
-    """Walk through the turns as `_render` writes them, noting where the trained texts lie."""
+def _loss_spans(messages: Column, template: Template, trained_role: str) -> Column:
+    """Where `_render` puts the trained texts, from the bytes that it writes for each message."""
     header = len((template.turn_start + template.role_end).encode())
     between, footer = len(template.message_break.encode()), len(template.turn_end.encode())
 
-    def state(at: Column, spans: Column) -> Column:
-        return F.struct(at.alias("at"), spans.alias("spans"))
-
-    def past_turn(before: Column, turn: Column) -> Column:
-        def past_text(now: Column, text: Column) -> Column:
-            length = F.octet_length(text)
-            span = F.struct(now["at"].alias("start"), length.alias("length"))
-            spans = F.when(turn["role"] == trained_role, F.array_append(now["spans"], span))
-            return state(now["at"] + length + between, spans.otherwise(now["spans"]))
-
-        first = state(before["at"] + header + F.octet_length(turn["role"]), before["spans"])
-        return F.aggregate(
-            turn["texts"],
-            first,
-            past_text,
-            lambda last: state(last["at"] - between + footer, last["spans"]),
+    def bytes_since_last_text(message: Column, place: Column) -> Column:
+        opening = header + F.octet_length(message["role"])
+        markers = (
+            F.when(place == 0, opening)
+            .when(message["role"] == F.get(messages, place - 1)["role"], between)
+            .otherwise(footer + opening)
         )
-
-    no_spans = F.array().cast("ARRAY<STRUCT<start: INT, length: INT>>")
-    return F.aggregate(turns, state(F.lit(0), no_spans), past_turn, lambda last: last["spans"])
+        return markers + F.octet_length(message["text"])
+
+    def span(message: Column, end: Column) -> Column:
+        length = F.octet_length(message["text"])
+        is_trained = message["role"] == template.escape(F.lit(trained_role))
+        return F.when(is_trained, F.struct((end - length).alias("start"), length.alias("length")))
+
+    ends = running_totals(F.transform(messages, bytes_since_last_text))
+    return F.array_compact(F.zip_with(messages, ends, span))
+
+
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add the `part` of each `message`, and how many `parts` its `conversation` has."""
+    first_of_one = {"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")}
+    long = Decisions(rows.groupBy("conversation").count().where(F.col("count") > size))
+    if not long.count:
+        return rows.withColumns(first_of_one)
+
+    # Long conversations are laid end to end and numbered in even slices, so none is in one task.
+    of_long = long.attach_to(rows, "conversation", "left_semi")
+    distinct = of_long.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    queued = with_total_before(distinct, ["conversation", "message"], F.col("copies"), "ahead")
+    starts = with_total_before(long.rows, ["conversation"], F.col("count"), "start")
+    cut = expand_copies(balanced_join(queued, starts, "conversation")).select(
+        *rows.columns,
+        F.floor((F.col("ahead") - F.col("start") + F.col("copy") - 1) / size).alias("part"),
+        F.ceil(F.col("count") / size).alias("parts"),
+    )
+    of_short = long.attach_to(rows, "conversation", "left_anti")
+    return of_short.withColumns(first_of_one).unionByName(cut)
 
 
 def format_conversations(
     messages: DataFrame,
     template: Template = Template(),
     trained_role: str = "assistant",
-    turns_per_part: int | None = 1024,
+    messages_per_part: int = MESSAGES_PER_PART,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, merging adjacent rows of one role.
 
-    Returns `conv_id`, `part`, the `formatted` text and its `loss_spans`: the `start` (from 0)
-    and `length`, in UTF-8 bytes, of each message of the `trained_role`. A conversation goes on
-    in a new `part` every `turns_per_part` turn numbers, so that an endless one is spread over
-    many rows and tasks; with None, it is always the single part 0.
+    Returns `conv_id`, its `part` (from 0) of so many `parts`, the `formatted` text and its
+    `loss_spans`: the `start` (from 0) and `length`, in UTF-8 bytes, of each message of the
+    `trained_role`. A conversation goes on in a new part after `messages_per_part` rows, whatever
+    their turn numbers, so that an endless one is spread over many rows and tasks.
 
-    A null text or role is empty. Null turn numbers come last in part 0, ties are ordered by
-    role and text, and repeated rows all stay. Rows with a null `conv_id` are one conversation.
-    Other columns are ignored, and no messages give no rows.
+    A null text or role is empty. Null turn numbers come last, ties are ordered by role and
+    text, and repeated rows all stay. Rows with a null `conv_id` are one conversation. Other
+    columns are ignored, and no messages give no rows.
     """
-    turn = F.col("turn")
-    part = F.floor(turn / turns_per_part) if turns_per_part else F.lit(None)
+    if messages_per_part < 1:
+        raise ValueError("a part must hold at least one message")
     message = F.struct(
-        turn.isNull().alias("unnumbered"),
-        turn,
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
         template.escape(or_empty("role")).alias("role"),
         template.escape(or_empty("text")).alias("text"),
     )
-    rows = messages.select(
-        "conv_id", F.coalesce(part, F.lit(0)).cast("bigint").alias("part"), message.alias("message")
-    )
-    ordered = rows.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list("message")).alias("messages")
-    )
-    merged = ordered.withColumn("turns", _merge_turns(F.col("messages")))
-    return merged.select(
-        "conv_id",
-        "part",
-        _render(F.col("turns"), template).alias("formatted"),
-        _loss_spans(F.col("turns"), template, trained_role).alias("loss_spans"),
-    )
+    # Inside a struct, a null id joins like any other.
+    rows = messages.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
+    parts = _in_parts(rows, messages_per_part).groupBy("conversation.conv_id", "part", "parts")
+    ordered = parts.agg(F.sort_array(F.collect_list("message")).alias("messages"))
+    return ordered.withColumns(
+        {
+            "formatted": _render(_merge_turns(F.col("messages")), template),
+            "loss_spans": _loss_spans(F.col("messages"), template, trained_role),
+        }
+    ).drop("messages")
 
 
 def parse_messages(formatted: ColumnOrName, template: Template = Template()) -> Column:

@@ -1,4 +1,4 @@
-"""Running totals over a whole table, without bringing it into one task."""
+"""Running totals within an array, and over a whole table without bringing it into one task."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,23 @@ from vinledger.operators.ordering import in_slices
 from vinledger.sources.scratch import materialize
 
 
+def running_totals(numbers: Column) -> Column:
+    """For each element of a non-empty array, its sum with all those before it.
+
+    Appending total after total would copy the array once per element. Here each of log n rounds
+    adds what lies twice as far back (Hillis and Steele, "Data Parallel Algorithms", 1986).
+    """
+
+    def reach_further(totals: Column, step: Column) -> Column:
+        distance = F.pow(2, step).cast("int")
+        return F.transform(
+            totals, lambda total, place: total + F.ifnull(F.get(totals, place - distance), F.lit(0))
+        )
+
+    steps = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+    return F.aggregate(steps, numbers, reach_further)
+
+
 def with_partition_offsets(rows: DataFrame, partition: str, size: Column) -> DataFrame:
     """Add `partition_offset`, the total `size` of all rows with a smaller `partition`.
 

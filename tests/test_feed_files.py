@@ -84,6 +84,16 @@ def test_lines_that_make_no_record_are_set_aside_one_by_one(spark, tmp_path, mon
     }
 
 
+def test_records_and_bad_lines_come_from_one_pass(spark, tmp_path):
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n{feed_line(vin='A')}\n")
+    (tmp_path / "short.csv").write_text(f"{HEADER};COLOR\n{feed_line(vin='B')}\n")
+    feed = read_feed(spark, str(tmp_path))
+    assert sorted(feed.bad_lines.inputFiles()) == sorted(feed.screened.inputFiles())
+    assert bag(feed.bad_lines, "line_text") == Counter([(feed_line(vin="B"),)])
+    assert bag(feed.screened, "vin") == Counter([("A",)])
+    assert "extras" not in feed.screened.columns
+
+
 def test_a_file_from_windows_is_read(spark, tmp_path):
     header = ";".join(f'"{name}"' for name in FEED_HEADERS.values())
     line = feed_line(vin="#A", phone1="007", remarks='"x;""y"""')

@@ -35,18 +35,22 @@ class LandedFeed:
 
 
 def _land(text: TextFiles, form: FeedFormat) -> LandedFeed:
-    """Parse and screen the records once, so that every output sees the same rows."""
-    judged = parsing.judge_lines(text.lines, form)
+    """Parse and screen each line once, so that every output sees the same rows."""
+    inspected = parsing.inspect_files(text.lines, form)
+    judged = parsing.judge_lines(text.lines, inspected, form)
     place = F.col("file_number") * LINES_PER_FILE_NUMBER + F.col("line_no")
     row_id = F.coalesce(parsing.given_id(), -place).alias("row_id")
-    records = parsing.parse_records(judged, form, row_id).select("row_id", *FEED_FIELDS, "extras")
-    screened, with_extras = materialize_and_count(screen(records), F.col("extras").isNotNull())
+    reason = F.col("reason")
+    bad_text = F.when(reason.isNotNull(), F.col("line_text")).alias("line_text")
+    parsed = parsing.parse_lines(judged, form, row_id, reason, bad_text)
+    landed, with_extras = materialize_and_count(screen(parsed), F.col("extras").isNotNull())
+    screened = landed.where(reason.isNull()).select("row_id", *FEED_FIELDS, "extras", "rejected")
 
-    checked = text.files.join(parsing.check_files(text.lines, form), "file_name", "left")
+    checked = text.files.join(inspected.select(*parsing.CHECK_COLUMNS), "file_name", "left")
     verdict = F.coalesce("fault", "verdict", F.lit("empty"))
     return LandedFeed(
         screened=screened if with_extras else screened.drop("extras"),
-        bad_lines=parsing.unreadable_lines(judged),
+        bad_lines=parsing.unreadable_lines(landed),
         files=checked.withColumn("verdict", verdict).drop("fault"),
     )
 

@@ -42,6 +42,8 @@ STANDARD = FeedFormat()
 # As the dealers' own exporting tools write them.
 RAW = FeedFormat(full_quoting=False, missing_words=True, id_column=None)
 
+CHECK_COLUMNS = ("file_name", "verdict", "data_lines", "missing_names", "extra_names")
+
 
 def _is_header() -> Column:
     return F.col("line_no") == 1
@@ -93,8 +95,24 @@ def _header_fault(names: Column) -> Column:
     )
 
 
-def check_files(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
-    """One row per file: its `verdict`, `data_lines`, and its missing and extra column names."""
+def _layout(names: Column, form: FeedFormat) -> Column:
+    """A header's `width`, and the places of its fields, extras and id."""
+
+    def place_of(name: Column) -> Column:
+        return F.array_position(names, name).cast("int") - 1
+
+    def placed(name: Column) -> Column:
+        return F.struct(name.alias("name"), place_of(name).alias("place"))
+
+    return F.struct(
+        F.size(names).alias("width"),
+        F.transform(F.lit(list(FEED_HEADERS.values())), place_of).alias("field_places"),
+        F.transform(_extra_names(names, form), placed).alias("extra_places"),
+        place_of(F.lit(form.id_column).cast("string")).alias("id_place"),
+    )
+
+
+def _described_files(lines: DataFrame, form: FeedFormat) -> DataFrame:
     text, names = F.col("text"), F.col("names")
     files = (
         with_bare_text(lines)
@@ -112,42 +130,32 @@ def check_files(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
         "data_lines",
         F.ifnull(_missing_names(names), F.array()).alias("missing_names"),
         F.ifnull(_extra_names(names, form), F.array()).alias("extra_names"),
+        F.when(_header_fault(names).isNull(), _layout(names, form)).alias("layout"),
     )
 
 
-def is_usable() -> Column:
-    """Whether a file with that `verdict` is read."""
-    return F.col("verdict").isin("ok", "header_only")
-
+def check_files(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
+    """One row per file: its `verdict`, `data_lines`, and its missing and extra column names."""
+    return _described_files(lines, form).select(*CHECK_COLUMNS)
 
-def unusable_files(lines: DataFrame) -> DataFrame:
-    """The checks of those files whose header keeps them from being read."""
-    return check_files(lines).where(~is_usable())
 
+def inspect_files(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
+    """As `check_files`, but stored, and with the `layout` by which a usable file is parsed."""
+    return materialize(_described_files(lines, form))
 
-def _layouts(lines: DataFrame, form: FeedFormat) -> DataFrame:
-    """For each file with a usable header: its `width` and where fields, extras and id stand."""
-    names = F.col("names")
 
-    def place_of(name: Column) -> Column:
-        return F.array_position(names, name).cast("int") - 1
+def is_usable() -> Column:
+    """Whether a file with that `verdict` is read."""
+    return F.col("verdict").isin("ok", "header_only")
 
-    def placed(name: Column) -> Column:
-        return F.struct(name.alias("name"), place_of(name).alias("place"))
 
-    headers = filled_lines(lines.where(_is_header()))
-    headers = headers.withColumn("names", _names_in(F.col("text"), form))
-    return headers.where(_header_fault(names).isNull()).select(
-        "file_name",
-        F.size(names).alias("width"),
-        F.transform(F.lit(list(FEED_HEADERS.values())), place_of).alias("field_places"),
-        F.transform(_extra_names(names, form), placed).alias("extra_places"),
-        place_of(F.lit(form.id_column).cast("string")).alias("id_place"),
-    )
+def unusable_files(files: DataFrame) -> DataFrame:
+    """The checks of those inspected files whose header keeps them from being read."""
+    return files.where(~is_usable()).select(*CHECK_COLUMNS)
 
 
-def judge_lines(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
-    """The data lines with their file's layout, their `cells` and the `reason` against them."""
+def judge_lines(lines: DataFrame, files: DataFrame, form: FeedFormat = RAW) -> DataFrame:
+    """The data lines of inspected `files`, with their layout, `cells` and `reason` against them."""
     cells, width = F.col("cells"), F.col("width")
     split = split_cells(F.col("text"), lenient=form.full_quoting)
     reason = (
@@ -156,7 +164,7 @@ def judge_lines(lines: DataFrame, form: FeedFormat = RAW) -> DataFrame:
         .when(F.size(cells) < width, "too_few_fields")
         .when(F.size(cells) > width, "too_many_fields")
     )
-    layouts = materialize(_layouts(lines, form))
+    layouts = files.where(is_usable()).select("file_name", "layout.*")
     if form.full_quoting:
         lines = whole_records(lines, layouts.select("file_name", width))
     return (
@@ -178,8 +186,8 @@ def given_id() -> Column:
     return unquoted(F.get("cells", F.col("id_place"))).try_cast("bigint")
 
 
-def parse_records(judged: DataFrame, form: FeedFormat = RAW, *also: Column) -> DataFrame:
-    """All other judged lines, as the feed fields and `extras`, a list of names with values."""
+def parse_lines(judged: DataFrame, form: FeedFormat, *also: Column) -> DataFrame:
+    """Judged lines as the feed fields and `extras`, which mean nothing if there is a `reason`."""
     cells, places = F.col("cells"), F.col("field_places")
     words = MISSING_VALUE_WORDS if form.missing_words else ()
 
@@ -192,9 +200,12 @@ def parse_records(judged: DataFrame, form: FeedFormat = RAW, *also: Column) -> D
         return F.struct(extra["name"].alias("name"), value.alias("value"))
 
     fields = {field: F.get(cells, places[index]) for index, field in enumerate(FEED_FIELDS)}
-    extras = F.when(F.size("extra_places") > 0, F.transform("extra_places", valued))
-    return (
-        judged.where(F.col("reason").isNull())
-        .select("file_name", "line_no", *named(fields), extras.alias("extras"), *also)
-        .withColumns({field: value_of(F.col(field)) for field in FEED_FIELDS})
-    )
+    has_extras = F.col("reason").isNull() & (F.size("extra_places") > 0)
+    extras = F.when(has_extras, F.transform("extra_places", valued))
+    picked = judged.select("file_name", "line_no", *named(fields), extras.alias("extras"), *also)
+    return picked.withColumns({field: value_of(F.col(field)) for field in FEED_FIELDS})
+
+
+def parse_records(judged: DataFrame, form: FeedFormat = RAW) -> DataFrame:
+    """The readable lines, as the feed fields and `extras`, a list of names with values."""
+    return parse_lines(judged.where(F.col("reason").isNull()), form)

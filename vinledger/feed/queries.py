@@ -31,14 +31,15 @@ def feed_file_ingest(spark: SparkSession, source: Source, out_dir: str | None =
     `file_quarantine` and `line_quarantine` together.
     """
     lines, store = open_tables(spark, source).feed_lines, Store(spark, out_dir)
-    judged = parsing.judge_lines(lines)
+    files = parsing.inspect_files(lines)
+    judged = parsing.judge_lines(lines, files)
     records = parsing.parse_records(judged).withColumns(
         {"extras": parsing.extras_as_text(), "state": F.lit(PENDING)}
     )
     commit = store.replace_all(
         "feed_file_ingest",
         feed_records=records,
-        file_quarantine=parsing.unusable_files(lines),
+        file_quarantine=parsing.unusable_files(files),
         line_quarantine=parsing.unreadable_lines(judged),
     )
     return store.read("feed_records", records.schema, commit)
@@ -52,7 +53,8 @@ def feed_line_quarantine(
     One row per such line, with the `reason`: 'bad_header', 'bad_quotes', 'too_few_fields'
     or 'too_many_fields'. Publishes `line_quarantine`.
     """
-    judged = parsing.judge_lines(open_tables(spark, source).feed_lines)
+    lines = open_tables(spark, source).feed_lines
+    judged = parsing.judge_lines(lines, parsing.inspect_files(lines))
     return Store(spark, out_dir).replace("line_quarantine", parsing.unreadable_lines(judged))
 
 

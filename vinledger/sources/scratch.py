@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -33,15 +33,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return TemporaryFolder(spark, shared_folder(spark)).path
 
 
-def materialize(frame: DataFrame, scoped: bool = True) -> DataFrame:
+def materialize(
+    frame: DataFrame, scoped: bool = True, options: Mapping[str, int] | None = None
+) -> DataFrame:
     """Compute `frame` once and read it back, with its lineage cut and its size known.
 
     The files stay until they are released: by `release`, by the end of the application or, if
-    `scoped`, by the end of the `scratch_scope` that they were made in.
+    `scoped`, by the end of the `scratch_scope` that they were made in. `options` go to the
+    Parquet writer.
     """
     spark = frame.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    frame.write.parquet(f"{folder.path}/rows")
+    frame.write.options(**(options or {})).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
     _FOLDER_OF[stored] = folder
     if scoped:

@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import ODD_DOCS, as_ids, documents, prose, sample_texts, token_ids
 from tests.support import sample_dir
+from vinledger.llm import packing
 from vinledger.llm.packing import file_order, pack_sequences
 from vinledger.llm.queries import packed_pieces
 
@@ -55,6 +56,22 @@ def test_written_order_is_kept_however_the_files_are_split(spark, vocabulary, tm
     assert pieces_of(sequences) == plain_pieces(rows, 2048)
 
 
+def test_no_window_is_lost_when_the_stored_ids_are_read_in_other_batches(
+    spark, vocabulary, monkeypatch
+):
+    cut = packing._cut
+
+    # Spark splits files by its number of cores, which a lost executor changes between two reads.
+    def unevenly(size, stored_type, complete, batches):
+        single_rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+        return cut(size, stored_type, complete, single_rows if complete else batches)
+
+    monkeypatch.setattr(packing, "_cut", unevenly)
+    rows = [(n, prose(n, n)) for n in range(90)]
+    sequences = pack_sequences(documents(spark, rows), vocabulary, 1, size=16).collect()
+    assert pieces_of(sequences) == plain_pieces(rows, 16)
+
+
 def test_every_id_of_the_sample_lies_in_one_piece(spark):
     ids = {i: token_ids(text, 1) for i, text in sample_texts(sample_dir("sf0.001")).items()}
     pieces = packed_pieces(spark, sample_dir("sf0.001")).collect()

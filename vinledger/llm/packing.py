@@ -1,8 +1,10 @@
 """Packing by concatenating all documents' ids and cutting the stream into equal windows.
 
-The first pass encodes each partition and stores its ids. Prefix sums over the partitions'
-totals then tell the second pass where each document lies in the stream, so it cuts windows
-where the ids are. Only the few windows that straddle two batches are shuffled.
+The first pass encodes each partition and stores its ids, one row for each *bundle* of neighbouring
+documents. Prefix sums over the partitions' totals then tell the second pass where each bundle
+lies in the stream, so it cuts windows where the ids are. Only the few windows that straddle two
+bundles are shuffled. The stored rows alone decide which those are, so it doesn't matter if Spark
+splits the files differently from one read to the next, as it does after losing an executor.
 """
 
 from collections import Counter
@@ -31,9 +33,14 @@ from vinledger.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-_IDS_AT_A_TIME = 1 << 21
+_WINDOWS_PER_BUNDLE = 64
+# Bundles are wide rows, of which Spark would read a whole row group at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
 
-_ENCODED = "partition STRING, before BIGINT, doc_id BIGINT, doc_tokens BIGINT, ids BINARY"
+_BUNDLES = (
+    "partition STRING, before BIGINT, n_tokens BIGINT, "
+    "doc_ids ARRAY<BIGINT>, doc_tokens ARRAY<BIGINT>, ids BINARY"
+)
 _PIECE = "doc_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT"
 _WINDOWS = f"sequence_id BIGINT, ids BINARY, pieces ARRAY<STRUCT<{_PIECE}>>"
 
@@ -54,35 +61,38 @@ def file_order() -> Column:
     return F.concat(_sortable(F.length(name)), name, split, partition_order())
 
 
-def _encode(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Batches:
+def _encode(vocabulary: Vocabulary, end_id: int, bundle_ids: int, batches: Batches) -> Batches:
     encoder, totals = Encoder(vocabulary, end_id), Counter()
     for batch in batches:
         for stretch in runs(batch["partition"].dictionary_encode().indices.to_numpy()):
             docs, partition = batch[stretch], batch["partition"][stretch.start].as_py()
             for rows, texts in text_portions(docs["text"], PORTION_BYTES):
                 ids, lengths = encoder.encode(texts)
-                offsets = offsets_of(lengths)
+                cuts = np.array([0, *(bundle.stop for bundle in portions(lengths, bundle_ids))])
+                offsets = offsets_of(lengths)[cuts]
                 yield pa.record_batch(
                     {
-                        "partition": docs["partition"][rows],
+                        "partition": pa.repeat(partition, len(cuts) - 1),
                         "before": totals[partition] + offsets[:-1],
-                        "doc_id": docs["doc_id"][rows],
-                        "doc_tokens": lengths,
+                        "n_tokens": np.diff(offsets),
+                        "doc_ids": to_lists(docs["doc_id"][rows], cuts),
+                        "doc_tokens": to_lists(lengths, cuts),
                         "ids": to_binaries(ids, offsets),
                     }
                 )
                 totals[partition] += len(ids)
 
 
-def _windows(docs: pa.RecordBatch, size: int, stored_type: np.dtype) -> pa.RecordBatch:
-    """Cut documents that are neighbours in the stream; the outer windows may be incomplete."""
-    begin, tokens = docs["begin"].to_numpy(), docs["doc_tokens"].to_numpy()
-    end = begin + tokens
+def _windows(bundle: pa.StructScalar, size: int, stored_type: np.dtype) -> pa.RecordBatch:
+    """Cut one bundle; its outer windows may be incomplete."""
+    tokens = bundle["doc_tokens"].values.to_numpy()
+    end = bundle["begin"].as_py() + np.cumsum(tokens)
+    begin = end - tokens
     spanned = (end - 1) // size - begin // size + 1
     doc, window = owners_of(spanned), ranges(begin // size, spanned)
     low, high = np.maximum(begin[doc], window * size), np.minimum(end[doc], (window + 1) * size)
     pieces = {
-        "doc_id": docs["doc_id"].take(doc),
+        "doc_id": bundle["doc_ids"].values.take(doc),
         "start": low - begin[doc],
         "length": high - low,
         "doc_tokens": tokens[doc],
@@ -90,7 +100,7 @@ def _windows(docs: pa.RecordBatch, size: int, stored_type: np.dtype) -> pa.Recor
     }
 
     sequence_ids, first_piece = np.unique(window, return_index=True)
-    ids = to_bytes(docs["ids"])[0].view(stored_type).astype(ID_TYPE)
+    ids = np.frombuffer(bundle["ids"].as_buffer(), stored_type).astype(ID_TYPE)
     return pa.record_batch(
         {
             "sequence_id": sequence_ids,
@@ -103,14 +113,12 @@ def _windows(docs: pa.RecordBatch, size: int, stored_type: np.dtype) -> pa.Recor
 
 
 def _cut(size: int, stored_type: np.dtype, complete: bool, batches: Batches) -> Batches:
-    """Either the complete windows of the documents, or the fragments beside them."""
+    """Either the complete windows of the bundles, or the fragments at their ends."""
     for batch in batches:
-        tokens = batch["doc_tokens"].to_numpy()
-        for neighbours in runs(batch["begin"].to_numpy() - offsets_of(tokens)[:-1]):
-            for rows in portions(tokens[neighbours], _IDS_AT_A_TIME):
-                windows = _windows(batch[neighbours][rows], size, stored_type)
-                is_full = np.diff(to_bytes(windows["ids"])[1]) == size * ID_TYPE.itemsize
-                yield windows.filter(is_full == complete)
+        for bundle in batch.to_struct_array():
+            windows = _windows(bundle, size, stored_type)
+            is_full = np.diff(to_bytes(windows["ids"])[1]) == size * ID_TYPE.itemsize
+            yield windows.filter(is_full == complete)
 
 
 def _join_fragments(fragments: DataFrame, size: int, pad_id: int) -> DataFrame:
@@ -147,13 +155,16 @@ def pack_sequences(
     needs. Rows with null or repeated ids are each packed. Other columns are ignored, and no
     documents give no sequences.
     """
+    if size < 1:
+        raise ValueError("a sequence must hold at least one id")
     partition = (partition_order() if order is None else order).alias("partition")
     texts = docs.select(partition, F.col("doc_id").cast("bigint"), "text")
-    encoded = materialize(texts.mapInArrow(partial(_encode, vocabulary, end_id), _ENCODED))
+    encode = partial(_encode, vocabulary, end_id, size * _WINDOWS_PER_BUNDLE)
+    bundles = materialize(texts.mapInArrow(encode, _BUNDLES), options=_SMALL_ROW_GROUPS)
 
     begin = (F.col("partition_offset") + F.col("before")).alias("begin")
-    placed = with_partition_offsets(encoded, "partition", F.col("doc_tokens"))
-    placed = placed.select(begin, "doc_id", "doc_tokens", "ids")
+    placed = with_partition_offsets(bundles, "partition", F.col("n_tokens"))
+    placed = placed.select(begin, "doc_ids", "doc_tokens", "ids")
 
     cut = partial(_cut, size, vocabulary.narrowest_type(end_id))
     complete = placed.mapInArrow(partial(cut, True), _WINDOWS)

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from functools import cache
 from math import log2
@@ -43,6 +44,7 @@ def plain_loss(text: str, training: list, size: int, corpus: list, shape: ModelS
 )
 def test_losses_equal_those_of_models_trained_without_the_document(spark, order, target):
     rows = [*ODD_DOCS, *((20 + n, prose(n)) for n in range(3)), (30, junk(2))]
+    rows += [(21, prose(1))] * 4 + [(None, prose(9))] * 2
     shape, corpus, expected = ModelShape(order), [text for _, text in rows], Counter()
     chosen = set(target) - {None}
     for place, (doc_id, text) in enumerate(rows):
@@ -66,6 +68,13 @@ def test_counts_that_travel_several_hops_give_the_same_scores(spark, monkeypatch
     assert bag(cross_entropy_difference(docs, target, block_bytes=1_600)) == direct
 
 
+def test_texts_under_repeated_ids_are_dealt_into_blocks_only_once(spark):
+    scores = cross_entropy_difference(documents(spark, ODD_DOCS), spark.range(8).toDF("doc_id"))
+    assert len(scores.collect()) == len(ODD_DOCS)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(block#", plan)
+
+
 def test_no_documents_give_no_scores(spark):
     ids = spark.range(3).toDF("doc_id")
     assert cross_entropy_difference(documents(spark, []), ids).count() == 0

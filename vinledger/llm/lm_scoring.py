@@ -7,7 +7,8 @@ doesn't win by having seen more text. They share one vocabulary, every word of t
 frequencies are the distribution that both fall back on. Nothing is pruned or sampled.
 
 The models are never in one place. Documents are dealt into blocks; each block counts its own
-n-grams, learns their totals through `gram_totals`, and scores its documents from those.
+n-grams, learns their totals through `gram_totals`, and scores its documents from those. Equal rows
+are folded into one beforehand, so no block grows with the number of a document's `copies`.
 """
 
 from dataclasses import dataclass
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.text import or_empty
 from vinledger.llm.arrays import offsets_of, owners_of, scramble, to_bytes
+from vinledger.llm.documents import Decisions
 from vinledger.llm.gram_totals import REQUESTS, Network, totals_in
 from vinledger.llm.texts import hash_slices, split_words, text_portions
-from vinledger.operators.frames import union_all
+from vinledger.operators.frames import expand_copies, union_all
+from vinledger.operators.joins import keep_matching
+from vinledger.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 
@@ -32,7 +36,8 @@ _PUNCTUATION = ".,;:"
 _EMPTY, _START, _END = map(np.uint64, (0, 1, 2))
 
 _SCORES = (
-    "doc_id BIGINT, in_target BOOLEAN, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE"
+    "doc_id BIGINT, copies BIGINT, in_target BOOLEAN, n_tokens BIGINT, "
+    "target_loss DOUBLE, background_loss DOUBLE"
 )
 
 
@@ -67,7 +72,7 @@ class _Block:
     def __init__(self, rows: pa.Table, order: int) -> None:
         docs = rows.filter(rows["text"].is_valid())
         target_ids = rows["doc_id"].filter(rows["text"].is_null()).combine_chunks()
-        self.doc_ids = docs["doc_id"]
+        self.doc_ids, self.copies = docs["doc_id"], docs["copies"].to_numpy()
         self.in_target = pc.is_in(self.doc_ids, target_ids, skip_nulls=True).to_numpy()
 
         texts = docs["text"].combine_chunks()
@@ -89,14 +94,22 @@ class _Block:
         counts[0] = len(chosen[0])
         return grams, counts
 
+    def tally(self, known: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The counts of the `known` n-grams when each document is taken so many `times`."""
+        totals = np.zeros(len(known), np.int64)
+        for weight in np.unique(times[times > 0]):
+            grams, counts = self.distinct_grams(np.repeat(times == weight, self.lengths))
+            totals[np.searchsorted(known, grams)] += weight * counts
+        return totals
+
 
 def _count_block(shape: ModelShape, network: Network, rows: pa.Table) -> pa.Table:
     block = _Block(rows, shape.order)
-    grams, background = block.distinct_grams(slice(None))
-    target_grams, target_counts = block.distinct_grams(np.repeat(block.in_target, block.lengths))
-    target = np.zeros_like(background)
-    target[np.searchsorted(grams, target_grams)] = target_counts
-    counts = {"target": target, "background": background}
+    grams, once_each = block.distinct_grams(slice(None))
+    counts = {
+        "target": block.tally(grams, block.copies * block.in_target),
+        "background": once_each + block.tally(grams, block.copies - 1),
+    }
     return network.ask(rows["block"][0].as_py(), grams, counts)
 
 
@@ -132,6 +145,7 @@ def _score_block(shape: ModelShape, rows: pa.Table, answers: pa.Table) -> pa.Tab
     return pa.table(
         {
             "doc_id": block.doc_ids,
+            "copies": block.copies,
             "in_target": block.in_target,
             "n_tokens": block.lengths,
             "target_loss": mean_losses(target, block.in_target),
@@ -140,6 +154,28 @@ def _score_block(shape: ModelShape, rows: pa.Table, answers: pa.Table) -> pa.Tab
     )
 
 
+def _routed(texts: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Each distinct row with its `copies` and `route`, and the target's ids on the same routes.
+
+    A row is routed by its id, and so meets its place in the target without a join. Only where
+    an id repeats, which may be without bound, are the rows folded and routed by their text too.
+    """
+    by_id, once = {"route": F.xxhash64("doc_id")}, F.lit(1).cast("bigint")
+    marks = target_ids.dropna().distinct().withColumns(by_id)
+    # Inside a struct, a null id joins like any other.
+    rows = texts.withColumns({"key": F.struct("doc_id"), "copies": once, **by_id})
+    repeated = Decisions(rows.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if not repeated.count:
+        return union_all(rows.drop("key"), marks)
+
+    equal = repeated.attach_to(rows, "key", "left_semi").groupBy("doc_id", "text")
+    route = F.xxhash64("doc_id", "text").alias("route")
+    folded = materialize(equal.agg(F.count("*").alias("copies"), route))
+    their_marks = keep_matching(folded.select("doc_id", "route"), target_ids, "doc_id")
+    alone = repeated.attach_to(rows, "key", "left_anti").drop("key")
+    return union_all(alone, marks, folded, their_marks)
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
@@ -164,9 +200,8 @@ def cross_entropy_difference(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     network = Network.of_at_least(max(ceil(size / block_bytes), cores))
 
-    route = F.xxhash64(F.coalesce(doc_id, F.xxhash64("text")))
-    rows = union_all(texts, target.select(doc_id).dropna().distinct())
-    rows = rows.withColumn("block", F.pmod(route, F.lit(network.nodes)).cast("int"))
+    block_of_row = F.pmod("route", F.lit(network.nodes)).cast("int")
+    rows = _routed(texts, target.select(doc_id)).withColumn("block", block_of_row).drop("route")
 
     def count(block: pa.Table) -> pa.Table:
         return _count_block(shape, network, block)
@@ -178,4 +213,5 @@ def cross_entropy_difference(
     blocks = rows.groupBy("block")
     totals = network.answers(blocks.applyInArrow(count, REQUESTS))
     scores = blocks.cogroup(totals.groupBy("sender")).applyInArrow(score, _SCORES)
-    return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    scores = scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    return expand_copies(scores).drop("copy")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -95,8 +96,9 @@ def as_ids(binary: bytes) -> list[int]:
 
 
 def by_id(row: tuple) -> tuple:
-    """A sort key for documents: by id with null last, then by text."""
-    return row[0] is None, row[0] or 0, row[1] or ""
+    """A sort key for documents: by id with null last, then by the text's signed XXH64."""
+    version = xxh64_digest((row[1] or "").encode(), seed=42)
+    return row[0] is None, row[0] or 0, int.from_bytes(version, signed=True)
 
 
 def components(fingerprints: Iterable[int], max_distance: int) -> dict[int, int]:

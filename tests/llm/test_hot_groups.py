@@ -1,4 +1,4 @@
-"""When one text, source or host holds a third of all rows, no task gets it all, nor its square."""
+"""When one text, id, source or host has a third of all rows, no task gets it, nor its square."""
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -8,7 +8,9 @@ from tests.llm.support import prose
 from tests.task_load import CLUSTER_IN_MINIATURE, load_of
 from vinledger.llm import documents, queries
 from vinledger.llm.chat import format_conversations
+from vinledger.llm.lm_scoring import cross_entropy_difference
 from vinledger.llm.tables import read_table
+from vinledger.llm.token_files import read_token_files, write_token_files
 
 ROWS = 6_000
 
@@ -57,3 +59,30 @@ def test_a_conversation_with_one_turn_number_is_spread(spark, configure, hot_cor
 
     configure(CLUSTER_IN_MINIATURE)
     assert 0 < load_of(spark, job).rows_into_one_task < ROWS // 3
+
+
+@pytest.fixture
+def hot_ids(spark, hot_corpus):
+    """A third of the rows are one row over and over, and another third share only their id."""
+    docs = read_table(spark, hot_corpus, "documents")
+    return docs.selectExpr("IF(doc_id % 3 < 2, doc_id % 3, doc_id) AS doc_id", "text")
+
+
+def test_rows_under_one_id_are_scored_by_many_tasks(spark, configure, hot_ids):
+    def job() -> None:
+        target = spark.range(2).toDF("doc_id")
+        scores = cross_entropy_difference(hot_ids, target, block_bytes=20_000).toArrow()
+        assert (scores.num_rows, sum(scores["in_target"].to_pylist())) == (ROWS, 2 * ROWS // 3)
+
+    configure(CLUSTER_IN_MINIATURE)
+    assert 0 < load_of(spark, job).rows_into_one_task < ROWS // 3
+
+
+def test_rows_under_one_id_are_written_by_many_tasks(
+    spark, configure, hot_ids, vocabulary, tmp_path
+):
+    configure(CLUSTER_IN_MINIATURE)
+    load = load_of(spark, lambda: write_token_files(hot_ids, str(tmp_path), vocabulary, 2))
+    assert 0 < load.rows_into_one_task < ROWS // 3
+    written = read_token_files(spark, str(tmp_path)).toArrow().sort_by("start")
+    assert written["doc_id"].to_pylist() == sorted(hot_ids.toArrow()["doc_id"].to_pylist())

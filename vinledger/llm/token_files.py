@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinledger.functions.text import or_empty
 from vinledger.llm.arrays import offsets_of, portions, to_binaries
 from vinledger.llm.planes import PlaneCodec
 from vinledger.llm.prefix_sums import with_partition_offsets
@@ -97,6 +98,17 @@ def _fill_shard(
     }
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Each `doc_id` and `text`, range-sorted by a key that also cuts between equal rows."""
+    keyed = docs.select(
+        F.col("doc_id").cast("bigint"),
+        "text",
+        F.xxhash64(or_empty("text")).alias("version"),
+        F.spark_partition_id().alias("origin"),
+    )
+    return keyed.orderBy(F.asc_nulls_last("doc_id"), "version", "origin").select("doc_id", "text")
+
+
 def write_token_files(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int, layout: Layout = Layout()
 ) -> None:
@@ -104,8 +116,8 @@ def write_token_files(
 
     `folder` must be shared by all executors and hold no index yet. A null or empty text is just
     the end id, and a long one spans as many chunks as it needs. Null ids come last, ties are
-    ordered by text, and repeated rows are each written. Other columns are ignored, and no
-    documents give an empty index.
+    ordered by a hash of the text, and repeated rows are each written. Rows that share an id are
+    still spread over tasks. Other columns are ignored, and no documents give an empty index.
     """
     files = FileSystem(docs.sparkSession, folder)
     if files.exists(f"{folder}/index"):
@@ -130,10 +142,8 @@ def write_token_files(
             yield pa.record_batch(place | shard)
             before += shard["n_tokens"][0]
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    by_id = F.col("doc_id").asc_nulls_last()
-    ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    shards = materialize(ordered.mapInArrow(write_partition, f"partition BIGINT, {_SHARD}"))
+    written = _in_order(docs).mapInArrow(write_partition, f"partition BIGINT, {_SHARD}")
+    shards = materialize(written)
 
     placed = with_partition_offsets(shards, "partition", F.col("n_tokens"))
     index = placed.withColumn("first_token", F.col("partition_offset") + F.col("first_token"))

@@ -12,7 +12,7 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, at, bag, run_sql, sample_dir, write_tables
-from vinledger.learning import companies, queries, segments
+from vinledger.learning import companies, linkage, queries, segments
 from vinledger.sql_texts import expand
 
 SHARES = ["unconfirmed_share", "no_survey_share", "no_phone_share"]
@@ -213,6 +213,33 @@ def test_frequent_registrants_keep_their_contacts_but_strangers_share_none(spark
     assert "none@mail.test" not in {row.email for row in records}
 
 
+def test_many_registrations_that_share_only_a_name_and_phone_are_one_buyer(spark, tmp_path):
+    buyers, _ = _registrations(1_000)
+    regulars = {"1000030": (30, "ROSALINDA", True), "1000025": (25, "EVARISTO", False)}
+    for phone, (times, name, has_document) in regulars.items():
+        row = {"first_name": name, "surname": "QUIJOZ", "phone": phone, "city_code": "1"}
+        for number in range(times):
+            document = str(number + 10) * 4 if has_document else None
+            buyers.append({**row, "buyer_id": len(buyers), "doc_number": document})
+
+    records = queries.learn_buyer_match(spark, write_tables(tmp_path, buyers=buyers))
+    found = bag(records.where("surname = 'QUIJOZ'"), "landline", "registrations")
+    assert found == Counter([("1000030", 30), ("1000025", 25)])
+
+
+def test_only_dissimilar_names_discount_a_contact_and_it_still_finds_candidates(spark, tmp_path):
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    holders = [(f"QUIJO{letter}ANDO", "1000001") for letter in letters]
+    holders += [(None, "1000002")] * 26
+    holders += [(letter * 9, "1000003") for letter in letters + "Z"]
+    rows = [{"buyer_id": n, "surname": s, "phone": phone} for n, (s, phone) in enumerate(holders)]
+    buyers = spark.read.parquet(f"{write_tables(tmp_path, buyers=rows)}/buyers.parquet")
+
+    traits = spark.createDataFrame(linkage.comparable_traits(buyers).toArrow())
+    assert bag(traits.where("numbers IS NOT NULL"), "phone") == Counter({("1000001",): 26})
+    assert (len(rows) - 2, len(rows) - 1) in bag(linkage.candidate_pairs(traits), "a", "b")
+
+
 def test_between_equally_frequent_values_the_one_saved_last_wins(spark, tmp_path):
     buyers, _ = _registrations(300)
     buyers += [{**buyers[1], "buyer_id": -n, "doc_number": "1", "email": f"{n}@x"} for n in (1, 2)]

@@ -9,7 +9,7 @@ from vinledger.functions.text import digits, or_null
 from vinledger.learning.match_model import CLOSE, DIFFERENT, EQUAL, UNKNOWN
 from vinledger.matching.buyers import MAX_HOLDERS, is_telling_name, similar_names
 from vinledger.operators.frames import union_all
-from vinledger.operators.joins import balanced_join
+from vinledger.operators.joins import balanced_join, drop_matching
 from vinledger.sources.scratch import materialize
 
 _TRAITS = ("given", "family", "doc_number", "doc_type", "address", "numbers", "city_code")
@@ -24,14 +24,54 @@ def _typed_contacts() -> Column:
     return F.array(email_key(), number("phone"), number("mobile"))
 
 
-def with_telling_contacts(buyers: DataFrame, holder: str) -> DataFrame:
-    """Set `address` and `numbers` to those that few different values of `holder` have."""
-    contact = F.explode(F.array_distinct(_typed_contacts())).alias("contact")
-    held = buyers.select("buyer_id", F.col(holder).alias("holder"), contact).dropna()
-    holders = held.groupBy("contact").agg(F.count_distinct("holder").alias("holders"))
+def _full_name() -> Column:
+    return F.concat_ws("", "given", "family").alias("text")
+
+
+def _held_contacts(buyers: DataFrame) -> DataFrame:
+    """A row for each different `contact` of each registration."""
+    return buyers.withColumn("contact", F.explode(F.array_distinct(F.array_compact("contacts"))))
+
+
+def _widely_held(held: DataFrame, holder: str) -> DataFrame:
+    """Each `contact` that many different values of `holder` have."""
+    holders = held.groupBy("contact").agg(F.count_distinct(holder).alias("holders"))
+    return holders.where(F.col("holders") > MAX_HOLDERS).select("contact")
+
+
+def _held_by_strangers(buyers: DataFrame) -> DataFrame:
+    """Each `contact` that many dissimilar names hold, however often each of them registered.
+
+    A name within two edits of a more frequent one is a spelling of it and isn't counted.
+    Registrations without a name are told apart by their document, or else each counts.
+    """
+    text = F.col("text")
+    nameless = F.coalesce(F.concat(F.lit("#"), "doc_number"), F.col("buyer_id").cast("string"))
+    names = (
+        _held_contacts(buyers)
+        .withColumn("text", _full_name())
+        .groupBy("contact", text, F.coalesce(or_null(text), nameless).alias("holder"))
+        .count()
+    )
+    crowds = materialize(balanced_join(names, _widely_held(names, "holder"), "contact"))
+
+    telling = crowds.where(is_telling_name(text))
+    others = telling.select("contact", text, "count").toDF("contact", "other_text", "other_count")
+    similar = similar_names(telling, ["contact"], by_length=True)
+    half = balanced_join(similar, telling, ["contact", "text"])
+    count, other_count = F.col("count"), F.col("other_count")
+    spellings = balanced_join(half, others, ["contact", "other_text"]).where(
+        (count < other_count) | ((count == other_count) & (text > F.col("other_text")))
+    )
+    return _widely_held(drop_matching(crowds, spellings, ["contact", "holder"]), "holder")
+
+
+def _without_contacts(buyers: DataFrame, common: DataFrame) -> DataFrame:
+    """Set `address` and `numbers` to those of the `contacts` that aren't among the `common`."""
+    held = _held_contacts(buyers).select("buyer_id", "contact")
     # At most three for each buyer.
     placeholders = (
-        balanced_join(held, holders.where(F.col("holders") > MAX_HOLDERS), "contact")
+        balanced_join(held, common, "contact")
         .groupBy("buyer_id")
         .agg(F.collect_list("contact").alias("placeholders"))
     )
@@ -40,36 +80,41 @@ def with_telling_contacts(buyers: DataFrame, holder: str) -> DataFrame:
         return F.when(F.array_contains("placeholders", contact), None).otherwise(contact)
 
     telling = {
-        "address": F.col("contacts")[0],
-        "numbers": F.nullif(F.array_compact(F.slice("contacts", 2, 2)), F.array()),
+        "address": F.col("kept")[0],
+        "numbers": F.nullif(F.array_compact(F.slice("kept", 2, 2)), F.array()),
     }
     return (
         buyers.join(placeholders, "buyer_id", "left")
-        .withColumn("contacts", F.transform(_typed_contacts(), unless_placeholder))
+        .withColumn("kept", F.transform("contacts", unless_placeholder))
         .withColumns(telling)
-        .drop("contacts", "placeholders")
+        .drop("kept", "placeholders")
     )
 
 
+def with_telling_contacts(traits: DataFrame, holder: str) -> DataFrame:
+    """Set `address` and `numbers` to those that few different values of `holder` have."""
+    return _without_contacts(traits, _widely_held(_held_contacts(traits), holder))
+
+
 def comparable_traits(buyers: DataFrame) -> DataFrame:
-    """Add the forms in which registrations are compared; very common contacts prove nothing."""
+    """Add the forms in which registrations are compared.
+
+    All `contacts` lead to candidates. As evidence, in `address` and `numbers`, those that many
+    dissimilar names hold prove nothing.
+    """
 
     def letters(name: str) -> Column:
         return F.nullif(or_null(name_letters(F.col(name))), F.lit(PLACEHOLDER_LETTERS))
 
     names = {"given": letters("first_name"), "family": letters("surname")}
-    return with_telling_contacts(buyers, holder="buyer_id").withColumns(names)
+    typed = materialize(buyers.withColumns({**names, "contacts": _typed_contacts()}))
+    return _without_contacts(typed, _held_by_strangers(typed))
 
 
 def _holders(traits: DataFrame) -> DataFrame:
     """Each buyer's name (`text`) with each `shared` identifier and that one's `first_holder`."""
-    others = F.array(F.concat(F.lit("#"), "doc_number"), "address")
-    identifiers = F.concat(others, F.ifnull("numbers", F.array()))
-    held = traits.select(
-        "buyer_id",
-        F.concat_ws("", "given", "family").alias("text"),
-        F.explode(identifiers).alias("shared"),
-    ).dropna()
+    identifiers = F.array_append("contacts", F.concat(F.lit("#"), "doc_number"))
+    held = traits.select("buyer_id", _full_name(), F.explode(identifiers).alias("shared")).dropna()
     firsts = (
         held.groupBy("shared")
         .agg(F.min("buyer_id").alias("first_holder"), F.max("buyer_id").alias("last_holder"))
@@ -93,7 +138,8 @@ def candidate_pairs(traits: DataFrame) -> DataFrame:
     # The first holder is compared with every name anyway.
     later = names.where((a != F.col("first_holder")) & is_telling_name(F.col("text")))
     others = later.select("shared", "text", a).toDF("shared", "other_text", "b")
-    half_named = balanced_join(similar_names(later, ["shared"]), later, ["shared", "text"])
+    similar = similar_names(later, ["shared"], by_length=True)
+    half_named = balanced_join(similar, later, ["shared", "text"])
     pairs = union_all(
         namesakes.select(a, "buyer_id").toDF("a", "b"),
         names.select("first_holder", a).toDF("a", "b"),

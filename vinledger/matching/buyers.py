@@ -30,10 +30,10 @@ def is_telling_name(letters: Column) -> Column:
     return (F.length(letters) >= _MIN_NAME_LETTERS) & ~letters.startswith(PLACEHOLDER_LETTERS)
 
 
-def similar_names(names: DataFrame, within: Sequence[str]) -> DataFrame:
+def similar_names(names: DataFrame, within: Sequence[str], by_length: bool = False) -> DataFrame:
     """The pairs of `text` at most two edits apart, in both orders and each with itself."""
     others = names.withColumnRenamed("text", "other_text")
-    return similar_texts(names, others, max_edits=2, pieces=6, within=within)
+    return similar_texts(names, others, max_edits=2, pieces=6, within=within, by_length=by_length)
 
 
 def duplicate_pairs(buyers: DataFrame) -> DataFrame:

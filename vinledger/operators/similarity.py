@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions.columns import one_row_each
-from vinledger.operators.joins import balanced_join
+from vinledger.operators.joins import balanced_join, keep_matching
 
 _LENGTH_CHANGES = (-1, 0, 1)
 
@@ -22,7 +22,13 @@ _Pairs = Sequence[tuple[int, int]]
 
 
 def _signatures(
-    texts: DataFrame, name: str, within: Sequence[str], pieces: int, gaps: _Pairs, growths: _Pairs
+    texts: DataFrame,
+    name: str,
+    within: Sequence[str],
+    pieces: int,
+    gaps: _Pairs,
+    growths: _Pairs,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """A row for each pair of pieces left out (`gaps`) and each way these may have grown."""
     text, size, gap1, gap2 = map(F.col, (name, "size", "gap1", "gap2"))
@@ -38,26 +44,35 @@ def _signatures(
     signature = F.xxhash64(*within, size, gap1, gap2, head, middle, tail)
 
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    grown = (
         texts.select(*within, text)
         .distinct()
         # Few bytes of text make many signatures, so tasks must not be sized by their input.
         .repartition(tasks, F.xxhash64(text, *within))
         .select("*", one_row_each(*({"growth1": one, "growth2": two} for one, two in growths)))
         .withColumn("size", F.length(text) - growth1 - growth2)
-        .select("*", one_row_each(*({"gap1": one, "gap2": two} for one, two in gaps)))
-        .select(*within, text, signature.alias("signature"))
     )
+    if sizes is not None:
+        possible = keep_matching(grown, sizes, [*within, "size"])
+        grown = possible.repartition(tasks, F.xxhash64(text, *within))
+    left_out = one_row_each(*({"gap1": one, "gap2": two} for one, two in gaps))
+    return grown.select("*", left_out).select(*within, text, signature.alias("signature"))
 
 
 def similar_texts(
-    left: DataFrame, right: DataFrame, max_edits: int, pieces: int, within: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    max_edits: int,
+    pieces: int,
+    within: Sequence[str] = (),
+    by_length: bool = False,
 ) -> DataFrame:
     """The distinct pairs of `left.text` and `right.other_text`, with their edit `distance`.
 
     Only rows equal in the `within` columns are paired. More `pieces` mean more
     signatures and fewer needless comparisons. `left` gets several times as many
-    signatures as `right`, so it should be the smaller side.
+    signatures as `right`, so it should be the smaller side. `by_length` spends a join
+    to spare it those for lengths that `right` doesn't have; the pairs are the same.
     """
     if max_edits == 1:
         gaps = [(piece, piece) for piece in range(pieces)]
@@ -67,9 +82,10 @@ def similar_texts(
         growths = list(product(_LENGTH_CHANGES, _LENGTH_CHANGES))
     else:
         raise ValueError(f"max_edits must be 1 or 2, not {max_edits}")
+    sizes = right.select(*within, F.length("other_text").alias("size")) if by_length else None
     # Spark would size the signatures by their much smaller texts, and might broadcast them.
     candidates = balanced_join(
-        _signatures(left, "text", within, pieces, gaps, growths).hint("merge"),
+        _signatures(left, "text", within, pieces, gaps, growths, sizes).hint("merge"),
         _signatures(right, "other_text", within, pieces, gaps, [(0, 0)]),
         [*within, "signature"],
     )

@@ -66,6 +66,20 @@ def test_odd_rows_and_other_partitions_give_the_same_whole_mix(spark):
     assert taken == sum(report["taken"].to_pylist())
 
 
+@pytest.mark.parametrize("draws", [400, 1_400])
+def test_a_target_can_fall_inside_a_group_of_repeated_rows(spark, small_batches, draws):
+    rows = [(1, "w " * 10, "a", tag) for tag in range(1_000)]
+    docs = documents(spark, rows, ", source STRING, tag INT")
+    mix = plan_mix(docs, schedule(spark, ("a", 0.0, 1.0)), budget=draws / 1_000)
+    report = mix.report().collect()
+    assert len(report) == 1_000 and taken_by_source(report) == {"a": 10 * draws}
+    positions = sorted(at for row in report for at in row.positions)
+    assert positions == pytest.approx((np.arange(draws) + 0.5) / draws)
+
+    times = Counter(row.tag for row in mix.documents().collect())
+    assert sorted(times.values()) == sorted(len(row.positions) for row in report if row.taken)
+
+
 def test_sources_take_the_weights_in_code_point_order_with_null_last(spark):
     docs = spark.createDataFrame([(s,) for s in (None, "é", "a", "Z", "a")], "source STRING")
     means = sharpening_schedule(docs, (5, 2, 1)).groupBy("source").avg("weight")

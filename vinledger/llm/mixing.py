@@ -93,16 +93,31 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
         words_per_area, exhausted = max(words_per_area, left / open_area), count
 
 
+def _drawn(rows: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """Each `row` with its `item`, once for each `position` that `items` have under its `key`."""
+    draws = Decisions(items.select(key, F.explode("positions").alias("position")))
+    return draws.attach_to(rows, key).select("position", "item", "row")
+
+
+def _ranked_copies(rows: DataFrame) -> DataFrame:
+    """Add a `rank` by `item`. Its copies go by their other columns, and may span many tasks."""
+    ties = {
+        "variant": F.xxhash64(F.col("row").cast("string"), F.to_json("row")),
+        "serial": F.monotonically_increasing_id(),
+    }
+    return with_total_before(materialize(rows.withColumns(ties)), ["item", *ties], F.lit(1), "rank")
+
+
 @dataclass(frozen=True)
 class Mix:
-    """What a curriculum takes of `docs`: `items` has each document's `positions`, one per epoch."""
+    """What a curriculum takes of `docs`: `items` has each row's `positions`, one per epoch."""
 
     docs: DataFrame
     items: DataFrame
 
     def report(self) -> DataFrame:
         """One row per row of `docs`, in training order, with the words `taken` and where."""
-        rows = expand_copies(self.items).select(
+        rows = self.items.select(
             F.col("item.document.doc_id"),
             "size",
             "source_size",
@@ -115,8 +130,16 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The rows of `docs`, once for each time they are taken, range-sorted by position."""
-        draws = Decisions(self.items.select("item", F.explode("positions").alias("position")))
-        drawn = draws.attach_to(self.docs.select(_item_key(), whole_row()), "item")
+        rows = self.docs.select(_item_key(), whole_row())
+        drawn = _drawn(rows, self.items.where(~F.col("repeated")), "item")
+
+        copies = self.items.where("repeated")
+        repeated = Decisions(copies.where(F.col("copy") == 1).select("item"))
+        if repeated.count:
+            # Ranked alike on both sides, each row meets the positions of exactly one copy.
+            ranked = _ranked_copies(repeated.attach_to(rows, "item", "left_semi"))
+            planned = with_total_before(copies, ["item", "copy"], F.lit(1), "rank")
+            drawn = drawn.unionByName(_drawn(ranked, planned, "rank"))
         return drawn.orderBy("position", "item").select("row.*")
 
 
@@ -131,7 +154,7 @@ def plan_mix(
     rows and `seed` always give the same mix.
 
     Null is a source like any other. Documents without words, and sources without weight, are
-    not taken. Rows equal in id, text and source each count, and are taken together. Points of
+    not taken. Rows equal in id, text and source each count, and are taken singly. Points of
     the schedule with a null or impossible progress or weight are ignored; of two at one
     progress the heavier holds. Other columns pass through, and no documents give no rows.
     """
@@ -148,13 +171,15 @@ def plan_mix(
     sources = materialize(queues.join(_integrate(schedule), "origin", "left").fillna({"area": 0}))
     targeted = balanced_join(queued, _with_targets(sources, budget, max_epochs), "origin")
 
-    middle, target = F.col("ahead") - F.col("queue_start") + words / 2, F.col("target")
+    rows = expand_copies(targeted.withColumn("repeated", F.col("copies") > 1))
+    size, target = F.col("size"), F.col("target")
+    middle = F.col("ahead") - F.col("queue_start") + (F.col("copy") - 0.5) * size
     demands = F.array([middle + epoch * F.col("source_size") for epoch in range(max_epochs)])
     positions = F.transform(
-        F.filter(demands, lambda demand: (demand < target) & (words > 0)),
+        F.filter(demands, lambda demand: (demand < target) & (size > 0)),
         lambda demand: _moment_of(demand / target * F.col("area"), F.col("ramps")),
     )
-    return Mix(docs, targeted.withColumn("positions", positions))
+    return Mix(docs, rows.withColumn("positions", positions))
 
 
 def sharpening_schedule(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:

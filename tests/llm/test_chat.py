@@ -16,7 +16,7 @@ def read_back(spark, rows: list[tuple], template: Template = Template(), **optio
     formatted = format_conversations(with_clashing_columns(messages), template, **options)
     parsed = formatted.withColumns(
         {
-            "messages": parse_messages("formatted", template),
+            "messages": parse_messages("formatted", template, F.col("resumed_role")),
             "trained": texts_under_loss(F.col("formatted"), F.col("loss_spans"), template),
         }
     )
@@ -94,6 +94,17 @@ def test_parts_stay_bounded_whatever_the_turn_numbers(spark, small_batches):
     }
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_the_joined_parts_are_the_uncut_text(spark, size):
+    roles = ["user"] * 2 + ["assistant"] * 7 + ["<s>"] * 4 + [""] * 3 + ["assistant"]
+    rows = [(1, turn, role, "é<|more|>" * (turn % 4)) for turn, role in enumerate(roles)]
+    [whole] = read_back(spark, rows).values()
+    parts = [part for _, part in sorted(read_back(spark, rows, messages_per_part=size).items())]
+    assert "".join(part.formatted for part in parts) == whole.formatted
+    assert [message for part in parts for message in part.messages] == [row[2:] for row in rows]
+    assert [text for part in parts for text in part.trained] == whole.trained
+
+
 def test_loss_spans_fit_at_every_length_and_for_an_escaped_role(spark):
     rows = [(count, turn, "<s>", "é" * turn) for count in range(1, 35) for turn in range(count)]
     for (count, _), result in read_back(spark, rows, trained_role="<s>").items():

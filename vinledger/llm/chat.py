@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.functions.columns import ColumnOrName
+from vinledger.functions.columns import ColumnOrName, one_row_each
 from vinledger.functions.text import or_empty
 from vinledger.llm.documents import Decisions
 from vinledger.llm.prefix_sums import running_totals, with_total_before
@@ -80,16 +80,19 @@ def _merge_turns(messages: Column) -> Column:
     return F.zip_with(F.array_remove(cuts, count), F.array_remove(cuts, 0), turn)
 
 
-def _render(turns: Column, template: Template) -> Column:
-    def written(turn: Column) -> Column:
+def _render(turns: Column, template: Template, resumes: Column, goes_on: Column) -> Column:
+    """The text of a part, which `resumes` a turn of the part before or `goes_on` in the next."""
+
+    def written(turn: Column, place: Column) -> Column:
         header = F.concat(F.lit(template.turn_start), turn["role"], F.lit(template.role_end))
-        body = F.array_join(turn["texts"], template.message_break)
-        return F.concat(header, body, F.lit(template.turn_end))
+        opening = F.when((place == 0) & resumes, template.message_break).otherwise(header)
+        return F.concat(opening, F.array_join(turn["texts"], template.message_break))
 
-    return F.array_join(F.transform(turns, written), "")
+    ending = F.when(goes_on, "").otherwise(template.turn_end)
+    return F.concat(F.array_join(F.transform(turns, written), template.turn_end), ending)
 
 
-def _loss_spans(messages: Column, template: Template, trained_role: str) -> Column:
+def _loss_spans(messages: Column, template: Template, trained_role: str, resumes: Column) -> Column:
     """Where `_render` puts the trained texts, from the bytes that it writes for each message."""
     header = len((template.turn_start + template.role_end).encode())
     between, footer = len(template.message_break.encode()), len(template.turn_end.encode())
@@ -97,7 +100,7 @@ def _loss_spans(messages: Column, template: Template, trained_role: str) -> Colu
     def bytes_since_last_text(message: Column, place: Column) -> Column:
         opening = header + F.octet_length(message["role"])
         markers = (
-            F.when(place == 0, opening)
+            F.when(place == 0, F.when(resumes, between).otherwise(opening))
             .when(message["role"] == F.get(messages, place - 1)["role"], between)
             .otherwise(footer + opening)
         )
@@ -113,8 +116,15 @@ def _loss_spans(messages: Column, template: Template, trained_role: str) -> Colu
 
 
 def _in_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Add the `part` of each `message`, and how many `parts` its `conversation` has."""
-    first_of_one = {"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")}
+    """Add the `part` of each `message`, and how many `parts` its `conversation` has.
+
+    Further rows without a message tell a part the `role_before` it and the `role_after` it.
+    """
+    first_of_one = {
+        "part": F.lit(0).cast("bigint"),
+        "parts": F.lit(1).cast("bigint"),
+        **dict.fromkeys(("role_before", "role_after"), F.lit(None).cast("string")),
+    }
     long = Decisions(rows.groupBy("conversation").count().where(F.col("count") > size))
     if not long.count:
         return rows.withColumns(first_of_one)
@@ -124,10 +134,17 @@ def _in_parts(rows: DataFrame, size: int) -> DataFrame:
     distinct = of_long.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     queued = with_total_before(distinct, ["conversation", "message"], F.col("copies"), "ahead")
     starts = with_total_before(long.rows, ["conversation"], F.col("count"), "start")
-    cut = expand_copies(balanced_join(queued, starts, "conversation")).select(
-        *rows.columns,
-        F.floor((F.col("ahead") - F.col("start") + F.col("copy") - 1) / size).alias("part"),
-        F.ceil(F.col("count") / size).alias("parts"),
+    place = F.col("ahead") - F.col("start") + F.col("copy") - 1
+    part, role = F.floor(place / size), F.col("message.role")
+    entries = one_row_each(
+        {"part": part, "message": F.col("message")},
+        {"part": F.when(place % size == size - 1, part + 1), "role_before": role},
+        {"part": F.when(place % size == 0, part - 1), "role_after": role},
+    )
+    cut = (
+        expand_copies(balanced_join(queued, starts, "conversation"))
+        .select("conversation", F.ceil(F.col("count") / size).alias("parts"), entries)
+        .where(F.col("part").between(0, F.col("parts") - 1))
     )
     of_short = long.attach_to(rows, "conversation", "left_anti")
     return of_short.withColumns(first_of_one).unionByName(cut)
@@ -144,7 +161,9 @@ def format_conversations(
     Returns `conv_id`, its `part` (from 0) of so many `parts`, the `formatted` text and its
     `loss_spans`: the `start` (from 0) and `length`, in UTF-8 bytes, of each message of the
     `trained_role`. A conversation goes on in a new part after `messages_per_part` rows, whatever
-    their turn numbers, so that an endless one is spread over many rows and tasks.
+    their turn numbers, so that an endless one is spread over many rows and tasks. Joined in
+    order, the parts are exactly the uncut text. One that begins inside a turn has that turn's
+    `resumed_role`, which is otherwise null; spans count from the start of their own part.
 
     A null text or role is empty. Null turn numbers come last, ties are ordered by role and
     text, and repeated rows all stay. Rows with a null `conv_id` are one conversation. Other
@@ -161,22 +180,39 @@ def format_conversations(
     # Inside a struct, a null id joins like any other.
     rows = messages.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
     parts = _in_parts(rows, messages_per_part).groupBy("conversation.conv_id", "part", "parts")
-    ordered = parts.agg(F.sort_array(F.collect_list("message")).alias("messages"))
+    ordered = parts.agg(
+        F.sort_array(F.collect_list("message")).alias("messages"),
+        *(F.max(role).alias(role) for role in ("role_before", "role_after")),
+    )
+    own = F.col("messages")
+    resumes = F.col("role_before") == F.element_at(own, 1)["role"]
+    goes_on = F.col("role_after") == F.element_at(own, -1)["role"]
     return ordered.withColumns(
         {
-            "formatted": _render(_merge_turns(F.col("messages")), template),
-            "loss_spans": _loss_spans(F.col("messages"), template, trained_role),
+            "formatted": _render(_merge_turns(own), template, resumes, goes_on),
+            "loss_spans": _loss_spans(own, template, trained_role, resumes),
+            "resumed_role": F.when(resumes, template.unescape(F.col("role_before"))),
         }
-    ).drop("messages")
+    ).drop("messages", "role_before", "role_after")
+
 
+def parse_messages(
+    formatted: ColumnOrName, template: Template = Template(), resumed_role: Column | None = None
+) -> Column:
+    """The `role` and `text` of each message in a formatted text, as they were before merging.
 
-def parse_messages(formatted: ColumnOrName, template: Template = Template()) -> Column:
-    """The `role` and `text` of each message in a formatted text, as they were before merging."""
+    A part that begins inside a turn doesn't name its role: those messages get the
+    `resumed_role`, or null without one.
+    """
+    resumed_role = F.lit(None) if resumed_role is None else resumed_role
 
     def messages_of(turn: Column) -> Column:
         header = F.substring_index(turn, template.role_end, 1)
-        role = template.unescape(F.substr(header, F.lit(len(template.turn_start) + 1)))
-        body = F.substring_index(turn, template.role_end, -1)
+        named = template.unescape(F.substr(header, F.lit(len(template.turn_start) + 1)))
+        resumes = turn.startswith(template.message_break)
+        role = F.when(resumes, resumed_role).otherwise(named)
+        rest = F.substr(turn, F.lit(len(template.message_break) + 1))
+        body = F.when(resumes, rest).otherwise(F.substring_index(turn, template.role_end, -1))
         texts = F.split(body, _literally(template.message_break))
         return F.zip_with(
             F.array_repeat(role, F.size(texts)),

@@ -20,6 +20,8 @@ CLUSTER_IN_MINIATURE = {
 class Load:
     rows_into_one_task: int = 0
     rows_out_of_one_operator: int = 0
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 def load_of(spark, job) -> Load:
@@ -36,9 +38,12 @@ def load_of(spark, job) -> Load:
         lines.seek(start)
         for line in lines:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                shuffle = json.loads(line).get("Task Metrics", {}).get("Shuffle Read Metrics", {})
-                rows = shuffle.get("Total Records Read", 0)
+                task = json.loads(line).get("Task Metrics", {})
+                rows = task.get("Shuffle Read Metrics", {}).get("Total Records Read", 0)
                 load.rows_into_one_task = max(load.rows_into_one_task, rows)
+                written = task.get("Shuffle Write Metrics", {})
+                load.shuffled_rows += written.get("Shuffle Records Written", 0)
+                load.shuffled_bytes += written.get("Shuffle Bytes Written", 0)
             elif line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
                 metrics = json.loads(line)["Stage Info"]["Accumulables"]
                 rows = [int(m["Value"]) for m in metrics if m["Name"] == "number of output rows"]

@@ -14,7 +14,7 @@ from vinledger.operators import graph
 from vinledger.operators.frames import expand_copies
 from vinledger.operators.joins import balanced_join, drop_matching, flag_matching, keep_matching
 from vinledger.operators.ordering import number_rows
-from vinledger.operators.similarity import similar_texts
+from vinledger.operators.similarity import similar_in_groups, similar_texts
 
 
 def _frame(spark, columns: str, rows):
@@ -102,6 +102,22 @@ def test_every_similar_pair_is_found(spark, max_edits, pieces):
     assert bag(similar_texts(*sides, max_edits, pieces, within=["stem"])) == Counter(expected)
 
 
+@pytest.mark.parametrize("by_length", [False, True])
+def test_every_similar_pair_is_found_in_small_and_large_groups(spark, by_length):
+    dice = random.Random(1)
+    words = ["".join(letters) for size in range(5, 10) for letters in product("ab", repeat=size)]
+    groups = {size: dice.sample(words, size) for size in (1, 2, 32, 33, 120)}
+    expected = [
+        (group, text, other, distance)
+        for group, texts in groups.items()
+        for text, other in product(texts, texts)
+        if (distance := _edit_distance(text, other)) <= 2
+    ]
+    rows = [(group, text) for group, texts in groups.items() for text in [*texts, *texts, None]]
+    found = similar_in_groups(_frame(spark, "stem text", rows), 2, 6, ["stem"], by_length)
+    assert bag(found) == Counter(expected)
+
+
 @pytest.fixture
 def passes(spark, monkeypatch) -> list[int]:
     """For each pass of a graph algorithm, the scratch folders that it had at its start."""

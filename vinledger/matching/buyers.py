@@ -16,7 +16,7 @@ from vinledger.functions.contacts import (
 from vinledger.functions.text import digits
 from vinledger.operators.graph import connected_components
 from vinledger.operators.joins import balanced_join, keep_repeated
-from vinledger.operators.similarity import similar_texts
+from vinledger.operators.similarity import similar_in_groups
 from vinledger.sources.scratch import materialize
 
 # An identifier with more registrations than this is a placeholder or a dealer's, and no evidence.
@@ -32,8 +32,7 @@ def is_telling_name(letters: Column) -> Column:
 
 def similar_names(names: DataFrame, within: Sequence[str], by_length: bool = False) -> DataFrame:
     """The pairs of `text` at most two edits apart, in both orders and each with itself."""
-    others = names.withColumnRenamed("text", "other_text")
-    return similar_texts(names, others, max_edits=2, pieces=6, within=within, by_length=by_length)
+    return similar_in_groups(names, max_edits=2, pieces=6, within=within, by_length=by_length)
 
 
 def duplicate_pairs(buyers: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.columns import one_row_each
 from vinledger.operators.joins import balanced_join, keep_matching
+from vinledger.sources.scratch import materialize
 
 _LENGTH_CHANGES = (-1, 0, 1)
+# Comparing a text with this many others takes less than making its signatures.
+_FEW_TEXTS = 32
 
 _Pairs = Sequence[tuple[int, int]]
 
@@ -66,6 +69,7 @@ def similar_texts(
     pieces: int,
     within: Sequence[str] = (),
     by_length: bool = False,
+    longer_first: bool = False,
 ) -> DataFrame:
     """The distinct pairs of `left.text` and `right.other_text`, with their edit `distance`.
 
@@ -73,6 +77,7 @@ def similar_texts(
     signatures and fewer needless comparisons. `left` gets several times as many
     signatures as `right`, so it should be the smaller side. `by_length` spends a join
     to spare it those for lengths that `right` doesn't have; the pairs are the same.
+    `longer_first` asks only for the pairs whose `text` is at least as long as the other.
     """
     if max_edits == 1:
         gaps = [(piece, piece) for piece in range(pieces)]
@@ -82,6 +87,8 @@ def similar_texts(
         growths = list(product(_LENGTH_CHANGES, _LENGTH_CHANGES))
     else:
         raise ValueError(f"max_edits must be 1 or 2, not {max_edits}")
+    if longer_first:
+        growths = [growth for growth in growths if sum(growth) >= 0]
     sizes = right.select(*within, F.length("other_text").alias("size")) if by_length else None
     # Spark would size the signatures by their much smaller texts, and might broadcast them.
     candidates = balanced_join(
@@ -94,3 +101,34 @@ def similar_texts(
     distance = F.when(text == other, 0).otherwise(F.levenshtein(text, other, max_edits))
     measured = candidates.select(*within, text, other, distance.alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
+
+
+def similar_in_groups(
+    texts: DataFrame, max_edits: int, pieces: int, within: Sequence[str], by_length: bool = False
+) -> DataFrame:
+    """As `similar_texts` of `texts` with themselves: in both orders, and each with itself.
+
+    The texts of a small group are compared directly. Only large groups get signatures, and
+    only for one order of each pair.
+    """
+    text, other, distance = map(F.col, ("text", "other_text", "distance"))
+    different = texts.select(*within, text).dropna().distinct()
+    sized = materialize(balanced_join(different, different.groupBy(*within).count(), within))
+
+    def sides(size: Column) -> tuple[DataFrame, DataFrame]:
+        side = sized.where(size).drop("count")
+        return side, side.withColumnRenamed("text", "other_text")
+
+    few, many = sides(F.col("count").between(2, _FEW_TEXTS)), sides(F.col("count") > _FEW_TEXTS)
+    in_order = F.when(F.length(text) == F.length(other), text > other).otherwise(
+        F.length(text) > F.length(other)
+    )
+    orders = {"text": text, "other_text": other}, {"text": other, "other_text": text}
+    return (
+        balanced_join(*few, within)
+        .withColumn("distance", F.levenshtein(text, other, max_edits))
+        .unionByName(similar_texts(*many, max_edits, pieces, within, by_length, longer_first=True))
+        .where(in_order & (distance > 0))
+        .select(*within, one_row_each(*orders), distance)
+        .union(sized.select(*within, text, text, F.lit(0)))
+    )

@@ -5,8 +5,11 @@ One column is filled with long random text, so the bytes shuffled tell how often
 
 import random
 
+from tests.support import write_tables
 from tests.task_load import load_of
+from vinledger.learning import linkage
 from vinledger.matching.buyers import similar_names
+from vinledger.sources.tables import FolderTables
 
 ROWS = 1_000
 TEXT_BYTES = 4_000
@@ -21,3 +24,13 @@ def test_names_in_small_groups_are_compared_without_signatures(spark):
     names = spark.range(ROWS).selectExpr("id DIV 2 AS phone", "concat('QUIJOZANDO', id) AS text")
     load = load_of(spark, lambda: similar_names(names, ["phone"], by_length=True).toArrow())
     assert 0 < load.shuffled_rows < 10 * ROWS
+
+
+def test_common_contacts_are_discounted_without_shuffling_buyers(spark, configure, tmp_path):
+    rows = (
+        {"buyer_id": n, "phone": f"{n % 2 * n:07d}", "doc_type": _long_text(n)} for n in range(ROWS)
+    )
+    buyers = FolderTables(spark, write_tables(tmp_path, buyers=rows)).buyers
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    load = load_of(spark, lambda: linkage.comparable_traits(buyers).toArrow())
+    assert 0 < load.shuffled_bytes < ALL_TEXTS / 2

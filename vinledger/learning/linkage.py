@@ -1,5 +1,7 @@
 """Choose the pairs of registrations that may be one buyer, and compare them trait by trait."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from vinledger.learning.match_model import CLOSE, DIFFERENT, EQUAL, UNKNOWN
 from vinledger.matching.buyers import MAX_HOLDERS, is_telling_name, similar_names
 from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join, drop_matching
-from vinledger.sources.scratch import materialize
+from vinledger.sources.scratch import COMPACT, materialize
 
 _TRAITS = ("given", "family", "doc_number", "doc_type", "address", "numbers", "city_code")
 
@@ -28,102 +30,128 @@ def _full_name() -> Column:
     return F.concat_ws("", "given", "family").alias("text")
 
 
-def _held_contacts(buyers: DataFrame) -> DataFrame:
-    """A row for each different `contact` of each registration."""
-    return buyers.withColumn("contact", F.explode(F.array_distinct(F.array_compact("contacts"))))
+def typed_traits(buyers: DataFrame) -> DataFrame:
+    """The buyers, stored, with `given` and `family` names and their entries as `contacts`."""
 
+    def letters(name: str) -> Column:
+        return F.nullif(or_null(name_letters(F.col(name))), F.lit(PLACEHOLDER_LETTERS))
 
-def _widely_held(held: DataFrame, holder: str) -> DataFrame:
-    """Each `contact` that many different values of `holder` have."""
-    holders = held.groupBy("contact").agg(F.count_distinct(holder).alias("holders"))
-    return holders.where(F.col("holders") > MAX_HOLDERS).select("contact")
+    names = {"given": letters("first_name"), "family": letters("surname")}
+    typed = buyers.withColumns({**names, "contacts": _typed_contacts()})
+    return materialize(typed, options=COMPACT)
 
 
-def _held_by_strangers(buyers: DataFrame) -> DataFrame:
-    """Each `contact` that many dissimilar names hold, however often each of them registered.
+def _contacts() -> Column:
+    return F.array_distinct(F.array_compact("contacts"))
 
-    A name within two edits of a more frequent one is a spelling of it and isn't counted.
-    Registrations without a name are told apart by their document, or else each counts.
+
+def _more_often_than(times: int, held: DataFrame) -> DataFrame:
+    """At least the rows whose `shared` identifier occurs more than so many `times`.
+
+    Only hashes are counted. A collision lets a rarer identifier through, but never loses one.
+    """
+    hashed = held.withColumn("hash", F.xxhash64("shared"))
+    frequent = hashed.groupBy("hash").count().where(F.col("count") > times).select("hash")
+    return hashed.join(materialize(frequent), "hash", "left_semi").drop("hash")
+
+
+@dataclass(frozen=True)
+class SharedIdentifiers:
+    """Who holds the contacts and document numbers ('#...') that are on several registrations.
+
+    `holders` has each `buyer_id` with their name (`text`) and each `shared` identifier. `similar`
+    has, in both orders, each two telling names of an identifier that are within two edits.
+    Both are stored, as are the `typed_traits` that they come from.
     """
+
+    typed: DataFrame
+    holders: DataFrame
+    similar: DataFrame
+
+
+def shared_identifiers(typed: DataFrame) -> SharedIdentifiers:
+    """Search `typed_traits` once, both for the contacts to discount and for the candidates."""
     text = F.col("text")
+    identifiers = F.array_append(_contacts(), F.concat(F.lit("#"), "doc_number"))
+    # Registrations without a name are told apart by their document, or else each counts.
     nameless = F.coalesce(F.concat(F.lit("#"), "doc_number"), F.col("buyer_id").cast("string"))
-    names = (
-        _held_contacts(buyers)
-        .withColumn("text", _full_name())
-        .groupBy("contact", text, F.coalesce(or_null(text), nameless).alias("holder"))
-        .count()
+    held = (
+        typed.select("buyer_id", "doc_number", _full_name(), identifiers.alias("identifiers"))
+        .select("*", F.posexplode("identifiers").alias("place", "shared"))
+        .where(F.col("shared").isNotNull())
+        .select(
+            *("buyer_id", text, "shared"),
+            F.when(text == "", nameless).alias("nameless"),
+            (F.col("place") < F.size("identifiers") - 1).alias("is_contact"),
+        )
     )
-    crowds = materialize(balanced_join(names, _widely_held(names, "holder"), "contact"))
+    holders = materialize(_more_often_than(1, held), options=COMPACT)
+    similar = similar_names(holders.where(is_telling_name(text)), ["shared"], by_length=True)
+    return SharedIdentifiers(typed, holders, materialize(similar.where(F.col("distance") > 0)))
+
+
+def _widely_held(held: DataFrame, holder: str) -> DataFrame:
+    """Each `shared` contact that many different values of `holder` have, stored."""
+    holders = held.groupBy("shared").agg(F.count_distinct(holder).alias("holders"))
+    return materialize(holders.where(F.col("holders") > MAX_HOLDERS).select("shared"))
+
+
+def _held_by_strangers(shared: SharedIdentifiers) -> DataFrame:
+    """Each `shared` contact that many dissimilar names hold, however often each of them registered.
+
+    A name within two edits of a more frequent one is a spelling of it and isn't counted.
+    """
+    text = F.col("text")
+    holder = F.coalesce("nameless", text).alias("holder")
+    names = shared.holders.where("is_contact").groupBy("shared", text, holder).count()
+    crowds = materialize(balanced_join(names, _widely_held(names, "holder"), "shared"))
 
     telling = crowds.where(is_telling_name(text))
-    others = telling.select("contact", text, "count").toDF("contact", "other_text", "other_count")
-    similar = similar_names(telling, ["contact"], by_length=True)
-    half = balanced_join(similar, telling, ["contact", "text"])
+    others = telling.select("shared", text, "count").toDF("shared", "other_text", "other_count")
+    half = balanced_join(shared.similar, telling, ["shared", "text"])
     count, other_count = F.col("count"), F.col("other_count")
-    spellings = balanced_join(half, others, ["contact", "other_text"]).where(
+    spellings = balanced_join(half, others, ["shared", "other_text"]).where(
         (count < other_count) | ((count == other_count) & (text > F.col("other_text")))
     )
-    return _widely_held(drop_matching(crowds, spellings, ["contact", "holder"]), "holder")
+    return _widely_held(drop_matching(crowds, spellings, ["shared", "holder"]), "holder")
 
 
 def _without_contacts(buyers: DataFrame, common: DataFrame) -> DataFrame:
-    """Set `address` and `numbers` to those of the `contacts` that aren't among the `common`."""
-    held = _held_contacts(buyers).select("buyer_id", "contact")
-    # At most three for each buyer.
-    placeholders = (
-        balanced_join(held, common, "contact")
-        .groupBy("buyer_id")
-        .agg(F.collect_list("contact").alias("placeholders"))
-    )
+    """Set `address` and `numbers` to those of the `contacts` that aren't among the `common`.
 
-    def unless_placeholder(contact: Column) -> Column:
-        return F.when(F.array_contains("placeholders", contact), None).otherwise(contact)
-
-    telling = {
-        "address": F.col("kept")[0],
-        "numbers": F.nullif(F.array_compact(F.slice("kept", 2, 2)), F.array()),
-    }
-    return (
-        buyers.join(placeholders, "buyer_id", "left")
-        .withColumn("kept", F.transform("contacts", unless_placeholder))
-        .withColumns(telling)
-        .drop("kept", "placeholders")
-    )
+    These are stored; as long as Spark finds them few, the buyers needn't be shuffled.
+    """
+    kept = ("address", "first_number", "second_number")
+    columns = dict.fromkeys([*buyers.columns, "address", "numbers"])
+    flagged = common.withColumn("common", F.lit(True))
+    for place, name in enumerate(kept):
+        held = buyers.withColumn("shared", F.col("contacts")[place])
+        buyers = (
+            balanced_join(held, flagged, "shared", "left")
+            .withColumn(name, F.when(F.col("common").isNull(), F.col("shared")))
+            .drop("shared", "common")
+        )
+    numbers = F.nullif(F.array_compact(F.array(*kept[1:])), F.array())
+    return buyers.withColumn("numbers", numbers).select(*columns)
 
 
 def with_telling_contacts(traits: DataFrame, holder: str) -> DataFrame:
     """Set `address` and `numbers` to those that few different values of `holder` have."""
-    return _without_contacts(traits, _widely_held(_held_contacts(traits), holder))
+    held = traits.select(holder, F.explode(_contacts()).alias("shared"))
+    return _without_contacts(traits, _widely_held(_more_often_than(MAX_HOLDERS, held), holder))
 
 
-def comparable_traits(buyers: DataFrame) -> DataFrame:
-    """Add the forms in which registrations are compared.
+def comparable_traits(buyers: DataFrame, shared: SharedIdentifiers | None = None) -> DataFrame:
+    """The forms in which registrations are compared; pass their `shared` identifiers if known.
 
     All `contacts` lead to candidates. As evidence, in `address` and `numbers`, those that many
     dissimilar names hold prove nothing.
     """
+    shared = shared or shared_identifiers(typed_traits(buyers))
+    return _without_contacts(shared.typed, _held_by_strangers(shared))
 
-    def letters(name: str) -> Column:
-        return F.nullif(or_null(name_letters(F.col(name))), F.lit(PLACEHOLDER_LETTERS))
 
-    names = {"given": letters("first_name"), "family": letters("surname")}
-    typed = materialize(buyers.withColumns({**names, "contacts": _typed_contacts()}))
-    return _without_contacts(typed, _held_by_strangers(typed))
-
-
-def _holders(traits: DataFrame) -> DataFrame:
-    """Each buyer's name (`text`) with each `shared` identifier and that one's `first_holder`."""
-    identifiers = F.array_append("contacts", F.concat(F.lit("#"), "doc_number"))
-    held = traits.select("buyer_id", _full_name(), F.explode(identifiers).alias("shared")).dropna()
-    firsts = (
-        held.groupBy("shared")
-        .agg(F.min("buyer_id").alias("first_holder"), F.max("buyer_id").alias("last_holder"))
-        .where(F.col("first_holder") < F.col("last_holder"))
-    )
-    return balanced_join(held, firsts, "shared")
-
-
-def candidate_pairs(traits: DataFrame) -> DataFrame:
+def candidate_pairs(traits: DataFrame, shared: SharedIdentifiers | None = None) -> DataFrame:
     """The pairs worth comparing, as `a` < `b`: those that share a document number or a contact.
 
     Among an identifier's holders, equal names are paired with their first holder, and these
@@ -131,18 +159,16 @@ def candidate_pairs(traits: DataFrame) -> DataFrame:
     holder. So their number stays in proportion even if a third of all share a document.
     """
     a, b = F.col("a"), F.col("b")
-    holders = materialize(_holders(traits))
-    names = holders.groupBy("shared", "text", "first_holder").agg(F.min("buyer_id").alias("a"))
-    namesakes = balanced_join(holders, names, ["shared", "text"])
-
-    # The first holder is compared with every name anyway.
-    later = names.where((a != F.col("first_holder")) & is_telling_name(F.col("text")))
-    others = later.select("shared", "text", a).toDF("shared", "other_text", "b")
-    similar = similar_names(later, ["shared"], by_length=True)
-    half_named = balanced_join(similar, later, ["shared", "text"])
+    shared = shared or shared_identifiers(traits)
+    names = materialize(shared.holders.groupBy("shared", "text").agg(F.min("buyer_id").alias("a")))
+    namesakes = balanced_join(shared.holders, names, ["shared", "text"])
+    firsts = names.groupBy("shared").agg(F.min(a).alias("first_holder"))
+
+    others = names.toDF("shared", "other_text", "b")
+    half_named = balanced_join(shared.similar, names, ["shared", "text"])
     pairs = union_all(
         namesakes.select(a, "buyer_id").toDF("a", "b"),
-        names.select("first_holder", a).toDF("a", "b"),
+        balanced_join(names, firsts, "shared").select("first_holder", a).toDF("a", "b"),
         balanced_join(half_named, others, ["shared", "other_text"]).select(a, b),
     )
     return pairs.where(a < b).distinct()

@@ -9,7 +9,7 @@ from vinledger.learning import linkage
 from vinledger.learning.match_model import count_patterns, learn_model
 from vinledger.matching.buyers import cluster_buyers
 from vinledger.operators.frames import union_all
-from vinledger.sources.scratch import materialize, materialize_and_count, scratch_scope
+from vinledger.sources.scratch import COMPACT, materialize, scratch_scope
 from vinledger.sources.store import Store
 
 # The parts of a record; the fields of one part are only ever taken together.
@@ -74,13 +74,13 @@ def _vote(registrations: DataFrame) -> DataFrame:
 
 
 def best_records(clustered: DataFrame) -> DataFrame:
-    """One record for each cluster of `linkage.comparable_traits`, which also have a `saved_at`.
+    """One record for each cluster of stored `linkage.typed_traits`, which also have a `saved_at`.
 
     Each part takes the value that most registrations give, then the one saved last;
     a real first name beats a placeholder. One refusal of contact outweighs any consent. A
     contact is left out only if many different clusters hold it, however often one repeats it.
     """
-    own_contacts = materialize(linkage.with_telling_contacts(clustered, holder="cluster_id"))
+    own_contacts = linkage.with_telling_contacts(clustered, holder="cluster_id")
     usable = own_contacts.withColumns(_usable_values())
     is_alone = F.col("cluster_size") == 1
     return union_all(usable.where(is_alone), _vote(usable.where(~is_alone))).select(
@@ -99,17 +99,22 @@ def merge_buyers(buyers: DataFrame, saves: DataFrame, store: Store) -> DataFrame
     `merged_buyers` is published together with `buyer_clusters`, which maps every
     registration to its record, and with the weights in `buyer_match_model`.
     """
-    traits, registrations = materialize_and_count(linkage.comparable_traits(buyers))
+    typed = linkage.typed_traits(buyers)
+    shared = linkage.shared_identifiers(typed)
+    traits, registrations = linkage.comparable_traits(buyers, shared), typed.count()
     pairs = union_all(
-        linkage.candidate_pairs(traits).withColumn("candidate", F.lit(True)),
+        linkage.candidate_pairs(traits, shared).withColumn("candidate", F.lit(True)),
         linkage.random_pairs(traits, registrations).withColumn("candidate", F.lit(False)),
     )
     compared = materialize(linkage.compare(pairs, traits))
     candidates, strangers = compared.where("candidate"), compared.where(~F.col("candidate"))
     model = learn_model(count_patterns(candidates), count_patterns(strangers), registrations)
-    clustered = materialize(cluster_buyers(traits, candidates.where(model.is_match())))
+    voters = typed.drop("family", "email", "phone", "mobile")
+    clustered = cluster_buyers(voters, candidates.where(model.is_match()))
     last_saves = saves.groupBy("buyer_id").agg(F.max("registered_at").alias("saved_at"))
-    records = best_records(clustered.join(last_saves, "buyer_id", "left"))
+    # Both lookups go by the id, so the registrations are shuffled once for the two.
+    clustered = materialize(clustered.join(last_saves, "buyer_id", "left"), options=COMPACT)
+    records = best_records(clustered)
     commit = store.replace_all(
         "merged_buyers",
         merged_buyers=records,

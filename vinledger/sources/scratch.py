@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from vinledger.sources.filesystem import TemporaryFolder
 
+# Parquet options for rows that are mostly text: smaller files than by Spark's default codec.
+COMPACT = {"compression": "zstd"}
+
 _FOLDER_OF: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _MADE_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
 
@@ -34,7 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(
-    frame: DataFrame, scoped: bool = True, options: Mapping[str, int] | None = None
+    frame: DataFrame, scoped: bool = True, options: Mapping[str, int | str] | None = None
 ) -> DataFrame:
     """Compute `frame` once and read it back, with its lineage cut and its size known.
 

@@ -5,10 +5,14 @@ One column is filled with long random text, so the bytes shuffled tell how often
 
 import random
 
-from tests.support import write_tables
+from pyspark.sql import functions as F
+
+from tests.support import JUNE, bag, write_tables
 from tests.task_load import load_of
 from vinledger.learning import linkage
 from vinledger.matching.buyers import similar_names
+from vinledger.plans.published import vin_histories
+from vinledger.sales.report import REPORT_HEADINGS
 from vinledger.sources.tables import FolderTables
 
 ROWS = 1_000
@@ -34,3 +38,17 @@ def test_common_contacts_are_discounted_without_shuffling_buyers(spark, configur
     configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
     load = load_of(spark, lambda: linkage.comparable_traits(buyers).toArrow())
     assert 0 < load.shuffled_bytes < ALL_TEXTS / 2
+
+
+def test_report_details_are_counted_without_shuffling_them(spark, store):
+    rows = [("vin", _long_text(number // 2), str(number)) for number in range(ROWS)]
+    empty = dict.fromkeys(REPORT_HEADINGS.keys() - {"vin", "surname", "status"}, F.lit(""))
+    report = (
+        spark.createDataFrame(rows, "vin STRING, surname STRING, status STRING")
+        .withColumns({**empty, "handed_over_on": F.lit(JUNE.date())})
+        .withColumnsRenamed(REPORT_HEADINGS)
+    )
+    store.replace_all("run", change_report=report, next_feed=spark.range(0))
+    histories = vin_histories(store)
+    assert 0 < load_of(spark, histories.toArrow).shuffled_bytes < ALL_TEXTS / 10
+    assert bag(histories, "vin", "report_details") == {("vin", ROWS // 2): 1}

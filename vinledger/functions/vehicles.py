@@ -65,9 +65,14 @@ def _once_handed_over(value: Column | str, until_then: Column | str | None) -> C
     return F.when(F.col("handed_over_at").isNotNull(), value).otherwise(until_then)
 
 
+def tidy_vin() -> Column:
+    """The vin without stray separators."""
+    return tidied(F.col("vin"), drop='\n\r;"')
+
+
 def report_vin() -> Column:
     """The vin as reports show it: without stray separators, and blank until the handover."""
-    return _once_handed_over(tidied(F.col("vin"), drop='\n\r;"'), BLANK)
+    return _once_handed_over(tidy_vin(), BLANK)
 
 
 def handover_attributes() -> dict[str, Column]:

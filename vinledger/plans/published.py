@@ -112,7 +112,10 @@ def reported_vins(store: Store) -> DataFrame:
 def vin_histories(store: Store) -> DataFrame:
     """Per vin, over all runs: its `backup_rows`, `statuses` and different `report_details`."""
     runs = all_runs(store)
-    details = read_report(store, runs).drop("status", "consent_changed").distinct()
+    report = read_report(store, runs).drop("status", "consent_changed")
+    # The details are only told apart, so their digest is shuffled in their place.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*report.columns)), 256))
+    details = report.select("vin", digest).distinct()
     traces = union_all(
         read_backup(store, runs).select("vin", F.lit(True).alias("backed_up")),
         read_statuses(store, runs),

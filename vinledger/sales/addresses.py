@@ -9,13 +9,17 @@ Buyers, contacts and end buyers are all looked up in one join, and how far the a
 then settled in one row per vin.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinledger.functions.columns import is_true, labels_where, one_row_each
+from vinledger.functions.columns import is_true, labels_where, named, one_row_each
 from vinledger.functions.contacts import PLACEHOLDER_EMAIL, document_key, sendable_email
 from vinledger.functions.text import is_blank
 from vinledger.operators.frames import union_all
+from vinledger.operators.gathering import Gathering, Work, join_gathered
 from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sources.tables import Tables
 
@@ -28,13 +32,13 @@ def _person(origin: str, key: Column) -> dict[str, object]:
 
 
 def _people_to_ask(vehicles: DataFrame, deals: DataFrame) -> DataFrame:
-    """Each vin's distinct buyers' documents, contacts and end buyers."""
+    """Each vin's buyers' documents, contacts and end buyers."""
     of_deal = _person("contact", F.col("contact_id")), _person("end_buyer", F.col("end_buyer_id"))
     asked = union_all(
         vehicles.select("vin", one_row_each(_person("own", document_key()))),
         deals.select("vin", one_row_each(*of_deal)),
     )
-    return asked.where(F.col("vin").isNotNull()).distinct()
+    return asked.where(F.col("vin").isNotNull())
 
 
 def _directory(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -46,12 +50,9 @@ def _directory(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def _answers(asked: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each vin's distinct answers: an `email`, or null and whether the field was `left_blank`."""
-    entries = directory.select(
-        *_PERSON, sendable_email().alias("email"), is_blank("email").alias("left_blank")
-    )
-    answers = balanced_join(asked, entries.distinct(), _PERSON, "left").drop("key")
+def _answers(join: Work, asked: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each vin's answers: an `email`, or null and whether the field was `left_blank`."""
+    answers = join(asked.distinct(), entries.distinct(), _PERSON, "left").drop("key")
     # An unknown buyer is nobody, while a deal without a known contact is one that can't answer.
     return answers.where(F.col("left_blank").isNotNull() | (F.col("origin") == "contact"))
 
@@ -76,27 +77,75 @@ def _origins_reached() -> Column:
     return F.when(F.count_if(origin == "excluded") == 0, labels_where(reached))
 
 
-def address_candidates(
+@dataclass(frozen=True)
+class Answers:
+    """What each vin's people answered (`rows`), and about as many of its `vins`, for counting."""
+
+    rows: DataFrame
+    vins: DataFrame
+
+
+def address_answers(
     vehicles: DataFrame, tables: Tables, excluded: DataFrame | None = None, few: bool = False
-) -> DataFrame:
-    """The `vin`, `email` and `origin` of every vehicle that has a buyer; a row may repeat.
+) -> Answers:
+    """Look up the people of every vehicle; the `excluded` vins get an answer that says so.
 
-    The `excluded` vins get none. If the vehicles and deals are `few`, the people are cut down
-    to theirs first. Both sides are made distinct before they meet, so repeats never multiply.
+    If the vehicles and deals are `few`, the people are cut down to theirs first. Both sides are
+    made distinct before they meet, so repeats never multiply.
     """
-    asked = _people_to_ask(vehicles, tables.company_deals)
-    directory = _directory(tables.buyers, tables.company_contacts)
-    answers = _answers(asked, keep_matching(directory, asked, _PERSON) if few else directory)
+    people, has_key = _people_to_ask(vehicles, tables.company_deals), F.col("key").isNotNull()
+    asked = people.where(has_key)
+    directory = _directory(tables.buyers, tables.company_contacts).where(has_key)
+    entries = (keep_matching(directory, asked, _PERSON) if few else directory).select(
+        *_PERSON, sendable_email().alias("email"), is_blank("email").alias("left_blank")
+    )
+    by_person, spread = Gathering.of(_PERSON, asked, entries), partial(_answers, balanced_join)
+    looked_up = by_person.run(partial(_answers, join_gathered), spread, asked, entries)
+
+    known = [people.where(~has_key & (F.col("origin") == "contact")).drop("key")]
     if excluded is not None:
-        answers = union_all(answers, excluded.select("vin", F.lit("excluded").alias("origin")))
-    answers, email = answers.distinct(), F.col("email")
+        known.append(excluded.select("vin", F.lit("excluded").alias("origin")))
+    # A document that very many buyers share gives as many answers to a single question.
+    many = [spread(*map(by_person.crowded_rows, (asked, entries)))] if by_person.crowded else []
+    return Answers(union_all(looked_up, *known), union_all(asked, *known, *many).select("vin"))
 
-    # A vin with very many answers is only ever on the side of the join that can be split.
-    origins = answers.groupBy("vin").agg(F.explode(_origins_reached()).alias("origin"))
-    offer = {
+
+def _offer() -> dict[str, Column]:
+    """The address that an answer gives if its origin is reached."""
+    email = F.col("email")
+    return {
         "email": F.ifnull(email, F.lit(PLACEHOLDER_EMAIL)),
         "origin": F.when(email.isNull(), "placeholder").otherwise(F.col("origin")),
     }
+
+
+def gathered_addresses() -> Column:
+    """From all answers for a vin, the array of each `email` and `origin` that counts."""
+    offers = F.collect_set(F.when(F.col("origin").isNotNull(), F.struct(*named(_offer()))))
+    return F.filter(offers, lambda offer: F.array_contains(_origins_reached(), offer["origin"]))
+
+
+def spread_addresses(answers: DataFrame) -> DataFrame:
+    """The same as rows with their `vin`, for vins with too many answers for one task."""
+    answers = answers.select("vin", "origin", "email", "left_blank").distinct()
+    # A vin with very many answers is only ever on the side of the join that can be split.
+    origins = answers.groupBy("vin").agg(F.explode(_origins_reached()).alias("origin"))
     # No filter is pushed through a generator, so both sides go on sharing the same answers.
-    offers = answers.select("vin", one_row_each(offer))
+    offers = answers.select("vin", one_row_each(_offer()))
     return balanced_join(offers, origins, ["vin", "origin"]).select("vin", "email", "origin")
+
+
+def address_candidates(
+    vehicles: DataFrame, tables: Tables, excluded: DataFrame | None = None, few: bool = False
+) -> DataFrame:
+    """The `vin`, `email` and `origin` of every vehicle that has a buyer; a row may repeat.
+
+    The `excluded` vins get none. `address_answers` explains `few`.
+    """
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        vins = rows.groupBy("vin").agg(gathered_addresses().alias("addresses"))
+        return vins.select("vin", F.inline("addresses"))
+
+    answers = address_answers(vehicles, tables, excluded, few)
+    return Gathering.of(["vin"], answers.vins).run(gathered, spread_addresses, answers.rows)

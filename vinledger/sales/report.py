@@ -5,23 +5,29 @@ code, a buyer and a listed model. Then all its sales of a listed model are shown
 with the buyers who live in a known city and with every address found for the vin.
 
 Each table is cut down to its distinct details before it is joined, so repeats never
-multiply. Everything that goes by vin is looked up while the rows are still narrow; names
-and labels come last and are shuffled only once.
+multiply. Everything that goes by vin is gathered in one shuffle, while the rows are still
+narrow. A second, by document number, brings in the names. Equal report rows then lie in one
+task, so the finished rows are never shuffled. `operators.gathering` sizes the tasks and sets
+the crowded vins and documents apart.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinledger.functions import buyers as buyer_rules
 from vinledger.functions.columns import named
-from vinledger.functions.text import or_empty
-from vinledger.functions.vehicles import fleet_flag, is_reportable_sale, report_vin
+from vinledger.functions.text import BLANK, or_empty
+from vinledger.functions.vehicles import fleet_flag, is_reportable_sale, report_vin, tidy_vin
 from vinledger.operators.concurrency import side_by_side
+from vinledger.operators.frames import union_all
+from vinledger.operators.gathering import Gathering, Work, join_gathered
 from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sales import attributes
-from vinledger.sales.addresses import address_candidates
+from vinledger.sales.addresses import address_answers, gathered_addresses, spread_addresses
 from vinledger.schema import CONTACT_CONSENTS, DOCUMENT
-from vinledger.sources.scratch import materialize
+from vinledger.sources.scratch import COMPACT, materialize
 from vinledger.sources.tables import Tables, listed
 
 # The columns of the change report with their headings, spelt as its readers know them.
@@ -55,20 +61,83 @@ _SALE_COLUMNS = tuple(
 _NO_DATE = "1900-01-01"
 # Values that the survey system expects on every record.
 _SURVEY_CONSTANTS = {"language": "SPA", "fuel_type": "THERM"}
+# Cutting the tables down first pays off for a run that touches up to this share of the vehicles.
+_SMALL_RUN = 0.1
+
+
+def _by_tidy_vin(rows: DataFrame) -> DataFrame:
+    """The rows under their tidy `vin`, with the `typed_vin` where that is another."""
+    vins = {"vin": tidy_vin(), "typed_vin": F.nullif("vin", tidy_vin())}
+    return rows.where(F.col("vin").isNotNull()).withColumns(vins)
+
+
+def _gathered_sales(rows: DataFrame) -> DataFrame:
+    """From a mix of sales and answers, each distinct sale of a `wanted` vin with each `email`."""
+    vins = rows.groupBy("vin", "typed_vin").agg(
+        F.when(F.bool_or("wanted"), F.collect_set("sale")).alias("sales"),
+        gathered_addresses().alias("addresses"),
+    )
+    sales = vins.select("vin", "addresses", F.inline("sales"))
+    return sales.withColumn("email", F.explode("addresses.email")).drop("addresses")
 
 
-def _reportable_sales(tables: Tables, *also: str, few: bool = False) -> DataFrame:
-    """Each distinct sale of a reportable vin with each `email`; `vin` is the vin as reported."""
+def _spread_sales(rows: DataFrame) -> DataFrame:
+    """The same for vins with too many rows for one task."""
+    rows = rows.withColumn("vin", F.coalesce("typed_vin", "vin"))
+    sales = rows.where(F.col("sale").isNotNull()).select("vin", "sale.*").distinct()
+    wanted = keep_matching(sales, rows.where("wanted"), "vin")
+    addresses = spread_addresses(rows.where(F.col("origin").isNotNull())).drop("origin")
+    return balanced_join(wanted, addresses, "vin").withColumn("vin", tidy_vin())
+
+
+def _reportable_sales(
+    tables: Tables,
+    *also: str,
+    facts: DataFrame | None = None,
+    only: DataFrame | None = None,
+    few: bool = False,
+) -> DataFrame:
+    """Each distinct sale of a reportable vin with each `email`; `vin` is the vin as reported.
+
+    `only` has the untidied vins to report, if not all. Each column of `facts` beside the `vin`
+    holds few values, such as days; a sale gets the set of those of its reported vin.
+    """
     modelled = tables.vehicles.join(listed(tables.code_lists, "model"), "model_code", "left_semi")
     qualifying = modelled.where(is_reportable_sale())
-    addresses = address_candidates(qualifying, tables, tables.excluded_vins, few).drop("origin")
+    answers = address_answers(qualifying, tables, tables.excluded_vins, few)
     details = ("handed_over_at", "service", "reason", "showroom_id", "policy_code", *also)
-    sales = modelled.select("vin", *DOCUMENT, *details).distinct()
-    return balanced_join(sales, addresses, "vin").withColumn("vin", report_vin())
+    sales = modelled.select("vin", F.struct(*DOCUMENT, *details).alias("sale"))
+    mark = F.lit(True).alias("wanted")
+    sales = sales.select("*", mark) if only is None else union_all(sales, only.select("vin", mark))
+    rows, vins = (_by_tidy_vin(union_all(sales, more)) for more in (answers.rows, answers.vins))
+    if facts is None:
+        addressed = Gathering.of(["vin"], vins).run(_gathered_sales, _spread_sales, rows)
+        return addressed.withColumn("vin", report_vin())
+
+    sets = {name: F.collect_set(name) for name in facts.drop("vin").columns}
+    of_vin = F.struct(*named(sets)).alias("facts")
+
+    def informed(address: Work, join: Work, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        return join(address(rows), facts.groupBy("vin").agg(of_vin), "vin", "left")
+
+    addressed = Gathering.of(["vin"], vins, facts).run(
+        partial(informed, _gathered_sales, join_gathered),
+        partial(informed, _spread_sales, balanced_join),
+        rows,
+        facts,
+    )
+    # All vehicles that aren't handed over yet share the blank vin, and so its facts.
+    of_blank = facts.where(F.col("vin") == BLANK).agg(of_vin).scalar()
+    return (
+        addressed.withColumn("vin", report_vin())
+        .withColumn("facts", F.when(F.col("vin") == BLANK, of_blank).otherwise(F.col("facts")))
+        .select("*", "facts.*")
+        .drop("facts")
+    )
 
 
 def _placed_buyers(buyers: DataFrame, code_lists: DataFrame, **more: Column) -> DataFrame:
-    """The distinct details of the buyers who live in a known city, by document."""
+    """The details of the buyers who live in a known city, by document."""
     details = {
         "first_name": buyer_rules.greeting_name(),
         "surname": or_empty(buyer_rules.reported_surname()),
@@ -77,12 +146,36 @@ def _placed_buyers(buyers: DataFrame, code_lists: DataFrame, **more: Column) ->
         **more,
     }
     placed = buyers.join(attributes.placed_cities(code_lists), "city_code", "left_semi")
-    return placed.select(*DOCUMENT, *named(details)).distinct()
+    return placed.select(*DOCUMENT, *named(details))
+
+
+def _with_buyers(sales: DataFrame, buyers: DataFrame, tables: Tables, finish: Work) -> DataFrame:
+    """`finish` each sale with each of its distinct buyers, one document number at a time."""
 
+    def gathered(sales: DataFrame, buyers: DataFrame) -> DataFrame:
+        buyer = F.struct(*buyers.drop("doc_number").columns)
+        numbers = buyers.groupBy("doc_number").agg(F.collect_set(buyer).alias("buyers"))
+        own = F.filter("buyers", lambda buyer: buyer["doc_type"] == F.col("doc_type"))
+        joined = join_gathered(sales, numbers, "doc_number")
+        return finish(joined.select(*sales.drop("doc_type").columns, F.inline(own)))
 
-def _describe(sales: DataFrame, buyers: DataFrame, tables: Tables) -> DataFrame:
-    """Each sale with each of its buyers, and with the labels that its codes stand for."""
-    bought = attributes.with_policy(balanced_join(sales, buyers, DOCUMENT), tables.code_lists)
+    def spread(sales: DataFrame, buyers: DataFrame) -> DataFrame:
+        return finish(balanced_join(sales, buyers.distinct(), DOCUMENT))
+
+    def documented(*frames: DataFrame) -> list[DataFrame]:
+        return [frame.where(F.col("doc_number").isNotNull()) for frame in frames]
+
+    # By the number alone, as rows that differ only in the document's type can be reported alike.
+    by_number = Gathering.of(["doc_number"], *documented(tables.vehicles, tables.buyers))
+    if by_number.crowded:
+        # Both ways read the sales, which are costly to find twice.
+        sales = materialize(sales, options=COMPACT)
+    return by_number.run(gathered, spread, *documented(sales, buyers))
+
+
+def _describe(sales: DataFrame, tables: Tables) -> DataFrame:
+    """Each sale with the labels that its codes stand for."""
+    bought = attributes.with_policy(sales, tables.code_lists)
     return (
         attributes.with_handover(bought, tables.showrooms)
         .fillna("", ["dealer_code", "showroom_name", "reason", "policy"])
@@ -97,17 +190,40 @@ def _distinct_rows(described: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns(dict.fromkeys(CONTACT_CONSENTS, F.col("consent_text"))).select(*columns)
 
 
+def _delivery_days(deliveries: DataFrame) -> DataFrame:
+    """Each confirmed `vin` with a `day` that isn't null even if its `delivered_on` is."""
+    return deliveries.dropna(subset="vin").select("vin", F.struct("delivered_on").alias("day"))
+
+
 def _report(sales: DataFrame, tables: Tables, *also: str) -> DataFrame:
-    dates = tables.deliveries.select("vin", "delivered_on").distinct()
-    buyers = _placed_buyers(tables.buyers, tables.code_lists)
-    described = _describe(balanced_join(sales, dates, "vin", "left"), buyers, tables)
-    rows = _distinct_rows(described, *_SALE_COLUMNS, "delivered_on", *also)
+    def finish(bought: DataFrame) -> DataFrame:
+        return _distinct_rows(_describe(bought, tables), *_SALE_COLUMNS, "delivered_on", *also)
+
+    dated = sales.select("*", F.inline_outer("day")).drop("day")
+    rows = _with_buyers(dated, _placed_buyers(tables.buyers, tables.code_lists), tables, finish)
     return rows.withColumn("delivered_on", or_empty(F.col("delivered_on").cast("string")))
 
 
 def vehicle_details(tables: Tables) -> DataFrame:
     """The distinct report rows of all vehicles, once for each confirmed delivery date."""
-    return _report(_reportable_sales(tables), tables)
+    return _report(_reportable_sales(tables, facts=_delivery_days(tables.deliveries)), tables)
+
+
+def _concerning(touched: DataFrame, tables: Tables) -> Tables:
+    """The tables with only those rows that go by the `touched` vins."""
+
+    def touched_rows(table: DataFrame) -> DataFrame:
+        return balanced_join(table, touched, "vin", "left_semi")
+
+    by_vin = map(touched_rows, (tables.vehicles, tables.company_deals))
+    vehicles, deals = side_by_side(tables.spark, materialize, by_vin)
+    reported_vins = vehicles.select(report_vin().alias("vin"))
+    return tables.replacing(
+        vehicles=vehicles,
+        company_deals=deals,
+        excluded_vins=touched_rows(tables.excluded_vins),
+        deliveries=keep_matching(tables.deliveries, reported_vins, "vin"),
+    )
 
 
 def changes(touched: DataFrame, tables: Tables) -> DataFrame:
@@ -116,29 +232,26 @@ def changes(touched: DataFrame, tables: Tables) -> DataFrame:
     `touched` is stored and has one row per vin, with its `statuses` and `consent_changed`. They
     are looked up by the vin as reported, which is blank until the vehicle is handed over.
 
-    Every large table is first cut down to what concerns those vins. As long as Spark finds them
-    few enough to broadcast, the history is only scanned, and nothing but the day's rows shuffled.
+    For a small run, every large table is first cut down to what concerns those vins. As long as
+    Spark finds them few enough to broadcast, the history is only scanned, and nothing but the
+    day's rows shuffled. For a large run that would shuffle each table once more, so its vins are
+    picked where the sales are gathered anyway.
     """
-
-    def touched_rows(table: DataFrame) -> DataFrame:
-        return balanced_join(table, touched, "vin", "left_semi")
-
-    by_vin = map(touched_rows, (tables.vehicles, tables.company_deals))
-    vehicles, deals = side_by_side(tables.spark, materialize, by_vin)
-    excluded = touched_rows(tables.excluded_vins)
-    of_the_day = tables.replacing(vehicles=vehicles, company_deals=deals, excluded_vins=excluded)
-    sales = _reportable_sales(of_the_day, few=True)
+    few = touched.count() <= _SMALL_RUN * tables.vehicles.count()
+    if few:
+        tables = _concerning(touched, tables)
+    outcomes = touched.select("vin", F.struct("statuses", "consent_changed").alias("outcome"))
+    facts = union_all(_delivery_days(tables.deliveries), outcomes)
     tagged = (
-        balanced_join(sales, touched, "vin", "left")
+        _reportable_sales(tables, facts=facts, only=None if few else touched, few=few)
+        .select("*", F.inline_outer("outcome"))
         .withColumn("status", F.explode_outer("statuses"))
         .withColumn("consent_changed", F.when(F.col("consent_changed"), "Si").otherwise("No"))
+        .drop("outcome", "statuses")
     )
-    reported_vins = vehicles.select(report_vin().alias("vin"))
-    concerned = tables.replacing(
-        buyers=keep_matching(tables.buyers, vehicles, DOCUMENT),
-        deliveries=keep_matching(tables.deliveries, reported_vins, "vin"),
-    )
-    return _report(tagged, concerned, "status", "consent_changed")
+    if few:
+        tables = tables.replacing(buyers=keep_matching(tables.buyers, tables.vehicles, DOCUMENT))
+    return _report(tagged, tables, "status", "consent_changed")
 
 
 def survey_records(tables: Tables) -> DataFrame:
@@ -150,12 +263,16 @@ def survey_records(tables: Tables) -> DataFrame:
         "is_business": buyer_rules.is_business(),
     }
     buyers = _placed_buyers(attributes.with_phones(tables.buyers), tables.code_lists, **details)
-    sales = _describe(_reportable_sales(tables, "model_code"), buyers, tables)
     flag = fleet_flag(F.col("policy"), F.col("is_business"))
-    records = _distinct_rows(
-        attributes.with_survey_model(sales, tables.code_lists).withColumn("fleet_flag", flag),
-        *_SALE_COLUMNS,
-        *("doc_type", "person_type", "segment", "order_type", "staff_flag", *phones),
-        *("brand", "survey_model", "vehicle_type", "new_or_used", "fleet_flag"),
-    )
+
+    def finish(bought: DataFrame) -> DataFrame:
+        sales = attributes.with_survey_model(_describe(bought, tables), tables.code_lists)
+        return _distinct_rows(
+            sales.withColumn("fleet_flag", flag),
+            *_SALE_COLUMNS,
+            *("doc_type", "person_type", "segment", "order_type", "staff_flag", *phones),
+            *("brand", "survey_model", "vehicle_type", "new_or_used", "fleet_flag"),
+        )
+
+    records = _with_buyers(_reportable_sales(tables, "model_code"), buyers, tables, finish)
     return records.withColumns({name: F.lit(value) for name, value in _SURVEY_CONSTANTS.items()})

@@ -7,13 +7,15 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.support import JUNE, bag, write_tables
-from tests.task_load import load_of
+from tests.support import JUNE, assert_same_rows, bag, feed_rows, run_sql, write_tables
+from tests.task_load import CLUSTER_IN_MINIATURE, Load, load_of
+from vinledger.catalog import all_queries
 from vinledger.learning import linkage
 from vinledger.matching.buyers import similar_names
 from vinledger.plans.published import vin_histories
 from vinledger.sales.report import REPORT_HEADINGS
 from vinledger.sources.tables import FolderTables
+from vinledger.sql_texts import sql_text
 
 ROWS = 1_000
 TEXT_BYTES = 4_000
@@ -52,3 +54,21 @@ def test_report_details_are_counted_without_shuffling_them(spark, store):
     histories = vin_histories(store)
     assert 0 < load_of(spark, histories.toArrow).shuffled_bytes < ALL_TEXTS / 10
     assert bag(histories, "vin", "report_details") == {("vin", ROWS // 2): 1}
+
+
+def _checked_load(spark, name: str, data_dir: str) -> Load:
+    """The load of a query, whose rows must be those of its SQL."""
+    expected = run_sql(sql_text(name), data_dir)
+    assert expected.num_rows
+    return load_of(spark, lambda: assert_same_rows(all_queries()[name](spark, data_dir), expected))
+
+
+def _deliveries(count: int) -> list[dict]:
+    return [{"vin": str(n), "delivered_on": JUNE.date(), "loaded_at": JUNE} for n in range(count)]
+
+
+def test_outgoing_records_are_shuffled_once(spark, configure, tmp_path):
+    feed = feed_rows(*({"vin": str(n), "remarks": _long_text(n)} for n in range(ROWS)))
+    data_dir = write_tables(tmp_path, feed_rows=feed, deliveries=_deliveries(ROWS))
+    configure(CLUSTER_IN_MINIATURE)
+    assert ALL_TEXTS < _checked_load(spark, "next_feed", data_dir).shuffled_bytes < 1.5 * ALL_TEXTS

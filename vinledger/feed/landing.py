@@ -15,7 +15,7 @@ from vinledger.feed.cleaning import screen
 from vinledger.feed.parsing import STANDARD, FeedFormat
 from vinledger.schema import FEED_FIELDS
 from vinledger.sources.filesystem import FileSystem
-from vinledger.sources.scratch import materialize_and_count
+from vinledger.sources.scratch import COMPACT, materialize_and_count
 from vinledger.sources.text_lines import TextFiles, read_lines
 
 # A record without an id of its own gets -(file_number * LINES_PER_FILE_NUMBER + line_no).
@@ -43,7 +43,8 @@ def _land(text: TextFiles, form: FeedFormat) -> LandedFeed:
     reason = F.col("reason")
     bad_text = F.when(reason.isNotNull(), F.col("line_text")).alias("line_text")
     parsed = parsing.parse_lines(judged, form, row_id, reason, bad_text)
-    landed, with_extras = materialize_and_count(screen(parsed), F.col("extras").isNotNull())
+    has_extras = F.col("extras").isNotNull()
+    landed, with_extras = materialize_and_count(screen(parsed), has_extras, COMPACT)
     screened = landed.where(reason.isNull()).select("row_id", *FEED_FIELDS, "extras", "rejected")
 
     checked = text.files.join(inspected.select(*parsing.CHECK_COLUMNS), "file_name", "left")

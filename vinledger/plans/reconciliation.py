@@ -7,6 +7,7 @@ shuffle of narrow rows, and each output is then at most one lookup into its resu
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from vinledger.functions.feed import (
 )
 from vinledger.functions.text import or_empty
 from vinledger.operators.frames import union_all
+from vinledger.operators.gathering import Gathering, Work, join_gathered
 from vinledger.operators.joins import balanced_join
 from vinledger.schema import PENDING, RELEASED, record_columns
 from vinledger.sources.scratch import materialize
@@ -108,33 +110,39 @@ def decide(vins: DataFrame, confirmations: DataFrame) -> DataFrame:
     )
 
 
-def outgoing_feed(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) -> DataFrame:
+def _sent_rows(join: Work, rows: DataFrame, routes: DataFrame) -> DataFrame:
+    is_confirmed = F.when(F.col("from_ledger"), F.col("released")).otherwise(F.col("delivered"))
+    return (
+        # Copies are folded before the dates of their vin multiply them.
+        join(rows.distinct(), routes, "vin")
+        .where(is_confirmed | (F.col("resent") & is_private()))
+        .withColumn("day", F.explode_outer(F.when(is_confirmed, F.col("dates"))))
+        .withColumns(confirmed_dates("day"))
+        .select(*record_columns(rows))
+        .distinct()
+    )
+
+
+def outgoing_feed(
+    feed: DataFrame, ledger: DataFrame, decisions: DataFrame, feed_vins: DataFrame | None = None
+) -> DataFrame:
     """The distinct rows to send to the survey system.
 
     Confirmed rows of the cleaned feed and released ledger rows go out once per
     confirmed date; resent rows keep their dates. Consent gaps are closed and public
-    vehicles left out.
+    vehicles left out. `feed_vins` may stand in for the feed where only its vins are counted.
     """
     waiting = ledger.where(is_open() & F.col("vin").isNotNull()).drop("state", "copies")
     rows = union_all(
         feed.where(~is_public()).withColumn("from_ledger", F.lit(False)),
         waiting.fillna("").withColumn("from_ledger", F.lit(True)),
-    )
-    # Copies are folded before the dates of their vin multiply them.
-    candidates = rows.withColumn("survey_ok", survey_consent()).distinct()
+    ).withColumn("survey_ok", survey_consent())
 
     ways_out = (in_stage(stage).alias(stage) for stage in ("delivered", "released", "resent"))
-    delivered, released, resent = map(F.col, ("delivered", "released", "resent"))
-    routes = decisions.select("vin", "dates", *ways_out).where(delivered | released | resent)
-    is_confirmed = F.when(F.col("from_ledger"), released).otherwise(delivered)
-    return (
-        balanced_join(candidates, routes, "vin")
-        .where(is_confirmed | (resent & is_private()))
-        .withColumn("day", F.explode_outer(F.when(is_confirmed, F.col("dates"))))
-        .withColumns(confirmed_dates("day"))
-        .select(*record_columns(rows))
-        .distinct()
-    )
+    routes = decisions.select("vin", "dates", *ways_out).where("delivered OR released OR resent")
+    by_vin = Gathering.of(["vin"], feed if feed_vins is None else feed_vins, waiting)
+    ways = partial(_sent_rows, join_gathered), partial(_sent_rows, balanced_join)
+    return by_vin.run(*ways, rows, routes)
 
 
 def as_parked(feed: DataFrame) -> DataFrame:
@@ -220,7 +228,8 @@ class Reconciliation:
 
     def next_feed(self) -> DataFrame:
         """The rows that go to the survey system."""
-        return outgoing_feed(self.feed, self.ledger, self.decisions)
+        vins = self.screened.select(or_empty("vin").alias("vin"))
+        return outgoing_feed(self.feed, self.ledger, self.decisions, vins)
 
     def next_ledger(self) -> DataFrame:
         """The ledger after the run."""

@@ -55,11 +55,13 @@ def materialize(
     return stored
 
 
-def materialize_and_count(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_and_count(
+    frame: DataFrame, where: Column | None = None, options: Mapping[str, int | str] | None = None
+) -> tuple[DataFrame, int]:
     """As `materialize`, counting on the way all rows, or those `where` a condition holds."""
     seen = Observation()
     rows = F.count("*") if where is None else F.count_if(where)
-    stored = materialize(frame.observe(seen, rows.alias("rows")))
+    stored = materialize(frame.observe(seen, rows.alias("rows")), options=options)
     return stored, seen.get["rows"]
 
 

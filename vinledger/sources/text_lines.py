@@ -13,7 +13,7 @@ from vinledger.operators.frames import union_all
 from vinledger.operators.joins import balanced_join
 from vinledger.operators.ordering import number_rows
 from vinledger.sources.filesystem import input_files
-from vinledger.sources.scratch import materialize, materialize_and_count
+from vinledger.sources.scratch import COMPACT, materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,8 @@ def _store_lines(text: DataFrame) -> tuple[DataFrame, list[str]]:
     while True:
         try:
             others = lines.where(~_path_of("uri").isin(unreadable)) if unreadable else lines
-            stored = materialize(others.withColumn("serial", F.monotonically_increasing_id()))
-            return stored, unreadable
+            numbered = others.withColumn("serial", F.monotonically_increasing_id())
+            return materialize(numbered, options=COMPACT), unreadable
         except Exception as error:
             failed = _FAILED_FILE.search(str(error))
             if not failed or (path := unquote(urlsplit(failed[1]).path)) in unreadable:

@@ -72,3 +72,11 @@ def test_outgoing_records_are_shuffled_once(spark, configure, tmp_path):
     data_dir = write_tables(tmp_path, feed_rows=feed, deliveries=_deliveries(ROWS))
     configure(CLUSTER_IN_MINIATURE)
     assert ALL_TEXTS < _checked_load(spark, "next_feed", data_dir).shuffled_bytes < 1.5 * ALL_TEXTS
+
+
+def test_released_ledger_rows_are_not_shuffled(spark, configure, tmp_path):
+    ledger = [{"vin": str(n), "state": 1, "remarks": _long_text(n)} for n in range(ROWS)]
+    ledger.append({"vin": "0", "state": 0, "vehicle_type": "VP"})
+    data_dir = write_tables(tmp_path, feed_ledger=ledger, deliveries=_deliveries(ROWS))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert 0 < _checked_load(spark, "ledger_next", data_dir).shuffled_bytes < ALL_TEXTS / 10

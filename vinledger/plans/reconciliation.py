@@ -152,17 +152,20 @@ def as_parked(feed: DataFrame) -> DataFrame:
 
 def advance_ledger(feed: DataFrame, ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     """The ledger with unconfirmed feed rows parked and every row of a released vin marked."""
-    rows = union_all(ledger.withColumn("from_ledger", F.lit(True)), as_parked(feed))
+    # Rows that are released already stay as they are, and need no lookup.
+    settled = F.col("state").eqNullSafe(RELEASED)
+    rows = union_all(ledger.where(~settled).withColumn("from_ledger", F.lit(True)), as_parked(feed))
     parked, released = F.col("parked"), F.col("released")
     changes = decisions.select(
         "vin", in_stage("parked").alias("parked"), in_stage("released").alias("released")
     ).where(parked | released)
-    return (
+    advanced = (
         balanced_join(rows, changes, "vin", "left")
         .where(F.col("from_ledger") | parked)
         .withColumn("state", F.when(released, RELEASED).otherwise(F.col("state")))
-        .select(*record_columns(rows), "state", "copies")
     )
+    columns = (*record_columns(rows), "state", "copies")
+    return union_all(advanced, ledger.where(settled)).select(*columns)
 
 
 def touched_vins(decisions: DataFrame) -> DataFrame:

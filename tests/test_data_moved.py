@@ -80,3 +80,25 @@ def test_released_ledger_rows_are_not_shuffled(spark, configure, tmp_path):
     data_dir = write_tables(tmp_path, feed_ledger=ledger, deliveries=_deliveries(ROWS))
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert 0 < _checked_load(spark, "ledger_next", data_dir).shuffled_bytes < ALL_TEXTS / 10
+
+
+def _sales(count: int, buyers: int) -> dict[str, list[dict]]:
+    """So many reportable vehicles, dealt over so many buyers."""
+    sale = {"model_code": "m", "sale_code": "7", "sold_on": JUNE.date(), "handed_over_at": JUNE}
+    buyer = {"doc_type": "CC", "city_code": "c", "email": "buyer@mail.test"}
+    codes = [("model", "m"), ("city", "c"), ("department", "d")]
+    return {
+        "vehicles": [
+            {**sale, "vin": str(n), "doc_number": str(n % buyers), "doc_type": "CC"}
+            for n in range(count)
+        ],
+        "buyers": [{**buyer, "buyer_id": n, "doc_number": str(n)} for n in range(buyers)],
+        "code_lists": [{"kind": kind, "code": code, "parent_code": "d"} for kind, code in codes],
+    }
+
+
+def test_finished_survey_records_are_not_shuffled(spark, tmp_path):
+    tables = _sales(ROWS, buyers=10)
+    tables["buyers"] = [{**buyer, "surname": _long_text(0)} for buyer in tables["buyers"]]
+    load = _checked_load(spark, "survey_master_extract", write_tables(tmp_path, **tables))
+    assert 0 < load.shuffled_bytes < ALL_TEXTS / 2

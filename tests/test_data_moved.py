@@ -4,6 +4,7 @@ One column is filled with long random text, so the bytes shuffled tell how often
 """
 
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,12 @@ def test_finished_survey_records_are_not_shuffled(spark, tmp_path):
     tables["buyers"] = [{**buyer, "surname": _long_text(0)} for buyer in tables["buyers"]]
     load = _checked_load(spark, "survey_master_extract", write_tables(tmp_path, **tables))
     assert 0 < load.shuffled_bytes < ALL_TEXTS / 2
+
+
+def test_published_tables_are_smaller_than_by_default(spark, store, tmp_path):
+    def size(folder: str | Path) -> int:
+        return sum(file.stat().st_size for file in Path(folder).glob("*.parquet"))
+
+    rows = spark.createDataFrame([(_long_text(number),) for number in range(ROWS)], "text STRING")
+    rows.write.parquet(str(tmp_path / "default"))
+    assert 0 < size(store.write("texts", rows)) < 0.7 * size(tmp_path / "default")

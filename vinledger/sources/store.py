@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from vinledger.operators.concurrency import side_by_side
 from vinledger.sources.filesystem import FileSystem
-from vinledger.sources.scratch import scratch_folder
+from vinledger.sources.scratch import COMPACT, scratch_folder
 
 Outputs = Mapping[str, Sequence[str]]
 
@@ -79,13 +79,13 @@ class Store:
     def write(self, output: str, rows: DataFrame) -> str:
         """Write `rows` as Parquet, still unpublished, and return their folder."""
         folder = self.new_folder(output)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, **COMPACT)
         return folder
 
     def write_split(self, output: str, rows: DataFrame, flag: str) -> tuple[list[str], list[str]]:
         """Write `rows` in one pass; return the folders where `flag` is true, and where false."""
         folder = self.new_folder(output)
-        rows.write.partitionBy(flag).parquet(folder)
+        rows.write.partitionBy(flag).parquet(folder, **COMPACT)
 
         def side(value: str) -> list[str]:
             path = f"{folder}/{flag}={value}"

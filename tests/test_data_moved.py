@@ -4,10 +4,13 @@ One column is filled with long random text, so the bytes shuffled tell how often
 """
 
 import random
+from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import awkward_tables
 from tests.support import JUNE, assert_same_rows, bag, feed_rows, run_sql, write_tables
 from tests.task_load import CLUSTER_IN_MINIATURE, Load, load_of
 from vinledger.catalog import all_queries
@@ -112,3 +115,24 @@ def test_published_tables_are_smaller_than_by_default(spark, store, tmp_path):
     rows = spark.createDataFrame([(_long_text(number),) for number in range(ROWS)], "text STRING")
     rows.write.parquet(str(tmp_path / "default"))
     assert 0 < size(store.write("texts", rows)) < 0.7 * size(tmp_path / "default")
+
+
+def test_report_tasks_do_not_grow_with_the_tables(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    count = 40 * ROWS
+    data_dir = write_tables(tmp_path, **_sales(count, count), deliveries=_deliveries(count))
+    assert 0 < _checked_load(spark, "vehicle_report", data_dir).rows_into_one_task < count * 0.75
+
+
+@pytest.mark.parametrize("name", ["vehicle_report", "change_report", "vehicle_mail_fallback"])
+def test_crowded_vins_and_documents_give_the_same_rows(spark, configure, tmp_path, name):
+    tables = awkward_tables(seed=2)
+    vehicles, deliveries = list(tables["vehicles"]), list(tables["deliveries"])
+    untidy = [{**sale, "vin": f"{sale['vin']};"} for sale in vehicles[:20]]
+    tables["vehicles"] = vehicles + untidy + (vehicles[10:30] + untidy[:10]) * 1_100
+    blank = ({"vin": " ", "delivered_on": day} for day in (date(2024, 6, 3), None))
+    tables["deliveries"] = [*deliveries, *({**row, "loaded_at": JUNE} for row in blank)]
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    _checked_load(spark, name, write_tables(tmp_path, **tables))

@@ -136,3 +136,13 @@ def test_crowded_vins_and_documents_give_the_same_rows(spark, configure, tmp_pat
     tables["deliveries"] = [*deliveries, *({**row, "loaded_at": JUNE} for row in blank)]
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     _checked_load(spark, name, write_tables(tmp_path, **tables))
+
+
+def test_a_large_run_shuffles_its_sales_only_by_vin_and_by_document(spark, configure, tmp_path):
+    tables = _sales(ROWS, ROWS)
+    sales = enumerate(tables["vehicles"])
+    tables["vehicles"] = [{**sale, "reason": _long_text(number)} for number, sale in sales]
+    feed = feed_rows(*({"vin": str(number)} for number in range(ROWS)))
+    data_dir = write_tables(tmp_path, **tables, feed_rows=feed, deliveries=_deliveries(ROWS))
+    configure(CLUSTER_IN_MINIATURE)
+    assert 0 < _checked_load(spark, "change_report", data_dir).shuffled_bytes < 3 * ALL_TEXTS

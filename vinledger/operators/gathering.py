@@ -46,9 +46,11 @@ class Gathering:
         """Count the keys of `frames`, which may be cheaper stand-ins for the rows to gather."""
         spark = frames[0].sparkSession
         buckets = union_all(*(frame.select(_bucket(keys).alias("bucket")) for frame in frames))
-        counts = dict(buckets.groupBy("bucket").count().collect())
+        # One set of counts for each core, however many files the frames have.
+        slots = spark.sparkContext.defaultParallelism
+        counts = dict(buckets.coalesce(slots).groupBy("bucket").count().collect())
         rows, per_task = sum(counts.values()), _rows_per_task(spark)
-        cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
+        cores = min(slots, rows // _MIN_ROWS_PER_TASK)
         most = per_task + 2 * rows // _BUCKETS
         crowded = sorted(bucket for bucket, count in counts.items() if count > most)
         return cls(keys, max(rows // per_task + 1, cores, 2), crowded)

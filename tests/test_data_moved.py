@@ -7,6 +7,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tests.task_load import CLUSTER_IN_MINIATURE, Load, load_of
 from vinledger.catalog import all_queries
 from vinledger.learning import linkage
 from vinledger.matching.buyers import similar_names
+from vinledger.operators import gathering
 from vinledger.plans.published import vin_histories
 from vinledger.sales.report import REPORT_HEADINGS
 from vinledger.sources.tables import FolderTables
@@ -108,6 +110,38 @@ def test_finished_survey_records_are_not_shuffled(spark, tmp_path):
     assert 0 < load.shuffled_bytes < ALL_TEXTS / 2
 
 
+# Tasks of about a thousand rows, with keys far below the size from which Spark would split them.
+_SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.autoBroadcastJoinThreshold": "4k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@pytest.mark.parametrize("name", ["survey_master_extract", "vehicle_report"])
+def test_no_task_gets_a_whole_fleet(spark, configure, tmp_path, name):
+    count = 12 * ROWS
+    tables = {**_sales(count, buyers=1), "buyers": _sales(0, buyers=count)["buyers"]}
+    data_dir = write_tables(tmp_path, **tables)
+    configure(_SMALL_TASKS)
+    assert 0 < _checked_load(spark, name, data_dir).rows_into_one_task < count / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_sliced_join_gives_the_rows_of_a_plain_one(spark, configure, how):
+    def side(name: str, sizes: dict[str | None, int]):
+        rows = [{"key": key, name: n or None} for key, size in sizes.items() for n in range(size)]
+        return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+    sales = side("sale", {"fleet": 2_500, "shared": 2, "small": 3, "unknown": 1_500, None: 1_200})
+    sales = sales.union(spark.range(2_500).selectExpr("'shared'", "1"))
+    buyers = side("buyer", {"fleet": 2, "shared": 2_500, "small": 2, "idle": 1_500, None: 1})
+    configure(_SMALL_TASKS)
+    expected = sales.distinct().join(buyers, "key", how).toArrow()
+    assert_same_rows(gathering.join_sliced(sales, buyers, ["key"], how).distinct(), expected)
+
+
 def test_published_tables_are_smaller_than_by_default(spark, store, tmp_path):
     def size(folder: str | Path) -> int:
         return sum(file.stat().st_size for file in Path(folder).glob("*.parquet"))

@@ -3,10 +3,10 @@
 Once rows are partitioned by a key, Spark folds, groups and joins them by it where they are.
 That is safe only for keys that fit in a task. So the keys are first counted in a fixed number of
 hash buckets, which reads no other column. The counts give the number of tasks, and show the
-crowded buckets, whose rows take a longer way on which Spark can split a key.
+crowded buckets, whose rows take a longer way on which a key is split, as by `Slicing`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -55,6 +55,11 @@ class Gathering:
         crowded = sorted(bucket for bucket, count in counts.items() if count > most)
         return cls(keys, max(rows // per_task + 1, cores, 2), crowded)
 
+    def gathered_rows(self, frame: DataFrame) -> DataFrame:
+        """The rows whose keys fit in a task, partitioned by them."""
+        fits = ~_bucket(self.keys).isin(list(self.crowded))
+        return frame.where(fits).repartition(self.tasks, *self.keys)
+
     def crowded_rows(self, frame: DataFrame) -> DataFrame:
         """The rows that aren't gathered."""
         return frame.where(_bucket(self.keys).isin(list(self.crowded)))
@@ -65,8 +70,7 @@ class Gathering:
         `gathered` gets the frames partitioned alike by the keys, and may hold all of a key's rows
         at once. `spread` gets their crowded rows, if there are any, and must not.
         """
-        fits = ~_bucket(self.keys).isin(list(self.crowded))
-        rows = gathered(*(f.where(fits).repartition(self.tasks, *self.keys) for f in frames))
+        rows = gathered(*map(self.gathered_rows, frames))
         return rows.unionByName(spread(*map(self.crowded_rows, frames))) if self.crowded else rows
 
 
@@ -75,3 +79,69 @@ def join_gathered(
 ) -> DataFrame:
     """Join frames that were gathered by `on`; a task's share of `right` fits in memory unsorted."""
     return left.join(right.hint("shuffle_hash"), on, how)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    # As text, equal numbers hash alike whatever their width.
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """How a join by crowded `keys` is dealt over `tasks`, with its large keys cut into slices.
+
+    Adaptive execution splits a key only beyond a threshold in compressed bytes, which millions of
+    rows may stay under. Slices go by rows, and each meets every slice of the other side.
+    """
+
+    keys: Sequence[str]
+    tasks: int
+    left_slices: Mapping[int, int]
+    right_slices: Mapping[int, int]
+
+    @classmethod
+    def of(cls, keys: Sequence[str], left: DataFrame, right: DataFrame) -> Self:
+        """Count both sides and their pairs; only keys that overfill a task are listed, by hash."""
+        per_task = _rows_per_task(left.sparkSession)
+        key, one = _key_hash(keys).alias("key"), F.lit(1)
+        sides = union_all(left.select(key, one.alias("l")), right.select(key, one.alias("r")))
+        sizes = sides.groupBy("key").agg(F.count("l").alias("l"), F.count("r").alias("r"))
+        large = F.when(F.greatest("l", "r") > per_task, F.col("key")).alias("key")
+        rows = F.sum(F.col("l") + F.col("r") + F.col("l") * F.col("r")).alias("rows")
+        found = sizes.groupBy(large).agg(rows, *(F.max(n).alias(n) for n in "lr")).collect()
+        slices = (
+            {size.key: size[side] // per_task + 1 for size in found if size.key is not None}
+            for side in "lr"
+        )
+        return cls(keys, sum(size.rows for size in found) // per_task + 2, *slices)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner or left join. Copies on the left are folded within their slice."""
+        # A row without a partner is known only where all of its key's partners are together.
+        slices = {"_left": self.left_slices, "_right": self.right_slices if how == "inner" else {}}
+
+        def count(side: str) -> Column:
+            entries = (F.lit(n).cast("bigint") for entry in slices[side].items() for n in entry)
+            listed = F.create_map(*entries).cast("map<bigint, bigint>")
+            return F.ifnull(F.try_element_at(listed, _key_hash(self.keys)), F.lit(1))
+
+        def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+            # With its partition in the hash, a row's copies don't all land in one slice.
+            lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+            return (
+                rows.withColumn(own, F.pmod(lot, count(own)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), count(other) - 1)))
+                .repartition(self.tasks, *self.keys, *slices)
+            )
+
+        left, right = sliced(left, "_left", "_right").distinct(), sliced(right, "_right", "_left")
+        return left.join(right.hint("merge"), [*self.keys, *slices], how).drop(*slices)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct ones of about as many `rows` as the join gives."""
+        return rows.repartition(self.tasks, *rows.columns).distinct()
+
+
+def join_sliced(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join frames whose keys may be too large for a task; see `Slicing.join`."""
+    return Slicing.of(on, left, right).join(left, right, how)

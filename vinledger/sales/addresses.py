@@ -10,7 +10,6 @@ then settled in one row per vin.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,9 @@ from vinledger.functions.columns import is_true, labels_where, named, one_row_ea
 from vinledger.functions.contacts import PLACEHOLDER_EMAIL, document_key, sendable_email
 from vinledger.functions.text import is_blank
 from vinledger.operators.frames import union_all
-from vinledger.operators.gathering import Gathering, Work, join_gathered
+from vinledger.operators.gathering import Gathering, Work, join_gathered, join_sliced
 from vinledger.operators.joins import balanced_join, keep_matching
+from vinledger.sources.scratch import COMPACT, materialize
 from vinledger.sources.tables import Tables
 
 # A person is looked up by the `origin` that their address would have, and by a document or id.
@@ -99,15 +99,18 @@ def address_answers(
     entries = (keep_matching(directory, asked, _PERSON) if few else directory).select(
         *_PERSON, sendable_email().alias("email"), is_blank("email").alias("left_blank")
     )
-    by_person, spread = Gathering.of(_PERSON, asked, entries), partial(_answers, balanced_join)
-    looked_up = by_person.run(partial(_answers, join_gathered), spread, asked, entries)
+    by_person = Gathering.of(_PERSON, asked, entries)
+    looked_up = _answers(join_gathered, *map(by_person.gathered_rows, (asked, entries)))
 
     known = [people.where(~has_key & (F.col("origin") == "contact")).drop("key")]
     if excluded is not None:
         known.append(excluded.select("vin", F.lit("excluded").alias("origin")))
-    # A document that very many buyers share gives as many answers to a single question.
-    many = [spread(*map(by_person.crowded_rows, (asked, entries)))] if by_person.crowded else []
-    return Answers(union_all(looked_up, *known), union_all(asked, *known, *many).select("vin"))
+    if by_person.crowded:
+        # A document that very many buyers share gives as many answers to a single question, so
+        # these answers are counted too.
+        many = _answers(join_sliced, *map(by_person.crowded_rows, (asked, entries)))
+        known.append(materialize(many, options=COMPACT))
+    return Answers(union_all(looked_up, *known), union_all(asked, *known).select("vin"))
 
 
 def _offer() -> dict[str, Column]:

@@ -7,8 +7,8 @@ with the buyers who live in a known city and with every address found for the vi
 Each table is cut down to its distinct details before it is joined, so repeats never
 multiply. Everything that goes by vin is gathered in one shuffle, while the rows are still
 narrow. A second, by document number, brings in the names. Equal report rows then lie in one
-task, so the finished rows are never shuffled. `operators.gathering` sizes the tasks and sets
-the crowded vins and documents apart.
+task, so the finished rows needn't be shuffled. `operators.gathering` sizes the tasks and sets
+the crowded vins and documents apart; a fleet's document is joined and folded slice by slice.
 """
 
 from functools import partial
@@ -22,7 +22,7 @@ from vinledger.functions.text import BLANK, or_empty
 from vinledger.functions.vehicles import fleet_flag, is_reportable_sale, report_vin, tidy_vin
 from vinledger.operators.concurrency import side_by_side
 from vinledger.operators.frames import union_all
-from vinledger.operators.gathering import Gathering, Work, join_gathered
+from vinledger.operators.gathering import Gathering, Slicing, Work, join_gathered
 from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sales import attributes
 from vinledger.sales.addresses import address_answers, gathered_addresses, spread_addresses
@@ -149,18 +149,25 @@ def _placed_buyers(buyers: DataFrame, code_lists: DataFrame, **more: Column) ->
     return placed.select(*DOCUMENT, *named(details))
 
 
-def _with_buyers(sales: DataFrame, buyers: DataFrame, tables: Tables, finish: Work) -> DataFrame:
-    """`finish` each sale with each of its distinct buyers, one document number at a time."""
+def _with_buyers(
+    sales: DataFrame, buyers: DataFrame, tables: Tables, describe: Work, *columns: str
+) -> DataFrame:
+    """`describe` each sale with each of its buyers, and give the distinct rows of these columns."""
+    # A buyer's one consent stands for all channels, so it is repeated only in the distinct rows.
+    differing = [*(name for name in columns if name not in CONTACT_CONSENTS), "consent_text"]
 
     def gathered(sales: DataFrame, buyers: DataFrame) -> DataFrame:
         buyer = F.struct(*buyers.drop("doc_number").columns)
         numbers = buyers.groupBy("doc_number").agg(F.collect_set(buyer).alias("buyers"))
         own = F.filter("buyers", lambda buyer: buyer["doc_type"] == F.col("doc_type"))
         joined = join_gathered(sales, numbers, "doc_number")
-        return finish(joined.select(*sales.drop("doc_type").columns, F.inline(own)))
+        bought = joined.select(*sales.drop("doc_type").columns, F.inline(own))
+        return describe(bought).select(differing).distinct()
 
     def spread(sales: DataFrame, buyers: DataFrame) -> DataFrame:
-        return finish(balanced_join(sales, buyers.distinct(), DOCUMENT))
+        sides = sales, materialize(buyers.distinct(), options=COMPACT)
+        slicing = Slicing.of(DOCUMENT, *sides)
+        return slicing.distinct(describe(slicing.join(*sides)).select(differing))
 
     def documented(*frames: DataFrame) -> list[DataFrame]:
         return [frame.where(F.col("doc_number").isNotNull()) for frame in frames]
@@ -170,7 +177,8 @@ def _with_buyers(sales: DataFrame, buyers: DataFrame, tables: Tables, finish: Wo
     if by_number.crowded:
         # Both ways read the sales, which are costly to find twice.
         sales = materialize(sales, options=COMPACT)
-    return by_number.run(gathered, spread, *documented(sales, buyers))
+    rows = by_number.run(gathered, spread, *documented(sales, buyers))
+    return rows.withColumns(dict.fromkeys(CONTACT_CONSENTS, F.col("consent_text"))).select(*columns)
 
 
 def _describe(sales: DataFrame, tables: Tables) -> DataFrame:
@@ -183,24 +191,16 @@ def _describe(sales: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _distinct_rows(described: DataFrame, *columns: str) -> DataFrame:
-    """The distinct rows of these columns; a buyer's one consent then stands for all channels."""
-    differing = (name for name in columns if name not in CONTACT_CONSENTS)
-    rows = described.select(*differing, "consent_text").distinct()
-    return rows.withColumns(dict.fromkeys(CONTACT_CONSENTS, F.col("consent_text"))).select(*columns)
-
-
 def _delivery_days(deliveries: DataFrame) -> DataFrame:
     """Each confirmed `vin` with a `day` that isn't null even if its `delivered_on` is."""
     return deliveries.dropna(subset="vin").select("vin", F.struct("delivered_on").alias("day"))
 
 
 def _report(sales: DataFrame, tables: Tables, *also: str) -> DataFrame:
-    def finish(bought: DataFrame) -> DataFrame:
-        return _distinct_rows(_describe(bought, tables), *_SALE_COLUMNS, "delivered_on", *also)
-
     dated = sales.select("*", F.inline_outer("day")).drop("day")
-    rows = _with_buyers(dated, _placed_buyers(tables.buyers, tables.code_lists), tables, finish)
+    buyers = _placed_buyers(tables.buyers, tables.code_lists)
+    describe = partial(_describe, tables=tables)
+    rows = _with_buyers(dated, buyers, tables, describe, *_SALE_COLUMNS, "delivered_on", *also)
     return rows.withColumn("delivered_on", or_empty(F.col("delivered_on").cast("string")))
 
 
@@ -265,14 +265,15 @@ def survey_records(tables: Tables) -> DataFrame:
     buyers = _placed_buyers(attributes.with_phones(tables.buyers), tables.code_lists, **details)
     flag = fleet_flag(F.col("policy"), F.col("is_business"))
 
-    def finish(bought: DataFrame) -> DataFrame:
+    def describe(bought: DataFrame) -> DataFrame:
         sales = attributes.with_survey_model(_describe(bought, tables), tables.code_lists)
-        return _distinct_rows(
-            sales.withColumn("fleet_flag", flag),
-            *_SALE_COLUMNS,
-            *("doc_type", "person_type", "segment", "order_type", "staff_flag", *phones),
-            *("brand", "survey_model", "vehicle_type", "new_or_used", "fleet_flag"),
-        )
-
-    records = _with_buyers(_reportable_sales(tables, "model_code"), buyers, tables, finish)
+        return sales.withColumn("fleet_flag", flag)
+
+    columns = (
+        *_SALE_COLUMNS,
+        *("doc_type", "person_type", "segment", "order_type", "staff_flag", *phones),
+        *("brand", "survey_model", "vehicle_type", "new_or_used", "fleet_flag"),
+    )
+    sales = _reportable_sales(tables, "model_code")
+    records = _with_buyers(sales, buyers, tables, describe, *columns)
     return records.withColumns({name: F.lit(value) for name, value in _SURVEY_CONSTANTS.items()})

@@ -19,6 +19,7 @@ CLUSTER_IN_MINIATURE = {
 @dataclass
 class Load:
     rows_into_one_task: int = 0
+    memory_of_one_task: int = 0
     rows_out_of_one_operator: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
@@ -41,6 +42,8 @@ def load_of(spark, job) -> Load:
                 task = json.loads(line).get("Task Metrics", {})
                 rows = task.get("Shuffle Read Metrics", {}).get("Total Records Read", 0)
                 load.rows_into_one_task = max(load.rows_into_one_task, rows)
+                memory = task.get("Peak Execution Memory", 0)
+                load.memory_of_one_task = max(load.memory_of_one_task, memory)
                 written = task.get("Shuffle Write Metrics", {})
                 load.shuffled_rows += written.get("Shuffle Records Written", 0)
                 load.shuffled_bytes += written.get("Shuffle Bytes Written", 0)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.support import JUNE, assert_same_rows, bag, feed_rows, run_sql, write_tables
+from tests.support import JUNE, add_rows, assert_same_rows, bag, feed_rows, run_sql, write_tables
 from tests.task_load import CLUSTER_IN_MINIATURE, Load, load_of
 from vinledger.catalog import all_queries
 from vinledger.learning import linkage
@@ -160,6 +160,18 @@ def test_report_tasks_do_not_grow_with_the_tables(spark, configure, tmp_path):
     assert 0 < _checked_load(spark, "vehicle_report", data_dir).rows_into_one_task < count * 0.75
 
 
+def test_task_memory_does_not_grow_with_the_number_of_files(spark, configure, tmp_path):
+    def memory(files: int) -> int:
+        tables, folder = _sales(files, files), tmp_path / str(files)
+        for sale in tables.pop("vehicles"):
+            add_rows(folder, "vehicles", [sale])
+        data_dir = write_tables(folder, **tables)
+        return _checked_load(spark, "vehicle_report", data_dir).memory_of_one_task
+
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert 0 < memory(12 * spark.sparkContext.defaultParallelism) < 1.5 * memory(2)
+
+
 @pytest.mark.parametrize("name", ["vehicle_report", "change_report", "vehicle_mail_fallback"])
 def test_crowded_vins_and_documents_give_the_same_rows(spark, configure, tmp_path, name):
     tables = awkward_tables(seed=2)

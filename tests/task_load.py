@@ -23,6 +23,7 @@ class Load:
     rows_out_of_one_operator: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    rows_read: int = 0
 
 
 def load_of(spark, job) -> Load:
@@ -47,6 +48,7 @@ def load_of(spark, job) -> Load:
                 written = task.get("Shuffle Write Metrics", {})
                 load.shuffled_rows += written.get("Shuffle Records Written", 0)
                 load.shuffled_bytes += written.get("Shuffle Bytes Written", 0)
+                load.rows_read += task.get("Input Metrics", {}).get("Records Read", 0)
             elif line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
                 metrics = json.loads(line)["Stage Info"]["Accumulables"]
                 rows = [int(m["Value"]) for m in metrics if m["Name"] == "number of output rows"]

@@ -35,8 +35,8 @@ from vinledger.sources.tables import Tables
 
 STAGES = ("read", "rejected", "delivered", "parked", "released", "resent", "public")
 
-# Gives at least those rows of a table that have the vin of some row of a stored DataFrame.
-Lookup = Callable[[DataFrame], DataFrame]
+# Gives a run's vins back, stored if it reads them itself, with at least their rows of a table.
+Lookup = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def in_stage(stage: str) -> Column:
@@ -219,8 +219,7 @@ class Reconciliation:
         """Decide by `tables`, or by a lookup in their `confirmations_per_vin` if there is one."""
         vins = _rows_per_vin(screened, ledger, tables.resend_list)
         if confirmations:
-            vins = materialize(vins)
-            confirmed = confirmations(vins)
+            vins, confirmed = confirmations(vins)
         else:
             confirmed = confirmations_per_vin(tables.deliveries, window)
         return cls(screened, cleaned(screened), ledger, decide(vins, confirmed))

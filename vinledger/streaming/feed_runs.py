@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from vinledger.functions.dates import ReleaseWindow
 from vinledger.plans.reconciliation import confirmations_per_vin
 from vinledger.plans.run import FileRun, RunSpec, step
 from vinledger.sources.ledger import has_ledger
-from vinledger.sources.scratch import scratch_scope
+from vinledger.sources.scratch import materialize, scratch_scope
 from vinledger.sources.store import Commit, Store
 from vinledger.sources.tables import Tables
 from vinledger.streaming.runner import StaticSide, drain
@@ -32,6 +33,14 @@ def _paths(batch: DataFrame) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
 
 
+def _look_up(table: StaticSide, more_to_come: bool, vins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's vins and their rows of `table`; both are stored only if batches share the table."""
+    only_batch = not (more_to_come or table.is_stored)
+    if not only_batch:
+        vins = materialize(vins)
+    return vins, table.rows_for(vins, only_batch)
+
+
 def run_arrivals(
     feed_folder: str,
     tables: Tables,
@@ -54,10 +63,12 @@ def run_arrivals(
         if store.find(run_id):
             return
         spec = RunSpec(run_id, window, started_at)
+        # Only a full batch leaves files over for another.
+        lookup = partial(_look_up, confirmations, len(paths) >= files_per_batch)
         with scratch_scope():
             with step(spec, "read_feed"):
                 feed = read_arrivals(store.spark, feed_folder, paths, form)
-            FileRun(feed, tables, store, spec, confirmations.rows_for).execute(only)
+            FileRun(feed, tables, store, spec, lookup).execute(only)
 
     reader = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(feed_folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

@@ -27,8 +27,19 @@ class StaticSide:
     def __exit__(self, *_: object) -> None:
         release(*self._stored)
 
-    def rows_for(self, vins: DataFrame) -> DataFrame:
-        """The rows of a stored set of vins; if that is small, the large table isn't shuffled."""
+    @property
+    def is_stored(self) -> bool:
+        """Whether an earlier batch has left the reduced table."""
+        return bool(self._stored)
+
+    def rows_for(self, vins: DataFrame, only_batch: bool = False) -> DataFrame:
+        """The rows of a stored set of vins; if that is small, the large table isn't shuffled.
+
+        An `only_batch` has nobody to keep the table for. It gets all rows as they are reduced,
+        already partitioned for its own join, and its vins needn't be stored.
+        """
+        if only_batch:
+            return self._per_vin
         if not self._stored:
             self._stored.append(materialize(self._per_vin, scoped=False))
         return self._stored[0].join(vins, "vin", "left_semi")

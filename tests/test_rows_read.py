@@ -5,14 +5,21 @@ One table is far larger than the others, so the rows read tell how often it was
 
 from collections import Counter
 
-from tests.support import HEADER, JUNE, bag, feed_line, write_tables
+import pytest
+
+from tests.awkward_tables import awkward_tables
+from tests.support import HEADER, JUNE, assert_same_rows, bag, feed_line, run_sql, write_tables
 from tests.task_load import load_of
+from vinledger.catalog import all_queries
 from vinledger.functions.dates import DEFAULT_WINDOW
+from vinledger.operators.gathering import Gathering, count_rows
 from vinledger.plans.published import read_statuses
+from vinledger.sales.report import survey_records
 from vinledger.sources.tables import FolderTables
+from vinledger.sql_texts import sql_text
 from vinledger.streaming.feed_runs import run_arrivals
 
-ROWS = 10_000
+ROWS = 50_000
 
 
 def test_an_only_batch_reads_the_confirmations_once(spark, store, tmp_path):
@@ -31,3 +38,43 @@ def test_an_only_batch_reads_the_confirmations_once(spark, store, tmp_path):
     assert load_of(spark, job).rows_read // ROWS == 1
     statuses = [("0", "Si"), ("", "Si"), (" ", "No"), ("new", "No"), ("1", "Procesado")]
     assert bag(read_statuses(store, store.head())) == Counter(statuses)
+
+
+def _scans(spark, name: str, data_dir: str) -> int:
+    """How often a query reads the large table; its rows must be those of its SQL."""
+    expected = run_sql(sql_text(name), data_dir)
+    assert expected.num_rows > 1
+    load = load_of(spark, lambda: assert_same_rows(all_queries()[name](spark, data_dir), expected))
+    return load.rows_read // ROWS
+
+
+def _awkward_with(folder, **more: list[dict]) -> str:
+    """Tables full of nulls, repeats and untidy vins, with more rows for some."""
+    tables = {name: [*rows, *more.get(name, ())] for name, rows in awkward_tables(seed=2).items()}
+    return write_tables(folder, **tables)
+
+
+def _idle_buyers() -> list[dict]:
+    return [{"buyer_id": ROWS + n, "doc_number": f"idle {n}"} for n in range(ROWS)]
+
+
+@pytest.mark.parametrize(("untouched", "scans"), [(0, 3), (4_000, 2)], ids=["large", "small"])
+def test_a_run_does_not_count_the_buyers_for_each_key(spark, tmp_path, untouched, scans):
+    vehicles = [{"vin": f"untouched {n}"} for n in range(untouched)]
+    data_dir = _awkward_with(tmp_path, buyers=_idle_buyers(), vehicles=vehicles)
+    assert _scans(spark, "change_report", data_dir) == scans
+
+
+def test_people_are_counted_in_the_buckets_that_they_are_gathered_in(
+    spark, awkward_dir, monkeypatch
+):
+    given, size = {}, Gathering.of
+
+    def noting(keys, *frames, counts):
+        given[tuple(keys)] = frames, counts
+        return size(keys, *frames, counts=counts)
+
+    monkeypatch.setattr(Gathering, "of", noting)
+    survey_records(FolderTables(spark, awkward_dir))
+    frames, counts = given["origin", "key"]
+    assert counts and counts == count_rows(["origin", "key"], *frames)

@@ -3,9 +3,11 @@
 Once rows are partitioned by a key, Spark folds, groups and joins them by it where they are.
 That is safe only for keys that fit in a task. So the keys are first counted in a fixed number of
 hash buckets, which reads no other column. The counts give the number of tasks, and show the
-crowded buckets, whose rows take a longer way on which a key is split, as by `Slicing`.
+crowded buckets, whose rows take a longer way on which a key is split, as by `Slicing`. Tables
+that are gathered by several keys in turn are counted for all of them at once by `count_keys`.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -13,6 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinledger.functions.columns import ColumnOrName, is_true, one_row_each
 from vinledger.operators.frames import union_all
 
 _BUCKETS = 8_192
@@ -21,12 +24,35 @@ _BYTES_PER_ROW = 512
 _MIN_ROWS_PER_TASK = 1_000
 
 Work = Callable[..., DataFrame]
+# The number of rows in each bucket.
+Counts = Counter[int]
+Tally = Mapping[str, Column]
 
 
-def _bucket(keys: Sequence[str]) -> Column:
+def _bucket(keys: Sequence[ColumnOrName]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
 
 
+def count_rows(keys: Sequence[ColumnOrName], *frames: DataFrame) -> Counts:
+    """The counts of all rows of `frames` by the same `keys`."""
+    buckets = union_all(*(frame.select(_bucket(keys).alias("bucket")) for frame in frames))
+    return Counter(dict(buckets.groupBy("bucket").count().collect()))
+
+
+def tally(name: str, keys: Sequence[ColumnOrName], *conditions: Column) -> Tally:
+    """What a row adds to the counts called `name`: one row of these `keys` per true condition."""
+    rows = sum(is_true(condition).cast("int") for condition in conditions)
+    return {"bucket": _bucket(keys), name: rows}
+
+
+def count_keys(*tables: tuple[DataFrame, Sequence[Tally]]) -> dict[str, Counts]:
+    """The counts of each name, from one scan of each table for all its tallies."""
+    rows = union_all(*(table.select(one_row_each(*tallies)) for table, tallies in tables))
+    names = rows.drop("bucket").columns
+    sums = rows.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in names)).collect()
+    return {name: Counter({row.bucket: row[name] for row in sums if row[name]}) for name in names}
+
+
 def _rows_per_task(spark: SparkSession) -> int:
     advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
@@ -42,11 +68,14 @@ class Gathering:
     crowded: Sequence[int]
 
     @classmethod
-    def of(cls, keys: Sequence[str], *frames: DataFrame) -> Self:
-        """Count the keys of `frames`, which may be cheaper stand-ins for the rows to gather."""
+    def of(cls, keys: Sequence[str], *frames: DataFrame, counts: Counts | None = None) -> Self:
+        """Count the keys of `frames`, which may be cheaper stand-ins for the rows to gather.
+
+        They aren't read if their `counts` are given.
+        """
         spark = frames[0].sparkSession
-        buckets = union_all(*(frame.select(_bucket(keys).alias("bucket")) for frame in frames))
-        counts = dict(buckets.groupBy("bucket").count().collect())
+        if counts is None:
+            counts = count_rows(keys, *frames)
         rows, per_task = sum(counts.values()), _rows_per_task(spark)
         cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
         most = per_task + 2 * rows // _BUCKETS

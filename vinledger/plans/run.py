@@ -33,7 +33,7 @@ from vinledger.sales.report import REPORT_HEADINGS, changes
 from vinledger.sources.feed_files import write_feed
 from vinledger.sources.growing_tables import AppendTable
 from vinledger.sources.ledger import RELEASED_PART, working_ledger, write_ledger
-from vinledger.sources.scratch import materialize, scratch_scope
+from vinledger.sources.scratch import materialize_and_count, scratch_scope
 from vinledger.sources.store import Commit, Outputs, Store
 from vinledger.sources.tables import Tables
 
@@ -135,7 +135,8 @@ class Run:
 
     def write_report(self) -> Outputs:
         """The change report, under the headings that its readers know."""
-        report = changes(materialize(touched_vins(self.plan.decisions)), self.tables)
+        touched, vin_count = materialize_and_count(touched_vins(self.plan.decisions))
+        report = changes(touched, self.tables, vin_count)
         return self._write_table("change_report", report.withColumnsRenamed(REPORT_HEADINGS))
 
     def write_next_feed(self) -> Outputs:

@@ -18,35 +18,50 @@ from vinledger.functions.columns import is_true, labels_where, named, one_row_ea
 from vinledger.functions.contacts import PLACEHOLDER_EMAIL, document_key, sendable_email
 from vinledger.functions.text import is_blank
 from vinledger.operators.frames import union_all
-from vinledger.operators.gathering import Gathering, Work, join_gathered, join_sliced
-from vinledger.operators.joins import balanced_join, keep_matching
+from vinledger.operators.gathering import Counts, Gathering, Work, join_gathered, join_sliced
+from vinledger.operators.joins import balanced_join
 from vinledger.sources.scratch import COMPACT, materialize
 from vinledger.sources.tables import Tables
 
 # A person is looked up by the `origin` that their address would have, and by a document or id.
 _PERSON = ["origin", "key"]
 
+Person = dict[str, Column]
 
-def _person(origin: str, key: Column) -> dict[str, object]:
-    return {"origin": origin, "key": key.cast("string")}
+
+def _person(origin: str, key: Column) -> Person:
+    return {"origin": F.lit(origin), "key": key.cast("string")}
+
+
+def own_buyer() -> Person:
+    """The buyer with the row's document."""
+    return _person("own", document_key())
+
+
+def contact() -> Person:
+    """The company contact with the row's `contact_id`."""
+    return _person("contact", F.col("contact_id"))
+
+
+def end_buyer(id_column: str) -> Person:
+    """The buyer with that id, as a company passes vehicles on to them."""
+    return _person("end_buyer", F.col(id_column))
 
 
 def _people_to_ask(vehicles: DataFrame, deals: DataFrame) -> DataFrame:
     """Each vin's buyers' documents, contacts and end buyers."""
-    of_deal = _person("contact", F.col("contact_id")), _person("end_buyer", F.col("end_buyer_id"))
     asked = union_all(
-        vehicles.select("vin", one_row_each(_person("own", document_key()))),
-        deals.select("vin", one_row_each(*of_deal)),
+        vehicles.select("vin", one_row_each(own_buyer())),
+        deals.select("vin", one_row_each(contact(), end_buyer("end_buyer_id"))),
     )
     return asked.where(F.col("vin").isNotNull())
 
 
 def _directory(buyers: DataFrame, contacts: DataFrame) -> DataFrame:
     """The typed `email` of every person, under each key by which they may be asked."""
-    of_buyer = _person("own", document_key()), _person("end_buyer", F.col("buyer_id"))
     return union_all(
-        buyers.select("email", one_row_each(*of_buyer)),
-        contacts.select("email", one_row_each(_person("contact", F.col("contact_id")))),
+        buyers.select("email", one_row_each(own_buyer(), end_buyer("buyer_id"))),
+        contacts.select("email", one_row_each(contact())),
     )
 
 
@@ -79,38 +94,47 @@ def _origins_reached() -> Column:
 
 @dataclass(frozen=True)
 class Answers:
-    """What each vin's people answered (`rows`), and about as many of its `vins`, for counting."""
+    """What each vin's people answered (`rows`), and about as many of its `vins`, for counting.
+
+    `crowded` has those of the rows, if any, whose number can't be told from the tables.
+    """
 
     rows: DataFrame
     vins: DataFrame
+    crowded: DataFrame | None
 
 
 def address_answers(
-    vehicles: DataFrame, tables: Tables, excluded: DataFrame | None = None, few: bool = False
+    vehicles: DataFrame,
+    tables: Tables,
+    excluded: DataFrame | None = None,
+    counts: Counts | None = None,
 ) -> Answers:
     """Look up the people of every vehicle; the `excluded` vins get an answer that says so.
 
-    If the vehicles and deals are `few`, the people are cut down to theirs first. Both sides are
-    made distinct before they meet, so repeats never multiply.
+    Both sides are made distinct before they meet, so repeats never multiply. `counts` has their
+    rows by person, if they have been counted already.
     """
     people, has_key = _people_to_ask(vehicles, tables.company_deals), F.col("key").isNotNull()
     asked = people.where(has_key)
     directory = _directory(tables.buyers, tables.company_contacts).where(has_key)
-    entries = (keep_matching(directory, asked, _PERSON) if few else directory).select(
+    entries = directory.select(
         *_PERSON, sendable_email().alias("email"), is_blank("email").alias("left_blank")
     )
-    by_person = Gathering.of(_PERSON, asked, entries)
+    by_person = Gathering.of(_PERSON, asked, entries, counts=counts)
     looked_up = _answers(join_gathered, *map(by_person.gathered_rows, (asked, entries)))
 
     known = [people.where(~has_key & (F.col("origin") == "contact")).drop("key")]
     if excluded is not None:
         known.append(excluded.select("vin", F.lit("excluded").alias("origin")))
+    crowded = None
     if by_person.crowded:
         # A document that very many buyers share gives as many answers to a single question, so
         # these answers are counted too.
         many = _answers(join_sliced, *map(by_person.crowded_rows, (asked, entries)))
-        known.append(materialize(many, options=COMPACT))
-    return Answers(union_all(looked_up, *known), union_all(asked, *known).select("vin"))
+        crowded = materialize(many, options=COMPACT)
+        known.append(crowded)
+    return Answers(union_all(looked_up, *known), union_all(asked, *known).select("vin"), crowded)
 
 
 def _offer() -> dict[str, Column]:
@@ -139,16 +163,16 @@ def spread_addresses(answers: DataFrame) -> DataFrame:
 
 
 def address_candidates(
-    vehicles: DataFrame, tables: Tables, excluded: DataFrame | None = None, few: bool = False
+    vehicles: DataFrame, tables: Tables, excluded: DataFrame | None = None
 ) -> DataFrame:
     """The `vin`, `email` and `origin` of every vehicle that has a buyer; a row may repeat.
 
-    The `excluded` vins get none. `address_answers` explains `few`.
+    The `excluded` vins get none.
     """
 
     def gathered(rows: DataFrame) -> DataFrame:
         vins = rows.groupBy("vin").agg(gathered_addresses().alias("addresses"))
         return vins.select("vin", F.inline("addresses"))
 
-    answers = address_answers(vehicles, tables, excluded, few)
+    answers = address_answers(vehicles, tables, excluded)
     return Gathering.of(["vin"], answers.vins).run(gathered, spread_addresses, answers.rows)

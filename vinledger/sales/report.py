@@ -22,10 +22,11 @@ from vinledger.functions.text import BLANK, or_empty
 from vinledger.functions.vehicles import fleet_flag, is_reportable_sale, report_vin, tidy_vin
 from vinledger.operators.concurrency import side_by_side
 from vinledger.operators.frames import union_all
-from vinledger.operators.gathering import Gathering, Slicing, Work, join_gathered
+from vinledger.operators.gathering import Gathering, Slicing, Work, count_rows, join_gathered
 from vinledger.operators.joins import balanced_join, keep_matching
 from vinledger.sales import attributes
 from vinledger.sales.addresses import address_answers, gathered_addresses, spread_addresses
+from vinledger.sales.key_counts import SalesKeys, count_sales_keys
 from vinledger.schema import CONTACT_CONSENTS, DOCUMENT
 from vinledger.sources.scratch import COMPACT, materialize
 from vinledger.sources.tables import Tables, listed
@@ -92,10 +93,10 @@ def _spread_sales(rows: DataFrame) -> DataFrame:
 
 def _reportable_sales(
     tables: Tables,
+    keys: SalesKeys,
     *also: str,
     facts: DataFrame | None = None,
     only: DataFrame | None = None,
-    few: bool = False,
 ) -> DataFrame:
     """Each distinct sale of a reportable vin with each `email`; `vin` is the vin as reported.
 
@@ -104,15 +105,17 @@ def _reportable_sales(
     """
     modelled = tables.vehicles.join(listed(tables.code_lists, "model"), "model_code", "left_semi")
     qualifying = modelled.where(is_reportable_sale())
-    answers = address_answers(qualifying, tables, tables.excluded_vins, few)
+    answers = address_answers(qualifying, tables, tables.excluded_vins, keys.people)
     details = ("handed_over_at", "service", "reason", "showroom_id", "policy_code", *also)
     sales = modelled.select("vin", F.struct(*DOCUMENT, *details).alias("sale"))
     mark = F.lit(True).alias("wanted")
     sales = sales.select("*", mark) if only is None else union_all(sales, only.select("vin", mark))
-    rows, vins = (_by_tidy_vin(union_all(sales, more)) for more in (answers.rows, answers.vins))
+    rows, counts = _by_tidy_vin(union_all(sales, answers.rows)), keys.vins
+    if answers.crowded is not None:
+        counts = counts + count_rows([tidy_vin()], answers.crowded)
+    by_vin = Gathering.of(["vin"], rows, counts=counts)
     if facts is None:
-        addressed = Gathering.of(["vin"], vins).run(_gathered_sales, _spread_sales, rows)
-        return addressed.withColumn("vin", report_vin())
+        return by_vin.run(_gathered_sales, _spread_sales, rows).withColumn("vin", report_vin())
 
     sets = {name: F.collect_set(name) for name in facts.drop("vin").columns}
     of_vin = F.struct(*named(sets)).alias("facts")
@@ -120,7 +123,7 @@ def _reportable_sales(
     def informed(address: Work, join: Work, rows: DataFrame, facts: DataFrame) -> DataFrame:
         return join(address(rows), facts.groupBy("vin").agg(of_vin), "vin", "left")
 
-    addressed = Gathering.of(["vin"], vins, facts).run(
+    addressed = by_vin.run(
         partial(informed, _gathered_sales, join_gathered),
         partial(informed, _spread_sales, balanced_join),
         rows,
@@ -150,7 +153,7 @@ def _placed_buyers(buyers: DataFrame, code_lists: DataFrame, **more: Column) ->
 
 
 def _with_buyers(
-    sales: DataFrame, buyers: DataFrame, tables: Tables, describe: Work, *columns: str
+    sales: DataFrame, buyers: DataFrame, keys: SalesKeys, describe: Work, *columns: str
 ) -> DataFrame:
     """`describe` each sale with each of its buyers, and give the distinct rows of these columns."""
     # A buyer's one consent stands for all channels, so it is repeated only in the distinct rows.
@@ -173,7 +176,7 @@ def _with_buyers(
         return [frame.where(F.col("doc_number").isNotNull()) for frame in frames]
 
     # By the number alone, as rows that differ only in the document's type can be reported alike.
-    by_number = Gathering.of(["doc_number"], *documented(tables.vehicles, tables.buyers))
+    by_number = Gathering.of(["doc_number"], sales, buyers, counts=keys.numbers)
     if by_number.crowded:
         # Both ways read the sales, which are costly to find twice.
         sales = materialize(sales, options=COMPACT)
@@ -196,21 +199,23 @@ def _delivery_days(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropna(subset="vin").select("vin", F.struct("delivered_on").alias("day"))
 
 
-def _report(sales: DataFrame, tables: Tables, *also: str) -> DataFrame:
+def _report(sales: DataFrame, tables: Tables, keys: SalesKeys, *also: str) -> DataFrame:
     dated = sales.select("*", F.inline_outer("day")).drop("day")
     buyers = _placed_buyers(tables.buyers, tables.code_lists)
     describe = partial(_describe, tables=tables)
-    rows = _with_buyers(dated, buyers, tables, describe, *_SALE_COLUMNS, "delivered_on", *also)
+    rows = _with_buyers(dated, buyers, keys, describe, *_SALE_COLUMNS, "delivered_on", *also)
     return rows.withColumn("delivered_on", or_empty(F.col("delivered_on").cast("string")))
 
 
 def vehicle_details(tables: Tables) -> DataFrame:
     """The distinct report rows of all vehicles, once for each confirmed delivery date."""
-    return _report(_reportable_sales(tables, facts=_delivery_days(tables.deliveries)), tables)
+    days = _delivery_days(tables.deliveries)
+    keys = count_sales_keys(tables, days)
+    return _report(_reportable_sales(tables, keys, facts=days), tables, keys)
 
 
 def _concerning(touched: DataFrame, tables: Tables) -> Tables:
-    """The tables with only those rows that go by the `touched` vins."""
+    """The tables with only those rows that go by the `touched` vins or by their people."""
 
     def touched_rows(table: DataFrame) -> DataFrame:
         return balanced_join(table, touched, "vin", "left_semi")
@@ -218,40 +223,53 @@ def _concerning(touched: DataFrame, tables: Tables) -> Tables:
     by_vin = map(touched_rows, (tables.vehicles, tables.company_deals))
     vehicles, deals = side_by_side(tables.spark, materialize, by_vin)
     reported_vins = vehicles.select(report_vin().alias("vin"))
+    end_buyers = deals.select(F.col("end_buyer_id").alias("buyer_id"))
+    # A buyer who is found both ways is a repeat like any other.
+    buyers = union_all(
+        keep_matching(tables.buyers, vehicles, DOCUMENT),
+        keep_matching(tables.buyers, end_buyers, "buyer_id"),
+    )
     return tables.replacing(
         vehicles=vehicles,
         company_deals=deals,
+        buyers=materialize(buyers.drop("phone", "mobile"), options=COMPACT),
+        company_contacts=keep_matching(tables.company_contacts, deals, "contact_id"),
         excluded_vins=touched_rows(tables.excluded_vins),
         deliveries=keep_matching(tables.deliveries, reported_vins, "vin"),
     )
 
 
-def changes(touched: DataFrame, tables: Tables) -> DataFrame:
+def changes(touched: DataFrame, tables: Tables, vin_count: int | None = None) -> DataFrame:
     """The report rows of the vins that a run touched, once for each of their statuses.
 
     `touched` is stored and has one row per vin, with its `statuses` and `consent_changed`. They
     are looked up by the vin as reported, which is blank until the vehicle is handed over.
+    `vin_count` is the number of its rows, if that is known.
 
     For a small run, every large table is first cut down to what concerns those vins. As long as
     Spark finds them few enough to broadcast, the history is only scanned, and nothing but the
     day's rows shuffled. For a large run that would shuffle each table once more, so its vins are
     picked where the sales are gathered anyway.
     """
-    few = touched.count() <= _SMALL_RUN * tables.vehicles.count()
+    if vin_count is None:
+        vin_count = touched.count()
+    few = vin_count <= _SMALL_RUN * tables.vehicles.count()
     if few:
         tables = _concerning(touched, tables)
     outcomes = touched.select("vin", F.struct("statuses", "consent_changed").alias("outcome"))
-    facts = union_all(_delivery_days(tables.deliveries), outcomes)
+    days = _delivery_days(tables.deliveries)
+    facts = union_all(days, outcomes)
+    # A large run gathers each vin twice: with its outcome, and tidied to pick its sales.
+    vins = touched if few else touched.select(F.explode(F.array("vin", tidy_vin())).alias("vin"))
+    keys = count_sales_keys(tables, days, vins)
     tagged = (
-        _reportable_sales(tables, facts=facts, only=None if few else touched, few=few)
+        _reportable_sales(tables, keys, facts=facts, only=None if few else touched)
         .select("*", F.inline_outer("outcome"))
         .withColumn("status", F.explode_outer("statuses"))
         .withColumn("consent_changed", F.when(F.col("consent_changed"), "Si").otherwise("No"))
         .drop("outcome", "statuses")
     )
-    if few:
-        tables = tables.replacing(buyers=keep_matching(tables.buyers, tables.vehicles, DOCUMENT))
-    return _report(tagged, tables, "status", "consent_changed")
+    return _report(tagged, tables, keys, "status", "consent_changed")
 
 
 def survey_records(tables: Tables) -> DataFrame:
@@ -274,6 +292,7 @@ def survey_records(tables: Tables) -> DataFrame:
         *("doc_type", "person_type", "segment", "order_type", "staff_flag", *phones),
         *("brand", "survey_model", "vehicle_type", "new_or_used", "fleet_flag"),
     )
-    sales = _reportable_sales(tables, "model_code")
-    records = _with_buyers(sales, buyers, tables, describe, *columns)
+    keys = count_sales_keys(tables)
+    sales = _reportable_sales(tables, keys, "model_code")
+    records = _with_buyers(sales, buyers, keys, describe, *columns)
     return records.withColumns({name: F.lit(value) for name, value in _SURVEY_CONSTANTS.items()})

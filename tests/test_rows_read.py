@@ -19,7 +19,7 @@ from vinledger.sources.tables import FolderTables
 from vinledger.sql_texts import sql_text
 from vinledger.streaming.feed_runs import run_arrivals
 
-ROWS = 50_000
+ROWS = 100_000
 
 
 def test_an_only_batch_reads_the_confirmations_once(spark, store, tmp_path):
@@ -78,3 +78,28 @@ def test_people_are_counted_in_the_buckets_that_they_are_gathered_in(
     survey_records(FolderTables(spark, awkward_dir))
     frames, counts = given["origin", "key"]
     assert counts and counts == count_rows(["origin", "key"], *frames)
+
+
+def test_an_export_finds_a_fleet_with_one_scan_of_the_vehicles(spark, configure, tmp_path):
+    fleet = {"doc_type": "NIT", "doc_number": "fleet"}
+    sale = {**fleet, "sale_code": "7", "sold_on": JUNE.date(), "handed_over_at": JUNE}
+    codes = [("model", "van"), ("city", "port"), ("department", "coast")]
+    data_dir = _awkward_with(
+        tmp_path,
+        vehicles=[
+            {**sale, "vin": f"van {n}", "model_code": "van" if n < 1_500 else "unlisted"}
+            for n in range(ROWS)
+        ],
+        feed_rows=[
+            {"row_id": ROWS + n, "arrived_at": JUNE, "vin": f"van {n}"} for n in range(ROWS // 9)
+        ],
+        buyers=[
+            {**fleet, "buyer_id": ROWS, "city_code": "port"},
+            {"buyer_id": ROWS + 1, "email": "lessee@mail.test"},
+        ],
+        company_deals=[{"vin": vin, "end_buyer_id": ROWS + 1} for vin in ("van 1", "van 1", None)],
+        code_lists=[{"kind": kind, "code": code, "parent_code": "coast"} for kind, code in codes],
+    )
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    # Their number, their keys, the fleet's questions, the other questions, and the sales.
+    assert _scans(spark, "change_report_export", data_dir) == 5

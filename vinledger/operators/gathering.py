change_report_export: stop rereading the vehicles in the address lookup

Symptom: The address lookup scanned all vehicles to find the deals without a contact, and scanned and de-duplicated four tables twice to pick out a fleet's rows, once to count and once to join them.
Evidence: At ten times sf0.1 the first scan read 1,358,955 vehicles and could keep none. Each of the two fleet passes read 2,292,175 rows to keep 113,778.
Fix: Deals without a contact now come from the deals alone, and a sliced join stores its two sides before it counts and joins them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1947 -> 1635 s, shuffle 3.69 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8442 -> 6015 s, shuffle 23.06 -> 22.94 GB, spill 0.00 -> 0.00 GB, read 38.87 -> 28.05 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1596 -> 1519 s, shuffle 3.65 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.69 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vinledger.functions.columns import ColumnOrName, is_true, one_row_each
 from vinledger.operators.frames import union_all
+from vinledger.sources.scratch import materialize
 
 _BUCKETS = 8_192
 # About what a feed record or a report row takes in memory.
@@ -171,4 +172,6 @@ class Slicing:
 
 def join_sliced(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join frames whose keys may be too large for a task; see `Slicing.join`."""
+    # Both sides are counted before they are joined, and finding them takes a scan of whole tables.
+    left, right = materialize(left), materialize(right)
     return Slicing.of(on, left, right).join(left, right, how)

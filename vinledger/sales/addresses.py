@@ -115,8 +115,8 @@ def address_answers(
     Both sides are made distinct before they meet, so repeats never multiply. `counts` has their
     rows by person, if they have been counted already.
     """
-    people, has_key = _people_to_ask(vehicles, tables.company_deals), F.col("key").isNotNull()
-    asked = people.where(has_key)
+    deals, has_key = tables.company_deals, F.col("key").isNotNull()
+    asked = _people_to_ask(vehicles, deals).where(has_key)
     directory = _directory(tables.buyers, tables.company_contacts).where(has_key)
     entries = directory.select(
         *_PERSON, sendable_email().alias("email"), is_blank("email").alias("left_blank")
@@ -124,7 +124,8 @@ def address_answers(
     by_person = Gathering.of(_PERSON, asked, entries, counts=counts)
     looked_up = _answers(join_gathered, *map(by_person.gathered_rows, (asked, entries)))
 
-    known = [people.where(~has_key & (F.col("origin") == "contact")).drop("key")]
+    without_contact = deals.where(F.col("vin").isNotNull() & F.col("contact_id").isNull())
+    known = [without_contact.select("vin", F.lit("contact").alias("origin"))]
     if excluded is not None:
         known.append(excluded.select("vin", F.lit("excluded").alias("origin")))
     crowded = None
